@@ -1,0 +1,109 @@
+"""A stored table with one row per key, kept current by merging batches of changes."""
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clicktide.operators.aggregates import latest_per_key
+from clicktide.session import shuffle_partitions
+from clicktide.storage import OwnFolder, SharedPath
+
+_LAYOUT_FILE = "_layout.json"
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """A version of the table: its schema and, per bucket, the version that holds its files."""
+
+    schema: dict
+    holders: list[int | None]
+
+
+class KeyedTable:
+    """Parquet files hashed into buckets by key. One job at a time may write.
+
+    A merge rewrites only the buckets that its changes touch, and publishes them as a new version
+    by an atomic rename, so readers never see a half-applied batch. Versions that this object wrote
+    are removed once neither the current version nor the one before it needs them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], buckets: int | None = None
+    ):
+        """``buckets`` applies to a new table, and defaults to the number of shuffle partitions."""
+        self.spark = spark
+        self.folder = folder
+        self.keys = list(keys)
+        self._buckets = buckets or shuffle_partitions(spark)
+        self._root = SharedPath(spark, folder)
+        self._written: dict[int, OwnFolder] = {}
+
+    @property
+    def version(self) -> int | None:
+        """The current version, or None before the first merge."""
+        return max(self._root.numbered("version"), default=None)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        layout = self._layout(self.version)
+        return self._read(layout, range(len(layout.holders)))
+
+    def changed_since(self, version: int | None) -> tuple[DataFrame, DataFrame]:
+        """The rows of the buckets rewritten since ``version``, as they were then and are now."""
+        now = self._layout(self.version)
+        empty = _Layout(now.schema, [None] * len(now.holders))
+        then = empty if version is None else self._layout(version)
+        changed = [b for b, holder in enumerate(now.holders) if holder != then.holders[b]]
+        return self._read(then, changed), self._read(now, changed)
+
+    def upsert(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Keep each key's last row by ``order``. Rows that were applied before change nothing."""
+        self.merge(rows, lambda candidates: latest_per_key(candidates, self.keys, order))
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        version: int | None = None,
+    ) -> None:
+        """Store ``combine`` of the stored rows and ``changes``, as the next or the given version."""
+        current = self.version
+        if current is None:
+            before = _Layout(changes.schema.jsonValue(), [None] * self._buckets)
+        else:
+            before = self._layout(current)
+        if version is None:
+            version = 0 if current is None else current + 1
+
+        bucket = F.pmod(F.hash(*self.keys), F.lit(len(before.holders)))
+        touched = changes.agg(F.collect_set(bucket)).first()[0]
+        merged = combine(self._read(before, touched).unionByName(changes))
+        staged = OwnFolder(self._root, "_staged")
+        merged.withColumn("bucket", bucket).write.parquet(staged.path, "append", "bucket")
+
+        filled = set(staged.numbered("bucket"))
+        holders = list(before.holders)
+        for number in touched:
+            holders[number] = version if number in filled else None
+        (staged / _LAYOUT_FILE).write_json(asdict(_Layout(before.schema, holders)))
+        staged.publish_as(self._root / f"version={version}")
+
+        self._written[version] = staged
+        for unused in self._written.keys() - {version, current, *holders, *before.holders}:
+            self._written.pop(unused).remove()
+
+    def _layout(self, version: int | None) -> _Layout:
+        if version is None:
+            raise FileNotFoundError(f"nothing has been merged into {self.folder} yet")
+        return _Layout(**(self._root / f"version={version}" / _LAYOUT_FILE).read_json())
+
+    def _read(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
+        paths = [
+            f"{self._root.path}/version={layout.holders[number]}/bucket={number}"
+            for number in buckets
+            if layout.holders[number] is not None
+        ]
+        return self.spark.read.schema(StructType.fromJson(layout.schema)).parquet(*paths)
