@@ -1,0 +1,185 @@
+"""A caller's own keyed logic with state and timers, on event time or on the wall clock.
+
+Keys are hashed into shards, and Spark's state store holds one entry per shard. A call into Python
+then serves many keys, instead of paying for a DataFrame per key.
+"""
+
+import heapq
+import json
+import pickle
+from collections import namedtuple
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import count
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+
+from clicktide.functions.times import MICROSECOND
+from clicktide.operators.routing import having_values
+from clicktide.streaming.event_time import EventTime
+
+ENTRIES_PER_SHARD = 10_000
+
+_EPOCH = datetime(1970, 1, 1)
+# Epoch microseconds after Spark's first watermark and within the range of pandas timestamps.
+_EARLIEST_CLOCK, _LATEST_CLOCK = 1_000, 9 * 10**15
+
+
+class KeyContext:
+    """What the logic can do for the ``key`` in hand. Times are naive datetimes in UTC."""
+
+    def __init__(self, states: dict, timers: set):
+        self._states, self._timers = states, timers
+        self._tickets = count()
+        self._queue = [(due, next(self._tickets), scope) for due, scope in timers]
+        heapq.heapify(self._queue)
+        self._scope: tuple = ()
+        self._emitted: list[tuple] = []
+
+    @property
+    def key(self) -> tuple:
+        return self._scope[1:]
+
+    @property
+    def state(self) -> dict:
+        """The key's own dict of picklable values. It is kept for as long as it is not empty."""
+        return self._states.setdefault(self._scope, {})
+
+    def now(self) -> datetime:
+        """The wall-clock time."""
+        return datetime.now(UTC).replace(tzinfo=None)
+
+    def emit(self, *values) -> None:
+        self._emitted.append(values)
+
+    def set_timer(self, at: datetime) -> None:
+        """Have ``on_timer`` called at ``at``. Timers equal in key and time are one timer."""
+        due = (at - _EPOCH) // MICROSECOND
+        if (due, self._scope) not in self._timers:
+            self._timers.add((due, self._scope))
+            heapq.heappush(self._queue, (due, next(self._tickets), self._scope))
+
+    def cancel_timer(self, at: datetime) -> None:
+        self._timers.discard(((at - _EPOCH) // MICROSECOND, self._scope))
+
+    def _fire_until(self, clock: int, on_timer: Callable[[datetime, "KeyContext"], None]) -> None:
+        while self._queue and self._queue[0][0] <= clock:
+            due, _, self._scope = heapq.heappop(self._queue)
+            if (due, self._scope) in self._timers:
+                self._timers.remove((due, self._scope))
+                on_timer(_EPOCH + due * MICROSECOND, self)
+
+
+@dataclass(frozen=True)
+class KeyedLogic:
+    """``on_row`` gets each row as a named tuple, and ``on_timer`` the time of each due timer.
+
+    Both may emit tuples of the columns in ``schema``. Rows come in no particular order within a
+    micro-batch, and before its timers; timers come in time order.
+    """
+
+    on_row: Callable[[tuple, KeyContext], None]
+    on_timer: Callable[[datetime, KeyContext], None]
+    schema: str
+
+
+def shards_for(spark: SparkSession, entries: int) -> int:
+    """Enough shards to keep all tasks busy and to hold so many timers and states at a time."""
+    return max(8 * spark.sparkContext.defaultParallelism, entries // ENTRIES_PER_SHARD)
+
+
+def process_keyed(
+    stream: DataFrame,
+    keys: Sequence[str],
+    logic: KeyedLogic,
+    time: EventTime | None,
+    ts: str = "ts",
+    *,
+    split_by: Column | None = None,
+    shards: int = 1_024,
+) -> DataFrame:
+    """Run ``logic`` per key. Timers follow the watermark of ``ts``, or without ``time`` the clock.
+
+    ``split_by`` spreads a hot key: rows that differ in this integer get separate state and timers,
+    so choose one that the logic never has to look across. ``shards`` must stay the same for the
+    life of a checkpoint, and be large enough for a shard's state to fit in memory.
+    """
+    schema = StructType.fromDDL(logic.schema)
+    row_times, result_times = _time_positions(stream.schema), _time_positions(schema)
+    names = stream.columns
+    key_positions = [names.index(key) for key in keys]
+    on_event_time = time is not None
+
+    def run_shard(_: tuple, frames: Iterator[pd.DataFrame], shard: GroupState):
+        states, timers = pickle.loads(shard.get[0]) if shard.exists else ({}, set())
+        context = KeyContext(states, timers)
+        make_row = namedtuple("Row", names, rename=True)._make
+        for frame in frames:
+            for split, text in zip(frame["_split"].tolist(), frame["_row"].tolist()):
+                values = list(json.loads(text).values())
+                for i in row_times:
+                    values[i] = None if values[i] is None else _EPOCH + values[i] * MICROSECOND
+                context._scope = (split, *(values[i] for i in key_positions))
+                logic.on_row(make_row(values), context)
+
+        if on_event_time:
+            clock_ms = shard.getCurrentWatermarkMs()
+        else:
+            clock_ms = shard.getCurrentProcessingTimeMs()
+        if clock_ms:
+            context._fire_until(clock_ms * 1000, logic.on_timer)
+
+        states = {scope: state for scope, state in states.items() if state}
+        if states or timers:
+            shard.update((pickle.dumps((states, timers)),))
+        else:
+            shard.remove()
+        if timers:
+            next_ms = -(-min(due for due, _ in timers) // 1000)
+            if on_event_time:
+                # Spark wakes a shard once the watermark is strictly past its timeout.
+                shard.setTimeoutTimestamp(max(next_ms - 1, 1))
+            else:
+                shard.setTimeoutDuration(next_ms - clock_ms)
+        if context._emitted:
+            yield _as_frame(context._emitted, schema.names, result_times)
+
+    # Rows cross as JSON and times as integers, as pandas would blur large integers beside nulls.
+    plain = (F.unix_micros(c).alias(c) if i in row_times else c for i, c in enumerate(names))
+    split = F.coalesce(F.lit(0) if split_by is None else split_by, F.lit(0)).cast("long")
+    columns = [
+        F.pmod(F.xxhash64(*keys, split), F.lit(shards)).alias("_shard"),
+        split.alias("_split"),
+        F.to_json(F.struct(*plain), {"ignoreNullFields": "false"}).alias("_row"),
+    ]
+    if on_event_time:
+        clock = F.least(F.greatest(F.unix_micros(ts), F.lit(_EARLIEST_CLOCK)), F.lit(_LATEST_CLOCK))
+        rows = having_values(stream, ts).select(*columns, F.timestamp_micros(clock).alias("_clock"))
+        rows, timeout = time.watermarked(rows, "_clock"), GroupStateTimeout.EventTimeTimeout
+    else:
+        rows, timeout = stream.select(*columns), GroupStateTimeout.ProcessingTimeTimeout
+    plain_schema = StructType(
+        [StructField(f.name, LongType()) if i in result_times else f for i, f in enumerate(schema)]
+    )
+    results = rows.groupBy("_shard").applyInPandasWithState(
+        run_shard, plain_schema, "shard binary", "append", timeout
+    )
+    return results.withColumns(
+        {schema.names[i]: F.timestamp_micros(schema.names[i]) for i in result_times}
+    )
+
+
+def _time_positions(schema: StructType) -> list[int]:
+    return [i for i, field in enumerate(schema) if isinstance(field.dataType, TimestampType)]
+
+
+def _as_frame(rows: list[tuple], names: Sequence[str], times: Sequence[int]) -> pd.DataFrame:
+    columns = list(zip(*rows, strict=True))
+    for i in times:
+        columns[i] = [None if at is None else (at - _EPOCH) // MICROSECOND for at in columns[i]]
+    return pd.DataFrame(dict(zip(names, columns, strict=True)), dtype=object)
