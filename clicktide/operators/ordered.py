@@ -1,9 +1,9 @@
 """Order-dependent work on keys of any size.
 
 A window partitioned by key sends all of a key's rows to one task, and a window without a key sends
-all rows there. ``OrderedRows`` instead cuts the rows, sorted by key and then by order, into slices
-of about equal size. Small keys stay whole, and a hot key spreads over as many slices as its share
-of the rows deserves. Windows run inside each slice, and two devices make up for the cuts:
+all rows there. ``OrderedRows`` instead thinks of the rows as sorted by key and then by order, and
+cuts that sequence into slices. Cuts fall only inside hot keys, each getting as many as its share of
+the rows deserves. Windows run per key and slice, and two devices make up for the cuts:
 
 * ``with_neighbours`` lends each slice the few rows just beyond its ends;
 * ``with_running`` hands each slice a one-row summary of the key's earlier slices.
@@ -12,12 +12,16 @@ The cuts come from a sample and decide only where work runs, never what it retur
 literals in the plan, so a retried task puts every row in the same slice again.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import groupby
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, TimestampType
+from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from clicktide.session import shuffle_partitions
 
@@ -52,46 +56,51 @@ def highest(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Sampled row positions in ascending order, as JSON. Every ``stride``-th one opens a slice.
+    """Sampled row positions in ascending order, as JSON, and which of them open a slice.
 
-    Each sample is a real row, so every slice holds at least ``stride`` rows.
+    Every sample is a real row, and a cut has ``stride`` samples of its own key on either side.
     """
 
     sample: Sequence[str]
+    indexes: Sequence[int]
     stride: int
-    position_type: DataType
+    position_type: StructType
 
-    def _near_cuts(self, offset: int) -> Sequence[str]:
-        cuts = max(len(self.sample) // self.stride - 1, 0)
-        return self.sample[self.stride + offset :: self.stride][:cuts]
-
-    def _lookup(self, positions: Sequence[str], index: Column) -> Column:
-        literal = F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self.position_type))
-        return F.get(literal, index)
+    @classmethod
+    def choose(cls, positions: DataFrame, key_fields: Sequence[str], reach: int) -> "_Cuts":
+        slices = min(SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession), MAX_SLICES)
+        fraction = min(slices * SAMPLES_PER_SLICE / max(positions.count(), 1), 1.0)
+        ascending = F.sort_array(F.collect_set(F.struct("*")))
+        as_json = F.transform(ascending, lambda position: F.to_json(position))
+        sample = positions.sample(fraction=fraction, seed=0).agg(as_json).first()[0]
+
+        stride = max(-(-len(sample) // slices), reach)
+        indexes, start = [], 0
+        for _, run in groupby(map(json.loads, sample), lambda p: [p.get(k) for k in key_fields]):
+            end = start + len(list(run))
+            indexes += range(start + stride, end - stride + 1, stride)
+            start = end
+        return cls(sample, indexes, stride, positions.schema)
+
+    def _lookup(self, indexes: Sequence[int], number: Column) -> Column:
+        text = f"[{','.join(self.sample[i] for i in indexes)}]"
+        return F.get(F.from_json(F.lit(text), ArrayType(self.position_type)), number)
 
     def after(self, slice_number: Column, offset: int = 0) -> Column:
         """The sample ``offset`` places from the cut that ends a slice; null for the last slice."""
-        return self._lookup(self._near_cuts(offset), slice_number)
+        return self._lookup([i + offset for i in self.indexes], slice_number)
 
     def assign(self, rows: DataFrame, position: Column) -> DataFrame:
         """Number each row's slice by binary search, one bit per projection."""
-        cuts = self._near_cuts(0)
-        rows = rows.withColumn(SLICE, F.lit(0))
-        for bit in reversed(range(len(cuts).bit_length())):
-            pivot = self._lookup(cuts[2**bit - 1 :: 2 ** (bit + 1)], F.col(SLICE))
-            above = F.when(position >= pivot, 1).otherwise(0)
-            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + above)
-        return rows
-
-
-def _sample_cuts(rows: DataFrame, position: Column, reach: int) -> _Cuts:
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    fraction = min(slices * SAMPLES_PER_SLICE / max(rows.count(), 1), 1.0)
-    positions = rows.sample(fraction=fraction, seed=0).select(position.alias("position"))
-    ascending = F.sort_array(F.collect_set("position"))
-    sample = positions.agg(F.transform(ascending, lambda p: F.to_json(p))).first()[0]
-    stride = max(-(-len(sample) // slices), reach)
-    return _Cuts(sample, stride, positions.schema["position"].dataType)
+        number = F.col(SLICE)
+        searching = rows.withColumns({"_position": position, SLICE: F.lit(0)})
+        for bit in reversed(range(len(self.indexes).bit_length())):
+            pivot = self._lookup(self.indexes[2**bit - 1 :: 2 ** (bit + 1)], number)
+            above = F.when(F.col("_position") >= pivot, 1).otherwise(0)
+            searching = searching.withColumn(SLICE, number * 2 + above)
+        # A generator keeps filters out of the search, where each step would double their size.
+        found = F.explode(F.array(number)) if self.indexes else number
+        return searching.select(*rows.columns, found.alias(SLICE))
 
 
 @dataclass(frozen=True)
@@ -101,6 +110,7 @@ class OrderedRows:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[Column]
+    _key_fields: dict[str, Column]
     _position: Column
     _cuts: _Cuts
 
@@ -126,82 +136,98 @@ class OrderedRows:
             is_time = isinstance(rows.schema[name].dataType, TimestampType)
             return F.unix_micros(name) if is_time else F.col(name)
 
-        ranks = [F.bitwise_not(comparable(c)) if descending else comparable(c) for c in order]
-        position = F.struct(
-            F.struct(*(comparable(c).alias(f"k{i}") for i, c in enumerate(keys))).alias("key"),
-            *(rank.alias(f"o{i}") for i, rank in enumerate(ranks)),
-        )
-        cuts = _sample_cuts(rows, position, max(reach, 1))
-        direction = F.desc_nulls_first if descending else F.asc
-        return cls(cuts.assign(rows, position), keys, [direction(c) for c in order], position, cuts)
+        def rank(name: str) -> Column:
+            return F.bitwise_not(comparable(name)) if descending else comparable(name)
+
+        key_fields = {f"k{i}": comparable(name) for i, name in enumerate(keys)}
+        order_fields = {f"o{i}": rank(name) for i, name in enumerate(order)}
+        fields = [value.alias(name) for name, value in (key_fields | order_fields).items()]
+        cuts = _Cuts.choose(rows.select(*fields), list(key_fields), max(reach, 1))
+        position = F.struct(*fields)
+        sort_order = list(map(F.desc_nulls_first if descending else F.asc, order))
+        return cls(cuts.assign(rows, position), keys, sort_order, key_fields, position, cuts)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
         return self.sliced.drop(SLICE)
 
+    @property
+    def is_split(self) -> bool:
+        """Whether any key was hot enough to be cut."""
+        return bool(self._cuts.indexes)
+
     @property
     def window(self) -> WindowSpec:
         """The rows of one key within one slice, in order."""
-        return Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
     @property
     def continues(self) -> Column:
         """True for rows whose key goes on in the next slice."""
-        return self._position["key"].eqNullSafe(self._cuts.after(F.col(SLICE))["key"])
+        return self._has_key_of(self._cuts.after(F.col(SLICE)))
 
     @property
     def resumes(self) -> Column:
-        """True for rows of the key that opens their slice, and may have begun in an earlier one."""
-        return self._position["key"].eqNullSafe(self._cuts.after(F.col(SLICE) - 1)["key"])
+        """True for rows whose key began in an earlier slice."""
+        return self._has_key_of(self._cuts.after(F.col(SLICE) - 1))
+
+    def _has_key_of(self, cut: Column) -> Column:
+        equal = (value.eqNullSafe(cut[name]) for name, value in self._key_fields.items())
+        return reduce(and_, equal, cut.isNotNull())
 
     def with_neighbours(self, value: Column, **offsets: int) -> "OrderedRows":
         """Add ``value`` of the key's rows at the named offsets: -1 is the previous, 1 the next."""
         back, ahead = max(-min(offsets.values()), 0), max(max(offsets.values()), 0)
         if max(back, ahead) > self._cuts.stride:
             raise ValueError("an offset exceeds the reach that these rows were sliced for")
-        own = F.col(SLICE)
+        own, window = F.col(SLICE), self.window
+        neighbours = {name: F.lead("_value", n).over(window) for name, n in offsets.items()}
+        rows = self.sliced.withColumn("_value", value)
+        if not self.is_split:
+            return replace(self, sliced=rows.withColumns(neighbours).drop("_value"))
         hosts = [own]
         if back:
-            in_tail = self._position >= self._cuts.after(own, -back)
-            hosts.append(F.when(self.continues & in_tail, own + 1))
+            hosts.append(F.when(self._position >= self._cuts.after(own, -back), own + 1))
         if ahead:
-            in_head = self._position <= self._cuts.after(own - 1, ahead - 1)
-            hosts.append(F.when(self.resumes & in_head, own - 1))
-        window = self.window
+            hosts.append(F.when(self._position <= self._cuts.after(own - 1, ahead - 1), own - 1))
+        copies = F.posexplode(F.array(*hosts)).alias("_lent", SLICE)
         sliced = (
-            self.sliced.select(
-                *self.rows.columns, F.posexplode(F.array(*hosts)).alias("_lent", SLICE)
-            )
+            rows.select(*self.rows.columns, "_value", copies)
             .where(own.isNotNull())
-            .withColumns({name: F.lead(value, n).over(window) for name, n in offsets.items()})
+            .withColumns(neighbours)
             .where(F.col("_lent") == 0)
-            .drop("_lent")
+            .drop("_value", "_lent")
         )
         return replace(self, sliced=sliced)
 
     def with_running(self, *, inclusive: bool = True, **folds: Fold) -> "OrderedRows":
-        """Add each fold over the key's rows up to this one, or with ``inclusive=False`` before it."""
-        handed_on = (
-            self.sliced.where(self.continues)
-            .groupBy(SLICE)
-            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        )
-        so_far = Window.partitionBy(self._cuts.after(F.col(SLICE))["key"]).orderBy(SLICE)
-        # At most one row per slice, so at most MAX_SLICES rows are broadcast.
-        earlier = handed_on.select(
-            (F.col(SLICE) + 1).alias("_receiver"),
-            F.struct(
-                *(f.aggregate(F.col(name)).over(so_far).alias(name) for name, f in folds.items())
-            ).alias("_earlier"),
-        )
+        """Add each fold over the key's rows up to this one or, if not ``inclusive``, before it."""
         frame = self.window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        inherited = F.when(self.resumes, F.col("_earlier"))
+        local = self.sliced.withColumns(
+            {name: fold.aggregate(fold.value).over(frame) for name, fold in folds.items()}
+        )
+        if not self.is_split:
+            return replace(self, sliced=local)
+        earlier = F.col("_earlier")
+        # One row per cut, so fewer than MAX_SLICES rows are broadcast.
         sliced = (
-            self.sliced.withColumns({n: f.aggregate(f.value).over(frame) for n, f in folds.items()})
-            .join(F.broadcast(earlier), F.col(SLICE) == F.col("_receiver"), "left")
-            .withColumn("_earlier", inherited)
-            .withColumns({n: f.merge(F.col("_earlier")[n], F.col(n)) for n, f in folds.items()})
-            .drop("_receiver", "_earlier")
+            local.join(F.broadcast(self._handed_on(folds)), SLICE, "left")
+            .withColumn("_earlier", F.when(self.resumes, earlier))
+            .withColumns({name: f.merge(earlier[name], F.col(name)) for name, f in folds.items()})
+            .select(*local.columns)
         )
         return replace(self, sliced=sliced)
+
+    def _handed_on(self, folds: dict[str, Fold]) -> DataFrame:
+        """For each slice that resumes a key, the folds over that key's earlier slices."""
+        per_slice = (
+            self.sliced.where(self.continues)
+            .groupBy(SLICE)
+            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        )
+        cut = self._cuts.after(F.col(SLICE))
+        key = (cut[name] for name in self._key_fields)
+        so_far = Window.partitionBy(cut.isNotNull(), *key).orderBy(SLICE)
+        totals = (f.aggregate(F.col(name)).over(so_far).alias(name) for name, f in folds.items())
+        return per_slice.select((F.col(SLICE) + 1).alias(SLICE), F.struct(*totals).alias("_earlier"))
