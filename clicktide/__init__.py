@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Task code travels inside its closure, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

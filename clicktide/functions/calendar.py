@@ -1,12 +1,14 @@
 """Conversions between instants and the wall clock of a named zone.
 
 Spark's own formatting and parsing pass through the session's time zone, which moves times that
-fall into its daylight-saving gap. These functions stay on zone-free timestamps throughout.
+fall into its daylight-saving gap. These functions never consult it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clicktide.functions.times import MICROSECOND
+
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
@@ -15,16 +17,24 @@ def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
+def _whole(seconds: Column, unit: int) -> Column:
+    return F.call_function("div", seconds - F.pmod(seconds, F.lit(unit)), F.lit(unit))
+
+
+def _two_digits(ts: Column | str, zone: str, unit: int, per_next_unit: int) -> Column:
+    units = _whole(F.unix_seconds(F.from_utc_timestamp(ts, zone)), unit)
+    return F.lpad(F.pmod(units, F.lit(per_next_unit)).cast("string"), 2, "0")
+
+
 def wall_clock(ts: Column | str, zone: str) -> Column:
     """What a clock in ``zone`` shows at the instant ``ts``, as a zone-free timestamp."""
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return _epoch() + F.lit(MICROSECOND) * F.unix_micros(F.from_utc_timestamp(ts, zone))
 
 
 def instant(clock: Column, zone: str) -> Column:
     """The instant at which a clock in ``zone`` shows the zone-free timestamp ``clock``."""
-    since_epoch = F.convert_timezone(F.lit(zone), F.lit("UTC"), clock) - _epoch()
-    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+    seconds = (clock - _epoch()).cast("decimal(18,6)")
+    return F.to_utc_timestamp(F.timestamp_seconds(seconds), zone)
 
 
 def parse_wall_clock(text: Column, *, allow_date: bool = False) -> Column:
@@ -36,19 +46,21 @@ def parse_wall_clock(text: Column, *, allow_date: bool = False) -> Column:
     return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
 
 
-def second_label(ts: Column | str, zone: str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` in ``zone``; fractions of a second are cut off."""
-    return F.substring_index(wall_clock(ts, zone).cast("string"), ".", 1)
+def day_label(ts: Column | str, zone: str) -> Column:
+    """``yyyy-MM-dd`` in ``zone``."""
+    days = _whole(F.unix_seconds(F.from_utc_timestamp(ts, zone)), 24 * 60 * 60)
+    return F.date_from_unix_date(days.cast("int")).cast("string")
 
 
 def hour_label(ts: Column | str, zone: str) -> Column:
     """``yyyy-MM-dd HH`` in ``zone``."""
-    return F.substring_index(second_label(ts, zone), ":", 1)
+    return F.concat(day_label(ts, zone), F.lit(" "), _two_digits(ts, zone, 60 * 60, 24))
 
 
-def day_label(ts: Column | str, zone: str) -> Column:
-    """``yyyy-MM-dd`` in ``zone``."""
-    return F.substring_index(second_label(ts, zone), " ", 1)
+def second_label(ts: Column | str, zone: str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in ``zone``; fractions of a second are cut off."""
+    minute, second = _two_digits(ts, zone, 60, 60), _two_digits(ts, zone, 1, 60)
+    return F.concat(hour_label(ts, zone), F.lit(":"), minute, F.lit(":"), second)
 
 
 def calendar_labels(ts: Column | str, zone: str) -> dict[str, Column]:

@@ -12,3 +12,8 @@ def is_digits(text: Column) -> Column:
 def space_separated(text: Column) -> Column:
     """The pieces of ``text`` between spaces and line ends. Some pieces may be empty."""
     return F.split(text, r"[ \r\n]")
+
+
+def parse_epoch_seconds(text: Column) -> Column:
+    """The instant that one to ten ASCII digits name; null for any other text."""
+    return F.timestamp_seconds(F.when(text.rlike(r"\A[0-9]{1,10}\z"), text).cast("long"))

@@ -5,13 +5,13 @@ Each one is combined inside every task before the shuffle, so a hot key costs on
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.text import space_separated
 
 
-def count_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_by(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """The number of rows per key, as ``cnt``."""
     return rows.groupBy(*keys).agg(F.count("*").alias("cnt"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktide.operators.routing import having_values
 from clicktide.operators.time_joins import asof_join
 
 MAX_BROADCAST_MESSAGES = 5_000
@@ -25,7 +26,7 @@ def filter_by_control(
     The controls are measured first. A small table is broadcast and the rows are not shuffled at
     all; a large one is merged with them by an as-of join.
     """
-    messages = controls.where(F.col(ts).isNotNull()).select(
+    messages = having_values(controls, ts).select(
         F.col(ts).alias("_from"), control_id, F.col(column).alias("_wanted")
     )
     count, size = messages.agg(
@@ -37,6 +38,6 @@ def filter_by_control(
         in_force = (F.col(ts) >= F.col("_from")) & ~(F.col(ts) >= F.col("_until")).eqNullSafe(True)
         passed = rows.join(F.broadcast(messages.withColumn("_until", until)), is_wanted & in_force)
     else:
-        candidates = rows.dropna(subset=[column, ts])
+        candidates = having_values(rows, column, ts)
         passed = asof_join(candidates, messages, [], ts, ["_from", control_id]).where(is_wanted)
     return passed.select(*rows.columns, control_id)

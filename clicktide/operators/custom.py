@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktide.operators.ordered import SLICE, OrderedRows
+from clicktide.operators.routing import having_values
 from clicktide.operators.windows import BOUNDS, Windows
 from clicktide.session import shuffle_partitions
 
@@ -88,7 +89,7 @@ def aggregate_windows(
 ) -> DataFrame:
     """Apply ``aggregate`` per key and tumbling window: the keys, the bounds and its columns."""
     groups = [*keys, *BOUNDS]
-    windowed = _groups_first(rows.dropna(subset=[ts]).withColumns(windows.bounds(ts)), groups)
+    windowed = _groups_first(having_values(rows, ts).withColumns(windows.bounds(ts)), groups)
     width = len(groups)
 
     def accumulate(task_rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -125,7 +126,7 @@ def process_windows(
     Returns the keys, the bounds and the columns in ``schema`` of each tuple that the rule gives.
     """
     ts = order[0]
-    windowed = rows.dropna(subset=[ts]).withColumns(windows.bounds(ts))
+    windowed = having_values(rows, ts).withColumns(windows.bounds(ts))
     return _map_groups(
         windowed,
         [*keys, *BOUNDS],

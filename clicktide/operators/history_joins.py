@@ -11,6 +11,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.operators.routing import having_values
 from clicktide.session import shuffle_partitions
 from clicktide.storage import materialize
 
@@ -29,7 +30,7 @@ def find_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     lefts, rights = F.count_if("_left").cast("double"), F.count_if(~F.col("_left")).cast("double")
     loads = (
-        sides.dropna(subset=list(keys))
+        having_values(sides, *keys)
         .groupBy(*keys)
         .agg(lefts.alias("_lefts"), rights.alias("_rights"))
         .withColumn("_work", F.expr("_lefts + _rights + _lefts * _rights"))

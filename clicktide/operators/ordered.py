@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, TimestampType
 
+from clicktide.operators.routing import with_computed_once
 from clicktide.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -98,9 +99,8 @@ class _Cuts:
             pivot = self._lookup(self.indexes[2**bit - 1 :: 2 ** (bit + 1)], number)
             above = F.when(F.col("_position") >= pivot, 1).otherwise(0)
             searching = searching.withColumn(SLICE, number * 2 + above)
-        # A generator keeps filters out of the search, where each step would double their size.
-        found = F.explode(F.array(number)) if self.indexes else number
-        return searching.select(*rows.columns, found.alias(SLICE))
+        found = with_computed_once(searching, SLICE, number) if self.indexes else searching
+        return found.drop("_position")
 
 
 @dataclass(frozen=True)

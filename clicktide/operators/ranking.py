@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.operators.ordered import SLICE, OrderedRows
+from clicktide.operators.windows import BOUNDS, Windows, count_levels, each_window
 
 RULE_LINE = "=" * 26
 
@@ -25,6 +26,16 @@ def top_n(counts: DataFrame, groups: Sequence[str], item: str, places: int) -> D
     )
 
 
+def top_n_per_window(panes: DataFrame, item: str, windows: Windows, places: int) -> DataFrame:
+    """``top_n`` of every window, from the ``pane_counts`` per item.
+
+    Items whose counts hold over the same run of windows are ranked among themselves first. Only
+    the best of them can place in any window, so the long tail is never spelled out.
+    """
+    contenders = top_n(count_levels(panes, [item]), ["first_start", "stop"], item, places)
+    return top_n(each_window(contenders.drop("rn"), windows), BOUNDS, item, places)
+
+
 def ranking_reports(
     ranked: DataFrame, groups: Sequence[str], heading: Column, entry: Column, places: int
 ) -> DataFrame:

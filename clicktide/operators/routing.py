@@ -25,6 +25,11 @@ def having_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. Spark would copy a plain one into every filter that mentions it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def fan_out(rows: DataFrame, copies: Column) -> DataFrame:
     """Repeat each row ``copies`` times, numbered from 1 in ``copy_no``; null or 0 drops it."""
     return rows.where(copies > 0).withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies)))

@@ -22,6 +22,7 @@ from clicktide.functions.times import (
 )
 from clicktide.operators.aggregates import count_by
 from clicktide.operators.ordered import OrderedRows, highest, lowest
+from clicktide.operators.routing import having_values
 from clicktide.operators.windows import BOUNDS, Windows
 
 # Wider cells copy fewer rows into a second cell, but compare more rows that do not match.
@@ -129,7 +130,7 @@ def asof_join(
     """
     details = [*right_order, *(c for c in right.columns if c not in (*keys, *right_order))]
     # On equal times the right rows must be passed first, whichever way the sequence is read.
-    offers = right.dropna(subset=[*keys, right_order[0]]).select(
+    offers = having_values(right, *keys, right_order[0]).select(
         *keys,
         F.col(right_order[0]).alias("_at"),
         F.lit(int(forward)).alias("_turn"),

@@ -16,6 +16,8 @@ from clicktide.functions.times import (
     micros,
     shifted,
 )
+from clicktide.operators.aggregates import count_by
+from clicktide.operators.routing import having_values
 
 BOUNDS = ("window_start", "window_end")
 
@@ -67,44 +69,52 @@ def window_counts(
 
     Empty windows give no row, and rows without a time belong to no window.
     """
-    rows = rows.where(F.col(ts).isNotNull())
     if windows.overlap:
-        counts = _sliding_counts(rows, keys, windows, ts)
-    else:
-        counts = rows.groupBy(*keys, windows.latest_start(ts).alias("window_start")).agg(
-            F.count("*").alias("cnt")
-        )
-    window_end = shifted("window_start", windows.size).alias("window_end")
-    return counts.select(*keys, "window_start", window_end, "cnt")
+        return each_window(count_levels(pane_counts(rows, keys, windows, ts), keys), windows)
+    return count_by(having_values(rows, ts).withColumns(windows.bounds(ts)), [*keys, *BOUNDS])
 
 
-def _sliding_counts(rows: DataFrame, keys: Sequence[str], windows: Windows, ts: str) -> DataFrame:
-    """Count overlapping windows without copying each row into all of them.
+def pane_counts(
+    rows: DataFrame, keys: Sequence[str], windows: Windows, ts: str = "ts"
+) -> DataFrame:
+    """Count rows per key and pane, a stretch of time whose rows share all their windows.
 
-    Rows are first counted per pane, a stretch whose rows share all their windows. That leaves even
-    the hottest key with one or two rows per slide. A pane raises the key's count at its first
-    window and lowers it after its last, so a running sum gives the count of every window.
+    Those are the windows that start from ``first_start`` up to but excluding ``stop``, both in
+    epoch microseconds. Even the hottest key is left with one or two rows per slide.
     """
-    slide = micros(windows.slide)
-    panes = rows.groupBy(
-        *keys,
-        F.unix_micros(windows.earliest_start(ts)).alias("_enters"),
-        (F.unix_micros(windows.latest_start(ts)) + slide).alias("_leaves"),
-    ).agg(F.count("*").alias("cnt"))
-    changes = panes.select(
-        *keys,
-        F.stack(F.lit(2), "_enters", "cnt", "_leaves", -F.col("cnt")).alias("_from", "_change"),
+    first_start = F.unix_micros(windows.earliest_start(ts)).alias("first_start")
+    stop = (F.unix_micros(windows.latest_start(ts)) + micros(windows.slide)).alias("stop")
+    return count_by(having_values(rows, ts), [*keys, first_start, stop])
+
+
+def count_levels(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up overlapping panes into runs of windows with the same count, in the same columns.
+
+    A pane raises its key's count at its first window and lowers it after its last, so a running sum
+    does the work, and nothing is copied into all its windows.
+    """
+    edges = F.stack(F.lit(2), "first_start", "cnt", "stop", -F.col("cnt"))
+    in_time = Window.partitionBy(*keys).orderBy("first_start")
+    return (
+        panes.select(*keys, edges.alias("first_start", "_change"))
+        .select(
+            *keys,
+            "first_start",
+            F.lead("first_start").over(in_time).alias("stop"),
+            F.sum("_change").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("cnt"),
+        )
+        .where((F.col("cnt") > 0) & (F.col("stop") > F.col("first_start")))
     )
-    in_time = Window.partitionBy(*keys).orderBy("_from")
-    levels = changes.select(
-        *keys,
-        "_from",
-        F.lead("_from").over(in_time).alias("_until"),
-        F.sum("_change").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("cnt"),
-    ).where((F.col("cnt") > 0) & (F.col("_until") > F.col("_from")))
-    starts = F.sequence("_from", F.col("_until") - slide, F.lit(slide))
-    return levels.select(*keys, F.explode(starts).alias("_start"), "cnt").withColumn(
-        "window_start", F.timestamp_micros("_start")
+
+
+def each_window(levels: DataFrame, windows: Windows) -> DataFrame:
+    """Spell out runs from ``count_levels`` as ``keys, window_start, window_end, cnt``."""
+    slide = micros(windows.slide)
+    keys = levels.drop("first_start", "stop", "cnt").columns
+    starts = F.explode(F.sequence("first_start", F.col("stop") - slide, F.lit(slide)))
+    start = F.timestamp_micros("_start")
+    return levels.withColumn("_start", starts).select(
+        *keys, start.alias("window_start"), shifted(start, windows.size).alias("window_end"), "cnt"
     )
 
 
@@ -113,7 +123,7 @@ def tick_counts(
 ) -> DataFrame:
     """Reduce rows to ``keys, ts, cnt``: the earliest time and the count of each tick of a window."""
     return (
-        rows.where(F.col(ts).isNotNull())
+        having_values(rows, ts)
         .groupBy(*keys, floor_time(ts, size), ceil_time(ts, tick))
         .agg(F.min(ts).alias("ts"), F.count("*").alias("cnt"))
         .select(*keys, "ts", "cnt")

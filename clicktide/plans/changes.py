@@ -22,7 +22,8 @@ def _json_integer_sql(path: str) -> str:
 
 def change_feed_decode(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
     """The feed's valid messages as typed rows. Invalid ones are quarantined with their payload."""
-    changes, invalid = decode_changes(read_table(spark, tables, "visit_changes"), VISIT_FIELDS)
+    messages = read_table(spark, tables, "visit_changes")
+    changes, invalid = decode_changes(messages, VISIT_FIELDS, materialized=True)
     write_table(invalid, quarantine or f"{scratch_folder(spark, 'changes')}/quarantine")
     images = (
         F.col(image)[field].alias(f"{image}_{field}")

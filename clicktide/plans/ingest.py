@@ -11,7 +11,7 @@ from clicktide.plans.inputs import ACTIONS_SQL, LOCAL_ZONE, TOPIC_ACTIONS_SQL, V
 from clicktide.sinks.files import write_table
 from clicktide.sources.behavior_log import TEXT_FIELDS, load_behavior_log, parse_behavior
 from clicktide.sources.tables import read_table, stream_table
-from clicktide.sources.topics import FolderTopic, Topic, keyless_messages
+from clicktide.sources.topics import FolderTopic, Start, Topic, keyless_messages
 from clicktide.storage import scratch_folder
 from clicktide.streaming.jobs import StreamJob, append_to_files, commit_batches
 from clicktide.streaming.replay import Replay, run_to_end
@@ -74,7 +74,7 @@ PUBLISH_BEHAVIOR_LOG_SQL = """
     FROM behavior_lines"""
 
 
-def ingest_behavior_topic(topic: Topic, target: str, start: str = "latest") -> StreamJob:
+def ingest_behavior_topic(topic: Topic, target: str, start: Start = "latest") -> StreamJob:
     """The job that appends each behaviour record of a topic once to a typed table."""
     records = topic.subscribe(target, start)
     return ingest_records(records, lambda rows: parse_behavior(rows, "msg_value"), target)

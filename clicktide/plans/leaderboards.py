@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.calendar import second_label
-from clicktide.operators.ranking import ranking_reports, running_top_n, top_n
-from clicktide.operators.windows import BOUNDS, Windows, window_counts
+from clicktide.operators.ranking import ranking_reports, running_top_n, top_n, top_n_per_window
+from clicktide.operators.windows import BOUNDS, Windows, pane_counts, window_counts
 from clicktide.plans.inputs import (
     HOURS_FROM_MINUTE_FIVE,
     OFFSET_HOUR_BOUNDS_SQL,
@@ -17,11 +17,16 @@ from clicktide.plans.inputs import (
 )
 from clicktide.sources.behavior_log import load_behavior_log, page_views, parse_behavior
 from clicktide.sources.tables import read_table
+from clicktide.sources.topics import FolderTopic, Start, Topic
 from clicktide.storage import materialize, scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, append_to_files
 from clicktide.streaming.replay import Replay
-from clicktide.streaming.windows import closed_window_counts, rank_closed_windows
+from clicktide.streaming.windows import (
+    closed_window_counts,
+    rank_closed_windows,
+    rank_sliding_windows,
+)
 
 PLACES = 3
 
@@ -43,25 +48,40 @@ def rank_log_files(
 ) -> DataFrame:
     """The most viewed products of every window, from a folder of behaviour log files."""
     views = page_views(load_behavior_log(spark, folder, quarantine))
-    return top_n(window_counts(views, ["product_id"], windows), BOUNDS, "product_id", places)
+    panes = pane_counts(views, ["product_id"], windows)
+    return top_n_per_window(panes, "product_id", windows, places)
 
 
-def rank_live_lines(
-    lines: DataFrame,
-    column: str,
+def rank_arriving_files(
+    spark: SparkSession,
+    folder: str,
     time: EventTime,
     target: str,
     windows: Windows = SLIDING_HOUR,
     places: int = PLACES,
-    identity: tuple[str, ...] = (),
 ) -> tuple[StreamJob, StreamJob]:
-    """Two jobs on a stream of behaviour lines: ranking each window as it closes, and quarantining.
-
-    ``identity`` names the columns by which a line that was fetched twice is recognised.
-    """
-    actions, malformed = parse_behavior(lines, column)
+    """Two jobs on arriving log files: ranking each window as it closes, and quarantining."""
+    actions, malformed = parse_behavior(spark.readStream.text(folder))
     views = page_views(actions)
-    counts = closed_window_counts(views, ["product_id"], windows, time, identity=identity)
+    return (
+        rank_sliding_windows(views, "product_id", windows, places, time, f"{target}/ranking"),
+        append_to_files(malformed, f"{target}/quarantine", "text"),
+    )
+
+
+def rank_topic(
+    topic: Topic,
+    time: EventTime,
+    target: str,
+    start: Start = "latest",
+    windows: Windows = HOURS_FROM_MINUTE_FIVE,
+    places: int = PLACES,
+) -> tuple[StreamJob, StreamJob]:
+    """The same two jobs on a topic. A record that is fetched again counts once."""
+    actions, malformed = parse_behavior(topic.subscribe(target, start), "msg_value")
+    counts = closed_window_counts(
+        page_views(actions), ["product_id"], windows, time, identity=["partition_id", "msg_offset"]
+    )
     return (
         rank_closed_windows(counts, "product_id", places, f"{target}/ranking"),
         append_to_files(malformed, f"{target}/quarantine"),
@@ -134,9 +154,9 @@ def hot_products_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The top three per sliding hour, live on arriving log files and across a restart."""
     lines = read_table(spark, tables, "behavior_lines")
     replay = Replay(lines, arrival="line_id")
-    arriving = spark.readStream.text(replay.text_folder(lines, "line"))
+    folder = replay.text_folder(lines, "line")
     time = replay.event_time(archived_actions(spark, tables))
-    ranking, quarantine = rank_live_lines(arriving, "value", time, scratch_folder(spark, "ranking"))
+    ranking, quarantine = rank_arriving_files(spark, folder, time, scratch_folder(spark, "ranking"))
     replay.run(ranking, quarantine, time=time)
     return ranking.read()
 
@@ -149,14 +169,8 @@ def topic_hot_products(spark: SparkSession, tables: str) -> DataFrame:
     records = read_table(spark, tables, "behavior_topic")
     replay = Replay(records, arrival="append_ts")
     time = replay.event_time(parse_behavior(records, "msg_value").accepted)
-    ranking, quarantine = rank_live_lines(
-        replay.stream(records),
-        "msg_value",
-        time,
-        scratch_folder(spark, "ranking"),
-        HOURS_FROM_MINUTE_FIVE,
-        identity=("partition_id", "msg_offset"),
-    )
+    topic = FolderTopic(spark, replay.parquet_folder(records))
+    ranking, quarantine = rank_topic(topic, time, scratch_folder(spark, "ranking"), "earliest")
     replay.run(ranking, quarantine, time=time)
     return ranking.read()
 

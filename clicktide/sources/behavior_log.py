@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.operators.routing import Split, split_rows
+from clicktide.functions.text import parse_epoch_seconds
+from clicktide.operators.routing import Split, split_rows, with_computed_once
 
 TEXT_FIELDS = ("user_id", "product_id", "category_id", "behavior_type")
 PAGE_VIEW = "pv"
 
-_WELL_FORMED = r"\A(?:[^,]*+,){4}[0-9]{1,10}+(?:,|\z)"
-
 
 def parse_behavior(lines: DataFrame, column: str = "value") -> Split:
     """Replace the line in ``column`` by its text fields and ``ts``; malformed rows stay as they are.
@@ -17,11 +16,13 @@ def parse_behavior(lines: DataFrame, column: str = "value") -> Split:
     A line is well formed if its fifth field is one to ten digits. Nothing is trimmed, and further
     fields are ignored. Works on streams too.
     """
-    accepted, rejected = split_rows(lines, F.col(column).rlike(_WELL_FORMED))
-    fields = F.split(column, ",", len(TEXT_FIELDS) + 2)
-    typed = {name: F.get(fields, i) for i, name in enumerate(TEXT_FIELDS)}
-    typed["ts"] = F.timestamp_seconds(F.get(fields, len(TEXT_FIELDS)).try_cast("long"))
-    return Split(accepted.withColumns(typed).drop(column), rejected)
+    count = len(TEXT_FIELDS)
+    rows = with_computed_once(lines, "_fields", F.split(column, ",", count + 2))
+    rows = with_computed_once(rows, "ts", parse_epoch_seconds(F.get("_fields", count)))
+    accepted, rejected = split_rows(rows, F.col("ts").isNotNull())
+    fields = (F.get("_fields", i).alias(name) for i, name in enumerate(TEXT_FIELDS))
+    others = lines.drop(column).columns
+    return Split(accepted.select(*others, *fields, "ts"), rejected.select(*lines.columns))
 
 
 def load_behavior_log(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:

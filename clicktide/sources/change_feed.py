@@ -1,9 +1,10 @@
-"""A database's change feed: JSON messages with the row's image ``before`` and ``after`` a change."""
+"""A database's change feed: JSON messages with a row's image before and after each change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.routing import Split, split_rows
+from clicktide.operators.routing import Split, split_rows, with_computed_once
+from clicktide.storage import materialize
 
 # Snapshot read, insert, update and delete.
 OPERATIONS = ("r", "c", "u", "d")
@@ -12,37 +13,53 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 
 
-def decode_changes(messages: DataFrame, fields: str, column: str = "payload") -> Split:
+def decode_changes(
+    messages: DataFrame, fields: str, column: str = "payload", *, materialized: bool = False
+) -> Split:
     """Replace each payload by ``op, log_pos, row_id, before, after, changed_at``.
 
     ``fields`` declares the captured table's columns besides its integer primary key ``id``. A
     message is rejected, with its raw payload, unless it is one complete JSON object with a known
-    operation, an integer log position and an integer key. Works on streams too.
+    operation, an integer log position and an integer key.
+
+    Works on streams too. On a table, ``materialized`` lets both sides share one parse.
     """
     image = f"struct<id long, {fields}>"
     schema = f"before {image}, after {image}, source struct<pos long>, op string, ts_ms long"
-    # The JSON reader stops at the end of the first value; as an array element, trailing text shows.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), column, F.lit("]"))) == 1
-    is_complete = is_one_value & F.btrim(F.col(column), F.lit(" \t\r\n")).endswith("}")
-    # Going through a generator keeps later filters from each parsing the payload again.
-    once = F.explode(F.array(F.when(is_complete, F.from_json(column, schema, _STRICT_JSON))))
-
     message = F.col("_message")
-    keyed_image = F.when(message["op"] == "d", message["before"]).otherwise(message["after"])
-    millis = message["ts_ms"]
+    op, position, millis = message["op"], message["source"]["pos"], message["ts_ms"]
+    key = F.when(op == "d", message["before"]["id"]).otherwise(message["after"]["id"])
+    is_valid = op.isin(*OPERATIONS) & position.isNotNull() & key.isNotNull()
     decoded = {
-        "op": message["op"],
-        "log_pos": message["source"]["pos"],
-        "row_id": keyed_image["id"],
+        "op": op,
+        "log_pos": position,
+        "row_id": key,
         "before": message["before"],
         "after": message["after"],
         "changed_at": F.timestamp_millis(
             F.when(millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), millis)
         ),
+        column: F.when(is_valid, None).otherwise(F.col(column)),
+        "_valid": is_valid,
     }
-    changes = messages.withColumn("_message", once).withColumns(decoded).drop("_message")
-    is_valid = (
-        F.col("op").isin(*OPERATIONS) & F.col("log_pos").isNotNull() & F.col("row_id").isNotNull()
+    parsed = with_computed_once(messages, "_message", _whole_object(column, schema))
+    changes = parsed.withColumns(decoded).drop("_message")
+    accepted, rejected = split_rows(
+        materialize(changes) if materialized else changes, F.col("_valid")
+    )
+    return Split(accepted.drop(column, "_valid"), rejected.select(*messages.columns))
+
+
+def _whole_object(text: str, schema: str) -> Column:
+    """Parse a JSON object; null if it is cut off or followed by more text.
+
+    Spark stops reading after the first value, so the text is wrapped in an object whose last field
+    is only reached if nothing else follows it.
+    """
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    parsed = F.from_json(wrapped, f"values array<struct<{schema}>>, complete boolean", _STRICT_JSON)
+    only_value = F.transform(
+        F.array(parsed),
+        lambda p: F.when(p["complete"] & (F.size(p["values"]) == 1), F.get(p["values"], 0)),
     )
-    accepted, rejected = split_rows(changes, is_valid)
-    return Split(accepted.drop(column), rejected.select(*messages.columns))
+    return only_value[0]

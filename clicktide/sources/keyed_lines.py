@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.routing import Split, split_rows
-
-_WELL_FORMED = r"\A[^ ]*+ [0-9]{1,10}+(?: |\z)"
+from clicktide.functions.text import parse_epoch_seconds
+from clicktide.operators.routing import Split, split_rows, with_computed_once
 
 
 def parse_keyed_lines(lines: DataFrame, column: str = "line") -> Split:
@@ -13,10 +12,9 @@ def parse_keyed_lines(lines: DataFrame, column: str = "line") -> Split:
 
     The key may be empty, and further words are ignored. Works on streams too.
     """
-    accepted, rejected = split_rows(lines, F.col(column).rlike(_WELL_FORMED))
-    fields = F.split(column, " ", 3)
-    typed = {
-        "item_key": F.get(fields, 0),
-        "ts": F.timestamp_seconds(F.get(fields, 1).try_cast("long")),
-    }
-    return Split(accepted.withColumns(typed).drop(column), rejected)
+    rows = with_computed_once(lines, "_fields", F.split(column, " ", 3))
+    rows = with_computed_once(rows, "ts", parse_epoch_seconds(F.get("_fields", 1)))
+    accepted, rejected = split_rows(rows, F.col("ts").isNotNull())
+    key = F.get("_fields", 0).alias("item_key")
+    others = lines.drop(column).columns
+    return Split(accepted.select(*others, key, "ts"), rejected.select(*lines.columns))

@@ -101,12 +101,15 @@ class FolderTopic:
     def subscribe(self, progress: str, start: Start = "latest") -> DataFrame:
         if start not in ("latest", "earliest"):
             raise ValueError(f"unknown starting position: {start}")
-        present = self.read() if start == "latest" else self.read().limit(0)
-        ends = present.groupBy("partition_id").agg(F.max("msg_offset").alias("_skipped"))
-        skipped = write_once(ends, f"{progress}/_start_offsets")
         records = self._records(self.spark.readStream)
+        choice = SharedPath(self.spark, f"{progress}/_start.json")
+        if not choice.exists():
+            choice.write_json(start)
+        if choice.read_json() == "earliest":
+            return records
+        ends = self.read().groupBy("partition_id").agg(F.max("msg_offset").alias("_skipped"))
         return (
-            records.join(skipped, "partition_id", "left")
+            records.join(write_once(ends, f"{progress}/_start_offsets"), "partition_id", "left")
             .where(F.col("_skipped").isNull() | (F.col("msg_offset") > F.col("_skipped")))
             .select(*records.columns)
         )

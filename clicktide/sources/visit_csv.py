@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.calendar import parse_wall_clock
-from clicktide.operators.routing import Split, split_rows
+from clicktide.operators.routing import Split, split_rows, with_computed_once
 from clicktide.sinks.catalog import declare_table
 
 FIELDS = ("username", "url", "local_time")
@@ -23,14 +23,16 @@ def parse_visit_csv(lines: DataFrame, column: str = "line") -> Split:
 
     Empty fields are null and nothing is trimmed. Works on streams too.
     """
-    accepted, rejected = split_rows(lines, F.col(column).rlike(_LINE))
-    raw = {name: F.regexp_extract(column, _LINE, i) for i, name in enumerate(FIELDS, start=1)}
-    visits = (
-        accepted.withColumns(raw)
-        .withColumns({name: _unquoted(F.col(name)) for name in FIELDS})
-        .withColumn("visit_time", parse_wall_clock(F.col("local_time")))
+    # A line holds no line feed, so that can stand between the fields of one that matches.
+    fields = F.split(F.regexp_replace(column, _LINE, "$1\n$2\n$3"), "\n")
+    accepted, rejected = split_rows(
+        with_computed_once(lines, "_fields", fields), F.size("_fields") == len(FIELDS)
     )
-    return Split(visits, rejected)
+    visits = accepted.select(
+        *lines.columns, *(_unquoted(F.get("_fields", i)).alias(n) for i, n in enumerate(FIELDS))
+    )
+    timed = with_computed_once(visits, "visit_time", parse_wall_clock(F.col("local_time")))
+    return Split(timed, rejected.select(*lines.columns))
 
 
 def _unquoted(field: Column) -> Column:

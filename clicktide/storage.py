@@ -57,12 +57,21 @@ class SharedPath:
             stream.close()
 
     def write_json(self, value: Any) -> None:
-        """Create this file. An existing one is never replaced."""
-        stream = self._files.create(self._location, False)
+        """Create this file, all at once. An existing one is never replaced."""
+        staged = self.parent / f"_staged-{uuid4().hex}"
+        stream = self._files.create(staged._location, False)
         try:
             stream.write(bytearray(json.dumps(value).encode()))
         finally:
             stream.close()
+        staged._rename(self)
+
+    def _rename(self, target: "SharedPath") -> None:
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+        self.path, self._location = target.path, target._location
 
 
 class OwnFolder(SharedPath):
@@ -74,11 +83,7 @@ class OwnFolder(SharedPath):
 
     def publish_as(self, target: SharedPath) -> None:
         """Give the folder its final name in one atomic step."""
-        if target.exists():
-            raise FileExistsError(target.path)
-        if not self._files.rename(self._location, target._location):
-            raise OSError(f"cannot rename {self.path} to {target.path}")
-        self.path, self._location = target.path, target._location
+        self._rename(target)
 
     def remove(self) -> None:
         self._files.delete(self._location, True)

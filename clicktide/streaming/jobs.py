@@ -30,12 +30,12 @@ DEFAULT_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream with its sink. ``read()`` gives what it has committed so far."""
+    """A stream with its sink. ``read()`` gives what it has committed to files so far."""
 
     spark: SparkSession
     writer: DataStreamWriter
     target: str
-    read: Callable[..., DataFrame]
+    read: Callable[..., DataFrame] | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:

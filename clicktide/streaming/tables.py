@@ -31,12 +31,8 @@ def keep_latest_in_database(
     stream: DataFrame, table: DatabaseTable, order: Sequence[str], target: str
 ) -> StreamJob:
     """Keep each key's last row by ``order`` in a database. ``target`` holds only the progress."""
-
-    def read() -> DataFrame:
-        raise NotImplementedError(f"read {table.name} from its database")
-
     writer = stream.writeStream.foreachBatch(lambda rows, _: table.upsert(rows, order))
-    return StreamJob(stream.sparkSession, writer, target, read)
+    return StreamJob(stream.sparkSession, writer, target)
 
 
 def ingest_records(
@@ -121,7 +117,7 @@ class _Mirror:
         self.rows = KeyedTable(messages.sparkSession, f"{target}/rows", ["row_id"])
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
-        changes, invalid = decode_changes(messages, self._fields)
-        self._quarantine.commit(invalid, batch_id)
         with scratch_scope():
-            self.rows.upsert(materialize(row_versions(changes)), CHANGE_ORDER)
+            changes, invalid = decode_changes(messages, self._fields, materialized=True)
+            self._quarantine.commit(invalid, batch_id)
+            self.rows.upsert(row_versions(changes), CHANGE_ORDER)

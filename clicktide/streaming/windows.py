@@ -1,4 +1,4 @@
-"""Windows and sessions on streams, kept in Spark's state store and emitted once, as they close."""
+"""Windows and sessions on streams, each emitted once, as the watermark closes it."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,12 +6,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import NO_TIME, interval_text, shifted
+from clicktide.functions.times import MICROSECOND, NO_TIME, interval_text, micros, shifted
 from clicktide.operators.aggregates import count_by
-from clicktide.operators.ranking import top_n
-from clicktide.operators.windows import BOUNDS, Windows
+from clicktide.operators.ranking import top_n, top_n_per_window
+from clicktide.operators.windows import BOUNDS, Windows, pane_counts
+from clicktide.storage import materialize
 from clicktide.streaming.event_time import EventTime, epoch_headroom
 from clicktide.streaming.jobs import StreamJob, commit_batches
+from clicktide.streaming.steps import MicroBatch, Progress, in_event_time
 
 
 def on_clock(stream: DataFrame, ts: str, time: EventTime, headroom: timedelta) -> DataFrame:
@@ -63,6 +65,38 @@ def rank_closed_windows(counts: DataFrame, item: str, places: int, target: str)
     return commit_batches(counts, target, lambda closed: top_n(closed, BOUNDS, item, places))
 
 
+def rank_sliding_windows(
+    stream: DataFrame,
+    item: str,
+    windows: Windows,
+    places: int,
+    time: EventTime,
+    target: str,
+    ts: str = "ts",
+) -> StreamJob:
+    """Commit each window's ``top_n`` as it closes, for windows that overlap a lot.
+
+    The state store would keep every item once per open window. This job keeps it once per pane.
+    """
+    size, slide = micros(windows.size), micros(windows.slide)
+
+    def windows_closed_by(moment: int) -> int:
+        return (moment - size - micros(windows.offset)) // slide
+
+    def step(due: DataFrame, batch: MicroBatch, progress: Progress) -> None:
+        panes = materialize(
+            batch.with_carried("panes", pane_counts(due, [item], windows, ts))
+            .groupBy(item, "first_start", "stop")
+            .agg(F.sum("cnt").alias("cnt"))
+        )
+        if windows_closed_by(progress.end) > windows_closed_by(progress.start):
+            ranked = top_n_per_window(panes, item, windows, places)
+            batch.emit(ranked.where(progress.completes(shifted("window_end", -MICROSECOND))))
+        batch.carry("panes", panes.where(F.col("stop") - slide + size > progress.end))
+
+    return in_event_time(stream.select(item, ts), ts, time, step, target)
+
+
 def closed_sessions(
     stream: DataFrame, keys: Sequence[str], gap: timedelta, time: EventTime, ts: str = "ts"
 ) -> DataFrame:
