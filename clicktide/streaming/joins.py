@@ -37,7 +37,11 @@ def join_in_range(
     time: EventTime,
     how: str = "inner",
 ) -> DataFrame:
-    """``interval_join`` on streams. A lone row is emitted once both feeds have passed its range."""
+    """``interval_join`` on streams. A lone row is emitted once both feeds have passed its range.
+
+    Spark saves only the joint watermark, so after a restart each feed must deliver a row again
+    before time moves on.
+    """
     headroom = epoch_headroom(SECOND)
     left, right = on_clock(left, left_ts, time, headroom), on_clock(right, right_ts, time, headroom)
     joined = interval_join(left, right, keys, left_ts, right_ts, within, how)

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import interval_text
+from clicktide.functions.times import SECOND
 from clicktide.operators.changelog import CHANGE_ORDER, row_versions
 from clicktide.operators.routing import Split
 from clicktide.sinks.batches import BatchFolder
@@ -14,8 +14,10 @@ from clicktide.sinks.database import DatabaseTable
 from clicktide.sinks.keyed_table import KeyedTable
 from clicktide.sources.change_feed import decode_changes
 from clicktide.storage import materialize, scratch_scope
+from clicktide.streaming.event_time import EventTime, epoch_headroom
 from clicktide.streaming.jobs import StreamJob
 from clicktide.streaming.steps import QUARANTINE, MicroBatch, in_steps
+from clicktide.streaming.windows import on_clock
 
 
 def keep_latest(
@@ -46,9 +48,13 @@ def ingest_records(
     A record is remembered until the topic's ``append_ts`` has moved on by ``refetch_horizon``, and
     anything older is taken to be a copy. Set it to the topic's retention.
     """
-    once = records.withWatermark("append_ts", interval_text(refetch_horizon)).dropDuplicates(
-        ["partition_id", "msg_offset", "append_ts"]
+    clocked = on_clock(
+        records.withColumn("_clock", F.col("append_ts")),
+        "_clock",
+        EventTime(refetch_horizon),
+        epoch_headroom(SECOND),
     )
+    once = clocked.dropDuplicates(["partition_id", "msg_offset", "_clock"]).drop("_clock")
 
     def step(rows: DataFrame, batch: MicroBatch) -> None:
         typed, malformed = parse(rows)

@@ -41,9 +41,10 @@ def closed_window_counts(
     """
     headroom = epoch_headroom(windows.slide)
     rows = on_clock(stream.select(*keys, *identity, ts), ts, time, headroom)
+    rows = rows.select(*keys, *identity, windows.grouping(ts))
     if identity:
-        rows = rows.dropDuplicates([*identity, ts])
-    counts = count_by(rows, [*keys, windows.grouping(ts)])
+        rows = rows.dropDuplicates([*identity, "window"])
+    counts = count_by(rows, [*keys, "window"])
     return counts.select(*keys, *bounds_of("window", headroom), "cnt")
 
 

@@ -1,0 +1,47 @@
+from pyspark.sql import functions as F
+
+from clicktide.functions.times import SECOND
+from clicktide.streaming.jobs import append_to_files
+from clicktide.streaming.replay import finite_time
+from clicktide.streaming.timers import KeyedLogic, process_keyed
+from tests.support import assert_rows
+
+
+def test_equal_timers_are_one_and_fire_when_event_time_reaches_them(spark, inbox, target):
+    rows, time = inbox("key string, ts timestamp"), finite_time(spark, 2 * SECOND)
+    logic = KeyedLogic(
+        lambda row, context: context.set_timer(row.ts + 10 * SECOND),
+        lambda due, context: context.emit(*context.key, due),
+        "key string, fired_at timestamp",
+    )
+    fired = process_keyed(rows.stream, ["key"], logic, time, split_by=F.unix_seconds("ts"))
+    job = append_to_files(fired, target)
+    rows.feed(job, [("a", 1000), ("a", 1000), (None, -50_000)])
+    rows.feed(job, [("a", 1000), ("b", 12_999)])
+    assert_rows(job.read(), [(None, -40_000)])
+    rows.feed(job, [("b", 13_000)])
+    assert_rows(job.read(), [(None, -40_000), ("a", 11_000)])
+    rows.feed(job, [("c", 9_999_999_999_000)], end=time)
+    assert_rows(job.read().where("key > 'a'"), [("b", 22_999), ("b", 23_000), ("c", 10**13 + 9000)])
+
+
+def test_state_survives_restarts_and_timers_can_be_cancelled(spark, inbox, target):
+    def postpone(row, context):
+        if context.state:
+            context.cancel_timer(context.state["due"])
+        context.state.update(due=row.ts + 5 * SECOND, ids=[*context.state.get("ids", []), row.id])
+        context.set_timer(context.state["due"])
+
+    def report(due, context):
+        for row_id in context.state["ids"]:
+            context.emit(row_id, due)
+        context.state.clear()
+
+    rows, time = inbox("key string, id long, ts timestamp"), finite_time(spark)
+    logic = KeyedLogic(postpone, report, "id long, quiet_at timestamp")
+    job = append_to_files(process_keyed(rows.stream, ["key"], logic, time, shards=1), target)
+    rows.feed(job, [("a", 2**63 - 1, 1000), ("b", None, 1000)])
+    rows.feed(job, [("a", 2, 3000)])
+    rows.feed(job, [("c", 3, 20_000)])
+    rows.feed(job, [("a", 4, 21_000)], end=time)
+    assert_rows(job.read(), [(2**63 - 1, 8000), (2, 8000), (None, 6000), (3, 25_000), (4, 26_000)])

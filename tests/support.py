@@ -1,7 +1,8 @@
 """Building and reading small tables. Tests write every instant as epoch milliseconds."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,8 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from clicktide.functions.times import SECOND
 from clicktide.session import temporary_settings
 from clicktide.sources.tables import SCHEMAS
 from clicktide.streaming.event_time import EventTime
@@ -80,6 +83,15 @@ def tiny_arrow_batches(spark: SparkSession):
     return temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
 
 
+@contextmanager
+def running(job: StreamJob) -> Iterator[StreamingQuery]:
+    query = job.start(every=SECOND / 10)
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 class Inbox:
     """A folder that a test fills one file at a time, and the stream that reads it."""
 
@@ -89,8 +101,9 @@ class Inbox:
         self.stream = spark.readStream.schema(schema).parquet(str(folder))
 
     def deliver(self, rows: Sequence[tuple]) -> None:
-        number = len(list(self.folder.iterdir()))
-        pq.write_table(_arrow_table(self._schema, rows), self.folder / f"{number}.parquet")
+        name = f"{len(list(self.folder.iterdir()))}.parquet"
+        pq.write_table(_arrow_table(self._schema, rows), self.folder / f"_{name}")
+        (self.folder / f"_{name}").rename(self.folder / name)
 
     def feed(self, job: StreamJob, rows: Sequence[tuple], end: EventTime | None = None) -> None:
         """Deliver rows and run the job over them from its checkpoint, ending its input if asked."""
