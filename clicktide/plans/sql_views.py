@@ -1,22 +1,26 @@
 """Jobs for SQL users: named views and declared tables, and Spark SQL statements over them."""
 
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.calendar import instant, parse_wall_clock, wall_clock
-from clicktide.functions.times import SECOND, shifted
+from clicktide.functions.times import NO_TIME, SECOND, shifted
 from clicktide.operators.changelog import INSERT
-from clicktide.operators.routing import split_rows
+from clicktide.operators.routing import having_values, split_rows
+from clicktide.operators.windows import BOUNDS
 from clicktide.plans.inputs import (
     FIVE_SECOND_BOUNDS_SQL,
+    FIVE_SECONDS,
     LOCAL_ZONE,
     SLIDING_VIEWS_SQL,
     VISITS_SQL,
     archived_actions,
 )
 from clicktide.sinks.catalog import declare_table
+from clicktide.sinks.files import write_lines
 from clicktide.sources.behavior_log import page_views
 from clicktide.sources.tables import read_table, stream_table
 from clicktide.sources.visit_csv import declare_visit_csv, parse_visit_csv
@@ -121,12 +125,26 @@ def visit_stream_view(spark: SparkSession, tables: str) -> DataFrame:
     return job.read()
 
 
+def count_arrivals(visits: DataFrame, time: EventTime, headroom: timedelta = NO_TIME) -> DataFrame:
+    """Expose a stream of visits as ``arriving_visits``, and count it by user and five seconds.
+
+    Only a feed with arrivals before 1970 needs ``headroom``; see ``epoch_headroom``.
+    """
+    arriving = on_clock(having_values(visits, "username"), "arrival_ts", time, headroom)
+    arriving.createOrReplaceTempView("arriving_visits")
+    counts = visits.sparkSession.sql(ARRIVAL_COUNTS_STATEMENT)
+    return counts.withColumns({bound: shifted(bound, -headroom) for bound in BOUNDS})
+
+
 def user_arrival_window_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Visits per user and five seconds of recorded processing time, which a replay reproduces."""
-    visits = stream_table(spark, tables, "page_visits").select("username", "arrival_ts").dropna()
+    before_1970 = read_table(spark, tables, "page_visits").where(
+        F.col("arrival_ts") < F.timestamp_seconds(F.lit(0))
+    )
+    headroom = NO_TIME if before_1970.isEmpty() else epoch_headroom(FIVE_SECONDS.size)
     time = finite_time(spark)
-    time.watermarked(visits, "arrival_ts").createOrReplaceTempView("arriving_visits")
-    job = append_to_files(spark.sql(ARRIVAL_COUNTS_STATEMENT), scratch_folder(spark, "arrivals"))
+    counts = count_arrivals(stream_table(spark, tables, "page_visits"), time, headroom)
+    job = append_to_files(counts, scratch_folder(spark, "arrivals"))
     run_to_end(job, time=time)
     return job.read()
 
@@ -139,7 +157,7 @@ USER_ARRIVAL_WINDOW_COUNTS_SQL = f"""
 
 def count_csv_users(spark: SparkSession, name: str, folder: str, target: str) -> str:
     """Insert the visits per user in a folder of CSV exports into a new table, and return its name."""
-    declare_visit_csv(spark, name, folder).rejected.write.text(f"{target}/quarantine")
+    write_lines(declare_visit_csv(spark, name, folder).rejected, f"{target}/quarantine")
     result = declare_table(spark, f"{name}_counts", "username string, cnt long", f"{target}/counts")
     spark.sql(INSERT_USER_COUNTS_STATEMENT, args={"visits": name, "result": result})
     return result
@@ -154,7 +172,7 @@ def count_csv_windows(
     """
     visits, malformed = declare_visit_csv(spark, name, folder, streaming=True)
     timed, untimed = split_rows(visits, F.col("visit_time").isNotNull())
-    headroom = epoch_headroom(5 * SECOND)
+    headroom = epoch_headroom(FIVE_SECONDS.size)
     events = timed.select("username", instant(F.col("visit_time"), "UTC").alias("event_time"))
     on_clock(events, "event_time", time, headroom).createOrReplaceTempView(f"{name}_timed")
 

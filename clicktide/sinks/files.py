@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clicktide.storage import OwnFolder, SharedPath
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
@@ -21,6 +24,21 @@ def write_outputs(rows: DataFrame, output: Column, folder: str) -> DataFrame:
     return write_table(rows.withColumn("output", output), folder, ["output"])
 
 
+def write_lines(lines: DataFrame, folder: str, mode: str = "error") -> None:
+    """Write a single text column as files from which ``read.text`` gets the same text back."""
+    text = lines[0]
+    # Readers take a byte order mark off the start of a file, so a first line with one gets another.
+    is_first = row_in_task() == 0
+    guarded = F.when(is_first & text.startswith(BYTE_ORDER_MARK), F.lit(BYTE_ORDER_MARK))
+    writer = lines.select(F.concat_ws("", guarded, text)).write
+    writer.mode(mode).option("maxRecordsPerFile", 0).text(folder)
+
+
+def row_in_task() -> Column:
+    """A row's position among the rows of its task, from 0: the low 33 bits of Spark's row id."""
+    return F.monotonically_increasing_id() % 2**33
+
+
 def write_once(rows: DataFrame, folder: str) -> DataFrame:
     """Return the table in ``folder``, first storing ``rows`` there, all or nothing, if it is new."""
     spark = rows.sparkSession

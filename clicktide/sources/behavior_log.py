@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.text import parse_epoch_seconds
 from clicktide.operators.routing import Split, split_rows, with_computed_once
+from clicktide.sinks.files import write_lines
 
 TEXT_FIELDS = ("user_id", "product_id", "category_id", "behavior_type")
 PAGE_VIEW = "pv"
@@ -28,7 +29,7 @@ def parse_behavior(lines: DataFrame, column: str = "value") -> Split:
 def load_behavior_log(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
     """Read the log files in ``folder`` as typed rows, writing malformed lines to ``quarantine``."""
     actions, malformed = parse_behavior(spark.read.text(folder))
-    malformed.write.text(quarantine)
+    write_lines(malformed, quarantine)
     return actions
 
 

@@ -10,7 +10,7 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.sinks.files import write_once
+from clicktide.sinks.files import row_in_task, write_once
 from clicktide.storage import SharedPath
 
 RECORD_SCHEMA = (
@@ -84,13 +84,11 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         last_offset = self.read().agg(F.max("msg_offset")).first()[0]
         first_offset = 0 if last_offset is None else last_offset + 1
-        # The low 33 bits of this id count the rows of a task.
-        place = F.monotonically_increasing_id() % 2**33
         appended = messages.select(
             "key",
             "value",
             F.spark_partition_id().alias("partition"),
-            (place + first_offset).alias("offset"),
+            (row_in_task() + first_offset).alias("offset"),
             F.current_timestamp().alias("timestamp"),
         )
         as_records(appended).write.parquet(self.folder, mode="append")

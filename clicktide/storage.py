@@ -14,6 +14,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktide.session import is_local
+
 
 class SharedPath:
     """A file or folder on any file system that Hadoop can reach."""
@@ -101,7 +103,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clicktide-"))
     return context.getCheckpointDir()

@@ -1,6 +1,6 @@
 """Running stream jobs over archived feeds, for backfills and to reproduce a live result."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import reduce
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from clicktide.functions.times import MICROSECOND, MILLISECOND, NO_TIME, SECOND
-from clicktide.session import shuffle_partitions
+from clicktide.session import is_local, shuffle_partitions
+from clicktide.sinks.files import write_lines
 from clicktide.storage import scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, catch_up
@@ -24,7 +25,7 @@ class LateRowsError(RuntimeError):
 def restore_text_files(lines: DataFrame, column: str) -> str:
     """Write archived text back to files, unchanged, and return their folder."""
     folder = scratch_folder(lines.sparkSession, "text")
-    lines.select(column).dropna().write.mode("append").text(folder)
+    write_lines(lines.select(column).dropna(), folder, "append")
     return folder
 
 
@@ -59,9 +60,9 @@ def run_until_quiet(job: StreamJob, quiet: timedelta, every: timedelta = SECOND)
 
 
 def _fitted(job: StreamJob) -> StreamJob:
-    """On a cluster of fixed size, keep no more state partitions than cores: each commits per batch."""
+    """On one machine, keep no more state partitions than cores, as each commits in every batch."""
     spark = job.spark
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+    if not is_local(spark):
         return job
     partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return replace(job, settings={"spark.sql.shuffle.partitions": str(partitions), **job.settings})
@@ -81,7 +82,7 @@ class Replay:
         fractions = [part / deliveries for part in range(1, deliveries + 1)]
         quantiles = arrivals.agg(F.percentile_approx("at", fractions, 100)).first()[0]
         self._cuts = (quantiles or [])[:-1]
-        self._inboxes: list[tuple[DataFrame, Sequence[str], str, str]] = []
+        self._feeds: list[tuple[DataFrame, Callable[[DataFrame], None]]] = []
 
     def stream(self, feed: DataFrame) -> DataFrame:
         """The stream through which ``feed`` will be delivered."""
@@ -89,11 +90,15 @@ class Replay:
 
     def parquet_folder(self, feed: DataFrame) -> str:
         """The folder to which ``feed`` will be delivered, as Parquet files."""
-        return self._inbox(feed, feed.columns, "parquet")
+        inbox = scratch_folder(self._spark, "inbox")
+        self._feeds.append((feed, lambda part: part.write.parquet(inbox, "append")))
+        return inbox
 
     def text_folder(self, feed: DataFrame, column: str) -> str:
         """The folder to which the lines in ``column`` will be delivered, as text files."""
-        return self._inbox(feed, [column], "text")
+        inbox = scratch_folder(self._spark, "inbox")
+        self._feeds.append((feed, lambda part: write_lines(part.select(column), inbox, "append")))
+        return inbox
 
     def event_time(self, *events: DataFrame, ts: str = "ts") -> EventTime:
         """Event time that tolerates just enough disorder for no delivery to be late."""
@@ -113,16 +118,10 @@ class Replay:
         """Make every delivery and run the jobs after each. The last one ends their ``time``."""
         last = len(self._cuts)
         for number in range(last + 1):
-            for feed, columns, file_format, inbox in self._inboxes:
-                part = feed.where(self._delivery == number).select(*columns)
-                part.write.save(inbox, file_format, mode="append")
+            for feed, deliver in self._feeds:
+                deliver(feed.where(self._delivery == number))
             run_to_end(*jobs, time=time if number == last else None)
 
     @property
     def _delivery(self) -> Column:
         return sum(((self._arrival > cut).cast("int") for cut in self._cuts), F.lit(0))
-
-    def _inbox(self, feed: DataFrame, columns: Sequence[str], file_format: str) -> str:
-        inbox = scratch_folder(self._spark, "inbox")
-        self._inboxes.append((feed, columns, file_format, inbox))
-        return inbox

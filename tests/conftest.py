@@ -4,13 +4,15 @@ from pathlib import Path
 import pytest
 
 from clicktide.session import build_session
+from tests.awkward_archive import write_awkward_archive
+from tests.support import write_archive
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="sf0.01",
-        help="the folder inside TEST_DATA_DIR on which the ready-made jobs are checked",
+        help="what the ready-made jobs run on: a folder in TEST_DATA_DIR, 'awkward' or 'empty'",
     )
 
 
@@ -29,8 +31,12 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tables(request) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
+def tables(request, spark, tmp_path_factory) -> str:
+    name = request.config.getoption("--tables")
+    built = {"awkward": write_awkward_archive, "empty": write_archive}
+    if name in built:
+        return built[name](tmp_path_factory.mktemp(name))
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture

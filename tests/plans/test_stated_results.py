@@ -9,9 +9,9 @@ STATED = {name: job for name, job in jobs().items() if stated_result(job)}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, tables, name):
+def test_job_returns_what_its_sql_states(spark, tables, name, pytestconfig):
     columns, expected = run_sql(tables, stated_result(STATED[name]))
     result = STATED[name](spark, tables)
-    assert expected
+    assert expected or pytestconfig.getoption("--tables") == "empty"
     assert result.columns == columns
     assert_rows(result, expected)
