@@ -28,7 +28,10 @@ from clicktide.session import shuffle_partitions
 
 SLICE = "_slice"
 
-SLICES_PER_PARTITION = 4
+# Slices are hashed to tasks, so a task needs several for its load to even out.
+SLICES_PER_PARTITION = 16
+ROWS_WORTH_A_SLICE = 10_000
+MIN_SLICES = 32
 # These two bound everything that is collected or broadcast here, whatever the input's size.
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
@@ -69,8 +72,10 @@ class _Cuts:
 
     @classmethod
     def choose(cls, positions: DataFrame, key_fields: Sequence[str], reach: int) -> "_Cuts":
-        slices = min(SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession), MAX_SLICES)
-        fraction = min(slices * SAMPLES_PER_SLICE / max(positions.count(), 1), 1.0)
+        count = max(positions.count(), 1)
+        useful = SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession)
+        slices = max(min(useful, count // ROWS_WORTH_A_SLICE, MAX_SLICES), MIN_SLICES)
+        fraction = min(slices * SAMPLES_PER_SLICE / count, 1.0)
         ascending = F.sort_array(F.collect_set(F.struct("*")))
         as_json = F.transform(ascending, lambda position: F.to_json(position))
         sample = positions.sample(fraction=fraction, seed=0).agg(as_json).first()[0]

@@ -6,21 +6,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.operators.routing import having_values
+
 # A tolerance is met with this many standard errors to spare: about one miss in a million groups.
 STANDARD_ERRORS = 4.9
-MERGE_GROUPS = 256
+MERGE_TASKS = 256
 
 
-def distinct_sketch(value: str, tolerance: float) -> Column:
-    """Aggregate non-null values into a HyperLogLog sketch sized for a relative ``tolerance``.
+def _summarise(rows: DataFrame, groups: Sequence[str], build: Column, merge: Column) -> DataFrame:
+    """``groups, cnt, sketch``, merged in two levels so no task reads a sketch from every split."""
+    return (
+        rows.withColumn("_merger", F.spark_partition_id() % MERGE_TASKS)
+        .groupBy(*groups, "_merger")
+        .agg(F.count("*").alias("cnt"), build.alias("sketch"))
+        .groupBy(*groups)
+        .agg(F.sum("cnt").alias("cnt"), merge.alias("sketch"))
+    )
 
-    Sketches of one tolerance merge with ``hll_union_agg`` and are read with ``hll_sketch_estimate``.
+
+def distinct_sketches(
+    rows: DataFrame, groups: Sequence[str], value: str, tolerance: float
+) -> DataFrame:
+    """Per group, the ``cnt`` of non-null values and a HyperLogLog ``sketch`` of the distinct ones.
+
+    ``hll_sketch_estimate`` reads a sketch to within the relative ``tolerance``, and
+    ``hll_union_agg`` merges sketches.
     """
     log_registers = math.ceil(2 * math.log2(1.04 * STANDARD_ERRORS / tolerance))
     if not 4 <= log_registers <= 21:
         raise ValueError(f"no sketch size gives a tolerance of {tolerance}")
     # Hashed first because the sketch would ignore empty text.
-    return F.hll_sketch_agg(F.when(F.col(value).isNotNull(), F.xxhash64(value)), log_registers)
+    build = F.hll_sketch_agg(F.xxhash64(value), log_registers)
+    return _summarise(having_values(rows, value), groups, build, F.hll_union_agg("sketch"))
 
 
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float, error: float) -> DataFrame:
@@ -32,26 +49,17 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float, error:
     """
     if not 0 < 2 * error < share:
         raise ValueError("the error must be positive and below half the share")
-    tracked = math.ceil(4 / error)
-    most = math.ceil(1 / (share - 2 * error))
+    tracked, most = math.ceil(4 / error), math.ceil(1 / (share - 2 * error))
     values = rows.select(*columns).unpivot([], list(columns), "key_kind", "key_value")
-    # Merging in two levels keeps any one task from reading the sketch of every input split.
-    partial = (
-        values.where(F.col("key_value").isNotNull())
-        .withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("key_kind", "_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(key_value, {tracked})").alias("sketch"),
-            F.count("*").alias("cnt"),
-        )
-    )
-    merged = partial.groupBy("key_kind").agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        F.sum("cnt").alias("cnt"),
+    sketches = _summarise(
+        having_values(values, "key_value"),
+        ["key_kind"],
+        F.expr(f"approx_top_k_accumulate(key_value, {tracked})"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked})"),
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("key_value", "est_cnt")
     return (
-        merged.select("key_kind", "cnt", top)
+        sketches.select("key_kind", "cnt", top)
         .where(F.col("est_cnt") >= F.col("cnt") * (share - error))
         .drop("cnt")
     )
@@ -60,12 +68,20 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float, error:
 def quantiles(
     rows: DataFrame, groups: Sequence[str], value: str, percents: Sequence[int], rank_error: float
 ) -> DataFrame:
-    """Estimate percentiles of ``value``: ``groups, pct, cnt, value``, with ``cnt`` exact."""
-    fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx(value, fractions, math.ceil(1 / rank_error))
-    summary = rows.where(F.col(value).isNotNull()).groupBy(*groups).agg(
-        F.lit(list(percents)).alias("pct"), F.count(value).alias("cnt"), estimates.alias(value)
+    """Estimate percentiles of an integer column by a KLL sketch: ``groups, pct, cnt, value``.
+
+    Every estimate is one of the values, and its rank is off by at most ``rank_error`` of ``cnt``.
+    """
+    # The standard error of a rank is about 1.2 divided by the sketch's size parameter.
+    size = math.ceil(1.2 * STANDARD_ERRORS / rank_error)
+    sketches = _summarise(
+        having_values(rows, value),
+        groups,
+        F.kll_sketch_agg_bigint(value, size),
+        F.kll_merge_agg_bigint("sketch", size),
     )
-    return summary.select(*groups, "cnt", F.inline(F.arrays_zip("pct", value))).select(
+    ranks = F.lit([percent / 100 for percent in percents])
+    estimates = F.arrays_zip(F.lit(list(percents)), F.kll_sketch_get_quantile_bigint("sketch", ranks))
+    return sketches.select(*groups, "cnt", F.inline(estimates).alias("pct", value)).select(
         *groups, "pct", "cnt", value
     )

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from clicktide.operators.ordered import SLICE, OrderedRows
 
@@ -35,13 +35,18 @@ class StateMachine:
         return sorted({event for _, event in self.transitions})
 
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Next states and outputs by event and state. Event 0 is any other, state 0 the start."""
+        """Next states and outputs, by event number and state number.
+
+        State 0 is the start and event 0 any unknown one. The known events are followed by one more
+        per state, which jumps to that state.
+        """
         named = [self.start]
         for (state, _), (target, _) in self.transitions.items():
             named += [state, target]
         states = {state: number for number, state in enumerate(dict.fromkeys(named))}
         events = {event: number for number, event in enumerate(self.events, start=1)}
-        moves = np.zeros((len(events) + 1, len(states)), np.int32)
+        moves = np.zeros((1 + len(events) + len(states), len(states)), np.int32)
+        moves[1 + len(events) :] = np.arange(len(states))[:, None]
         outputs = np.full(moves.shape, None, object)
         for (state, event), (target, output) in self.transitions.items():
             moves[events[event], states[state]] = states[target]
@@ -50,14 +55,28 @@ class StateMachine:
 
 
 def run_state_machine(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], event: str, machine: StateMachine
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    event: str,
+    machine: StateMachine,
+    resume_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep the rows whose ``event`` column makes the machine give output, added as ``output``."""
+    """Add the ``output`` that each row's ``event`` causes, and the ``state_no`` that it leads to.
+
+    ``resume_from`` holds the last row of each key from an earlier result. Those rows come back too,
+    without output.
+    """
     moves, outputs = machine.tables()
-    ordered = OrderedRows.of(events, keys, order)
+    columns = events.columns
     known = F.array(*map(F.lit, machine.events)).cast("array<string>")
+    event_number = F.coalesce(F.array_position(known, F.col(event)), F.lit(0))
+    if resume_from is not None:
+        events = events.unionByName(resume_from.drop("output"), allowMissingColumns=True)
+        event_number = F.coalesce(F.col("state_no") + 1 + len(machine.events), event_number)
+    ordered = OrderedRows.of(events, keys, order)
     marks = {
-        "_event": F.coalesce(F.array_position(known, F.col(event)), F.lit(0)),
+        "_event": event_number,
         "_first": F.row_number().over(ordered.window) == 1,
         "_resumes": ordered.resumes,
     }
@@ -76,9 +95,9 @@ def run_state_machine(
     for number, resumes, exits in sorted(crossings):
         entries[number + 1] = exits[entries[number] if resumes else 0]
 
-    run = partial(_run, moves, outputs, entries, events.columns)
-    schema = StructType([*events.schema.fields, StructField("output", StringType())])
-    return marked(ordered.sliced).mapInArrow(run, schema)
+    added = [StructField("output", StringType()), StructField("state_no", IntegerType())]
+    schema = StructType([*events.select(columns).schema, *added])
+    return marked(ordered.sliced).mapInArrow(partial(_run, moves, outputs, entries, columns), schema)
 
 
 def _compose_prefixes(maps: np.ndarray) -> np.ndarray:
@@ -129,4 +148,5 @@ def _run(
         after = _compose_prefixes(maps)[:, 0]
         state = after[-1]
         output = pa.array(outputs[event, np.where(pinned, entry, np.roll(after, 1))], pa.string())
-        yield batch.select(columns).append_column("output", output).filter(output.is_valid())
+        rows = batch.select(columns).append_column("output", output)
+        yield rows.append_column("state_no", pa.array(after))

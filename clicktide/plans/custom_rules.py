@@ -22,7 +22,13 @@ from clicktide.operators.custom import (
 )
 from clicktide.operators.routing import having_values
 from clicktide.plans.inputs import FIVE_SECOND_BOUNDS_SQL, FIVE_SECONDS, in_utc_sql
-from clicktide.plans.payments import ORDER_ID, PAYMENTS_SQL, RECEIPTS_SQL, payment_feeds, timed_sides
+from clicktide.plans.payments import (
+    ORDER_ID,
+    PAYMENTS_SQL,
+    RECEIPTS_SQL,
+    payment_feeds,
+    timed_sides,
+)
 from clicktide.plans.visits import USER_VISITS_SQL
 from clicktide.sources.tables import read_table
 

@@ -20,7 +20,7 @@ from clicktide.plans.inputs import FIVE_SECOND_BOUNDS_SQL, FIVE_SECONDS, in_utc_
 from clicktide.sinks.files import write_table
 from clicktide.sources.keyed_lines import parse_keyed_lines
 from clicktide.sources.tables import read_table, stream_table
-from clicktide.storage import scratch_folder
+from clicktide.storage import materialize, scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, append_to_files
 from clicktide.streaming.lateness import (
@@ -72,7 +72,7 @@ def watermark_progress(spark: SparkSession, tables: str) -> DataFrame:
     """The watermark that each line met on arrival, with five seconds of disorder tolerated."""
     events, malformed = parse_keyed_lines(read_table(spark, tables, "keyed_lines"))
     write_table(malformed, f"{scratch_folder(spark, 'feeds')}/quarantine")
-    return with_high_water(events, ARRIVAL).select(
+    return with_high_water(materialize(events), ARRIVAL).select(
         "line_id", "item_key", "ts", watermark(DISORDER).alias("watermark")
     )
 
@@ -84,7 +84,7 @@ WATERMARK_PROGRESS_SQL = f"""
 
 def union_feeds_watermark(spark: SparkSession, tables: str) -> DataFrame:
     """Both feeds merged, with the watermark that the slower of them allowed at each line."""
-    events = parse_keyed_lines(read_table(spark, tables, "keyed_lines")).accepted
+    events = materialize(parse_keyed_lines(read_table(spark, tables, "keyed_lines")).accepted)
     feeds = {name: events.where(F.col("feed") == name) for name in FEEDS}
     return union_with_watermark(feeds, ARRIVAL).select(
         "line_id", "feed", "item_key", "ts", "watermark"
@@ -101,7 +101,7 @@ UNION_FEEDS_WATERMARK_SQL = f"""
 
 def lateness_by_tolerance(spark: SparkSession, tables: str) -> DataFrame:
     """How many lines of each feed would be on time, corrections or dropped, per tolerated disorder."""
-    events = parse_keyed_lines(read_table(spark, tables, "keyed_lines")).accepted
+    events = materialize(parse_keyed_lines(read_table(spark, tables, "keyed_lines")).accepted)
     verdicts = (
         F.struct(
             F.lit(seconds).alias("delay_s"),

@@ -12,7 +12,7 @@ from clicktide.plans.inputs import VISITS_SQL, in_utc_sql
 from clicktide.sources.tables import read_table
 from clicktide.storage import materialize, scratch_folder
 from clicktide.streaming.replay import Replay
-from clicktide.streaming.sequences import match_pattern_live
+from clicktide.streaming.sequences import match_pattern_live, run_state_machine_live
 
 USER = ("username",)
 ORDER = ("ts", "attempt_id")
@@ -62,6 +62,11 @@ def _flattened(matches: DataFrame) -> DataFrame:
     )
 
 
+def _statuses(outputs: DataFrame) -> DataFrame:
+    status = F.col("output").alias("status")
+    return having_values(outputs, "output").select("attempt_id", "username", "ts", status)
+
+
 def login_fails_adjacent(spark: SparkSession, tables: str) -> DataFrame:
     """Every three failed logins in a row by one user."""
     attempts = _attempts(read_table(spark, tables, "login_attempts"))
@@ -101,9 +106,7 @@ def login_state_machine(
 ) -> DataFrame:
     """Every successful login, and an alert for every failure from the third in a row."""
     attempts = _attempts(read_table(spark, tables, "login_attempts"))
-    return run_state_machine(attempts, USER, ORDER, "outcome", machine).select(
-        "attempt_id", "username", "ts", F.col("output").alias("status")
-    )
+    return _statuses(run_state_machine(attempts, USER, ORDER, "outcome", machine))
 
 
 LOGIN_STATE_MACHINE_SQL = f"""
@@ -112,6 +115,22 @@ LOGIN_STATE_MACHINE_SQL = f"""
     UNION ALL SELECT third_id, username, third_ts, 'alert' FROM ({LOGIN_FAILS_ADJACENT_SQL})"""
 
 
+def login_state_machine_stream(
+    spark: SparkSession, tables: str, machine: StateMachine = LOGIN_MACHINE
+) -> DataFrame:
+    """The same transition table run live, with each user's state kept across a restart."""
+    feed = read_table(spark, tables, "login_attempts")
+    replay = Replay(feed)
+    attempts, time = _attempts(replay.stream(feed)), replay.event_time(feed)
+    target = scratch_folder(spark, "login-states")
+    job = run_state_machine_live(attempts, USER, ORDER, "outcome", machine, time, target)
+    replay.run(job, time=time)
+    return _statuses(job.read())
+
+
+LOGIN_STATE_MACHINE_STREAM_SQL = LOGIN_STATE_MACHINE_SQL
+
+
 def login_alert_visits(spark: SparkSession, tables: str) -> DataFrame:
     """For every alert, the account's visits and distinct URLs from 1 s before to 5 s after it."""
     alerts = login_fails_adjacent(spark, tables).select(

@@ -1,55 +1,56 @@
-"""Jobs for SQL users: named views and declared tables, and Spark SQL statements over them."""
+"""Jobs for SQL users: named views, and Spark SQL statements over them."""
 
 from datetime import timedelta
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.calendar import instant, parse_wall_clock, wall_clock
 from clicktide.functions.times import NO_TIME, SECOND, shifted
 from clicktide.operators.changelog import INSERT
-from clicktide.operators.routing import having_values, split_rows
+from clicktide.operators.routing import having_values
 from clicktide.operators.windows import BOUNDS
 from clicktide.plans.inputs import (
     FIVE_SECOND_BOUNDS_SQL,
     FIVE_SECONDS,
-    LOCAL_ZONE,
     SLIDING_VIEWS_SQL,
     VISITS_SQL,
     archived_actions,
 )
-from clicktide.sinks.catalog import declare_table
-from clicktide.sinks.files import write_lines
 from clicktide.sources.behavior_log import page_views
 from clicktide.sources.tables import read_table, stream_table
-from clicktide.sources.visit_csv import declare_visit_csv, parse_visit_csv
 from clicktide.storage import scratch_folder
 from clicktide.streaming.event_time import EventTime, epoch_headroom
-from clicktide.streaming.jobs import StreamJob, append_to_files
-from clicktide.streaming.replay import finite_time, restore_text_files, run_to_end
+from clicktide.streaming.jobs import append_to_files
+from clicktide.streaming.replay import finite_time, run_to_end
 from clicktide.streaming.windows import on_clock
 
-CSV_DISORDER = 3 * SECOND
-
-# Both hopping statements count per five minutes first, so a view is not copied into twelve windows.
 HOT_KEYS_STATEMENT = """
-    WITH keyed AS (
-        SELECT ts, stack(2, 'product', product_id, 'category', category_id) AS (key_kind, key_id)
-        FROM page_views),
-    panes AS (
-        SELECT window.start AS pane, key_kind, key_id, count(*) AS cnt
-        FROM keyed GROUP BY window(ts, '5 minutes'), key_kind, key_id),
-    hours AS (
-        SELECT window.end AS window_end, key_kind, key_id, sum(cnt) AS cnt
-        FROM panes GROUP BY window(pane, '1 hour', '5 minutes'), key_kind, key_id),
-    ranked AS (
-        SELECT *, row_number() OVER (PARTITION BY window_end, key_kind
+    WITH panes AS (
+        SELECT window.end AS pane_end, key_kind, key_id, count(*) AS cnt
+        FROM page_views
+        LATERAL VIEW stack(2, 'product', product_id, 'category', category_id) AS key_kind, key_id
+        GROUP BY window(ts, '5 minutes'), key_kind, key_id),
+    -- A pane counts for an hour. Between two changes, a key's count holds over a run of windows.
+    runs AS (
+        SELECT key_kind, key_id, sum(change) OVER in_time AS cnt,
+               first_end, lead(first_end) OVER in_time - INTERVAL 5 MINUTES AS last_end
+        FROM panes
+        LATERAL VIEW stack(2, pane_end, cnt, pane_end + INTERVAL 1 HOUR, -cnt) AS first_end, change
+        WINDOW in_time AS (PARTITION BY key_kind, key_id ORDER BY first_end)),
+    -- Of the keys that share a run, only the best three can place in any of its windows.
+    contenders AS (
+        SELECT *, row_number() OVER (PARTITION BY first_end, last_end, key_kind
                                      ORDER BY cnt DESC, key_id) AS place
-        FROM hours)
-    SELECT window_end, key_kind, CAST(place AS BIGINT) AS rn, key_id, cnt
-    FROM ranked WHERE place <= 3"""
-
+        FROM runs WHERE cnt > 0 AND first_end <= last_end),
+    ranked AS (
+        SELECT window_end, key_kind, key_id, cnt,
+               row_number() OVER (PARTITION BY window_end, key_kind ORDER BY cnt DESC, key_id) AS rn
+        FROM contenders
+        LATERAL VIEW explode(sequence(first_end, last_end, INTERVAL 5 MINUTES)) AS window_end
+        WHERE place <= 3)
+    SELECT window_end, key_kind, CAST(rn AS BIGINT) AS rn, key_id, cnt FROM ranked WHERE rn <= 3"""
+
+# Counting per five minutes first spares copying every view into its twelve windows.
 USER_VIEWS_STATEMENT = """
     SELECT user_id, window.start AS window_start, window.end AS window_end, sum(cnt) AS cnt
     FROM (SELECT user_id, window.start AS pane, count(*) AS cnt
@@ -61,15 +62,6 @@ ARRIVAL_COUNTS_STATEMENT = """
     FROM arriving_visits
     GROUP BY username, window(arrival_ts, '5 seconds')"""
 
-INSERT_USER_COUNTS_STATEMENT = """
-    INSERT INTO IDENTIFIER(:result)
-    SELECT username, count(username) FROM IDENTIFIER(:visits) GROUP BY username"""
-
-CSV_WINDOW_COUNTS_STATEMENT = """
-    SELECT username, window.end AS end_time, count(username) AS cnt
-    FROM IDENTIFIER(:visits)
-    GROUP BY username, window(event_time, '5 seconds')"""
-
 
 def register_page_views(actions: DataFrame) -> None:
     """Expose the views among behaviour rows as ``page_views``, with event time ``ts``."""
@@ -153,92 +145,3 @@ USER_ARRIVAL_WINDOW_COUNTS_SQL = f"""
     SELECT username, {FIVE_SECOND_BOUNDS_SQL}, count(*) AS cnt
     FROM (SELECT username, arrival_ts AS ts FROM {VISITS_SQL} WHERE username IS NOT NULL)
     GROUP BY ALL"""
-
-
-def count_csv_users(spark: SparkSession, name: str, folder: str, target: str) -> str:
-    """Insert the visits per user in a folder of CSV exports into a new table, and return its name."""
-    write_lines(declare_visit_csv(spark, name, folder).rejected, f"{target}/quarantine")
-    result = declare_table(spark, f"{name}_counts", "username string, cnt long", f"{target}/counts")
-    spark.sql(INSERT_USER_COUNTS_STATEMENT, args={"visits": name, "result": result})
-    return result
-
-
-def count_csv_windows(
-    spark: SparkSession, name: str, folder: str, time: EventTime, target: str
-) -> tuple[StreamJob, StreamJob]:
-    """Two jobs on arriving CSV exports: filling the table ``<name>_counts``, and quarantining.
-
-    The table gets the visits per user and five seconds of the files' own clock.
-    """
-    visits, malformed = declare_visit_csv(spark, name, folder, streaming=True)
-    timed, untimed = split_rows(visits, F.col("visit_time").isNotNull())
-    headroom = epoch_headroom(FIVE_SECONDS.size)
-    events = timed.select("username", instant(F.col("visit_time"), "UTC").alias("event_time"))
-    on_clock(events, "event_time", time, headroom).createOrReplaceTempView(f"{name}_timed")
-
-    counts = spark.sql(CSV_WINDOW_COUNTS_STATEMENT, args={"visits": f"{name}_timed"})
-    on_file_clock = counts.withColumn("end_time", wall_clock(shifted("end_time", -headroom), "UTC"))
-    columns = "username string, end_time timestamp_ntz, cnt long"
-    declare_table(spark, f"{name}_counts", columns, f"{target}/counts")
-    return (
-        append_to_files(on_file_clock, f"{target}/counts"),
-        append_to_files(malformed.union(untimed.select("line")), f"{target}/quarantine", "text"),
-    )
-
-
-def _csv_files(spark: SparkSession, tables: str) -> tuple[str, str]:
-    """An unused table name, and the folder that the archived exports are restored to."""
-    folder = restore_text_files(read_table(spark, tables, "visit_csv_lines"), "line")
-    return f"visits_{uuid4().hex}", folder
-
-
-_CSV_FIELD = """("(?:[^"]|"")*"|[^",]*)"""
-_CSV_LINE = f"^{_CSV_FIELD},{_CSV_FIELD}(?:,{_CSV_FIELD})?$"
-_REAL_TIME = r" ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-CSV_VISITS_SQL = f"""(
-    SELECT f[1] AS username, f[2] AS url, f[3] AS local_time
-    FROM (SELECT [nullif(CASE WHEN x[1] = '"' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
-                  FOR x IN [regexp_extract(line, '{_CSV_LINE}', 1),
-                            regexp_extract(line, '{_CSV_LINE}', 2),
-                            regexp_extract(line, '{_CSV_LINE}', 3)]] AS f
-          FROM visit_csv_lines WHERE regexp_matches(line, '{_CSV_LINE}')))"""
-
-
-def csv_user_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Visits per user in the CSV exports, inserted by SQL from one declared table into another."""
-    name, folder = _csv_files(spark, tables)
-    return spark.table(count_csv_users(spark, name, folder, scratch_folder(spark, "csv-counts")))
-
-
-CSV_USER_COUNTS_SQL = f"SELECT username, count(username) AS cnt FROM {CSV_VISITS_SQL} GROUP BY ALL"
-
-
-def csv_user_window_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Visits per user and five seconds, streamed from a declared CSV table into a result table."""
-    name, folder = _csv_files(spark, tables)
-    time = finite_time(spark, CSV_DISORDER)
-    jobs = count_csv_windows(spark, name, folder, time, scratch_folder(spark, "csv-windows"))
-    run_to_end(*jobs, time=time)
-    return spark.table(f"{name}_counts")
-
-
-CSV_USER_WINDOW_COUNTS_SQL = rf"""
-    SELECT username, time_bucket(INTERVAL 5 SECOND, ts) + INTERVAL 5 SECOND AS end_time,
-           count(username) AS cnt
-    FROM (SELECT username, try_cast(local_time AS TIMESTAMP) AS ts FROM {CSV_VISITS_SQL}
-          WHERE regexp_full_match(local_time, '\d{{4}}-\d\d-\d\d{_REAL_TIME}'))
-    WHERE ts IS NOT NULL GROUP BY ALL"""
-
-
-def local_time_to_epoch(spark: SparkSession, tables: str) -> DataFrame:
-    """The local dates and times of the CSV exports as epoch milliseconds; null if unreadable."""
-    visits = parse_visit_csv(read_table(spark, tables, "visit_csv_lines")).accepted
-    moment = instant(parse_wall_clock(F.col("local_time"), allow_date=True), LOCAL_ZONE)
-    return visits.select("username", "url", "local_time", F.unix_millis(moment).alias("epoch_ms"))
-
-
-LOCAL_TIME_TO_EPOCH_SQL = rf"""
-    SELECT username, url, local_time,
-           CASE WHEN regexp_full_match(local_time, '\d{{4}}-\d\d-\d\d({_REAL_TIME})?')
-                THEN epoch_ms(try_cast(local_time AS TIMESTAMP) - INTERVAL 8 HOUR) END AS epoch_ms
-    FROM {CSV_VISITS_SQL}"""

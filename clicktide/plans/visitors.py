@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.calendar import hour_label
 from clicktide.functions.times import HOUR, floor_time, micros_between
-from clicktide.operators.sketches import distinct_sketch, heavy_hitters, quantiles
+from clicktide.operators.sketches import distinct_sketches, heavy_hitters, quantiles
 from clicktide.operators.windows import BOUNDS
 from clicktide.plans.inputs import (
     LOCAL_ZONE,
@@ -26,15 +26,15 @@ from clicktide.streaming.windows import closed_window_distinct
 def unique_visitors_approx(spark: SparkSession, tables: str) -> DataFrame:
     """The distinct users with a page view in each hour, to within 1%, in bounded memory."""
     views = page_views(logged_actions(spark, tables)).withColumns(WHOLE_HOURS.bounds("ts"))
-    visitors = F.hll_sketch_estimate(distinct_sketch("user_id", tolerance=0.01))
-    return views.groupBy(*BOUNDS).agg(visitors.alias("visitors"))
+    hours = distinct_sketches(views, BOUNDS, "user_id", tolerance=0.01)
+    return hours.select(*BOUNDS, F.hll_sketch_estimate("sketch").alias("visitors"))
 
 
 def hourly_visitor_summaries(views: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per hour in ``zone``: ``hour_label, views`` and a ``sketch`` of at most 32 kB."""
-    return views.groupBy(hour_label("ts", zone).alias("hour_label")).agg(
-        F.count("*").alias("views"), distinct_sketch("user_id", tolerance=0.03).alias("sketch")
-    )
+    labelled = views.withColumn("hour_label", hour_label("ts", zone))
+    hours = distinct_sketches(labelled, ["hour_label"], "user_id", tolerance=0.03)
+    return hours.withColumnRenamed("cnt", "views")
 
 
 def roll_up_visitors(summaries: DataFrame) -> DataFrame:
@@ -91,4 +91,4 @@ def arrival_delay_quantiles_approx(spark: SparkSession, tables: str) -> DataFram
         floor_time("arrival_ts", HOUR).alias("hour_start"),
         micros_between("ts", "arrival_ts").alias("delay_us"),
     )
-    return quantiles(delays, ["hour_start"], "delay_us", [50, 90, 99], rank_error=0.0002)
+    return quantiles(delays, ["hour_start"], "delay_us", [50, 90, 99], rank_error=0.0005)

@@ -37,6 +37,7 @@ class StreamJob:
     target: str
     read: Callable[..., DataFrame] | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
+    table: str | None = None
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Run a micro-batch ``every`` so often, or else handle what has arrived and stop."""
@@ -49,8 +50,9 @@ class StreamJob:
             for name, value in DEFAULT_SETTINGS.items()
             if self.spark.conf.get(name, None) is None
         }
+        writer = writer.option("checkpointLocation", f"{self.target}/_checkpoint")
         with temporary_settings(self.spark, {**unset, **self.settings}):
-            return writer.option("checkpointLocation", f"{self.target}/_checkpoint").start()
+            return writer.toTable(self.table) if self.table else writer.start()
 
 
 def catch_up(*jobs: StreamJob) -> int:
@@ -84,6 +86,12 @@ def append_to_files(stream: DataFrame, target: str, file_format: str = "parquet"
     )
 
 
+def append_to_table(stream: DataFrame, table: str, target: str) -> StreamJob:
+    """Append a stream's rows to a declared table, exactly once."""
+    spark = stream.sparkSession
+    return StreamJob(spark, stream.writeStream, target, lambda: spark.table(table), table=table)
+
+
 def commit_batches(
     stream: DataFrame,
     target: str,

@@ -127,7 +127,7 @@ def _judged_in_steps(
         batch.emit(malformed, QUARANTINE)
         before = as_time(batch.notes.get("high_water"))
         rows = materialize(
-            with_high_water(events, feed.arrival).withColumn(
+            with_high_water(materialize(events), feed.arrival).withColumn(
                 "high_water", F.greatest("high_water", before)
             )
         )

@@ -41,7 +41,15 @@ class MicroBatch:
 
     def emit(self, rows: DataFrame, output: str = MAIN) -> None:
         """Commit this batch's rows for one output. Call it once per output."""
-        BatchFolder(self._spark, (self._target / output).path).commit(rows, self._number)
+        self._output(output).commit(rows, self._number)
+
+    def emitted(self, output: str = MAIN) -> DataFrame:
+        """What earlier batches committed to an output."""
+        rows = self._output(output).read(with_batch=True)
+        return rows.where(F.col("batch") < self._number).drop("batch")
+
+    def _output(self, name: str) -> BatchFolder:
+        return BatchFolder(self._spark, (self._target / name).path)
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand a table to the next batch. It goes no further unless that batch carries it too."""

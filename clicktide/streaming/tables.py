@@ -1,12 +1,10 @@
 """Keeping stored tables current from streams."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import SECOND
 from clicktide.operators.changelog import CHANGE_ORDER, row_versions
 from clicktide.operators.routing import Split
 from clicktide.sinks.batches import BatchFolder
@@ -14,10 +12,8 @@ from clicktide.sinks.database import DatabaseTable
 from clicktide.sinks.keyed_table import KeyedTable
 from clicktide.sources.change_feed import decode_changes
 from clicktide.storage import materialize, scratch_scope
-from clicktide.streaming.event_time import EventTime, epoch_headroom
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.steps import QUARANTINE, MicroBatch, in_steps
-from clicktide.streaming.windows import on_clock
+from clicktide.streaming.steps import MAIN, QUARANTINE, MicroBatch, in_steps
 
 
 def keep_latest(
@@ -38,30 +34,31 @@ def keep_latest_in_database(
 
 
 def ingest_records(
-    records: DataFrame,
-    parse: Callable[[DataFrame], Split],
-    target: str,
-    refetch_horizon: timedelta = timedelta(days=7),
+    records: DataFrame, parse: Callable[[DataFrame], Split], target: str
 ) -> StreamJob:
     """Append each topic record once to a typed table, or to ``QUARANTINE`` if ``parse`` rejects it.
 
-    A record is remembered until the topic's ``append_ts`` has moved on by ``refetch_horizon``, and
-    anything older is taken to be a copy. Set it to the topic's retention.
+    Only the last offset of each partition is carried. A record beyond it is new; the outputs are
+    searched only when a batch holds records that are not, so a copy is caught however late it is.
     """
-    clocked = on_clock(
-        records.withColumn("_clock", F.col("append_ts")),
-        "_clock",
-        EventTime(refetch_horizon),
-        epoch_headroom(SECOND),
-    )
-    once = clocked.dropDuplicates(["partition_id", "msg_offset", "_clock"]).drop("_clock")
-
-    def step(rows: DataFrame, batch: MicroBatch) -> None:
-        typed, malformed = parse(rows)
+    identity, offset = ["partition_id", "msg_offset"], F.col("msg_offset")
+
+    def step(fetched: DataFrame, batch: MicroBatch) -> None:
+        fresh, ends = fetched.distinct(), batch.carried("ends")
+        if ends is not None:
+            behind = fetched.join(ends.toDF("partition_id", "_end"), "partition_id")
+            lowest = behind.where(offset <= F.col("_end")).agg(F.min(offset)).first()[0]
+            if lowest is not None:
+                typed, malformed = (batch.emitted(o).select(identity) for o in (MAIN, QUARANTINE))
+                stored = typed.union(malformed).where(offset >= lowest)
+                fresh = fresh.join(stored, identity, "left_anti")
+        typed, malformed = parse(materialize(fresh))
         batch.emit(typed)
         batch.emit(malformed, QUARANTINE)
+        offsets = batch.with_carried("ends", fetched.select(identity))
+        batch.carry("ends", offsets.groupBy("partition_id").agg(F.max(offset).alias("msg_offset")))
 
-    return in_steps(once, step, target)
+    return in_steps(records, step, target)
 
 
 def mirror_table(messages: DataFrame, fields: str, target: str) -> StreamJob:

@@ -43,7 +43,8 @@ def closed_window_counts(
     rows = on_clock(stream.select(*keys, *identity, ts), ts, time, headroom)
     rows = rows.select(*keys, *identity, windows.grouping(ts))
     if identity:
-        rows = rows.dropDuplicates([*identity, "window"])
+        # Unlike dropDuplicates on a stream, an aggregation merges copies before the shuffle.
+        rows = count_by(rows, rows.columns)
     counts = count_by(rows, [*keys, "window"])
     return counts.select(*keys, *bounds_of("window", headroom), "cnt")
 

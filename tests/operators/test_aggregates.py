@@ -7,7 +7,7 @@ from clicktide.operators.aggregates import count_by, histogram_maps, latest_per_
 from clicktide.operators.changelog import count_changelog
 from clicktide.operators.ranges import explode_range, sorted_positions
 from clicktide.operators.routing import fan_out, place_by_rule, split_rows
-from clicktide.operators.sketches import distinct_sketch, heavy_hitters, quantiles
+from clicktide.operators.sketches import distinct_sketches, heavy_hitters, quantiles
 from clicktide.operators.statistics import SUMMARY, as_summaries, running_summaries, with_average
 from tests import models
 from tests.support import assert_rows, frame, tuples
@@ -82,14 +82,15 @@ def test_sorted_positions(spark):
 
 def test_distinct_sketch_counts_empty_text_but_not_null(spark):
     rows = frame(spark, "user string", [("",), ("",), (None,), ("a",)])
-    assert_rows(rows.agg(F.hll_sketch_estimate(distinct_sketch("user", 0.01))), [(2,)])
+    sketches = distinct_sketches(rows, [], "user", 0.01)
+    assert_rows(sketches.select("cnt", F.hll_sketch_estimate("sketch")), [(3, 2)])
 
 
 @pytest.mark.parametrize("tolerance", [0.01, 0.03])
 def test_distinct_sketch_keeps_its_tolerance_on_large_groups(spark, tolerance):
     rows = spark.range(3_000_000).select(F.col("id") % 6, F.col("id").cast("string")).toDF("g", "u")
-    estimates = rows.groupBy("g").agg(F.hll_sketch_estimate(distinct_sketch("u", tolerance)))
-    assert all(abs(estimate - 500_000) <= 500_000 * tolerance for _, estimate in tuples(estimates))
+    estimates = distinct_sketches(rows, ["g"], "u", tolerance).select(F.hll_sketch_estimate("sketch"))
+    assert all(abs(estimate - 500_000) <= 500_000 * tolerance for (estimate,) in tuples(estimates))
 
 
 def test_heavy_hitters_among_far_more_values_than_are_tracked(spark):

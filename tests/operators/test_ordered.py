@@ -54,7 +54,8 @@ def test_without_a_hot_key_the_plan_is_one_plain_window(spark):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
-def test_thousands_of_slices_keep_the_plan_small_and_the_result_right(spark):
+def test_thousands_of_slices_keep_the_plan_small_and_the_result_right(spark, monkeypatch):
+    monkeypatch.setattr("clicktide.operators.ordered.ROWS_WORTH_A_SLICE", 1)
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
         ordered = OrderedRows.of(spark.range(100_000), [], ["id"])
     running = ordered.with_running(added=total(F.col("id"))).rows

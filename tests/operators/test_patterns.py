@@ -72,7 +72,7 @@ def test_state_machine(spark, machine, kinds, count):
     events = models.random_events(10, count, kinds, span=30_000)
     with tiny_arrow_batches(spark):
         outputs = run_state_machine(frame(spark, SCHEMA, events), ["key"], ORDER, "kind", machine)
-        assert_rows(outputs.select("id", "output"), models.machine_outputs(events, machine))
+        assert_rows(outputs.select("id", "output").dropna(), models.machine_outputs(events, machine))
 
 
 def _reconciled(spark, events):

@@ -10,6 +10,7 @@ from clicktide.streaming import sequences
 from clicktide.streaming.replay import finite_time
 from clicktide.streaming.running import count_changelog_live, running_summaries_live
 from tests import models
+from tests.operators.test_patterns import EVERY_THIRD
 from tests.support import assert_rows
 
 KINDS = "key string, id long, ts timestamp, kind string"
@@ -38,6 +39,15 @@ def test_patterns(inbox, time, target):
     assert_rows(job.read().select("key", "s0.id", "s1.id", "s2.id"), models.matches(events, kinds))
 
 
+def test_state_machine(inbox, time, target):
+    rows, events = inbox(KINDS), _events(29, ["fail", "success"], 40_000)
+    job = sequences.run_state_machine_live(
+        rows.stream, ["key"], ORDER, "kind", EVERY_THIRD, time, target
+    )
+    rows.feed_in_parts(job, events, 3, end=time)
+    assert_rows(job.read().select("id", "output"), models.machine_outputs(events, EVERY_THIRD))
+
+
 def test_follow_ups(inbox, time, target):
     rows, events = inbox(KINDS), _events(23, ["create", "create", "pay", None], 100_000)
     job = sequences.await_follow_ups_live(rows.stream, ["key"], ORDER, _payment_rule(), time, target)
