@@ -178,7 +178,7 @@ def process_two_inputs(
 def _map_groups(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], rule: GroupRule, schema: str
 ) -> DataFrame:
-    """Stream sorted partitions through ``rule``, which costs far less per group than a DataFrame."""
+    """Stream sorted partitions through ``rule``, at far less cost per group than a DataFrame."""
     group_of = itemgetter(slice(len(groups)))
 
     def run_task(task_rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -227,7 +227,8 @@ def _values(column: pa.Array) -> list:
     """A column as Python values, by way of numpy where that is exact, as it is much faster."""
     kind = column.type
     is_number = pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_boolean(kind)
-    keeps_nulls = pa.types.is_timestamp(kind) or pa.types.is_string(kind) or pa.types.is_binary(kind)
+    is_text = pa.types.is_string(kind) or pa.types.is_binary(kind)
+    keeps_nulls = is_text or pa.types.is_timestamp(kind)
     if keeps_nulls or (is_number and not column.null_count):
         return column.to_numpy(zero_copy_only=False).tolist()
     return column.to_pylist()

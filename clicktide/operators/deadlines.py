@@ -83,7 +83,8 @@ def _follow(batches: Batches) -> Batches:
     deadline = _IDLE
     for batch in batches:
         deadlines = []
-        columns = (batch[c].to_numpy(False).tolist() for c in ("_first", "_running", "_at", "_until"))
+        names = ("_first", "_running", "_at", "_until")
+        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
         for first, running, at, until in zip(*columns):
             if first:
                 deadline = running
@@ -99,7 +100,7 @@ def _exits(period: int, width: int, batches: Batches) -> Batches:
     A block that is silent during its final period cannot affect the next, and is left out.
     """
     for batch in _whole_groups(batches):
-        first = batch["_first"].to_numpy(False)
+        first = batch["_first"].to_numpy(zero_copy_only=False)
         at, origin = batch["_at"].to_numpy(), batch["_block"].to_numpy()
         block = np.cumsum(first)
         # Laying the blocks end to end on one axis lets a single search serve all of them.
@@ -119,7 +120,7 @@ def _whole_groups(batches: Batches) -> Batches:
     """Recut batches so that no group lies in two of them."""
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
-        starts = np.flatnonzero(batch["_first"].to_numpy(False))
+        starts = np.flatnonzero(batch["_first"].to_numpy(zero_copy_only=False))
         if len(starts) and (unfinished or starts[-1]):
             yield pa.concat_batches([*unfinished, batch.slice(0, starts[-1])])
             unfinished = [batch.slice(starts[-1])]

@@ -235,4 +235,5 @@ class OrderedRows:
         key = (cut[name] for name in self._key_fields)
         so_far = Window.partitionBy(cut.isNotNull(), *key).orderBy(SLICE)
         totals = (f.aggregate(F.col(name)).over(so_far).alias(name) for name, f in folds.items())
-        return per_slice.select((F.col(SLICE) + 1).alias(SLICE), F.struct(*totals).alias("_earlier"))
+        receiver = F.col(SLICE) + 1
+        return per_slice.select(receiver.alias(SLICE), F.struct(*totals).alias("_earlier"))

@@ -47,7 +47,8 @@ def sessions(
         return merged(cells, keys)
     # With no key to spread the cells, stretches of time do; only their border sessions meet again.
     stretch = gap * GAPS_PER_STRETCH
-    local = merged(cells.withColumn("_stretch", time_bucket("session_start", stretch)), ["_stretch"])
+    stretches = cells.withColumn("_stretch", time_bucket("session_start", stretch))
+    local = merged(stretches, ["_stretch"])
     inside = time_bucket(shifted("session_start", -gap), stretch) == time_bucket(
         "session_end", stretch
     )

@@ -81,7 +81,8 @@ def quantiles(
         F.kll_merge_agg_bigint("sketch", size),
     )
     ranks = F.lit([percent / 100 for percent in percents])
-    estimates = F.arrays_zip(F.lit(list(percents)), F.kll_sketch_get_quantile_bigint("sketch", ranks))
+    values = F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    estimates = F.arrays_zip(F.lit(list(percents)), values)
     return sketches.select(*groups, "cnt", F.inline(estimates).alias("pct", value)).select(
         *groups, "pct", "cnt", value
     )

@@ -97,7 +97,8 @@ def run_state_machine(
 
     added = [StructField("output", StringType()), StructField("state_no", IntegerType())]
     schema = StructType([*events.select(columns).schema, *added])
-    return marked(ordered.sliced).mapInArrow(partial(_run, moves, outputs, entries, columns), schema)
+    run = partial(_run, moves, outputs, entries, columns)
+    return marked(ordered.sliced).mapInArrow(run, schema)
 
 
 def _compose_prefixes(maps: np.ndarray) -> np.ndarray:

@@ -171,9 +171,8 @@ def count_in_range(
     """
     cell = [*keys, "_cell"]
     placed = probes.withColumns({"_cell": within.own_cell(ts), "_at": F.col(ts)})
-    nearby = events.select(*keys, value, ts, F.explode(within.cells_served(ts)).alias("_cell")).join(
-        placed.select(cell).distinct(), cell, "left_semi"
-    )
+    spread = events.select(*keys, value, ts, F.explode(within.cells_served(ts)).alias("_cell"))
+    nearby = spread.join(placed.select(cell).distinct(), cell, "left_semi")
 
     def is_apart(earlier: Column | str, later: Column | str) -> Column:
         close = micros_between(earlier, later) <= micros(within.upper - within.lower)

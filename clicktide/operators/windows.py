@@ -121,7 +121,7 @@ def each_window(levels: DataFrame, windows: Windows) -> DataFrame:
 def tick_counts(
     rows: DataFrame, keys: Sequence[str], size: timedelta, tick: timedelta, ts: str = "ts"
 ) -> DataFrame:
-    """Reduce rows to ``keys, ts, cnt``: the earliest time and the count of each tick of a window."""
+    """Reduce rows to ``keys, ts, cnt``: the earliest time and count of each tick of a window."""
     return (
         having_values(rows, ts)
         .groupBy(*keys, floor_time(ts, size), ceil_time(ts, tick))

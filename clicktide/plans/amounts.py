@@ -57,20 +57,30 @@ def _with_remainder(rows: DataFrame, name: str, divisor: int) -> DataFrame:
 
 
 def running_sum_by_remainder(spark: SparkSession, tables: str) -> DataFrame:
-    """After every row, the total of the amounts with the same remainder modulo three."""
+    """After every row, the total of the amounts with the same remainder modulo three.
+
+    The key is computed, and each of its three values holds a third of the feed. Rows count in
+    arrival order.
+    """
     rows = _with_remainder(read_table(spark, tables, "keyed_values"), "remainder", 3)
-    running = OrderedRows.of(rows, ["remainder"], ARRIVAL).with_running(total=total(F.col("amount")))
+    ordered = OrderedRows.of(rows, ["remainder"], ARRIVAL)
+    running = ordered.with_running(total=total(F.col("amount")))
     return running.rows.select("value_id", "remainder", "amount", "total")
 
 
 RUNNING_SUM_BY_REMAINDER_SQL = f"""
     SELECT value_id, remainder, amount,
-           (sum(amount) OVER (PARTITION BY remainder ORDER BY arrival_ts, value_id))::BIGINT AS total
+           (sum(amount) OVER (PARTITION BY remainder ORDER BY arrival_ts, value_id))::BIGINT
+               AS total
     FROM {AMOUNTS_SQL}"""
 
 
 def running_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """After every row, the minimum, maximum, sum, count and average of the whole feed."""
+    """After every row, the minimum, maximum, sum, count and average of the whole feed.
+
+    It shows how the figures built up, in arrival order. Sums have 64 bits, and the average is
+    truncated toward zero.
+    """
     summaries = as_summaries(read_table(spark, tables, "keyed_values"), "amount")
     return with_average(running_summaries(summaries, [], ARRIVAL).select("value_id", *SUMMARY))
 
@@ -81,7 +91,10 @@ RUNNING_STATS_SQL = f"""
 
 
 def running_key_stats_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The same statistics per key, live after every row and across a restart."""
+    """Each key's minimum, maximum, sum, count and average, live after every row.
+
+    There is one result per input row, not per micro-batch, and the totals survive a restart.
+    """
     feed = read_table(spark, tables, "keyed_values").drop("ts")
     replay = Replay(feed)
     summaries = as_summaries(having_values(replay.stream(feed), "item_key"), "amount")
@@ -96,7 +109,11 @@ RUNNING_KEY_STATS_STREAM_SQL = f"""
 
 
 def throttled_stats(spark: SparkSession, tables: str) -> DataFrame:
-    """The whole feed's statistics, ten seconds after the first row not yet reported."""
+    """The whole feed's statistics, ten seconds after the first row not yet reported.
+
+    This spares consumers a report per row. The clock is arrival time, and each report covers
+    everything since the beginning.
+    """
     summaries = as_summaries(read_table(spark, tables, "keyed_values"), "amount")
     return with_average(throttled_summaries(summaries, [], FEED_REPORT_PERIOD, "arrival_ts"))
 
@@ -105,7 +122,11 @@ THROTTLED_STATS_SQL = f"""SELECT * EXCLUDE (k) FROM ({_throttled_sql("'all'", "a
 
 
 def throttled_key_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Each key's total, live, five seconds of event time after its first row not yet reported."""
+    """Each key's total, live, five seconds of event time after its first row not yet reported.
+
+    A busy key thus reports at most every five seconds, and a silent one not at all. A key's last
+    report holds its full total.
+    """
     rows = having_values(stream_table(spark, tables, "keyed_values"), "item_key")
     time, target = finite_time(spark), scratch_folder(spark, "key-totals")
     job = throttled_summaries_live(
@@ -120,7 +141,11 @@ THROTTLED_KEY_TOTALS_SQL = f"""
 
 
 def skewed_key_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """The sum and count per key. Tasks sum their own rows first, so the hot key needs no salt."""
+    """The sum and count of each key's amounts, where one key holds much of the feed.
+
+    Each task sums its own rows first. That is a salt per task at no cost, so a salt column would
+    only add a second shuffle.
+    """
     rows = having_values(read_table(spark, tables, "keyed_values"), "item_key")
     totals = merge_summaries(as_summaries(rows, "amount"), ["item_key"])
     return totals.select("item_key", "total", "cnt")
@@ -132,7 +157,11 @@ SKEWED_KEY_TOTALS_SQL = f"""
 
 
 def even_odd_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """The sum, extremes and count of even and of odd amounts, kept current on the stream."""
+    """The sum, extremes and count of even and of odd amounts, kept current on the stream.
+
+    Each micro-batch commits new values for the parities it touched; the latest are returned.
+    Negative odd amounts are odd.
+    """
     feed = read_table(spark, tables, "keyed_values").select("amount", "arrival_ts")
     replay = Replay(feed)
     summaries = as_summaries(_with_remainder(replay.stream(feed), "parity", 2), "amount")
@@ -149,7 +178,11 @@ EVEN_ODD_TOTALS_SQL = f"""
 
 
 def sorted_value_history(spark: SparkSession, tables: str) -> DataFrame:
-    """The whole history of even and of odd amounts, sorted both ways, one row per position."""
+    """The whole history of even and of odd amounts, sorted both ways, one row per position.
+
+    Any rank, such as the median or the tenth largest, can be looked up by position. Equal amounts
+    each take one.
+    """
     rows = _with_remainder(read_table(spark, tables, "keyed_values"), "parity", 2)
     return sorted_positions(rows, ["parity"], "amount").withColumnsRenamed(
         {"descending": "amount_desc", "ascending": "amount_asc"}
@@ -163,7 +196,11 @@ SORTED_VALUE_HISTORY_SQL = f"""
 
 
 def partition_by_remainder(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows placed in three partitions by their amount modulo three, and where each was found."""
+    """Rows placed in three partitions by their amount modulo three, and where each was found.
+
+    It serves consumers that expect a fixed partition for each class of row. The remainder is never
+    negative.
+    """
     rows = having_values(read_table(spark, tables, "keyed_values"), "amount")
     placed = place_by_rule(rows.select("value_id", "amount"), F.col("amount"), partitions=3)
     return placed.withColumn("partition_index", F.spark_partition_id())

@@ -20,8 +20,13 @@ def _json_integer_sql(path: str) -> str:
                     THEN try_cast(json_extract_string(doc, {path}) AS BIGINT) END"""
 
 
-def change_feed_decode(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
-    """The feed's valid messages as typed rows. Invalid ones are quarantined with their payload."""
+def change_feed_decode(
+    spark: SparkSession, tables: str, quarantine: str | None = None
+) -> DataFrame:
+    """The feed's valid messages as typed rows. Invalid ones are quarantined with their payload.
+
+    This is the feed as it was sent, for audits: replayed messages stay.
+    """
     messages = read_table(spark, tables, "visit_changes")
     changes, invalid = decode_changes(messages, VISIT_FIELDS, materialized=True)
     write_table(invalid, quarantine or f"{scratch_folder(spark, 'changes')}/quarantine")
@@ -47,7 +52,11 @@ CHANGE_FEED_DECODE_SQL = f"""
 
 
 def change_feed_changelog(spark: SparkSession, tables: str) -> DataFrame:
-    """The captured table's history as inserts, retractions, updates and deletes."""
+    """The captured table's history as inserts, retractions, updates and deletes.
+
+    This is the form that incremental consumers need: an update takes the old values back before it
+    states the new ones. A change that was sent twice appears once.
+    """
     changes = decode_changes(read_table(spark, tables, "visit_changes"), VISIT_FIELDS).accepted
     return captured_changelog(changes).select(
         "row_id", "log_pos", "change_kind", "image.username", "image.url"
@@ -67,7 +76,11 @@ CHANGE_FEED_CHANGELOG_SQL = f"""
 def change_feed_current_table(
     spark: SparkSession, tables: str, target: str | None = None
 ) -> DataFrame:
-    """A stored copy of the captured table, kept current batch by batch and across a restart."""
+    """A stored copy of the captured table, kept current batch by batch and across a restart.
+
+    Analysts can query it without touching the database. The highest log position decides each row,
+    so changes may be lost, repeated or out of order.
+    """
     messages = read_table(spark, tables, "visit_changes")
     replay = Replay(messages)
     target = target or scratch_folder(spark, "mirror")
@@ -83,8 +96,14 @@ CHANGE_FEED_CURRENT_TABLE_SQL = f"""
         AND op <> 'd'"""
 
 
-def change_feed_user_counts(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """A stored count of each user's live rows, taken back on updates and deletes."""
+def change_feed_user_counts(
+    spark: SparkSession, tables: str, target: str | None = None
+) -> DataFrame:
+    """A stored count of each user's live rows, taken back on updates and deletes.
+
+    A user whose last row is deleted or handed to someone else disappears. Rows without a username
+    are counted together.
+    """
     messages = read_table(spark, tables, "visit_changes")
     replay = Replay(messages)
     target = target or scratch_folder(spark, "user-counts")

@@ -34,7 +34,7 @@ CSV_WINDOW_COUNTS_STATEMENT = """
 
 
 def count_csv_users(spark: SparkSession, name: str, folder: str, target: str) -> str:
-    """Insert the visits per user in a folder of CSV exports into a new table, and return its name."""
+    """Insert the visits per user in a folder of exports into a new table, and return its name."""
     write_lines(declare_visit_csv(spark, name, folder).rejected, f"{target}/quarantine")
     result = declare_table(spark, f"{name}_counts", "username string, cnt long", f"{target}/counts")
     spark.sql(INSERT_USER_COUNTS_STATEMENT, args={"visits": name, "result": result})
@@ -90,7 +90,11 @@ CSV_VISITS_SQL = f"""(
 
 
 def csv_user_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Visits per user in the CSV exports, inserted by SQL from one declared table into another."""
+    """Visits per user in the CSV exports, inserted by SQL from one declared table into another.
+
+    Broken lines are quarantined, and the time field is ignored. As SQL counts no nulls, lines
+    without a username give one row with a count of 0.
+    """
     with _restored_exports(spark, tables) as (name, folder):
         return spark.table(count_csv_users(spark, name, folder, scratch_folder(spark, "csv")))
 
@@ -99,7 +103,11 @@ CSV_USER_COUNTS_SQL = f"SELECT username, count(username) AS cnt FROM {CSV_VISITS
 
 
 def csv_user_window_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Visits per user and five seconds, streamed from a declared CSV table into a result table."""
+    """Visits per user and five seconds, streamed from a declared CSV table into a result table.
+
+    ``end_time`` stays on the exports' local clock. Later files may trail by three seconds. Broken
+    lines, and those without a real time, are quarantined.
+    """
     with _restored_exports(spark, tables) as (name, folder):
         time = finite_time(spark, CSV_DISORDER)
         jobs = count_csv_windows(spark, name, folder, time, scratch_folder(spark, "csv"))
@@ -116,7 +124,11 @@ CSV_USER_WINDOW_COUNTS_SQL = rf"""
 
 
 def local_time_to_epoch(spark: SparkSession, tables: str) -> DataFrame:
-    """The local dates and times of the CSV exports as epoch milliseconds; null if unreadable."""
+    """The local dates and times of the CSV exports as epoch milliseconds; null if unreadable.
+
+    This makes the exports comparable with the other feeds. A bare date means local midnight, and
+    nothing is guessed from padded or differently formatted text.
+    """
     visits = parse_visit_csv(read_table(spark, tables, "visit_csv_lines")).accepted
     moment = instant(parse_wall_clock(F.col("local_time"), allow_date=True), LOCAL_ZONE)
     return visits.select("username", "url", "local_time", F.unix_millis(moment).alias("epoch_ms"))

@@ -34,7 +34,11 @@ from clicktide.sources.tables import read_table
 
 
 def custom_row_rules(spark: SparkSession, tables: str) -> DataFrame:
-    """The path and site section of every visit to a local URL, by a condition and two rules."""
+    """The path and site section of every visit to a local URL, by a condition and two rules.
+
+    Shows a filter, a value and a key written against pandas. The path is the URL without its query,
+    and the section is the path's first segment.
+    """
 
     def is_local(urls: pd.Series) -> pd.Series:
         return urls.str.startswith("/", na=False)
@@ -59,7 +63,11 @@ CUSTOM_ROW_RULES_SQL = """
 
 
 def custom_row_expansion(spark: SparkSession, tables: str) -> DataFrame:
-    """One row for every query parameter of every visited URL."""
+    """One row for every query parameter of every visited URL.
+
+    Shows a rule that turns one row into many. Parameters are numbered from 1 and not decoded; one
+    without ``=`` has a null value.
+    """
 
     def parameters(visit: tuple) -> Iterator[tuple]:
         query = visit.url.partition("?")[2]
@@ -77,7 +85,8 @@ CUSTOM_ROW_EXPANSION_SQL = """
            CASE WHEN contains(piece, '=') THEN piece[instr(piece, '=') + 1:] END AS param_value
     FROM (SELECT visit_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS param_no
           FROM (SELECT visit_id,
-                       [p FOR p IN string_split(url[instr(url, '?') + 1:], '&') IF p <> ''] AS pieces
+                       [p FOR p IN string_split(url[instr(url, '?') + 1:], '&') IF p <> '']
+                           AS pieces
                 FROM page_visits WHERE contains(url, '?')))"""
 
 
@@ -100,14 +109,21 @@ class _TaskLog:
 
 
 def custom_task_lifecycle(spark: SparkSession, tables: str) -> DataFrame:
-    """Every amount stamped by a resource that its task opens first and closes last."""
+    """Every amount stamped by a resource that its task opens first and closes last.
+
+    Shows where a connection would be opened and closed. Which task gets a row is up to Spark.
+    """
     rows = read_table(spark, tables, "keyed_values").select("value_id", "amount")
     columns = "value_id long, amount int, task_index int, row_in_task long"
     return map_with_lifecycle(rows, _TaskLog, _TaskLog.stamp, _TaskLog.close, columns)
 
 
 def custom_window_aggregate(spark: SparkSession, tables: str) -> DataFrame:
-    """Each sensor's temperature spread per five seconds, by a mergeable aggregate."""
+    """Each sensor's temperature spread per five seconds, by a mergeable aggregate.
+
+    The spread is the highest reading minus the lowest, which exposes a flapping sensor. Readings
+    that are not finite numbers are left out.
+    """
     infinity = float("inf")
 
     def merge(a: tuple, b: tuple) -> tuple:
@@ -133,7 +149,10 @@ CUSTOM_WINDOW_AGGREGATE_SQL = f"""
 
 
 def custom_window_rule(spark: SparkSession, tables: str) -> DataFrame:
-    """Per user and five seconds: the visits, the first and last URL, and how often it changed."""
+    """Per user and five seconds: the visits, the first and last URL, and how often it changed.
+
+    Shows logic that needs a window's rows in order. A missing URL counts as a value of its own.
+    """
 
     def trace(key: tuple, bounds: tuple, visits: Iterator[tuple]) -> Iterator[tuple]:
         first = last = next(visits).url
@@ -157,7 +176,7 @@ CUSTOM_WINDOW_RULE_SQL = f"""
 
 
 class _Stretch(NamedTuple):
-    """Successive payments and receipts of an order. ``first`` and ``last`` are (time, is payment)."""
+    """Successive rows of an order. ``first`` and ``last`` are pairs of (time, is a payment)."""
 
     payments: int
     receipts: int
@@ -183,7 +202,11 @@ class _Stretch(NamedTuple):
 
 
 def custom_two_input_rule(spark: SparkSession, tables: str) -> DataFrame:
-    """Per order: its payments, its receipts, and the smallest gap in time between one of each."""
+    """Per order: its payments, its receipts, and the smallest gap in time between one of each.
+
+    Shows logic that sees both feeds of a key. An order known to only one feed is reported too,
+    without a gap.
+    """
 
     def condense(rows: Iterator[tuple]) -> tuple:
         return tuple(reduce(_Stretch.followed_by, map(_Stretch.of, rows)))
@@ -197,7 +220,9 @@ def custom_two_input_rule(spark: SparkSession, tables: str) -> DataFrame:
         side.toDF("order_id", "id", "ts") for side in timed_sides(*payment_feeds(spark, tables))
     )
     columns = "payments long, receipts long, closest_gap_us long"
-    return process_two_inputs(payments, receipts, ORDER_ID, ["ts", "id"], conclude, columns, condense)
+    return process_two_inputs(
+        payments, receipts, ORDER_ID, ["ts", "id"], conclude, columns, condense
+    )
 
 
 CUSTOM_TWO_INPUT_RULE_SQL = f"""

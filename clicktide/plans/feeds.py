@@ -1,7 +1,7 @@
 """Watermarks, late rows and timers on two disordered feeds of ``key seconds`` lines."""
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +69,11 @@ def _replayed(
 
 
 def watermark_progress(spark: SparkSession, tables: str) -> DataFrame:
-    """The watermark that each line met on arrival, with five seconds of disorder tolerated."""
+    """The watermark that each line met on arrival, with five seconds of disorder tolerated.
+
+    It explains after the fact why a line was late. Only earlier lines move the watermark, so the
+    first line meets none.
+    """
     events, malformed = parse_keyed_lines(read_table(spark, tables, "keyed_lines"))
     write_table(malformed, f"{scratch_folder(spark, 'feeds')}/quarantine")
     return with_high_water(materialize(events), ARRIVAL).select(
@@ -83,7 +87,10 @@ WATERMARK_PROGRESS_SQL = f"""
 
 
 def union_feeds_watermark(spark: SparkSession, tables: str) -> DataFrame:
-    """Both feeds merged, with the watermark that the slower of them allowed at each line."""
+    """Both feeds merged, with the watermark that the slower of them allowed at each line.
+
+    It shows how one stalled feed holds back event time for both. No line is dropped.
+    """
     events = materialize(parse_keyed_lines(read_table(spark, tables, "keyed_lines")).accepted)
     feeds = {name: events.where(F.col("feed") == name) for name in FEEDS}
     return union_with_watermark(feeds, ARRIVAL).select(
@@ -100,7 +107,11 @@ UNION_FEEDS_WATERMARK_SQL = f"""
 
 
 def lateness_by_tolerance(spark: SparkSession, tables: str) -> DataFrame:
-    """How many lines of each feed would be on time, corrections or dropped, per tolerated disorder."""
+    """Each feed's lines that would be on time, corrections or dropped, per tolerated disorder.
+
+    It prices a watermark delay of 0, 3 or 5 seconds before anyone changes a live job, for
+    five-second windows with five seconds of grace.
+    """
     events = materialize(parse_keyed_lines(read_table(spark, tables, "keyed_lines")).accepted)
     verdicts = (
         F.struct(
@@ -123,7 +134,11 @@ LATENESS_BY_TOLERANCE_SQL = f"""
 
 
 def late_row_routing(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines older than the watermark in a side output, and all others in the main output."""
+    """Lines older than the watermark in a side output, and all others in the main output.
+
+    No disorder is tolerated, so consumers of the main output can rely on time never going back.
+    Both outputs are returned, told apart by ``status``.
+    """
     time = finite_time(spark, NO_TIME)
     job = _replayed(spark, tables, time, lambda feed, target: route_late_rows(feed, time, target))
     on_time = job.read().withColumn("status", F.lit("on_time"))
@@ -137,7 +152,7 @@ LATE_ROW_ROUTING_SQL = f"""
     FROM {KEYED_EVENTS_SQL}"""
 
 
-def _count_windows(spark: SparkSession, tables: str, grace) -> StreamJob:
+def _count_windows(spark: SparkSession, tables: str, grace: timedelta) -> StreamJob:
     time = finite_time(spark, DISORDER)
 
     def build(feed: OrderedFeed, target: str) -> StreamJob:
@@ -147,7 +162,11 @@ def _count_windows(spark: SparkSession, tables: str, grace) -> StreamJob:
 
 
 def window_counts_divert_late(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines per key and five seconds, beside the number diverted because the window had closed."""
+    """Lines per key and five seconds, beside the number diverted because the window had closed.
+
+    A window closes five seconds after its end and is emitted once. Later lines go to a side output,
+    so ``late_cnt`` shows what each count missed.
+    """
     job = _count_windows(spark, tables, grace=NO_TIME)
     diverted = window_counts(job.read(LATE), ["item_key"], FIVE_SECONDS)
     return (
@@ -167,7 +186,12 @@ WINDOW_COUNTS_DIVERT_LATE_SQL = f"""
 
 
 def allowed_lateness_updates(spark: SparkSession, tables: str) -> DataFrame:
-    """Window counts, and a corrected count for every line in the five-second grace period."""
+    """Window counts, and a corrected count for every line in the five-second grace period.
+
+    A dashboard can show a count early and still end up right. A window's count appears five seconds
+    after its end; a line that misses that by under five more seconds raises it by one, and anything
+    later is diverted.
+    """
     return _count_windows(spark, tables, GRACE).read()
 
 
@@ -185,7 +209,11 @@ ALLOWED_LATENESS_UPDATES_SQL = f"""
 
 
 def sessions_dropping_late_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Sessions on the disordered stream, where a line can merge open sessions but reopen none."""
+    """Sessions on the disordered stream, where a line can merge open sessions but reopen none.
+
+    An emitted session never has to be corrected. The price is that a line too late to reach any
+    open session is dropped, and that a key's sessions may overlap.
+    """
     time = finite_time(spark, DISORDER)
 
     def build(feed: OrderedFeed, target: str) -> StreamJob:
@@ -195,7 +223,11 @@ def sessions_dropping_late_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def arrival_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    """The feeds' periods of activity, separated by more than five seconds without an arrival."""
+    """The feeds' periods of activity, separated by more than five seconds without an arrival.
+
+    The gaps between the periods show when both feeds stalled. Every row counts, even a malformed
+    one, since only its arrival matters.
+    """
     return sessions(read_table(spark, tables, "keyed_lines"), [], SESSION_GAP, ts="arrival_ts")
 
 
@@ -210,7 +242,11 @@ ARRIVAL_SESSIONS_SQL = f"""
 
 
 def follow_up_timers(spark: SparkSession, tables: str) -> DataFrame:
-    """A follow-up for every line's key, fired when event time is about ten seconds further."""
+    """A follow-up for every line's key, fired when event time is about ten seconds further.
+
+    Shows keyed logic with timers. Lines of one key and second share a follow-up, and it fires even
+    if the key sends nothing more.
+    """
 
     def schedule(line: tuple, context: KeyContext) -> None:
         context.set_timer(line.ts + FOLLOW_UP_DELAY)
@@ -238,8 +274,14 @@ FOLLOW_UP_TIMERS_SQL = f"""
     SELECT DISTINCT item_key, ts + INTERVAL 9999 MILLISECOND AS fired_at FROM {KEYED_EVENTS_SQL}"""
 
 
-def wall_clock_follow_ups(spark: SparkSession, tables: str, delays=WALL_CLOCK_DELAYS) -> DataFrame:
-    """Follow-ups 10 and 20 seconds of real time after each line is seen, and when they really ran."""
+def wall_clock_follow_ups(
+    spark: SparkSession, tables: str, delays: Sequence[timedelta] = WALL_CLOCK_DELAYS
+) -> DataFrame:
+    """Follow-ups 10 and 20 seconds of real time after each line is seen, and when they ran.
+
+    For reminders that must come whether or not the feed moves. The job really waits, so it takes
+    longer than its longest delay.
+    """
 
     def schedule(line: tuple, context: KeyContext) -> None:
         seen_at = context.now()

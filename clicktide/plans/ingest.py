@@ -25,7 +25,11 @@ def _with_status(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def behavior_log_ingest(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """The behaviour log files as a typed table, together with the lines that were set aside."""
+    """The behaviour log files as a typed table, together with the lines that were set aside.
+
+    Later jobs can then skip parsing. Every line comes back once: ``accepted`` with its fields, or
+    ``rejected`` with the ``raw_line``.
+    """
     target = target or scratch_folder(spark, "behavior")
     actions = load_behavior_log(spark, log_files(spark, tables), f"{target}/quarantine")
     return _with_status(
@@ -41,8 +45,14 @@ BEHAVIOR_LOG_INGEST_SQL = f"""
     FROM behavior_lines raw LEFT JOIN {ACTIONS_SQL} USING (line_id)"""
 
 
-def quarantine_non_numeric(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Log lines written to two outputs, by whether their user id is all digits."""
+def quarantine_non_numeric(
+    spark: SparkSession, tables: str, target: str | None = None
+) -> DataFrame:
+    """Log lines written to two outputs, by whether their user id is all digits.
+
+    This guards systems that need numeric ids. Signs, spaces and non-ASCII digits fail; both outputs
+    keep the raw line.
+    """
     target = target or scratch_folder(spark, "user-ids")
     lines = read_table(spark, tables, "behavior_lines")
     accepted, rejected = split_rows(
@@ -62,7 +72,11 @@ QUARANTINE_NON_NUMERIC_SQL = """
 
 
 def publish_behavior_log(spark: SparkSession, tables: str, topic: Topic | None = None) -> DataFrame:
-    """Every line of the behaviour log as a keyless message on ``topic``, by default a folder."""
+    """Every line of the behaviour log as a keyless message on a topic, by default a folder.
+
+    This backfills the topic's consumers. Lines are sent unparsed, broken ones too, and returned as
+    the topic holds them.
+    """
     topic = topic or FolderTopic(spark, scratch_folder(spark, "topic"))
     topic.publish(keyless_messages(spark.read.text(log_files(spark, tables))))
     size = F.octet_length("msg_value").cast("long")
@@ -81,7 +95,11 @@ def ingest_behavior_topic(topic: Topic, target: str, start: Start = "latest") ->
 
 
 def topic_ingest(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """The topic's valid records from the earliest offsets on, each once despite a restart."""
+    """The topic's valid records from the earliest offsets on, each once despite a restart.
+
+    The table outlasts the topic's retention. Equal lines at different offsets are different
+    records; malformed ones are quarantined.
+    """
     records = read_table(spark, tables, "behavior_topic")
     replay = Replay(records, arrival="append_ts")
     topic = FolderTopic(spark, replay.parquet_folder(records))
@@ -95,8 +113,14 @@ TOPIC_INGEST_SQL = f"""
     FROM {TOPIC_ACTIONS_SQL}"""
 
 
-def resumable_visit_ingest(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Delivered click files appended to a table by a job that stops after every delivery."""
+def resumable_visit_ingest(
+    spark: SparkSession, tables: str, target: str | None = None
+) -> DataFrame:
+    """Delivered click files appended to a table by a job that stops after every delivery.
+
+    Saved progress lets it run on a schedule instead of all day. A last start finds nothing new and
+    adds nothing.
+    """
     visits = read_table(spark, tables, "page_visits")
     replay = Replay(visits)
     job = append_to_files(replay.stream(visits), target or scratch_folder(spark, "visits"))
@@ -108,8 +132,13 @@ def resumable_visit_ingest(spark: SparkSession, tables: str, target: str | None
 RESUMABLE_VISIT_INGEST_SQL = f"SELECT * FROM {VISITS_SQL}"
 
 
-def visits_by_calendar_day(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Visits with local calendar labels in a table partitioned by day; undated ones are set aside."""
+def visits_by_calendar_day(
+    spark: SparkSession, tables: str, target: str | None = None
+) -> DataFrame:
+    """Visits with local calendar labels, partitioned by day; undated ones are set aside.
+
+    Reports on one day then read one folder. The labels do not depend on the session's time zone.
+    """
     target = target or scratch_folder(spark, "calendar")
     dated, undated = split_rows(read_table(spark, tables, "page_visits"), F.col("ts").isNotNull())
     write_table(undated, f"{target}/rejected")
@@ -126,7 +155,11 @@ VISITS_BY_CALENDAR_DAY_SQL = f"""
 
 
 def last_url_upsert(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """A table of each user's last visited URL, kept current from the click stream."""
+    """A table of each user's last visited URL, kept current from the click stream.
+
+    The visit that arrived last wins, whatever its sender's clock says and even without a URL.
+    Applying a batch again changes nothing.
+    """
     visits = read_table(spark, tables, "page_visits").select(
         "username", "url", "arrival_ts", "visit_id"
     )

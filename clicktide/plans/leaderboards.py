@@ -89,7 +89,11 @@ def rank_topic(
 
 
 def hot_products(spark: SparkSession, tables: str) -> DataFrame:
-    """The three most viewed products of the last hour, every five minutes."""
+    """The three most viewed products of the last hour, every five minutes.
+
+    This feeds the shop's "trending now" list. Ties go to the product id that sorts first as text, a
+    quiet hour lists the products it has, and malformed lines are quarantined.
+    """
     quarantine = f"{scratch_folder(spark, 'hot-products')}/quarantine"
     return rank_log_files(spark, log_files(spark, tables), quarantine)
 
@@ -98,7 +102,11 @@ HOT_PRODUCTS_SQL = _top_three_sql(SLIDING_VIEWS_SQL, "window_start, window_end",
 
 
 def hot_products_report(spark: SparkSession, tables: str) -> DataFrame:
-    """A printable report of every sliding hour in which at least three products were viewed."""
+    """A printable report of every sliding hour in which at least three products were viewed.
+
+    The text is ready for a console or a mail: the window's end in UTC, then the three places
+    between two rules.
+    """
     heading = F.concat(F.lit("window end "), second_label("window_end", "UTC"))
     entry = F.format_string("%s product: %s, views: %s", "rn", "product_id", "cnt")
     return ranking_reports(hot_products(spark, tables), ["window_end"], heading, entry, PLACES)
@@ -114,8 +122,13 @@ HOT_PRODUCTS_REPORT_SQL = f"""
 
 
 def hot_products_incremental(spark: SparkSession, tables: str) -> DataFrame:
-    """Each sliding hour's top three anew, whenever one more product's count comes in."""
-    counts = window_counts(page_views(archived_actions(spark, tables)), ["product_id"], SLIDING_HOUR)
+    """Each sliding hour's top three anew, whenever one more product's count comes in.
+
+    A display can fill in while a window is still being totalled. Counts come in product order,
+    reports start with the third, and the last one is the final ranking.
+    """
+    views = page_views(archived_actions(spark, tables))
+    counts = window_counts(views, ["product_id"], SLIDING_HOUR)
     boards = running_top_n(
         materialize(counts.drop("window_start")), ["window_end"], "product_id", PLACES
     )
@@ -139,7 +152,11 @@ HOT_PRODUCTS_INCREMENTAL_SQL = f"""
 
 
 def hot_products_per_category(spark: SparkSession, tables: str) -> DataFrame:
-    """The three most viewed products inside every category, per sliding hour."""
+    """The three most viewed products inside every category, per sliding hour.
+
+    This feeds the category pages. A view counts under the category on its own line, so a product
+    can rank in more than one.
+    """
     views = page_views(archived_actions(spark, tables))
     counts = window_counts(views, ["category_id", "product_id"], SLIDING_HOUR)
     return top_n(counts, [*BOUNDS, "category_id"], "product_id", PLACES)
@@ -151,7 +168,11 @@ HOT_PRODUCTS_PER_CATEGORY_SQL = _top_three_sql(
 
 
 def hot_products_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The top three per sliding hour, live on arriving log files and across a restart."""
+    """The top three per sliding hour, live on arriving log files and across a restart.
+
+    Each window's ranking is committed once, when the watermark passes its end, and equals that of
+    ``hot_products``.
+    """
     lines = read_table(spark, tables, "behavior_lines")
     replay = Replay(lines, arrival="line_id")
     folder = replay.text_folder(lines, "line")
@@ -165,7 +186,11 @@ HOT_PRODUCTS_STREAM_SQL = HOT_PRODUCTS_SQL
 
 
 def topic_hot_products(spark: SparkSession, tables: str) -> DataFrame:
-    """The top three per hour from minute five, live from the topic and across a restart."""
+    """The top three per hour from minute five, live from the topic and across a restart.
+
+    A record that is fetched again counts once, malformed ones are quarantined, and each hour is
+    committed once, as it closes.
+    """
     records = read_table(spark, tables, "behavior_topic")
     replay = Replay(records, arrival="append_ts")
     time = replay.event_time(parse_behavior(records, "msg_value").accepted)

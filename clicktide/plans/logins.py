@@ -68,7 +68,11 @@ def _statuses(outputs: DataFrame) -> DataFrame:
 
 
 def login_fails_adjacent(spark: SparkSession, tables: str) -> DataFrame:
-    """Every three failed logins in a row by one user."""
+    """Every three failed logins in a row by one user.
+
+    This is the mark of password guessing. Any other outcome, even a missing one, breaks a run; four
+    failures give two matches; there is no time limit.
+    """
     attempts = _attempts(read_table(spark, tables, "login_attempts"))
     return _flattened(match_pattern(attempts, USER, ORDER, _three_failures()))
 
@@ -77,7 +81,10 @@ LOGIN_FAILS_ADJACENT_SQL = _three_failures_sql(ATTEMPTS_SQL)
 
 
 def login_fails_with_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """Every three successive failed logins by one user, whatever lies between them."""
+    """Every three successive failed logins by one user, whatever lies between them.
+
+    This catches guessing that hides among the owner's real logins. Matches overlap.
+    """
     attempts = _attempts(read_table(spark, tables, "login_attempts"))
     return _flattened(match_pattern(attempts, USER, ORDER, _three_failures(skip_others=True)))
 
@@ -88,7 +95,11 @@ LOGIN_FAILS_WITH_GAPS_SQL = _three_failures_sql(
 
 
 def login_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Live alerts on three failed logins in a row, despite disorder and a restart."""
+    """Live alerts on three failed logins in a row, despite disorder and a restart.
+
+    Attempts wait for the watermark, so one that arrives out of order can still complete or break a
+    run. The alerts equal those of ``login_fails_adjacent``.
+    """
     feed = read_table(spark, tables, "login_attempts")
     replay = Replay(feed)
     attempts, time = _attempts(replay.stream(feed)), replay.event_time(feed)
@@ -104,7 +115,11 @@ LOGIN_ALERTS_STREAM_SQL = LOGIN_FAILS_ADJACENT_SQL
 def login_state_machine(
     spark: SparkSession, tables: str, machine: StateMachine = LOGIN_MACHINE
 ) -> DataFrame:
-    """Every successful login, and an alert for every failure from the third in a row."""
+    """Every successful login, and an alert for every failure from the third in a row.
+
+    The rule is data, so a security team can pass another ``machine`` without new code. An outcome
+    that the table does not know resets the user.
+    """
     attempts = _attempts(read_table(spark, tables, "login_attempts"))
     return _statuses(run_state_machine(attempts, USER, ORDER, "outcome", machine))
 
@@ -118,7 +133,10 @@ LOGIN_STATE_MACHINE_SQL = f"""
 def login_state_machine_stream(
     spark: SparkSession, tables: str, machine: StateMachine = LOGIN_MACHINE
 ) -> DataFrame:
-    """The same transition table run live, with each user's state kept across a restart."""
+    """A transition table run over live logins, with each user's state kept across a restart.
+
+    Attempts are applied in event-time order, so the rows equal those of ``login_state_machine``.
+    """
     feed = read_table(spark, tables, "login_attempts")
     replay = Replay(feed)
     attempts, time = _attempts(replay.stream(feed)), replay.event_time(feed)
@@ -132,7 +150,11 @@ LOGIN_STATE_MACHINE_STREAM_SQL = LOGIN_STATE_MACHINE_SQL
 
 
 def login_alert_visits(spark: SparkSession, tables: str) -> DataFrame:
-    """For every alert, the account's visits and distinct URLs from 1 s before to 5 s after it."""
+    """For every alert, the account's visits and distinct URLs from 1 s before to 5 s after it.
+
+    It tells an investigator whether the attacked account was in use at that moment. Alerts without
+    visits are kept, with counts of 0.
+    """
     alerts = login_fails_adjacent(spark, tables).select(
         F.col("third_id").alias("attempt_id"), "username", F.col("third_ts").alias("ts")
     )

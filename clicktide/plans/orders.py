@@ -94,7 +94,11 @@ def payment_statuses_live(order_events: DataFrame, time: EventTime, target: str)
 
 
 def order_pay_pattern(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Creations directly followed by their payment in under five seconds, and those that expired."""
+    """Creations directly followed by their payment in under five seconds, and expired ones.
+
+    This measures the undisturbed checkout: a creation that any other event follows within the limit
+    is not reported. Timeouts go to a side output.
+    """
     events = _events(read_table(spark, tables, "order_events"))
     outcomes = await_follow_ups(events, ORDER_ID, ORDER, _pay_in_time(inclusive=False))
     return _delivered(_statuses(outcomes.where(F.col("outcome") != INTERRUPTED)), target)
@@ -105,7 +109,11 @@ ORDER_PAY_PATTERN_SQL = f"""
 
 
 def order_timeouts(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Every created order as paid within five seconds, superseded or timed out."""
+    """Every created order as paid within five seconds, superseded or timed out.
+
+    Timeouts go to a side output, so that their stock can be released. Only creations and payments
+    matter, and a payment exactly at the limit is in time.
+    """
     return _delivered(payment_statuses(read_table(spark, tables, "order_events")), target)
 
 
@@ -113,7 +121,10 @@ ORDER_TIMEOUTS_SQL = _follow_ups_sql("kind IN ('create', 'pay')", "<=")
 
 
 def order_timeouts_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The same statuses live and across a restart; a timeout needs no further event of its order."""
+    """Orders marked paid, superseded or timed out, live and across a restart.
+
+    A timeout is raised when the watermark passes the deadline, even if the order stays silent.
+    """
     feed = read_table(spark, tables, "order_events")
     replay = Replay(feed)
     time = replay.event_time(feed)
@@ -126,8 +137,9 @@ ORDER_TIMEOUTS_STREAM_SQL = ORDER_TIMEOUTS_SQL
 
 
 def settlement_statuses(order_events: DataFrame, provider_receipts: DataFrame) -> DataFrame:
-    """``payment_statuses``, with each paid order ``settled`` by a receipt or else ``unconfirmed``."""
-    paid, unpaid = split_rows(materialize(payment_statuses(order_events)), F.col("status") == "paid")
+    """``payment_statuses``, with paid orders ``settled`` by a receipt or else ``unconfirmed``."""
+    statuses = materialize(payment_statuses(order_events))
+    paid, unpaid = split_rows(statuses, F.col("status") == "paid")
     with_receipt = asof_join(
         paid.withColumn("earliest", shifted("decided_at", RECEIPT_RANGE.lower)),
         receipts_of(provider_receipts),
@@ -149,7 +161,11 @@ def settlement_statuses(order_events: DataFrame, provider_receipts: DataFrame) -
 
 
 def order_settlement_status(spark: SparkSession, tables: str) -> DataFrame:
-    """Every order from its creation through timely payment to the provider's confirmation."""
+    """Every order from its creation through timely payment to the provider's confirmation.
+
+    Finance chases the ``unconfirmed`` ones: paid in time, but with no receipt from one second
+    before to five seconds after. The earliest such receipt settles an order.
+    """
     return settlement_statuses(
         read_table(spark, tables, "order_events"), read_table(spark, tables, "provider_receipts")
     )

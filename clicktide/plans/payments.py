@@ -25,7 +25,8 @@ PAYMENTS_SQL = f"""(
     FROM {in_utc_sql("order_events", "ts")} WHERE kind = 'pay')"""
 RECEIPTS_SQL = f"""(
     SELECT order_id, receipt_id, ts AS receipt_ts FROM {in_utc_sql("provider_receipts", "ts")})"""
-IN_RECEIPT_RANGE_SQL = "receipt_ts BETWEEN pay_ts - INTERVAL 1 SECOND AND pay_ts + INTERVAL 5 SECOND"
+IN_RECEIPT_RANGE_SQL = """
+    receipt_ts BETWEEN pay_ts - INTERVAL 1 SECOND AND pay_ts + INTERVAL 5 SECOND"""
 
 
 def payments_of(order_events: DataFrame) -> DataFrame:
@@ -66,7 +67,11 @@ def _side_by_side(reconciled: DataFrame) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    """Payments paired one-to-one with receipts within five seconds, and the leftovers of both."""
+    """Payments paired one-to-one with receipts within five seconds, and the leftovers of both.
+
+    No receipt can vouch for two payments. Either side may come first, and every row with an order
+    and a time appears exactly once.
+    """
     entries = _entries(*payment_feeds(spark, tables))
     return _side_by_side(reconcile(entries, ORDER_ID, RECONCILIATION_TOLERANCE))
 
@@ -96,7 +101,11 @@ PAYMENT_RECONCILIATION_SQL = f"""
 
 
 def payment_reconciliation_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The same reconciliation live and across a restart, with leftovers reported as time runs out."""
+    """Payments paired one-to-one with receipts, live and across a restart.
+
+    A leftover is reported when its five seconds run out, even if its order stays silent. The rows
+    equal those of ``payment_reconciliation``.
+    """
     feeds = payment_feeds(spark, tables)
     replay = Replay(*feeds)
     entries, time = _entries(*map(replay.stream, feeds)), replay.event_time(*feeds)
@@ -110,7 +119,11 @@ PAYMENT_RECONCILIATION_STREAM_SQL = PAYMENT_RECONCILIATION_SQL
 
 
 def payment_history_join(spark: SparkSession, tables: str) -> DataFrame:
-    """Every payment with every receipt of its order, live, however far apart they arrive."""
+    """Every payment with every receipt of its order, live, however far apart they arrive.
+
+    A receipt can take any time, so both feeds are kept for ever. A pair is emitted once, when its
+    second row arrives.
+    """
     orders, receipts = payment_feeds(spark, tables)
     replay = Replay(orders, receipts)
     job = join_histories(
@@ -128,7 +141,11 @@ PAYMENT_HISTORY_JOIN_SQL = f"SELECT * FROM {PAYMENTS_SQL} JOIN {RECEIPTS_SQL} US
 
 
 def payment_full_join(spark: SparkSession, tables: str) -> DataFrame:
-    """All payments and receipts side by side per order, including those without a partner."""
+    """All payments and receipts side by side per order, including those without a partner.
+
+    This is the auditor's view. Time plays no part, and a row without an order id never has a
+    partner.
+    """
     orders, receipts = payment_feeds(spark, tables)
     return full_history_join(payments_of(orders), receipts_of(receipts), ORDER_ID)
 
@@ -137,7 +154,11 @@ PAYMENT_FULL_JOIN_SQL = f"SELECT * FROM {PAYMENTS_SQL} FULL JOIN {RECEIPTS_SQL}
 
 
 def payment_interval_join(spark: SparkSession, tables: str) -> DataFrame:
-    """Each payment with its order's receipts from one second before to five seconds after it."""
+    """Each payment with its order's receipts from one second before to five seconds after it.
+
+    The range allows for the provider's clock and for normal processing. Both ends count, and a row
+    can be in several pairs.
+    """
     payments, receipts = timed_sides(*payment_feeds(spark, tables))
     return interval_join(payments, receipts, ORDER_ID, "pay_ts", "receipt_ts", RECEIPT_RANGE)
 
@@ -146,7 +167,11 @@ PAYMENT_INTERVAL_JOIN_SQL = f"{PAYMENT_HISTORY_JOIN_SQL} WHERE {IN_RECEIPT_RANGE
 
 
 def payment_outer_interval_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The same join live, plus each row without a partner once none can come any more."""
+    """Live pairs of a payment and a receipt in range, plus the rows that found no partner.
+
+    The range is that of ``payment_interval_join``. A lone row is emitted once both feeds have
+    passed it, so it can be chased at once.
+    """
     payments, receipts = timed_sides(*payment_feeds(spark, tables, stream_table))
     time = finite_time(spark)
     joined = join_in_range(
@@ -161,11 +186,16 @@ PAYMENT_OUTER_INTERVAL_STREAM_SQL = f"""
     SELECT coalesce(p.order_id, r.order_id) AS order_id, pay_id, pay_ts, receipt_id, receipt_ts
     FROM {PAYMENTS_SQL} p
     FULL JOIN {RECEIPTS_SQL} r ON p.order_id = r.order_id AND {IN_RECEIPT_RANGE_SQL}
-    WHERE coalesce(p.order_id, r.order_id) IS NOT NULL AND coalesce(pay_ts, receipt_ts) IS NOT NULL"""
+    WHERE coalesce(p.order_id, r.order_id) IS NOT NULL
+        AND coalesce(pay_ts, receipt_ts) IS NOT NULL"""
 
 
 def payment_window_join(spark: SparkSession, tables: str) -> DataFrame:
-    """Live pairs of a payment and a receipt of one order in the same five-second window."""
+    """Live pairs of a payment and a receipt of one order in the same five-second window.
+
+    This is the cheapest live join, as a window's rows are forgotten when it closes. The price is
+    that close rows on either side of a border do not pair.
+    """
     payments, receipts = timed_sides(*payment_feeds(spark, tables, stream_table))
     time = finite_time(spark)
     joined = join_in_windows(

@@ -22,7 +22,11 @@ def _usable(readings: DataFrame) -> DataFrame:
 
 
 def rising_temperature_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    """An alert whenever a sensor's temperature rises and then does not fall for one second."""
+    """An alert whenever a sensor's temperature rises and then does not fall for one second.
+
+    This is the first sign of failed cooling. A steady value neither starts nor cancels the wait,
+    and ``reading_id`` names the rise that started it.
+    """
     readings = _usable(read_table(spark, tables, "sensor_readings"))
     return rise_alerts(readings, ["sensor_id"], HOLD, **READING_COLUMNS)
 
@@ -50,7 +54,10 @@ RISING_TEMPERATURE_ALERTS_SQL = f"""
 
 
 def rising_temperature_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The same alerts live and across a restart, raised even if the sensor has gone silent."""
+    """Live alerts on temperatures that rise and stay up for one second, across a restart.
+
+    The clock is that of the whole feed, so a sensor that rises and then goes silent still alerts.
+    """
     feed = read_table(spark, tables, "sensor_readings")
     replay = Replay(feed)
     readings, time = _usable(replay.stream(feed)), finite_time(spark)

@@ -69,7 +69,11 @@ def register_page_views(actions: DataFrame) -> None:
 
 
 def hot_keys_sql(spark: SparkSession, tables: str) -> DataFrame:
-    """The three most viewed products, and likewise categories, per hopping hour."""
+    """The three most viewed products, and likewise categories, per hopping hour.
+
+    SQL users get the view ``page_views`` and can adapt ``HOT_KEYS_STATEMENT``. ``key_kind`` tells
+    the two rankings apart.
+    """
     register_page_views(archived_actions(spark, tables))
     return spark.sql(HOT_KEYS_STATEMENT)
 
@@ -86,17 +90,22 @@ HOT_KEYS_SQL = f"""
 
 
 def user_views_hopping_sql(spark: SparkSession, tables: str) -> DataFrame:
-    """Each user's page views per hopping hour, with the window's bounds as columns."""
+    """Each user's page views per hopping hour, with the window's bounds as columns.
+
+    High counts expose crawlers. SQL users get the view ``page_views`` and can adapt
+    ``USER_VIEWS_STATEMENT``.
+    """
     register_page_views(archived_actions(spark, tables))
     return spark.sql(USER_VIEWS_STATEMENT)
 
 
 USER_VIEWS_HOPPING_SQL = f"""
-    SELECT user_id, window_start, window_end, count(*) AS cnt FROM {SLIDING_VIEWS_SQL} GROUP BY ALL"""
+    SELECT user_id, window_start, window_end, count(*) AS cnt
+    FROM {SLIDING_VIEWS_SQL} GROUP BY ALL"""
 
 
 def register_visit_stream(visits: DataFrame, name: str, time: EventTime) -> None:
-    """Expose visits that have an event time as a view with ``event_time`` and ``processing_time``."""
+    """Expose the visits that have a time as a view with ``event_time`` and ``processing_time``."""
     renamed = visits.select("visit_id", "username", "url", F.col("ts").alias("event_time"))
     time.watermarked(renamed, "event_time").select(
         "visit_id",
@@ -109,7 +118,11 @@ def register_visit_stream(visits: DataFrame, name: str, time: EventTime) -> None
 
 
 def visit_stream_view(spark: SparkSession, tables: str) -> DataFrame:
-    """Everything that SQL sees through the view of the live click stream."""
+    """Everything that SQL sees through the view of the live click stream.
+
+    The view only grows, so ``op`` is always an insert. ``processing_time`` is when the job handled
+    the row, and visits without event time are left out.
+    """
     visits = stream_table(spark, tables, "page_visits")
     register_visit_stream(visits, "live_visits", EventTime(delay=5 * SECOND))
     job = append_to_files(spark.sql("SELECT * FROM live_visits"), scratch_folder(spark, "view"))
@@ -129,7 +142,11 @@ def count_arrivals(visits: DataFrame, time: EventTime, headroom: timedelta = NO_
 
 
 def user_arrival_window_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Visits per user and five seconds of recorded processing time, which a replay reproduces."""
+    """Visits per user and five seconds of recorded processing time, which a replay reproduces.
+
+    It does not depend on the senders' clocks, so visits without an event time count too. SQL users
+    get the view ``arriving_visits``.
+    """
     before_1970 = read_table(spark, tables, "page_visits").where(
         F.col("arrival_ts") < F.timestamp_seconds(F.lit(0))
     )

@@ -24,7 +24,11 @@ from clicktide.streaming.windows import closed_window_distinct
 
 
 def unique_visitors_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """The distinct users with a page view in each hour, to within 1%, in bounded memory."""
+    """The distinct users with a page view in each hour, to within 1%, in bounded memory.
+
+    A sketch replaces the set of users, however many come. Hours are whole UTC hours, and the empty
+    user id is one user.
+    """
     views = page_views(logged_actions(spark, tables)).withColumns(WHOLE_HOURS.bounds("ts"))
     hours = distinct_sketches(views, BOUNDS, "user_id", tolerance=0.01)
     return hours.select(*BOUNDS, F.hll_sketch_estimate("sketch").alias("visitors"))
@@ -56,13 +60,21 @@ def roll_up_visitors(summaries: DataFrame) -> DataFrame:
 
 
 def unique_visitors_rollup_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """Hourly, daily and all-time visitors to within 3%, from stored hourly summaries."""
+    """Hourly, daily and all-time visitors to within 3%, from stored hourly summaries.
+
+    Distinct counts cannot be added up, but sketches can, so longer periods never read the log
+    again. Periods follow the shop's local calendar; ``views`` is exact.
+    """
     summaries = hourly_visitor_summaries(page_views(archived_actions(spark, tables)))
     return roll_up_visitors(write_table(summaries, f"{scratch_folder(spark, 'visitors')}/hours"))
 
 
 def unique_visitors_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The exact distinct users with a page view in each hour, live from the topic."""
+    """The exact distinct users with a page view in each hour, live from the topic.
+
+    For when an estimate will not do. An hour is emitted once, as it closes, and its users are then
+    forgotten.
+    """
     records = stream_table(spark, tables, "behavior_topic")
     views = page_views(parse_behavior(records, "msg_value").accepted)
     time = finite_time(spark)
@@ -80,13 +92,21 @@ UNIQUE_VISITORS_STREAM_SQL = f"""
 
 
 def hot_keys_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """The users and URLs with at least 1% of all visits, which would skew a job keyed on them."""
+    """The users and URLs with at least 1% of all visits, which would skew a job keyed on them.
+
+    Memory is fixed however many keys there are. Counts are right to 0.05% of the column, and
+    nothing under 0.9% is listed.
+    """
     visits = read_table(spark, tables, "page_visits")
     return heavy_hitters(visits, ["username", "url"], share=0.01, error=0.0005)
 
 
 def arrival_delay_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """How late each hour's visits arrived, to choose the disorder that a stream should tolerate."""
+    """How late each hour's visits arrived, to choose the disorder that a stream should tolerate.
+
+    Gives the 50th, 90th and 99th percentile of arrival minus event time, in microseconds, per hour
+    of arrival. A wrong device clock makes a delay negative or years long.
+    """
     delays = read_table(spark, tables, "page_visits").select(
         floor_time("arrival_ts", HOUR).alias("hour_start"),
         micros_between("ts", "arrival_ts").alias("delay_us"),

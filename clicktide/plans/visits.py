@@ -35,7 +35,10 @@ def _by_known_users(visits: DataFrame) -> DataFrame:
 
 
 def select_user_visits(spark: SparkSession, tables: str, username: str = WATCHED_USER) -> DataFrame:
-    """One user's visits."""
+    """One user's visits, by default those of the shop's kiosk.
+
+    The name must match exactly. Both the filter and the choice of columns reach the scan.
+    """
     visits = read_table(spark, tables, "page_visits")
     return visits.where(F.col("username") == username).select("visit_id", "url", "ts")
 
@@ -45,7 +48,10 @@ SELECT_USER_VISITS_SQL = f"""
 
 
 def username_fanout(spark: SparkSession, tables: str) -> DataFrame:
-    """Visits once if the username starts with T, twice if with J, and otherwise not at all."""
+    """Visits once if the username starts with T, twice if with J, and otherwise not at all.
+
+    Shows a rule that drops, keeps or repeats rows without leaving the JVM. Case matters.
+    """
     username = F.col("username")
     copies = F.when(username.startswith("T"), 1).when(username.startswith("J"), 2)
     visits = read_table(spark, tables, "page_visits")
@@ -58,7 +64,11 @@ USERNAME_FANOUT_SQL = """
 
 
 def user_url_histogram(spark: SparkSession, tables: str, as_maps: bool = False) -> DataFrame:
-    """How often each user visited each URL: a row per entry, or ``as_maps`` one map per user."""
+    """How often each user visited each URL, over the whole history.
+
+    This is a profile of the user's interests. It comes as one row per user and URL, which is safe
+    for a user of any size, or ``as_maps`` as one map per user.
+    """
     visits = _by_known_users(read_table(spark, tables, "page_visits"))
     counts = count_by(visits.where(F.col("url").isNotNull()), ["username", "url"])
     return histogram_maps(counts, ["username"], "url").drop("part") if as_maps else counts
@@ -70,7 +80,11 @@ USER_URL_HISTOGRAM_SQL = """
 
 
 def controlled_visit_filter(spark: SparkSession, tables: str) -> DataFrame:
-    """The visits to the URL that the operator's latest control message named at the time."""
+    """The visits to the URL that the operator's latest control message named at the time.
+
+    Operators use it to watch one page at a time. A message holds from its own instant until the
+    next; before the first one, or under one without a URL, nothing passes.
+    """
     visits = read_table(spark, tables, "page_visits").drop("arrival_ts")
     return filter_by_control(visits, read_table(spark, tables, "url_controls"), "url", "control_id")
 
@@ -84,7 +98,11 @@ CONTROLLED_VISIT_FILTER_SQL = f"""
 
 
 def controlled_visit_filter_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The same filter on the live click stream, picking up new control messages as it runs."""
+    """The live visits to the URL that the operator is watching.
+
+    Operators can switch pages while the job runs, because every micro-batch reads the control
+    messages again.
+    """
     job = filter_by_live_control(
         stream_table(spark, tables, "page_visits").drop("arrival_ts"),
         lambda: read_table(spark, tables, "url_controls"),
@@ -100,7 +118,10 @@ CONTROLLED_VISIT_FILTER_STREAM_SQL = CONTROLLED_VISIT_FILTER_SQL
 
 
 def user_window_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Visits per user and five seconds of event time, live, each window emitted as it closes."""
+    """Visits per user and five seconds of event time, live, each window emitted as it closes.
+
+    This is the input for rate limits. Visits without a user or an event time are left out.
+    """
     visits = _by_known_users(stream_table(spark, tables, "page_visits"))
     time = finite_time(spark)
     counts = closed_window_counts(visits, ["username"], FIVE_SECONDS, time)
@@ -110,11 +131,16 @@ def user_window_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 USER_WINDOW_COUNTS_SQL = f"""
-    SELECT username, {FIVE_SECOND_BOUNDS_SQL}, count(*) AS cnt FROM {USER_VISITS_SQL} GROUP BY ALL"""
+    SELECT username, {FIVE_SECOND_BOUNDS_SQL}, count(*) AS cnt
+    FROM {USER_VISITS_SQL} GROUP BY ALL"""
 
 
 def wall_clock_window_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Visits per user and five seconds of the job's own clock, for feeds without a usable time."""
+    """Visits per user and five seconds of the job's own clock, for feeds without a usable time.
+
+    A visit is dated by its micro-batch, so the windows differ from run to run; each user's total
+    does not.
+    """
     visits = read_table(spark, tables, "page_visits").select("username", "arrival_ts")
     replay = Replay(visits)
     counts = wall_clock_counts(_by_known_users(replay.stream(visits)), ["username"], FIVE_SECONDS)
@@ -124,7 +150,11 @@ def wall_clock_window_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def early_window_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Each user's visits so far in the current minute, at every second and as the minute closes."""
+    """Each user's visits so far in the current minute, at every second and as the minute closes.
+
+    A burst thus shows within a second instead of a minute. Reports start after the user's first
+    visit in the minute and go on without further visits.
+    """
     visits = _by_known_users(stream_table(spark, tables, "page_visits"))
     time = finite_time(spark)
     target = scratch_folder(spark, "early-counts")
@@ -146,7 +176,11 @@ EARLY_WINDOW_COUNTS_SQL = f"""
 
 
 def user_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    """Each user's sessions, which end after five seconds without a visit."""
+    """Each user's sessions, which end after five seconds without a visit.
+
+    A session ends five seconds after its last visit and has no maximum length. Only event time
+    matters, so a late visit can join two sessions.
+    """
     visits = _by_known_users(read_table(spark, tables, "page_visits"))
     return sessions(visits, ["username"], SESSION_GAP)
 
@@ -158,7 +192,11 @@ USER_SESSIONS_SQL = f"""
 
 
 def user_sessions_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The same sessions built live, merged when an out-of-order visit links two of them."""
+    """Each user's five-second-gap sessions, built live.
+
+    An out-of-order visit merges the open sessions that it links; only the final session is emitted,
+    once.
+    """
     visits = _by_known_users(stream_table(spark, tables, "page_visits"))
     time = finite_time(spark)
     closed = closed_sessions(visits, ["username"], SESSION_GAP, time)
@@ -171,7 +209,11 @@ USER_SESSIONS_STREAM_SQL = USER_SESSIONS_SQL
 
 
 def landing_page_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    """Sessions, bounces, visits and users per URL on which a session began."""
+    """Sessions, bounces, visits and users per URL on which a session began.
+
+    It shows which entry pages keep visitors. Sessions are those of ``user_sessions``; those that
+    began without a URL form one group.
+    """
     visits = _by_known_users(read_table(spark, tables, "page_visits"))
     first_visit = lowest(F.struct("ts", "visit_id", "url"))
     return (

@@ -22,7 +22,10 @@ def count_words_in_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_files(spark: SparkSession, tables: str) -> DataFrame:
-    """The count of every word in the documents, read line by line as text files."""
+    """The count of every word in the documents, read line by line as text files.
+
+    Words are what lies between spaces and line ends, exactly as written, punctuation included.
+    """
     documents = read_table(spark, tables, "documents")
     return count_words_in_files(spark, restore_text_files(documents, "text"))
 
@@ -31,7 +34,10 @@ WORD_COUNT_FILES_SQL = _word_counts_sql("documents")
 
 
 def word_count_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Word counts kept current over arriving messages, emitted whenever they change."""
+    """Word counts kept current over arriving messages, emitted whenever they change.
+
+    Words are split as in ``word_count_files``. Each word's latest count is returned.
+    """
     messages = read_table(spark, tables, "conversations").select("conv_id", "text")
     replay = Replay(messages, arrival="conv_id")
     counts = word_counts(replay.stream(messages), "text")

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 def declare_table(
     spark: SparkSession, name: str, columns: str, folder: str, file_format: str = "parquet"
 ) -> str:
-    """Declare an external table over ``folder`` and return its name. Dropping it keeps the files."""
+    """Declare an external table over ``folder``, and return its name."""
     location = folder.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {file_format} LOCATION '{location}'",

@@ -40,7 +40,7 @@ def row_in_task() -> Column:
 
 
 def write_once(rows: DataFrame, folder: str) -> DataFrame:
-    """Return the table in ``folder``, first storing ``rows`` there, all or nothing, if it is new."""
+    """Return the table in ``folder``. If it is new, first store ``rows`` there, all or nothing."""
     spark = rows.sparkSession
     target = SharedPath(spark, folder)
     if not target.exists():

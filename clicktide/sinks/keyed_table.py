@@ -69,7 +69,7 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         version: int | None = None,
     ) -> None:
-        """Store ``combine`` of the stored rows and ``changes``, as the next or the given version."""
+        """Store ``combine`` of the stored rows and ``changes``, as the next or a given version."""
         current = self.version
         if current is None:
             before = _Layout(changes.schema.jsonValue(), [None] * self._buckets)

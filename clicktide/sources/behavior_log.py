@@ -12,7 +12,7 @@ PAGE_VIEW = "pv"
 
 
 def parse_behavior(lines: DataFrame, column: str = "value") -> Split:
-    """Replace the line in ``column`` by its text fields and ``ts``; malformed rows stay as they are.
+    """Replace the line in ``column`` by its text fields and ``ts``; malformed rows are kept as is.
 
     A line is well formed if its fifth field is one to ten digits. Nothing is trimmed, and further
     fields are ignored. Works on streams too.

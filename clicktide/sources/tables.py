@@ -15,7 +15,9 @@ SCHEMAS = {
     "order_events": f"event_id long, order_id string, kind string, {_TIMES}",
     "page_visits": f"visit_id long, username string, url string, {_TIMES}",
     "provider_receipts": f"receipt_id long, order_id string, {_TIMES}",
-    "sensor_readings": "reading_id long, sensor_id string, temperature double, arrival_ts timestamp",
+    "sensor_readings": (
+        "reading_id long, sensor_id string, temperature double, arrival_ts timestamp"
+    ),
     "url_controls": "control_id long, url string, ts timestamp",
     "visit_changes": "message_id long, payload string, arrival_ts timestamp",
     "visit_csv_lines": "file_name string, line string",

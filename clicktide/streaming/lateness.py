@@ -117,7 +117,7 @@ def _judged_in_steps(
     step: Callable[[DataFrame, MicroBatch, _HighWater], None],
     target: str,
 ) -> StreamJob:
-    """Parse each batch, and call ``step`` on its rows with their ``high_water`` over all batches."""
+    """Parse each batch and call ``step`` on its rows, with the ``high_water`` of all batches."""
 
     def as_time(value: int | None) -> Column:
         return F.timestamp_micros(F.lit(value).cast("long"))

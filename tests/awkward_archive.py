@@ -6,13 +6,13 @@ from pathlib import Path
 
 from tests.support import write_archive
 
-TEXTS = ["", " ", "a", "A", "a ", "10", "9", "é", "é", "￮", "\U0001f600", "\x00", "\x85"]
-TEXTS += ["a\x00b", "﻿a", "a b", "null", "NaN", "'\"\\", "${x}", "%s", "J" * 3000, "T"]
+TEXTS = ["", " ", "a", "A", "a ", "10", "9", "é", "e\u0301", "\uffee", "\U0001f600", "\x00", "\x85"]
+TEXTS += ["a\x00b", "\ufeffa", "a\u2028b", "null", "NaN", "'\"\\", "${x}", "%s", "J" * 3000, "T"]
 URLS = ["/", "/a/b?x=1&&y&=2&x=", "/?", "?a=b=c", "//", "/é?é=\U0001f600", "a", "", None]
 # Epoch milliseconds: around the epoch, at a change to daylight saving, and far from today.
 ERAS = [0, 0, 1_710_054_000_000, 1_710_054_000_000, -4_000_000_000_000, 9_999_999_900_000]
 AMOUNTS = [None, 0, 1, 2, -1, -7, 2**31 - 1, -(2**31)]
-CSV_FIELDS = ["", '""', "a", '"a"', '"a,""b"""', " a", "é", '"', 'a"b', "﻿a"]
+CSV_FIELDS = ["", '""', "a", '"a"', '"a,""b"""', " a", "é", '"', 'a"b', "\ufeffa"]
 CSV_TIMES = ["1970-01-01 00:00:00", "1900-01-01 00:00:04", "2024-03-10 02:30:00", "2024-02-29"]
 CSV_TIMES += ['"2024-11-03 01:30:05"', "2023-02-29 00:00:00", "2024-02-29 24:00:00", "", "x,y"]
 
@@ -43,6 +43,9 @@ def write_awkward_archive(folder: Path, seed: int = 0, rows: int = 1500) -> str:
     def keyed_line(at):
         return f"{key() or ''} {pick([at // 1000 - draw.randrange(pick([1, 25]))] * 9 + ['x'])}"
 
+    def document():
+        return pick(" \r\n").join(draw.sample(TEXTS, 5))
+
     def payload():
         def image():
             row_id = pick([*range(40), 2**63 - 1, -(2**63), "1", None])
@@ -66,10 +69,10 @@ def write_awkward_archive(folder: Path, seed: int = 0, rows: int = 1500) -> str:
     temperatures = [None, float("nan"), float("inf"), -999.0, 0.0, -0.0, 1.5, 1.5, 2.5]
     return write_archive(
         folder,
-        behavior_lines=[(rows, "﻿a,1,1,pv,1"), *table(lambda: [behavior()])],
+        behavior_lines=[(rows, "\ufeffa,1,1,pv,1"), *table(lambda: [behavior()])],
         behavior_topic=records + records[::7],
         conversations=[(i % 9, 0, None, key()) for i in range(rows)],
-        documents=[(rows, "﻿a a"), *table(lambda: [pick(" \r\n").join(draw.sample(TEXTS, 5))])],
+        documents=[(rows, "\ufeffa a"), *table(lambda: [document()])],
         keyed_lines=table(lambda: [pick(["east", "west", "x"]), keyed_line(at := arrival()), at]),
         keyed_values=table(lambda: [key(), pick(AMOUNTS), *times()]),
         login_attempts=table(lambda: [key(), pick(["fail"] * 4 + ["success", None]), *times()]),

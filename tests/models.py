@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 
 
 def random_events(seed: int, count: int, values: list, span: int, step: int = 500) -> list[tuple]:
-    """Shuffled ``(key, id, ts, value)`` rows around the epoch, with ties, odd keys and a hot one."""
+    """Shuffled ``(key, id, ts, value)`` around the epoch, with ties, odd keys and a hot one."""
     draw = random.Random(seed)
-    keys = ["hot"] * 12 + [None, None, None, "", " ", "é", "é", *map(str, range(8))]
+    keys = ["hot"] * 12 + [None, None, None, "", " ", "é", "e\u0301", *map(str, range(8))]
     ids = draw.sample(range(-count, count), count)
     return [
         (draw.choice(keys), i, draw.randrange(-span, span, step), draw.choice(values)) for i in ids

@@ -14,8 +14,8 @@ from tests.support import assert_rows, frame, tuples
 
 
 def test_words_are_split_at_spaces_and_line_ends_only(spark):
-    texts = frame(spark, "text string", [("a  b\r\nA\ta\rb\n",), (None,), ("",), ("a b a",)])
-    assert_rows(word_counts(texts, "text"), [("a", 2), ("b", 2), ("A\ta", 1), ("a b", 1)])
+    texts = frame(spark, "text string", [("a  b\r\nA\ta\rb\n",), (None,), ("",), ("a\u00a0b a",)])
+    assert_rows(word_counts(texts, "text"), [("a", 2), ("b", 2), ("A\ta", 1), ("a\u00a0b", 1)])
 
 
 @pytest.mark.parametrize("parts", [1, 4])
@@ -28,7 +28,8 @@ def test_histogram_maps_hold_every_entry_once(spark, parts):
 
 
 def test_the_latest_row_wins_even_with_null_values(spark):
-    rows = frame(spark, "n int, key string, url string", [(1, "a", "x"), (2, "a", None), (1, None, "y")])
+    visits = [(1, "a", "x"), (2, "a", None), (1, None, "y")]
+    rows = frame(spark, "n int, key string, url string", visits)
     assert_rows(latest_per_key(rows, ["key"], ["n"]), [(2, "a", None), (1, None, "y")])
 
 
@@ -89,7 +90,8 @@ def test_distinct_sketch_counts_empty_text_but_not_null(spark):
 @pytest.mark.parametrize("tolerance", [0.01, 0.03])
 def test_distinct_sketch_keeps_its_tolerance_on_large_groups(spark, tolerance):
     rows = spark.range(3_000_000).select(F.col("id") % 6, F.col("id").cast("string")).toDF("g", "u")
-    estimates = distinct_sketches(rows, ["g"], "u", tolerance).select(F.hll_sketch_estimate("sketch"))
+    sketches = distinct_sketches(rows, ["g"], "u", tolerance)
+    estimates = sketches.select(F.hll_sketch_estimate("sketch"))
     assert all(abs(estimate - 500_000) <= 500_000 * tolerance for (estimate,) in tuples(estimates))
 
 
@@ -102,7 +104,7 @@ def test_heavy_hitters_among_far_more_values_than_are_tracked(spark):
         .otherwise(F.col("id").cast("string"))
     )
     rows = spark.range(1_000_000).select(value.alias("a"), F.lit(None).cast("string").alias("b"))
-    found = {row.key_value: row.est_cnt for row in heavy_hitters(rows, "ab", 0.01, 0.0005).collect()}
+    found = dict(tuples(heavy_hitters(rows, ["a", "b"], 0.01, 0.0005).drop("key_kind")))
     assert found == pytest.approx({"": 300_000, "just heavy": 10_000}, abs=500)
 
 

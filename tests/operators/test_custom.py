@@ -16,7 +16,8 @@ WINDOWS = Windows.tumbling(5 * SECOND)
 
 def test_column_rule_takes_several_columns(spark):
     rows = frame(spark, "a long, b long", [(1, 2), (3, 4)])
-    assert_rows(rows.select(custom.column_rule(lambda a, b: a * b, "long", "a", "b")), [(2,), (12,)])
+    product = custom.column_rule(lambda a, b: a * b, "long", "a", "b")
+    assert_rows(rows.select(product), [(2,), (12,)])
 
 
 def test_values_survive_the_trip_through_python(spark):

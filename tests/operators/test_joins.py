@@ -68,7 +68,8 @@ def test_a_range_of_days_is_not_bent_by_daylight_saving(spark):
     left = frame(spark, LEFT, [("k", 1, before_the_switch)])
     right = frame(spark, RIGHT, [("k", i, before_the_switch + two_days + i) for i in (0, 1)])
     within = TimeRange(timedelta(0), timedelta(days=2))
-    assert_rows(ids(interval_join(left, right, ["key"], "left_ts", "right_ts", within)), [("k", 1, 0)])
+    result = interval_join(left, right, ["key"], "left_ts", "right_ts", within)
+    assert_rows(ids(result), [("k", 1, 0)])
 
 
 def test_window_join(sides):
@@ -87,10 +88,11 @@ def test_full_history_join_with_every_kind_of_hot_key(spark):
     sizes = {"both": (9, 9), "left": (60, 1), "right": (2, 50), "lone": (80, 0), None: (70, 70)}
     sizes |= {"pair": (1, 1), "only left": (1, 0), "only right": (0, 1)}
     left_rows, right_rows = (
-        [(key, i, None) for i, key in enumerate(k for k, n in sizes.items() for _ in range(n[side]))]
-        for side in (0, 1)
+        [(key, 100 * n + i, None) for n, key in enumerate(sizes) for i in range(sizes[key][s])]
+        for s in (0, 1)
     )
-    result = full_history_join(frame(spark, LEFT, left_rows), frame(spark, RIGHT, right_rows), ["key"])
+    left, right = frame(spark, LEFT, left_rows), frame(spark, RIGHT, right_rows)
+    result = full_history_join(left, right, ["key"])
     assert_rows(ids(result), joined(left_rows, right_rows, lambda *_: True, "full"))
 
 

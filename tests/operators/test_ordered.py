@@ -30,9 +30,11 @@ def test_running_folds_carry_across_cuts(spark, keys, inclusive, descending):
         rows = rows[::-1] if descending else rows
         for position, (_, event_id, _) in enumerate(rows):
             seen = [value for _, _, value in rows[: position + inclusive] if value is not None]
-            expected.append((event_id, *((sum(seen), min(seen), max(seen)) if seen else [None] * 3)))
+            folded = (sum(seen), min(seen), max(seen)) if seen else (None, None, None)
+            expected.append((event_id, *folded))
     value = F.col("value")
-    ordered = OrderedRows.of(frame(spark, SCHEMA, events), keys, ["ts", "id"], descending=descending)
+    table = frame(spark, SCHEMA, events)
+    ordered = OrderedRows.of(table, keys, ["ts", "id"], descending=descending)
     running = ordered.with_running(
         inclusive=inclusive, added=total(value), low=lowest(value), high=highest(value)
     )

@@ -72,7 +72,8 @@ def test_state_machine(spark, machine, kinds, count):
     events = models.random_events(10, count, kinds, span=30_000)
     with tiny_arrow_batches(spark):
         outputs = run_state_machine(frame(spark, SCHEMA, events), ["key"], ORDER, "kind", machine)
-        assert_rows(outputs.select("id", "output").dropna(), models.machine_outputs(events, machine))
+        spoken = outputs.select("id", "output").dropna()
+        assert_rows(spoken, models.machine_outputs(events, machine))
 
 
 def _reconciled(spark, events):
@@ -81,7 +82,7 @@ def _reconciled(spark, events):
 
 
 def test_a_waiting_entry_is_superseded_by_its_own_side(spark):
-    events = [("k", 1, 1000, LEFT), ("k", 2, 2000, LEFT), ("k", 3, 3000, RIGHT), ("k", 4, 4000, RIGHT)]
+    events = [("k", i, 1000 * i, side) for i, side in enumerate([LEFT, LEFT, RIGHT, RIGHT], 1)]
     assert_rows(
         _reconciled(spark, events),
         [("k", 1, None, "superseded"), ("k", 2, 3, "matched"), ("k", None, 4, "right_only")],

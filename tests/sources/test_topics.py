@@ -33,7 +33,9 @@ def test_the_start_matters_only_without_a_saved_position(spark, tmp_path, target
 
 
 def test_kafka_is_asked_for_the_topic_and_its_rows_are_decoded(spark):
-    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    layout = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     session = MagicMock()
     connected = session.readStream.format.return_value.option.return_value
     connected.options.return_value.load.return_value = frame(

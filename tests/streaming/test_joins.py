@@ -32,7 +32,7 @@ def sides(inbox):
 
 def _halves():
     for early in (True, False):
-        yield ([row for row in rows if (row[2] < 2500) == early] for rows in (LEFT_ROWS, RIGHT_ROWS))
+        yield ([r for r in rows if (r[2] < 2500) == early] for rows in (LEFT_ROWS, RIGHT_ROWS))
 
 
 def _feed_halves(sides, job, time):
@@ -43,7 +43,8 @@ def _feed_halves(sides, job, time):
 
 def test_history_join_keeps_its_first_hot_keys_across_a_restart(spark, sides, target):
     left, right = sides
-    hot_keys = find_hot_keys(frame(spark, LEFT, LEFT_ROWS), frame(spark, RIGHT, RIGHT_ROWS), ["key"])
+    history = frame(spark, LEFT, LEFT_ROWS), frame(spark, RIGHT, RIGHT_ROWS)
+    hot_keys = find_hot_keys(*history, ["key"])
     for (left_rows, right_rows), given in zip(_halves(), (hot_keys, hot_keys.limit(0))):
         job = join_histories(left.stream, right.stream, ["key"], given, target)
         left.deliver(left_rows)

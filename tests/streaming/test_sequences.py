@@ -27,8 +27,9 @@ def _events(seed, values, span):
     return models.arriving(models.random_events(seed, 700, values, span, step=250), 8000)
 
 
-def _payment_rule():
-    return FollowUp(F.col("kind") == "create", F.col("kind") == "pay", 5 * SECOND)
+def _awaiting_payment(rows, time, target):
+    rule = FollowUp(F.col("kind") == "create", F.col("kind") == "pay", 5 * SECOND)
+    return sequences.await_follow_ups_live(rows.stream, ["key"], ORDER, rule, time, target)
 
 
 def test_patterns(inbox, time, target):
@@ -50,7 +51,7 @@ def test_state_machine(inbox, time, target):
 
 def test_follow_ups(inbox, time, target):
     rows, events = inbox(KINDS), _events(23, ["create", "create", "pay", None], 100_000)
-    job = sequences.await_follow_ups_live(rows.stream, ["key"], ORDER, _payment_rule(), time, target)
+    job = _awaiting_payment(rows, time, target)
     rows.feed_in_parts(job, events, 3, end=time)
     expected = models.follow_ups(events, 5000, inclusive=True)
     assert_rows(job.read().select("id", "outcome", "decided_at"), expected)
@@ -58,7 +59,7 @@ def test_follow_ups(inbox, time, target):
 
 def test_a_silent_key_times_out_when_others_move_time_on(inbox, time, target):
     rows = inbox(KINDS)
-    job = sequences.await_follow_ups_live(rows.stream, ["key"], ORDER, _payment_rule(), time, target)
+    job = _awaiting_payment(rows, time, target)
     rows.feed(job, [("silent", 1, 0, "create"), ("other", 2, 13_000, "pay")])
     assert_rows(job.read(), [])
     rows.feed(job, [("other", 3, 13_001, "pay")])
@@ -66,7 +67,8 @@ def test_a_silent_key_times_out_when_others_move_time_on(inbox, time, target):
 
 
 def test_reconciliation(inbox, time, target):
-    rows, events = inbox("key string, id long, ts timestamp, side int"), _events(24, [0, 1], 100_000)
+    rows = inbox("key string, id long, ts timestamp, side int")
+    events = _events(24, [0, 1], 100_000)
     job = sequences.reconcile_live(rows.stream, ["key"], 5 * SECOND, time, target)
     rows.feed_in_parts(job, events, 3, end=time)
     result = job.read().select("key", "left.id", "right.id", "status")
@@ -102,7 +104,8 @@ def test_early_counts_come_while_the_window_is_open(inbox, time, target):
 
 
 def test_running_summaries(inbox, target):
-    rows, events = inbox(VALUES), sorted(_events(28, [-4, 2**31 - 1], 9000), key=lambda e: e[2:0:-1])
+    rows = inbox(VALUES)
+    events = sorted(_events(28, [-4, 2**31 - 1], 9000), key=lambda event: (event[2], event[1]))
     job = running_summaries_live(as_summaries(rows.stream, "value"), ["key"], ORDER, target)
     rows.feed_in_parts(job, events, 3)
     assert_rows(job.read().select("id", *SUMMARY), models.running_summaries(events))
@@ -113,5 +116,6 @@ def test_a_count_continues_after_a_batch_without_its_key(inbox, target):
     job = count_changelog_live(rows.stream, ["key"], ["n"], target)
     rows.feed_in_parts(job, list(enumerate(["Mary", "Bob", "Mary"])), 3)
     assert_rows(
-        job.read().select("n", "op", "cnt"), [(0, "+I", 1), (1, "+I", 1), (2, "-U", 1), (2, "+U", 2)]
+        job.read().select("n", "op", "cnt"),
+        [(0, "+I", 1), (1, "+I", 1), (2, "-U", 1), (2, "+U", 2)],
     )

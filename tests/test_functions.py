@@ -20,7 +20,7 @@ def test_only_ascii_digits_are_digits(spark):
 
 def test_labels_are_cut_and_ignore_the_session_zone(spark):
     # The second instant reads 02:30 on a night when the session's zone skips that hour.
-    rows = frame(spark, "ts timestamp", [(1_709_222_399_999,), (1_710_009_000_000,), (-28_800_001,)])
+    rows = frame(spark, "ts timestamp", zip([1_709_222_399_999, 1_710_009_000_000, -28_800_001]))
     assert_rows(
         rows.withColumns(calendar_labels("ts", "+08:00")).drop("ts"),
         [
