@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from clicktide.operators.ordered import SLICE, OrderedRows
 from clicktide.operators.routing import having_values
 from clicktide.operators.windows import BOUNDS, Windows
-from clicktide.session import shuffle_partitions
+from clicktide.session import task_count
 
 ROWS_PER_BATCH = 10_000
 MAX_OPEN_ACCUMULATORS = 100_000
@@ -188,7 +188,7 @@ def _map_groups(
 
     arranged = (
         _groups_first(rows, groups)
-        .repartition(shuffle_partitions(rows.sparkSession), *groups)
+        .repartition(task_count(rows.sparkSession), *groups)
         .sortWithinPartitions(*groups, *order)
     )
     return _map_rows(arranged, run_task, _extended(rows, groups, schema))

@@ -36,6 +36,12 @@ MIN_SLICES = 32
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
 
+_EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -77,7 +83,7 @@ class _Cuts:
         slices = max(min(useful, count // ROWS_WORTH_A_SLICE, MAX_SLICES), MIN_SLICES)
         fraction = min(slices * SAMPLES_PER_SLICE / count, 1.0)
         ascending = F.sort_array(F.collect_set(F.struct("*")))
-        as_json = F.transform(ascending, lambda position: F.to_json(position))
+        as_json = F.transform(ascending, lambda position: F.to_json(position, _EXACT_JSON))
         sample = positions.sample(fraction=fraction, seed=0).agg(as_json).first()[0]
 
         stride = max(-(-len(sample) // slices), reach)
@@ -90,7 +96,7 @@ class _Cuts:
 
     def _lookup(self, indexes: Sequence[int], number: Column) -> Column:
         text = f"[{','.join(self.sample[i] for i in indexes)}]"
-        return F.get(F.from_json(F.lit(text), ArrayType(self.position_type)), number)
+        return F.get(F.from_json(F.lit(text), ArrayType(self.position_type), _EXACT_JSON), number)
 
     def after(self, slice_number: Column, offset: int = 0) -> Column:
         """The sample ``offset`` places from the cut that ends a slice; null for the last slice."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktide.operators.aggregates import count_by
 from clicktide.operators.ordered import OrderedRows, total
-from clicktide.session import shuffle_partitions
+from clicktide.session import task_count
 from clicktide.storage import materialize
 
 PAGE_SIZE = 16_384
@@ -34,7 +34,7 @@ def explode_range(
 ) -> DataFrame:
     """Repeat each row for every number from ``first`` to ``last``, added as ``name``."""
     pages = _paged(rows, first, last, page_size)
-    spread = pages.repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_page")
+    spread = pages.repartition(task_count(rows.sparkSession), *rows.columns, "_page")
     return spread.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(name))
 
 
@@ -66,7 +66,7 @@ def sorted_positions(
         )
 
     pages = (
-        pieces.repartition(shuffle_partitions(rows.sparkSession), *keys, "_page")
+        pieces.repartition(task_count(rows.sparkSession), *keys, "_page")
         .groupBy(*keys, "_page")
         .agg(
             F.sequence(F.min("_first"), F.max("_last")).alias("position"),

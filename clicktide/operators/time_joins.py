@@ -165,12 +165,13 @@ def count_in_range(
 ) -> DataFrame:
     """Add to each probe ``cnt``, its key's events in range, and their ``distinct_values``.
 
-    Both inputs have the time column ``ts``, and ``probes`` is read twice. Joining a busy key's
-    probes to its events would be quadratic. Instead each event raises the counts at the first probe
-    time it serves and lowers them after the last, and the probes read off a running sum.
+    Both inputs have the time column ``ts``, and ``probes`` is read several times. Joining a busy
+    key's probes to its events would be quadratic. Instead each event raises the counts at the first
+    probe time it serves and lowers them after the last, and the probes read off a running sum over
+    the distinct times of their cell.
     """
     cell = [*keys, "_cell"]
-    placed = probes.withColumns({"_cell": within.own_cell(ts), "_at": F.col(ts)})
+    placed = probes.select(*keys, within.own_cell(ts).alias("_cell"), F.col(ts).alias("_at"))
     spread = events.select(*keys, value, ts, F.explode(within.cells_served(ts)).alias("_cell"))
     nearby = spread.join(placed.select(cell).distinct(), cell, "left_semi")
 
@@ -187,19 +188,18 @@ def count_in_range(
     )
     enters = (shifted(ts, -within.upper), F.col("cnt"), F.col("_appears"))
     leaves = (shifted(ts, MICROSECOND - within.lower), -F.col("cnt"), -F.col("_vanishes"))
-    changes = (
-        instants.select(*cell, F.stack(F.lit(2), *enters, *leaves).alias("_at", "_rows", "_values"))
-        .groupBy(*cell, "_at")
-        .agg(F.sum("_rows").alias("_rows"), F.sum("_values").alias("_values"))
+    changes = instants.select(
+        *cell, F.stack(F.lit(2), *enters, *leaves).alias("_at", "cnt", "distinct_values")
     )
-    up_to_now = Window.partitionBy(*cell).orderBy("_at")
-    counts = {
-        "cnt": F.coalesce(F.sum("_rows").over(up_to_now), F.lit(0)),
-        "distinct_values": F.coalesce(F.sum("_values").over(up_to_now), F.lit(0)),
-    }
-    return (
-        placed.unionByName(changes, allowMissingColumns=True)
-        .withColumns(counts)
-        .where(F.col("_rows").isNull())
-        .select(*probes.columns, *counts)
+    totals = ("cnt", "distinct_values")
+    up_to_now = Window.partitionBy(*cell).orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    answers = (
+        changes.unionByName(placed.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*cell, "_at")
+        .agg(F.max("_asked").alias("_asked"), *(F.sum(name).alias(name) for name in totals))
+        .withColumns({name: F.sum(name).over(up_to_now) for name in totals})
+        .where("_asked")
+        .select(*keys, F.col("_at").alias(ts), *totals)
     )
+    counted = probes.join(answers, [*keys, ts], "left").fillna(0, list(totals))
+    return counted.select(*probes.columns, *totals)

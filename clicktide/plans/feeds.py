@@ -29,7 +29,7 @@ from clicktide.streaming.lateness import (
     count_windows_with_lateness,
     route_late_rows,
 )
-from clicktide.streaming.replay import Replay, finite_time, run_to_end, run_until_quiet
+from clicktide.streaming.replay import Replay, finite_time, run_to_end, run_until_settled
 from clicktide.streaming.steps import LATE
 from clicktide.streaming.timers import KeyContext, KeyedLogic, process_keyed, shards_for
 
@@ -307,5 +307,5 @@ def wall_clock_follow_ups(
         shards=shards_for(spark, read_table(spark, tables, "keyed_lines").count() * len(delays)),
     )
     job = append_to_files(fired, scratch_folder(spark, "follow-ups"))
-    run_until_quiet(job, max(delays))
+    run_until_settled(job)
     return job.read()

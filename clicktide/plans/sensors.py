@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import SECOND
+from clicktide.functions.times import NO_TIME, SECOND
 from clicktide.operators.alerts import rise_alerts
 from clicktide.operators.routing import having_values
 from clicktide.plans.inputs import in_utc_sql
@@ -60,7 +60,7 @@ def rising_temperature_alerts_stream(spark: SparkSession, tables: str) -> DataFr
     """
     feed = read_table(spark, tables, "sensor_readings")
     replay = Replay(feed)
-    readings, time = _usable(replay.stream(feed)), finite_time(spark)
+    readings, time = _usable(replay.stream(feed)), finite_time(spark, NO_TIME)
     target = scratch_folder(spark, "temperature-alerts")
     job = rise_alerts_live(readings, ["sensor_id"], HOLD, time, target, **READING_COLUMNS)
     replay.run(job, time=time)

@@ -29,6 +29,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many parts to cut work into where each part has a fixed cost, such as a file or a store.
+
+    One machine gains nothing from more parts than it has cores.
+    """
+    partitions = shuffle_partitions(spark)
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside the block and put the caller's own back afterwards."""

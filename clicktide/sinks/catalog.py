@@ -2,12 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+from clicktide.storage import SharedPath
+
 
 def declare_table(
     spark: SparkSession, name: str, columns: str, folder: str, file_format: str = "parquet"
 ) -> str:
     """Declare an external table over ``folder``, and return its name."""
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    location = SharedPath(spark, folder).path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {file_format} LOCATION '{location}'",
         args={"name": name},

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktide.operators.aggregates import latest_per_key
-from clicktide.session import shuffle_partitions
+from clicktide.session import task_count
 from clicktide.storage import OwnFolder, SharedPath
 
 _LAYOUT_FILE = "_layout.json"
@@ -33,11 +33,11 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, folder: str, keys: Sequence[str], buckets: int | None = None
     ):
-        """``buckets`` applies to a new table, and defaults to the number of shuffle partitions."""
+        """``buckets`` applies to a new table, and defaults to one per task."""
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
-        self._buckets = buckets or shuffle_partitions(spark)
+        self._buckets = buckets or task_count(spark)
         self._root = SharedPath(spark, folder)
         self._written: dict[int, OwnFolder] = {}
 

@@ -22,9 +22,10 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._files.makeQualified(given)
+        self.path = self._location.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.path}/{name}")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 from itertools import accumulate
 
@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from clicktide.functions.times import MICROSECOND, MILLISECOND, NO_TIME, SECOND
-from clicktide.session import is_local, shuffle_partitions
+from clicktide.functions.times import MICROSECOND, SECOND
+from clicktide.session import task_count
 from clicktide.sinks.files import write_lines
 from clicktide.storage import scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, catch_up
 
+ANY_DISORDER = timedelta(days=10_000 * 366)
+
 
 class LateRowsError(RuntimeError):
     """A replay lost rows to the watermark, so its result is incomplete."""
@@ -29,8 +31,11 @@ def restore_text_files(lines: DataFrame, column: str) -> str:
     return folder
 
 
-def finite_time(spark: SparkSession, delay: timedelta = NO_TIME) -> EventTime:
-    """Event time for an input that ``run_to_end`` will end."""
+def finite_time(spark: SparkSession, delay: timedelta = ANY_DISORDER) -> EventTime:
+    """Event time for an input that ``run_to_end`` will end.
+
+    The default suits a table that is streamed in place, whose stored order says nothing about time.
+    """
     return EventTime(delay, scratch_folder(spark, "end"))
 
 
@@ -42,30 +47,22 @@ def run_to_end(*jobs: StreamJob, time: EventTime | None = None) -> None:
         raise LateRowsError(f"{dropped} rows were dropped as late")
 
 
-def run_until_quiet(job: StreamJob, quiet: timedelta, every: timedelta = SECOND) -> None:
-    """Run a job on the wall clock until a batch starts more than ``quiet`` after the last input."""
-    query = _fitted(job).start(every)
-    last_input = None
+def run_until_settled(job: StreamJob, every: timedelta = SECOND) -> None:
+    """Run a job on the wall clock until its input is read and its state has drained."""
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    query = _fitted(replace(job, settings={**job.settings, **counting})).start(every)
     try:
         while not query.awaitTermination(1):
-            for progress in query.recentProgress:
-                started = datetime.fromisoformat(progress.timestamp)
-                if progress.numInputRows or last_input is None:
-                    ended = started + progress.batchDuration * MILLISECOND
-                    last_input = max(ended, last_input or ended)
-                elif started > last_input + quiet:
-                    return
+            progress = query.lastProgress
+            if progress and not any(state.numRowsTotal for state in progress.stateOperators):
+                return
     finally:
         query.stop()
 
 
 def _fitted(job: StreamJob) -> StreamJob:
-    """On one machine, keep no more state partitions than cores, as each commits in every batch."""
-    spark = job.spark
-    if not is_local(spark):
-        return job
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return replace(job, settings={"spark.sql.shuffle.partitions": str(partitions), **job.settings})
+    partitions = {"spark.sql.shuffle.partitions": str(task_count(job.spark))}
+    return replace(job, settings={**partitions, **job.settings})
 
 
 class Replay:

@@ -1,14 +1,15 @@
 """A caller's own keyed logic with state and timers, on event time or on the wall clock.
 
 Keys are hashed into shards, and Spark's state store holds one entry per shard. A call into Python
-then serves many keys, instead of paying for a DataFrame per key.
+then serves many keys, instead of paying for a DataFrame per key. The logic sees all times as naive
+datetimes in UTC.
 """
 
 import heapq
 import json
 import pickle
 from collections import namedtuple
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import count
@@ -21,58 +22,85 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from clicktide.functions.times import MICROSECOND
 from clicktide.operators.routing import having_values
+from clicktide.session import task_count
 from clicktide.streaming.event_time import EventTime
 
 ENTRIES_PER_SHARD = 10_000
+SHARDS_PER_TASK = 8
 
 _EPOCH = datetime(1970, 1, 1)
 # Epoch microseconds after Spark's first watermark and within the range of pandas timestamps.
 _EARLIEST_CLOCK, _LATEST_CLOCK = 1_000, 9 * 10**15
 
 
+def _to_micros(at: datetime | None) -> int | None:
+    return None if at is None else (at - _EPOCH) // MICROSECOND
+
+
+def _from_micros(at: int | None) -> datetime | None:
+    return None if at is None else _EPOCH + at * MICROSECOND
+
+
+class _Shard:
+    """The states and timers of many owners, an owner being a key followed by its split."""
+
+    def __init__(self, saved: bytes | None):
+        self.states, self.timers = pickle.loads(saved) if saved else ({}, set())
+        self.emitted: list[tuple] = []
+        self._added: list[tuple] = []
+
+    def add_timer(self, timer: tuple[int, tuple]) -> None:
+        self.timers.add(timer)
+        self._added.append(timer)
+
+    def take_due(self, clock: int) -> Iterator[tuple[int, tuple]]:
+        """Remove and yield due timers in time order, including any that are set meanwhile."""
+        queue, tickets, self._added = [], count(), list(self.timers)
+        while True:
+            for due, owner in self._added:
+                if due <= clock:
+                    heapq.heappush(queue, (due, next(tickets), owner))
+            self._added.clear()
+            if not queue:
+                return
+            due, _, owner = heapq.heappop(queue)
+            if (due, owner) in self.timers:
+                self.timers.remove((due, owner))
+                yield due, owner
+
+    def saved(self) -> bytes | None:
+        states = {owner: state for owner, state in self.states.items() if state}
+        return pickle.dumps((states, self.timers)) if states or self.timers else None
+
+
 class KeyContext:
-    """What the logic can do for the ``key`` in hand. Times are naive datetimes in UTC."""
+    """What the logic can do for the key in hand."""
 
-    def __init__(self, states: dict, timers: set):
-        self._states, self._timers = states, timers
-        self._tickets = count()
-        self._queue = [(due, next(self._tickets), scope) for due, scope in timers]
-        heapq.heapify(self._queue)
-        self._scope: tuple = ()
-        self._emitted: list[tuple] = []
+    def __init__(self, shard: _Shard, owner: tuple):
+        self._shard, self._owner = shard, owner
 
     @property
     def key(self) -> tuple:
-        return self._scope[1:]
+        return self._owner[:-1]
 
     @property
     def state(self) -> dict:
         """The key's own dict of picklable values. It is kept for as long as it is not empty."""
-        return self._states.setdefault(self._scope, {})
+        return self._shard.states.setdefault(self._owner, {})
 
     def now(self) -> datetime:
         """The wall-clock time."""
         return datetime.now(UTC).replace(tzinfo=None)
 
     def emit(self, *values) -> None:
-        self._emitted.append(values)
+        self._shard.emitted.append(values)
 
     def set_timer(self, at: datetime) -> None:
         """Have ``on_timer`` called at ``at``. Timers equal in key and time are one timer."""
-        due = (at - _EPOCH) // MICROSECOND
-        if (due, self._scope) not in self._timers:
-            self._timers.add((due, self._scope))
-            heapq.heappush(self._queue, (due, next(self._tickets), self._scope))
+        self._shard.add_timer((_to_micros(at), self._owner))
 
     def cancel_timer(self, at: datetime) -> None:
-        self._timers.discard(((at - _EPOCH) // MICROSECOND, self._scope))
-
-    def _fire_until(self, clock: int, on_timer: Callable[[datetime, "KeyContext"], None]) -> None:
-        while self._queue and self._queue[0][0] <= clock:
-            due, _, self._scope = heapq.heappop(self._queue)
-            if (due, self._scope) in self._timers:
-                self._timers.remove((due, self._scope))
-                on_timer(_EPOCH + due * MICROSECOND, self)
+        self._shard.timers.discard((_to_micros(at), self._owner))
 
 
 @dataclass(frozen=True)
@@ -90,7 +118,7 @@ class KeyedLogic:
 
 def shards_for(spark: SparkSession, entries: int) -> int:
     """Enough shards to keep all tasks busy and to hold so many timers and states at a time."""
-    return max(8 * spark.sparkContext.defaultParallelism, entries // ENTRIES_PER_SHARD)
+    return max(SHARDS_PER_TASK * task_count(spark), entries // ENTRIES_PER_SHARD)
 
 
 def process_keyed(
@@ -105,81 +133,92 @@ def process_keyed(
 ) -> DataFrame:
     """Run ``logic`` per key. Timers follow the watermark of ``ts``, or without ``time`` the clock.
 
-    ``split_by`` spreads a hot key: rows that differ in this integer get separate state and timers,
+    ``split_by`` spreads a hot key: rows that differ in this value get separate state and timers,
     so choose one that the logic never has to look across. ``shards`` must stay the same for the
     life of a checkpoint, and be large enough for a shard's state to fit in memory.
     """
     schema = StructType.fromDDL(logic.schema)
-    row_times, result_times = _time_positions(stream.schema), _time_positions(schema)
-    names = stream.columns
-    key_positions = [names.index(key) for key in keys]
-    on_event_time = time is not None
-
-    def run_shard(_: tuple, frames: Iterator[pd.DataFrame], shard: GroupState):
-        states, timers = pickle.loads(shard.get[0]) if shard.exists else ({}, set())
-        context = KeyContext(states, timers)
-        make_row = namedtuple("Row", names, rename=True)._make
-        for frame in frames:
-            for split, text in zip(frame["_split"].tolist(), frame["_row"].tolist()):
-                values = list(json.loads(text).values())
-                for i in row_times:
-                    values[i] = None if values[i] is None else _EPOCH + values[i] * MICROSECOND
-                context._scope = (split, *(values[i] for i in key_positions))
-                logic.on_row(make_row(values), context)
-
-        if on_event_time:
-            clock_ms = shard.getCurrentWatermarkMs()
-        else:
-            clock_ms = shard.getCurrentProcessingTimeMs()
-        if clock_ms:
-            context._fire_until(clock_ms * 1000, logic.on_timer)
-
-        states = {scope: state for scope, state in states.items() if state}
-        if states or timers:
-            shard.update((pickle.dumps((states, timers)),))
-        else:
-            shard.remove()
-        if timers:
-            next_ms = -(-min(due for due, _ in timers) // 1000)
-            if on_event_time:
-                # Spark wakes a shard once the watermark is strictly past its timeout.
-                shard.setTimeoutTimestamp(max(next_ms - 1, 1))
-            else:
-                shard.setTimeoutDuration(next_ms - clock_ms)
-        if context._emitted:
-            yield _as_frame(context._emitted, schema.names, result_times)
-
+    split = F.lit(0) if split_by is None else split_by
     # Rows cross as JSON and times as integers, as pandas would blur large integers beside nulls.
-    plain = (F.unix_micros(c).alias(c) if i in row_times else c for i, c in enumerate(names))
-    split = F.coalesce(F.lit(0) if split_by is None else split_by, F.lit(0)).cast("long")
+    plain = (F.unix_micros(f.name).alias(f.name) if _is_time(f) else f.name for f in stream.schema)
     columns = [
-        F.pmod(F.xxhash64(*keys, split), F.lit(shards)).alias("_shard"),
-        split.alias("_split"),
-        F.to_json(F.struct(*plain), {"ignoreNullFields": "false"}).alias("_row"),
+        F.pmod(F.xxhash64(*keys, split), F.lit(shards)).alias("shard"),
+        F.to_json(F.struct(*plain, split), {"ignoreNullFields": "false"}).alias("row"),
     ]
-    if on_event_time:
-        clock = F.least(F.greatest(F.unix_micros(ts), F.lit(_EARLIEST_CLOCK)), F.lit(_LATEST_CLOCK))
-        rows = having_values(stream, ts).select(*columns, F.timestamp_micros(clock).alias("_clock"))
-        rows, timeout = time.watermarked(rows, "_clock"), GroupStateTimeout.EventTimeTimeout
-    else:
+    if time is None:
         rows, timeout = stream.select(*columns), GroupStateTimeout.ProcessingTimeTimeout
-    plain_schema = StructType(
-        [StructField(f.name, LongType()) if i in result_times else f for i, f in enumerate(schema)]
-    )
-    results = rows.groupBy("_shard").applyInPandasWithState(
-        run_shard, plain_schema, "shard binary", "append", timeout
-    )
-    return results.withColumns(
-        {schema.names[i]: F.timestamp_micros(schema.names[i]) for i in result_times}
+    else:
+        clock = F.least(F.greatest(F.unix_micros(ts), F.lit(_EARLIEST_CLOCK)), F.lit(_LATEST_CLOCK))
+        timed = having_values(stream, ts).select(*columns, F.timestamp_micros(clock).alias("clock"))
+        rows, timeout = time.watermarked(timed, "clock"), GroupStateTimeout.EventTimeTimeout
+
+    task = _ShardTask(logic, keys, stream.schema, schema, on_event_time=time is not None)
+    as_sent = StructType([StructField(f.name, LongType()) if _is_time(f) else f for f in schema])
+    results = rows.groupBy("shard").applyInPandasWithState(
+        lambda _, frames, state: task.run(frames, state), as_sent, "saved binary", "append", timeout
     )
+    return results.withColumns({f.name: F.timestamp_micros(f.name) for f in schema if _is_time(f)})
 
 
-def _time_positions(schema: StructType) -> list[int]:
-    return [i for i, field in enumerate(schema) if isinstance(field.dataType, TimestampType)]
+def _is_time(field: StructField) -> bool:
+    return isinstance(field.dataType, TimestampType)
 
 
-def _as_frame(rows: list[tuple], names: Sequence[str], times: Sequence[int]) -> pd.DataFrame:
-    columns = list(zip(*rows, strict=True))
-    for i in times:
-        columns[i] = [None if at is None else (at - _EPOCH) // MICROSECOND for at in columns[i]]
-    return pd.DataFrame(dict(zip(names, columns, strict=True)), dtype=object)
+@dataclass(frozen=True)
+class _ShardTask:
+    """What happens to one shard in one micro-batch."""
+
+    logic: KeyedLogic
+    keys: Sequence[str]
+    row_schema: StructType
+    result_schema: StructType
+    on_event_time: bool
+
+    def run(self, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        shard = _Shard(state.get[0] if state.exists else None)
+        for row, owner in self._rows(frames):
+            self.logic.on_row(row, KeyContext(shard, owner))
+            if len(shard.emitted) >= ENTRIES_PER_SHARD:
+                yield self._take_results(shard)
+
+        if self.on_event_time:
+            clock_ms = state.getCurrentWatermarkMs()
+        else:
+            clock_ms = state.getCurrentProcessingTimeMs()
+        if clock_ms:
+            for due, owner in shard.take_due(clock_ms * 1000):
+                self.logic.on_timer(_from_micros(due), KeyContext(shard, owner))
+
+        self._save(shard, state, clock_ms)
+        if shard.emitted:
+            yield self._take_results(shard)
+
+    def _rows(self, frames: Iterable[pd.DataFrame]) -> Iterator[tuple[tuple, tuple]]:
+        make_row = namedtuple("Row", self.row_schema.names, rename=True)._make
+        times = [i for i, field in enumerate(self.row_schema) if _is_time(field)]
+        owner = [*map(self.row_schema.names.index, self.keys), -1]
+        for frame in frames:
+            for fields in json.loads(f"[{','.join(frame['row'])}]"):
+                values = list(fields.values())
+                for i in times:
+                    values[i] = _from_micros(values[i])
+                yield make_row(values[:-1]), tuple(values[i] for i in owner)
+
+    def _take_results(self, shard: _Shard) -> pd.DataFrame:
+        columns = zip(self.result_schema, zip(*shard.emitted, strict=True), strict=True)
+        plain = {f.name: [*map(_to_micros, c)] if _is_time(f) else c for f, c in columns}
+        shard.emitted.clear()
+        return pd.DataFrame(plain, dtype=object)
+
+    def _save(self, shard: _Shard, state: GroupState, clock_ms: int) -> None:
+        if saved := shard.saved():
+            state.update((saved,))
+        else:
+            state.remove()
+        if shard.timers:
+            next_ms = -(-min(due for due, _ in shard.timers) // 1000)
+            if self.on_event_time:
+                # Spark wakes a shard once the watermark is strictly past its timeout.
+                state.setTimeoutTimestamp(max(next_ms - 1, 1))
+            else:
+                state.setTimeoutDuration(next_ms - clock_ms)

@@ -41,6 +41,22 @@ def test_running_folds_carry_across_cuts(spark, keys, inclusive, descending):
     assert_rows(running.rows.select("id", "added", "low", "high"), expected)
 
 
+@pytest.mark.parametrize(
+    "order",
+    [
+        "id / 7",
+        "cast(id / 1000 AS decimal(9, 3))",
+        "date_from_unix_date(int(id))",
+        "timestampadd(MICROSECOND, id, timestamp_ntz '2024-03-10 02:30:00')",
+        "struct(timestamp_micros(id))",
+    ],
+)
+def test_cuts_are_exact_for_other_types_of_order(spark, order):
+    rows = spark.range(2000).withColumn("place", F.expr(order))
+    found = OrderedRows.of(rows, [], ["place"]).with_neighbours(F.col("id"), back=-1, ahead=1).rows
+    assert found.where("back = id - 1 AND ahead = id + 1").count() == 1998
+
+
 def test_a_hot_key_is_spread_even_when_its_times_tie(spark):
     rows = spark.range(90_000).withColumns(
         {"key": F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")), "ts": F.lit(0)}

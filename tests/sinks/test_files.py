@@ -41,7 +41,7 @@ def test_a_declared_table_may_lie_in_a_folder_with_a_quote(spark, tmp_path):
 
 def test_only_committed_batches_are_visible_and_each_once(spark, target):
     def veto(staged):
-        assert list(Path(staged).glob("part-*"))
+        assert_rows(spark.read.text(f"{staged}/part-*"), [("a",)])
         raise InterruptedError
 
     output, lines = BatchFolder(spark, target, "text"), frame(spark, "line string", [("a",)])

@@ -1,6 +1,6 @@
 import pytest
 
-from clicktide.functions.times import SECOND
+from clicktide.functions.times import NO_TIME, SECOND
 from clicktide.operators.history_joins import find_hot_keys
 from clicktide.operators.windows import Windows
 from clicktide.streaming.jobs import append_to_files
@@ -53,7 +53,7 @@ def test_history_join_keeps_its_first_hot_keys_across_a_restart(spark, sides, ta
 
 
 def test_window_join(spark, sides, target):
-    time, windows = finite_time(spark), Windows.tumbling(5 * SECOND)
+    time, windows = finite_time(spark, NO_TIME), Windows.tumbling(5 * SECOND)
     streams = (side.stream for side in sides)
     pairs = join_in_windows(*streams, ["key"], "left_ts", "right_ts", windows, time)
     job = append_to_files(pairs, target)
@@ -68,7 +68,7 @@ def _outer_join(sides, time, target):
 
 
 def test_outer_interval_join(spark, sides, target):
-    time = finite_time(spark)
+    time = finite_time(spark, NO_TIME)
     job = _outer_join(sides, time, target)
     _feed_halves(sides, job, time)
     assert_rows(ids(job.read()), joined(LEFT_ROWS, RIGHT_ROWS, in_range, "full"))
@@ -76,7 +76,7 @@ def test_outer_interval_join(spark, sides, target):
 
 def test_a_lone_row_waits_for_the_slower_feed(spark, sides, target):
     left, right = sides
-    job = _outer_join(sides, finite_time(spark), target)
+    job = _outer_join(sides, finite_time(spark, NO_TIME), target)
     left.deliver([("a", 1, 10_000), ("b", 2, 90_000)])
     right.deliver([("c", 3, 12_000)])
     with running(job) as query:

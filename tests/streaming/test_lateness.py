@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import MILLISECOND, SECOND
+from clicktide.functions.times import MILLISECOND, NO_TIME, SECOND
 from clicktide.operators.routing import split_rows
 from clicktide.operators.windows import Windows
 from clicktide.streaming.lateness import (
@@ -30,7 +30,7 @@ def feed(rows):
 
 
 def test_routing_looks_across_batches(spark, rows, feed, target):
-    job = route_late_rows(feed, finite_time(spark), target)
+    job = route_late_rows(feed, finite_time(spark, NO_TIME), target)
     rows.feed(job, [("a", 1, 1000), ("b", 2, 2000), ("broken", 3, None)])
     rows.feed(job, [])
     rows.feed(job, [("c", 4, 1500), ("d", 5, 1999)])

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import SECOND
+from clicktide.functions.times import NO_TIME, SECOND
 from clicktide.streaming.jobs import append_to_files
 from clicktide.streaming.replay import finite_time
 from clicktide.streaming.timers import KeyedLogic, process_keyed
@@ -37,7 +37,7 @@ def test_state_survives_restarts_and_timers_can_be_cancelled(spark, inbox, targe
             context.emit(row_id, due)
         context.state.clear()
 
-    rows, time = inbox("key string, id long, ts timestamp"), finite_time(spark)
+    rows, time = inbox("key string, id long, ts timestamp"), finite_time(spark, NO_TIME)
     logic = KeyedLogic(postpone, report, "id long, quiet_at timestamp")
     job = append_to_files(process_keyed(rows.stream, ["key"], logic, time, shards=1), target)
     rows.feed(job, [("a", 2**63 - 1, 1000), ("b", None, 1000)])

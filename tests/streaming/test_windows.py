@@ -1,6 +1,6 @@
 import pytest
 
-from clicktide.functions.times import SECOND
+from clicktide.functions.times import NO_TIME, SECOND
 from clicktide.operators.aggregates import count_by, word_counts
 from clicktide.operators.windows import Windows
 from clicktide.streaming.jobs import append_to_files, emit_updates
@@ -33,7 +33,7 @@ def test_a_window_is_emitted_once_when_it_closes_and_copies_count_once(spark, in
 
 
 def test_a_replay_fails_rather_than_lose_rows(spark, inbox, target):
-    rows, time = inbox("ts timestamp"), finite_time(spark)
+    rows, time = inbox("ts timestamp"), finite_time(spark, NO_TIME)
     job = append_to_files(closed_window_counts(rows.stream, [], FIVE_SECONDS, time), target)
     rows.feed(job, [(60_000,)])
     with pytest.raises(LateRowsError):
