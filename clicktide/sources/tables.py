@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktide.storage import SharedPath
+
 _TIMES = "ts timestamp, arrival_ts timestamp"
 
 SCHEMAS = {
@@ -30,5 +32,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as a stream, in place. What it holds at the start forms the first batch."""
+    if not SharedPath(spark, f"{folder}/{name}.parquet").exists():
+        raise FileNotFoundError(f"{folder}/{name}.parquet")
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
