@@ -2,18 +2,22 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from clicktide.functions.times import MINUTE, SECOND
 from clicktide.operators.windows import Windows
-from clicktide.plans.catalog import jobs
+from clicktide.plans.catalog import jobs, live_jobs
 from clicktide.plans.leaderboards import PLACES, rank_arriving_files, rank_log_files
 from clicktide.plans.words import count_words_in_files
 from clicktide.session import build_session
+from clicktide.sources.tables import SCHEMAS, stream_table
+from clicktide.sources.topics import keyless_messages, open_topic
 from clicktide.streaming.event_time import EventTime
-from clicktide.streaming.jobs import catch_up
+from clicktide.streaming.jobs import StreamJob, catch_up
+
+_TOPIC_HELP = "kafka://<servers>/<name>, or a folder of records"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -25,7 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clicktide", description="Event analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(command=run)
         return added
@@ -36,27 +40,42 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from the list command")
     run.add_argument("tables", help="the folder of archived feeds")
 
+    live = command("live", _live)
+    live.add_argument("job", choices=live_jobs(), metavar="job", help="a live job from the list")
+    live.add_argument("tables", help="the folder in whose <feed>.parquet folders files arrive")
+    live.add_argument("target", help="the folder for the job's outputs and progress")
+    live.add_argument("--topic", help=f"for jobs on a topic: {_TOPIC_HELP}")
+    live.add_argument("--start", choices=["latest", "earliest"], default="latest")
+
+    publish = command("publish", _publish)
+    publish.add_argument("input", help="a folder of text files")
+    publish.add_argument("topic", help=_TOPIC_HELP)
+
     words = command("word-count", _word_count)
     words.add_argument("input", help="a folder of text files")
-    for printing in (run, words):
-        printing.add_argument("--output", help="a new Parquet folder; by default rows are printed")
 
-    batch, live = command("hot-products", _hot_products), command("watch-products", _watch_products)
-    for ranking in (batch, live):
+    rank, watch = command("hot-products", _hot_products), command("watch-products", _watch_products)
+    for ranking in (rank, watch):
         ranking.add_argument("input", help="a folder of behaviour log files")
         ranking.add_argument("output", help="the folder for the ranking and the quarantine")
         ranking.add_argument("--size-minutes", type=float, default=60)
         ranking.add_argument("--slide-minutes", type=float, default=5)
         ranking.add_argument("--places", type=int, default=PLACES)
-    live.add_argument("--delay-seconds", type=float, default=5, help="the disorder to tolerate")
-    live.add_argument("--every-seconds", type=float, help="keep running, with a batch this often")
+    for printing in (run, words):
+        printing.add_argument("--output", help="a new Parquet folder; by default rows are printed")
+    for stream in (live, watch):
+        stream.add_argument("--delay-seconds", type=float, default=5, help="tolerated disorder")
+        stream.add_argument(
+            "--every-seconds", type=float, help="keep running; by default stop when caught up"
+        )
     return parser
 
 
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in jobs().items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    for command, found in (("run", jobs()), ("live", live_jobs())):
+        for name, job in found.items():
+            print(f"{command} {name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -64,6 +83,28 @@ def _run(options: argparse.Namespace) -> None:
     _deliver(jobs()[options.job](build_session(), options.tables), options.output)
 
 
+def _live(options: argparse.Namespace) -> None:
+    """Run a ready-made stream job on arriving rows, going on from its last run."""
+    spark, build = build_session(), live_jobs()[options.job]
+    offered = {
+        "tables": options.tables,
+        "target": options.target,
+        "time": EventTime(options.delay_seconds * SECOND),
+        "topic": open_topic(spark, options.topic or f"{options.tables}/behavior_topic.parquet"),
+        "start": options.start,
+    }
+    wanted = inspect.signature(build).parameters
+    streams = {name: stream_table(spark, options.tables, name) for name in wanted & SCHEMAS.keys()}
+    built = build(**streams, **{name: offered[name] for name in wanted & offered.keys()})
+    _follow(built if isinstance(built, tuple) else [built], options.every_seconds)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Publish every line of some text files to a topic."""
+    spark = build_session()
+    open_topic(spark, options.topic).publish(keyless_messages(spark.read.text(options.input)))
+
+
 def _word_count(options: argparse.Namespace) -> None:
     """Count the words in text files."""
     _deliver(count_words_in_files(build_session(), options.input), options.output)
@@ -81,15 +122,10 @@ def _hot_products(options: argparse.Namespace) -> None:
 def _watch_products(options: argparse.Namespace) -> None:
     """Rank the windows that newly arrived log files close, going on from the last run."""
     spark, time = build_session(), EventTime(options.delay_seconds * SECOND)
-    live = rank_arriving_files(
+    built = rank_arriving_files(
         spark, options.input, time, options.output, _windows(options), options.places
     )
-    if options.every_seconds is None:
-        catch_up(*live)
-        return
-    for job in live:
-        job.start(options.every_seconds * SECOND)
-    spark.streams.awaitAnyTermination()
+    _follow(built, options.every_seconds)
 
 
 def _windows(options: argparse.Namespace) -> Windows:
@@ -101,3 +137,13 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.write.parquet(output)
     else:
         result.show(truncate=False)
+
+
+def _follow(built: Sequence[StreamJob], every_seconds: float | None) -> None:
+    if every_seconds is None:
+        if dropped := catch_up(*built):
+            print(f"{dropped} rows came too late and were dropped")
+        return
+    for job in built:
+        job.start(every_seconds * SECOND)
+    built[0].spark.streams.awaitAnyTermination()

@@ -1,6 +1,9 @@
-"""The shop's ready-made jobs, each a function of ``(spark, tables)`` that returns its result.
+"""The shop's ready-made jobs.
 
-``tables`` is a folder of archived feeds, see ``sources.tables``. A stream job is replayed over the
-archive and returns what it committed. Where SQL can state a result, the constant ``<NAME>_SQL``
-beside the job states it for DuckDB, and the tests hold the job to it.
+A function of ``(spark, tables)`` returns its result over a folder of archived feeds, see
+``sources.tables``. Where SQL can state that result, the constant ``<NAME>_SQL`` beside the function
+states it for DuckDB, and the tests hold the function to it.
+
+A function named ``<name>_live`` builds a stream job on arriving rows. Its stream parameters are
+named after the feeds they take. The archive functions get stream results by replaying these jobs.
 """

@@ -17,9 +17,9 @@ from clicktide.operators.statistics import (
 )
 from clicktide.plans.inputs import in_utc_sql
 from clicktide.sources.tables import read_table, stream_table
-from clicktide.storage import scratch_folder
-from clicktide.streaming.jobs import emit_updates
-from clicktide.streaming.replay import Replay, finite_time, run_to_end
+from clicktide.streaming.event_time import EventTime
+from clicktide.streaming.jobs import StreamJob, emit_updates
+from clicktide.streaming.replay import backfilled, replayed
 from clicktide.streaming.running import running_summaries_live
 from clicktide.streaming.sequences import throttled_summaries_live
 
@@ -90,16 +90,18 @@ RUNNING_STATS_SQL = f"""
     WINDOW w AS (ORDER BY arrival_ts, value_id)"""
 
 
+def running_key_stats_live(keyed_values: DataFrame, target: str) -> StreamJob:
+    """Emit every amount's id with the statistics of its key so far."""
+    summaries = as_summaries(having_values(keyed_values, "item_key"), "amount")
+    return running_summaries_live(summaries, ["item_key"], ARRIVAL, target)
+
+
 def running_key_stats_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each key's minimum, maximum, sum, count and average, live after every row.
 
     There is one result per input row, not per micro-batch, and the totals survive a restart.
     """
-    feed = read_table(spark, tables, "keyed_values").drop("ts")
-    replay = Replay(feed)
-    summaries = as_summaries(having_values(replay.stream(feed), "item_key"), "amount")
-    job = running_summaries_live(summaries, ["item_key"], ARRIVAL, scratch_folder(spark, "stats"))
-    replay.run(job)
+    job = replayed(running_key_stats_live, read_table(spark, tables, "keyed_values").drop("ts"))
     return job.read().select("value_id", "item_key", *SUMMARY, "avg_amount")
 
 
@@ -121,18 +123,19 @@ def throttled_stats(spark: SparkSession, tables: str) -> DataFrame:
 THROTTLED_STATS_SQL = f"""SELECT * EXCLUDE (k) FROM ({_throttled_sql("'all'", "arrival_ts", 10)})"""
 
 
+def throttled_key_totals_live(keyed_values: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Report each active key's totals, at most once in five seconds of event time."""
+    summaries = as_summaries(having_values(keyed_values, "item_key"), "amount")
+    return throttled_summaries_live(summaries, ["item_key"], KEY_REPORT_PERIOD, time, target)
+
+
 def throttled_key_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Each key's total, live, five seconds of event time after its first row not yet reported.
 
     A busy key thus reports at most every five seconds, and a silent one not at all. A key's last
     report holds its full total.
     """
-    rows = having_values(stream_table(spark, tables, "keyed_values"), "item_key")
-    time, target = finite_time(spark), scratch_folder(spark, "key-totals")
-    job = throttled_summaries_live(
-        as_summaries(rows, "amount"), ["item_key"], KEY_REPORT_PERIOD, time, target
-    )
-    run_to_end(job, time=time)
+    job = backfilled(throttled_key_totals_live, stream_table(spark, tables, "keyed_values"))
     return job.read().select("item_key", "fired_at", "total")
 
 
@@ -156,6 +159,12 @@ SKEWED_KEY_TOTALS_SQL = f"""
     WHERE item_key IS NOT NULL GROUP BY item_key"""
 
 
+def even_odd_totals_live(keyed_values: DataFrame, target: str) -> StreamJob:
+    """Emit the totals of even and of odd amounts whenever they change."""
+    summaries = as_summaries(_with_remainder(keyed_values, "parity", 2), "amount")
+    return emit_updates(merge_summaries(summaries, ["parity"]), ["parity"], target)
+
+
 def even_odd_totals(spark: SparkSession, tables: str) -> DataFrame:
     """The sum, extremes and count of even and of odd amounts, kept current on the stream.
 
@@ -163,12 +172,8 @@ def even_odd_totals(spark: SparkSession, tables: str) -> DataFrame:
     Negative odd amounts are odd.
     """
     feed = read_table(spark, tables, "keyed_values").select("amount", "arrival_ts")
-    replay = Replay(feed)
-    summaries = as_summaries(_with_remainder(replay.stream(feed), "parity", 2), "amount")
-    totals = merge_summaries(summaries, ["parity"])
-    job = emit_updates(totals, ["parity"], scratch_folder(spark, "parity-totals"))
-    replay.run(job)
-    return job.read().select("parity", "total", "min_amount", "max_amount", "cnt")
+    totals = replayed(even_odd_totals_live, feed).read()
+    return totals.select("parity", "total", "min_amount", "max_amount", "cnt")
 
 
 EVEN_ODD_TOTALS_SQL = f"""

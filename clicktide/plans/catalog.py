@@ -12,22 +12,34 @@ from clicktide import plans
 Job = Callable[[SparkSession, str], DataFrame]
 
 
-def jobs() -> dict[str, Job]:
-    """Every public function in ``plans`` from ``(spark, tables)`` to a DataFrame."""
+def _public_functions() -> dict[str, Callable]:
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__):
-        if entry.name in ("catalog", "inputs"):
-            continue
-        module = importlib.import_module(f"{plans.__name__}.{entry.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
-            takes_tables = list(signature.parameters)[:2] == ["spark", "tables"]
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and takes_tables and signature.return_annotation is DataFrame:
-                found[name] = function
+        if entry.name not in ("catalog", "inputs"):
+            module = importlib.import_module(f"{plans.__name__}.{entry.name}")
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == module.__name__ and not name.startswith("_"):
+                    found[name] = function
     return dict(sorted(found.items()))
 
 
+def jobs() -> dict[str, Job]:
+    """The functions from ``(spark, tables)`` to a result."""
+
+    def reads_archive(function: Callable) -> bool:
+        signature = inspect.signature(function)
+        takes_tables = list(signature.parameters)[:2] == ["spark", "tables"]
+        return takes_tables and signature.return_annotation is DataFrame
+
+    return {name: job for name, job in _public_functions().items() if reads_archive(job)}
+
+
+def live_jobs() -> dict[str, Callable]:
+    """The functions that build a stream job, or a tuple of jobs that run side by side."""
+    functions = _public_functions().items()
+    return {name.removesuffix("_live"): f for name, f in functions if name.endswith("_live")}
+
+
 def stated_result(job: Job) -> str | None:
     """The DuckDB SQL that states a job's result, if SQL can."""
     constant = f"{job.__name__.upper().removesuffix('_SQL')}_SQL"

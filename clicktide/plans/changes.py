@@ -8,7 +8,8 @@ from clicktide.sinks.files import write_table
 from clicktide.sources.change_feed import decode_changes
 from clicktide.sources.tables import read_table
 from clicktide.storage import scratch_folder
-from clicktide.streaming.replay import Replay
+from clicktide.streaming.jobs import StreamJob
+from clicktide.streaming.replay import replayed
 from clicktide.streaming.tables import count_mirrored_rows, mirror_table
 
 # The captured table's columns besides its primary key.
@@ -73,6 +74,11 @@ CHANGE_FEED_CHANGELOG_SQL = f"""
                 QUALIFY message_id = max(message_id) OVER (PARTITION BY row_id, log_pos)))"""
 
 
+def saved_visits_live(visit_changes: DataFrame, target: str) -> StreamJob:
+    """Keep a copy of the captured table current."""
+    return mirror_table(visit_changes, VISIT_FIELDS, target)
+
+
 def change_feed_current_table(
     spark: SparkSession, tables: str, target: str | None = None
 ) -> DataFrame:
@@ -82,11 +88,7 @@ def change_feed_current_table(
     so changes may be lost, repeated or out of order.
     """
     messages = read_table(spark, tables, "visit_changes")
-    replay = Replay(messages)
-    target = target or scratch_folder(spark, "mirror")
-    job = mirror_table(replay.stream(messages), VISIT_FIELDS, target)
-    replay.run(job)
-    return job.read()
+    return replayed(saved_visits_live, messages, target=target).read()
 
 
 CHANGE_FEED_CURRENT_TABLE_SQL = f"""
@@ -96,6 +98,11 @@ CHANGE_FEED_CURRENT_TABLE_SQL = f"""
         AND op <> 'd'"""
 
 
+def saved_visit_counts_live(visit_changes: DataFrame, target: str) -> StreamJob:
+    """Keep the number of each user's rows in the captured table current."""
+    return count_mirrored_rows(visit_changes, VISIT_FIELDS, ["username"], target)
+
+
 def change_feed_user_counts(
     spark: SparkSession, tables: str, target: str | None = None
 ) -> DataFrame:
@@ -105,11 +112,7 @@ def change_feed_user_counts(
     are counted together.
     """
     messages = read_table(spark, tables, "visit_changes")
-    replay = Replay(messages)
-    target = target or scratch_folder(spark, "user-counts")
-    job = count_mirrored_rows(replay.stream(messages), VISIT_FIELDS, ["username"], target)
-    replay.run(job)
-    return job.read()
+    return replayed(saved_visit_counts_live, messages, target=target).read()
 
 
 CHANGE_FEED_USER_COUNTS_SQL = f"""

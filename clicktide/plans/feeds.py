@@ -1,7 +1,8 @@
 """Watermarks, late rows and timers on two disordered feeds of ``key seconds`` lines."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,15 @@ from clicktide.streaming.lateness import (
     count_windows_with_lateness,
     route_late_rows,
 )
-from clicktide.streaming.replay import Replay, finite_time, run_to_end, run_until_settled
+from clicktide.streaming.replay import backfilled, replayed_in_time, run_until_settled
 from clicktide.streaming.steps import LATE
-from clicktide.streaming.timers import KeyContext, KeyedLogic, process_keyed, shards_for
+from clicktide.streaming.timers import (
+    DEFAULT_SHARDS,
+    KeyContext,
+    KeyedLogic,
+    process_keyed,
+    shards_for,
+)
 
 ARRIVAL = ("arrival_ts", "line_id")
 FEEDS = ("east", "west")
@@ -53,19 +60,8 @@ KEYED_EVENTS_SQL = f"""(
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
 
 
-def _replayed(
-    spark: SparkSession,
-    tables: str,
-    time: EventTime,
-    build: Callable[[OrderedFeed, str], StreamJob],
-) -> StreamJob:
-    """Build a job on the archived lines and a new target, and run it to the end of its input."""
-    lines = read_table(spark, tables, "keyed_lines")
-    replay = Replay(lines)
-    feed = OrderedFeed(replay.stream(lines), ARRIVAL, parse_keyed_lines)
-    job = build(feed, scratch_folder(spark, "feeds"))
-    replay.run(job, time=time)
-    return job
+def _in_arrival_order(keyed_lines: DataFrame) -> OrderedFeed:
+    return OrderedFeed(keyed_lines, ARRIVAL, parse_keyed_lines)
 
 
 def watermark_progress(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,14 +129,19 @@ LATENESS_BY_TOLERANCE_SQL = f"""
     GROUP BY ALL"""
 
 
+def late_row_routing_live(keyed_lines: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Route lines to the main, the late and the quarantine output."""
+    return route_late_rows(_in_arrival_order(keyed_lines), time, target)
+
+
 def late_row_routing(spark: SparkSession, tables: str) -> DataFrame:
     """Lines older than the watermark in a side output, and all others in the main output.
 
     No disorder is tolerated, so consumers of the main output can rely on time never going back.
     Both outputs are returned, told apart by ``status``.
     """
-    time = finite_time(spark, NO_TIME)
-    job = _replayed(spark, tables, time, lambda feed, target: route_late_rows(feed, time, target))
+    lines = read_table(spark, tables, "keyed_lines")
+    job = replayed_in_time(late_row_routing_live, lines, delay=NO_TIME)
     on_time = job.read().withColumn("status", F.lit("on_time"))
     late = job.read(LATE).withColumn("status", F.lit("late"))
     return on_time.unionByName(late).select("line_id", "item_key", "ts", "watermark", "status")
@@ -152,13 +153,12 @@ LATE_ROW_ROUTING_SQL = f"""
     FROM {KEYED_EVENTS_SQL}"""
 
 
-def _count_windows(spark: SparkSession, tables: str, grace: timedelta) -> StreamJob:
-    time = finite_time(spark, DISORDER)
-
-    def build(feed: OrderedFeed, target: str) -> StreamJob:
-        return count_windows_with_lateness(feed, ["item_key"], FIVE_SECONDS, grace, time, target)
-
-    return _replayed(spark, tables, time, build)
+def line_counts_live(
+    keyed_lines: DataFrame, time: EventTime, target: str, grace: timedelta = GRACE
+) -> StreamJob:
+    """Count lines per key and five seconds, correct counts for a while, then divert late lines."""
+    feed = _in_arrival_order(keyed_lines)
+    return count_windows_with_lateness(feed, ["item_key"], FIVE_SECONDS, grace, time, target)
 
 
 def window_counts_divert_late(spark: SparkSession, tables: str) -> DataFrame:
@@ -167,7 +167,8 @@ def window_counts_divert_late(spark: SparkSession, tables: str) -> DataFrame:
     A window closes five seconds after its end and is emitted once. Later lines go to a side output,
     so ``late_cnt`` shows what each count missed.
     """
-    job = _count_windows(spark, tables, grace=NO_TIME)
+    lines = read_table(spark, tables, "keyed_lines")
+    job = replayed_in_time(partial(line_counts_live, grace=NO_TIME), lines, delay=DISORDER)
     diverted = window_counts(job.read(LATE), ["item_key"], FIVE_SECONDS)
     return (
         job.read()
@@ -192,7 +193,8 @@ def allowed_lateness_updates(spark: SparkSession, tables: str) -> DataFrame:
     after its end; a line that misses that by under five more seconds raises it by one, and anything
     later is diverted.
     """
-    return _count_windows(spark, tables, GRACE).read()
+    lines = read_table(spark, tables, "keyed_lines")
+    return replayed_in_time(line_counts_live, lines, delay=DISORDER).read()
 
 
 ALLOWED_LATENESS_UPDATES_SQL = f"""
@@ -208,18 +210,20 @@ ALLOWED_LATENESS_UPDATES_SQL = f"""
     FROM kept QUALIFY corrects"""
 
 
+def line_sessions_live(keyed_lines: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Emit each key's sessions of lines as the watermark closes them for good."""
+    feed = _in_arrival_order(keyed_lines)
+    return closing_sessions_live(feed, ["item_key"], SESSION_GAP, time, target)
+
+
 def sessions_dropping_late_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Sessions on the disordered stream, where a line can merge open sessions but reopen none.
 
     An emitted session never has to be corrected. The price is that a line too late to reach any
     open session is dropped, and that a key's sessions may overlap.
     """
-    time = finite_time(spark, DISORDER)
-
-    def build(feed: OrderedFeed, target: str) -> StreamJob:
-        return closing_sessions_live(feed, ["item_key"], SESSION_GAP, time, target)
-
-    return _replayed(spark, tables, time, build).read()
+    lines = read_table(spark, tables, "keyed_lines")
+    return replayed_in_time(line_sessions_live, lines, delay=DISORDER).read()
 
 
 def arrival_sessions(spark: SparkSession, tables: str) -> DataFrame:
@@ -241,12 +245,10 @@ ARRIVAL_SESSIONS_SQL = f"""
     GROUP BY session"""
 
 
-def follow_up_timers(spark: SparkSession, tables: str) -> DataFrame:
-    """A follow-up for every line's key, fired when event time is about ten seconds further.
-
-    Shows keyed logic with timers. Lines of one key and second share a follow-up, and it fires even
-    if the key sends nothing more.
-    """
+def follow_ups_live(
+    keyed_lines: DataFrame, time: EventTime, target: str, shards: int = DEFAULT_SHARDS
+) -> StreamJob:
+    """Follow every line up after about ten seconds of event time."""
 
     def schedule(line: tuple, context: KeyContext) -> None:
         context.set_timer(line.ts + FOLLOW_UP_DELAY)
@@ -254,34 +256,36 @@ def follow_up_timers(spark: SparkSession, tables: str) -> DataFrame:
     def follow_up(due: datetime, context: KeyContext) -> None:
         context.emit(*context.key, due)
 
-    events = parse_keyed_lines(stream_table(spark, tables, "keyed_lines")).accepted
-    time = finite_time(spark)
-    fired = process_keyed(
-        events.select("item_key", "ts"),
-        ["item_key"],
-        KeyedLogic(schedule, follow_up, "item_key string, fired_at timestamp"),
-        time,
-        # Only lines of equal time share a timer, so a hot key can be split by time.
-        split_by=F.unix_seconds("ts"),
-        shards=shards_for(spark, read_table(spark, tables, "keyed_lines").count()),
-    )
-    job = append_to_files(fired, scratch_folder(spark, "follow-ups"))
-    run_to_end(job, time=time)
-    return job.read()
+    logic = KeyedLogic(schedule, follow_up, "item_key string, fired_at timestamp")
+    events = parse_keyed_lines(keyed_lines).accepted.select("item_key", "ts")
+    # Only lines of equal time share a timer, so a hot key can be split by time.
+    second = F.unix_seconds("ts")
+    fired = process_keyed(events, ["item_key"], logic, time, split_by=second, shards=shards)
+    return append_to_files(fired, target)
+
+
+def follow_up_timers(spark: SparkSession, tables: str) -> DataFrame:
+    """A follow-up for every line's key, fired when event time is about ten seconds further.
+
+    Shows keyed logic with timers. Lines of one key and second share a follow-up, and it fires even
+    if the key sends nothing more.
+    """
+    shards = shards_for(spark, read_table(spark, tables, "keyed_lines").count())
+    lines = stream_table(spark, tables, "keyed_lines")
+    return backfilled(partial(follow_ups_live, shards=shards), lines).read()
 
 
 FOLLOW_UP_TIMERS_SQL = f"""
     SELECT DISTINCT item_key, ts + INTERVAL 9999 MILLISECOND AS fired_at FROM {KEYED_EVENTS_SQL}"""
 
 
-def wall_clock_follow_ups(
-    spark: SparkSession, tables: str, delays: Sequence[timedelta] = WALL_CLOCK_DELAYS
-) -> DataFrame:
-    """Follow-ups 10 and 20 seconds of real time after each line is seen, and when they ran.
-
-    For reminders that must come whether or not the feed moves. The job really waits, so it takes
-    longer than its longest delay.
-    """
+def wall_clock_follow_ups_live(
+    keyed_lines: DataFrame,
+    target: str,
+    delays: Sequence[timedelta] = WALL_CLOCK_DELAYS,
+    shards: int = DEFAULT_SHARDS,
+) -> StreamJob:
+    """Follow every line up after each delay of real time. This job never stops by itself."""
 
     def schedule(line: tuple, context: KeyContext) -> None:
         seen_at = context.now()
@@ -299,13 +303,21 @@ def wall_clock_follow_ups(
         "line_id long, line string, delay_s int, "
         "seen_at timestamp, due_at timestamp, fired_at timestamp"
     )
-    fired = process_keyed(
-        stream_table(spark, tables, "keyed_lines").select("line_id", "line"),
-        ["line_id"],
-        KeyedLogic(schedule, follow_up, columns),
-        time=None,
-        shards=shards_for(spark, read_table(spark, tables, "keyed_lines").count() * len(delays)),
-    )
-    job = append_to_files(fired, scratch_folder(spark, "follow-ups"))
+    lines, logic = keyed_lines.select("line_id", "line"), KeyedLogic(schedule, follow_up, columns)
+    fired = process_keyed(lines, ["line_id"], logic, time=None, shards=shards)
+    return append_to_files(fired, target)
+
+
+def wall_clock_follow_ups(
+    spark: SparkSession, tables: str, delays: Sequence[timedelta] = WALL_CLOCK_DELAYS
+) -> DataFrame:
+    """Follow-ups 10 and 20 seconds of real time after each line is seen, and when they ran.
+
+    For reminders that must come whether or not the feed moves. The job really waits, so it takes
+    longer than its longest delay.
+    """
+    shards = shards_for(spark, read_table(spark, tables, "keyed_lines").count() * len(delays))
+    lines = stream_table(spark, tables, "keyed_lines")
+    job = wall_clock_follow_ups_live(lines, scratch_folder(spark, "job"), delays, shards)
     run_until_settled(job)
     return job.read()

@@ -1,12 +1,14 @@
 """Moving raw feeds into stored tables, files and topics, with nothing lost or doubled."""
 
+from collections.abc import Callable
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.calendar import calendar_labels
 from clicktide.functions.text import is_digits
-from clicktide.operators.routing import split_rows
+from clicktide.operators.routing import having_values, split_rows
 from clicktide.plans.inputs import ACTIONS_SQL, LOCAL_ZONE, TOPIC_ACTIONS_SQL, VISITS_SQL, log_files
 from clicktide.sinks.files import write_table
 from clicktide.sources.behavior_log import TEXT_FIELDS, load_behavior_log, parse_behavior
@@ -14,7 +16,7 @@ from clicktide.sources.tables import read_table, stream_table
 from clicktide.sources.topics import FolderTopic, Start, Topic, keyless_messages
 from clicktide.storage import scratch_folder
 from clicktide.streaming.jobs import StreamJob, append_to_files, commit_batches
-from clicktide.streaming.replay import Replay, run_to_end
+from clicktide.streaming.replay import Replay, replayed, run_to_end
 from clicktide.streaming.tables import ingest_records, keep_latest
 
 
@@ -88,8 +90,8 @@ PUBLISH_BEHAVIOR_LOG_SQL = """
     FROM behavior_lines"""
 
 
-def ingest_behavior_topic(topic: Topic, target: str, start: Start = "latest") -> StreamJob:
-    """The job that appends each behaviour record of a topic once to a typed table."""
+def topic_ingest_live(topic: Topic, target: str, start: Start = "latest") -> StreamJob:
+    """Append each behaviour record of a topic once to a typed table."""
     records = topic.subscribe(target, start)
     return ingest_records(records, lambda rows: parse_behavior(rows, "msg_value"), target)
 
@@ -103,7 +105,7 @@ def topic_ingest(spark: SparkSession, tables: str, target: str | None = None) ->
     records = read_table(spark, tables, "behavior_topic")
     replay = Replay(records, arrival="append_ts")
     topic = FolderTopic(spark, replay.parquet_folder(records))
-    job = ingest_behavior_topic(topic, target or scratch_folder(spark, "records"), "earliest")
+    job = topic_ingest_live(topic, target or scratch_folder(spark, "records"), "earliest")
     replay.run(job)
     return job.read().select("partition_id", "msg_offset", *TEXT_FIELDS, "ts")
 
@@ -113,6 +115,11 @@ TOPIC_INGEST_SQL = f"""
     FROM {TOPIC_ACTIONS_SQL}"""
 
 
+def visit_ingest_live(page_visits: DataFrame, target: str) -> StreamJob:
+    """Append arriving visits to a table, each once."""
+    return append_to_files(page_visits, target)
+
+
 def resumable_visit_ingest(
     spark: SparkSession, tables: str, target: str | None = None
 ) -> DataFrame:
@@ -121,10 +128,7 @@ def resumable_visit_ingest(
     Saved progress lets it run on a schedule instead of all day. A last start finds nothing new and
     adds nothing.
     """
-    visits = read_table(spark, tables, "page_visits")
-    replay = Replay(visits)
-    job = append_to_files(replay.stream(visits), target or scratch_folder(spark, "visits"))
-    replay.run(job)
+    job = replayed(visit_ingest_live, read_table(spark, tables, "page_visits"), target=target)
     run_to_end(job)
     return job.read()
 
@@ -154,24 +158,21 @@ VISITS_BY_CALENDAR_DAY_SQL = f"""
     FROM (SELECT *, ts + INTERVAL 8 HOUR AS clock FROM {VISITS_SQL} WHERE ts IS NOT NULL)"""
 
 
+def last_urls_live(page_visits: DataFrame, target: str) -> StreamJob:
+    """Keep each user's last visited URL in a keyed table."""
+    arrival = ["arrival_ts", "visit_id"]
+    visits = having_values(page_visits, "username").select("username", "url", *arrival)
+    return keep_latest(visits, ["username"], arrival, target)
+
+
 def last_url_upsert(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """A table of each user's last visited URL, kept current from the click stream.
 
     The visit that arrived last wins, whatever its sender's clock says and even without a URL.
     Applying a batch again changes nothing.
     """
-    visits = read_table(spark, tables, "page_visits").select(
-        "username", "url", "arrival_ts", "visit_id"
-    )
-    replay = Replay(visits)
-    job = keep_latest(
-        replay.stream(visits).where(F.col("username").isNotNull()),
-        ["username"],
-        ["arrival_ts", "visit_id"],
-        target or scratch_folder(spark, "last-urls"),
-    )
-    replay.run(job)
-    return job.read()
+    visits = read_table(spark, tables, "page_visits").drop("ts")
+    return replayed(last_urls_live, visits, target=target).read()
 
 
 LAST_URL_UPSERT_SQL = f"""
@@ -183,6 +184,15 @@ class StoppedBeforeCommit(Exception):
     """Stops a job on purpose between writing a batch and committing it."""
 
 
+def number_files_live(
+    keyed_values: DataFrame, target: str, before_commit: Callable[[str], None] | None = None
+) -> StreamJob:
+    """Write ``value_id,amount`` lines to text files that appear only when they are committed."""
+    amount = F.coalesce(F.col("amount").cast("string"), F.lit(""))
+    lines = keyed_values.select(F.concat_ws(",", "value_id", amount))
+    return commit_batches(lines, target, file_format="text", before_commit=before_commit)
+
+
 def exactly_once_text_files(spark: SparkSession, tables: str) -> DataFrame:
     """A stream of numbers in text files, each once although the first attempt is never committed.
 
@@ -192,15 +202,13 @@ def exactly_once_text_files(spark: SparkSession, tables: str) -> DataFrame:
     def stop(staged_folder: str) -> None:
         raise StoppedBeforeCommit(staged_folder)
 
-    amount = F.coalesce(F.col("amount").cast("string"), F.lit(""))
-    lines = stream_table(spark, tables, "keyed_values").select(F.concat_ws(",", "value_id", amount))
-    target = scratch_folder(spark, "numbers")
+    values, target = stream_table(spark, tables, "keyed_values"), scratch_folder(spark, "job")
     try:
-        run_to_end(commit_batches(lines, target, file_format="text", before_commit=stop))
+        run_to_end(number_files_live(values, target, before_commit=stop))
     except StreamingQueryException as error:
         if StoppedBeforeCommit.__name__ not in str(error):
             raise
-    job = commit_batches(lines, target, file_format="text")
+    job = number_files_live(values, target)
     run_to_end(job)
     return job.read().select(
         F.substring_index("value", ",", 1).cast("long").alias("value_id"),

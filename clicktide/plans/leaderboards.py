@@ -69,7 +69,7 @@ def rank_arriving_files(
     )
 
 
-def rank_topic(
+def topic_hot_products_live(
     topic: Topic,
     time: EventTime,
     target: str,
@@ -77,7 +77,7 @@ def rank_topic(
     windows: Windows = HOURS_FROM_MINUTE_FIVE,
     places: int = PLACES,
 ) -> tuple[StreamJob, StreamJob]:
-    """The same two jobs on a topic. A record that is fetched again counts once."""
+    """Two jobs on a topic: ranking each hour as it closes, and quarantining."""
     actions, malformed = parse_behavior(topic.subscribe(target, start), "msg_value")
     counts = closed_window_counts(
         page_views(actions), ["product_id"], windows, time, identity=["partition_id", "msg_offset"]
@@ -195,7 +195,8 @@ def topic_hot_products(spark: SparkSession, tables: str) -> DataFrame:
     replay = Replay(records, arrival="append_ts")
     time = replay.event_time(parse_behavior(records, "msg_value").accepted)
     topic = FolderTopic(spark, replay.parquet_folder(records))
-    ranking, quarantine = rank_topic(topic, time, scratch_folder(spark, "ranking"), "earliest")
+    target = scratch_folder(spark, "ranking")
+    ranking, quarantine = topic_hot_products_live(topic, time, target, "earliest")
     replay.run(ranking, quarantine, time=time)
     return ranking.read()
 

@@ -10,8 +10,10 @@ from clicktide.operators.state_machine import StateMachine, run_state_machine
 from clicktide.operators.time_joins import TimeRange, count_in_range
 from clicktide.plans.inputs import VISITS_SQL, in_utc_sql
 from clicktide.sources.tables import read_table
-from clicktide.storage import materialize, scratch_folder
-from clicktide.streaming.replay import Replay
+from clicktide.storage import materialize
+from clicktide.streaming.event_time import EventTime
+from clicktide.streaming.jobs import StreamJob
+from clicktide.streaming.replay import replayed_in_time
 from clicktide.streaming.sequences import match_pattern_live, run_state_machine_live
 
 USER = ("username",)
@@ -94,19 +96,20 @@ LOGIN_FAILS_WITH_GAPS_SQL = _three_failures_sql(
 )
 
 
+def login_alerts_live(login_attempts: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Emit every three failed logins in a row, once the watermark has passed the third."""
+    attempts = _attempts(login_attempts)
+    return match_pattern_live(attempts, USER, ORDER, _three_failures(), time, target)
+
+
 def login_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Live alerts on three failed logins in a row, despite disorder and a restart.
 
     Attempts wait for the watermark, so one that arrives out of order can still complete or break a
     run. The alerts equal those of ``login_fails_adjacent``.
     """
-    feed = read_table(spark, tables, "login_attempts")
-    replay = Replay(feed)
-    attempts, time = _attempts(replay.stream(feed)), replay.event_time(feed)
-    target = scratch_folder(spark, "login-alerts")
-    job = match_pattern_live(attempts, USER, ORDER, _three_failures(), time, target)
-    replay.run(job, time=time)
-    return _flattened(job.read())
+    attempts = read_table(spark, tables, "login_attempts")
+    return _flattened(replayed_in_time(login_alerts_live, attempts).read())
 
 
 LOGIN_ALERTS_STREAM_SQL = LOGIN_FAILS_ADJACENT_SQL
@@ -130,20 +133,21 @@ LOGIN_STATE_MACHINE_SQL = f"""
     UNION ALL SELECT third_id, username, third_ts, 'alert' FROM ({LOGIN_FAILS_ADJACENT_SQL})"""
 
 
-def login_state_machine_stream(
-    spark: SparkSession, tables: str, machine: StateMachine = LOGIN_MACHINE
-) -> DataFrame:
+def login_states_live(
+    login_attempts: DataFrame, time: EventTime, target: str, machine: StateMachine = LOGIN_MACHINE
+) -> StreamJob:
+    """Emit the logins for which a transition table gives output."""
+    attempts = _attempts(login_attempts)
+    return run_state_machine_live(attempts, USER, ORDER, "outcome", machine, time, target)
+
+
+def login_state_machine_stream(spark: SparkSession, tables: str) -> DataFrame:
     """A transition table run over live logins, with each user's state kept across a restart.
 
     Attempts are applied in event-time order, so the rows equal those of ``login_state_machine``.
     """
-    feed = read_table(spark, tables, "login_attempts")
-    replay = Replay(feed)
-    attempts, time = _attempts(replay.stream(feed)), replay.event_time(feed)
-    target = scratch_folder(spark, "login-states")
-    job = run_state_machine_live(attempts, USER, ORDER, "outcome", machine, time, target)
-    replay.run(job, time=time)
-    return _statuses(job.read())
+    attempts = read_table(spark, tables, "login_attempts")
+    return _statuses(replayed_in_time(login_states_live, attempts).read())
 
 
 LOGIN_STATE_MACHINE_STREAM_SQL = LOGIN_STATE_MACHINE_SQL

@@ -20,7 +20,7 @@ from clicktide.sources.tables import read_table
 from clicktide.storage import materialize, scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.replay import Replay
+from clicktide.streaming.replay import replayed_in_time
 from clicktide.streaming.sequences import await_follow_ups_live
 from clicktide.streaming.steps import MAIN
 
@@ -83,7 +83,7 @@ def payment_statuses(order_events: DataFrame) -> DataFrame:
 
 
 def payment_statuses_live(order_events: DataFrame, time: EventTime, target: str) -> StreamJob:
-    """``payment_statuses`` on a stream, with timeouts in the ``TIMEOUTS`` output."""
+    """Emit paid and superseded orders to the main output, and timeouts to one of their own."""
 
     def route(outcomes: DataFrame) -> dict[str, DataFrame]:
         timeouts, others = split_rows(_statuses(outcomes), F.col("status") == "timeout")
@@ -125,11 +125,7 @@ def order_timeouts_stream(spark: SparkSession, tables: str) -> DataFrame:
 
     A timeout is raised when the watermark passes the deadline, even if the order stays silent.
     """
-    feed = read_table(spark, tables, "order_events")
-    replay = Replay(feed)
-    time = replay.event_time(feed)
-    job = payment_statuses_live(replay.stream(feed), time, scratch_folder(spark, "orders"))
-    replay.run(job, time=time)
+    job = replayed_in_time(payment_statuses_live, read_table(spark, tables, "order_events"))
     return job.read().unionByName(job.read(TIMEOUTS))
 
 

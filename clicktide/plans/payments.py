@@ -1,5 +1,8 @@
 """Comparing the shop's payments with the payment provider's receipts."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +13,10 @@ from clicktide.operators.routing import having_values
 from clicktide.operators.time_joins import TimeRange, interval_join
 from clicktide.plans.inputs import FIVE_SECONDS, in_utc_sql
 from clicktide.sources.tables import read_table, stream_table
-from clicktide.storage import scratch_folder
-from clicktide.streaming.jobs import append_to_files
+from clicktide.streaming.event_time import EventTime
+from clicktide.streaming.jobs import StreamJob, append_to_files
 from clicktide.streaming.joins import join_histories, join_in_range, join_in_windows
-from clicktide.streaming.replay import Replay, finite_time, run_to_end
+from clicktide.streaming.replay import backfilled, replayed, replayed_in_time
 from clicktide.streaming.sequences import reconcile_live
 
 ORDER_ID = ("order_id",)
@@ -47,7 +50,9 @@ def timed_sides(order_events: DataFrame, provider_receipts: DataFrame) -> list[D
     return [having_values(side, *side.columns) for side in sides]
 
 
-def payment_feeds(spark: SparkSession, tables: str, read=read_table) -> list[DataFrame]:
+def payment_feeds(
+    spark: SparkSession, tables: str, read: Callable[..., DataFrame] = read_table
+) -> list[DataFrame]:
     """The order log and the provider's receipts, through ``read_table`` or ``stream_table``."""
     return [read(spark, tables, name) for name in ("order_events", "provider_receipts")]
 
@@ -100,41 +105,45 @@ PAYMENT_RECONCILIATION_SQL = f"""
     FROM looking"""
 
 
+def payment_reconciliation_live(
+    order_events: DataFrame, provider_receipts: DataFrame, time: EventTime, target: str
+) -> StreamJob:
+    """Emit one-to-one pairs of payments and receipts, and leftovers as their time runs out."""
+    entries = _entries(order_events, provider_receipts)
+    return reconcile_live(entries, ORDER_ID, RECONCILIATION_TOLERANCE, time, target)
+
+
 def payment_reconciliation_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Payments paired one-to-one with receipts, live and across a restart.
 
     A leftover is reported when its five seconds run out, even if its order stays silent. The rows
     equal those of ``payment_reconciliation``.
     """
-    feeds = payment_feeds(spark, tables)
-    replay = Replay(*feeds)
-    entries, time = _entries(*map(replay.stream, feeds)), replay.event_time(*feeds)
-    target = scratch_folder(spark, "reconciliation")
-    job = reconcile_live(entries, ORDER_ID, RECONCILIATION_TOLERANCE, time, target)
-    replay.run(job, time=time)
+    job = replayed_in_time(payment_reconciliation_live, *payment_feeds(spark, tables))
     return _side_by_side(job.read())
 
 
 PAYMENT_RECONCILIATION_STREAM_SQL = PAYMENT_RECONCILIATION_SQL
 
 
+def payment_history_live(
+    order_events: DataFrame, provider_receipts: DataFrame, target: str, tables: str
+) -> StreamJob:
+    """Emit all pairs of an order's payments and receipts, salting orders hot in the archive."""
+    past_orders, past_receipts = payment_feeds(order_events.sparkSession, tables)
+    hot_orders = find_hot_keys(payments_of(past_orders), receipts_of(past_receipts), ORDER_ID)
+    payments, receipts = payments_of(order_events), receipts_of(provider_receipts)
+    return join_histories(payments, receipts, ORDER_ID, hot_orders, target)
+
+
 def payment_history_join(spark: SparkSession, tables: str) -> DataFrame:
     """Every payment with every receipt of its order, live, however far apart they arrive.
 
     A receipt can take any time, so both feeds are kept for ever. A pair is emitted once, when its
     second row arrives.
     """
-    orders, receipts = payment_feeds(spark, tables)
-    replay = Replay(orders, receipts)
-    job = join_histories(
-        payments_of(replay.stream(orders)),
-        receipts_of(replay.stream(receipts)),
-        ORDER_ID,
-        find_hot_keys(payments_of(orders), receipts_of(receipts), ORDER_ID),
-        scratch_folder(spark, "payment-pairs"),
-    )
-    replay.run(job)
-    return job.read()
+    build = partial(payment_history_live, tables=tables)
+    return replayed(build, *payment_feeds(spark, tables)).read()
 
 
 PAYMENT_HISTORY_JOIN_SQL = f"SELECT * FROM {PAYMENTS_SQL} JOIN {RECEIPTS_SQL} USING (order_id)"
@@ -166,20 +175,22 @@ def payment_interval_join(spark: SparkSession, tables: str) -> DataFrame:
 PAYMENT_INTERVAL_JOIN_SQL = f"{PAYMENT_HISTORY_JOIN_SQL} WHERE {IN_RECEIPT_RANGE_SQL}"
 
 
+def payment_ranges_live(
+    order_events: DataFrame, provider_receipts: DataFrame, time: EventTime, target: str
+) -> StreamJob:
+    """Emit payments with the receipts in their range, and the rows that stay alone."""
+    sides = timed_sides(order_events, provider_receipts)
+    joined = join_in_range(*sides, ORDER_ID, "pay_ts", "receipt_ts", RECEIPT_RANGE, time, "full")
+    return append_to_files(joined, target)
+
+
 def payment_outer_interval_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Live pairs of a payment and a receipt in range, plus the rows that found no partner.
 
     The range is that of ``payment_interval_join``. A lone row is emitted once both feeds have
     passed it, so it can be chased at once.
     """
-    payments, receipts = timed_sides(*payment_feeds(spark, tables, stream_table))
-    time = finite_time(spark)
-    joined = join_in_range(
-        payments, receipts, ORDER_ID, "pay_ts", "receipt_ts", RECEIPT_RANGE, time, "full"
-    )
-    job = append_to_files(joined, scratch_folder(spark, "payment-ranges"))
-    run_to_end(job, time=time)
-    return job.read()
+    return backfilled(payment_ranges_live, *payment_feeds(spark, tables, stream_table)).read()
 
 
 PAYMENT_OUTER_INTERVAL_STREAM_SQL = f"""
@@ -190,20 +201,22 @@ PAYMENT_OUTER_INTERVAL_STREAM_SQL = f"""
         AND coalesce(pay_ts, receipt_ts) IS NOT NULL"""
 
 
+def payment_windows_live(
+    order_events: DataFrame, provider_receipts: DataFrame, time: EventTime, target: str
+) -> StreamJob:
+    """Emit payments with the receipts in their five-second window."""
+    sides = timed_sides(order_events, provider_receipts)
+    joined = join_in_windows(*sides, ORDER_ID, "pay_ts", "receipt_ts", FIVE_SECONDS, time)
+    return append_to_files(joined, target)
+
+
 def payment_window_join(spark: SparkSession, tables: str) -> DataFrame:
     """Live pairs of a payment and a receipt of one order in the same five-second window.
 
     This is the cheapest live join, as a window's rows are forgotten when it closes. The price is
     that close rows on either side of a border do not pair.
     """
-    payments, receipts = timed_sides(*payment_feeds(spark, tables, stream_table))
-    time = finite_time(spark)
-    joined = join_in_windows(
-        payments, receipts, ORDER_ID, "pay_ts", "receipt_ts", FIVE_SECONDS, time
-    )
-    job = append_to_files(joined, scratch_folder(spark, "payment-windows"))
-    run_to_end(job, time=time)
-    return job.read()
+    return backfilled(payment_windows_live, *payment_feeds(spark, tables, stream_table)).read()
 
 
 PAYMENT_WINDOW_JOIN_SQL = f"""

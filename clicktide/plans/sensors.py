@@ -8,8 +8,9 @@ from clicktide.operators.alerts import rise_alerts
 from clicktide.operators.routing import having_values
 from clicktide.plans.inputs import in_utc_sql
 from clicktide.sources.tables import read_table
-from clicktide.storage import scratch_folder
-from clicktide.streaming.replay import Replay, finite_time
+from clicktide.streaming.event_time import EventTime
+from clicktide.streaming.jobs import StreamJob
+from clicktide.streaming.replay import replayed_in_time
 from clicktide.streaming.sequences import rise_alerts_live
 
 HOLD = 1 * SECOND
@@ -53,18 +54,20 @@ RISING_TEMPERATURE_ALERTS_SQL = f"""
     WHERE next_fall IS NULL OR next_fall > c.deadline"""
 
 
+def temperature_alerts_live(sensor_readings: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Emit an alert once the feed's clock shows that a rise has held for a second."""
+    readings = _usable(sensor_readings)
+    return rise_alerts_live(readings, ["sensor_id"], HOLD, time, target, **READING_COLUMNS)
+
+
 def rising_temperature_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Live alerts on temperatures that rise and stay up for one second, across a restart.
 
     The clock is that of the whole feed, so a sensor that rises and then goes silent still alerts.
     """
-    feed = read_table(spark, tables, "sensor_readings")
-    replay = Replay(feed)
-    readings, time = _usable(replay.stream(feed)), finite_time(spark, NO_TIME)
-    target = scratch_folder(spark, "temperature-alerts")
-    job = rise_alerts_live(readings, ["sensor_id"], HOLD, time, target, **READING_COLUMNS)
-    replay.run(job, time=time)
-    return job.read()
+    readings = read_table(spark, tables, "sensor_readings")
+    # Readings are dated by their arrival, so a replay in that order has no disorder.
+    return replayed_in_time(temperature_alerts_live, readings, delay=NO_TIME).read()
 
 
 RISING_TEMPERATURE_ALERTS_STREAM_SQL = RISING_TEMPERATURE_ALERTS_SQL

@@ -20,8 +20,8 @@ from clicktide.sources.behavior_log import page_views
 from clicktide.sources.tables import read_table, stream_table
 from clicktide.storage import scratch_folder
 from clicktide.streaming.event_time import EventTime, epoch_headroom
-from clicktide.streaming.jobs import append_to_files
-from clicktide.streaming.replay import finite_time, run_to_end
+from clicktide.streaming.jobs import StreamJob, append_to_files
+from clicktide.streaming.replay import backfilled, run_to_end
 from clicktide.streaming.windows import on_clock
 
 HOT_KEYS_STATEMENT = """
@@ -130,15 +130,17 @@ def visit_stream_view(spark: SparkSession, tables: str) -> DataFrame:
     return job.read()
 
 
-def count_arrivals(visits: DataFrame, time: EventTime, headroom: timedelta = NO_TIME) -> DataFrame:
-    """Expose a stream of visits as ``arriving_visits``, and count it by user and five seconds.
+def arrival_counts_live(
+    page_visits: DataFrame, time: EventTime, target: str, headroom: timedelta = NO_TIME
+) -> StreamJob:
+    """Expose visits to SQL as ``arriving_visits``, and count them by user and five seconds.
 
     Only a feed with arrivals before 1970 needs ``headroom``; see ``epoch_headroom``.
     """
-    arriving = on_clock(having_values(visits, "username"), "arrival_ts", time, headroom)
+    arriving = on_clock(having_values(page_visits, "username"), "arrival_ts", time, headroom)
     arriving.createOrReplaceTempView("arriving_visits")
-    counts = visits.sparkSession.sql(ARRIVAL_COUNTS_STATEMENT)
-    return counts.withColumns({bound: shifted(bound, -headroom) for bound in BOUNDS})
+    counts = page_visits.sparkSession.sql(ARRIVAL_COUNTS_STATEMENT)
+    return append_to_files(counts.withColumns({b: shifted(b, -headroom) for b in BOUNDS}), target)
 
 
 def user_arrival_window_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -147,15 +149,11 @@ def user_arrival_window_counts(spark: SparkSession, tables: str) -> DataFrame:
     It does not depend on the senders' clocks, so visits without an event time count too. SQL users
     get the view ``arriving_visits``.
     """
-    before_1970 = read_table(spark, tables, "page_visits").where(
-        F.col("arrival_ts") < F.timestamp_seconds(F.lit(0))
-    )
-    headroom = NO_TIME if before_1970.isEmpty() else epoch_headroom(FIVE_SECONDS.size)
-    time = finite_time(spark)
-    counts = count_arrivals(stream_table(spark, tables, "page_visits"), time, headroom)
-    job = append_to_files(counts, scratch_folder(spark, "arrivals"))
-    run_to_end(job, time=time)
-    return job.read()
+    before_1970 = F.col("arrival_ts") < F.timestamp_seconds(F.lit(0))
+    is_modern = read_table(spark, tables, "page_visits").where(before_1970).isEmpty()
+    headroom = NO_TIME if is_modern else epoch_headroom(FIVE_SECONDS.size)
+    build = partial(arrival_counts_live, headroom=headroom)
+    return backfilled(build, stream_table(spark, tables, "page_visits")).read()
 
 
 USER_ARRIVAL_WINDOW_COUNTS_SQL = f"""

@@ -18,8 +18,9 @@ from clicktide.sinks.files import write_table
 from clicktide.sources.behavior_log import page_views, parse_behavior
 from clicktide.sources.tables import read_table, stream_table
 from clicktide.storage import scratch_folder
-from clicktide.streaming.jobs import append_to_files
-from clicktide.streaming.replay import finite_time, run_to_end
+from clicktide.streaming.event_time import EventTime
+from clicktide.streaming.jobs import StreamJob, append_to_files
+from clicktide.streaming.replay import backfilled
 from clicktide.streaming.windows import closed_window_distinct
 
 
@@ -69,19 +70,20 @@ def unique_visitors_rollup_approx(spark: SparkSession, tables: str) -> DataFrame
     return roll_up_visitors(write_table(summaries, f"{scratch_folder(spark, 'visitors')}/hours"))
 
 
+def unique_visitors_live(behavior_topic: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Emit each hour's exact number of visitors as it closes, from a stream of topic records."""
+    views = page_views(parse_behavior(behavior_topic, "msg_value").accepted)
+    hours = closed_window_distinct(views, "user_id", WHOLE_HOURS, time)
+    return append_to_files(hours.withColumnRenamed("cnt", "visitors"), target)
+
+
 def unique_visitors_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The exact distinct users with a page view in each hour, live from the topic.
 
     For when an estimate will not do. An hour is emitted once, as it closes, and its users are then
     forgotten.
     """
-    records = stream_table(spark, tables, "behavior_topic")
-    views = page_views(parse_behavior(records, "msg_value").accepted)
-    time = finite_time(spark)
-    hours = closed_window_distinct(views, "user_id", WHOLE_HOURS, time)
-    job = append_to_files(hours, scratch_folder(spark, "visitors"))
-    run_to_end(job, time=time)
-    return job.read().withColumnRenamed("cnt", "visitors")
+    return backfilled(unique_visitors_live, stream_table(spark, tables, "behavior_topic")).read()
 
 
 UNIQUE_VISITORS_STREAM_SQL = f"""

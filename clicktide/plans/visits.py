@@ -1,5 +1,7 @@
 """Filters, counts and sessions on the click stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +9,15 @@ from clicktide.functions.times import MINUTE, SECOND
 from clicktide.operators.aggregates import count_by, histogram_maps
 from clicktide.operators.control import filter_by_control
 from clicktide.operators.ordered import lowest
-from clicktide.operators.routing import fan_out
+from clicktide.operators.routing import fan_out, having_values
 from clicktide.operators.sessions import sessions
 from clicktide.plans.inputs import FIVE_SECOND_BOUNDS_SQL, FIVE_SECONDS, VISITS_SQL, in_utc_sql
 from clicktide.sources.tables import read_table, stream_table
 from clicktide.storage import scratch_folder
-from clicktide.streaming.jobs import append_to_files, emit_updates
+from clicktide.streaming.event_time import EventTime
+from clicktide.streaming.jobs import StreamJob, append_to_files, emit_updates
 from clicktide.streaming.joins import filter_by_live_control
-from clicktide.streaming.replay import Replay, finite_time, run_to_end
+from clicktide.streaming.replay import backfilled, replayed, run_to_end
 from clicktide.streaming.sequences import early_counts_live
 from clicktide.streaming.windows import closed_sessions, closed_window_counts, wall_clock_counts
 
@@ -31,7 +34,7 @@ SESSION_VISITS_SQL = f"""(
 
 
 def _by_known_users(visits: DataFrame) -> DataFrame:
-    return visits.where(F.col("username").isNotNull())
+    return having_values(visits, "username")
 
 
 def select_user_visits(spark: SparkSession, tables: str, username: str = WATCHED_USER) -> DataFrame:
@@ -70,7 +73,7 @@ def user_url_histogram(spark: SparkSession, tables: str, as_maps: bool = False)
     for a user of any size, or ``as_maps`` as one map per user.
     """
     visits = _by_known_users(read_table(spark, tables, "page_visits"))
-    counts = count_by(visits.where(F.col("url").isNotNull()), ["username", "url"])
+    counts = count_by(having_values(visits, "url"), ["username", "url"])
     return histogram_maps(counts, ["username"], "url").drop("part") if as_maps else counts
 
 
@@ -97,19 +100,21 @@ CONTROLLED_VISIT_FILTER_SQL = f"""
     WHERE v.url = c.url"""
 
 
+def watched_visits_live(page_visits: DataFrame, target: str, tables: str) -> StreamJob:
+    """Emit the visits to the URL that the control messages name."""
+    controls = partial(read_table, page_visits.sparkSession, tables, "url_controls")
+    visits = page_visits.drop("arrival_ts")
+    return filter_by_live_control(visits, controls, "url", "control_id", target)
+
+
 def controlled_visit_filter_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The live visits to the URL that the operator is watching.
 
     Operators can switch pages while the job runs, because every micro-batch reads the control
     messages again.
     """
-    job = filter_by_live_control(
-        stream_table(spark, tables, "page_visits").drop("arrival_ts"),
-        lambda: read_table(spark, tables, "url_controls"),
-        "url",
-        "control_id",
-        scratch_folder(spark, "watched-visits"),
-    )
+    visits = stream_table(spark, tables, "page_visits")
+    job = watched_visits_live(visits, scratch_folder(spark, "job"), tables)
     run_to_end(job)
     return job.read()
 
@@ -117,17 +122,18 @@ def controlled_visit_filter_stream(spark: SparkSession, tables: str) -> DataFram
 CONTROLLED_VISIT_FILTER_STREAM_SQL = CONTROLLED_VISIT_FILTER_SQL
 
 
+def user_window_counts_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Emit each user's visits per five seconds of event time, as each window closes."""
+    counts = closed_window_counts(_by_known_users(page_visits), ["username"], FIVE_SECONDS, time)
+    return append_to_files(counts, target)
+
+
 def user_window_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Visits per user and five seconds of event time, live, each window emitted as it closes.
 
     This is the input for rate limits. Visits without a user or an event time are left out.
     """
-    visits = _by_known_users(stream_table(spark, tables, "page_visits"))
-    time = finite_time(spark)
-    counts = closed_window_counts(visits, ["username"], FIVE_SECONDS, time)
-    job = append_to_files(counts, scratch_folder(spark, "window-counts"))
-    run_to_end(job, time=time)
-    return job.read()
+    return backfilled(user_window_counts_live, stream_table(spark, tables, "page_visits")).read()
 
 
 USER_WINDOW_COUNTS_SQL = f"""
@@ -135,6 +141,12 @@ USER_WINDOW_COUNTS_SQL = f"""
     FROM {USER_VISITS_SQL} GROUP BY ALL"""
 
 
+def wall_clock_counts_live(page_visits: DataFrame, target: str) -> StreamJob:
+    """Emit each user's visits in the current five seconds of real time, as they change."""
+    counts = wall_clock_counts(_by_known_users(page_visits), ["username"], FIVE_SECONDS)
+    return emit_updates(counts, ["username", "window_start"], target)
+
+
 def wall_clock_window_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Visits per user and five seconds of the job's own clock, for feeds without a usable time.
 
@@ -142,11 +154,13 @@ def wall_clock_window_counts(spark: SparkSession, tables: str) -> DataFrame:
     does not.
     """
     visits = read_table(spark, tables, "page_visits").select("username", "arrival_ts")
-    replay = Replay(visits)
-    counts = wall_clock_counts(_by_known_users(replay.stream(visits)), ["username"], FIVE_SECONDS)
-    job = emit_updates(counts, ["username", "window_start"], scratch_folder(spark, "clock-counts"))
-    replay.run(job)
-    return job.read()
+    return replayed(wall_clock_counts_live, visits).read()
+
+
+def early_visit_counts_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Emit each user's visits so far in the minute, as the watermark passes every second."""
+    visits = _by_known_users(page_visits)
+    return early_counts_live(visits, ["username"], MINUTE, SECOND, time, target)
 
 
 def early_window_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -155,12 +169,7 @@ def early_window_counts(spark: SparkSession, tables: str) -> DataFrame:
     A burst thus shows within a second instead of a minute. Reports start after the user's first
     visit in the minute and go on without further visits.
     """
-    visits = _by_known_users(stream_table(spark, tables, "page_visits"))
-    time = finite_time(spark)
-    target = scratch_folder(spark, "early-counts")
-    job = early_counts_live(visits, ["username"], MINUTE, SECOND, time, target)
-    run_to_end(job, time=time)
-    return job.read()
+    return backfilled(early_visit_counts_live, stream_table(spark, tables, "page_visits")).read()
 
 
 EARLY_WINDOW_COUNTS_SQL = f"""
@@ -191,18 +200,19 @@ USER_SESSIONS_SQL = f"""
     FROM {SESSION_VISITS_SQL} GROUP BY username, session"""
 
 
+def user_sessions_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Emit each user's sessions as they close."""
+    closed = closed_sessions(_by_known_users(page_visits), ["username"], SESSION_GAP, time)
+    return append_to_files(closed, target)
+
+
 def user_sessions_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Each user's five-second-gap sessions, built live.
 
     An out-of-order visit merges the open sessions that it links; only the final session is emitted,
     once.
     """
-    visits = _by_known_users(stream_table(spark, tables, "page_visits"))
-    time = finite_time(spark)
-    closed = closed_sessions(visits, ["username"], SESSION_GAP, time)
-    job = append_to_files(closed, scratch_folder(spark, "sessions"))
-    run_to_end(job, time=time)
-    return job.read()
+    return backfilled(user_sessions_live, stream_table(spark, tables, "page_visits")).read()
 
 
 USER_SESSIONS_STREAM_SQL = USER_SESSIONS_SQL

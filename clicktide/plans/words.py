@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.operators.aggregates import word_counts
 from clicktide.sources.tables import read_table
-from clicktide.storage import scratch_folder
-from clicktide.streaming.jobs import emit_updates
-from clicktide.streaming.replay import Replay, restore_text_files
+from clicktide.streaming.jobs import StreamJob, emit_updates
+from clicktide.streaming.replay import replayed, restore_text_files
 
 
 def _word_counts_sql(table: str) -> str:
@@ -33,17 +32,18 @@ def word_count_files(spark: SparkSession, tables: str) -> DataFrame:
 WORD_COUNT_FILES_SQL = _word_counts_sql("documents")
 
 
+def word_counts_live(conversations: DataFrame, target: str) -> StreamJob:
+    """Emit the new count of every word in each batch of messages."""
+    return emit_updates(word_counts(conversations, "text"), ["word"], target)
+
+
 def word_count_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Word counts kept current over arriving messages, emitted whenever they change.
 
     Words are split as in ``word_count_files``. Each word's latest count is returned.
     """
-    messages = read_table(spark, tables, "conversations").select("conv_id", "text")
-    replay = Replay(messages, arrival="conv_id")
-    counts = word_counts(replay.stream(messages), "text")
-    job = emit_updates(counts, ["word"], scratch_folder(spark, "words"))
-    replay.run(job)
-    return job.read()
+    messages = read_table(spark, tables, "conversations")
+    return replayed(word_counts_live, messages, arrival="conv_id").read()
 
 
 WORD_COUNT_STREAM_SQL = _word_counts_sql("conversations")

@@ -115,3 +115,11 @@ class FolderTopic:
     def _records(self, reader) -> DataFrame:
         SharedPath(self.spark, self.folder).make_folder()
         return reader.schema(RECORD_SCHEMA).parquet(self.folder)
+
+
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """The topic at ``kafka://<servers>/<name>``, or else the one kept in the folder ``address``."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(spark, address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(spark, servers, name)

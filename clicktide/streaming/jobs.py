@@ -15,6 +15,7 @@ from clicktide.functions.times import interval_text
 from clicktide.operators.aggregates import latest_per_key
 from clicktide.session import temporary_settings
 from clicktide.sinks.batches import BatchFolder
+from clicktide.storage import SharedPath
 
 # Used where the session makes no choice of its own: state on disk, and sessions pre-merged so that
 # a hot key reaches its task as sessions instead of rows.
@@ -26,6 +27,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a local disk, Spark's usual checkpoint writer starts several processes for every rename.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -45,11 +53,9 @@ class StreamJob:
             writer = self.writer.trigger(availableNow=True)
         else:
             writer = self.writer.trigger(processingTime=interval_text(every))
-        unset = {
-            name: value
-            for name, value in DEFAULT_SETTINGS.items()
-            if self.spark.conf.get(name, None) is None
-        }
+        on_local_disk = SharedPath(self.spark, self.target).path.startswith("file:")
+        defaults = DEFAULT_SETTINGS | (LOCAL_DISK_SETTINGS if on_local_disk else {})
+        unset = {name: v for name, v in defaults.items() if self.spark.conf.get(name, None) is None}
         writer = writer.option("checkpointLocation", f"{self.target}/_checkpoint")
         with temporary_settings(self.spark, {**unset, **self.settings}):
             return writer.toTable(self.table) if self.table else writer.start()

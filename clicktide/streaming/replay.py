@@ -31,11 +31,8 @@ def restore_text_files(lines: DataFrame, column: str) -> str:
     return folder
 
 
-def finite_time(spark: SparkSession, delay: timedelta = ANY_DISORDER) -> EventTime:
-    """Event time for an input that ``run_to_end`` will end.
-
-    The default suits a table that is streamed in place, whose stored order says nothing about time.
-    """
+def finite_time(spark: SparkSession, delay: timedelta) -> EventTime:
+    """Event time for an input that ``run_to_end`` will end."""
     return EventTime(delay, scratch_folder(spark, "end"))
 
 
@@ -65,6 +62,45 @@ def _fitted(job: StreamJob) -> StreamJob:
     return replace(job, settings={**partitions, **job.settings})
 
 
+def replayed(
+    build: Callable[..., StreamJob],
+    *feeds: DataFrame,
+    arrival: str = "arrival_ts",
+    target: str | None = None,
+) -> StreamJob:
+    """Deliver ``feeds`` by a ``Replay`` to the job ``build(*streams, target)``, and return it."""
+    replay = Replay(*feeds, arrival=arrival)
+    job = build(*map(replay.stream, feeds), target or scratch_folder(feeds[0].sparkSession, "job"))
+    replay.run(job)
+    return job
+
+
+def replayed_in_time(
+    build: Callable[..., StreamJob], *feeds: DataFrame, delay: timedelta | None = None
+) -> StreamJob:
+    """``replayed`` for a job ``build(*streams, time, target)``, whose input is ended at last.
+
+    Without a ``delay``, the job tolerates the disorder that the feeds' ``ts`` is found to have.
+    """
+    spark, replay = feeds[0].sparkSession, Replay(*feeds)
+    time = replay.event_time(*feeds) if delay is None else finite_time(spark, delay)
+    job = build(*map(replay.stream, feeds), time, scratch_folder(spark, "job"))
+    replay.run(job, time=time)
+    return job
+
+
+def backfilled(build: Callable[..., StreamJob], *streams: DataFrame) -> StreamJob:
+    """Run the job ``build(*streams, time, target)`` to the end of tables streamed in place.
+
+    Nothing is copied. As stored order says nothing about time, any disorder is tolerated.
+    """
+    spark = streams[0].sparkSession
+    time = finite_time(spark, ANY_DISORDER)
+    job = build(*streams, time, scratch_folder(spark, "job"))
+    run_to_end(job, time=time)
+    return job
+
+
 class Replay:
     """Delivers archived feeds to stream jobs in arrival order, one part at a time.
 

@@ -25,6 +25,7 @@ from clicktide.operators.routing import having_values
 from clicktide.session import task_count
 from clicktide.streaming.event_time import EventTime
 
+DEFAULT_SHARDS = 1_024
 ENTRIES_PER_SHARD = 10_000
 SHARDS_PER_TASK = 8
 
@@ -129,7 +130,7 @@ def process_keyed(
     ts: str = "ts",
     *,
     split_by: Column | None = None,
-    shards: int = 1_024,
+    shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
     """Run ``logic`` per key. Timers follow the watermark of ``ts``, or without ``time`` the clock.
 

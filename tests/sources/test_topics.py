@@ -2,8 +2,8 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from clicktide.plans.ingest import ingest_behavior_topic
-from clicktide.sources.topics import FolderTopic, KafkaTopic, keyless_messages
+from clicktide.plans.ingest import topic_ingest_live
+from clicktide.sources.topics import FolderTopic, keyless_messages, open_topic
 from clicktide.streaming.replay import run_to_end
 from tests.support import assert_rows, frame
 
@@ -24,11 +24,11 @@ def test_published_lines_come_back_unchanged_at_distinct_offsets(spark, target):
 def test_the_start_matters_only_without_a_saved_position(spark, tmp_path, target, start, users):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     _publish(topic, "a,1,1,pv,1")
-    job = ingest_behavior_topic(topic, target, start)
+    job = topic_ingest_live(topic, target, start)
     _publish(topic, "b,1,1,pv,1")
     run_to_end(job)
     _publish(topic, "c,1,1,pv,1")
-    run_to_end(ingest_behavior_topic(topic, target))
+    run_to_end(topic_ingest_live(topic, target))
     assert_rows(job.read().select("user_id"), zip(users))
 
 
@@ -41,7 +41,7 @@ def test_kafka_is_asked_for_the_topic_and_its_rows_are_decoded(spark):
     connected.options.return_value.load.return_value = frame(
         spark, layout, [(None, "é".encode(), "clicks", 2, 40, 1000)]
     )
-    records = KafkaTopic(session, "broker.example:9092", "clicks").subscribe("unused")
+    records = open_topic(session, "kafka://broker.example:9092/clicks").subscribe("unused")
     session.readStream.format.assert_called_once_with("kafka")
     connected.options.assert_called_once_with(subscribe="clicks", startingOffsets="latest")
     assert_rows(records, [(2, 40, 1000, None, "é")])
