@@ -24,6 +24,8 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        # The tests run many short queries, for which the quick compiler alone is faster.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
