@@ -7,7 +7,7 @@ A row is *stale* if its own span has expired on arrival. It can join an open ses
 that session's end, so the other rows alone decide which sessions exist. Among those, cutting off
 the expired part of every span turns "touches while still open" into plain overlap.
 
-A stale row is judged against the session that is open at the cutoff it met. If it starts inside
+A stale row is held against the session that is open at the cutoff it met. If it starts inside
 that session it counts. Only rows that start earlier depend on the order of arrival, since each one
 that is accepted extends the session backwards, and only they are walked one by one.
 """

@@ -1,7 +1,7 @@
 """Watermarks that move with every row, and what they make late.
 
 Spark moves its own watermark once per micro-batch and drops late rows silently. Here each row is
-judged by the ``high_water`` it meets, the largest event time that arrived before it. The verdict
+held to the ``high_water`` it meets, the largest event time that arrived before it. What is late
 thus does not depend on how a feed is cut into batches, and late rows can be kept.
 """
 
@@ -71,7 +71,7 @@ class LatenessPolicy:
         """Whether the window takes no more corrections."""
         return self.is_closed(shifted(window_end, self.grace), high_water)
 
-    def verdict(self, ts: str = "ts") -> Column:
+    def timeliness(self, ts: str = "ts") -> Column:
         """``ON_TIME``, ``LATE_UPDATE`` or ``DROPPED``, for a row with a ``high_water``."""
         end, high_water = self.windows.bounds(ts)["window_end"], F.col("high_water")
         return (
@@ -81,21 +81,21 @@ class LatenessPolicy:
         )
 
 
-def tally_verdicts(rows: DataFrame, groups: Sequence[str], verdict: Column) -> DataFrame:
-    """Count each group's rows by verdict: ``groups, on_time, late_updates, dropped``."""
+def tally_timeliness(rows: DataFrame, groups: Sequence[str], timeliness: Column) -> DataFrame:
+    """Count each group's rows by timeliness: ``groups, on_time, late_updates, dropped``."""
     return rows.groupBy(*groups).agg(
-        F.count_if(verdict == ON_TIME).alias("on_time"),
-        F.count_if(verdict == LATE_UPDATE).alias("late_updates"),
-        F.count_if(verdict == DROPPED).alias("dropped"),
+        F.count_if(timeliness == ON_TIME).alias("on_time"),
+        F.count_if(timeliness == LATE_UPDATE).alias("late_updates"),
+        F.count_if(timeliness == DROPPED).alias("dropped"),
     )
 
 
 def window_tallies(
     rows: DataFrame, keys: Sequence[str], policy: LatenessPolicy, ts: str = "ts"
 ) -> DataFrame:
-    """``tally_verdicts`` per key and window, for rows with a ``high_water``."""
+    """``tally_timeliness`` per key and window, for rows with a ``high_water``."""
     windowed = rows.withColumns(policy.windows.bounds(ts))
-    return tally_verdicts(windowed, [*keys, *BOUNDS], policy.verdict(ts))
+    return tally_timeliness(windowed, [*keys, *BOUNDS], policy.timeliness(ts))
 
 
 def first_counts(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:

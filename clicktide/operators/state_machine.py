@@ -82,25 +82,27 @@ def run_state_machine(
     }
 
     def marked(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(marks).sortWithinPartitions(SLICE, *keys, *ordered.order)
-
-    # One row per slice, and the number of slices is bounded.
-    crossings = (
-        marked(ordered.sliced.where(ordered.continues))
-        .select(SLICE, *marks)
-        .mapInArrow(partial(_crossings, moves), "slice int, resumes boolean, exits array<int>")
-        .collect()
-    )
-    entries = np.zeros(max((row.slice for row in crossings), default=0) + 3, np.int32)
-    for number, resumes, exits in sorted(crossings):
-        entries[number + 1] = exits[entries[number] if resumes else 0]
+        return rows.withColumns(marks).sortWithinPartitions(*keys, SLICE, *ordered.order)
 
+    leaving = marked(ordered.sliced.where(ordered.continues)).select(SLICE, *marks)
+    entries = _entry_states(leaving, moves) if ordered.is_split else np.zeros(1, np.int32)
     added = [StructField("output", StringType()), StructField("state_no", IntegerType())]
     schema = StructType([*events.select(columns).schema, *added])
     run = partial(_run, moves, outputs, entries, columns)
     return marked(ordered.sliced).mapInArrow(run, schema)
 
 
+def _entry_states(leaving: DataFrame, moves: np.ndarray) -> np.ndarray:
+    """By slice, the state of the key that resumes there, from the rows of keys that go on."""
+    schema = "slice int, resumes boolean, exits array<int>"
+    # One row per cut, and the number of cuts is bounded.
+    crossings = sorted(leaving.mapInArrow(partial(_crossings, moves), schema).collect())
+    entries = np.zeros(len(crossings) + 1, np.int32)
+    for number, resumes, exits in crossings:
+        entries[number + 1] = exits[entries[number] if resumes else 0]
+    return entries
+
+
 def _compose_prefixes(maps: np.ndarray) -> np.ndarray:
     """Turn one state map per row into the map of all rows up to it, by repeated doubling."""
     reach = 1
@@ -139,10 +141,9 @@ def _run(
 ) -> Batches:
     state = 0
     for batch in batches:
-        event, first = batch["_event"].to_numpy(), batch["_first"].to_numpy(False)
-        # Slices past the last crossing read the final element, which is the start state.
-        inherited = entries.take(batch[SLICE].to_numpy(), mode="clip")
-        entry = np.where(first, np.where(batch["_resumes"].to_numpy(False), inherited, 0), state)
+        event, first = batch["_event"].to_numpy(), np.asarray(batch["_first"])
+        inherited = np.where(np.asarray(batch["_resumes"]), entries[batch[SLICE].to_numpy()], 0)
+        entry = np.where(first, inherited, state)
         pinned = first | (np.arange(len(first)) == 0)
         maps = moves[event]
         maps[pinned] = moves[event[pinned], entry[pinned]][:, None]

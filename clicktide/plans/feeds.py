@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import MILLISECOND, NO_TIME, SECOND
 from clicktide.operators.lateness import (
     LatenessPolicy,
-    tally_verdicts,
+    tally_timeliness,
     union_with_watermark,
     watermark,
     with_high_water,
@@ -109,15 +109,15 @@ def lateness_by_tolerance(spark: SparkSession, tables: str) -> DataFrame:
     five-second windows with five seconds of grace.
     """
     events = materialize(parse_keyed_lines(read_table(spark, tables, "keyed_lines")).accepted)
-    verdicts = (
+    per_delay = (
         F.struct(
             F.lit(seconds).alias("delay_s"),
-            LatenessPolicy(FIVE_SECONDS, seconds * SECOND, GRACE).verdict().alias("verdict"),
+            LatenessPolicy(FIVE_SECONDS, seconds * SECOND, GRACE).timeliness().alias("timeliness"),
         )
         for seconds in CANDIDATE_DISORDER_SECONDS
     )
-    judged = with_high_water(events, ARRIVAL).select("feed", F.inline(F.array(*verdicts)))
-    return tally_verdicts(judged, ["delay_s", "feed"], F.col("verdict"))
+    marked = with_high_water(events, ARRIVAL).select("feed", F.inline(F.array(*per_delay)))
+    return tally_timeliness(marked, ["delay_s", "feed"], F.col("timeliness"))
 
 
 LATENESS_BY_TOLERANCE_SQL = f"""

@@ -1,7 +1,7 @@
 """Live handling of late rows, with the per-row watermark of ``operators.lateness``.
 
-The high water is saved with every micro-batch, so a replayed batch is judged the same way, and the
-cut into batches never changes a verdict.
+The high water is saved with every micro-batch, so a replayed batch is routed the same way, and the
+cut into batches never changes what is late.
 """
 
 from collections.abc import Callable, Sequence
@@ -52,12 +52,12 @@ def route_late_rows(feed: OrderedFeed, time: EventTime, target: str) -> StreamJo
     """Emit rows with the ``watermark`` they met; those strictly older go to the ``LATE`` output."""
 
     def step(rows: DataFrame, batch: MicroBatch, _: _HighWater) -> None:
-        judged = rows.withColumn("watermark", watermark(time.delay)).drop("high_water")
-        late, on_time = split_rows(judged, F.col("ts") < F.col("watermark"))
+        marked = rows.withColumn("watermark", watermark(time.delay)).drop("high_water")
+        late, on_time = split_rows(marked, F.col("ts") < F.col("watermark"))
         batch.emit(on_time)
         batch.emit(late, LATE)
 
-    return _judged_in_steps(feed, time, step, target)
+    return _marked_in_steps(feed, time, step, target)
 
 
 def count_windows_with_lateness(
@@ -77,7 +77,7 @@ def count_windows_with_lateness(
     end = F.col("window_end")
 
     def step(rows: DataFrame, batch: MicroBatch, high_water: _HighWater) -> None:
-        dropped, counted = split_rows(rows, policy.verdict() == DROPPED)
+        dropped, counted = split_rows(rows, policy.timeliness() == DROPPED)
         batch.emit(dropped.drop("high_water"), LATE)
         fresh = window_tallies(counted, keys, policy).withColumn("emitted", F.lit(0).cast("long"))
         tallies = materialize(
@@ -91,7 +91,7 @@ def count_windows_with_lateness(
         unsealed = tallies.where(~policy.is_sealed(end, high_water.after))
         batch.carry("tallies", unsealed.withColumn("emitted", F.col("late_updates")))
 
-    return _judged_in_steps(feed, time, step, target)
+    return _marked_in_steps(feed, time, step, target)
 
 
 def closing_sessions_live(
@@ -108,10 +108,10 @@ def closing_sessions_live(
         batch.emit(closed)
         batch.carry("open", still_open)
 
-    return _judged_in_steps(feed, time, step, target)
+    return _marked_in_steps(feed, time, step, target)
 
 
-def _judged_in_steps(
+def _marked_in_steps(
     feed: OrderedFeed,
     time: EventTime,
     step: Callable[[DataFrame, MicroBatch, _HighWater], None],
@@ -122,7 +122,7 @@ def _judged_in_steps(
     def as_time(value: int | None) -> Column:
         return F.timestamp_micros(F.lit(value).cast("long"))
 
-    def judge(raw: DataFrame, batch: MicroBatch) -> None:
+    def mark(raw: DataFrame, batch: MicroBatch) -> None:
         events, malformed = feed.parse(raw.where(F.col("_end").isNull()).drop("_end"))
         batch.emit(malformed, QUARANTINE)
         before = as_time(batch.notes.get("high_water"))
@@ -137,4 +137,4 @@ def _judged_in_steps(
         step(rows, batch, _HighWater(before, as_time(after)))
 
     stream = feed.stream.withColumn("_end", as_time(None))
-    return in_steps(time.with_end_marker(stream, "_end"), judge, target)
+    return in_steps(time.with_end_marker(stream, "_end"), mark, target)

@@ -39,8 +39,15 @@ class MicroBatch:
         self._staged = OwnFolder(state, "staged")
         self.notes: dict = contents.get("notes", {})
 
+    @property
+    def is_first(self) -> bool:
+        return self._number == 0
+
     def emit(self, rows: DataFrame, output: str = MAIN) -> None:
-        """Commit this batch's rows for one output. Call it once per output."""
+        """Commit this batch's rows for one output. Call it at most once per output.
+
+        An output can be read once it has been written, so the first batch should write them all.
+        """
         self._output(output).commit(rows, self._number)
 
     def emitted(self, output: str = MAIN) -> DataFrame:
@@ -142,13 +149,10 @@ def in_event_time(
         end = start if newest is None else max(start, newest - micros(time.delay))
         progress = Progress(start, end)
 
-        if oldest is not None and oldest < start:
+        if batch.is_first or (oldest is not None and oldest < start):
             batch.emit(rows.where(at < start), LATE)
         batch.carry("held", rows.where(progress.leaves_open(ts) & (at < END_OF_TIME)))
         batch.notes["watermark"] = end
-        # Until the first row is due, the step has nothing to work on and nothing to carry.
-        if batch.notes.get("begun") or newest == END_OF_TIME or (end > start and oldest < end):
-            batch.notes["begun"] = True
-            step(rows.where(progress.completes(ts)), batch, progress)
+        step(rows.where(progress.completes(ts)), batch, progress)
 
     return in_steps(time.with_end_marker(stream, ts), release, target)

@@ -91,7 +91,7 @@ def rank_sliding_windows(
             .groupBy(item, "first_start", "stop")
             .agg(F.sum("cnt").alias("cnt"))
         )
-        if windows_closed_by(progress.end) > windows_closed_by(progress.start):
+        if batch.is_first or windows_closed_by(progress.end) > windows_closed_by(progress.start):
             ranked = top_n_per_window(panes, item, windows, places)
             batch.emit(ranked.where(progress.completes(shifted("window_end", -MICROSECOND))))
         batch.carry("panes", panes.where(F.col("stop") - slide + size > progress.end))

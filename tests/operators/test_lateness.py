@@ -22,7 +22,7 @@ def _emissions(spark, feed, delay, grace):
     rows = with_high_water(frame(spark, SCHEMA, feed), ["number"])
     tallies = window_tallies(rows, ["key"], policy)
     emitted = first_counts(tallies, ["key"]).union(corrected_counts(tallies, ["key"]))
-    return emitted, rows.where(policy.verdict() == DROPPED).select("number")
+    return emitted, rows.where(policy.timeliness() == DROPPED).select("number")
 
 
 def test_high_water_excludes_the_row_itself(spark):

@@ -9,7 +9,7 @@ from tests import models
 from tests.support import assert_rows, frame, tiny_arrow_batches
 
 SCHEMA = "key string, id long, ts timestamp, value string"
-JUDGED = "key string, number long, ts timestamp, high_water timestamp"
+MARKED = "key string, number long, ts timestamp, high_water timestamp"
 
 
 @pytest.mark.parametrize(
@@ -45,7 +45,7 @@ def test_sessions_take_further_folds(spark):
 
 
 def _closing(spark, feed, delay):
-    rows = frame(spark, JUDGED, models.with_high_water(feed))
+    rows = frame(spark, MARKED, models.with_high_water(feed))
     return closing_sessions(rows, ["key"], ["number"], 5 * SECOND, delay)
 
 

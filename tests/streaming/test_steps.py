@@ -50,6 +50,7 @@ def test_rows_wait_for_the_watermark_and_late_ones_are_kept(spark, inbox, target
     job = in_event_time(rows.stream, "ts", time, lambda due, batch, _: batch.emit(due), target)
     rows.feed(job, [(1000,), (7000,), (10_000,), (None,)])
     assert_rows(job.read(), [(1000,)])
+    assert_rows(job.read(LATE), [])
     rows.feed(job, [(6999,), (7000,)], end=time)
     assert_rows(job.read(), [(1000,), (7000,), (7000,), (10_000,)])
     assert_rows(job.read(LATE), [(6999,)])
