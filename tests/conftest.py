@@ -21,6 +21,7 @@ def spark():
     # A zone with daylight saving, to show that no result depends on the session's zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
