@@ -3,6 +3,11 @@
 Data crosses to Python in Arrow batches. Code that works on groups gets their rows as an iterator of
 named tuples, in order, so a group need not fit in memory. In those rows, and in the tuples it
 returns, timestamps are naive datetimes in UTC.
+
+A rule that sees all rows of a group runs in one task. If a group can be too large for that, also
+pass ``condense``, which reduces a stretch of successive rows to a small, plain, picklable value.
+The stretches of a large group are then condensed in parallel, and the rule gets those values, in
+order, in place of the rows.
 """
 
 import pickle
@@ -29,7 +34,8 @@ from clicktide.session import task_count
 ROWS_PER_BATCH = 10_000
 MAX_OPEN_ACCUMULATORS = 100_000
 
-GroupRule = Callable[[tuple, Iterator[tuple]], Iterable[tuple]]
+GroupRule = Callable[[tuple, Iterator[Any]], Iterable[tuple]]
+Condense = Callable[[Iterator[tuple]], Any]
 RowStream = Callable[[Iterator[tuple]], Iterable[tuple]]
 
 
@@ -118,8 +124,9 @@ def process_windows(
     keys: Sequence[str],
     windows: Windows,
     order: Sequence[str],
-    rule: Callable[[tuple, tuple, Iterator[tuple]], Iterable[tuple]],
+    rule: Callable[[tuple, tuple, Iterator[Any]], Iterable[tuple]],
     schema: str,
+    condense: Condense | None = None,
 ) -> DataFrame:
     """Call ``rule(key, (start, end), rows)`` for each key and tumbling window of ``order[0]``.
 
@@ -133,6 +140,7 @@ def process_windows(
         order,
         lambda group, members: rule(group[:-2], group[-2:], members),
         schema,
+        condense,
     )
 
 
@@ -141,41 +149,48 @@ def process_two_inputs(
     right: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    rule: Callable[[tuple, Iterator[Any]], Iterable[tuple]],
+    rule: GroupRule,
     schema: str,
-    condense: Callable[[Iterator[tuple]], Any] | None = None,
+    condense: Condense | None = None,
 ) -> DataFrame:
     """Call ``rule(key, rows)`` once for every key of either input.
 
     The rows of both inputs come merged in ``order`` and carry ``is_left``; a column that one input
     lacks is null in its rows. Returns the keys and the columns in ``schema``.
-
-    Pass ``condense`` if a key can be too large for one task. It reduces a stretch of successive
-    rows to a small, plain, picklable value. The stretches of a hot key are then condensed in
-    parallel, and ``rule`` gets those values, in order, in place of the rows.
     """
     merged = left.withColumn("is_left", F.lit(True)).unionByName(
         right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
     )
+    return _map_groups(merged, keys, order, rule, schema, condense)
+
+
+def _map_groups(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    rule: GroupRule,
+    schema: str,
+    condense: Condense | None = None,
+) -> DataFrame:
     if condense is None:
-        return _map_groups(merged, keys, order, rule, schema)
-    stretches = _map_groups(
-        OrderedRows.of(merged, keys, order).sliced,
-        [*keys, SLICE],
+        return _map_whole_groups(rows, groups, order, rule, schema)
+    stretches = _map_whole_groups(
+        OrderedRows.of(rows, groups, order).sliced,
+        [*groups, SLICE],
         order,
         lambda _, members: [(pickle.dumps(condense(members)),)],
         "condensed binary",
     )
-    return _map_groups(
+    return _map_whole_groups(
         stretches,
-        keys,
+        groups,
         [SLICE],
-        lambda key, parts: rule(key, (pickle.loads(part[-1]) for part in parts)),
+        lambda group, parts: rule(group, (pickle.loads(part[-1]) for part in parts)),
         schema,
     )
 
 
-def _map_groups(
+def _map_whole_groups(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], rule: GroupRule, schema: str
 ) -> DataFrame:
     """Stream sorted partitions through ``rule``, at far less cost per group than a DataFrame."""

@@ -45,9 +45,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings inside the block and put the caller's own back afterwards."""
+def temporary_settings(
+    spark: SparkSession, settings: Mapping[str, str], defaults: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Apply ``settings`` inside the block, and ``defaults`` where the session has no value."""
     with _settings_lock:
+        unset = {k: v for k, v in (defaults or {}).items() if spark.conf.get(k, None) is None}
+        settings = {**unset, **settings}
         before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():

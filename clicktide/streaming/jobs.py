@@ -55,9 +55,8 @@ class StreamJob:
             writer = self.writer.trigger(processingTime=interval_text(every))
         on_local_disk = SharedPath(self.spark, self.target).path.startswith("file:")
         defaults = DEFAULT_SETTINGS | (LOCAL_DISK_SETTINGS if on_local_disk else {})
-        unset = {name: v for name, v in defaults.items() if self.spark.conf.get(name, None) is None}
         writer = writer.option("checkpointLocation", f"{self.target}/_checkpoint")
-        with temporary_settings(self.spark, {**unset, **self.settings}):
+        with temporary_settings(self.spark, self.settings, defaults):
             return writer.toTable(self.table) if self.table else writer.start()
 
 

@@ -80,6 +80,20 @@ def test_a_window_rule_sees_key_bounds_and_ordered_rows(spark):
         assert_rows(described, [("a", 0, 5000, text)])
 
 
+def test_a_crowded_window_can_be_condensed_in_parts(spark):
+    def ids_of(rows):
+        return [row.id for row in rows]
+
+    def check(key, bounds, stretches):
+        stretches = list(stretches)
+        yield len(stretches) > 8, sum(stretches, []) == list(range(500))
+
+    rows = frame(spark, SCHEMA, [("a", i, 0, 0) for i in reversed(range(500))])
+    columns = "split boolean, in_order boolean"
+    checked = custom.process_windows(rows, ["key"], WINDOWS, ["ts", "id"], check, columns, ids_of)
+    assert_rows(checked, [("a", 0, 5000, True, True)])
+
+
 @pytest.mark.parametrize("in_parts", [False, True])
 def test_a_two_input_rule_runs_once_for_each_key_of_either_input(spark, in_parts):
     events = models.random_events(20, 400, [0, 1], span=20_000) + [("lone", 999, 0, 1)]

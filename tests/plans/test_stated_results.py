@@ -1,17 +1,36 @@
 """Holds every ready-made job to the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from clicktide.plans.catalog import jobs, stated_result
-from tests.support import assert_rows, run_sql
+from tests.support import assert_same, run_sql, tuples
 
 STATED = {name: job for name, job in jobs().items() if stated_result(job)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected jobs, running a few at a time in one session, as an application might."""
+
+    @inheritable_thread_target(spark)
+    def run(name):
+        result = STATED[name](spark, tables)
+        return result.columns, tuples(result)
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, tables, name, pytestconfig):
-    columns, expected = run_sql(tables, stated_result(STATED[name]))
-    result = STATED[name](spark, tables)
+def test_job_returns_what_its_sql_states(results, tables, name, pytestconfig):
+    expected_columns, expected = run_sql(tables, stated_result(STATED[name]))
+    columns, rows = results.pop(name).result()
     assert expected or pytestconfig.getoption("--tables") == "empty"
-    assert result.columns == columns
-    assert_rows(result, expected)
+    assert columns == expected_columns
+    assert_same(rows, expected)

@@ -49,8 +49,12 @@ def tuples(rows: DataFrame) -> list[tuple]:
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    assert_same(tuples(actual), expected)
+
+
+def assert_same(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare as multisets, naming a few of the rows that differ."""
-    got, wanted = Counter(tuples(actual)), Counter(expected)
+    got, wanted = Counter(actual), Counter(expected)
     extra, missing = list(got - wanted), list(wanted - got)
     assert not extra and not missing, f"unexpected {extra[:5]}, missing {missing[:5]}"
 

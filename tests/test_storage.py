@@ -41,6 +41,12 @@ def test_a_file_is_never_replaced(spark, tmp_path):
     assert path.read_json() == {"é": 1}
 
 
+def test_defaults_yield_to_the_session(spark):
+    with temporary_settings(spark, {}, {"spark.sql.shuffle.partitions": "3", "unset.before": "1"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get("unset.before") == "1"
+
+
 def test_temporary_settings_are_put_back(spark):
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3", "unset.before": "1"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
