@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.functions.times import MINUTE, SECOND
 from clicktide.operators.windows import Windows
@@ -68,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument(
             "--every-seconds", type=float, help="keep running; by default stop when caught up"
         )
+        stream.add_argument(
+            "--end-input", action="store_true", help="no more rows will come: close all windows"
+        )
     return parser
 
 
@@ -89,7 +92,7 @@ def _live(options: argparse.Namespace) -> None:
     offered = {
         "tables": options.tables,
         "target": options.target,
-        "time": EventTime(options.delay_seconds * SECOND),
+        "time": _event_time(spark, options, options.target),
         "topic": open_topic(spark, options.topic or f"{options.tables}/behavior_topic.parquet"),
         "start": options.start,
     }
@@ -121,13 +124,21 @@ def _hot_products(options: argparse.Namespace) -> None:
 
 def _watch_products(options: argparse.Namespace) -> None:
     """Rank the windows that newly arrived log files close, going on from the last run."""
-    spark, time = build_session(), EventTime(options.delay_seconds * SECOND)
+    spark = build_session()
+    time = _event_time(spark, options, options.output)
     built = rank_arriving_files(
         spark, options.input, time, options.output, _windows(options), options.places
     )
     _follow(built, options.every_seconds)
 
 
+def _event_time(spark: SparkSession, options: argparse.Namespace, target: str) -> EventTime:
+    time = EventTime(options.delay_seconds * SECOND, end_signal=f"{target}/_end")
+    if options.end_input:
+        time.end_input(spark)
+    return time
+
+
 def _windows(options: argparse.Namespace) -> Windows:
     return Windows(options.size_minutes * MINUTE, options.slide_minutes * MINUTE)
 

@@ -32,7 +32,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table as a stream, in place. What it holds at the start forms the first batch."""
-    if not SharedPath(spark, f"{folder}/{name}.parquet").exists():
-        raise FileNotFoundError(f"{folder}/{name}.parquet")
+    return stream_parquet(spark, f"{folder}/{name}.parquet", SCHEMAS[name])
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Stream an existing Parquet folder or file."""
+    location = SharedPath(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(path)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    parent, _, name = location.path.rpartition("/")
+    return spark.readStream.schema(schema).parquet(f"{parent}/{{{name}}}")

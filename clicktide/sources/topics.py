@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.sinks.files import row_in_task, write_once
+from clicktide.sources.tables import stream_parquet
 from clicktide.storage import SharedPath
 
 RECORD_SCHEMA = (
@@ -94,12 +95,12 @@ class FolderTopic:
         as_records(appended).write.parquet(self.folder, mode="append")
 
     def read(self) -> DataFrame:
-        return self._records(self.spark.read)
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(self._existing_folder())
 
     def subscribe(self, progress: str, start: Start = "latest") -> DataFrame:
         if start not in ("latest", "earliest"):
             raise ValueError(f"unknown starting position: {start}")
-        records = self._records(self.spark.readStream)
+        records = stream_parquet(self.spark, self._existing_folder(), RECORD_SCHEMA)
         choice = SharedPath(self.spark, f"{progress}/_start.json")
         if not choice.exists():
             choice.write_json(start)
@@ -112,9 +113,11 @@ class FolderTopic:
             .select(*records.columns)
         )
 
-    def _records(self, reader) -> DataFrame:
-        SharedPath(self.spark, self.folder).make_folder()
-        return reader.schema(RECORD_SCHEMA).parquet(self.folder)
+    def _existing_folder(self) -> str:
+        folder = SharedPath(self.spark, self.folder)
+        if not folder.exists():
+            folder.make_folder()
+        return folder.path
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:

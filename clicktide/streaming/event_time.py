@@ -57,4 +57,6 @@ class EventTime:
         """Announce that no more rows will come. Any that do come afterwards are late."""
         if self.end_signal is None:
             raise ValueError("this stream has no end signal")
-        (SharedPath(spark, self.end_signal) / "end").write_json("end of input")
+        signal = SharedPath(spark, self.end_signal) / "end"
+        if not signal.exists():
+            signal.write_json("end of input")

@@ -4,8 +4,9 @@ import pytest
 
 from clicktide.plans.ingest import topic_ingest_live
 from clicktide.sources.topics import FolderTopic, keyless_messages, open_topic
+from clicktide.streaming.jobs import append_to_files
 from clicktide.streaming.replay import run_to_end
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, write_archive
 
 
 def _publish(topic, *lines):
@@ -20,6 +21,14 @@ def test_published_lines_come_back_unchanged_at_distinct_offsets(spark, target):
     assert topic.read().select("partition_id", "msg_offset").distinct().count() == 8
 
 
+def test_an_archived_file_can_serve_as_a_topic(spark, tmp_path):
+    tables = write_archive(tmp_path, behavior_topic=[(0, 7, 1000, "line")])
+    records = open_topic(spark, f"{tables}/behavior_topic.parquet").subscribe(tables, "earliest")
+    job = append_to_files(records, f"{tables}/copy")
+    run_to_end(job)
+    assert_rows(job.read(), [(0, 7, 1000, None, "line")])
+
+
 @pytest.mark.parametrize(("start", "users"), [("latest", "bc"), ("earliest", "abc")])
 def test_the_start_matters_only_without_a_saved_position(spark, tmp_path, target, start, users):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
