@@ -54,7 +54,7 @@ class EventTime:
         )
 
     def end_input(self, spark: SparkSession) -> None:
-        """Announce that no more rows will come. Any that do come afterwards are late."""
+        """Announce that no more rows will come, while the job is stopped or has caught up."""
         if self.end_signal is None:
             raise ValueError("this stream has no end signal")
         signal = SharedPath(spark, self.end_signal) / "end"

@@ -13,7 +13,7 @@ from pyspark.sql.types import TimestampType
 from clicktide.functions.times import MICROSECOND, SECOND
 from clicktide.session import task_count
 from clicktide.sinks.files import write_lines
-from clicktide.storage import scratch_folder
+from clicktide.storage import SharedPath, scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, catch_up
 
@@ -68,9 +68,13 @@ def replayed(
     arrival: str = "arrival_ts",
     target: str | None = None,
 ) -> StreamJob:
-    """Deliver ``feeds`` by a ``Replay`` to the job ``build(*streams, target)``, and return it."""
-    replay = Replay(*feeds, arrival=arrival)
-    job = build(*map(replay.stream, feeds), target or scratch_folder(feeds[0].sparkSession, "job"))
+    """Deliver ``feeds`` by a ``Replay`` to the job ``build(*streams, target)``, and return it.
+
+    On the ``target`` of an earlier replay, the job takes the feeds as further deliveries.
+    """
+    target = target or scratch_folder(feeds[0].sparkSession, "job")
+    replay = Replay(*feeds, arrival=arrival, folder=f"{target}/_delivered")
+    job = build(*map(replay.stream, feeds), target)
     replay.run(job)
     return job
 
@@ -107,14 +111,22 @@ class Replay:
     Each delivery is one micro-batch. The jobs stop after it, and resume from their checkpoints.
     """
 
-    def __init__(self, *feeds: DataFrame, arrival: str = "arrival_ts", deliveries: int = 2):
+    def __init__(
+        self,
+        *feeds: DataFrame,
+        arrival: str = "arrival_ts",
+        deliveries: int = 2,
+        folder: str | None = None,
+    ):
         self._spark = feeds[0].sparkSession
+        self._folder = folder or scratch_folder(self._spark, "deliveries")
+        self._arrival = F.col(arrival)
         is_time = isinstance(feeds[0].schema[arrival].dataType, TimestampType)
-        self._arrival = F.unix_micros(arrival) if is_time else F.col(arrival)
-        arrivals = reduce(DataFrame.union, (f.select(self._arrival.alias("at")) for f in feeds))
+        as_number = (F.unix_micros(arrival) if is_time else self._arrival).alias("at")
+        arrivals = reduce(DataFrame.union, (feed.select(as_number) for feed in feeds))
         fractions = [part / deliveries for part in range(1, deliveries + 1)]
-        quantiles = arrivals.agg(F.percentile_approx("at", fractions, 100)).first()[0]
-        self._cuts = (quantiles or [])[:-1]
+        quantiles = arrivals.agg(F.percentile_approx("at", fractions, 100)).first()[0] or []
+        self._cuts = [F.timestamp_micros(F.lit(q)) if is_time else F.lit(q) for q in quantiles[:-1]]
         self._feeds: list[tuple[DataFrame, Callable[[DataFrame], None]]] = []
 
     def stream(self, feed: DataFrame) -> DataFrame:
@@ -123,25 +135,21 @@ class Replay:
 
     def parquet_folder(self, feed: DataFrame) -> str:
         """The folder to which ``feed`` will be delivered, as Parquet files."""
-        inbox = scratch_folder(self._spark, "inbox")
+        inbox = self._next_inbox()
         self._feeds.append((feed, lambda part: part.write.parquet(inbox, "append")))
         return inbox
 
     def text_folder(self, feed: DataFrame, column: str) -> str:
         """The folder to which the lines in ``column`` will be delivered, as text files."""
-        inbox = scratch_folder(self._spark, "inbox")
+        inbox = self._next_inbox()
         self._feeds.append((feed, lambda part: write_lines(part.select(column), inbox, "append")))
         return inbox
 
     def event_time(self, *events: DataFrame, ts: str = "ts") -> EventTime:
         """Event time that tolerates just enough disorder for no delivery to be late."""
-        times = reduce(
-            DataFrame.union,
-            (
-                rows.select(self._delivery.alias("delivery"), F.unix_micros(ts).alias("at"))
-                for rows in events
-            ),
-        )
+        delivery = F.coalesce(*(F.when(holds, i) for i, holds in enumerate(self._deliveries())))
+        columns = (delivery.alias("delivery"), F.unix_micros(ts).alias("at"))
+        times = reduce(DataFrame.union, (rows.select(*columns) for rows in events))
         spans = sorted(times.dropna().groupBy("delivery").agg(F.min("at"), F.max("at")).collect())
         newest = accumulate((latest for _, _, latest in spans), max)
         lags = [seen - earliest for seen, (_, earliest, _) in zip(newest, spans[1:])]
@@ -149,12 +157,18 @@ class Replay:
 
     def run(self, *jobs: StreamJob, time: EventTime | None = None) -> None:
         """Make every delivery and run the jobs after each. The last one ends their ``time``."""
-        last = len(self._cuts)
-        for number in range(last + 1):
+        for number, holds in enumerate(self._deliveries()):
             for feed, deliver in self._feeds:
-                deliver(feed.where(self._delivery == number))
-            run_to_end(*jobs, time=time if number == last else None)
-
-    @property
-    def _delivery(self) -> Column:
-        return sum(((self._arrival > cut).cast("int") for cut in self._cuts), F.lit(0))
+                deliver(feed.where(holds))
+            run_to_end(*jobs, time=time if number == len(self._cuts) else None)
+
+    def _next_inbox(self) -> str:
+        inbox = SharedPath(self._spark, f"{self._folder}/feed-{len(self._feeds)}")
+        inbox.make_folder()
+        return inbox.path
+
+    def _deliveries(self) -> list[Column]:
+        """Each delivery's condition on arrival, as a range by which a scan can skip data."""
+        after = [F.lit(True), *(self._arrival > cut for cut in self._cuts)]
+        up_to = [self._arrival.isNull() | (self._arrival <= cut) for cut in self._cuts]
+        return [low & high for low, high in zip(after, [*up_to, F.lit(True)])]

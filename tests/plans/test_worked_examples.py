@@ -1,8 +1,10 @@
 """Small stories, worked out by hand, told through the ready-made jobs. All rows are made up."""
 
+from functools import partial
+
 import pytest
 
-from clicktide.plans import amounts, csv_exports, logins, orders, payments, visits
+from clicktide.plans import amounts, csv_exports, ingest, logins, orders, payments, visits
 from tests.support import assert_rows, write_archive
 
 
@@ -83,3 +85,10 @@ def test_csv_lines_without_a_user_count_as_none(run):
     lines = ["Mary,/a", "Bob,/b", '"Mary",/c,not a time', ",/d", "Liz"]
     counts = run(csv_exports.csv_user_counts, visit_csv_lines=[("a.csv", line) for line in lines])
     assert_rows(counts, [("Mary", 2), ("Bob", 1), (None, 0)])
+
+
+def test_a_second_archive_updates_the_same_target(run, target):
+    upsert = partial(ingest.last_url_upsert, target=target)
+    run(upsert, page_visits=_feed(("ann", "/new", 5000), ("bob", "/old", 1000)))
+    table = run(upsert, page_visits=_feed(("ann", "/old", 2000), ("bob", "/new", 3000)))
+    assert_rows(table.select("username", "url"), [("ann", "/new"), ("bob", "/new")])
