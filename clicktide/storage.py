@@ -52,13 +52,16 @@ class SharedPath:
         if not self._files.mkdirs(self._location):
             raise OSError(f"cannot create {self.path}")
 
-    def read_json(self) -> Any:
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._location)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
     def write_json(self, value: Any) -> None:
         """Create this file, all at once. An existing one is never replaced."""
         staged = self.parent / f"_staged-{uuid4().hex}"
