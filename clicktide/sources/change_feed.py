@@ -53,13 +53,14 @@ def decode_changes(
 def _whole_object(text: str, schema: str) -> Column:
     """Parse a JSON object; null if it is cut off or followed by more text.
 
-    Spark stops reading after the first value, so the text is wrapped in an object whose last field
-    is only reached if nothing else follows it.
+    Spark stops reading after the first value, so the text is put in an array, before a seal that is
+    only reached if nothing else follows it. The seal is the text's own hash, which it cannot forge.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(wrapped, f"values array<struct<{schema}>>, complete boolean", _STRICT_JSON)
-    only_value = F.transform(
-        F.array(parsed),
-        lambda p: F.when(p["complete"] & (F.size(p["values"]) == 1), F.get(p["values"], 0)),
-    )
-    return only_value[0]
+    seal = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, f"array<struct<{schema}, _seal string>>", _STRICT_JSON)
+
+    def only_value(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1)["_seal"] == seal), F.get(values, 0))
+
+    return F.transform(F.array(parsed), only_value)[0]

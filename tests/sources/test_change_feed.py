@@ -26,6 +26,8 @@ def test_only_complete_messages_are_accepted(spark, materialized):
     invalid += [f"[{insert}]", f"{insert},{insert}", insert * 2, insert.replace('"', "'")]
     invalid += [change("m", 1, 7), change("c", "1", 7), change("c", 1, "7"), change("c", 1.0, 7)]
     invalid += [change("c", 1, 2**63), change("d", 1, None), '{"heartbeat":true}']
+    invalid += [f'{insert}],"x":[1', f'{insert}],"complete":true}}', f'{{}}],"values":[{insert}']
+    invalid += [f'{insert},{{"_seal":""}}]', f"{insert},[1"]
     messages = frame(spark, MESSAGES, enumerate([f" {insert}\t", *invalid]))
     accepted, rejected = decode_changes(messages, FIELDS, materialized=materialized)
     typed = accepted.select("op", "log_pos", "row_id", "after.username", "changed_at")
