@@ -9,23 +9,26 @@ the expired part of every span turns "touches while still open" into plain overl
 
 A stale row is held against the session that is open at the cutoff it met. If it starts inside
 that session it counts. Only rows that start earlier depend on the order of arrival, since each one
-that is accepted extends the session backwards, and only they are walked one by one.
+that is accepted extends the session backwards, and only they are walked in that order.
 """
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import MICROSECOND, shifted
-from clicktide.operators.sessions import touching_spans
+from clicktide.operators.ordered import OrderedRows, highest
 from clicktide.storage import materialize
 
 SPAN = ("session_start", "session_end", "cnt")
 
+_LOOK_AHEAD = 1024
+
 
 def closing_sessions(
     rows: DataFrame,
@@ -41,8 +44,8 @@ def closing_sessions(
     Sessions that end at or before the high water minus ``delay`` are closed, so two sessions of a
     key may overlap. ``open_sessions`` continues from an earlier result's unclosed sessions.
 
-    ``rows`` is read twice. Rows of equal key and time are combined first, so a hot key costs one
-    row per distinct event time.
+    ``rows`` is read twice. Rows of equal key and time are combined first, and what is left of a
+    hot key is cut into slices.
     """
     spans = rows.select(
         F.struct(*keys).alias("_key"),
@@ -58,7 +61,7 @@ def closing_sessions(
     is_stale = (F.col("session_end") < F.col("_open_from")).eqNullSafe(True)
     stale = spans.where(is_stale)
 
-    outline = materialize(_outline(spans.where(~is_stale), stale))
+    outline = _outline(spans.where(~is_stale), stale)
     members = outline.where(F.col("cnt").isNotNull())
     hosts = outline.where(F.col("cnt").isNull() & F.col("_start").isNotNull()).select(
         "_key", "_open_from", "_session", "_start"
@@ -84,7 +87,7 @@ def closing_sessions(
 
 
 def _outline(fresh: DataFrame, stale: DataFrame) -> DataFrame:
-    """Number the sessions of the fresh spans, and find the one at each cutoff of a stale span.
+    """Name the sessions of the fresh spans, and find the one at each cutoff of a stale span.
 
     Cutoffs appear as rows without ``cnt``. ``_start`` is the session's start by fresh spans alone.
     """
@@ -94,12 +97,17 @@ def _outline(fresh: DataFrame, stale: DataFrame) -> DataFrame:
         F.min(F.greatest("session_start", "_open_from")).alias("_open_from"),
     )
     cutoffs = stale.select("_key", "_open_from").distinct()
-    number = touching_spans(["_key"], F.col("_open_from"), F.coalesce("session_end", "_open_from"))
-    return (
-        members.unionByName(cutoffs, allowMissingColumns=True)
-        .withColumn("_session", number)
-        .withColumn("_start", F.min("session_start").over(Window.partitionBy("_key", "_session")))
+    marks = materialize(members.unionByName(cutoffs, allowMissingColumns=True))
+    reach = highest(F.coalesce("session_end", "_open_from"))
+    opens = F.isnull("_reached") | (F.col("_open_from") > F.col("_reached"))
+    named = materialize(
+        OrderedRows.of(marks, ["_key"], ["_open_from", "session_start", "session_end"])
+        .with_running(inclusive=False, _reached=reach)
+        .with_running(_session=highest(F.when(opens, F.col("_open_from"))))
+        .rows.drop("_reached")
     )
+    starts = named.groupBy("_key", "_session").agg(F.min("session_start").alias("_start"))
+    return named.join(materialize(starts), ["_key", "_session"])
 
 
 def _extending(stale: DataFrame, members: DataFrame) -> DataFrame:
@@ -120,16 +128,24 @@ def _extending(stale: DataFrame, members: DataFrame) -> DataFrame:
 def _keep_reaching(
     columns: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    front = float("inf")
+    """Only rows that move a session's front back need a step of their own; others are compared."""
+    never = np.iinfo(np.int64).max
+    front = never
     for batch in batches:
-        flags = (batch[name].to_pylist() for name in ("_first", "_stale"))
-        times = (batch[name].cast(pa.int64()).to_numpy().tolist() for name in SPAN[:2])
-        keep = []
-        for first, stale, start, end in zip(*flags, *times):
-            if first:
-                front = float("inf")
-            joins = not stale or end >= front
-            if joins:
-                front = min(front, start)
-            keep.append(joins and stale)
-        yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
+        first, stale = (np.asarray(batch[name]) for name in ("_first", "_stale"))
+        start, end = (batch[name].cast(pa.int64()).to_numpy() for name in SPAN[:2])
+        keep, at = np.zeros(len(batch), bool), 0
+        for stop in [*np.flatnonzero(first), len(batch)]:
+            while at < stop:
+                rows = slice(at, min(stop, at + _LOOK_AHEAD))
+                reaches = end[rows] >= front
+                moves = (reaches | ~stale[rows]) & (start[rows] < front)
+                keep[rows] = reaches & stale[rows]
+                if moves.any():
+                    at += moves.argmax() + 1
+                    front = start[at - 1]
+                else:
+                    at = rows.stop
+            if stop < len(batch):
+                front = never
+        yield batch.select(columns).filter(keep)

@@ -1,11 +1,11 @@
 """Timers that re-arm: a row starts its key's timer unless one is already running.
 
 Which rows start a timer depends on every earlier deadline of the key, so no window frame can say
-it, and a plain loop would give a hot key to one task. Time is therefore cut into blocks. A block
+it. If a key is too large for one task, time is cut into blocks, as wide as its rows allow. A block
 depends on its past only through the deadline that reaches into it, which gives three passes:
 
 1. every block works out, for each row that could be its first starter, the deadline it ends on;
-2. each key follows those exits from block to block, which involves only the first period of each;
+2. those few rows and exits are a smaller problem of the same kind, and are solved in the same way;
 3. every block, now knowing the deadline that reaches into it, labels its rows.
 """
 
@@ -15,13 +15,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from clicktide.functions.times import floor_time, micros
+from clicktide.functions.times import micros
+from clicktide.storage import materialize
 
-PERIODS_PER_BLOCK = 256
+ROWS_PER_BLOCK = 1_000_000
+
+# Blocks are at least this many times as wide as a period, or as the blocks of the level below.
+_MIN_WIDENING = 4
+_MAX_WIDTH = 2**60
 _IDLE = -(2**63)
 
 Batches = Iterator[pa.RecordBatch]
@@ -32,88 +36,125 @@ def with_deadlines(
     keys: Sequence[str],
     period: timedelta,
     ts: str = "ts",
-    periods_per_block: int = PERIODS_PER_BLOCK,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add the ``deadline`` of the timer that each row starts or finds running.
 
-    A timer runs for ``period``, and a row exactly at a deadline still belongs to it. Reduce the
-    input to one row per key and time first: that bounds the size of a block.
+    A timer runs for ``period``, and a row exactly at a deadline still belongs to it. A task holds
+    about ``rows_per_block`` rows at a time, or four periods of a key if those are more. Reduce the
+    input to one row per key and time first, which bounds that. It is read more than once.
     """
-    if periods_per_block < 2:
-        raise ValueError("a block must last at least two periods")
-    length, width = micros(period), micros(period * periods_per_block)
-    timed = instants.withColumns(
-        {
-            "_at": F.unix_micros(ts),
-            "_block": F.unix_micros(floor_time(ts, period * periods_per_block)),
-        }
-    )
+    at, length = F.unix_micros(ts), micros(period)
+    timed = instants.withColumns({"_at": at, "_until": at + length})
+    solved = _solve(timed, keys, length, _MIN_WIDENING * length, rows_per_block)
+    return solved.select(*instants.columns, F.timestamp_micros("_until").alias("deadline"))
+
+
+def _solve(
+    rows: DataFrame, keys: Sequence[str], period: int, narrowest: int, rows_per_block: int
+) -> DataFrame:
+    """Replace ``_until``, the deadline that a row would set, by the one in force after it."""
+    if (width := _block_width(rows, keys, narrowest, rows_per_block)) is None:
+        return _scan(rows.withColumn("_running", F.lit(_IDLE)), keys, _follow)
     blocks = [*keys, "_block"]
-    exits = _scan(timed.select(*blocks, "_at"), blocks, partial(_exits, length, width), "_until")
+    cut = rows.withColumn("_block", _floor("_at", F.lit(width)))
+    exits = _scan(cut.select(*blocks, "_at", "_until"), blocks, partial(_exits, period, width))
+    wider = _MIN_WIDENING * width
     entries = (
-        _scan(exits.withColumn("_running", F.lit(_IDLE)), keys, _follow, "_deadline")
-        .groupBy(*keys, (F.col("_block") + width).alias("_block"))
-        .agg(F.max("_deadline").alias("_running"))
+        _solve(materialize(exits.drop("_block")), keys, period, wider, rows_per_block)
+        .groupBy(*keys, (_floor("_at", F.lit(width)) + width).alias("_block"))
+        .agg(F.max("_until").alias("_running"))
         .select(F.struct(*blocks).alias("_receiver"), "_running")
     )
-    seeded = (
-        timed.join(entries, F.struct(*blocks) == F.col("_receiver"), "left")
-        .drop("_receiver")
-        .withColumns(
-            {"_running": F.coalesce("_running", F.lit(_IDLE)), "_until": F.col("_at") + length}
-        )
-    )
-    return _scan(seeded, blocks, _follow, "_deadline").select(
-        *instants.columns, F.timestamp_micros("_deadline").alias("deadline")
+    seeded = cut.join(entries, F.struct(*blocks) == F.col("_receiver"), "left").drop("_receiver")
+    running = F.coalesce("_running", F.lit(_IDLE))
+    return _scan(seeded.withColumn("_running", running), blocks, _follow).drop("_block")
+
+
+def _block_width(
+    rows: DataFrame, keys: Sequence[str], narrowest: int, rows_per_block: int
+) -> int | None:
+    """The widest blocks that stay within ``rows_per_block``; none if no key needs cutting."""
+    is_crowded = F.col("count") > rows_per_block
+    can_be_cut = (F.max("_at") - F.min("_at") >= min(narrowest, _MAX_WIDTH)).alias("_can_be_cut")
+    per_key = rows.groupBy(*keys).agg(F.count("*").alias("count"), can_be_cut)
+    if narrowest > _MAX_WIDTH or per_key.where(is_crowded & F.col("_can_be_cut")).isEmpty():
+        return None
+    widths = [narrowest << doubling for doubling in range((_MAX_WIDTH // narrowest).bit_length())]
+    too_wide = (
+        rows.groupBy(*keys, _floor("_at", F.lit(narrowest)).alias("_at"))
+        .count()
+        .withColumn("_width", F.explode(F.array(*map(F.lit, widths))))
+        .groupBy(*keys, "_width", _floor("_at", F.col("_width")))
+        .agg(F.sum("count").alias("count"))
+        .agg(F.min(F.when(is_crowded, F.col("_width"))))
+        .first()[0]
     )
+    return widths[-1] if too_wide is None else max(narrowest, too_wide // 2)
+
+
+def _floor(value: str, width: Column) -> Column:
+    return F.col(value) - F.pmod(value, width)
 
 
 def _scan(
-    rows: DataFrame, groups: Sequence[str], scan: Callable[[Batches], Batches], result: str
+    rows: DataFrame, groups: Sequence[str], scan: Callable[[pa.RecordBatch], pa.RecordBatch]
 ) -> DataFrame:
-    """Run ``scan`` over each group's rows in time order. It appends one column, ``result``."""
+    """Run ``scan`` over whole groups in time order, each marked by its ``_first`` row."""
     in_time = Window.partitionBy(*groups).orderBy("_at")
     marked = rows.withColumn("_first", F.row_number().over(in_time) == 1)
-    schema = StructType([*marked.schema.fields, StructField(result, LongType())])
-    return marked.sortWithinPartitions(*groups, "_at").mapInArrow(scan, schema).drop("_first")
+    return (
+        marked.sortWithinPartitions(*groups, "_at")
+        .mapInArrow(lambda batches: map(scan, _whole_groups(batches)), marked.schema)
+        .drop("_first")
+    )
 
 
-def _follow(batches: Batches) -> Batches:
-    """Give each row the deadline in force. A row after that deadline replaces it by its own."""
-    deadline = _IDLE
-    for batch in batches:
-        deadlines = []
-        names = ("_first", "_running", "_at", "_until")
-        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
-        for first, running, at, until in zip(*columns):
-            if first:
-                deadline = running
-            if at > deadline:
-                deadline = until
-            deadlines.append(deadline)
-        yield batch.append_column("_deadline", pa.array(deadlines, pa.int64()))
-
-
-def _exits(period: int, width: int, batches: Batches) -> Batches:
+def _follow(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Give each row the deadline in force. The chain of starters is found by doubling its steps."""
+    first, running, until = (np.asarray(batch[name]) for name in ("_first", "_running", "_until"))
+    nowhere = len(batch)
+    starts = np.zeros(nowhere + 1, bool)
+    starts[_first_after(batch, running)[first]] = True
+    step = np.append(_first_after(batch, until), nowhere)
+    while (reached := step[starts]).min() < nowhere:
+        starts[reached] = True
+        step = step[step]
+    starts = starts[:-1]
+    source = np.maximum.accumulate(np.arange(nowhere) * (starts | first))
+    return _with_until(batch, np.where(starts, until, running)[source])
+
+
+def _exits(period: int, width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Keep the rows that can start a block's first timer, with the last deadline each leads to.
 
-    A block that is silent during its final period cannot affect the next, and is left out.
+    A block from which no deadline reaches into the next is left out.
     """
-    for batch in _whole_groups(batches):
-        first = batch["_first"].to_numpy(zero_copy_only=False)
-        at, origin = batch["_at"].to_numpy(), batch["_block"].to_numpy()
-        block = np.cumsum(first)
-        # Laying the blocks end to end on one axis lets a single search serve all of them.
-        axis = block * (width + period) + (at - origin)
-        successor = np.searchsorted(axis, axis + period, side="right")
-        stays = np.append(block, 0)[successor] == block
-        last = np.where(stays, successor, np.arange(len(at)))
-        while not np.array_equal(further := last[last], last):
-            last = further
-        can_start = first | (np.roll(at, 1) < origin + period)
-        spills_over = np.isin(block, block[at + period >= origin + width])
-        exits = batch.append_column("_until", pa.array(at[last] + period))
-        yield exits.filter(can_start & spills_over)
+    names = ("_first", "_at", "_until", "_block")
+    first, at, until, origin = (np.asarray(batch[name]) for name in names)
+    successor = _first_after(batch, until)
+    last = np.where(successor < len(batch), successor, np.arange(len(batch)))
+    while not np.array_equal(further := last[last], last):
+        last = further
+    block = np.cumsum(first)
+    can_start = first | (np.roll(at, 1) < origin + period)
+    spills_over = np.isin(block, block[until >= origin + width])
+    return _with_until(batch, until[last]).filter(can_start & spills_over)
+
+
+def _first_after(batch: pa.RecordBatch, deadlines: np.ndarray) -> np.ndarray:
+    """For each row, the first of its group after a deadline; if none, the number of rows."""
+    at, group = np.asarray(batch["_at"]), np.cumsum(np.asarray(batch["_first"]))
+    # With ranks for times, the groups fit end to end on one axis and one search serves them all.
+    times, base = np.sort(at), group * (len(at) + 1)
+    axis = base + times.searchsorted(at, "right")
+    found = axis.searchsorted(base + times.searchsorted(deadlines, "right"), "right")
+    return np.where(np.append(group, 0)[found] == group, found, len(at))
+
+
+def _with_until(batch: pa.RecordBatch, deadlines: np.ndarray) -> pa.RecordBatch:
+    position = batch.schema.get_field_index("_until")
+    return batch.set_column(position, batch.schema.field(position), pa.array(deadlines))
 
 
 def _whole_groups(batches: Batches) -> Batches:

@@ -1,24 +1,43 @@
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from clicktide.functions.times import SECOND
+from clicktide.functions.times import MILLISECOND, SECOND
 from clicktide.operators.alerts import rise_alerts
 from clicktide.operators.deadlines import with_deadlines
 from clicktide.operators.statistics import as_summaries, throttled_summaries
+from clicktide.session import temporary_settings
 from tests import models
-from tests.support import assert_rows, frame, tiny_arrow_batches
+from tests.support import assert_rows, assert_same, frame, tiny_arrow_batches, tuples
 
 SCHEMA = "key string, id long, ts timestamp, value int"
 
 
-@pytest.mark.parametrize(("count", "periods"), [(3000, 2), (3000, 5), (200, 3), (0, 256)])
-def test_deadlines_chain_across_blocks(spark, count, periods):
+@pytest.mark.parametrize(("count", "block"), [(3000, 1), (3000, 100), (200, 12), (0, 256)])
+def test_deadlines_chain_across_blocks(spark, count, block):
     events = models.random_events(12, count, [0], span=60_000, step=100)
     instants = frame(spark, SCHEMA, events).select("key", "ts").distinct()
     with tiny_arrow_batches(spark):
-        timed = with_deadlines(instants, ["key"], SECOND, periods_per_block=periods)
+        timed = with_deadlines(instants, ["key"], SECOND, rows_per_block=block)
         assert_rows(timed, set(models.deadlines(events, 1000)))
 
 
+def test_a_denser_key_is_spread_over_more_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    tasks = []
+    for rows in (3000, 40_000):
+        times = random.Random(rows).sample(range(1_000_000), rows)
+        instants = frame(spark, "at long", zip(times)).select(F.timestamp_micros("at").alias("ts"))
+        with temporary_settings(spark, settings):
+            timed = with_deadlines(instants, [], MILLISECOND, rows_per_block=2000)
+            found = tuples(timed.select(*map(F.unix_micros, timed.columns), F.spark_partition_id()))
+        expected = models.deadlines([("", at, at, 0) for at in times], 1000)
+        assert_same([row[:2] for row in found], [row[1:] for row in expected])
+        tasks.append(len({row[2] for row in found}))
+    assert 1 < tasks[0] <= tasks[1] / 4
+
+
 def test_silence_sets_no_deadline(spark):
     rows = frame(spark, "ts timestamp, value int", [(0, 4), (3000, 6), (25_000, 2), (26_000, None)])
     reports = throttled_summaries(as_summaries(rows, "value"), [], 10 * SECOND)
