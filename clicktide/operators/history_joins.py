@@ -52,6 +52,8 @@ def history_join(
 ) -> DataFrame:
     """Pair all rows of equal key, with ``hot_keys`` from ``find_hot_keys``. Works on streams."""
     on = [*keys, "_salt"]
+    if hot_keys.count() > MAX_HOT_KEYS:
+        raise ValueError(f"at most {MAX_HOT_KEYS} hot keys can be broadcast")
     salted_left = _salted(left, keys, hot_keys, is_left=True).drop("_paired")
     salted_right = _salted(right, keys, hot_keys, is_left=False).drop("_paired")
     return salted_left.join(salted_right, on).drop("_salt")
