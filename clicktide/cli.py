@@ -15,7 +15,7 @@ from clicktide.session import build_session
 from clicktide.sources.tables import SCHEMAS, stream_table
 from clicktide.sources.topics import keyless_messages, open_topic
 from clicktide.streaming.event_time import EventTime
-from clicktide.streaming.jobs import StreamJob, catch_up
+from clicktide.streaming.jobs import StreamJob, catch_up, keep_running
 
 _TOPIC_HELP = "kafka://<servers>/<name>, or a folder of records"
 
@@ -68,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument(
             "--every-seconds", type=float, help="keep running; by default stop when caught up"
         )
+        stream.add_argument(
+            "--batch-bytes", type=int, help="about how much of the waiting files one batch takes"
+        )
         stream.add_argument(
             "--end-input", action="store_true", help="no more rows will come: close all windows"
         )
@@ -89,17 +92,18 @@ def _run(options: argparse.Namespace) -> None:
 def _live(options: argparse.Namespace) -> None:
     """Run a ready-made stream job on arriving rows, going on from its last run."""
     spark, build = build_session(), live_jobs()[options.job]
+    tables, limit, time = options.tables, options.batch_bytes, _event_time(options, options.target)
     offered = {
-        "tables": options.tables,
+        "tables": tables,
         "target": options.target,
-        "time": _event_time(spark, options, options.target),
-        "topic": open_topic(spark, options.topic or f"{options.tables}/behavior_topic.parquet"),
+        "time": time,
+        "topic": open_topic(spark, options.topic or f"{tables}/behavior_topic.parquet", limit),
         "start": options.start,
     }
     wanted = inspect.signature(build).parameters
-    streams = {name: stream_table(spark, options.tables, name) for name in wanted & SCHEMAS.keys()}
+    streams = {name: stream_table(spark, tables, name, limit) for name in wanted & SCHEMAS.keys()}
     built = build(**streams, **{name: offered[name] for name in wanted & offered.keys()})
-    _follow(built if isinstance(built, tuple) else [built], options.every_seconds)
+    _follow(built if isinstance(built, tuple) else [built], time, options)
 
 
 def _publish(options: argparse.Namespace) -> None:
@@ -124,19 +128,14 @@ def _hot_products(options: argparse.Namespace) -> None:
 
 def _watch_products(options: argparse.Namespace) -> None:
     """Rank the windows that newly arrived log files close, going on from the last run."""
-    spark = build_session()
-    time = _event_time(spark, options, options.output)
-    built = rank_arriving_files(
-        spark, options.input, time, options.output, _windows(options), options.places
-    )
-    _follow(built, options.every_seconds)
+    time = _event_time(options, options.output)
+    settings = (_windows(options), options.places, options.batch_bytes)
+    built = rank_arriving_files(build_session(), options.input, time, options.output, *settings)
+    _follow(built, time, options)
 
 
-def _event_time(spark: SparkSession, options: argparse.Namespace, target: str) -> EventTime:
-    time = EventTime(options.delay_seconds * SECOND, end_signal=f"{target}/_end")
-    if options.end_input:
-        time.end_input(spark)
-    return time
+def _event_time(options: argparse.Namespace, target: str) -> EventTime:
+    return EventTime(options.delay_seconds * SECOND, end_signal=f"{target}/_end")
 
 
 def _windows(options: argparse.Namespace) -> Windows:
@@ -150,11 +149,17 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
-def _follow(built: Sequence[StreamJob], every_seconds: float | None) -> None:
-    if every_seconds is None:
-        if dropped := catch_up(*built):
-            print(f"{dropped} rows came too late and were dropped")
-        return
-    for job in built:
-        job.start(every_seconds * SECOND)
-    built[0].spark.streams.awaitAnyTermination()
+def _follow(built: Sequence[StreamJob], time: EventTime, options: argparse.Namespace) -> None:
+    if options.end_input:
+        # The end must not overtake files that wait for a later batch.
+        _report_dropped(catch_up(*built))
+        time.end_input(built[0].spark)
+    if options.every_seconds is None:
+        _report_dropped(catch_up(*built))
+    else:
+        keep_running(built, options.every_seconds * SECOND, _report_dropped)
+
+
+def _report_dropped(rows: int) -> None:
+    if rows:
+        print(f"at least {rows} rows came too late and were dropped", flush=True)

@@ -41,4 +41,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """Keep each key's last row by ``order``."""
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
+    # Without keys, Spark would give a row even for no rows at all.
+    found = rows.groupBy(*keys).agg(latest).where(F.isnotnull("_latest"))
+    return found.select(*keys, "_latest.*").select(*rows.columns)

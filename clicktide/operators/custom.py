@@ -14,6 +14,7 @@ import pickle
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import Any
@@ -26,15 +27,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clicktide.operators.aggregates import latest_per_key
 from clicktide.operators.ordered import SLICE, OrderedRows
 from clicktide.operators.routing import having_values
 from clicktide.operators.windows import BOUNDS, Windows
 from clicktide.session import task_count
+from clicktide.storage import materialize
 
 ROWS_PER_BATCH = 10_000
 MAX_OPEN_ACCUMULATORS = 100_000
 
 GroupRule = Callable[[tuple, Iterator[Any]], Iterable[tuple]]
+WindowRule = Callable[[tuple, tuple, Iterator[Any]], Iterable[tuple]]
 Condense = Callable[[Iterator[tuple]], Any]
 RowStream = Callable[[Iterator[tuple]], Iterable[tuple]]
 
@@ -94,29 +98,55 @@ def aggregate_windows(
     rows: DataFrame, keys: Sequence[str], windows: Windows, aggregate: Aggregate, ts: str = "ts"
 ) -> DataFrame:
     """Apply ``aggregate`` per key and tumbling window: the keys, the bounds and its columns."""
+    return finish_windows(accumulate_windows(rows, keys, windows, aggregate, ts), keys, aggregate)
+
+
+def accumulate_windows(
+    rows: DataFrame, keys: Sequence[str], windows: Windows, aggregate: Aggregate, ts: str = "ts"
+) -> DataFrame:
+    """Each task's pickled ``accumulator`` per key and window. Nothing is shuffled."""
     groups = [*keys, *BOUNDS]
     windowed = _groups_first(having_values(rows, ts).withColumns(windows.bounds(ts)), groups)
-    width = len(groups)
+
+    def begin(row: tuple) -> Any:
+        return aggregate.add(aggregate.create(), row)
 
     def accumulate(task_rows: Iterator[tuple]) -> Iterator[tuple]:
-        accumulators: dict[tuple, Any] = {}
-        for row in task_rows:
-            group = row[:width]
-            so_far = accumulators[group] if group in accumulators else aggregate.create()
-            accumulators[group] = aggregate.add(so_far, row)
-            if len(accumulators) == MAX_OPEN_ACCUMULATORS:
-                yield from ((*g, pickle.dumps(value)) for g, value in accumulators.items())
-                accumulators.clear()
-        yield from ((*g, pickle.dumps(value)) for g, value in accumulators.items())
+        for group, value in _fold_in_task(task_rows, len(groups), begin, aggregate.add):
+            yield *group, pickle.dumps(value)
+
+    return _map_rows(windowed, accumulate, _extended(windowed, groups, "accumulator binary"))
+
+
+def finish_windows(accumulators: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> DataFrame:
+    """Merge the results of ``accumulate_windows`` per key and window, and finish them."""
+
+    def conclude(_: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
+        values = (pickle.loads(part.accumulator) for part in parts)
+        yield aggregate.finish(reduce(aggregate.merge, values))
+
+    return _map_groups(accumulators, [*keys, *BOUNDS], [], conclude, aggregate.schema)
+
+
+def reduce_by_key(
+    rows: DataFrame, keys: Sequence[str], rule: Callable[[tuple, tuple], tuple]
+) -> DataFrame:
+    """Combine each key's values, the tuples of all other columns, into one by ``rule``.
+
+    The rule must be associative and commutative, as every task applies it before the shuffle.
+    """
+    arranged, width = _groups_first(rows, keys), len(keys)
+
+    def combine(task_rows: Iterator[tuple]) -> Iterator[tuple]:
+        value_of = itemgetter(slice(width, None))
+        folded = _fold_in_task(task_rows, width, value_of, lambda a, row: rule(a, value_of(row)))
+        return ((*key, *value) for key, value in folded)
 
     def conclude(_: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
-        merged = pickle.loads(next(parts)[-1])
-        for part in parts:
-            merged = aggregate.merge(merged, pickle.loads(part[-1]))
-        yield aggregate.finish(merged)
+        yield reduce(rule, (part[width:] for part in parts))
 
-    partial = _map_rows(windowed, accumulate, _extended(windowed, groups, "accumulator binary"))
-    return _map_groups(partial, groups, [], conclude, aggregate.schema)
+    values = arranged.drop(*keys).schema.toDDL()
+    return _map_groups(_map_rows(arranged, combine, arranged.schema), keys, [], conclude, values)
 
 
 def process_windows(
@@ -124,7 +154,7 @@ def process_windows(
     keys: Sequence[str],
     windows: Windows,
     order: Sequence[str],
-    rule: Callable[[tuple, tuple, Iterator[Any]], Iterable[tuple]],
+    rule: WindowRule,
     schema: str,
     condense: Condense | None = None,
 ) -> DataFrame:
@@ -158,10 +188,94 @@ def process_two_inputs(
     The rows of both inputs come merged in ``order`` and carry ``is_left``; a column that one input
     lacks is null in its rows. Returns the keys and the columns in ``schema``.
     """
-    merged = left.withColumn("is_left", F.lit(True)).unionByName(
+    return _map_groups(both_inputs(left, right), keys, order, rule, schema, condense)
+
+
+def both_inputs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows of two inputs, told apart by ``is_left``. Works on streams too."""
+    return left.withColumn("is_left", F.lit(True)).unionByName(
         right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
     )
-    return _map_groups(merged, keys, order, rule, schema, condense)
+
+
+@dataclass(frozen=True)
+class SharedState:
+    """One rule per input. Each gets a row and its key's state, a dict that starts out empty.
+
+    A rule may change the state, and gives any number of tuples of the columns in ``schema``.
+    ``merge`` lets a hot key run in parallel: from the states that two successive stretches of rows
+    lead to on their own, it returns the state after both.
+    """
+
+    on_left: Callable[[tuple, dict], Iterable[tuple]]
+    on_right: Callable[[tuple, dict], Iterable[tuple]]
+    schema: str
+    merge: Callable[[dict, dict], dict] | None = None
+
+    def apply(self, row: tuple, state: dict) -> Iterable[tuple]:
+        return self.on_left(row, state) if row.is_left else self.on_right(row, state)
+
+
+def run_with_state(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rules: SharedState,
+    states: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Apply ``rules`` in order to rows from ``both_inputs``: the results, and the keys' states.
+
+    Results have the keys and the rules' columns. ``states`` continues from an earlier call.
+    """
+    results = StructType.fromDDL(rules.schema).names
+    nothing = (None,) * len(results)
+    rows = rows.withColumn("_state", F.lit(None).cast("binary"))
+    if states is not None:
+        # Having no order, a key's state sorts before its rows.
+        rows = rows.unionByName(states, allowMissingColumns=True)
+
+    def run(_: tuple, members: Iterator[tuple]) -> Iterator[tuple]:
+        state: dict = {}
+        for row in members:
+            if row[-1] is None:
+                yield from ((*result, None) for result in rules.apply(row, state))
+            else:
+                state = pickle.loads(row[-1])
+        yield *nothing, pickle.dumps(state)
+
+    def run_slices(sliced: DataFrame) -> DataFrame:
+        schema = f"{rules.schema}, _state binary"
+        return _map_whole_groups(sliced, [*keys, SLICE], order, run, schema)
+
+    def hand_on(_: tuple, slices: Iterator[tuple]) -> Iterator[tuple]:
+        state: dict = {}
+        for *_, number, own in slices:
+            state = rules.merge(state, pickle.loads(own))
+            yield number + 1, pickle.dumps(state)
+
+    sliced = rows.withColumn(SLICE, F.lit(0))
+    if rules.merge and (ordered := OrderedRows.of(rows, keys, order)).is_split:
+        leaving = run_slices(ordered.sliced.where(ordered.continues))
+        exits = leaving.where(F.isnotnull("_state")).drop(*results)
+        entries = _map_whole_groups(exits, keys, [SLICE], hand_on, f"{SLICE} int, _state binary")
+        sliced = ordered.sliced.unionByName(entries, allowMissingColumns=True)
+    done = materialize(run_slices(sliced))
+    last_states = latest_per_key(done.where(F.isnotnull("_state")).drop(*results), keys, [SLICE])
+    return done.where(F.isnull("_state")).select(*keys, *results), last_states.drop(SLICE)
+
+
+def _fold_in_task(
+    rows: Iterator[tuple], width: int, begin: Callable[[tuple], Any], add: Callable
+) -> Iterator[tuple[tuple, Any]]:
+    """Fold rows by their first ``width`` columns. To bound memory, a group may come in parts."""
+    folded: dict[tuple, Any] = {}
+    for row in rows:
+        group = row[:width]
+        folded[group] = add(folded[group], row) if group in folded else begin(row)
+        if len(folded) == MAX_OPEN_ACCUMULATORS:
+            yield from folded.items()
+            folded.clear()
+    yield from folded.items()
 
 
 def _map_groups(

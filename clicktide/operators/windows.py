@@ -119,13 +119,21 @@ def each_window(levels: DataFrame, windows: Windows) -> DataFrame:
 
 
 def tick_counts(
-    rows: DataFrame, keys: Sequence[str], size: timedelta, tick: timedelta, ts: str = "ts"
+    rows: DataFrame,
+    keys: Sequence[str],
+    size: timedelta,
+    tick: timedelta,
+    ts: str = "ts",
+    weight: str | None = None,
 ) -> DataFrame:
-    """Reduce rows to ``keys, ts, cnt``: the earliest time and count of each tick of a window."""
+    """Reduce rows to ``keys, ts, cnt``: the earliest time and count of each tick of a window.
+
+    With ``cnt`` as the ``weight``, this merges such counts.
+    """
     return (
         having_values(rows, ts)
         .groupBy(*keys, floor_time(ts, size), ceil_time(ts, tick))
-        .agg(F.min(ts).alias("ts"), F.count("*").alias("cnt"))
+        .agg(F.min(ts).alias("ts"), F.sum(weight or F.lit(1)).alias("cnt"))
         .select(*keys, "ts", "cnt")
     )
 

@@ -1,5 +1,8 @@
 """Totals and running statistics on a skewed feed of integer amounts."""
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +20,15 @@ from clicktide.operators.statistics import (
 )
 from clicktide.plans.inputs import in_utc_sql
 from clicktide.sources.tables import read_table, stream_table
+from clicktide.streaming.custom import reduce_by_key_live
+from clicktide.streaming.deadlines import (
+    throttled_summaries_live,
+    throttled_summaries_on_wall_clock,
+)
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, emit_updates
-from clicktide.streaming.replay import backfilled, replayed
+from clicktide.streaming.replay import backfilled, replayed, replayed_on_wall_clock
 from clicktide.streaming.running import running_summaries_live
-from clicktide.streaming.sequences import throttled_summaries_live
 
 ARRIVAL = ("arrival_ts", "value_id")
 FEED_REPORT_PERIOD = 10 * SECOND
@@ -123,6 +130,28 @@ def throttled_stats(spark: SparkSession, tables: str) -> DataFrame:
 THROTTLED_STATS_SQL = f"""SELECT * EXCLUDE (k) FROM ({_throttled_sql("'all'", "arrival_ts", 10)})"""
 
 
+def wall_clock_stats_live(
+    keyed_values: DataFrame, target: str, period: timedelta = FEED_REPORT_PERIOD
+) -> StreamJob:
+    """Report the whole feed's statistics at most once in ten seconds of real time."""
+    summaries = as_summaries(keyed_values, "amount")
+    return throttled_summaries_on_wall_clock(summaries, [], period, target)
+
+
+def wall_clock_stats_reports(
+    spark: SparkSession, tables: str, period: timedelta = FEED_REPORT_PERIOD
+) -> DataFrame:
+    """The feed's all-time statistics, ten seconds of real time after the first unreported row.
+
+    A report is ``due_at`` that moment and comes even if the feed has gone quiet. The job really
+    waits after each delivery.
+    """
+    build = partial(wall_clock_stats_live, period=period)
+    job = replayed_on_wall_clock(build, read_table(spark, tables, "keyed_values"), period)
+    reports = job.read().selectExpr("fired_at AS due_at", "emitted_at AS fired_at", *SUMMARY)
+    return with_average(reports)
+
+
 def throttled_key_totals_live(keyed_values: DataFrame, time: EventTime, target: str) -> StreamJob:
     """Report each active key's totals, at most once in five seconds of event time."""
     summaries = as_summaries(having_values(keyed_values, "item_key"), "amount")

@@ -38,9 +38,3 @@ def live_jobs() -> dict[str, Callable]:
     """The functions that build a stream job, or a tuple of jobs that run side by side."""
     functions = _public_functions().items()
     return {name.removesuffix("_live"): f for name, f in functions if name.endswith("_live")}
-
-
-def stated_result(job: Job) -> str | None:
-    """The DuckDB SQL that states a job's result, if SQL can."""
-    constant = f"{job.__name__.upper().removesuffix('_SQL')}_SQL"
-    return getattr(inspect.getmodule(job), constant, None)

@@ -10,7 +10,7 @@ from clicktide.sources.tables import read_table
 from clicktide.storage import scratch_folder
 from clicktide.streaming.jobs import StreamJob
 from clicktide.streaming.replay import replayed
-from clicktide.streaming.tables import count_mirrored_rows, mirror_table
+from clicktide.streaming.tables import count_mirrored_rows, keep_history, mirror_table
 
 # The captured table's columns besides its primary key.
 VISIT_FIELDS = "username string, url string"
@@ -117,3 +117,27 @@ def change_feed_user_counts(
 
 CHANGE_FEED_USER_COUNTS_SQL = f"""
     SELECT username, count(*) AS cnt FROM ({CHANGE_FEED_CURRENT_TABLE_SQL}) GROUP BY username"""
+
+
+def saved_visit_history_live(visit_changes: DataFrame, target: str) -> StreamJob:
+    """Keep every version of the captured table's rows, with its span of log positions."""
+    return keep_history(visit_changes, VISIT_FIELDS, target)
+
+
+def change_feed_history(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Every version of the captured table's rows, from one log position until the next change.
+
+    ``streaming.tables.as_of`` turns it into the table at any position, for audits and for joins to
+    past facts. An older change that turns up later corrects the stored versions around it.
+    """
+    messages = read_table(spark, tables, "visit_changes")
+    return replayed(saved_visit_history_live, messages, target=target).read()
+
+
+CHANGE_FEED_HISTORY_SQL = f"""
+    SELECT row_id, log_pos AS from_pos,
+           lead(log_pos) OVER (PARTITION BY row_id ORDER BY log_pos) AS to_pos,
+           after_username AS username, after_url AS url
+    FROM (SELECT * FROM ({CHANGE_FEED_DECODE_SQL})
+          QUALIFY message_id = max(message_id) OVER (PARTITION BY row_id, log_pos))
+    QUALIFY op <> 'd'"""

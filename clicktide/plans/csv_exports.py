@@ -7,19 +7,18 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.calendar import instant, parse_wall_clock, wall_clock
-from clicktide.functions.times import SECOND, shifted
+from clicktide.functions.calendar import instant, parse_wall_clock
+from clicktide.functions.times import SECOND
 from clicktide.operators.routing import split_rows
-from clicktide.plans.inputs import FIVE_SECONDS, LOCAL_ZONE
+from clicktide.plans.inputs import LOCAL_ZONE
 from clicktide.sinks.catalog import declare_table
 from clicktide.sinks.files import write_lines
 from clicktide.sources.tables import read_table
 from clicktide.sources.visit_csv import declare_visit_csv, parse_visit_csv
 from clicktide.storage import scratch_folder
-from clicktide.streaming.event_time import EventTime, epoch_headroom
+from clicktide.streaming.event_time import EventTime, real_time_sql
 from clicktide.streaming.jobs import StreamJob, append_to_files, append_to_table
 from clicktide.streaming.replay import finite_time, restore_text_files, run_to_end
-from clicktide.streaming.windows import on_clock
 
 CSV_DISORDER = 3 * SECOND
 
@@ -27,10 +26,14 @@ INSERT_USER_COUNTS_STATEMENT = """
     INSERT INTO IDENTIFIER(:result)
     SELECT username, count(username) FROM IDENTIFIER(:visits) GROUP BY username"""
 
-CSV_WINDOW_COUNTS_STATEMENT = """
-    SELECT username, window.end AS end_time, count(username) AS cnt
+# The view's ``clock`` takes the files' own times as UTC, so the end is counted from the epoch.
+CSV_WINDOW_COUNTS_STATEMENT = f"""
+    SELECT username,
+           TIMESTAMP_NTZ '1970-01-01 00:00:00'
+               + unix_micros({real_time_sql("window.end")}) * INTERVAL 1 MICROSECOND AS end_time,
+           count(username) AS cnt
     FROM IDENTIFIER(:visits)
-    GROUP BY username, window(event_time, '5 seconds')"""
+    GROUP BY username, window(clock, '5 seconds')"""
 
 
 def count_csv_users(spark: SparkSession, name: str, folder: str, target: str) -> str:
@@ -50,16 +53,14 @@ def count_csv_windows(
     """
     visits, malformed = declare_visit_csv(spark, name, folder, streaming=True)
     timed, untimed = split_rows(visits, F.col("visit_time").isNotNull())
-    headroom = epoch_headroom(FIVE_SECONDS.size)
-    events = timed.select("username", instant(F.col("visit_time"), "UTC").alias("event_time"))
-    on_clock(events, "event_time", time, headroom).createOrReplaceTempView(f"{name}_timed")
+    events = timed.withColumn("_instant", instant(F.col("visit_time"), "UTC"))
+    time.with_clock(events, "_instant").drop("_instant").createOrReplaceTempView(f"{name}_timed")
 
     counts = spark.sql(CSV_WINDOW_COUNTS_STATEMENT, args={"visits": f"{name}_timed"})
-    on_file_clock = counts.withColumn("end_time", wall_clock(shifted("end_time", -headroom), "UTC"))
     columns = "username string, end_time timestamp_ntz, cnt long"
     result = declare_table(spark, f"{name}_counts", columns, f"{target}/counts")
     return (
-        append_to_table(on_file_clock, result, f"{target}/counts"),
+        append_to_table(counts, result, f"{target}/counts"),
         append_to_files(malformed.union(untimed.select("line")), f"{target}/quarantine", "text"),
     )
 

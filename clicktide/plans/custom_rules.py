@@ -3,16 +3,18 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
+from math import inf
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import MICROSECOND
+from clicktide.functions.times import MICROSECOND, NO_TIME
 from clicktide.operators.custom import (
     Aggregate,
+    SharedState,
     aggregate_windows,
     column_rule,
     expand_rows,
@@ -31,6 +33,15 @@ from clicktide.plans.payments import (
 )
 from clicktide.plans.visits import USER_VISITS_SQL
 from clicktide.sources.tables import read_table
+from clicktide.streaming.custom import (
+    aggregate_windows_live,
+    process_two_inputs_live,
+    process_windows_live,
+    reduce_by_key_live,
+)
+from clicktide.streaming.event_time import EventTime
+from clicktide.streaming.jobs import StreamJob
+from clicktide.streaming.replay import replayed, replayed_in_time
 
 
 def custom_row_rules(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,27 +129,32 @@ def custom_task_lifecycle(spark: SparkSession, tables: str) -> DataFrame:
     return map_with_lifecycle(rows, _TaskLog, _TaskLog.stamp, _TaskLog.close, columns)
 
 
+def _widen(a: tuple, b: tuple) -> tuple:
+    """Combine two triples of a minimum, a maximum and a sum."""
+    return min(a[0], b[0]), max(a[1], b[1]), a[2] + b[2]
+
+
+SPREAD = Aggregate(
+    create=lambda: (inf, -inf, 0),
+    add=lambda so_far, row: _widen(so_far, (row.temperature, row.temperature, 1)),
+    merge=_widen,
+    finish=lambda extremes: (extremes[1] - extremes[0], extremes[2]),
+    schema="spread double, cnt long",
+)
+
+
+def _finite(readings: DataFrame) -> DataFrame:
+    return having_values(readings, "sensor_id").where(F.abs("temperature") < inf).drop("reading_id")
+
+
 def custom_window_aggregate(spark: SparkSession, tables: str) -> DataFrame:
     """Each sensor's temperature spread per five seconds, by a mergeable aggregate.
 
     The spread is the highest reading minus the lowest, which exposes a flapping sensor. Readings
     that are not finite numbers are left out.
     """
-    infinity = float("inf")
-
-    def merge(a: tuple, b: tuple) -> tuple:
-        return min(a[0], b[0]), max(a[1], b[1]), a[2] + b[2]
-
-    spread = Aggregate(
-        create=lambda: (infinity, -infinity, 0),
-        add=lambda so_far, row: merge(so_far, (row.temperature, row.temperature, 1)),
-        merge=merge,
-        finish=lambda extremes: (extremes[1] - extremes[0], extremes[2]),
-        schema="spread double, cnt long",
-    )
-    readings = having_values(read_table(spark, tables, "sensor_readings"), "sensor_id")
-    finite = readings.where(F.abs("temperature") < infinity).drop("reading_id")
-    return aggregate_windows(finite, ["sensor_id"], FIVE_SECONDS, spread, "arrival_ts")
+    readings = _finite(read_table(spark, tables, "sensor_readings"))
+    return aggregate_windows(readings, ["sensor_id"], FIVE_SECONDS, SPREAD, "arrival_ts")
 
 
 CUSTOM_WINDOW_AGGREGATE_SQL = f"""
@@ -148,22 +164,52 @@ CUSTOM_WINDOW_AGGREGATE_SQL = f"""
     WHERE sensor_id IS NOT NULL AND isfinite(temperature) GROUP BY ALL"""
 
 
+def temperature_spreads_live(sensor_readings: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Emit each sensor's temperature spread per five seconds, as each window closes."""
+    return aggregate_windows_live(
+        _finite(sensor_readings), ["sensor_id"], FIVE_SECONDS, SPREAD, time, target, "arrival_ts"
+    )
+
+
+def custom_window_aggregate_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sensor's temperature spread per five seconds, live and across a restart.
+
+    The aggregate is that of ``custom_window_aggregate``. An open window is kept as its extremes so
+    far, and emitted once, as it closes.
+    """
+    readings = read_table(spark, tables, "sensor_readings")
+    return replayed_in_time(temperature_spreads_live, readings, delay=NO_TIME).read()
+
+
+CUSTOM_WINDOW_AGGREGATE_STREAM_SQL = CUSTOM_WINDOW_AGGREGATE_SQL
+
+
+def _joined_trails(earlier: tuple, later: tuple) -> tuple:
+    (seen, first, left_at, changes), (more, entered_at, last, later_changes) = earlier, later
+    return seen + more, first, last, changes + (left_at != entered_at) + later_changes
+
+
+# How a user moved between URLs. Condensing stretches of visits spreads a crowded window.
+URL_TRAIL = {
+    "keys": ["username"],
+    "windows": FIVE_SECONDS,
+    "order": ["ts", "visit_id"],
+    "condense": lambda visits: reduce(_joined_trails, ((1, v.url, v.url, 0) for v in visits)),
+    "rule": lambda key, bounds, trails: [reduce(_joined_trails, trails)],
+    "schema": "cnt long, first_url string, last_url string, url_changes long",
+}
+
+
+def _user_visits(visits: DataFrame) -> DataFrame:
+    return having_values(visits, "username").drop("arrival_ts")
+
+
 def custom_window_rule(spark: SparkSession, tables: str) -> DataFrame:
     """Per user and five seconds: the visits, the first and last URL, and how often it changed.
 
     Shows logic that needs a window's rows in order. A missing URL counts as a value of its own.
     """
-
-    def trace(key: tuple, bounds: tuple, visits: Iterator[tuple]) -> Iterator[tuple]:
-        first = last = next(visits).url
-        seen, changes = 1, 0
-        for visit in visits:
-            seen, changes, last = seen + 1, changes + (visit.url != last), visit.url
-        yield seen, first, last, changes
-
-    visits = having_values(read_table(spark, tables, "page_visits"), "username").drop("arrival_ts")
-    columns = "cnt long, first_url string, last_url string, url_changes long"
-    return process_windows(visits, ["username"], FIVE_SECONDS, ["ts", "visit_id"], trace, columns)
+    return process_windows(_user_visits(read_table(spark, tables, "page_visits")), **URL_TRAIL)
 
 
 CUSTOM_WINDOW_RULE_SQL = f"""
@@ -175,6 +221,46 @@ CUSTOM_WINDOW_RULE_SQL = f"""
           FROM {USER_VISITS_SQL} GROUP BY ALL)"""
 
 
+def url_trails_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Emit how each user moved between URLs in five seconds, as each window closes."""
+    return process_windows_live(_user_visits(page_visits), time=time, target=target, **URL_TRAIL)
+
+
+def custom_window_rule_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's trail of URLs per five seconds, live and across a restart.
+
+    The rule is that of ``custom_window_rule``. It runs once per window, when that closes, on the
+    visits of all batches.
+    """
+    return replayed_in_time(url_trails_live, read_table(spark, tables, "page_visits")).read()
+
+
+CUSTOM_WINDOW_RULE_STREAM_SQL = CUSTOM_WINDOW_RULE_SQL
+
+
+def key_extremes_live(keyed_values: DataFrame, target: str) -> StreamJob:
+    """Emit a key's smallest and largest amount and its total whenever rows of it arrive."""
+    values = having_values(keyed_values, "item_key", "amount").selectExpr(
+        "item_key", "amount AS min_amount", "amount AS max_amount", "bigint(amount) AS total"
+    )
+    return reduce_by_key_live(values, ["item_key"], _widen, target)
+
+
+def custom_keyed_reduce(spark: SparkSession, tables: str) -> DataFrame:
+    """Each key's smallest and largest amount and its total, kept current by a combining rule.
+
+    Shows a rule that makes one value of two. Every task applies it before the shuffle, so a hot key
+    costs one value per task.
+    """
+    return replayed(key_extremes_live, read_table(spark, tables, "keyed_values")).read()
+
+
+CUSTOM_KEYED_REDUCE_SQL = """
+    SELECT item_key, min(amount) AS min_amount, max(amount) AS max_amount,
+           sum(amount)::BIGINT AS total
+    FROM keyed_values WHERE item_key IS NOT NULL AND amount IS NOT NULL GROUP BY item_key"""
+
+
 class _Stretch(NamedTuple):
     """Successive rows of an order. ``first`` and ``last`` are pairs of (time, is a payment)."""
 
@@ -231,3 +317,55 @@ CUSTOM_TWO_INPUT_RULE_SQL = f"""
     FROM (SELECT * FROM {PAYMENTS_SQL} WHERE pay_ts IS NOT NULL)
     FULL JOIN (SELECT * FROM {RECEIPTS_SQL} WHERE receipt_ts IS NOT NULL) USING (order_id)
     WHERE order_id IS NOT NULL GROUP BY order_id"""
+
+
+def payment_partners_live(
+    order_events: DataFrame, provider_receipts: DataFrame, target: str
+) -> StreamJob:
+    """Emit each payment and receipt with what the other feed has sent for its order so far."""
+
+    def arrive(side: str, other: str, row: tuple, state: dict) -> Iterator[tuple]:
+        state[side] = state.get(side, (0,))[0] + 1, row.row_id
+        yield side, row.row_id, *state.get(other, (0, None))
+
+    def merge(earlier: dict, later: dict) -> dict:
+        added = {side: (earlier.get(side, (0,))[0] + n, last) for side, (n, last) in later.items()}
+        return earlier | added
+
+    rules = SharedState(
+        on_left=partial(arrive, "payment", "receipt"),
+        on_right=partial(arrive, "receipt", "payment"),
+        schema="side string, row_id long, partners long, last_partner_id long",
+        merge=merge,
+    )
+    feeds = {"event_id": order_events.where("kind = 'pay'"), "receipt_id": provider_receipts}
+    sides = (
+        having_values(feed, "order_id").selectExpr(
+            "order_id", "arrival_ts", f"{number} AS feed", f"{row_id} AS row_id"
+        )
+        for number, (row_id, feed) in enumerate(feeds.items())
+    )
+    arrival = ["arrival_ts", "feed", "row_id"]
+    return process_two_inputs_live(*sides, ORDER_ID, arrival, rules, target)
+
+
+def custom_two_input_rule_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Every payment and receipt on arrival, with the number and the last of its earlier partners.
+
+    Shows one rule per live input, with state that both share. A payment without partners is still
+    waiting for its receipt.
+    """
+    job = replayed(payment_partners_live, *payment_feeds(spark, tables))
+    return job.read().select("side", "row_id", "order_id", "partners", "last_partner_id")
+
+
+CUSTOM_TWO_INPUT_RULE_STREAM_SQL = """
+    SELECT side, coalesce(pay_id, receipt_id) AS row_id, order_id,
+           if(side = 'payment', count(receipt_id) OVER w, count(pay_id) OVER w) AS partners,
+           if(side = 'payment', last_value(receipt_id IGNORE NULLS) OVER w,
+              last_value(pay_id IGNORE NULLS) OVER w) AS last_partner_id
+    FROM (SELECT order_id, arrival_ts, 'payment' AS side, event_id AS pay_id, NULL AS receipt_id
+          FROM order_events WHERE kind = 'pay'
+          UNION ALL SELECT order_id, arrival_ts, 'receipt', NULL, receipt_id FROM provider_receipts)
+    WHERE order_id IS NOT NULL
+    WINDOW w AS (PARTITION BY order_id ORDER BY arrival_ts, side, pay_id, receipt_id)"""

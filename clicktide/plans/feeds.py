@@ -22,6 +22,7 @@ from clicktide.sinks.files import write_table
 from clicktide.sources.keyed_lines import parse_keyed_lines
 from clicktide.sources.tables import read_table, stream_table
 from clicktide.storage import materialize, scratch_folder
+from clicktide.streaming.deadlines import sessions_on_wall_clock
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, append_to_files
 from clicktide.streaming.lateness import (
@@ -29,16 +30,17 @@ from clicktide.streaming.lateness import (
     closing_sessions_live,
     count_windows_with_lateness,
     route_late_rows,
+    union_with_watermark_live,
 )
-from clicktide.streaming.replay import backfilled, replayed_in_time, run_until_settled
-from clicktide.streaming.steps import LATE
-from clicktide.streaming.timers import (
-    DEFAULT_SHARDS,
-    KeyContext,
-    KeyedLogic,
-    process_keyed,
-    shards_for,
+from clicktide.streaming.replay import (
+    backfilled,
+    replayed,
+    replayed_in_time,
+    replayed_on_wall_clock,
+    run_until_settled,
 )
+from clicktide.streaming.steps import LATE
+from clicktide.streaming.timers import KeyContext, KeyedLogic, process_keyed
 
 ARRIVAL = ("arrival_ts", "line_id")
 FEEDS = ("east", "west")
@@ -102,6 +104,31 @@ UNION_FEEDS_WATERMARK_SQL = f"""
     FROM {KEYED_EVENTS_SQL} WHERE feed IN ('east', 'west')"""
 
 
+def merge_feeds(east: DataFrame, west: DataFrame, target: str) -> StreamJob:
+    """Emit the lines of two streams as they arrive, with the watermark of the slower one."""
+    streams = dict(zip(FEEDS, (east, west)))
+    return union_with_watermark_live(streams, ARRIVAL, parse_keyed_lines, NO_TIME, target)
+
+
+def merged_feeds_live(keyed_lines: DataFrame, target: str) -> StreamJob:
+    """Emit the lines of both feeds, with the watermark of the slower one."""
+    return merge_feeds(*(keyed_lines.where(F.col("feed") == name) for name in FEEDS), target)
+
+
+def union_feeds_watermark_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Both feeds merged live from separate inboxes, with the slower one setting the watermark.
+
+    Lines are emitted as they arrive, also while the other feed is silent, and each feed's progress
+    survives a restart.
+    """
+    lines = read_table(spark, tables, "keyed_lines")
+    job = replayed(merge_feeds, *(lines.where(F.col("feed") == name) for name in FEEDS))
+    return job.read().select("line_id", "feed", "item_key", "ts", "watermark")
+
+
+UNION_FEEDS_WATERMARK_STREAM_SQL = UNION_FEEDS_WATERMARK_SQL
+
+
 def lateness_by_tolerance(spark: SparkSession, tables: str) -> DataFrame:
     """Each feed's lines that would be on time, corrections or dropped, per tolerated disorder.
 
@@ -245,9 +272,29 @@ ARRIVAL_SESSIONS_SQL = f"""
     GROUP BY session"""
 
 
-def follow_ups_live(
-    keyed_lines: DataFrame, time: EventTime, target: str, shards: int = DEFAULT_SHARDS
+def wall_clock_sessions_live(
+    keyed_lines: DataFrame, target: str, gap: timedelta = SESSION_GAP
 ) -> StreamJob:
+    """Emit each period of activity once nothing has arrived for five seconds of real time."""
+    return sessions_on_wall_clock(keyed_lines, [], ARRIVAL, gap, target)
+
+
+def wall_clock_sessions(
+    spark: SparkSession, tables: str, gap: timedelta = SESSION_GAP
+) -> DataFrame:
+    """The feeds' periods of activity by the job's own clock, with their first and last line.
+
+    A period is reported after five seconds of real silence, which makes this an alarm for feeds
+    that have stopped. The job really waits after each delivery.
+    """
+    build = partial(wall_clock_sessions_live, gap=gap)
+    job = replayed_on_wall_clock(build, read_table(spark, tables, "keyed_lines"), gap)
+    edges = (F.col(edge)["line_id"].alias(f"{edge}_line_id") for edge in ("first", "last"))
+    fired_at = F.col("emitted_at").alias("fired_at")
+    return job.read().select(*edges, "session_start", "session_end", "cnt", fired_at)
+
+
+def follow_ups_live(keyed_lines: DataFrame, time: EventTime, target: str) -> StreamJob:
     """Follow every line up after about ten seconds of event time."""
 
     def schedule(line: tuple, context: KeyContext) -> None:
@@ -260,7 +307,7 @@ def follow_ups_live(
     events = parse_keyed_lines(keyed_lines).accepted.select("item_key", "ts")
     # Only lines of equal time share a timer, so a hot key can be split by time.
     second = F.unix_seconds("ts")
-    fired = process_keyed(events, ["item_key"], logic, time, split_by=second, shards=shards)
+    fired = process_keyed(events, ["item_key"], logic, time, split_by=second)
     return append_to_files(fired, target)
 
 
@@ -270,9 +317,7 @@ def follow_up_timers(spark: SparkSession, tables: str) -> DataFrame:
     Shows keyed logic with timers. Lines of one key and second share a follow-up, and it fires even
     if the key sends nothing more.
     """
-    shards = shards_for(spark, read_table(spark, tables, "keyed_lines").count())
-    lines = stream_table(spark, tables, "keyed_lines")
-    return backfilled(partial(follow_ups_live, shards=shards), lines).read()
+    return backfilled(follow_ups_live, stream_table(spark, tables, "keyed_lines")).read()
 
 
 FOLLOW_UP_TIMERS_SQL = f"""
@@ -280,15 +325,14 @@ FOLLOW_UP_TIMERS_SQL = f"""
 
 
 def wall_clock_follow_ups_live(
-    keyed_lines: DataFrame,
-    target: str,
-    delays: Sequence[timedelta] = WALL_CLOCK_DELAYS,
-    shards: int = DEFAULT_SHARDS,
+    keyed_lines: DataFrame, target: str, delays: Sequence[timedelta] = WALL_CLOCK_DELAYS
 ) -> StreamJob:
     """Follow every line up after each delay of real time. This job never stops by itself."""
 
     def schedule(line: tuple, context: KeyContext) -> None:
-        seen_at = context.now()
+        now = context.now()
+        # Timers keep whole milliseconds.
+        seen_at = now.replace(microsecond=now.microsecond // 1000 * 1000)
         context.state.update(line=line.line, seen_at=seen_at)
         for delay in delays:
             context.set_timer(seen_at + delay)
@@ -304,7 +348,7 @@ def wall_clock_follow_ups_live(
         "seen_at timestamp, due_at timestamp, fired_at timestamp"
     )
     lines, logic = keyed_lines.select("line_id", "line"), KeyedLogic(schedule, follow_up, columns)
-    fired = process_keyed(lines, ["line_id"], logic, time=None, shards=shards)
+    fired = process_keyed(lines, ["line_id"], logic, time=None)
     return append_to_files(fired, target)
 
 
@@ -316,8 +360,7 @@ def wall_clock_follow_ups(
     For reminders that must come whether or not the feed moves. The job really waits, so it takes
     longer than its longest delay.
     """
-    shards = shards_for(spark, read_table(spark, tables, "keyed_lines").count() * len(delays))
     lines = stream_table(spark, tables, "keyed_lines")
-    job = wall_clock_follow_ups_live(lines, scratch_folder(spark, "job"), delays, shards)
+    job = wall_clock_follow_ups_live(lines, scratch_folder(spark, "job"), delays)
     run_until_settled(job)
     return job.read()

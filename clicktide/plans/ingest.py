@@ -1,6 +1,8 @@
 """Moving raw feeds into stored tables, files and topics, with nothing lost or doubled."""
 
 from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.calendar import calendar_labels
 from clicktide.functions.text import is_digits
+from clicktide.functions.times import SECOND
 from clicktide.operators.routing import having_values, split_rows
 from clicktide.plans.inputs import ACTIONS_SQL, LOCAL_ZONE, TOPIC_ACTIONS_SQL, VISITS_SQL, log_files
 from clicktide.sinks.files import write_table
@@ -15,9 +18,15 @@ from clicktide.sources.behavior_log import TEXT_FIELDS, load_behavior_log, parse
 from clicktide.sources.tables import read_table, stream_table
 from clicktide.sources.topics import FolderTopic, Start, Topic, keyless_messages
 from clicktide.storage import scratch_folder
+from clicktide.streaming.event_time import EventTime
+from clicktide.streaming.intake import SET_ASIDE, Screening, screen_rows
 from clicktide.streaming.jobs import StreamJob, append_to_files, commit_batches
+from clicktide.streaming.records import ingest_records
 from clicktide.streaming.replay import Replay, replayed, run_to_end
-from clicktide.streaming.tables import ingest_records, keep_latest
+from clicktide.streaming.tables import keep_latest
+
+VISIT_DISORDER = 5 * SECOND
+VISIT_CLOCK_LEAD = 5 * SECOND
 
 
 def _with_status(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -136,6 +145,46 @@ def resumable_visit_ingest(
 RESUMABLE_VISIT_INGEST_SQL = f"SELECT * FROM {VISITS_SQL}"
 
 
+def visit_intake_live(
+    page_visits: DataFrame, target: str, time: EventTime, lead: timedelta = VISIT_CLOCK_LEAD
+) -> StreamJob:
+    """Append trustworthy visits to a table, and set all others aside with the reason."""
+    screening = Screening(["username"], ["username", "url"], time.delay, lead)
+    return screen_rows(page_visits, ["arrival_ts", "visit_id"], screening, target)
+
+
+def visit_intake_stream(
+    spark: SparkSession,
+    tables: str,
+    delay: timedelta = VISIT_DISORDER,
+    lead: timedelta = VISIT_CLOCK_LEAD,
+) -> DataFrame:
+    """Every live visit as accepted, or set aside as rejected, clock_ahead, late or resent.
+
+    Only accepted visits move the watermark, so a device whose clock runs hours ahead cannot make
+    everyone else late. Other live jobs are best fed from the accepted visits.
+    """
+    build = partial(visit_intake_live, time=EventTime(delay), lead=lead)
+    job = replayed(build, read_table(spark, tables, "page_visits"))
+    return job.read().unionByName(job.read(SET_ASIDE)).drop("arrival_ts")
+
+
+VISIT_INTAKE_STREAM_SQL = f"""
+    SELECT visit_id, username, url, ts, watermark,
+           CASE WHEN unusable IS NOT NULL THEN unusable WHEN ts < watermark THEN 'late'
+                WHEN row_number() OVER (PARTITION BY unusable, username, url, ts
+                                        ORDER BY arrival_ts, visit_id) > 1 THEN 'resent'
+                ELSE 'accepted' END AS status
+    FROM (SELECT *, max(ts) FILTER (unusable IS NULL) OVER earlier - INTERVAL 5001 MILLISECOND
+                    AS watermark
+          FROM (SELECT *, CASE WHEN username IS NULL OR ts IS NULL THEN 'rejected'
+                               WHEN ts > arrival_ts + INTERVAL 5 SECOND THEN 'clock_ahead'
+                          END AS unusable
+                FROM {VISITS_SQL})
+          WINDOW earlier AS (ORDER BY arrival_ts, visit_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
+
+
 def visits_by_calendar_day(
     spark: SparkSession, tables: str, target: str | None = None
 ) -> DataFrame:

@@ -16,17 +16,15 @@ from clicktide.plans.inputs import (
     log_files,
 )
 from clicktide.sources.behavior_log import load_behavior_log, page_views, parse_behavior
-from clicktide.sources.tables import read_table
+from clicktide.sources.tables import file_reader, read_table
 from clicktide.sources.topics import FolderTopic, Start, Topic
 from clicktide.storage import materialize, scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, append_to_files
+from clicktide.streaming.records import take_once
 from clicktide.streaming.replay import Replay
-from clicktide.streaming.windows import (
-    closed_window_counts,
-    rank_closed_windows,
-    rank_sliding_windows,
-)
+from clicktide.streaming.steps import MicroBatch
+from clicktide.streaming.windows import rank_sliding_windows
 
 PLACES = 3
 
@@ -59,10 +57,11 @@ def rank_arriving_files(
     target: str,
     windows: Windows = SLIDING_HOUR,
     places: int = PLACES,
+    batch_bytes: int | None = None,
 ) -> tuple[StreamJob, StreamJob]:
     """Two jobs on arriving log files: ranking each window as it closes, and quarantining."""
-    actions, malformed = parse_behavior(spark.readStream.text(folder))
-    views = page_views(actions)
+    actions, malformed = parse_behavior(file_reader(spark, batch_bytes).text(folder))
+    views = page_views(actions).select("product_id", "ts")
     return (
         rank_sliding_windows(views, "product_id", windows, places, time, f"{target}/ranking"),
         append_to_files(malformed, f"{target}/quarantine", "text"),
@@ -76,15 +75,15 @@ def topic_hot_products_live(
     start: Start = "latest",
     windows: Windows = HOURS_FROM_MINUTE_FIVE,
     places: int = PLACES,
-) -> tuple[StreamJob, StreamJob]:
-    """Two jobs on a topic: ranking each hour as it closes, and quarantining."""
-    actions, malformed = parse_behavior(topic.subscribe(target, start), "msg_value")
-    counts = closed_window_counts(
-        page_views(actions), ["product_id"], windows, time, identity=["partition_id", "msg_offset"]
-    )
-    return (
-        rank_closed_windows(counts, "product_id", places, f"{target}/ranking"),
-        append_to_files(malformed, f"{target}/quarantine"),
+) -> StreamJob:
+    """Rank each hour of a topic as it closes. Each record is counted or quarantined once."""
+
+    def new_views(fetched: DataFrame, batch: MicroBatch) -> DataFrame:
+        return page_views(take_once(fetched, batch, lambda rows: parse_behavior(rows, "msg_value")))
+
+    records = topic.subscribe(target, start)
+    return rank_sliding_windows(
+        records, "product_id", windows, places, time, target, prepare=new_views
     )
 
 
@@ -195,9 +194,8 @@ def topic_hot_products(spark: SparkSession, tables: str) -> DataFrame:
     replay = Replay(records, arrival="append_ts")
     time = replay.event_time(parse_behavior(records, "msg_value").accepted)
     topic = FolderTopic(spark, replay.parquet_folder(records))
-    target = scratch_folder(spark, "ranking")
-    ranking, quarantine = topic_hot_products_live(topic, time, target, "earliest")
-    replay.run(ranking, quarantine, time=time)
+    ranking = topic_hot_products_live(topic, time, scratch_folder(spark, "ranking"), "earliest")
+    replay.run(ranking, time=time)
     return ranking.read()
 
 

@@ -8,10 +8,15 @@ from clicktide.operators.alerts import rise_alerts
 from clicktide.operators.routing import having_values
 from clicktide.plans.inputs import in_utc_sql
 from clicktide.sources.tables import read_table
+from clicktide.streaming.deadlines import (
+    INTAKE,
+    SEEN_AT,
+    rise_alerts_live,
+    rise_alerts_on_wall_clock,
+)
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.replay import replayed_in_time
-from clicktide.streaming.sequences import rise_alerts_live
+from clicktide.streaming.replay import replayed_in_time, replayed_on_wall_clock
 
 HOLD = 1 * SECOND
 # Sensors have no clock of their own, so a reading is dated by its arrival.
@@ -71,3 +76,23 @@ def rising_temperature_alerts_stream(spark: SparkSession, tables: str) -> DataFr
 
 
 RISING_TEMPERATURE_ALERTS_STREAM_SQL = RISING_TEMPERATURE_ALERTS_SQL
+
+
+def wall_clock_alerts_live(sensor_readings: DataFrame, target: str) -> StreamJob:
+    """Emit an alert once a rise has held for a second of real time."""
+    columns = {"value": "temperature", "arrival": ["arrival_ts", "reading_id"]}
+    readings = _usable(sensor_readings)
+    return rise_alerts_on_wall_clock(readings, ["sensor_id"], HOLD, target, **columns)
+
+
+def wall_clock_temperature_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every reading with the real time at which it was seen, and the alert that it set off, if any.
+
+    An alert comes a second of real time after a rise that no fall follows, even if the whole
+    warehouse has lost power and no sensor reports again.
+    """
+    readings = read_table(spark, tables, "sensor_readings")
+    job = replayed_on_wall_clock(wall_clock_alerts_live, readings, HOLD)
+    alerts = job.read().selectExpr("reading_id", "alert_ts", "emitted_at AS fired_at")
+    seen = job.read(INTAKE).select("reading_id", "sensor_id", SEEN_AT)
+    return seen.join(alerts, "reading_id", "left")

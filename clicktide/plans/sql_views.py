@@ -1,29 +1,30 @@
-"""Jobs for SQL users: named views, and Spark SQL statements over them."""
+"""Jobs for SQL users: named views, and Spark SQL statements over them.
 
-from datetime import timedelta
-from functools import partial
+A live view keeps its real times, and has a ``clock`` column to window by, on which no date is too
+early for Spark's watermark. The statements turn their windows' bounds back into real time.
+"""
+
+from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import NO_TIME, SECOND, shifted
+from clicktide.functions.times import SECOND
 from clicktide.operators.changelog import INSERT
 from clicktide.operators.routing import having_values
-from clicktide.operators.windows import BOUNDS
 from clicktide.plans.inputs import (
     FIVE_SECOND_BOUNDS_SQL,
-    FIVE_SECONDS,
     SLIDING_VIEWS_SQL,
     VISITS_SQL,
     archived_actions,
 )
-from clicktide.sources.behavior_log import page_views
+from clicktide.sources.behavior_log import page_views, parse_behavior
 from clicktide.sources.tables import read_table, stream_table
 from clicktide.storage import scratch_folder
-from clicktide.streaming.event_time import EventTime, epoch_headroom
+from clicktide.streaming.event_time import EventTime, real_time_sql
 from clicktide.streaming.jobs import StreamJob, append_to_files
-from clicktide.streaming.replay import backfilled, run_to_end
-from clicktide.streaming.windows import on_clock
+from clicktide.streaming.replay import Replay, backfilled, run_to_end
 
 HOT_KEYS_STATEMENT = """
     WITH panes AS (
@@ -58,10 +59,47 @@ USER_VIEWS_STATEMENT = """
           FROM page_views GROUP BY user_id, window(ts, '5 minutes'))
     GROUP BY user_id, window(pane, '1 hour', '5 minutes')"""
 
-ARRIVAL_COUNTS_STATEMENT = """
-    SELECT username, window.start AS window_start, window.end AS window_end, count(*) AS cnt
+_START, _END = real_time_sql("window.start"), real_time_sql("window.end")
+
+LIVE_HOT_KEYS_STATEMENT = f"""
+    WITH panes AS (
+        SELECT window AS pane, key_kind, key_id, count(*) AS cnt
+        FROM live_page_views
+        LATERAL VIEW stack(2, 'product', product_id, 'category', category_id) AS key_kind, key_id
+        GROUP BY window(clock, '5 minutes'), key_kind, key_id),
+    counts AS (
+        SELECT window, key_kind, key_id, sum(cnt) AS cnt
+        FROM panes GROUP BY window(pane, '1 hour', '5 minutes'), key_kind, key_id),
+    -- Streams have no row_number. Ranking in heats first keeps every collected list short.
+    heats AS (
+        SELECT window, key_kind,
+               slice(sort_array(collect_list(struct(-cnt AS score, key_id))), 1, 3) AS best
+        FROM counts GROUP BY window, key_kind, pmod(hash(key_id), 1024)),
+    finals AS (
+        SELECT window, key_kind, slice(sort_array(flatten(collect_list(best))), 1, 3) AS best
+        FROM heats GROUP BY window, key_kind)
+    SELECT {_END} AS window_end, key_kind, place + 1L AS rn, entry.key_id, -entry.score AS cnt
+    FROM finals LATERAL VIEW posexplode(best) AS place, entry"""
+
+LIVE_USER_VIEWS_STATEMENT = f"""
+    SELECT user_id, {_START} AS window_start, {_END} AS window_end, sum(cnt) AS cnt
+    FROM (SELECT user_id, window AS pane, count(*) AS cnt
+          FROM live_page_views GROUP BY user_id, window(clock, '5 minutes'))
+    GROUP BY user_id, window(pane, '1 hour', '5 minutes')"""
+
+ARRIVAL_COUNTS_STATEMENT = f"""
+    SELECT username, {_START} AS window_start, {_END} AS window_end, count(*) AS cnt
     FROM arriving_visits
-    GROUP BY username, window(arrival_ts, '5 seconds')"""
+    GROUP BY username, window(clock, '5 seconds')"""
+
+# Jobs that start side by side must not swap a view between naming it and reading it.
+_view_lock = Lock()
+
+
+def _query_view(rows: DataFrame, name: str, statement: str) -> DataFrame:
+    with _view_lock:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.sql(statement)
 
 
 def register_page_views(actions: DataFrame) -> None:
@@ -105,6 +143,57 @@ USER_VIEWS_HOPPING_SQL = f"""
     FROM {SLIDING_VIEWS_SQL} GROUP BY ALL"""
 
 
+def query_live_page_views(
+    behavior_lines: DataFrame, statement: str, time: EventTime, target: str
+) -> StreamJob:
+    """Expose arriving log lines as ``live_page_views``, and append a statement's rows to files."""
+    views = time.with_clock(page_views(parse_behavior(behavior_lines, "line").accepted), "ts")
+    return append_to_files(_query_view(views, "live_page_views", statement), target)
+
+
+def _over_replayed_log(build: Callable, spark: SparkSession, tables: str) -> DataFrame:
+    lines = read_table(spark, tables, "behavior_lines")
+    replay = Replay(lines, arrival="line_id")
+    time = replay.event_time(archived_actions(spark, tables))
+    job = build(replay.stream(lines), time, scratch_folder(spark, "job"))
+    replay.run(job, time=time)
+    return job.read()
+
+
+def hot_keys_live(behavior_lines: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Emit the top three products and categories of each hopping hour as it closes, by SQL."""
+    return query_live_page_views(behavior_lines, LIVE_HOT_KEYS_STATEMENT, time, target)
+
+
+def hot_keys_sql_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The top three products and categories per hopping hour, by SQL on a live view.
+
+    SQL users get ``live_page_views`` and can adapt ``LIVE_HOT_KEYS_STATEMENT``. Each ranking is
+    emitted once, as its window closes, also across a restart.
+    """
+    return _over_replayed_log(hot_keys_live, spark, tables)
+
+
+HOT_KEYS_SQL_STREAM_SQL = HOT_KEYS_SQL
+
+
+def user_views_live(behavior_lines: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Emit each user's page views in each hopping hour as it closes, by SQL."""
+    return query_live_page_views(behavior_lines, LIVE_USER_VIEWS_STATEMENT, time, target)
+
+
+def user_views_hopping_sql_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's page views per hopping hour, by SQL on a live view.
+
+    SQL users get ``live_page_views`` and can adapt ``LIVE_USER_VIEWS_STATEMENT``. Each window is
+    emitted once, as it closes, also across a restart.
+    """
+    return _over_replayed_log(user_views_live, spark, tables)
+
+
+USER_VIEWS_HOPPING_SQL_STREAM_SQL = USER_VIEWS_HOPPING_SQL
+
+
 def register_visit_stream(visits: DataFrame, name: str, time: EventTime) -> None:
     """Expose the visits that have a time as a view with ``event_time`` and ``processing_time``."""
     renamed = visits.select("visit_id", "username", "url", F.col("ts").alias("event_time"))
@@ -131,17 +220,11 @@ def visit_stream_view(spark: SparkSession, tables: str) -> DataFrame:
     return job.read()
 
 
-def arrival_counts_live(
-    page_visits: DataFrame, time: EventTime, target: str, headroom: timedelta = NO_TIME
-) -> StreamJob:
-    """Expose visits to SQL as ``arriving_visits``, and count them by user and five seconds.
-
-    Only a feed with arrivals before 1970 needs ``headroom``; see ``epoch_headroom``.
-    """
-    arriving = on_clock(having_values(page_visits, "username"), "arrival_ts", time, headroom)
-    arriving.createOrReplaceTempView("arriving_visits")
-    counts = page_visits.sparkSession.sql(ARRIVAL_COUNTS_STATEMENT)
-    return append_to_files(counts.withColumns({b: shifted(b, -headroom) for b in BOUNDS}), target)
+def arrival_counts_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Expose visits to SQL as ``arriving_visits``, and count them by user and five seconds."""
+    arriving = time.with_clock(having_values(page_visits, "username"), "arrival_ts")
+    counts = _query_view(arriving, "arriving_visits", ARRIVAL_COUNTS_STATEMENT)
+    return append_to_files(counts, target)
 
 
 def user_arrival_window_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,11 +233,7 @@ def user_arrival_window_counts(spark: SparkSession, tables: str) -> DataFrame:
     It does not depend on the senders' clocks, so visits without an event time count too. SQL users
     get the view ``arriving_visits``.
     """
-    before_1970 = F.col("arrival_ts") < F.timestamp_seconds(F.lit(0))
-    is_modern = read_table(spark, tables, "page_visits").where(before_1970).isEmpty()
-    headroom = NO_TIME if is_modern else epoch_headroom(FIVE_SECONDS.size)
-    build = partial(arrival_counts_live, headroom=headroom)
-    return backfilled(build, stream_table(spark, tables, "page_visits")).read()
+    return backfilled(arrival_counts_live, stream_table(spark, tables, "page_visits")).read()
 
 
 USER_ARRIVAL_WINDOW_COUNTS_SQL = f"""

@@ -12,17 +12,20 @@ from clicktide.operators.ordered import lowest
 from clicktide.operators.routing import fan_out, having_values
 from clicktide.operators.sessions import sessions
 from clicktide.plans.inputs import FIVE_SECOND_BOUNDS_SQL, FIVE_SECONDS, VISITS_SQL, in_utc_sql
+from clicktide.session import task_count
 from clicktide.sources.tables import read_table, stream_table
 from clicktide.storage import scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, append_to_files, emit_updates
 from clicktide.streaming.joins import filter_by_live_control
-from clicktide.streaming.replay import backfilled, replayed, run_to_end
+from clicktide.streaming.replay import Replay, backfilled, replayed, run_to_end
 from clicktide.streaming.sequences import early_counts_live
-from clicktide.streaming.windows import closed_sessions, closed_window_counts, wall_clock_counts
+from clicktide.streaming.windows import closed_sessions, count_windows, wall_clock_counts
 
 WATCHED_USER = "Jorvex_kiosk"
 SESSION_GAP = 5 * SECOND
+# A task gets through this much in well under five seconds.
+WALL_CLOCK_BYTES_PER_TASK = 8 << 20
 
 USER_VISITS_SQL = f"(SELECT * FROM {VISITS_SQL} WHERE username IS NOT NULL AND ts IS NOT NULL)"
 
@@ -66,15 +69,21 @@ USERNAME_FANOUT_SQL = """
     UNION ALL SELECT visit_id, 2, username FROM page_visits WHERE starts_with(username, 'J')"""
 
 
-def user_url_histogram(spark: SparkSession, tables: str, as_maps: bool = False) -> DataFrame:
+def _url_counts(visits: DataFrame) -> DataFrame:
+    return count_by(having_values(visits, "username", "url"), ["username", "url"])
+
+
+def _in_maps(counts: DataFrame, maps: int | None) -> DataFrame:
+    return histogram_maps(counts, ["username"], "url", maps).drop("part") if maps else counts
+
+
+def user_url_histogram(spark: SparkSession, tables: str, maps: int | None = None) -> DataFrame:
     """How often each user visited each URL, over the whole history.
 
     This is a profile of the user's interests. It comes as one row per user and URL, which is safe
-    for a user of any size, or ``as_maps`` as one map per user.
+    for a user of any size, or spread over at most so many ``maps`` per user.
     """
-    visits = _by_known_users(read_table(spark, tables, "page_visits"))
-    counts = count_by(having_values(visits, "url"), ["username", "url"])
-    return histogram_maps(counts, ["username"], "url").drop("part") if as_maps else counts
+    return _in_maps(_url_counts(read_table(spark, tables, "page_visits")), maps)
 
 
 USER_URL_HISTOGRAM_SQL = """
@@ -82,6 +91,26 @@ USER_URL_HISTOGRAM_SQL = """
     WHERE username IS NOT NULL AND url IS NOT NULL GROUP BY ALL"""
 
 
+def url_histograms_live(page_visits: DataFrame, target: str) -> StreamJob:
+    """Emit a user's visit count for a URL whenever it changes."""
+    return emit_updates(_url_counts(page_visits), ["username", "url"], target)
+
+
+def user_url_histogram_stream(
+    spark: SparkSession, tables: str, maps: int | None = None
+) -> DataFrame:
+    """Each user's visits per URL, kept current on the click stream and across a restart.
+
+    A batch emits only the counts that it changes, and the latest are returned. With ``maps=1``
+    they come as one map per user.
+    """
+    visits = read_table(spark, tables, "page_visits").select("username", "url", "arrival_ts")
+    return _in_maps(replayed(url_histograms_live, visits).read(), maps)
+
+
+USER_URL_HISTOGRAM_STREAM_SQL = USER_URL_HISTOGRAM_SQL
+
+
 def controlled_visit_filter(spark: SparkSession, tables: str) -> DataFrame:
     """The visits to the URL that the operator's latest control message named at the time.
 
@@ -123,9 +152,8 @@ CONTROLLED_VISIT_FILTER_STREAM_SQL = CONTROLLED_VISIT_FILTER_SQL
 
 
 def user_window_counts_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:
-    """Emit each user's visits per five seconds of event time, as each window closes."""
-    counts = closed_window_counts(_by_known_users(page_visits), ["username"], FIVE_SECONDS, time)
-    return append_to_files(counts, target)
+    """Emit each user's visits per five seconds as each window closes, and divert late visits."""
+    return count_windows(_by_known_users(page_visits), ["username"], FIVE_SECONDS, time, target)
 
 
 def user_window_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,11 +178,15 @@ def wall_clock_counts_live(page_visits: DataFrame, target: str) -> StreamJob:
 def wall_clock_window_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Visits per user and five seconds of the job's own clock, for feeds without a usable time.
 
-    A visit is dated by its micro-batch, so the windows differ from run to run; each user's total
-    does not.
+    A visit is dated by its micro-batch, and batches are kept short so that windows follow the
+    clock. They differ from run to run; each user's total does not.
     """
     visits = read_table(spark, tables, "page_visits").select("username", "arrival_ts")
-    return replayed(wall_clock_counts_live, visits).read()
+    replay = Replay(visits)
+    stream = replay.stream(visits, WALL_CLOCK_BYTES_PER_TASK * task_count(spark))
+    job = wall_clock_counts_live(stream, scratch_folder(spark, "job"))
+    replay.run(job)
+    return job.read()
 
 
 def early_visit_counts_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:

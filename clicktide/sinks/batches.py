@@ -1,9 +1,12 @@
 """Exactly-once file output for streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktide.storage import OwnFolder, SharedPath
 
@@ -12,30 +15,69 @@ from clicktide.storage import OwnFolder, SharedPath
 class BatchFolder:
     """An append-only output with one ``batch=<id>`` folder per micro-batch.
 
-    A batch is written under a hidden name and then renamed, so any reader sees all of it or none,
-    without having to know about a commit log. A batch that is replayed after a crash is skipped
-    if it was already committed.
+    A marker, written last, commits a batch, and ``read`` goes by the markers alone. A batch is also
+    written under a hidden name first, so where renaming is atomic any other reader sees all of it
+    or none. A batch that is replayed after a crash is skipped if it was already committed.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
 
+    def has(self, batch_id: int) -> bool:
+        return self._marker(batch_id).exists()
+
+    def batches(self) -> list[int]:
+        return sorted(SharedPath(self.spark, f"{self.folder}/_commits").numbered("batch"))
+
+    def size(self, batch_id: int) -> int:
+        """The bytes of a committed batch."""
+        return self._marker(batch_id).read_json()["bytes"]
+
     def commit(
         self, rows: DataFrame, batch_id: int, before_commit: Callable[[str], None] | None = None
-    ) -> None:
-        """Write one batch. ``before_commit`` gets the hidden folder, and can veto it by raising."""
+    ) -> OwnFolder | None:
+        """Write one batch and return its folder, unless it is committed already.
+
+        ``before_commit`` gets the hidden folder, and can veto the batch by raising.
+        """
+        if self.has(batch_id):
+            return None
         root = SharedPath(self.spark, self.folder)
-        target = root / f"batch={batch_id}"
-        if target.exists():
-            return
         staged = OwnFolder(root, "_staged")
         rows.write.save(staged.path, self.file_format, mode="append")
         if before_commit:
             before_commit(staged.path)
-        staged.publish_as(target)
+        # What a crashed attempt left under the final name may be incomplete, and is passed over.
+        if not (target := root / f"batch={batch_id}").exists():
+            staged.publish_as(target)
+        marker = {"folder": staged.name, "bytes": staged.size(), "schema": rows.schema.jsonValue()}
+        self._marker(batch_id).write_json(marker)
+        return staged
 
-    def read(self, *, with_batch: bool = False) -> DataFrame:
-        """All committed rows, if asked with the number of their ``batch``."""
-        rows = self.spark.read.load(self.folder, self.file_format)
+    def read(self, batches: Iterable[int] | None = None, *, with_batch: bool = False) -> DataFrame:
+        """The rows of all or some committed batches, if asked with their ``batch`` number."""
+        numbers = self.batches() if batches is None else batches
+        markers = {number: self._marker(number).read_json() for number in numbers}
+        if not markers:
+            raise FileNotFoundError(f"nothing has been committed to {self.folder} yet")
+        is_text = self.file_format == "text"
+        schema = None if is_text else StructType.fromJson(markers[max(markers)]["schema"])
+
+        def load(names: list[str], **options: str) -> DataFrame:
+            paths = [f"{self.folder}/{name}" for name in names]
+            return self.spark.read.load(paths, self.file_format, schema, **options)
+
+        folders = {number: marker["folder"] for number, marker in markers.items()}
+        renamed = [name for name in folders.values() if name.startswith("batch=")]
+        parts = [load(renamed, basePath=self.folder)] if renamed else []
+        parts += (
+            load([f"{name}/*"]).withColumn("batch", F.lit(number))
+            for number, name in folders.items()
+            if not name.startswith("batch=")
+        )
+        rows = reduce(DataFrame.union, parts)
         return rows if with_batch else rows.drop("batch")
+
+    def _marker(self, batch_id: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/_commits/batch={batch_id}")

@@ -1,109 +1,91 @@
-"""A stored table with one row per key, kept current by merging batches of changes."""
+"""A stored table with one row per key, kept current by appending batches of changes."""
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clicktide.operators.aggregates import latest_per_key
-from clicktide.session import task_count
-from clicktide.storage import OwnFolder, SharedPath
+from clicktide.sinks.batches import BatchFolder
+from clicktide.storage import OwnFolder
 
-_LAYOUT_FILE = "_layout.json"
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """A version of the table: its schema and, per bucket, the version that holds its files."""
-
-    schema: dict
-    holders: list[int | None]
+# A snapshot is taken once the changes outweigh the last one, within these numbers of versions.
+SNAPSHOT_AFTER = range(8, 128)
 
 
 class KeyedTable:
-    """Parquet files hashed into buckets by key. One job at a time may write.
+    """Each version stores only its changes, and a read applies ``combine`` to them.
 
-    A merge rewrites only the buckets that its changes touch, and publishes them as a new version
-    by an atomic rename, so readers never see a half-applied batch. Versions that this object wrote
-    are removed once neither the current version nor the one before it needs them.
+    ``combine`` must reduce each key's rows to at most one, in any grouping of the versions. Now and
+    then the result is stored as a snapshot, from which later reads start. One job at a time may
+    write. What this object wrote is removed once two later snapshots exist.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], buckets: int | None = None
-    ):
-        """``buckets`` applies to a new table, and defaults to one per task."""
-        self.spark = spark
-        self.folder = folder
-        self.keys = list(keys)
-        self._buckets = buckets or task_count(spark)
-        self._root = SharedPath(spark, folder)
-        self._written: dict[int, OwnFolder] = {}
-
-    @property
-    def version(self) -> int | None:
-        """The current version, or None before the first merge."""
-        return max(self._root.numbered("version"), default=None)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        layout = self._layout(self.version)
-        return self._read(layout, range(len(layout.holders)))
-
-    def changed_since(self, version: int | None) -> tuple[DataFrame, DataFrame]:
-        """The rows of the buckets rewritten since ``version``, as they were then and are now."""
-        now = self._layout(self.version)
-        empty = _Layout(now.schema, [None] * len(now.holders))
-        then = empty if version is None else self._layout(version)
-        changed = [b for b, holder in enumerate(now.holders) if holder != then.holders[b]]
-        return self._read(then, changed), self._read(now, changed)
-
-    def upsert(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Keep each key's last row by ``order``. Rows that were applied before change nothing."""
-        self.merge(rows, lambda candidates: latest_per_key(candidates, self.keys, order))
-
-    def merge(
         self,
-        changes: DataFrame,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        version: int | None = None,
-    ) -> None:
-        """Store ``combine`` of the stored rows and ``changes``, as the next or a given version."""
-        current = self.version
-        if current is None:
-            before = _Layout(changes.schema.jsonValue(), [None] * self._buckets)
-        else:
-            before = self._layout(current)
-        if version is None:
-            version = 0 if current is None else current + 1
-
-        bucket = F.pmod(F.hash(*self.keys), F.lit(len(before.holders)))
-        touched = changes.agg(F.collect_set(bucket)).first()[0]
-        merged = combine(self._read(before, touched).unionByName(changes))
-        staged = OwnFolder(self._root, "_staged")
-        merged.withColumn("bucket", bucket).write.parquet(staged.path, "append", "bucket")
-
-        filled = set(staged.numbered("bucket"))
-        holders = list(before.holders)
-        for number in touched:
-            holders[number] = version if number in filled else None
-        (staged / _LAYOUT_FILE).write_json(asdict(_Layout(before.schema, holders)))
-        staged.publish_as(self._root / f"version={version}")
-
-        self._written[version] = staged
-        for unused in self._written.keys() - {version, current, *holders, *before.holders}:
-            self._written.pop(unused).remove()
-
-    def _layout(self, version: int | None) -> _Layout:
-        if version is None:
-            raise FileNotFoundError(f"nothing has been merged into {self.folder} yet")
-        return _Layout(**(self._root / f"version={version}" / _LAYOUT_FILE).read_json())
-
-    def _read(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
-        paths = [
-            f"{self._root.path}/version={layout.holders[number]}/bucket={number}"
-            for number in buckets
-            if layout.holders[number] is not None
-        ]
-        return self.spark.read.schema(StructType.fromJson(layout.schema)).parquet(*paths)
+        is_present: str = "true",
+    ):
+        """A combined row that fails the SQL condition ``is_present`` deletes its key."""
+        self.keys, self.combine, self._is_present = list(keys), combine, is_present
+        self._changes = BatchFolder(spark, f"{folder}/changes")
+        self._snapshots = BatchFolder(spark, f"{folder}/snapshots")
+        self._in_use: list[OwnFolder] = []
+        self._replaced: list[OwnFolder] = []
+
+    @classmethod
+    def of_latest(
+        cls, spark: SparkSession, folder: str, keys: Sequence[str], order: Sequence[str]
+    ) -> "KeyedTable":
+        """A table of each key's last row by ``order``. Rows that come again change nothing."""
+        return cls(spark, folder, keys, lambda rows: latest_per_key(rows, keys, order))
+
+    def append(self, changes: DataFrame, version: int | None = None) -> None:
+        """Store the next version. Given its number, from 0 on, a second attempt does nothing."""
+        version = self._next_version() if version is None else version
+        if self._changes.has(version):
+            return
+        if self._needs_snapshot(version):
+            snapshot = self._snapshots.commit(self.read(before=version), version - 1)
+            for folder in self._replaced:
+                folder.remove()
+            self._replaced, self._in_use = self._in_use, [snapshot]
+        self._in_use.append(self._changes.commit(self.combine(changes), version))
+
+    def changes(self, version: int) -> DataFrame:
+        return self._changes.read([version])
+
+    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows now or ``before`` a version, if asked only those ``matching`` some rows' keys.
+
+        ``matching`` may lack key columns, which then do not count. Null matches null.
+        """
+        snapshot, versions = self._parts(self._next_version() if before is None else before)
+        parts = [] if snapshot is None else [self._snapshots.read([snapshot])]
+        if versions or not parts:
+            parts.append(self._changes.read(versions))
+        rows = reduce(DataFrame.unionByName, parts)
+        if matching is not None:
+            key = F.struct(*(name for name in self.keys if name in matching.columns))
+            wanted = matching.select(key.alias("_wanted")).distinct()
+            rows = rows.join(wanted, key == F.col("_wanted"), "left_semi")
+        return self.combine(rows).where(self._is_present)
+
+    def _next_version(self) -> int:
+        return max(self._changes.batches(), default=-1) + 1
+
+    def _parts(self, before: int) -> tuple[int | None, range]:
+        snapshot = max((n for n in self._snapshots.batches() if n < before), default=None)
+        return snapshot, range(0 if snapshot is None else snapshot + 1, before)
+
+    def _needs_snapshot(self, before: int) -> bool:
+        snapshot, versions = self._parts(before)
+        if len(versions) not in SNAPSHOT_AFTER:
+            return len(versions) >= SNAPSHOT_AFTER.stop
+        sizes = list(map(self._changes.size, versions))
+        base = sizes.pop(0) if snapshot is None else self._snapshots.size(snapshot)
+        return sum(sizes) >= base

@@ -1,6 +1,7 @@
 """The archived feeds: one Parquet table each, stored as ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from clicktide.storage import SharedPath
 
@@ -30,16 +31,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table as a stream, in place. What it holds at the start forms the first batch."""
-    return stream_parquet(spark, f"{folder}/{name}.parquet", SCHEMAS[name])
+def stream_table(
+    spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Read a table as a stream, in place."""
+    return stream_parquet(spark, f"{folder}/{name}.parquet", SCHEMAS[name], batch_bytes)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
+) -> DataFrame:
     """Stream an existing Parquet folder or file."""
     location = SharedPath(spark, path)
     if not location.exists():
         raise FileNotFoundError(path)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     parent, _, name = location.path.rpartition("/")
-    return spark.readStream.schema(schema).parquet(f"{parent}/{{{name}}}")
+    return file_reader(spark, batch_bytes).schema(schema).parquet(f"{parent}/{{{name}}}")
+
+
+def file_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader whose micro-batches take all new files, or the oldest up to about ``batch_bytes``.
+
+    Files are never split, and those left over wait for the next batch.
+    """
+    reader = spark.readStream
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)

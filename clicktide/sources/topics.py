@@ -81,6 +81,7 @@ class FolderTopic:
 
     spark: SparkSession
     folder: str
+    batch_bytes: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
         last_offset = self.read().agg(F.max("msg_offset")).first()[0]
@@ -100,7 +101,8 @@ class FolderTopic:
     def subscribe(self, progress: str, start: Start = "latest") -> DataFrame:
         if start not in ("latest", "earliest"):
             raise ValueError(f"unknown starting position: {start}")
-        records = stream_parquet(self.spark, self._existing_folder(), RECORD_SCHEMA)
+        folder = self._existing_folder()
+        records = stream_parquet(self.spark, folder, RECORD_SCHEMA, self.batch_bytes)
         choice = SharedPath(self.spark, f"{progress}/_start.json")
         if not choice.exists():
             choice.write_json(start)
@@ -120,9 +122,9 @@ class FolderTopic:
         return folder.path
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, batch_bytes: int | None = None) -> Topic:
     """The topic at ``kafka://<servers>/<name>``, or else the one kept in the folder ``address``."""
     if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, batch_bytes)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     return KafkaTopic(spark, servers, name)

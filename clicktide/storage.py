@@ -34,9 +34,17 @@ class SharedPath:
     def parent(self) -> "SharedPath":
         return SharedPath(self.spark, self._location.getParent().toString())
 
+    @property
+    def name(self) -> str:
+        return self._location.getName()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         if not self.exists():
@@ -88,7 +96,7 @@ class OwnFolder(SharedPath):
         self.make_folder()
 
     def publish_as(self, target: SharedPath) -> None:
-        """Give the folder its final name in one atomic step."""
+        """Give the folder its final name. On an object store that is not one atomic step."""
         self._rename(target)
 
     def remove(self) -> None:

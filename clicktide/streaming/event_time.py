@@ -6,13 +6,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import interval_text
+from clicktide.functions.times import interval_text, micros, shifted
 from clicktide.storage import SharedPath
 
 # Epoch microseconds, over 140,000 years ahead.
 END_OF_TIME = 2**62
 
-_BEFORE_ANY_DATE = timedelta(days=1_000_000)
+# A column of event time, moved so far ahead that any calendar date lies after the epoch.
+CLOCK = "clock"
+CLOCK_LEAD = timedelta(days=1_000_000)
 
 
 def epoch_headroom(step: timedelta) -> timedelta:
@@ -21,7 +23,12 @@ def epoch_headroom(step: timedelta) -> timedelta:
     Spark's watermark starts at the epoch and drops whatever lies at or before it, as the rows of a
     device with a reset clock do. Operators add this to event time, and take it off their results.
     """
-    return step * -(-_BEFORE_ANY_DATE // step)
+    return step * -(-CLOCK_LEAD // step)
+
+
+def real_time_sql(clock: str) -> str:
+    """The SQL for the real time behind a value on the ``CLOCK``, such as a window's bound."""
+    return f"timestamp_micros(unix_micros({clock}) - {micros(CLOCK_LEAD)})"
 
 
 @dataclass(frozen=True)
@@ -53,6 +60,10 @@ class EventTime:
             .where(F.unix_micros(ts) < END_OF_TIME)
         )
 
+    def with_clock(self, stream: DataFrame, ts: str) -> DataFrame:
+        """Leave ``ts`` as it is, and add the watermarked ``CLOCK`` for steps that divide a day."""
+        return self.watermarked(stream.withColumn(CLOCK, shifted(ts, CLOCK_LEAD)), CLOCK)
+
     def end_input(self, spark: SparkSession) -> None:
         """Announce that no more rows will come, while the job is stopped or has caught up."""
         if self.end_signal is None:

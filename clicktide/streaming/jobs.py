@@ -5,11 +5,14 @@ separated by accident, and starting a job on the same target always resumes it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clicktide.functions.times import interval_text
 from clicktide.operators.aggregates import latest_per_key
@@ -74,12 +77,34 @@ def catch_up(*jobs: StreamJob) -> int:
     finally:
         for query in queries:
             query.stop()
-    return sum(
-        operator.numRowsDroppedByWatermark
-        for query in queries
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
+    return sum(_dropped(progress) for query in queries for progress in query.recentProgress)
+
+
+def keep_running(
+    jobs: Sequence[StreamJob], every: timedelta, on_dropped: Callable[[int], None]
+) -> None:
+    """Run jobs side by side until one ends, telling ``on_dropped`` of each batch that lost rows."""
+    queries, reported = [], {}
+    try:
+        for job in jobs:
+            queries.append(job.start(every))
+        while not any(query.awaitTermination(1) for query in queries):
+            for progress in chain.from_iterable(query.recentProgress for query in queries):
+                if _dropped(progress) and progress.batchId > reported.get(progress.runId, -1):
+                    reported[progress.runId] = progress.batchId
+                    on_dropped(_dropped(progress))
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _dropped(progress: StreamingQueryProgress) -> int:
+    return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+
+
+def drain(batch: DataFrame) -> None:
+    """Compute a replayed batch that is not needed, so that its stateful operators can commit."""
+    batch.write.format("noop").mode("append").save()
 
 
 def append_to_files(stream: DataFrame, target: str, file_format: str = "parquet") -> StreamJob:
@@ -110,18 +135,24 @@ def commit_batches(
     ``finish`` may use any batch operator, such as a ranking, which streams do not allow.
     """
     output = BatchFolder(stream.sparkSession, target, file_format)
-    writer = stream.writeStream.foreachBatch(
-        lambda rows, batch_id: output.commit(finish(rows), batch_id, before_commit)
-    )
+
+    def commit(rows: DataFrame, batch_id: int) -> None:
+        if output.has(batch_id):
+            drain(rows)
+        else:
+            output.commit(finish(rows), batch_id, before_commit)
+
+    writer = stream.writeStream.foreachBatch(commit)
     return StreamJob(stream.sparkSession, writer, target, output.read)
 
 
 def emit_updates(aggregate: DataFrame, keys: Sequence[str], target: str) -> StreamJob:
     """Commit the new values of the keys that each micro-batch changes; read gives the latest."""
-    output = BatchFolder(aggregate.sparkSession, target)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(output.commit)
+    job = commit_batches(aggregate, target)
+    latest = partial(read_latest, BatchFolder(job.spark, target), keys)
+    return replace(job, writer=job.writer.outputMode("update"), read=latest)
 
-    def read_latest() -> DataFrame:
-        return latest_per_key(output.read(with_batch=True), keys, ["batch"]).drop("batch")
 
-    return StreamJob(aggregate.sparkSession, writer, target, read_latest)
+def read_latest(updates: BatchFolder, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last batch that has one."""
+    return latest_per_key(updates.read(with_batch=True), keys, ["batch"]).drop("batch")

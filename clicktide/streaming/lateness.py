@@ -4,9 +4,10 @@ The high water is saved with every micro-batch, so a replayed batch is routed th
 cut into batches never changes what is late.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from clicktide.operators.lateness import (
     LatenessPolicy,
     corrected_counts,
     first_counts,
+    union_with_watermark,
     watermark,
     window_tallies,
     with_high_water,
@@ -60,6 +62,30 @@ def route_late_rows(feed: OrderedFeed, time: EventTime, target: str) -> StreamJo
     return _marked_in_steps(feed, time, step, target)
 
 
+def union_with_watermark_live(
+    streams: Mapping[str, DataFrame],
+    arrival: Sequence[str],
+    parse: Callable[[DataFrame], Split],
+    delay: timedelta,
+    target: str,
+) -> StreamJob:
+    """``union_with_watermark`` on named streams. Rows are emitted at once, whoever is silent.
+
+    Each feed's high water is carried as one row, which has no arrival and so sorts first.
+    """
+
+    def step(raw: DataFrame, batch: MicroBatch) -> None:
+        events, malformed = parse(raw)
+        batch.emit(malformed, QUARANTINE)
+        rows = materialize(batch.with_carried("high_waters", events))
+        feeds = {name: rows.where(F.col("feed") == name) for name in streams}
+        batch.emit(union_with_watermark(feeds, arrival, delay).where(F.isnotnull(arrival[0])))
+        batch.carry("high_waters", rows.groupBy("feed").agg(F.max("ts").alias("ts")))
+
+    tagged = (stream.withColumn("feed", F.lit(name)) for name, stream in streams.items())
+    return in_steps(reduce(DataFrame.unionByName, tagged), step, target)
+
+
 def count_windows_with_lateness(
     feed: OrderedFeed,
     keys: Sequence[str],

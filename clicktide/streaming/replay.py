@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
 from itertools import accumulate
+from time import sleep
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import TimestampType
 from clicktide.functions.times import MICROSECOND, SECOND
 from clicktide.session import task_count
 from clicktide.sinks.files import write_lines
+from clicktide.sources.tables import file_reader
 from clicktide.storage import SharedPath, scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, catch_up
@@ -93,6 +95,16 @@ def replayed_in_time(
     return job
 
 
+def replayed_on_wall_clock(
+    build: Callable[..., StreamJob], feed: DataFrame, silence: timedelta
+) -> StreamJob:
+    """``replayed`` for a job on real time: after each delivery, the feed really falls silent."""
+    replay = Replay(feed)
+    job = build(replay.stream(feed), scratch_folder(feed.sparkSession, "job"))
+    replay.run(job, silence=silence)
+    return job
+
+
 def backfilled(build: Callable[..., StreamJob], *streams: DataFrame) -> StreamJob:
     """Run the job ``build(*streams, time, target)`` to the end of tables streamed in place.
 
@@ -129,9 +141,13 @@ class Replay:
         self._cuts = [F.timestamp_micros(F.lit(q)) if is_time else F.lit(q) for q in quantiles[:-1]]
         self._feeds: list[tuple[DataFrame, Callable[[DataFrame], None]]] = []
 
-    def stream(self, feed: DataFrame) -> DataFrame:
-        """The stream through which ``feed`` will be delivered."""
-        return self._spark.readStream.schema(feed.schema).parquet(self.parquet_folder(feed))
+    def stream(self, feed: DataFrame, batch_bytes: int | None = None) -> DataFrame:
+        """The stream through which ``feed`` will be delivered.
+
+        ``batch_bytes`` cuts a delivery into several batches, in no order among themselves.
+        """
+        reader = file_reader(self._spark, batch_bytes).schema(feed.schema)
+        return reader.parquet(self.parquet_folder(feed))
 
     def parquet_folder(self, feed: DataFrame) -> str:
         """The folder to which ``feed`` will be delivered, as Parquet files."""
@@ -155,12 +171,20 @@ class Replay:
         lags = [seen - earliest for seen, (_, earliest, _) in zip(newest, spans[1:])]
         return finite_time(self._spark, max([0, *lags]) * MICROSECOND + SECOND)
 
-    def run(self, *jobs: StreamJob, time: EventTime | None = None) -> None:
-        """Make every delivery and run the jobs after each. The last one ends their ``time``."""
+    def run(
+        self, *jobs: StreamJob, time: EventTime | None = None, silence: timedelta | None = None
+    ) -> None:
+        """Make every delivery and run the jobs after each. The last one ends their ``time``.
+
+        After a ``silence`` of real time, they run once more with nothing new to read.
+        """
         for number, holds in enumerate(self._deliveries()):
             for feed, deliver in self._feeds:
                 deliver(feed.where(holds))
             run_to_end(*jobs, time=time if number == len(self._cuts) else None)
+            if silence:
+                sleep(silence.total_seconds())
+                run_to_end(*jobs)
 
     def _next_inbox(self) -> str:
         inbox = SharedPath(self._spark, f"{self._folder}/feed-{len(self._feeds)}")

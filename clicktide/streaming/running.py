@@ -9,7 +9,7 @@ from clicktide.operators.changelog import count_changelog
 from clicktide.operators.ordered import Fold, OrderedRows, total
 from clicktide.operators.statistics import summary_folds, with_average
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.steps import MicroBatch, in_steps
+from clicktide.streaming.steps import KeyMemory, MicroBatch, in_steps, together
 
 
 def running_summaries_live(
@@ -35,13 +35,15 @@ def _running(
     finish: Callable[[DataFrame], DataFrame],
     target: str,
 ) -> StreamJob:
-    """Each key's totals are carried as one row, which has no arrival and so sorts first."""
+    """Each key's totals are remembered as one row, which has no arrival and so sorts first."""
+    memory = KeyMemory(stream.sparkSession, target, keys)
 
     def step(new_rows: DataFrame, batch: MicroBatch) -> None:
-        rows = batch.with_carried("totals", new_rows.withColumn("_new", F.lit(True)))
+        earlier = memory.recall(batch, new_rows)
+        rows = together(new_rows.withColumn("_new", F.lit(True)), earlier)
         running = OrderedRows.of(rows, keys, arrival).with_running(**folds).rows
         batch.emit(finish(running.where("_new").drop("_new")))
         totals = (fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
-        batch.carry("totals", rows.groupBy(*keys).agg(*totals))
+        memory.replace(batch, earlier, rows.groupBy(*keys).agg(*totals))
 
     return in_steps(stream, step, target)

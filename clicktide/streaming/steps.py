@@ -2,21 +2,21 @@
 
 Spark's per-key state operators give all of a key's rows to one task and drop late rows silently.
 Jobs that depend on the order of a key's rows therefore use ``foreachBatch``: the batch operators
-spread a hot key over the cluster, and what the next batch must know is carried in Parquet tables.
+spread a hot key over the cluster, and what later batches must know is kept in Parquet tables.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktide.functions.times import micros
+from clicktide.operators.aggregates import latest_per_key
 from clicktide.sinks.batches import BatchFolder
-from clicktide.storage import OwnFolder, SharedPath, scratch_scope
-from clicktide.streaming.event_time import END_OF_TIME, EventTime
-from clicktide.streaming.jobs import StreamJob
+from clicktide.sinks.keyed_table import KeyedTable
+from clicktide.storage import OwnFolder, SharedPath, materialize, scratch_scope
+from clicktide.streaming.jobs import StreamJob, drain
 
 MAIN, LATE, QUARANTINE = "main", "late", "quarantine"
 
@@ -30,56 +30,93 @@ class MicroBatch:
     """
 
     def __init__(self, target: SharedPath, number: int):
-        self._spark, self._target, self._number = target.spark, target, number
-        state = target / "_carried"
-        self._previous = state / f"batch={number - 1}"
-        contents = (self._previous / _CONTENTS_FILE).read_json() if number else {}
-        self._previous_schemas = contents.get("schemas", {})
-        self._schemas: dict[str, dict] = {}
-        self._staged = OwnFolder(state, "staged")
+        self.number, self._target = number, target
+        contents = _contents_of(target, number - 1).read_json() if number else {}
         self.notes: dict = contents.get("notes", {})
+        self._received: dict[str, dict] = contents.get("tables", {})
+        self._handed_on: dict[str, dict] = {}
+        self._made: list[OwnFolder] = []
 
     @property
     def is_first(self) -> bool:
-        return self._number == 0
+        return self.number == 0
+
+    def output(self, name: str) -> BatchFolder:
+        return BatchFolder(self._target.spark, (self._target / name).path)
 
     def emit(self, rows: DataFrame, output: str = MAIN) -> None:
         """Commit this batch's rows for one output. Call it at most once per output.
 
         An output can be read once it has been written, so the first batch should write them all.
         """
-        self._output(output).commit(rows, self._number)
-
-    def emitted(self, output: str = MAIN) -> DataFrame:
-        """What earlier batches committed to an output."""
-        rows = self._output(output).read(with_batch=True)
-        return rows.where(F.col("batch") < self._number).drop("batch")
+        self.output(output).commit(rows, self.number)
 
-    def _output(self, name: str) -> BatchFolder:
-        return BatchFolder(self._spark, (self._target / name).path)
+    def carry(self, name: str, rows: DataFrame) -> DataFrame:
+        """Hand a table to the next batch, and return it as stored."""
+        folder = OwnFolder(self._target / "_tables", name)
+        self._made.append(folder)
+        rows.write.parquet(folder.path, "append")
+        self._handed_on[name] = {"folder": folder.name, "schema": rows.schema.jsonValue()}
+        return self._read([self._handed_on[name]])
 
-    def carry(self, name: str, rows: DataFrame) -> None:
-        """Hand a table to the next batch. It goes no further unless that batch carries it too."""
-        rows.write.parquet((self._staged / name).path)
-        self._schemas[name] = rows.schema.jsonValue()
+    def carry_on(self, name: str) -> None:
+        """Hand on a table that was carried here, without writing it again."""
+        self._handed_on[name] = self._received[name]
 
-    def carried(self, name: str) -> DataFrame | None:
-        """The table that the previous batch carried under ``name``, if any."""
-        if name not in self._previous_schemas:
-            return None
-        schema = StructType.fromJson(self._previous_schemas[name])
-        return self._spark.read.schema(schema).parquet((self._previous / name).path)
+    def carried(self, *names: str) -> DataFrame | None:
+        """The rows that the previous batch carried under these names, if any."""
+        tables = [self._received[name] for name in names if name in self._received]
+        return self._read(tables) if tables else None
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` and those carried under ``name``, with null in columns that either lacks."""
-        carried = self.carried(name)
-        return rows if carried is None else rows.unionByName(carried, allowMissingColumns=True)
+        return together(rows, self.carried(name))
+
+    def commit(self, own: list[OwnFolder]) -> None:
+        """Publish what is handed on, and remove those of this process's folders that are not."""
+        contents = OwnFolder(self._target / "_carried", "staged")
+        (contents / _CONTENTS_FILE).write_json({"tables": self._handed_on, "notes": self.notes})
+        contents.publish_as(_contents_of(self._target, self.number).parent)
+        needed = {table["folder"] for table in self._handed_on.values()}
+        folders, own[:] = [*own, *self._made], [contents]
+        for folder in folders:
+            if folder.name in needed:
+                own.append(folder)
+            else:
+                folder.remove()
+
+    def _read(self, tables: Sequence[dict]) -> DataFrame:
+        paths = (f"{self._target.path}/_tables/{table['folder']}" for table in tables)
+        schema = StructType.fromJson(tables[0]["schema"])
+        return self._target.spark.read.schema(schema).parquet(*paths)
+
+
+class KeyMemory:
+    """A few rows per key, kept for as long as the job lives. Idle keys are not written again."""
+
+    def __init__(self, spark: SparkSession, target: str, keys: Sequence[str]):
+        self.keys = keys
+        latest = partial(latest_per_key, keys=keys, order=["_batch"])
+        self._table = KeyedTable(spark, f"{target}/_memory", keys, latest, "size(_rows) > 0")
+
+    def recall(self, batch: MicroBatch, wanted: DataFrame) -> DataFrame | None:
+        """What earlier batches last remembered of the keys in ``wanted``."""
+        if batch.is_first:
+            return None
+        known = self._table.read(before=batch.number, matching=wanted)
+        return materialize(known.select(*self.keys, F.inline("_rows")))
 
-    def commit(self) -> OwnFolder:
-        contents = {"schemas": self._schemas, "notes": self.notes}
-        (self._staged / _CONTENTS_FILE).write_json(contents)
-        self._staged.publish_as(self._staged.parent / f"batch={self._number}")
-        return self._staged
+    def replace(self, batch: MicroBatch, recalled: DataFrame | None, rows: DataFrame) -> None:
+        """Remember ``rows``, and forget the other recalled keys. Call it once in every batch."""
+        content = F.struct(*rows.drop(*self.keys).columns).alias("_row")
+        touched = together(rows.select(*self.keys, content), recalled)
+        entries = touched.groupBy(*self.keys, F.lit(batch.number).cast("long").alias("_batch"))
+        self._table.append(entries.agg(F.collect_list("_row").alias("_rows")), batch.number)
+
+
+def together(rows: DataFrame, more: DataFrame | None) -> DataFrame:
+    """``rows`` and any ``more``, with null in columns that either lacks."""
+    return rows if more is None else rows.unionByName(more, allowMissingColumns=True)
 
 
 def in_steps(
@@ -92,11 +129,11 @@ def in_steps(
     """
     spark = stream.sparkSession
     root = SharedPath(spark, target)
-    written: list[OwnFolder] = []
+    own: list[OwnFolder] = []
 
     def run(rows: DataFrame, number: int) -> None:
-        if (root / f"_carried/batch={number}").exists():
-            return
+        if _contents_of(root, number).exists():
+            return drain(rows)
         batch = MicroBatch(root, number)
         rows.persist()
         try:
@@ -104,9 +141,7 @@ def in_steps(
                 step(rows, batch)
         finally:
             rows.unpersist()
-        written.append(batch.commit())
-        while len(written) > 1:
-            written.pop(0).remove()
+        batch.commit(own)
 
     def read(output: str = MAIN) -> DataFrame:
         return BatchFolder(spark, (root / output).path).read()
@@ -114,45 +149,5 @@ def in_steps(
     return StreamJob(spark, stream.writeStream.foreachBatch(run), target, read)
 
 
-@dataclass(frozen=True)
-class Progress:
-    """The event time that one micro-batch completes, from ``start`` up to but excluding ``end``."""
-
-    start: int
-    end: int
-
-    def completes(self, ts: Column | str) -> Column:
-        return (F.unix_micros(ts) >= self.start) & ~self.leaves_open(ts)
-
-    def leaves_open(self, ts: Column | str) -> Column:
-        return F.unix_micros(ts) >= self.end
-
-
-def in_event_time(
-    stream: DataFrame,
-    ts: str,
-    time: EventTime,
-    step: Callable[[DataFrame, MicroBatch, Progress], None],
-    target: str,
-) -> StreamJob:
-    """Hold rows back until the watermark passes them, so ``step`` gets successive spans of time.
-
-    The step also runs for a span without rows, which lets deadlines of silent keys expire. Rows
-    that arrive behind the watermark go to the ``LATE`` output; rows without a time are left out.
-    """
-
-    def release(rows: DataFrame, batch: MicroBatch) -> None:
-        at = F.unix_micros(ts)
-        start = batch.notes.get("watermark", -END_OF_TIME)
-        rows = batch.with_carried("held", rows)
-        oldest, newest = rows.agg(F.min(at), F.max(at)).first()
-        end = start if newest is None else max(start, newest - micros(time.delay))
-        progress = Progress(start, end)
-
-        if batch.is_first or (oldest is not None and oldest < start):
-            batch.emit(rows.where(at < start), LATE)
-        batch.carry("held", rows.where(progress.leaves_open(ts) & (at < END_OF_TIME)))
-        batch.notes["watermark"] = end
-        step(rows.where(progress.completes(ts)), batch, progress)
-
-    return in_steps(time.with_end_marker(stream, ts), release, target)
+def _contents_of(target: SharedPath, number: int) -> SharedPath:
+    return target / f"_carried/batch={number}/{_CONTENTS_FILE}"

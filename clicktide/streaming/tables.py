@@ -1,27 +1,28 @@
-"""Keeping stored tables current from streams."""
+"""Keeping stored tables current from streams. A batch writes only the rows that it changes."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.operators.aggregates import latest_per_key
 from clicktide.operators.changelog import CHANGE_ORDER, row_versions
-from clicktide.operators.routing import Split
+from clicktide.operators.ordered import OrderedRows
 from clicktide.sinks.batches import BatchFolder
 from clicktide.sinks.database import DatabaseTable
 from clicktide.sinks.keyed_table import KeyedTable
 from clicktide.sources.change_feed import decode_changes
 from clicktide.storage import materialize, scratch_scope
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.steps import MAIN, QUARANTINE, MicroBatch, in_steps
+from clicktide.streaming.steps import QUARANTINE
 
 
 def keep_latest(
     stream: DataFrame, keys: Sequence[str], order: Sequence[str], target: str
 ) -> StreamJob:
     """Keep each key's last row by ``order`` in a ``KeyedTable`` at ``target``."""
-    table = KeyedTable(stream.sparkSession, target, keys)
-    writer = stream.writeStream.foreachBatch(lambda rows, _: table.upsert(rows, order))
+    table = KeyedTable.of_latest(stream.sparkSession, target, keys, order)
+    writer = stream.writeStream.foreachBatch(table.append)
     return StreamJob(stream.sparkSession, writer, target, table.read)
 
 
@@ -33,47 +34,18 @@ def keep_latest_in_database(
     return StreamJob(stream.sparkSession, writer, target)
 
 
-def ingest_records(
-    records: DataFrame, parse: Callable[[DataFrame], Split], target: str
-) -> StreamJob:
-    """Append each topic record once to a typed table, or to ``QUARANTINE`` if ``parse`` rejects it.
-
-    Only the last offset of each partition is carried. A record beyond it is new; the outputs are
-    searched only when a batch holds records that are not, so a copy is caught however late it is.
-    """
-    identity, offset = ["partition_id", "msg_offset"], F.col("msg_offset")
-
-    def step(fetched: DataFrame, batch: MicroBatch) -> None:
-        fresh, ends = fetched.distinct(), batch.carried("ends")
-        if ends is not None:
-            behind = fetched.join(ends.toDF("partition_id", "_end"), "partition_id")
-            lowest = behind.where(offset <= F.col("_end")).agg(F.min(offset)).first()[0]
-            if lowest is not None:
-                typed, malformed = (batch.emitted(o).select(identity) for o in (MAIN, QUARANTINE))
-                stored = typed.union(malformed).where(offset >= lowest)
-                fresh = fresh.join(stored, identity, "left_anti")
-        typed, malformed = parse(materialize(fresh))
-        batch.emit(typed)
-        batch.emit(malformed, QUARANTINE)
-        offsets = batch.with_carried("ends", fetched.select(identity))
-        batch.carry("ends", offsets.groupBy("partition_id").agg(F.max(offset).alias("msg_offset")))
-
-    return in_steps(records, step, target)
-
-
 def mirror_table(messages: DataFrame, fields: str, target: str) -> StreamJob:
     """Keep a copy of a captured table, whose columns besides ``id`` are ``fields``.
 
     Invalid messages go to ``<target>/quarantine``. The log position decides which change wins, so
     neither arrival order nor replays matter.
     """
-    mirror = _Mirror(messages, fields, target)
-    return StreamJob(
-        messages.sparkSession,
-        messages.writeStream.foreachBatch(mirror.apply),
-        target,
-        lambda: mirror.rows.read().where("live").drop("live", "message_id"),
-    )
+    mirror = _mirror(messages, target)
+
+    def read() -> DataFrame:
+        return mirror.read().where("live").drop("live", "message_id")
+
+    return _on_changes(messages, fields, mirror.append, read, target)
 
 
 def count_mirrored_rows(
@@ -81,12 +53,9 @@ def count_mirrored_rows(
 ) -> StreamJob:
     """Keep the number of a captured table's live rows per key. Keys without rows are removed.
 
-    The counts carry the version of the mirror that they reflect, and catch up from there by the
-    difference in its changed buckets. A crash between the two tables thus neither loses nor
-    repeats a change.
+    Each batch appends the difference that it makes to the rows it touches. Both tables go by the
+    batch's number, so a crash between them neither loses nor repeats a change.
     """
-    mirror = _Mirror(messages, fields, target)
-    counts = KeyedTable(messages.sparkSession, f"{target}/counts", keys)
 
     def net(changes: DataFrame) -> DataFrame:
         return changes.groupBy(*keys).agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") != 0)
@@ -94,33 +63,79 @@ def count_mirrored_rows(
     def weighted(rows: DataFrame, weight: int) -> DataFrame:
         return rows.where("live").select(*keys, F.lit(weight).alias("cnt"))
 
-    def update_counts() -> None:
-        if counts.version != mirror.rows.version:
-            then, now = mirror.rows.changed_since(counts.version)
-            with scratch_scope():
-                changes = materialize(net(weighted(now, 1).union(weighted(then, -1))))
-                counts.merge(changes, net, mirror.rows.version)
+    mirror = _mirror(messages, target)
+    counts = KeyedTable(messages.sparkSession, f"{target}/counts", keys, net)
+
+    def apply(versions: DataFrame, batch_id: int) -> None:
+        mirror.append(versions, batch_id)
+        changed = mirror.changes(batch_id)
+        then = changed.limit(0)
+        if batch_id:
+            then = materialize(mirror.read(before=batch_id, matching=changed))
+        now = mirror.combine(then.unionByName(changed))
+        counts.append(weighted(now, 1).union(weighted(then, -1)), batch_id)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        update_counts()
-        mirror.apply(batch, batch_id)
-        update_counts()
+    return _on_changes(messages, fields, apply, counts.read, target)
 
-    return StreamJob(
-        messages.sparkSession, messages.writeStream.foreachBatch(apply), target, counts.read
-    )
 
+def keep_history(messages: DataFrame, fields: str, target: str) -> StreamJob:
+    """Keep every version of a captured table's rows, valid from ``from_pos`` until ``to_pos``.
 
-class _Mirror:
+    A current version has no ``to_pos``. A change that arrives after newer ones is fitted in between
+    its neighbours, so neither arrival order nor replays matter.
+    """
+    spark, identity = messages.sparkSession, ["row_id", "from_pos"]
+    history = KeyedTable.of_latest(spark, f"{target}/history", identity, ["written_in"])
+
+    def apply(versions: DataFrame, batch_id: int) -> None:
+        rows = versions.withColumnRenamed("log_pos", "from_pos").withColumns(
+            {"to_pos": F.lit(None).cast("long"), "written_in": F.lit(batch_id).cast("long")}
+        )
+        if batch_id:
+            earliest = rows.groupBy("row_id").agg(F.min("from_pos").alias("_earliest"))
+            stored = history.read(before=batch_id, matching=earliest).join(earliest, "row_id")
+            affected = stored.where("to_pos IS NULL OR to_pos > _earliest").drop("_earliest")
+            rows = rows.unionByName(affected)
+        once = materialize(latest_per_key(rows, identity, ["message_id", "written_in"]))
+        linked = OrderedRows.of(once, ["row_id"], ["from_pos"])
+        changed = linked.with_neighbours(F.col("from_pos"), _next=1).rows.where(
+            (F.col("written_in") == batch_id) | ~F.col("to_pos").eqNullSafe(F.col("_next"))
+        )
+        updates = {"to_pos": F.col("_next"), "written_in": F.lit(batch_id).cast("long")}
+        history.append(changed.withColumns(updates).drop("_next"), batch_id)
+
+    def read() -> DataFrame:
+        rows = history.read().where("live").drop("live", "message_id", "written_in")
+        return rows.select(*identity, "to_pos", *rows.drop(*identity, "to_pos").columns)
+
+    return _on_changes(messages, fields, apply, read, target)
+
+
+def as_of(history: DataFrame, position: int) -> DataFrame:
+    """The versions from ``keep_history`` that made up the table just after a log position."""
+    still_valid = F.col("to_pos").isNull() | (F.col("to_pos") > position)
+    return history.where((F.col("from_pos") <= position) & still_valid).drop("to_pos")
+
+
+def _mirror(messages: DataFrame, target: str) -> KeyedTable:
     """The stored copy of a captured table, markers of deleted rows included."""
+    return KeyedTable.of_latest(messages.sparkSession, f"{target}/rows", ["row_id"], CHANGE_ORDER)
 
-    def __init__(self, messages: DataFrame, fields: str, target: str):
-        self._fields = fields
-        self._quarantine = BatchFolder(messages.sparkSession, f"{target}/{QUARANTINE}")
-        self.rows = KeyedTable(messages.sparkSession, f"{target}/rows", ["row_id"])
 
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
+def _on_changes(
+    messages: DataFrame,
+    fields: str,
+    apply: Callable[[DataFrame, int], None],
+    read: Callable[[], DataFrame],
+    target: str,
+) -> StreamJob:
+    """Quarantine each batch's invalid messages, and ``apply`` the ``row_versions`` of the rest."""
+    quarantine = BatchFolder(messages.sparkSession, f"{target}/{QUARANTINE}")
+
+    def decode(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            changes, invalid = decode_changes(messages, self._fields, materialized=True)
-            self._quarantine.commit(invalid, batch_id)
-            self.rows.upsert(row_versions(changes), CHANGE_ORDER)
+            changes, invalid = decode_changes(batch, fields, materialized=True)
+            quarantine.commit(invalid, batch_id)
+            apply(row_versions(changes), batch_id)
+
+    return StreamJob(messages.sparkSession, messages.writeStream.foreachBatch(decode), target, read)

@@ -1,0 +1,151 @@
+"""Steps that follow a clock: each micro-batch completes the next span of event or real time."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clicktide.functions.times import MICROSECOND, NO_TIME, micros, shifted
+from clicktide.streaming.event_time import END_OF_TIME, EventTime
+from clicktide.streaming.jobs import StreamJob
+from clicktide.streaming.steps import LATE, MicroBatch, in_steps, together
+
+_SIGNAL, _AT = "_signal", "_held_at"
+
+
+@dataclass(frozen=True)
+class Progress:
+    """The time that one micro-batch completes, from ``start`` up to but excluding ``end``."""
+
+    start: int
+    end: int
+
+    def completes(self, ts: Column | str) -> Column:
+        return (F.unix_micros(ts) >= self.start) & ~self.leaves_open(ts)
+
+    def leaves_open(self, ts: Column | str) -> Column:
+        return F.unix_micros(ts) >= self.end
+
+    def closes(self, window_end: Column | str = "window_end") -> Column:
+        return self.completes(shifted(window_end, -MICROSECOND))
+
+
+TimedStep = Callable[[DataFrame, MicroBatch, Progress], None]
+
+
+@dataclass(frozen=True)
+class Holding:
+    """What waits for the watermark. A step gets a held row until ``reach`` after the row's time.
+
+    ``condense`` turns the rows into counts or the like on arrival. Its results need a time too,
+    which is no later than that of the rows they stand for.
+    """
+
+    reach: timedelta = NO_TIME
+    condense: Callable[[DataFrame], DataFrame] | None = None
+
+
+def in_event_time(
+    stream: DataFrame,
+    ts: str,
+    time: EventTime,
+    step: TimedStep,
+    target: str,
+    holding: Holding = Holding(),
+    *,
+    feeds: Sequence[Column] = (),
+    prepare: Callable[[DataFrame, MicroBatch], DataFrame] = lambda rows, _: rows,
+) -> StreamJob:
+    """Hold rows back until the watermark passes them, so ``step`` gets successive spans of time.
+
+    The step also runs for a span without rows, which lets deadlines of silent keys expire. Rows
+    that arrive behind the watermark go to the ``LATE`` output; rows without a time are left out.
+    If the stream merges several ``feeds``, each known by a condition, the slowest sets the
+    watermark. ``prepare`` may parse or filter each batch first.
+    """
+
+    def release(arrived: DataFrame, batch: MicroBatch) -> None:
+        rows = prepare(arrived.where(F.isnull(_SIGNAL)).drop(_SIGNAL), batch)
+        at = F.unix_micros(ts)
+        per_feed = (F.max(F.when(is_feed, at)) for is_feed in feeds or [F.lit(True)])
+        signals = arrived.select(_SIGNAL).where(F.isnotnull(_SIGNAL))
+        summary = together(rows, signals).agg(F.count(_SIGNAL), F.min(at), *per_feed)
+        ended, oldest, *newest = summary.first()
+        progress = _advance(batch.notes, [END_OF_TIME if ended else t for t in newest], time.delay)
+        is_late = F.col(ts) < _instant(progress.start)
+        if batch.is_first or (oldest is not None and oldest < progress.start):
+            batch.emit(rows.where(is_late), LATE)
+        span = None if oldest is None else (oldest, max(t for t in newest if t is not None))
+        step(_due(rows.where(~is_late), span, ts, holding, batch, progress), batch, progress)
+
+    signalled = stream.withColumn(_SIGNAL, F.lit(None).cast("timestamp"))
+    return in_steps(time.with_end_marker(signalled, _SIGNAL), release, target)
+
+
+def on_wall_clock(stream: DataFrame, ts: str, step: TimedStep, target: str) -> StreamJob:
+    """Stamp rows with the real time of their micro-batch as ``ts``, and complete time up to it.
+
+    A heartbeat gives every trigger a batch, so deadlines pass while the whole feed is silent. Spark
+    saves a batch's time with its offsets, and so a replayed batch gets the same stamp.
+    """
+
+    def release(arrived: DataFrame, batch: MicroBatch) -> None:
+        start = batch.notes.get("watermark", -END_OF_TIME)
+        # If the machine's clock is set back, time stands nearly still until it has caught up.
+        now = max(start, arrived.agg(F.max(F.unix_micros(ts))).first()[0] or start)
+        batch.notes["watermark"] = now + 1
+        rows = arrived.where(F.isnull(_SIGNAL)).drop(_SIGNAL).withColumn(ts, _instant(now))
+        step(rows, batch, Progress(start, now + 1))
+
+    beats = stream.sparkSession.readStream.load(
+        format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
+    )
+    beating = together(stream, beats.select(F.col("timestamp").alias(_SIGNAL)))
+    return in_steps(beating.withColumn(ts, F.current_timestamp()), release, target)
+
+
+def _advance(notes: dict, newest: Sequence[int | None], delay: timedelta) -> Progress:
+    start = notes.get("watermark", -END_OF_TIME)
+    before = notes.get("high_waters", [-END_OF_TIME] * len(newest))
+    notes["high_waters"] = [a if b is None else max(a, b) for a, b in zip(before, newest)]
+    notes["watermark"] = max(start, min(notes["high_waters"]) - micros(delay))
+    return Progress(start, notes["watermark"])
+
+
+def _due(
+    rows: DataFrame,
+    span: tuple[int, int] | None,
+    ts: str,
+    holding: Holding,
+    batch: MicroBatch,
+    progress: Progress,
+) -> DataFrame:
+    """The new and the held rows that concern this batch. ``span`` covers the times of the new.
+
+    What must wait is written once, in time order, so that later scans skip what is not yet due.
+    """
+    reach = micros(holding.reach)
+    spans: dict[str, Sequence[int]] = batch.notes.get("held", {})
+    held = batch.carried(*(name for name, (oldest, _) in spans.items() if oldest < progress.end))
+    waiting = {name: times for name, times in spans.items() if times[1] + reach >= progress.end}
+    for name in waiting:
+        batch.carry_on(name)
+    # Parquet files keep statistics for integers, but not for Spark's usual timestamps.
+    rows = (holding.condense(rows) if holding.condense else rows).withColumn(_AT, F.unix_micros(ts))
+    if span and span[1] + reach >= progress.end:
+        name = f"held-{batch.number}"
+        waiting[name] = span
+        if holding.condense:
+            rows = batch.carry(name, rows.sortWithinPartitions(_AT))
+        else:
+            still_needed = rows.where(F.col(_AT) >= progress.end - reach)
+            batch.carry(name, still_needed.sortWithinPartitions(_AT))
+    batch.notes["held"] = waiting
+    is_due = F.col(_AT).between(progress.start - reach, progress.end - 1)
+    return together(rows, held).where(is_due).drop(_AT)
+
+
+def _instant(epoch_micros: int) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros))

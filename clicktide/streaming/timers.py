@@ -1,107 +1,71 @@
 """A caller's own keyed logic with state and timers, on event time or on the wall clock.
 
-Keys are hashed into shards, and Spark's state store holds one entry per shard. A call into Python
-then serves many keys, instead of paying for a DataFrame per key. The logic sees all times as naive
-datetimes in UTC.
+State and timers are those of Spark's ``transformWithState``. The logic sees all times as naive
+datetimes in UTC, whatever the zone of the session or the executor.
 """
 
-import heapq
-import json
 import pickle
 from collections import namedtuple
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from itertools import count
+from datetime import UTC, datetime, timedelta
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues, ValueState
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from clicktide.functions.times import MICROSECOND
-from clicktide.operators.routing import having_values
-from clicktide.session import task_count
-from clicktide.streaming.event_time import EventTime
-
-DEFAULT_SHARDS = 1_024
-ENTRIES_PER_SHARD = 10_000
-SHARDS_PER_TASK = 8
+from clicktide.functions.times import MICROSECOND, MILLISECOND, NO_TIME
+from clicktide.streaming.event_time import CLOCK, CLOCK_LEAD, EventTime
 
 _EPOCH = datetime(1970, 1, 1)
-# Epoch microseconds after Spark's first watermark and within the range of pandas timestamps.
-_EARLIEST_CLOCK, _LATEST_CLOCK = 1_000, 9 * 10**15
-
-
-def _to_micros(at: datetime | None) -> int | None:
-    return None if at is None else (at - _EPOCH) // MICROSECOND
-
-
-def _from_micros(at: int | None) -> datetime | None:
-    return None if at is None else _EPOCH + at * MICROSECOND
-
-
-class _Shard:
-    """The states and timers of many owners, an owner being a key followed by its split."""
-
-    def __init__(self, saved: bytes | None):
-        self.states, self.timers = pickle.loads(saved) if saved else ({}, set())
-        self.emitted: list[tuple] = []
-        self._added: list[tuple] = []
-
-    def add_timer(self, timer: tuple[int, tuple]) -> None:
-        self.timers.add(timer)
-        self._added.append(timer)
-
-    def take_due(self, clock: int) -> Iterator[tuple[int, tuple]]:
-        """Remove and yield due timers in time order, including any that are set meanwhile."""
-        queue, tickets, self._added = [], count(), list(self.timers)
-        while True:
-            for due, owner in self._added:
-                if due <= clock:
-                    heapq.heappush(queue, (due, next(tickets), owner))
-            self._added.clear()
-            if not queue:
-                return
-            due, _, owner = heapq.heappop(queue)
-            if (due, owner) in self.timers:
-                self.timers.remove((due, owner))
-                yield due, owner
-
-    def saved(self) -> bytes | None:
-        states = {owner: state for owner, state in self.states.items() if state}
-        return pickle.dumps((states, self.timers)) if states or self.timers else None
 
 
 class KeyContext:
     """What the logic can do for the key in hand."""
 
-    def __init__(self, shard: _Shard, owner: tuple):
-        self._shard, self._owner = shard, owner
-
-    @property
-    def key(self) -> tuple:
-        return self._owner[:-1]
+    def __init__(
+        self, key: tuple, handle: StatefulProcessorHandle, stored: ValueState, lead: timedelta
+    ):
+        self.key = key
+        self.emitted: list[tuple] = []
+        self._handle, self._stored, self._lead = handle, stored, lead
+        self._state: dict | None = None
 
     @property
     def state(self) -> dict:
         """The key's own dict of picklable values. It is kept for as long as it is not empty."""
-        return self._shard.states.setdefault(self._owner, {})
+        if self._state is None:
+            saved = self._stored.get()
+            self._state = pickle.loads(saved[0]) if saved else {}
+        return self._state
 
     def now(self) -> datetime:
         """The wall-clock time."""
         return datetime.now(UTC).replace(tzinfo=None)
 
     def emit(self, *values) -> None:
-        self._shard.emitted.append(values)
+        self.emitted.append(values)
 
     def set_timer(self, at: datetime) -> None:
-        """Have ``on_timer`` called at ``at``. Timers equal in key and time are one timer."""
-        self._shard.add_timer((_to_micros(at), self._owner))
+        """Have ``on_timer`` called at ``at``, rounded up to a millisecond.
+
+        Timers equal in key and time are one timer.
+        """
+        self._handle.registerTimer(self._on_clock(at))
 
     def cancel_timer(self, at: datetime) -> None:
-        self._shard.timers.discard((_to_micros(at), self._owner))
+        self._handle.deleteTimer(self._on_clock(at))
+
+    def save(self) -> None:
+        if self._state:
+            self._stored.update((pickle.dumps(self._state),))
+        elif self._state is not None:
+            self._stored.clear()
+
+    def _on_clock(self, at: datetime) -> int:
+        return -((_EPOCH - at - self._lead) // MILLISECOND)
 
 
 @dataclass(frozen=True)
@@ -109,7 +73,7 @@ class KeyedLogic:
     """``on_row`` gets each row as a named tuple, and ``on_timer`` the time of each due timer.
 
     Both may emit tuples of the columns in ``schema``. Rows come in no particular order within a
-    micro-batch, and before its timers; timers come in time order.
+    micro-batch, and before its timers; timers come in time order. No row is dropped as late.
     """
 
     on_row: Callable[[tuple, KeyContext], None]
@@ -117,11 +81,6 @@ class KeyedLogic:
     schema: str
 
 
-def shards_for(spark: SparkSession, entries: int) -> int:
-    """Enough shards to keep all tasks busy and to hold so many timers and states at a time."""
-    return max(SHARDS_PER_TASK * task_count(spark), entries // ENTRIES_PER_SHARD)
-
-
 def process_keyed(
     stream: DataFrame,
     keys: Sequence[str],
@@ -130,96 +89,74 @@ def process_keyed(
     ts: str = "ts",
     *,
     split_by: Column | None = None,
-    shards: int = DEFAULT_SHARDS,
 ) -> DataFrame:
     """Run ``logic`` per key. Timers follow the watermark of ``ts``, or without ``time`` the clock.
 
     ``split_by`` spreads a hot key: rows that differ in this value get separate state and timers,
-    so choose one that the logic never has to look across. ``shards`` must stay the same for the
-    life of a checkpoint, and be large enough for a shard's state to fit in memory.
+    so choose one that the logic never has to look across.
     """
-    schema = StructType.fromDDL(logic.schema)
-    split = F.lit(0) if split_by is None else split_by
-    # Rows cross as JSON and times as integers, as pandas would blur large integers beside nulls.
-    plain = (F.unix_micros(f.name).alias(f.name) if _is_time(f) else f.name for f in stream.schema)
-    columns = [
-        F.pmod(F.xxhash64(*keys, split), F.lit(shards)).alias("shard"),
-        F.to_json(F.struct(*plain, split), {"ignoreNullFields": "false"}).alias("row"),
-    ]
+    results = StructType.fromDDL(logic.schema)
     if time is None:
-        rows, timeout = stream.select(*columns), GroupStateTimeout.ProcessingTimeTimeout
+        rows, mode, lead = stream, "ProcessingTime", NO_TIME
     else:
-        clock = F.least(F.greatest(F.unix_micros(ts), F.lit(_EARLIEST_CLOCK)), F.lit(_LATEST_CLOCK))
-        timed = having_values(stream, ts).select(*columns, F.timestamp_micros(clock).alias("clock"))
-        rows, timeout = time.watermarked(timed, "clock"), GroupStateTimeout.EventTimeTimeout
-
-    task = _ShardTask(logic, keys, stream.schema, schema, on_event_time=time is not None)
-    as_sent = StructType([StructField(f.name, LongType()) if _is_time(f) else f for f in schema])
-    results = rows.groupBy("shard").applyInPandasWithState(
-        lambda _, frames, state: task.run(frames, state), as_sent, "saved binary", "append", timeout
-    )
-    return results.withColumns({f.name: F.timestamp_micros(f.name) for f in schema if _is_time(f)})
-
+        # Without the watermarked column, Spark still moves timers on but drops no row as late.
+        rows, mode, lead = time.with_clock(stream, ts).drop(CLOCK), "EventTime", CLOCK_LEAD
+    rows = rows.withColumn("_split", F.lit(0) if split_by is None else split_by)
+    rows = rows.withColumns({f.name: F.unix_micros(f.name) for f in rows.schema if _is_time(f)})
+    as_sent = StructType([StructField(f.name, LongType()) if _is_time(f) else f for f in results])
+    processor = _Processor(logic, keys, stream.schema, results, lead)
+    fired = rows.groupBy(*keys, "_split").transformWithState(processor, as_sent, "Append", mode)
+    return fired.withColumns({f.name: F.timestamp_micros(f.name) for f in results if _is_time(f)})
 
-def _is_time(field: StructField) -> bool:
-    return isinstance(field.dataType, TimestampType)
 
-
-@dataclass(frozen=True)
-class _ShardTask:
-    """What happens to one shard in one micro-batch."""
+@dataclass
+class _Processor(StatefulProcessor):
+    """Connects a ``KeyedLogic`` to Spark, which passes these methods' arguments by name."""
 
     logic: KeyedLogic
     keys: Sequence[str]
     row_schema: StructType
     result_schema: StructType
-    on_event_time: bool
-
-    def run(self, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        shard = _Shard(state.get[0] if state.exists else None)
-        for row, owner in self._rows(frames):
-            self.logic.on_row(row, KeyContext(shard, owner))
-            if len(shard.emitted) >= ENTRIES_PER_SHARD:
-                yield self._take_results(shard)
-
-        if self.on_event_time:
-            clock_ms = state.getCurrentWatermarkMs()
-        else:
-            clock_ms = state.getCurrentProcessingTimeMs()
-        if clock_ms:
-            for due, owner in shard.take_due(clock_ms * 1000):
-                self.logic.on_timer(_from_micros(due), KeyContext(shard, owner))
-
-        self._save(shard, state, clock_ms)
-        if shard.emitted:
-            yield self._take_results(shard)
-
-    def _rows(self, frames: Iterable[pd.DataFrame]) -> Iterator[tuple[tuple, tuple]]:
-        make_row = namedtuple("Row", self.row_schema.names, rename=True)._make
-        times = [i for i, field in enumerate(self.row_schema) if _is_time(field)]
-        owner = [*map(self.row_schema.names.index, self.keys), -1]
-        for frame in frames:
-            for fields in json.loads(f"[{','.join(frame['row'])}]"):
-                values = list(fields.values())
-                for i in times:
-                    values[i] = _from_micros(values[i])
-                yield make_row(values[:-1]), tuple(values[i] for i in owner)
-
-    def _take_results(self, shard: _Shard) -> pd.DataFrame:
-        columns = zip(self.result_schema, zip(*shard.emitted, strict=True), strict=True)
-        plain = {f.name: [*map(_to_micros, c)] if _is_time(f) else c for f, c in columns}
-        shard.emitted.clear()
-        return pd.DataFrame(plain, dtype=object)
-
-    def _save(self, shard: _Shard, state: GroupState, clock_ms: int) -> None:
-        if saved := shard.saved():
-            state.update((saved,))
-        else:
-            state.remove()
-        if shard.timers:
-            next_ms = -(-min(due for due, _ in shard.timers) // 1000)
-            if self.on_event_time:
-                # Spark wakes a shard once the watermark is strictly past its timeout.
-                state.setTimeoutTimestamp(max(next_ms - 1, 1))
-            else:
-                state.setTimeoutDuration(next_ms - clock_ms)
+    lead: timedelta
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle, self._stored = handle, handle.getValueState("state", "saved binary")
+        self._row = namedtuple("Row", self.row_schema.names, rename=True)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        given = (self._row(*_with_datetimes(row, self.row_schema)) for row in rows)
+        return self._call(self.logic.on_row, key, given)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        due = _EPOCH + (expiredTimerInfo.getExpiryTimeInMs() * MILLISECOND - self.lead)
+        return self._call(self.logic.on_timer, key, iter([due]))
+
+    def _call(self, rule: Callable, key: tuple, arguments: Iterator) -> Iterator[Row]:
+        key = _with_datetimes(key, [self.row_schema[name] for name in self.keys])
+        context = KeyContext(key, self._handle, self._stored, self.lead)
+        for argument in arguments:
+            rule(argument, context)
+            for values in context.emitted:
+                fields = zip(self.result_schema, values, strict=True)
+                yield Row(**{f.name: _as_micros(v) if _is_time(f) else v for f, v in fields})
+            context.emitted.clear()
+        context.save()
+
+
+def _is_time(field: StructField) -> bool:
+    return isinstance(field.dataType, TimestampType)
+
+
+def _as_micros(at: datetime | None) -> int | None:
+    return None if at is None else (at - _EPOCH) // MICROSECOND
+
+
+def _with_datetimes(values: tuple, fields: Sequence[StructField]) -> tuple:
+    return tuple(
+        _EPOCH + value * MICROSECOND if _is_time(field) and value is not None else value
+        for field, value in zip(fields, values)
+    )

@@ -1,19 +1,20 @@
 """Windows and sessions on streams, each emitted once, as the watermark closes it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import MICROSECOND, NO_TIME, interval_text, micros, shifted
+from clicktide.functions.times import NO_TIME, interval_text, micros, shifted
 from clicktide.operators.aggregates import count_by
 from clicktide.operators.ranking import top_n, top_n_per_window
-from clicktide.operators.windows import BOUNDS, Windows, pane_counts
-from clicktide.storage import materialize
+from clicktide.operators.windows import BOUNDS, Windows, count_levels, each_window, pane_counts
 from clicktide.streaming.event_time import EventTime, epoch_headroom
 from clicktide.streaming.jobs import StreamJob, commit_batches
-from clicktide.streaming.steps import MicroBatch, Progress, in_event_time
+from clicktide.streaming.steps import MicroBatch
+from clicktide.streaming.timed_steps import Holding, Progress, TimedStep, in_event_time
 
 
 def on_clock(stream: DataFrame, ts: str, time: EventTime, headroom: timedelta) -> DataFrame:
@@ -67,6 +68,23 @@ def rank_closed_windows(counts: DataFrame, item: str, places: int, target: str)
     return commit_batches(counts, target, lambda closed: top_n(closed, BOUNDS, item, places))
 
 
+def count_windows(
+    stream: DataFrame,
+    keys: Sequence[str],
+    windows: Windows,
+    time: EventTime,
+    target: str,
+    ts: str = "ts",
+) -> StreamJob:
+    """Commit ``window_counts`` as each window closes. Every row is counted or goes to ``LATE``."""
+
+    def add_up(panes: DataFrame) -> DataFrame:
+        return each_window(count_levels(panes, keys), windows)
+
+    step, holding = _closing_panes(keys, windows, ts, add_up)
+    return in_event_time(stream.select(*keys, ts), ts, time, step, target, holding)
+
+
 def rank_sliding_windows(
     stream: DataFrame,
     item: str,
@@ -75,28 +93,35 @@ def rank_sliding_windows(
     time: EventTime,
     target: str,
     ts: str = "ts",
+    prepare: Callable[[DataFrame, MicroBatch], DataFrame] = lambda rows, _: rows,
 ) -> StreamJob:
-    """Commit each window's ``top_n`` as it closes, for windows that overlap a lot.
+    """Commit each window's ``top_n`` as it closes, for windows that overlap by any amount.
 
     The state store would keep every item once per open window. This job keeps it once per pane.
     """
+    rank = partial(top_n_per_window, item=item, windows=windows, places=places)
+    step, holding = _closing_panes([item], windows, ts, rank)
+    return in_event_time(stream, ts, time, step, target, holding, prepare=prepare)
+
+
+def _closing_panes(
+    keys: Sequence[str], windows: Windows, ts: str, finish: Callable[[DataFrame], DataFrame]
+) -> tuple[TimedStep, Holding]:
+    """Rows become ``pane_counts`` on arrival, which are read again only when a window closes."""
     size, slide = micros(windows.size), micros(windows.slide)
 
+    def count(rows: DataFrame) -> DataFrame:
+        pane_start = F.timestamp_micros(F.col("stop") - slide)
+        return pane_counts(rows, keys, windows, ts).withColumn(ts, pane_start)
+
     def windows_closed_by(moment: int) -> int:
         return (moment - size - micros(windows.offset)) // slide
 
-    def step(due: DataFrame, batch: MicroBatch, progress: Progress) -> None:
-        panes = materialize(
-            batch.with_carried("panes", pane_counts(due, [item], windows, ts))
-            .groupBy(item, "first_start", "stop")
-            .agg(F.sum("cnt").alias("cnt"))
-        )
+    def step(panes: DataFrame, batch: MicroBatch, progress: Progress) -> None:
         if batch.is_first or windows_closed_by(progress.end) > windows_closed_by(progress.start):
-            ranked = top_n_per_window(panes, item, windows, places)
-            batch.emit(ranked.where(progress.completes(shifted("window_end", -MICROSECOND))))
-        batch.carry("panes", panes.where(F.col("stop") - slide + size > progress.end))
+            batch.emit(finish(panes.drop(ts)).where(progress.closes()))
 
-    return in_event_time(stream.select(item, ts), ts, time, step, target)
+    return step, Holding(windows.size, count)
 
 
 def closed_sessions(

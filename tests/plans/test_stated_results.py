@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark import inheritable_thread_target
 
-from clicktide.plans.catalog import jobs, stated_result
-from tests.support import assert_same, run_sql, tuples
+from clicktide.plans.catalog import jobs
+from tests.support import assert_same, run_sql, stated_result, tuples
 
 STATED = {name: job for name, job in jobs().items() if stated_result(job)}
 

@@ -52,3 +52,13 @@ def test_only_committed_batches_are_visible_and_each_once(spark, target):
     output.commit(lines, 1)
     output.commit(lines, 1)
     assert_rows(output.read(), [("a",), ("a",)])
+
+
+def test_a_half_published_batch_is_neither_read_nor_skipped(spark, target):
+    output = BatchFolder(spark, target)
+    output.commit(spark.range(1), 0)
+    # What a crash leaves where a folder is moved file by file.
+    spark.range(10, 11).write.parquet(f"{target}/batch=1")
+    assert_rows(output.read(), [(0,)])
+    output.commit(spark.range(10, 12), 1)
+    assert_rows(output.read(with_batch=True), [(0, 0), (10, 1), (11, 1)])

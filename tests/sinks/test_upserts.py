@@ -3,10 +3,13 @@ from contextlib import closing
 from functools import partial
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from clicktide.sinks import keyed_table
 from clicktide.sinks.database import DatabaseTable
 from clicktide.sinks.keyed_table import KeyedTable
 from clicktide.streaming.tables import keep_latest_in_database
-from tests.support import Inbox, assert_rows, frame
+from tests.support import Inbox, assert_rows, frame, writing_at_most
 
 SCHEMA = "username string, url string, n long"
 FIRST = [("ann", "/a", 1), ("ann", "/b", 2), ("", "/c", 3)]
@@ -14,34 +17,44 @@ SECOND = [("ann", None, 4), ("bob", "/d", 5)]
 LATEST = [("", "/c", 3), ("ann", None, 4), ("bob", "/d", 5)]
 
 
+def _last_urls(spark, target):
+    return KeyedTable.of_latest(spark, target, ["username"], ["n"])
+
+
 def test_an_older_batch_applied_again_changes_nothing(spark, target):
     for rows in (FIRST, SECOND, [], FIRST):
-        KeyedTable(spark, target, ["username"]).upsert(frame(spark, SCHEMA, rows), ["n"])
-    assert_rows(KeyedTable(spark, target, ["username"], buckets=3).read(), LATEST)
+        _last_urls(spark, target).append(frame(spark, SCHEMA, rows))
+    assert_rows(_last_urls(spark, target).read(), LATEST)
+
 
+def test_thirty_changes_to_a_large_table_write_thirty_rows(spark, target):
+    table = _last_urls(spark, target)
+    table.append(frame(spark, SCHEMA, [(str(i), "/", 0) for i in range(5000)]))
+    changes = frame(spark, SCHEMA, [(str(i), "/new", 1) for i in range(30)])
+    with writing_at_most(30, target):
+        _last_urls(spark, target).append(changes)
+    assert_rows(table.read().groupBy("url").count(), [("/", 4970), ("/new", 30)])
+    assert_rows(table.read(before=1, matching=changes), [(str(i), "/", 0) for i in range(30)])
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, target):
-    table = KeyedTable(spark, target, ["username"], buckets=4)
-    table.upsert(frame(spark, SCHEMA, [(str(i), "/", 0) for i in range(100)]), ["n"])
-    table.upsert(frame(spark, SCHEMA, [("7", "/new", 1)]), ["n"])
-    assert len(list(Path(target, "version=1").glob("bucket=*"))) == 1
-    assert table.read().count() == 100
-    then, now = table.changed_since(0)
-    assert_rows(now.exceptAll(then), [("7", "/new", 1)])
 
+def test_snapshots_replace_only_old_versions_that_the_table_wrote(spark, target, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_AFTER", range(2, 2))
+    _last_urls(spark, target).append(frame(spark, SCHEMA, SECOND))
+    table = _last_urls(spark, target)
+    for _ in range(7):
+        table.append(frame(spark, SCHEMA, FIRST))
+    left = sorted(path.parent.name[0] + path.name[-1] for path in Path(target).glob("*/batch=*"))
+    assert left == ["c0", "c4", "c5", "c6", "c7", "s3", "s5"]
+    assert_rows(table.read(), LATEST)
 
-def test_a_table_removes_only_old_versions_that_it_wrote_itself(spark, target):
-    KeyedTable(spark, target, ["username"]).upsert(frame(spark, SCHEMA, FIRST), ["n"])
-    table = KeyedTable(spark, target, ["username"])
-    for _ in range(3):
-        table.upsert(frame(spark, SCHEMA, FIRST), ["n"])
-    assert sorted(path.name[-1] for path in Path(target).glob("version=*")) == ["0", "2", "3"]
 
+def test_changes_can_empty_the_table_and_a_version_counts_once(spark, target):
+    def net(rows):
+        return rows.groupBy("username").agg(F.sum("n").alias("n"))
 
-def test_a_merge_can_empty_the_table(spark, target):
-    table, rows = KeyedTable(spark, target, ["username"]), frame(spark, SCHEMA, FIRST)
-    table.upsert(rows, ["n"])
-    table.merge(rows, lambda merged: merged.where("n < 0"))
+    table = KeyedTable(spark, target, ["username"], net, is_present="n != 0")
+    for version, n in ((0, 2), (1, -2), (1, -2)):
+        table.append(frame(spark, "username string, n long", [(None, n)]), version)
     assert_rows(table.read(), [])
 
 

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import SECOND
 from clicktide.operators.patterns import FollowUp, Pattern
+from clicktide.operators.reconciliation import interleave
 from clicktide.operators.statistics import SUMMARY, as_summaries
-from clicktide.streaming import sequences
+from clicktide.streaming import deadlines, sequences
 from clicktide.streaming.replay import finite_time
 from clicktide.streaming.running import count_changelog_live, running_summaries_live
+from clicktide.streaming.steps import LATE
 from tests import models
 from tests.operators.test_patterns import EVERY_THIRD
-from tests.support import assert_rows
+from tests.support import assert_rows, writing_at_most
 
 KINDS = "key string, id long, ts timestamp, kind string"
 VALUES = "key string, id long, ts timestamp, value int"
@@ -75,9 +77,22 @@ def test_reconciliation(inbox, time, target):
     assert_rows(result, models.reconciled(events, 5000))
 
 
+def test_a_stalled_feed_holds_leftovers_back(spark, inbox, target):
+    payments, receipts = (inbox("key string, id long, ts timestamp") for _ in range(2))
+    entries, time = interleave(payments.stream, receipts.stream), finite_time(spark, 5 * SECOND)
+    job = sequences.reconcile_live(entries, ["key"], 5 * SECOND, time, target)
+    receipts.deliver([("early", 1, 1000)])
+    payments.feed(job, [("paid", 2, 10_000), ("unpaid", 3, 20_000), ("newest", 4, 60_000)])
+    assert_rows(job.read(), [])
+    receipts.feed(job, [("paid", 5, 11_000), ("last", 6, 40_000)])
+    decided = [("early", "right_only"), ("paid", "matched"), ("unpaid", "left_only")]
+    assert_rows(job.read().select("key", "status"), decided)
+    assert_rows(job.read(LATE), [])
+
+
 def test_rise_alerts(inbox, time, target):
     rows, events = inbox(VALUES), _events(25, [1, 2, 2, 2, 3], 40_000)
-    job = sequences.rise_alerts_live(
+    job = deadlines.rise_alerts_live(
         rows.stream, ["key"], 3 * SECOND, time, target, value="value", ts="ts", row_id="id"
     )
     rows.feed_in_parts(job, events, 4, end=time)
@@ -87,7 +102,7 @@ def test_rise_alerts(inbox, time, target):
 def test_throttled_summaries(inbox, time, target):
     rows, events = inbox(VALUES), _events(26, [-4, 9], 100_000)
     summaries = as_summaries(rows.stream, "value")
-    job = sequences.throttled_summaries_live(summaries, ["key"], 5 * SECOND, time, target)
+    job = deadlines.throttled_summaries_live(summaries, ["key"], 5 * SECOND, time, target)
     rows.feed_in_parts(job, events, 3, end=time)
     assert_rows(job.read(), models.throttled_summaries(events, 5000))
 
@@ -119,3 +134,17 @@ def test_a_count_continues_after_a_batch_without_its_key(inbox, target):
         job.read().select("n", "op", "cnt"),
         [(0, "+I", 1), (1, "+I", 1), (2, "-U", 1), (2, "+U", 2)],
     )
+
+
+@pytest.mark.parametrize("with_timers", [False, True])
+def test_idle_keys_are_not_written_again(inbox, time, target, with_timers):
+    rows = inbox(VALUES)
+    summaries = as_summaries(rows.stream, "value")
+    if with_timers:
+        job = deadlines.throttled_summaries_live(summaries, ["key"], SECOND, time, target)
+    else:
+        job = running_summaries_live(summaries, ["key"], ORDER, target)
+    rows.feed(job, [*((str(n), n, 0, 1) for n in range(3000)), (None, -1, 20_000, 1)])
+    with writing_at_most(4, target):
+        rows.feed(job, [("7", -2, 21_000, 10), (None, -3, 21_000, 20)], end=time)
+    assert_rows(job.read().where("cnt = 2").select("key", "total"), [("7", 11), (None, 21)])

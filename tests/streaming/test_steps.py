@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -5,9 +6,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import SECOND
+from clicktide.sources.tables import stream_parquet
 from clicktide.streaming.replay import Replay, finite_time, run_to_end
-from clicktide.streaming.steps import LATE, in_event_time, in_steps
-from tests.support import assert_rows, frame
+from clicktide.streaming.steps import LATE, in_steps
+from clicktide.streaming.timed_steps import in_event_time
+from tests.support import assert_rows, forget_last_commit, frame, stored_rows, writing_at_most
 
 
 def _summing(stream, target, crash=False):
@@ -37,8 +40,7 @@ def test_a_finished_batch_that_spark_replays_is_skipped(inbox, target):
     numbers = inbox("n long")
     job = _summing(numbers.stream, target)
     numbers.feed_in_parts(job, [(1,), (10,)], 2)
-    for name in ("1", ".1.crc"):
-        Path(target, "_checkpoint", "commits", name).unlink(missing_ok=True)
+    forget_last_commit(target)
     run_to_end(job)
     numbers.feed(job, [(100,)])
     assert_rows(job.read(), [(1,), (11,), (111,)])
@@ -64,3 +66,24 @@ def test_a_replay_delivers_in_order_and_tolerates_what_it_must(spark, target):
     replay.run(job)
     assert len(seen) == 3 and [row.n for rows in seen for row in rows] == list(range(30))
     assert 60 * SECOND < time.delay < 70 * SECOND
+
+
+def test_held_rows_are_written_once_and_removed_when_released(spark, inbox, target):
+    rows, time = inbox("ts timestamp"), finite_time(spark, 100 * SECOND)
+    job = in_event_time(rows.stream, "ts", time, lambda due, batch, _: batch.emit(due), target)
+    rows.feed(job, list(zip(range(5000))))
+    with writing_at_most(3, target):
+        rows.feed(job, [(100_002,)])
+    rows.feed(job, [], end=time)
+    assert_rows(job.read(), zip([*range(5000), 100_002]))
+    assert not stored_rows(f"{target}/_tables")
+
+
+def test_a_batch_size_defers_files_and_keeps_their_order(spark, inbox, target):
+    numbers, seen = inbox("n long"), []
+    for n in range(3):
+        numbers.deliver([(n,)])
+        os.utime(numbers.folder / f"{n}.parquet", (n, n))
+    stream = stream_parquet(spark, str(numbers.folder), "n long", batch_bytes=1)
+    run_to_end(in_steps(stream, lambda rows, _: seen.append(rows.collect()), target))
+    assert seen == [[(0,)], [(1,)], [(2,)]]

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -5,9 +7,10 @@ from clicktide.sinks.keyed_table import KeyedTable
 from clicktide.sources.behavior_log import parse_behavior
 from clicktide.sources.tables import SCHEMAS
 from clicktide.streaming.jobs import append_to_files
+from clicktide.streaming.records import ingest_records
 from clicktide.streaming.replay import run_to_end
 from clicktide.streaming.steps import QUARANTINE
-from clicktide.streaming.tables import count_mirrored_rows, ingest_records, mirror_table
+from clicktide.streaming.tables import as_of, count_mirrored_rows, keep_history, mirror_table
 from tests.sources.test_change_feed import FIELDS, MESSAGES, change
 from tests.support import assert_rows
 
@@ -34,6 +37,29 @@ def test_a_record_fetched_again_after_a_restart_appears_once(inbox, target):
     assert_rows(job.read(QUARANTINE), [(0, 1, 9000, None)])
 
 
+def test_a_refetch_searches_only_the_batches_of_its_own_partition(inbox, target):
+    records = inbox(SCHEMAS["behavior_topic"])
+    job = ingest_records(records.stream, lambda rows: parse_behavior(rows, "msg_value"), target)
+    batches = [[(0, 0), (0, 2), (0, 64)], [(1, 1), (1, 500)], [(0, 2), (0, 1), (0, 64), (1, 501)]]
+    for batch in batches:
+        records.feed(job, [(*identity, 0, "a,1,1,pv,1") for identity in batch])
+        # Damage made up for the test: reading the other partition's batch would now fail.
+        for file in Path(target).glob("_offset_bits/batch=1/*.parquet"):
+            file.write_bytes(b"damaged")
+    assert_rows(job.read().select("partition_id", "msg_offset"), set().union(*batches))
+
+
+def test_an_older_change_is_fitted_into_the_stored_history(inbox, target):
+    messages = inbox(MESSAGES)
+    job = keep_history(messages.stream, FIELDS, target)
+    messages.feed(job, [(1, change("c", 1, 7, after="a")), (2, change("c", 9, 7, after="d"))])
+    messages.feed(job, [(3, change("d", 6, 7)), (4, change("u", 3, 7, "a", "b")), (0, "{")])
+    messages.feed(job, [(5, change("u", 3, 7, "a", "c")), (-1, change("c", 9, 7, after="lost"))])
+    assert_rows(job.read(), [(7, 1, 3, "a"), (7, 3, 6, "c"), (7, 9, None, "d")])
+    assert_rows(as_of(job.read(), 3), [(7, 3, "c")])
+    assert_rows(as_of(job.read(), 6), [])
+
+
 def test_a_replayed_change_neither_revives_nor_overwrites(spark, inbox, target):
     messages = inbox(MESSAGES)
     for batch in (INSERTS, LATER, REPLAYED):
@@ -44,7 +70,7 @@ def test_a_replayed_change_neither_revives_nor_overwrites(spark, inbox, target):
 
 
 def test_counts_are_taken_back_even_after_a_crash_between_the_tables(inbox, target, monkeypatch):
-    messages, merge = inbox(MESSAGES), KeyedTable.merge
+    messages, append = inbox(MESSAGES), KeyedTable.append
     job = count_mirrored_rows(messages.stream, FIELDS, ["username"], target)
     messages.feed(job, INSERTS)
     assert_rows(job.read(), [("ann", 1), ("bob", 1)])
@@ -52,10 +78,10 @@ def test_counts_are_taken_back_even_after_a_crash_between_the_tables(inbox, targ
     def fail_on_counts(table, *arguments):
         if table.keys == ["username"]:
             raise InterruptedError
-        merge(table, *arguments)
+        append(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "merge", fail_on_counts)
+        patch.setattr(KeyedTable, "append", fail_on_counts)
         messages.feed(job, LATER)
     messages.feed(job, REPLAYED)
     assert_rows(job.read(), [(None, 1)])

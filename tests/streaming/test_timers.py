@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import NO_TIME, SECOND
+from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import append_to_files
 from clicktide.streaming.replay import finite_time
 from clicktide.streaming.timers import KeyedLogic, process_keyed
@@ -39,9 +40,23 @@ def test_state_survives_restarts_and_timers_can_be_cancelled(spark, inbox, targe
 
     rows, time = inbox("key string, id long, ts timestamp"), finite_time(spark, NO_TIME)
     logic = KeyedLogic(postpone, report, "id long, quiet_at timestamp")
-    job = append_to_files(process_keyed(rows.stream, ["key"], logic, time, shards=1), target)
+    job = append_to_files(process_keyed(rows.stream, ["key"], logic, time), target)
     rows.feed(job, [("a", 2**63 - 1, 1000), ("b", None, 1000)])
     rows.feed(job, [("a", 2, 3000)])
     rows.feed(job, [("c", 3, 20_000)])
     rows.feed(job, [("a", 4, 21_000)], end=time)
     assert_rows(job.read(), [(2**63 - 1, 8000), (2, 8000), (None, 6000), (3, 25_000), (4, 26_000)])
+
+
+def test_far_timers_fire_on_time_and_late_rows_still_set_theirs(spark, inbox, target):
+    rows, far = inbox("key string, ts timestamp"), 9_500_000_000_000
+    logic = KeyedLogic(
+        lambda row, context: context.set_timer(row.ts + SECOND),
+        lambda due, context: context.emit(*context.key, due),
+        "key string, fired_at timestamp",
+    )
+    job = append_to_files(process_keyed(rows.stream, ["key"], logic, EventTime(NO_TIME)), target)
+    rows.feed(job, [("far", far), ("further", far + 10**11)])
+    assert_rows(job.read(), [("far", far + 1000)])
+    rows.feed(job, [("late", 0)])
+    assert_rows(job.read(), [("far", far + 1000), ("late", 1000)])

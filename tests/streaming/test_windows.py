@@ -1,3 +1,6 @@
+from collections import Counter
+from time import sleep
+
 import pytest
 
 from clicktide.functions.times import NO_TIME, SECOND
@@ -5,15 +8,25 @@ from clicktide.operators.aggregates import count_by, word_counts
 from clicktide.operators.windows import Windows
 from clicktide.streaming.jobs import append_to_files, emit_updates
 from clicktide.streaming.replay import LateRowsError, finite_time
+from clicktide.streaming.steps import LATE
 from clicktide.streaming.windows import (
     closed_sessions,
     closed_window_counts,
     closed_window_distinct,
+    count_windows,
     rank_closed_windows,
     rank_sliding_windows,
+    wall_clock_counts,
 )
 from tests import models
-from tests.support import assert_rows, running
+from tests.support import (
+    assert_rows,
+    forget_last_commit,
+    running,
+    stored_rows,
+    tuples,
+    writing_at_most,
+)
 
 SCHEMA = "key string, id long, ts timestamp, value string"
 FIVE_SECONDS = Windows.tumbling(5 * SECOND)
@@ -91,3 +104,50 @@ def test_a_job_can_keep_running(inbox, target):
             rows.deliver([("a",)])
             query.processAllAvailable()
     assert_rows(job.read(), [("a", 2)])
+
+
+@pytest.mark.parametrize("updating", [True, False])
+def test_a_stateful_job_survives_a_crash_after_publishing(spark, inbox, target, updating):
+    rows, time = inbox("key string, ts timestamp"), finite_time(spark, NO_TIME)
+    if updating:
+        job = emit_updates(count_by(rows.stream, ["key"]), ["key"], target)
+    else:
+        counts = closed_window_counts(rows.stream, ["key"], FIVE_SECONDS, time)
+        job = rank_closed_windows(counts, "key", 1, target)
+    rows.feed(job, [("a", 1000)])
+    forget_last_commit(target)
+    rows.feed(job, [("a", 2000)], end=time)
+    assert_rows(job.read().select("key", "cnt"), [("a", 2)])
+
+
+def test_every_row_is_counted_or_diverted(spark, inbox, target):
+    rows, time = inbox(SCHEMA), finite_time(spark, 5 * SECOND)
+    job = count_windows(rows.stream, ["key"], FIVE_SECONDS, time, target)
+    rows.feed_in_parts(job, EVENTS, 8, end=time)
+    late = Counter(tuples(job.read(LATE)))
+    counted = Counter((key, ts) for key, _, ts, _ in EVENTS) - late
+    assert late and late.total() + counted.total() == len(EVENTS)
+    expected = models.window_counts([(key, 0, ts, 0) for key, ts in counted.elements()], 5000, 5000)
+    assert_rows(job.read(), expected)
+
+
+def test_a_ranking_holds_counts_and_a_small_batch_writes_little(spark, inbox, target):
+    rows, time = inbox("item long, ts timestamp"), finite_time(spark, 100 * SECOND)
+    job = rank_sliding_windows(rows.stream, "item", Windows(2 * SECOND, SECOND), 1, time, target)
+    rows.feed(job, [(n % 50, n // 5) for n in range(10_000)])
+    assert sum(stored_rows(target).values()) == 100
+    with writing_at_most(1, target):
+        rows.feed(job, [(7, 0), (7, 1)])
+    rows.feed(job, [], end=time)
+    assert_rows(job.read().select("item", "cnt"), [(7, 102), (7, 202), (0, 100)])
+
+
+def test_wall_clock_windows_follow_the_real_clock(inbox, target):
+    rows, windows = inbox("key string"), Windows.tumbling(SECOND / 2)
+    job = emit_updates(wall_clock_counts(rows.stream, ["key"], windows), ["window_start"], target)
+    with running(job) as query:
+        for _ in range(4):
+            rows.deliver([("a",)])
+            query.processAllAvailable()
+            sleep(0.5)
+    assert_rows(job.read().select("cnt"), [(1,)] * 4)

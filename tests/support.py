@@ -1,7 +1,8 @@
 """Building and reading small tables. Tests write every instant as epoch milliseconds."""
 
+import inspect
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -59,6 +60,12 @@ def assert_same(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     assert not extra and not missing, f"unexpected {extra[:5]}, missing {missing[:5]}"
 
 
+def stated_result(job: Callable) -> str | None:
+    """The DuckDB SQL that states a job's result, if SQL can."""
+    constant = f"{job.__name__.upper().removesuffix('_SQL')}_SQL"
+    return getattr(inspect.getmodule(job), constant, None)
+
+
 def run_sql(tables: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the archived feeds."""
     with duckdb.connect() as database:
@@ -78,6 +85,26 @@ def write_archive(folder: Path, **rows: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def stored_rows(folder: str | Path) -> dict[Path, int]:
+    """The number of rows in every Parquet file under a folder."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def writing_at_most(rows: int, folder: str | Path) -> Iterator[None]:
+    before = stored_rows(folder)
+    yield
+    assert 0 < sum(n for file, n in stored_rows(folder).items() if file not in before) <= rows
+
+
+def forget_last_commit(target: str) -> None:
+    """Leave a job as if it had crashed after publishing a batch, but before Spark noted that."""
+    commits = Path(target, "_checkpoint", "commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
