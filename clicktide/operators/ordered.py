@@ -21,7 +21,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, StringType, StructType, TimestampType
 
 from clicktide.operators.routing import with_computed_once
 from clicktide.session import shuffle_partitions
@@ -32,9 +32,10 @@ SLICE = "_slice"
 SLICES_PER_PARTITION = 16
 ROWS_WORTH_A_SLICE = 10_000
 MIN_SLICES = 32
-# These two bound everything that is collected or broadcast here, whatever the input's size.
+# These three bound everything that is collected or broadcast here, whatever the input's size.
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
+MAX_KEY_BYTES = 63
 
 _EXACT_JSON = {
     "timeZone": "UTC",
@@ -150,7 +151,14 @@ class OrderedRows:
         def rank(name: str) -> Column:
             return F.bitwise_not(comparable(name)) if descending else comparable(name)
 
-        key_fields = {f"k{i}": comparable(name) for i, name in enumerate(keys)}
+        def short(name: str) -> Column:
+            """A long key is stood in for by its digest, which is longer than any short key."""
+            if not isinstance(rows.schema[name].dataType, StringType):
+                return comparable(name)
+            is_long = F.octet_length(name) > MAX_KEY_BYTES
+            return F.when(is_long, F.sha2(name, 256)).otherwise(F.col(name))
+
+        key_fields = {f"k{i}": short(name) for i, name in enumerate(keys)}
         order_fields = {f"o{i}": rank(name) for i, name in enumerate(order)}
         fields = [value.alias(name) for name, value in (key_fields | order_fields).items()]
         cuts = _Cuts.choose(rows.select(*fields), list(key_fields), max(reach, 1))
