@@ -34,12 +34,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tables(request, spark, tmp_path_factory) -> str:
-    name = request.config.getoption("--tables")
-    built = {"awkward": write_awkward_archive, "empty": write_archive}
-    if name in built:
-        return built[name](tmp_path_factory.mktemp(name))
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+def archive(spark, tmp_path_factory):
+    """Gives the folder of the tables with a name that ``--tables`` takes."""
+
+    def folder(name: str) -> str:
+        built = {"awkward": write_awkward_archive, "empty": write_archive}
+        if name in built:
+            return built[name](tmp_path_factory.mktemp(name))
+        return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+    return folder
+
+
+@pytest.fixture(scope="session")
+def tables(request, archive) -> str:
+    return archive(request.config.getoption("--tables"))
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Holds every ready-made job to the SQL that states its result."""
+"""Holds every ready-made job to the SQL that states its result, on usual and on awkward rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,26 +11,31 @@ from tests.support import assert_same, run_sql, stated_result, tuples
 STATED = {name: job for name, job in jobs().items() if stated_result(job)}
 
 
+def pytest_generate_tests(metafunc):
+    chosen = dict.fromkeys([metafunc.config.getoption("--tables"), "awkward"])
+    metafunc.parametrize("kind, name", [(kind, name) for kind in chosen for name in STATED])
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, tables):
+def results(request, spark, archive):
     """The selected jobs, running a few at a time in one session, as an application might."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["kind"], item.callspec.params["name"]) for item in selected]
+    folders = {kind: archive(kind) for kind in dict(cases)}
 
     @inheritable_thread_target(spark)
-    def run(name):
-        result = STATED[name](spark, tables)
-        return result.columns, tuples(result)
+    def run(kind, name):
+        result = STATED[name](spark, folders[kind])
+        return folders[kind], result.columns, tuples(result)
 
-    selected = (item for item in request.session.items if item.module is request.module)
-    names = [item.callspec.params["name"] for item in selected]
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in names}
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(results, tables, name, pytestconfig):
+def test_job_returns_what_its_sql_states(results, kind, name):
+    tables, columns, rows = results.pop((kind, name)).result()
     expected_columns, expected = run_sql(tables, stated_result(STATED[name]))
-    columns, rows = results.pop(name).result()
-    assert expected or pytestconfig.getoption("--tables") == "empty"
+    assert expected or kind == "empty"
     assert columns == expected_columns
     assert_same(rows, expected)
