@@ -1,5 +1,6 @@
 """A few dense numbers that describe how abusive a whole text looks."""
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ BURST_WORDS = 50
 # Learnt terms are counted once for each of these strengths that they reach.
 STRENGTH_TIERS = (0.3, 0.6, 0.85)
 
-_EDGE_PUNCTUATION = ".,;:!?'\"()[]{}<>|/\\-_*~`«»“”‘’¡¿…"
+_EDGE_PUNCTUATION = "".join(c for c in string.punctuation + "«»“”‘’¡¿…" if c not in LOOK_ALIKES)
 _DISGUISE = r"\pL[0-9@$*!#_.]+\pL|^[0-9@$]\pL{2}|\pL{2}[0-9@$]$"
 
 
