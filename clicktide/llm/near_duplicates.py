@@ -79,6 +79,10 @@ def drop_near_duplicates(
     joined, found = look_up(docs, copies, digest=text_digest(text))
     copy = F.col(found)
     stays = copy["is_kept_text"] & F.col(doc_id).eqNullSafe(copy["class_id"])
+    ids = docs.select(F.col(doc_id).alias("id")).groupBy("id").count()
+    # Only rows that share an id can tie, and only they need a second pass over the documents.
+    if ids.where("count > 1").isEmpty():
+        return joined.where(copy.isNull() | stays).drop(found)
     one_per_class = joined.where(stays).dropDuplicates([found])
     return joined.where(copy.isNull()).union(one_per_class).drop(found)
 
