@@ -6,7 +6,8 @@ the attempts that succeeded, so what a lost executor leaves behind is never read
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
+from os.path import abspath
+from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = ("file:" + path if path.startswith("/") else path).partition(":")
+    scheme, _, rest = (path if urlsplit(path).scheme else f"file:{abspath(path)}").partition(":")
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
