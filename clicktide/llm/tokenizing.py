@@ -22,6 +22,7 @@ PIECE_CHARACTERS = 16 << 10
 REMEMBERED_BYTES = 32 << 20
 
 _CONTEXT_CHARACTERS = 200
+_WORDS_PER_PHRASE = 32
 _SPACE_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 # The byte-level pre-tokenizer never joins these to a preceding non-space, or ASCII letter.
 _SPACES, _STOPS = " \n", ".,"
@@ -62,8 +63,10 @@ class TokenizerFile:
             encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             return [encoding.ids for encoding in encodings]
 
-        kind = WordEncoder if _keeps_words_apart(json.loads(content)) else Encoder
-        return kind(encode, max(tokenizer.get_vocab().values()) + 1)
+        definition, size = json.loads(content), max(tokenizer.get_vocab().values()) + 1
+        if _keeps_words_apart(definition):
+            return WordEncoder(encode, _token_bytes(definition, size))
+        return Encoder(encode, size)
 
 
 class Encoder:
@@ -117,8 +120,9 @@ class Encoder:
 class WordEncoder(Encoder):
     """For tokenizers in which every word boundary is safe: a task encodes each word only once."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], vocabulary_size: int):
-        super().__init__(encode, vocabulary_size)
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], token_bytes: np.ndarray):
+        super().__init__(encode, len(token_bytes))
+        self._token_bytes = token_bytes
         self._forget()
 
     def _forget(self) -> None:
@@ -128,18 +132,32 @@ class WordEncoder(Encoder):
         if self._words.nbytes + self._encoded.nbytes > REMEMBERED_BYTES:
             self._forget()
         source = Utf8.of(texts)
-        cuts = _word_boundaries(source)
+        is_cut = _safe_cuts(source)
+        is_cut[source.bounds] = True
+        cuts = np.flatnonzero(is_cut[:-1])
         words, word = source.pieces(cuts)
         entry = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         is_new = entry < 0
         entry[is_new] = len(self._words) + np.arange(is_new.sum())
         new_words = words.filter(is_new)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._encoded = pa.concat_arrays([self._encoded, self._in_batches(new_words)])
+        self._encoded = pa.concat_arrays([self._encoded, self._in_phrases(new_words)])
         return self._encoded, entry[word], cuts.searchsorted(source.bounds)
 
+    def _in_phrases(self, words: pa.Array) -> pa.Array:
+        """Encode words several to a text, which is much cheaper, and part their ids by length."""
+        source = Utf8.of(words)
+        starts = source.bounds[:-1]
+        opens = ~_safe_cuts(source)[starts] | (np.arange(len(words)) % _WORDS_PER_PHRASE == 0)
+        phrases, phrase = source.pieces(starts[opens])
+        ids = self._in_batches(phrases).take(phrase).flatten()
+        bounds = offsets_of(self._token_bytes[ids.to_numpy()]).searchsorted(source.bounds)
+        return pa.LargeListArray.from_arrays(bounds, ids)
+
+
+def _safe_cuts(source: Utf8) -> np.ndarray:
+    """For every offset into the bytes, whether a cut there changes no token."""
 
-def _word_boundaries(source: Utf8) -> np.ndarray:
     def any_of(characters: str) -> np.ndarray:
         return np.logical_or.reduce([source.data[1:] == byte for byte in characters.encode()])
 
@@ -147,19 +165,29 @@ def _word_boundaries(source: Utf8) -> np.ndarray:
     after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
     is_cut = np.zeros(len(source.data) + 1, bool)
     is_cut[1:-1] = (any_of(_SPACES) & ~source.white_space()[:-1]) | (any_of(_STOPS) & after_letter)
-    is_cut[source.bounds] = True
-    return np.flatnonzero(is_cut[:-1])
+    return is_cut
+
+
+def _token_bytes(definition: dict, vocabulary_size: int) -> np.ndarray:
+    """How many bytes of text each id stands for. The vocabulary has one character per byte."""
+    vocabulary, lengths = definition["model"]["vocab"], np.zeros(vocabulary_size, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token in definition.get("added_tokens", []):
+        lengths[token["id"]] = len(token["content"].encode())
+    return lengths
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether no step of a tokenizer looks across the cuts of ``_word_boundaries``."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether a tokenizer keeps every byte, and no step of it looks across ``_safe_cuts``."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
         and not any(
             token["lstrip"]
             or token["rstrip"]
