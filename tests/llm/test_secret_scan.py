@@ -64,7 +64,7 @@ def test_compression_inside_compression(codec):
 
 
 def test_escapes_map_back_to_just_the_secret():
-    hidden = "pass\\u0077o​rd&#61;made%55p４Test"
+    hidden = "pass\\u0077o\u200brd&#61;made%55p４Test"
     assert found_texts(f"first\n%C3%A9%20a {hidden}%20b {ACCESS}") == [
         ("assign", hidden),
         ("access", ACCESS),

@@ -22,8 +22,9 @@ from tests.llm.support import assert_clashes_kept, documents, prose, tokenizer_p
 from tests.support import assert_same, physical_plan, tuples
 
 BYTE_LEVEL = "byte_bpe_50k.json"
-FRAGMENTS = [*WHITE_SPACE, *"aZé1.,'!\x1c᠎﻿漢😀", "'s", "'ll", "the", "<|endoftext|>"]
-ODD_TEXTS = [None, "", " ", "\n\n", "one.  Two,three's \n<|endoftext|>four", "漢字" * 9000, "😀\x00"]
+FRAGMENTS = [*WHITE_SPACE, *"aZé1.,'!\x1c\u180e\ufeff漢😀", "'s", "'ll", "the", "<|endoftext|>"]
+ODD_TEXTS = [None, "", " ", "\n\n", "one.  Two,three's \n<|endoftext|>four"]
+ODD_TEXTS += ["漢字" * 9000, "😀\x00"]
 
 
 def whole_encoder(name):
@@ -78,7 +79,7 @@ def test_counting_shuffles_nothing_and_takes_broken_bytes_and_empty_tables(spark
     broken = spark.range(1).select(F.unhex(F.lit("61ff")).cast("string").alias("text"))
     counted = count_tokens(broken, byte_level).select("n_tokens")
     assert "Exchange" not in physical_plan(counted)
-    assert tuples(counted) == [(len(whole_encoder(BYTE_LEVEL)("a�")),)]
+    assert tuples(counted) == [(len(whole_encoder(BYTE_LEVEL)("a\ufffd")),)]
     assert count_tokens(documents(spark, []), byte_level).count() == 0
 
 
