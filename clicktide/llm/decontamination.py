@@ -7,9 +7,7 @@ hit are then compared. All of it is built-in Spark expressions.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -178,16 +176,17 @@ def _likely_hits(texts: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFr
 
 
 def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
-    """The hits whose whole window lies within the text and differs in few enough words."""
+    """The hits whose whole window lies within the text and differs in few enough words.
+
+    Array functions keep this rare step out of the generated loop over all seeds, which would
+    otherwise grow too long for the JVM to compile.
+    """
     start, length = F.col("position") - F.col("offset"), F.size("window")
     within = start - F.col("first")
-    differs = (
-        F.when(F.get("window", at) != F.get("around", within + at), 1).otherwise(0)
-        for at in range(overlap.words)
-    )
+    differing = F.filter("window", lambda word, at: word != F.get("around", within + at))
     allowed = F.when(length == overlap.words, overlap.substitutions).otherwise(0)
     return (
         hits.where((start >= 0) & (within + length <= F.size("around")))
-        .withColumns({"start": start, "substitutions": reduce(add, differs)})
+        .withColumns({"start": start, "substitutions": F.size(differing)})
         .where(F.col("substitutions") <= allowed)
     )
