@@ -116,9 +116,11 @@ def _extending(stale: DataFrame, members: DataFrame) -> DataFrame:
     both = stale.select(*columns, "_arrival", F.lit(True).alias("_stale")).union(
         members.select(*columns, "_arrival", F.lit(False))
     )
-    by_arrival = Window.partitionBy("_key", "_session").orderBy("_arrival")
+    session = Window.partitionBy("_key", "_session")
     return (
-        both.withColumn("_first", F.row_number().over(by_arrival) == 1)
+        both.withColumn("_contested", F.bool_or("_stale").over(session))
+        .where("_contested")
+        .withColumn("_first", F.row_number().over(session.orderBy("_arrival")) == 1)
         .sortWithinPartitions("_key", "_session", "_arrival")
         .drop("_arrival")
         .mapInArrow(partial(_keep_reaching, columns), both.select(columns).schema)

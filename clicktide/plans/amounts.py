@@ -20,7 +20,6 @@ from clicktide.operators.statistics import (
 )
 from clicktide.plans.inputs import in_utc_sql
 from clicktide.sources.tables import read_table, stream_table
-from clicktide.streaming.custom import reduce_by_key_live
 from clicktide.streaming.deadlines import (
     throttled_summaries_live,
     throttled_summaries_on_wall_clock,

@@ -47,7 +47,7 @@ class KeyedTable:
     def append(self, changes: DataFrame, version: int | None = None) -> None:
         """Store the next version. Given its number, from 0 on, a second attempt does nothing."""
         version = self._next_version() if version is None else version
-        if self._changes.has(version):
+        if self.has(version):
             return
         if self._needs_snapshot(version):
             snapshot = self._snapshots.commit(self.read(before=version), version - 1)
@@ -56,6 +56,9 @@ class KeyedTable:
             self._replaced, self._in_use = self._in_use, [snapshot]
         self._in_use.append(self._changes.commit(self.combine(changes), version))
 
+    def has(self, version: int) -> bool:
+        return self._changes.has(version)
+
     def changes(self, version: int) -> DataFrame:
         return self._changes.read([version])
 

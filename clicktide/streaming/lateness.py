@@ -152,11 +152,8 @@ def _marked_in_steps(
         events, malformed = feed.parse(raw.where(F.col("_end").isNull()).drop("_end"))
         batch.emit(malformed, QUARANTINE)
         before = as_time(batch.notes.get("high_water"))
-        rows = materialize(
-            with_high_water(materialize(events), feed.arrival).withColumn(
-                "high_water", F.greatest("high_water", before)
-            )
-        )
+        marked = with_high_water(events, feed.arrival)
+        rows = materialize(marked.withColumn("high_water", F.greatest("high_water", before)))
         times = rows.select("ts").union(raw.select("_end"))
         after = times.agg(F.unix_micros(F.greatest(F.max("ts"), before))).first()[0]
         batch.notes["high_water"] = after

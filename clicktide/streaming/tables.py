@@ -13,7 +13,7 @@ from clicktide.sinks.database import DatabaseTable
 from clicktide.sinks.keyed_table import KeyedTable
 from clicktide.sources.change_feed import decode_changes
 from clicktide.storage import materialize, scratch_scope
-from clicktide.streaming.jobs import StreamJob
+from clicktide.streaming.jobs import StreamJob, drain
 from clicktide.streaming.steps import QUARANTINE
 
 
@@ -22,7 +22,9 @@ def keep_latest(
 ) -> StreamJob:
     """Keep each key's last row by ``order`` in a ``KeyedTable`` at ``target``."""
     table = KeyedTable.of_latest(stream.sparkSession, target, keys, order)
-    writer = stream.writeStream.foreachBatch(table.append)
+    writer = stream.writeStream.foreachBatch(
+        lambda rows, batch_id: drain(rows) if table.has(batch_id) else table.append(rows, batch_id)
+    )
     return StreamJob(stream.sparkSession, writer, target, table.read)
 
 
