@@ -20,7 +20,13 @@ from clicktide.storage import materialize
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob
 from clicktide.streaming.steps import KeyMemory, MicroBatch, together
-from clicktide.streaming.timed_steps import Progress, TimedStep, in_event_time, on_wall_clock
+from clicktide.streaming.timed_steps import (
+    TIMERS,
+    Progress,
+    TimedStep,
+    in_event_time,
+    on_wall_clock,
+)
 
 SEEN_AT = "seen_at"
 INTAKE = "intake"
@@ -98,11 +104,11 @@ def sessions_on_wall_clock(
     folds = {name: f(F.col(name)) for name, f in zip(of_one_row, (lowest, total, lowest, highest))}
 
     def close(seen: DataFrame, batch: MicroBatch, progress: Progress) -> DataFrame:
-        parts = batch.with_carried("open", seen.withColumns(of_one_row).drop(*arrival))
+        parts = batch.with_carried(TIMERS, seen.withColumns(of_one_row).drop(*arrival))
         merged = materialize(sessions(parts, keys, gap, SEEN_AT, **folds))
         last_seen = shifted("session_end", -gap).alias(SEEN_AT)
-        still_open = merged.where(progress.leaves_open("session_end"))
-        batch.carry("open", still_open.select(*keys, last_seen, *folds))
+        still_open = merged.where(progress.leaves_open("session_end")).select("*", last_seen)
+        batch.carry(TIMERS, still_open.withColumnRenamed("session_end", "deadline"))
         return merged.where(progress.completes("session_end"))
 
     return on_wall_clock(rows.select(*keys, *arrival), SEEN_AT, _emit_now(close), target)
@@ -120,7 +126,7 @@ def _recall_active(
     memory: KeyMemory, due: DataFrame, batch: MicroBatch, progress: Progress
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """What is known of the keys with due rows or a due timer, and the other keys' ``timers``."""
-    if (timers := batch.carried("timers")) is None:
+    if (timers := batch.carried(TIMERS)) is None:
         return None, None
     active = together(due, timers.where(~progress.leaves_open("deadline")))
     earlier = memory.recall(batch, active)
@@ -140,7 +146,7 @@ def _rises(memory: KeyMemory, hold: timedelta, value: str, order: Sequence[str])
         alerts = materialize(rise_alerts(rows, keys, hold, **columns))
         running = alerts.where(progress.leaves_open("alert_ts"))
         timers = running.select(*keys, F.col("alert_ts").alias("deadline"))
-        batch.carry("timers", together(timers, other_timers))
+        batch.carry(TIMERS, together(timers, other_timers))
         rise = F.struct(shifted("alert_ts", -hold).alias(ts), *order[1:]).alias("_rise")
         last = (
             together(rows, running.select(*keys, rise))
@@ -166,7 +172,7 @@ def _reports(memory: KeyMemory, period: timedelta, ts: str) -> Fire:
         reports = materialize(throttled_summaries(together(due, earlier), keys, period, ts))
         running = reports.where(progress.leaves_open("fired_at"))
         timers = running.select(*keys, F.col("fired_at").alias("deadline"))
-        batch.carry("timers", together(timers, other_timers))
+        batch.carry(TIMERS, together(timers, other_timers))
         last = latest_per_key(reports, keys, ["fired_at"])
         known = last.select(*keys, shifted("fired_at", -period).alias(ts), *SUMMARY)
         memory.replace(batch, earlier, known)

@@ -101,17 +101,19 @@ class KeyMemory:
 
     def recall(self, batch: MicroBatch, wanted: DataFrame) -> DataFrame | None:
         """What earlier batches last remembered of the keys in ``wanted``."""
-        if batch.is_first:
+        if not (versions := batch.notes.get("memory_versions", 0)):
             return None
-        known = self._table.read(before=batch.number, matching=wanted)
+        known = self._table.read(before=versions, matching=wanted)
         return materialize(known.select(*self.keys, F.inline("_rows")))
 
     def replace(self, batch: MicroBatch, recalled: DataFrame | None, rows: DataFrame) -> None:
-        """Remember ``rows``, and forget the other recalled keys. Call it once in every batch."""
+        """Remember ``rows``, and forget the other recalled keys, at most once per batch."""
         content = F.struct(*rows.drop(*self.keys).columns).alias("_row")
         touched = together(rows.select(*self.keys, content), recalled)
         entries = touched.groupBy(*self.keys, F.lit(batch.number).cast("long").alias("_batch"))
-        self._table.append(entries.agg(F.collect_list("_row").alias("_rows")), batch.number)
+        version = batch.notes.get("memory_versions", 0)
+        self._table.append(entries.agg(F.collect_list("_row").alias("_rows")), version)
+        batch.notes["memory_versions"] = version + 1
 
 
 def together(rows: DataFrame, more: DataFrame | None) -> DataFrame:

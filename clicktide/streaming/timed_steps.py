@@ -12,6 +12,8 @@ from clicktide.streaming.event_time import END_OF_TIME, EventTime
 from clicktide.streaming.jobs import StreamJob
 from clicktide.streaming.steps import LATE, MicroBatch, in_steps, together
 
+TIMERS = "timers"
+
 _SIGNAL, _AT = "_signal", "_held_at"
 
 
@@ -87,17 +89,23 @@ def in_event_time(
 def on_wall_clock(stream: DataFrame, ts: str, step: TimedStep, target: str) -> StreamJob:
     """Stamp rows with the real time of their micro-batch as ``ts``, and complete time up to it.
 
-    A heartbeat gives every trigger a batch, so deadlines pass while the whole feed is silent. Spark
-    saves a batch's time with its offsets, and so a replayed batch gets the same stamp.
+    The step must carry a table ``TIMERS`` of each pending ``deadline``. A heartbeat gives every
+    trigger a batch, and wakes the step for those even while the whole feed is silent. Spark saves a
+    batch's time with its offsets, so a replayed batch gets the same stamp.
     """
+    is_row = F.isnull(_SIGNAL)
 
     def release(arrived: DataFrame, batch: MicroBatch) -> None:
         start = batch.notes.get("watermark", -END_OF_TIME)
+        stamp, rows_seen = arrived.agg(F.max(F.unix_micros(ts)), F.count_if(is_row)).first()
         # If the machine's clock is set back, time stands nearly still until it has caught up.
-        now = max(start, arrived.agg(F.max(F.unix_micros(ts))).first()[0] or start)
-        batch.notes["watermark"] = now + 1
-        rows = arrived.where(F.isnull(_SIGNAL)).drop(_SIGNAL).withColumn(ts, _instant(now))
-        step(rows, batch, Progress(start, now + 1))
+        now = max(start, stamp or start)
+        progress, timers = Progress(start, now + 1), batch.carried(TIMERS)
+        batch.notes["watermark"] = progress.end
+        if rows_seen or timers is None or timers.where(progress.completes("deadline")).take(1):
+            step(arrived.where(is_row).drop(_SIGNAL).withColumn(ts, _instant(now)), batch, progress)
+        else:
+            batch.carry_on(TIMERS)
 
     beats = stream.sparkSession.readStream.load(
         format="rate-micro-batch", rowsPerBatch=1, numPartitions=1

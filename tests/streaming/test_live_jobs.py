@@ -84,6 +84,19 @@ def test_a_running_job_alerts_although_the_whole_feed_has_gone_quiet(inbox, targ
     assert reading == 1 and alert_ts <= emitted_at
 
 
+def test_an_idle_heartbeat_writes_nothing_and_keeps_the_open_session(spark, inbox, target):
+    lines = inbox(SCHEMAS["keyed_lines"])
+    job = feeds.wall_clock_sessions_live(lines.stream, target, gap=3600 * SECOND)
+    lines.feed(job, [(1, "east", "", 0)])
+    before = stored_rows(target)
+    run_to_end(job)
+    assert stored_rows(target) == before
+    lines.feed(job, [(2, "west", "", 1)])
+    still_open = spark.read.parquet(f"{target}/_tables/timers-*")
+    assert_rows(still_open.select("first.line_id", "last.line_id", "cnt"), [(1, 2, 2)])
+    assert_rows(job.read(), [])
+
+
 def test_a_running_job_reports_the_rows_that_it_drops(inbox, target):
     def stop(rows):
         raise InterruptedError(rows)
