@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents, by the weighted Jaccard similarity of their word shingles.
 
 1. Exact copies collapse into one node, which gets a BagMinHash signature, cut into bands.
-2. Each bucket of nodes with an equal band joins the neighbourhood of its smallest node, the pivot.
+2. Each bucket of nodes with an equal band joins the neighbourhood of its most central, the pivot.
 3. Neighbourhoods are cut into blocks of bounded size, each with the pivot. A task measures the true
    overlaps in a block and returns one link per node, never pairs.
 4. Where a neighbourhood of several blocks still holds several classes, its strays meet every other
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.llm.bag_minhash import Bags, band_keys, similarities
@@ -132,11 +132,20 @@ def _nodes(texts: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _neighbourhoods(nodes: DataFrame, rule: Similarity) -> DataFrame:
-    """Every ``pivot`` with each ``node`` that shares a band with it, itself included."""
+    """Every ``pivot`` with each ``node`` of its buckets, itself included, and their ``blocks``.
+
+    The pivot is the node whose buckets are fullest. In a family of edited copies that is the one
+    nearest to the original, so most of the family links to it at once.
+    """
     banded = nodes.select("node", "weight", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
-    pivots = measured(buckets.where("nodes > 1").drop("nodes"))
-    members = materialize(banded.join(pivots, "band").drop("band").distinct())
+    buckets = banded.groupBy("band").count().where("count > 1")
+    shared = materialize(banded.join(measured(buckets), "band"))
+    pivots = (
+        shared.withColumn("company", F.sum("count").over(Window.partitionBy("node")))
+        .groupBy("band")
+        .agg(F.max_by("node", F.struct("company", "node")).alias("pivot"))
+    )
+    members = materialize(shared.join(measured(pivots), "band").drop("band", "count").distinct())
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum(_share_of_block(rule))).alias("blocks"))
     return members.join(measured(sizes.where("blocks > 1")), "pivot", "left").fillna({"blocks": 1})
 
