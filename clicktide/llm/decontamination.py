@@ -12,10 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.lookups import look_up, measured, text_digest
-
-# The Bloom filter of benchmark seeds has at most two to this power rows, of 64 bits each.
-FILTER_SLOT_BITS = 20
+from clicktide.llm.lookups import look_up, measured, probably_among, text_digest
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -151,27 +148,18 @@ def _benchmark_seeds(items: DataFrame, overlap: Overlap) -> DataFrame:
 def _likely_hits(texts: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame:
     """The texts' seeds that pass a Bloom filter of the benchmark's, with the words around them.
 
-    The filter has a fixed bound, so the great mass of seeds is never shuffled, however large the
-    benchmark is.
+    The great mass of seeds is thus never shuffled, even if the benchmark is too large to broadcast.
     """
-    slot = F.shiftrightunsigned("seed", 64 - FILTER_SLOT_BITS)
-    bits = F.expr("shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63))")
-    bloom = seeds.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("known"))
-    at = F.col("position")
+    at, shortest = F.col("position"), min(map(len, overlap.masks))
+    each_seed = F.explode(F.array(*(_seed("words", at, mask) for mask in overlap.masks)))
+    positions = texts.select("*", _each_start("words", shortest).alias("position"))
     first = F.greatest(at - overlap.words, F.lit(0))
-    shortest = min(map(len, overlap.masks))
-    return (
-        texts.select("*", _each_start("words", shortest).alias("position"))
-        .withColumn("seed", F.explode(F.array(*(_seed("words", at, m) for m in overlap.masks))))
-        .join(F.broadcast(bloom), slot == F.col("slot"))
-        .where(F.col("known").bitwiseAND(bits) == bits)
-        .select(
-            "digest",
-            "seed",
-            "position",
-            first.alias("first"),
-            F.slice("words", first + 1, 2 * overlap.words).alias("around"),
-        )
+    return probably_among(positions.withColumn("seed", each_seed), seeds, "seed").select(
+        "digest",
+        "seed",
+        "position",
+        first.alias("first"),
+        F.slice("words", first + 1, 2 * overlap.words).alias("around"),
     )
 
 

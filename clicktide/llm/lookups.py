@@ -11,6 +11,8 @@ from clicktide.storage import materialize
 
 BROADCAST_SETTING = "spark.clicktide.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 48 << 20
+# A Bloom filter has at most two to this power rows, of 64 bits each.
+FILTER_SLOT_BITS = 20
 
 _SLOT_BYTES, _HEADER_BYTES = 8, 24
 
@@ -49,6 +51,19 @@ def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFram
     return rows.join(measured(table).select(F.struct("*").alias(found)), matches, "left"), found
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows that pass a Bloom filter of ``wanted``. ``key`` is SQL for a 64-bit hash of either.
+
+    The filter has a fixed bound, and spares the join that follows most rows that cannot match.
+    """
+    slot, known = spare_name(rows, "slot"), spare_name(rows, "known")
+    own_slot = F.expr(f"shiftrightunsigned({key}, {64 - FILTER_SLOT_BITS})")
+    bits = F.expr(f"shiftleft(1L, int({key} & 63)) | shiftleft(1L, int(({key} >> 6) & 63))")
+    bloom = wanted.groupBy(own_slot.alias(slot)).agg(F.bit_or(bits).alias(known))
+    probed = rows.join(F.broadcast(bloom), own_slot == F.col(slot))
+    return probed.where(F.col(known).bitwiseAND(bits) == bits).drop(slot, known)
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     match kind:
         case StructType():

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.bag_minhash import Bags, band_keys, similarities
 from clicktide.llm.components import LINKS, connected_components, star_links
-from clicktide.llm.lookups import look_up, measured, text_digest
+from clicktide.llm.lookups import look_up, measured, probably_among, text_digest
 from clicktide.llm.texts import map_texts
 from clicktide.storage import materialize
 
@@ -162,9 +162,11 @@ def _bags(texts: DataFrame, nodes: DataFrame, members: DataFrame, rule: Similari
         bags = Bags.of_shingles(batch, rule.shingle_words)
         return pa.ListArray.from_arrays(bags.bounds, bags.units().view(np.int64))
 
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "digest")
+    candidates = members.select("node").distinct()
+    wanted = measured(nodes.select("node", "digest").join(candidates, "node"))
     return (
-        texts.join(measured(wanted), "digest")
+        probably_among(texts, wanted, "xxhash64(digest)")
+        .join(wanted, "digest")
         .groupBy("node")
         .agg(F.first("text").alias("text"))
         .select("node", map_texts("text", lambda: units, "array<long>").alias("units"))
