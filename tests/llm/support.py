@@ -18,7 +18,8 @@ SYLLABLES = ("ka", "lo", "mi", "tu", "ren", "sa", "vé", "dor", "ül", "pe", "zi
 # Names that the operators use for their own columns.
 CLASHING = (
     "id digest found found_ node root pivot words seed position draw pattern size copies cut raw "
-    "vector calibrated features label fold document units spans original payload a.b"
+    "vector calibrated features label fold document units spans original payload a.b slot known "
+    "prediction probability count"
 ).split()
 
 

@@ -4,9 +4,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clicktide.llm.lookups import BROADCAST_SETTING, measured
+from clicktide.llm.lookups import BROADCAST_SETTING, measured, probably_among
 from clicktide.llm.texts import WHITE_SPACE, Words, byte_slices
 from clicktide.session import temporary_settings
+from tests.llm.support import with_clashes
 from tests.support import physical_plan
 
 
@@ -34,3 +35,10 @@ def test_a_table_is_broadcast_only_below_its_measured_size(spark):
         chosen = {BROADCAST_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}
         with temporary_settings(spark, chosen):
             assert join in physical_plan(spark.range(100).join(measured(table), "id"))
+
+
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
+    rows = with_clashes(spark.range(100_000).toDF("n"))
+    passed = probably_among(rows, spark.range(0, 100_000, 50).toDF("n"), "xxhash64(n)")
+    assert passed.columns == rows.columns
+    assert passed.where("n % 50 = 0").count() == 2000 and passed.count() < 2020
