@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from clicktide.operators.routing import Split
 from clicktide.storage import materialize
 
 BROADCAST_SETTING = "spark.clicktide.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 48 << 20
 # A Bloom filter has at most two to this power rows, of 64 bits each.
 FILTER_SLOT_BITS = 20
+# With more keys than this, such a filter lets over 40 percent of all other rows pass.
+MAX_FILTER_KEYS = 32 << FILTER_SLOT_BITS
 
 _SLOT_BYTES, _HEADER_BYTES = 8, 24
 
@@ -36,19 +39,35 @@ def measured(table: DataFrame) -> DataFrame:
     A larger one is shuffled. As it is then a plain scan, Spark can split the join's hot keys.
     """
     stored = materialize(table)
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-    size = stored.agg(F.sum(_bytes(F.struct("*"), stored.schema))).first()[0] or 0
-    return F.broadcast(stored) if size <= limit else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
 
 
 def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFrame, str]:
     """Give each row the row of ``table`` whose named columns equal ``keys``, or null.
 
     Returns the rows and the name of the struct column that was added.
+
+    A small table is broadcast. Otherwise the rows are read twice, and only those that pass a Bloom
+    filter of the table are shuffled; all are if the table has too many keys for a filter.
     """
-    found = spare_name(rows, "found")
-    matches = reduce(and_, (key == F.col(found)[name] for name, key in keys.items()))
-    return rows.join(measured(table).select(F.struct("*").alias(found)), matches, "left"), found
+    found, stored = spare_name(rows, "found"), materialize(table)
+    columns = {name: spare_name(rows, f"key_{name}") for name in keys}
+    # Joining on a column, not on an expression, keeps the key's inputs out of the shuffle.
+    keyed = rows.withColumns(
+        {columns[name]: key.cast(stored.schema[name].dataType) for name, key in keys.items()}
+    )
+    matches = reduce(and_, (F.col(columns[name]) == F.col(found)[name] for name in keys))
+    entries = stored.select(F.struct("*").alias(found))
+    if _is_small(stored):
+        joined = keyed.join(F.broadcast(entries), matches, "left")
+    elif stored.count() > MAX_FILTER_KEYS:
+        joined = keyed.join(entries, matches, "left")
+    else:
+        wanted = stored.select(*keys).toDF(*columns.values())
+        likely, others = _sifted(keyed, wanted, f"xxhash64({', '.join(wanted.columns)})")
+        unmatched = others.withColumn(found, F.lit(None).cast(stored.schema))
+        joined = likely.join(entries, matches, "left").union(unmatched)
+    return joined.drop(*columns.values()), found
 
 
 def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -56,12 +75,23 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The filter has a fixed bound, and spares the join that follows most rows that cannot match.
     """
+    return _sifted(rows, wanted, key).accepted
+
+
+def _sifted(rows: DataFrame, wanted: DataFrame, key: str) -> Split:
     slot, known = spare_name(rows, "slot"), spare_name(rows, "known")
     own_slot = F.expr(f"shiftrightunsigned({key}, {64 - FILTER_SLOT_BITS})")
     bits = F.expr(f"shiftleft(1L, int({key} & 63)) | shiftleft(1L, int(({key} >> 6) & 63))")
     bloom = wanted.groupBy(own_slot.alias(slot)).agg(F.bit_or(bits).alias(known))
-    probed = rows.join(F.broadcast(bloom), own_slot == F.col(slot))
-    return probed.where(F.col(known).bitwiseAND(bits) == bits).drop(slot, known)
+    probed = rows.join(F.broadcast(bloom), own_slot == F.col(slot), "left")
+    passes = F.col(known).bitwiseAND(bits) == bits
+    sides = (passes, F.isnull(known) | ~passes)
+    return Split(*(probed.where(side).drop(slot, known) for side in sides))
+
+
+def _is_small(stored: DataFrame) -> bool:
+    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    return (stored.agg(F.sum(_bytes(F.struct("*"), stored.schema))).first()[0] or 0) <= limit
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

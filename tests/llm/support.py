@@ -19,7 +19,7 @@ SYLLABLES = ("ka", "lo", "mi", "tu", "ren", "sa", "vé", "dor", "ül", "pe", "zi
 CLASHING = (
     "id digest found found_ node root pivot words seed position draw pattern size copies cut raw "
     "vector calibrated features label fold document units spans original payload a.b slot known "
-    "prediction probability count"
+    "prediction probability count key_digest key_document key_pattern origin fingerprint recurs"
 ).split()
 
 

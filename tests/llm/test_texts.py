@@ -1,14 +1,16 @@
 import pyarrow as pa
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clicktide.llm.lookups import BROADCAST_SETTING, measured, probably_among
+from clicktide.llm import lookups
+from clicktide.llm.lookups import BROADCAST_SETTING, look_up, measured, probably_among, text_digest
 from clicktide.llm.texts import WHITE_SPACE, Words, byte_slices
 from clicktide.session import temporary_settings
-from tests.llm.support import with_clashes
-from tests.support import physical_plan
+from tests.llm.support import assert_clashes_kept, documents, with_clashes, without_broadcasts
+from tests.support import assert_same, physical_plan
 
 
 @settings(database=None, deadline=None)
@@ -42,3 +44,28 @@ def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
     passed = probably_among(rows, spark.range(0, 100_000, 50).toDF("n"), "xxhash64(n)")
     assert passed.columns == rows.columns
     assert passed.where("n % 50 = 0").count() == 2000 and passed.count() < 2020
+
+
+@pytest.mark.parametrize("filter_keys, is_sifted", [(1000, True), (1, False)])
+def test_a_large_table_is_looked_up_with_or_without_a_filter(
+    spark, monkeypatch, filter_keys, is_sifted
+):
+    monkeypatch.setattr(lookups, "MAX_FILTER_KEYS", filter_keys)
+    rows = [*((n, f"text {n % 40}") for n in range(200)), (None, None), (None, None)]
+    docs = documents(spark, rows)
+    table = docs.where("doc_id < 5").select(text_digest("text").alias("digest"), "doc_id")
+    with without_broadcasts(spark):
+        joined, found = look_up(docs, table, digest=text_digest("text"))
+        assert ("Union" in physical_plan(joined)) == is_sifted
+        result = joined.collect()
+    assert joined.columns == [*docs.columns, found]
+    expected = [(n, n % 40 if text and n % 40 < 5 else None) for n, text in rows]
+    assert_same([(row.doc_id, row[found] and row[found].doc_id) for row in result], expected)
+    assert_clashes_kept(result)
+
+
+def test_a_key_of_a_narrower_type_passes_the_filter(spark):
+    with without_broadcasts(spark):
+        rows = spark.range(10).select(F.col("id").cast("int").alias("n"))
+        joined, found = look_up(rows, spark.range(4), id=F.col("n"))
+        assert joined.where(F.isnotnull(found)).count() == 4
