@@ -138,8 +138,8 @@ def _neighbourhoods(nodes: DataFrame, rule: Similarity) -> DataFrame:
     nearest to the original, so most of the family links to it at once.
     """
     banded = nodes.select("node", "weight", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").count().where("count > 1")
-    shared = materialize(banded.join(measured(buckets), "band"))
+    buckets = measured(banded.groupBy("band").count().where("count > 1"))
+    shared = materialize(probably_among(banded, buckets, "band").join(buckets, "band"))
     pivots = (
         shared.withColumn("company", F.sum("count").over(Window.partitionBy("node")))
         .groupBy("band")
