@@ -17,12 +17,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.lookups import look_up, measured, spare_name
+from clicktide.llm.lookups import look_up, measured, probably_among, spare_name
 from clicktide.llm.texts import Words, byte_slices, map_texts, scramble, text_of
 from clicktide.storage import materialize
 
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
-_UNITS = "array<struct<high: long, low: long, start: int, end: int>>"
+_UNITS = "array<struct<high: long, low: long, start: int, end: int, words: int>>"
 _CUT = "text string, removed array<struct<start: int, end: int, kept_in: long>>"
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kept_in": pa.int64()})
 _CUT_IN_ARROW = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
@@ -72,7 +72,7 @@ def remove_repeated_text(
     )
     hashed = map_texts(text, lambda: lambda texts: _hash_units(texts, units), _UNITS)
     stored = materialize(docs.select(document.alias("document"), hashed.alias("units")))
-    spans = _later_occurrences(stored.select("document", F.inline("units")))
+    spans = _later_occurrences(stored.select("document", F.inline("units")), units.min_words)
 
     def cut_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, found_spans in batches:
@@ -92,24 +92,29 @@ def remove_repeated_text(
     return joined.withColumns(added).drop(found, cut)
 
 
-def _later_occurrences(occurrences: DataFrame) -> DataFrame:
-    """Per document, the ``spans`` of its units that are not the first with their digest."""
+def _later_occurrences(occurrences: DataFrame, min_words: int) -> DataFrame:
+    """Per document, the ``spans`` of its units that are not the first with their digest.
+
+    A document whose spans have under ``min_words`` in all will lose nothing, and is left out.
+    """
     # Most units are unique, and half a digest is enough to set those aside.
-    counts = occurrences.groupBy("high").count()
-    repeated = occurrences.join(measured(counts.where("count > 1").select("high")), "high")
-    place = F.struct("document", "start")
-    firsts = repeated.groupBy("high", "low").agg(F.min(place).alias("first"))
-    span = F.struct("start", "end", F.col("first.document.id").alias("kept_in"))
+    common = measured(occurrences.groupBy("high").count().where("count > 1").select("high"))
+    repeated = probably_among(occurrences, common, "high")
+    place, recurs = F.struct("document", "start"), (F.count("*") > 1).alias("recurs")
+    firsts = repeated.groupBy("high", "low").agg(F.min(place).alias("first"), recurs)
+    span = F.struct("start", "end", F.col("first.document.id").alias("kept_in"), "words")
+    words = F.aggregate("spans.words", F.lit(0).cast("long"), lambda total, more: total + more)
     return (
-        repeated.join(measured(firsts), ["high", "low"])
+        repeated.join(measured(firsts.where("recurs").drop("recurs")), ["high", "low"])
         .where(place > F.col("first"))
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
+        .where(words >= min_words)
     )
 
 
 def _hash_units(texts: pa.Array, units: Units) -> pa.Array:
-    """Each text's units: the halves of a 128-bit digest, and offsets in code points."""
+    """Each text's units: the halves of a 128-bit digest, offsets in code points, and words."""
     words = Words.of(texts)
     hashes = words.hashes()
     first, last = _delimited(words, _LINE_BREAKS[units.kind])
@@ -132,8 +137,9 @@ def _hash_units(texts: pa.Array, units: Units) -> pa.Array:
     origin = np.repeat(code_points(words.source.bounds[:-1]), np.diff(bounds))
     start = (code_points(words.starts[first]) - origin).astype(np.int32)
     end = (code_points(words.ends[last - 1]) - origin).astype(np.int32)
-    fields = pa.StructArray.from_arrays([high, low, start, end], ["high", "low", "start", "end"])
-    return pa.ListArray.from_arrays(bounds, fields)
+    sizes = (last - first).astype(np.int32)
+    fields = {"high": high, "low": low, "start": start, "end": end, "words": sizes}
+    return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
 
 
 def _delimited(words: Words, line_breaks: int) -> tuple[np.ndarray, np.ndarray]:
