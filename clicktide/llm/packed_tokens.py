@@ -64,8 +64,11 @@ def write_tokens(
             yield pa.record_batch({"file": [name], "tokens": [tokens]})
 
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), text_of(text).alias("text"))
-    order = (F.asc_nulls_last("id"), F.xxhash64("text"))
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Identical rows may stand in any order, so where they were read can part a hot group of them.
+    ties = {"fingerprint": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    order = (F.asc_nulls_last("id"), *ties)
+    ranged = rows.withColumns(ties).repartitionByRange(*order)
+    in_order = ranged.sortWithinPartitions(*order).drop(*ties)
     task_files.write_manifest(target, in_order.mapInArrow(write, "file string, tokens long"))
 
 

@@ -18,6 +18,7 @@ from clicktide.llm.packed_tokens import TokenStream, pack, read_tokens, unpack,
 from clicktide.llm.texts import WHITE_SPACE
 from clicktide.llm.token_counts import count_tokens
 from clicktide.llm.tokenizing import TokenizerFile, WordEncoder
+from clicktide.session import temporary_settings
 from tests.llm.support import assert_clashes_kept, documents, prose, tokenizer_path
 from tests.support import assert_same, physical_plan, tuples
 
@@ -138,3 +139,13 @@ def test_only_listed_files_count_and_damage_is_noticed(spark, target, byte_level
 def test_an_empty_corpus_makes_an_empty_stream(spark, target, byte_level):
     write_tokens(documents(spark, []), target, byte_level, 2)
     assert read_tokens(spark, target).count() == len(TokenStream(target)) == 0
+
+
+def test_a_hot_group_of_identical_rows_is_spread_over_files(spark, target, byte_level):
+    docs = spark.range(4000, numPartitions=4).selectExpr("7L AS doc_id", "'the same' AS text")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_tokens(docs, target, byte_level, 2)
+    ids = [*whole_encoder(BYTE_LEVEL)("the same"), 2]
+    manifest = json.loads(Path(target, "_manifest.json").read_text())
+    assert [entry["tokens"] for entry in manifest] == [1000 * len(ids)] * 4
+    assert TokenStream(target).read(0, 10**6).tolist() == ids * 4000
