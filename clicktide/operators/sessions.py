@@ -11,6 +11,8 @@ from clicktide.operators.ordered import Fold, highest, lowest, total
 
 GAPS_PER_STRETCH = 720
 
+_SPAN_AGGREGATES = {"session_start": F.min, "session_end": F.max, "cnt": F.sum}
+
 
 def sessions(
     rows: DataFrame, keys: Sequence[str], gap: timedelta, ts: str = "ts", **folds: Fold
@@ -35,13 +37,7 @@ def sessions(
     )
 
     def merged(spans: DataFrame, groups: Sequence[str]) -> DataFrame:
-        number = touching_spans(groups, F.col("session_start"), F.col("session_end"))
-        return (
-            spans.withColumn("_session", number)
-            .groupBy(*groups, "_session")
-            .agg(*(fold.aggregate(F.col(name)).alias(name) for name, fold in folds.items()))
-            .select(*keys, *folds)
-        )
+        return merge_sessions(spans, groups, **folds).select(*keys, *folds)
 
     if keys:
         return merged(cells, keys)
@@ -55,6 +51,18 @@ def sessions(
     return local.where(inside).unionByName(merged(local.where(~inside), []))
 
 
+def merge_sessions(parts: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
+    """Join those of a key's partial ``sessions`` that overlap or touch."""
+    aggregates = _SPAN_AGGREGATES | {name: fold.aggregate for name, fold in folds.items()}
+    number = touching_spans(keys, F.col("session_start"), F.col("session_end"))
+    return (
+        parts.withColumn("_session", number)
+        .groupBy(*keys, "_session")
+        .agg(*(aggregate(F.col(name)).alias(name) for name, aggregate in aggregates.items()))
+        .drop("_session")
+    )
+
+
 def touching_spans(groups: Sequence[str], start: Column, end: Column) -> Column:
     """Number a group's spans so that those connected by overlapping or touching share a number."""
     by_start = Window.partitionBy(*groups).orderBy(start)

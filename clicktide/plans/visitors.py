@@ -19,9 +19,9 @@ from clicktide.sources.behavior_log import page_views, parse_behavior
 from clicktide.sources.tables import read_table, stream_table
 from clicktide.storage import scratch_folder
 from clicktide.streaming.event_time import EventTime
-from clicktide.streaming.jobs import StreamJob, append_to_files
+from clicktide.streaming.jobs import StreamJob
 from clicktide.streaming.replay import backfilled
-from clicktide.streaming.windows import closed_window_distinct
+from clicktide.streaming.windows import count_distinct
 
 
 def unique_visitors_approx(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,10 +71,9 @@ def unique_visitors_rollup_approx(spark: SparkSession, tables: str) -> DataFrame
 
 
 def unique_visitors_live(behavior_topic: DataFrame, time: EventTime, target: str) -> StreamJob:
-    """Emit each hour's exact number of visitors as it closes, from a stream of topic records."""
+    """Emit each hour's exact number of visitors as it closes, and divert views of closed hours."""
     views = page_views(parse_behavior(behavior_topic, "msg_value").accepted)
-    hours = closed_window_distinct(views, "user_id", WHOLE_HOURS, time)
-    return append_to_files(hours.withColumnRenamed("cnt", "visitors"), target)
+    return count_distinct(views, "user_id", WHOLE_HOURS, time, target, name="visitors")
 
 
 def unique_visitors_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,11 +16,11 @@ from clicktide.session import task_count
 from clicktide.sources.tables import read_table, stream_table
 from clicktide.storage import scratch_folder
 from clicktide.streaming.event_time import EventTime
-from clicktide.streaming.jobs import StreamJob, append_to_files, emit_updates
+from clicktide.streaming.jobs import StreamJob, emit_updates
 from clicktide.streaming.joins import filter_by_live_control
 from clicktide.streaming.replay import Replay, backfilled, replayed, run_to_end
 from clicktide.streaming.sequences import early_counts_live
-from clicktide.streaming.windows import closed_sessions, count_windows, wall_clock_counts
+from clicktide.streaming.windows import build_sessions, count_windows, wall_clock_counts
 
 WATCHED_USER = "Jorvex_kiosk"
 SESSION_GAP = 5 * SECOND
@@ -233,9 +233,8 @@ USER_SESSIONS_SQL = f"""
 
 
 def user_sessions_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:
-    """Emit each user's sessions as they close."""
-    closed = closed_sessions(_by_known_users(page_visits), ["username"], SESSION_GAP, time)
-    return append_to_files(closed, target)
+    """Emit each user's sessions as they close, and divert visits that come too late."""
+    return build_sessions(_by_known_users(page_visits), ["username"], SESSION_GAP, time, target)
 
 
 def user_sessions_stream(spark: SparkSession, tables: str) -> DataFrame:

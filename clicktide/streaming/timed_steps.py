@@ -42,11 +42,13 @@ class Holding:
     """What waits for the watermark. A step gets a held row until ``reach`` after the row's time.
 
     ``condense`` turns the rows into counts or the like on arrival. Its results need a time too,
-    which is no later than that of the rows they stand for.
+    which is no later than that of the rows they stand for. ``late_before`` gives, for a watermark,
+    the time before which rows are late; a step with a ``reach`` may still have use for older rows.
     """
 
     reach: timedelta = NO_TIME
     condense: Callable[[DataFrame], DataFrame] | None = None
+    late_before: Callable[[int], int] = lambda watermark: watermark
 
 
 def in_event_time(
@@ -63,7 +65,7 @@ def in_event_time(
     """Hold rows back until the watermark passes them, so ``step`` gets successive spans of time.
 
     The step also runs for a span without rows, which lets deadlines of silent keys expire. Rows
-    that arrive behind the watermark go to the ``LATE`` output; rows without a time are left out.
+    too late for the ``holding`` go to the ``LATE`` output; rows without a time are left out.
     If the stream merges several ``feeds``, each known by a condition, the slowest sets the
     watermark. ``prepare`` may parse or filter each batch first.
     """
@@ -76,8 +78,9 @@ def in_event_time(
         summary = together(rows, signals).agg(F.count(_SIGNAL), F.min(at), *per_feed)
         ended, oldest, *newest = summary.first()
         progress = _advance(batch.notes, [END_OF_TIME if ended else t for t in newest], time.delay)
-        is_late = F.col(ts) < _instant(progress.start)
-        if batch.is_first or (oldest is not None and oldest < progress.start):
+        late_before = holding.late_before(progress.start)
+        is_late = F.col(ts) < _instant(late_before)
+        if batch.is_first or (oldest is not None and oldest < late_before):
             batch.emit(rows.where(is_late), LATE)
         span = None if oldest is None else (oldest, max(t for t in newest if t is not None))
         step(_due(rows.where(~is_late), span, ts, holding, batch, progress), batch, progress)

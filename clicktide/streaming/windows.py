@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from clicktide.functions.times import NO_TIME, interval_text, micros, shifted
 from clicktide.operators.aggregates import count_by
 from clicktide.operators.ranking import top_n, top_n_per_window
+from clicktide.operators.routing import having_values
+from clicktide.operators.sessions import merge_sessions, sessions
 from clicktide.operators.windows import BOUNDS, Windows, count_levels, each_window, pane_counts
+from clicktide.storage import materialize
 from clicktide.streaming.event_time import EventTime, epoch_headroom
 from clicktide.streaming.jobs import StreamJob, commit_batches
 from clicktide.streaming.steps import MicroBatch
@@ -85,6 +88,26 @@ def count_windows(
     return in_event_time(stream.select(*keys, ts), ts, time, step, target, holding)
 
 
+def count_distinct(
+    stream: DataFrame,
+    value: str,
+    windows: Windows,
+    time: EventTime,
+    target: str,
+    ts: str = "ts",
+    name: str = "cnt",
+) -> StreamJob:
+    """Commit ``closed_window_distinct`` with the count as ``name``, and late rows to ``LATE``."""
+
+    def count_values(panes: DataFrame) -> DataFrame:
+        present = each_window(count_levels(panes, [value]), windows)
+        return count_by(present, BOUNDS).withColumnRenamed("cnt", name)
+
+    step, holding = _closing_panes([value], windows, ts, count_values)
+    rows = having_values(stream, value).select(value, ts)
+    return in_event_time(rows, ts, time, step, target, holding)
+
+
 def rank_sliding_windows(
     stream: DataFrame,
     item: str,
@@ -107,21 +130,24 @@ def rank_sliding_windows(
 def _closing_panes(
     keys: Sequence[str], windows: Windows, ts: str, finish: Callable[[DataFrame], DataFrame]
 ) -> tuple[TimedStep, Holding]:
-    """Rows become ``pane_counts`` on arrival, which are read again only when a window closes."""
+    """Rows become ``pane_counts`` on arrival, which are read again only when a window closes.
+
+    A row behind the watermark still counts for as long as none of its windows has closed.
+    """
     size, slide = micros(windows.size), micros(windows.slide)
 
     def count(rows: DataFrame) -> DataFrame:
         pane_start = F.timestamp_micros(F.col("stop") - slide)
         return pane_counts(rows, keys, windows, ts).withColumn(ts, pane_start)
 
-    def windows_closed_by(moment: int) -> int:
-        return (moment - size - micros(windows.offset)) // slide
+    def last_closing(moment: int) -> int:
+        return moment - (moment - size - micros(windows.offset)) % slide
 
     def step(panes: DataFrame, batch: MicroBatch, progress: Progress) -> None:
-        if batch.is_first or windows_closed_by(progress.end) > windows_closed_by(progress.start):
+        if batch.is_first or last_closing(progress.end) > progress.start:
             batch.emit(finish(panes.drop(ts)).where(progress.closes()))
 
-    return step, Holding(windows.size, count)
+    return step, Holding(windows.size, count, last_closing)
 
 
 def closed_sessions(
@@ -135,6 +161,35 @@ def closed_sessions(
     return counts.select(*keys, *edges, "cnt")
 
 
+def build_sessions(
+    stream: DataFrame,
+    keys: Sequence[str],
+    gap: timedelta,
+    time: EventTime,
+    target: str,
+    ts: str = "ts",
+) -> StreamJob:
+    """Commit ``sessions`` as each closes. Every row is counted or goes to ``LATE``.
+
+    Rows become partial sessions on arrival, so a hot key reaches its task as one row per gap of
+    time. A part is written once, and carried on only while the watermark is inside its session.
+    """
+
+    def condense(rows: DataFrame) -> DataFrame:
+        return sessions(rows, keys, gap, ts).withColumn(ts, F.col("session_start"))
+
+    def step(parts: DataFrame, batch: MicroBatch, progress: Progress) -> None:
+        if not batch.is_first and progress.end == progress.start:
+            return batch.carry_on("open")
+        begun = materialize(merge_sessions(batch.with_carried("open", parts.drop(ts)), keys))
+        is_open = progress.leaves_open("session_end")
+        batch.emit(begun.where(~is_open))
+        batch.carry("open", begun.where(is_open))
+
+    holding = Holding(condense=condense)
+    return in_event_time(stream.select(*keys, ts), ts, time, step, target, holding)
+
+
 def wall_clock_counts(stream: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
     """Count rows per key and window of the time at which their micro-batch started.
 

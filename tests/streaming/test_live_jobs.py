@@ -6,7 +6,7 @@ from time import monotonic, sleep
 import pytest
 
 from clicktide.functions.times import NO_TIME, SECOND
-from clicktide.plans import feeds, ingest, leaderboards, sensors, sql_views, visits
+from clicktide.plans import feeds, ingest, leaderboards, sensors, sql_views
 from clicktide.sources.tables import SCHEMAS
 from clicktide.sources.topics import FolderTopic
 from clicktide.streaming.event_time import EventTime
@@ -14,6 +14,7 @@ from clicktide.streaming.intake import SET_ASIDE
 from clicktide.streaming.jobs import append_to_files, keep_running
 from clicktide.streaming.replay import finite_time, run_to_end
 from clicktide.streaming.steps import QUARANTINE
+from clicktide.streaming.windows import closed_sessions
 from tests.support import assert_rows, forget_last_commit, running, stored_rows, tuples
 
 
@@ -102,7 +103,8 @@ def test_a_running_job_reports_the_rows_that_it_drops(inbox, target):
         raise InterruptedError(rows)
 
     rows = inbox(SCHEMAS["page_visits"])
-    job = visits.user_sessions_live(rows.stream, EventTime(NO_TIME), target)
+    closed = closed_sessions(rows.stream, ["username"], 5 * SECOND, EventTime(NO_TIME))
+    job = append_to_files(closed, target)
     rows.feed(job, [(1, "ann", "/", 60_000, 0)])
     rows.deliver([(2, "bob", "/", 1000, 0)])
     with pytest.raises(InterruptedError, match="1"):

@@ -10,9 +10,11 @@ from clicktide.streaming.jobs import append_to_files, emit_updates
 from clicktide.streaming.replay import LateRowsError, finite_time
 from clicktide.streaming.steps import LATE
 from clicktide.streaming.windows import (
+    build_sessions,
     closed_sessions,
     closed_window_counts,
     closed_window_distinct,
+    count_distinct,
     count_windows,
     rank_closed_windows,
     rank_sliding_windows,
@@ -131,6 +133,52 @@ def test_every_row_is_counted_or_diverted(spark, inbox, target):
     assert_rows(job.read(), expected)
 
 
+def test_a_row_behind_the_watermark_counts_until_one_of_its_windows_closes(spark, inbox, target):
+    rows, time = inbox("ts timestamp"), finite_time(spark, NO_TIME)
+    windows = Windows(10 * SECOND, 5 * SECOND, offset=SECOND)
+    job = count_windows(rows.stream, [], windows, time, target)
+    rows.feed(job, [(10_999,)])
+    rows.feed(job, [(6000,), (5999,), (11_000,)])
+    rows.feed(job, [(10_999,)], end=time)
+    assert_rows(job.read(), [(1000, 11_000, 2), (6000, 16_000, 3), (11_000, 21_000, 1)])
+    assert_rows(job.read(LATE), [(5999,), (10_999,)])
+
+
+def test_distinct_counts_divert_the_rows_of_closed_windows(spark, inbox, target):
+    rows, time = inbox("value string, ts timestamp"), finite_time(spark, NO_TIME)
+    job = count_distinct(rows.stream, "value", FIVE_SECONDS, time, target)
+    rows.feed(job, [("a", -1), ("a", 5000), ("a", 9000), (None, 9000), ("z", None)])
+    assert_rows(job.read(), [(-5000, 0, 1)])
+    forget_last_commit(target)
+    rows.feed(job, [("a", 6000), ("", 5000), ("c", 4999)], end=time)
+    assert_rows(job.read(), [(-5000, 0, 1), (5000, 10_000, 2)])
+    assert_rows(job.read(LATE), [("c", 4999)])
+
+
+def test_every_row_is_in_a_session_or_diverted(spark, inbox, target):
+    rows, time = inbox(SCHEMA), finite_time(spark, 5 * SECOND)
+    job = build_sessions(rows.stream, ["key"], 2 * SECOND, time, target)
+    rows.feed_in_parts(job, EVENTS, 5, end=time)
+    late = Counter(tuples(job.read(LATE)))
+    counted = Counter((key, ts) for key, _, ts, _ in EVENTS) - late
+    assert late and late.total() + counted.total() == len(EVENTS)
+    kept = [(key, number, ts, None) for number, (key, ts) in enumerate(counted.elements())]
+    assert_rows(job.read(), models.sessions(kept, 2000))
+
+
+def test_a_session_takes_a_row_at_its_end_and_a_hot_key_is_held_as_one_row(spark, inbox, target):
+    rows, time = inbox("key string, ts timestamp"), finite_time(spark, 10 * SECOND)
+    job = build_sessions(rows.stream, ["key"], 5 * SECOND, time, target)
+    rows.feed(job, [("hot", at) for at in range(1001)])
+    assert sum(stored_rows(target).values()) == 1
+    rows.feed(job, [("other", 16_000)])
+    with writing_at_most(1, target):
+        rows.feed(job, [("hot", 6000)])
+    assert_rows(job.read(), [])
+    rows.feed(job, [("other", 21_001)])
+    assert_rows(job.read(), [("hot", 0, 11_000, 1002)])
+
+
 def test_a_ranking_holds_counts_and_a_small_batch_writes_little(spark, inbox, target):
     rows, time = inbox("item long, ts timestamp"), finite_time(spark, 100 * SECOND)
     job = rank_sliding_windows(rows.stream, "item", Windows(2 * SECOND, SECOND), 1, time, target)
