@@ -5,11 +5,14 @@ whole corpus, and only the earliest occurrence stays.
 
 A passage pasted into the middle of a line changes that line's hash. So runs of words can be units
 too. They start at positions chosen by winnowing (Schleimer et al., 2003), which depend only on the
-words nearby and are the same in every copy of a long enough passage.
+words nearby and are the same in every copy of a long enough passage. What they cover is then
+grown word by word to the passage's true edges.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.lookups import look_up, measured, probably_among, spare_name
-from clicktide.llm.texts import Words, byte_slices, map_texts, scramble, text_of
+from clicktide.llm.passage_edges import grow, with_words_beside
+from clicktide.llm.texts import Words, map_texts, map_texts_with, scramble
+from clicktide.operators.routing import split_rows
+from clicktide.operators.sessions import touching_spans
 from clicktide.storage import materialize
 
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
 _UNITS = "array<struct<high: long, low: long, start: int, end: int, words: int>>"
-_CUT = "text string, removed array<struct<start: int, end: int, kept_in: long>>"
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kept_in": pa.int64()})
-_CUT_IN_ARROW = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
+_CUT = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
@@ -33,8 +38,8 @@ class Units:
     """What is compared, without regard to case, Unicode form or the white space between words.
 
     ``kind`` is "line" or "paragraph". With ``passage_words``, every repeated passage of that many
-    words loses at least half of them, wherever it stands. Adjacent repeated units form a stretch,
-    and a stretch of fewer than ``min_words`` stays.
+    words is cut wherever it stands, as far as it agrees with its earliest copy. Adjacent repeated
+    units form a stretch, and a stretch of fewer than ``min_words`` stays.
     """
 
     kind: str = "line"
@@ -47,6 +52,11 @@ class Units:
         if self.passage_words is not None and self.passage_words < 4:
             raise ValueError("a passage has at least four words")
 
+    @property
+    def run_words(self) -> int | None:
+        """The length of the hashed runs, of which every passage holds at least one."""
+        return self.passage_words and self.passage_words // 2 + 1
+
 
 def remove_repeated_text(
     docs: DataFrame,
@@ -72,44 +82,63 @@ def remove_repeated_text(
     )
     hashed = map_texts(text, lambda: lambda texts: _hash_units(texts, units), _UNITS)
     stored = materialize(docs.select(document.alias("document"), hashed.alias("units")))
-    spans = _later_occurrences(stored.select("document", F.inline("units")), units.min_words)
-
-    def cut_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, found_spans in batches:
-            for run in byte_slices(texts):
-                rows = zip(texts[run].to_pylist(), found_spans[run].to_pylist())
-                yield pa.array([_cut(*row, units.min_words) for row in rows], _CUT_IN_ARROW)
+    stretches = _stretches(_later_occurrences(stored.select("document", F.inline("units"))), units)
+    span = ["start", "end", F.col("head.document.id").alias("kept_in")]
+    if units.passage_words:
+        cores, others = split_rows(materialize(stretches), F.col("is_core"))
+        texts = docs.select(document, F.col(text)).toDF("document", "text")
+        edges = with_words_beside(cores, texts, units.passage_words - units.run_words)
+        stretches = edges.unionByName(others, allowMissingColumns=True)
+        span += ["is_start", "beside"]
+    spans = stretches.groupBy("document").agg(F.collect_list(F.struct(*span)).alias("spans"))
 
     joined, found = look_up(docs, spans, document=document)
     has_spans, cut = F.col(found).isNotNull(), spare_name(joined, "cut")
-    cutter = F.arrow_udf(cut_spans, _CUT)
-    affected_text = text_of(F.when(has_spans, F.col(text)))
+    cutter, in_order = partial(_cut, min_words=units.min_words), F.sort_array(F.col(found)["spans"])
+    result = map_texts_with(F.when(has_spans, F.col(text)), in_order, cutter, _CUT)
     added = {
         text: F.when(has_spans, F.col(cut)["text"]).otherwise(F.col(text)),
         "removed": F.col(cut)["removed"],
     }
-    joined = joined.withColumn(cut, cutter(affected_text, F.col(found)["spans"]))
-    return joined.withColumns(added).drop(found, cut)
-
+    return joined.withColumn(cut, result).withColumns(added).drop(found, cut)
 
-def _later_occurrences(occurrences: DataFrame, min_words: int) -> DataFrame:
-    """Per document, the ``spans`` of its units that are not the first with their digest.
 
-    A document whose spans have under ``min_words`` in all will lose nothing, and is left out.
-    """
+def _later_occurrences(occurrences: DataFrame) -> DataFrame:
+    """Per document, those ``units`` whose digest has its ``first`` occurrence in another place."""
     # Most units are unique, and half a digest is enough to set those aside.
-    common = measured(occurrences.groupBy("high").count().where("count > 1").select("high"))
+    common = materialize(occurrences.groupBy("high").count().where("count > 1").select("high"))
     repeated = probably_among(occurrences, common, "high")
-    place, recurs = F.struct("document", "start"), (F.count("*") > 1).alias("recurs")
+    place, recurs = F.struct("document", "start", "end"), (F.count("*") > 1).alias("recurs")
     firsts = repeated.groupBy("high", "low").agg(F.min(place).alias("first"), recurs)
-    span = F.struct("start", "end", F.col("first.document.id").alias("kept_in"), "words")
-    words = F.aggregate("spans.words", F.lit(0).cast("long"), lambda total, more: total + more)
     return (
         repeated.join(measured(firsts.where("recurs").drop("recurs")), ["high", "low"])
         .where(place > F.col("first"))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
-        .where(words >= min_words)
+        .agg(F.collect_set(F.struct("start", "end", "words", "first")).alias("units"))
+    )
+
+
+def _stretches(later: DataFrame, units: Units) -> DataFrame:
+    """Merge units that overlap. Those as long as a run form the cores of passages.
+
+    ``head`` and ``tail`` say where the first and the last unit stay. A document whose units have
+    too few words to make any cut is left out.
+    """
+    words = F.aggregate("units.words", F.lit(0).cast("long"), lambda total, more: total + more)
+    is_core = F.col("words") >= units.run_words if units.passage_words else F.lit(False)
+    start, end = F.col("start"), F.col("end")
+    return (
+        later.where(words >= min(units.min_words, units.run_words or units.min_words))
+        .select("document", F.inline("units"))
+        .withColumn("is_core", is_core)
+        .withColumn("number", touching_spans(["document", "is_core"], start, end))
+        .groupBy("document", "is_core", "number")
+        .agg(
+            F.min(start).alias("start"),
+            F.max(end).alias("end"),
+            F.min_by("first", F.struct(start, end)).alias("head"),
+            F.max_by("first", F.struct(end, start)).alias("tail"),
+        )
     )
 
 
@@ -119,7 +148,7 @@ def _hash_units(texts: pa.Array, units: Units) -> pa.Array:
     hashes = words.hashes()
     first, last = _delimited(words, _LINE_BREAKS[units.kind])
     if units.passage_words:
-        length = units.passage_words // 2 + 1
+        length = units.run_words
         anchors = _winnowed(hashes, words, length, units.passage_words - length + 1)
         first, last = np.append(first, anchors), np.append(last, anchors + length)
     order = first.argsort(kind="stable")
@@ -169,8 +198,11 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
 
 
 def _cut(text: str, spans: list[dict] | None, min_words: int) -> dict:
-    stretches: list[dict] = []
     for span in spans or []:
+        if span.get("beside"):
+            grow(text, span)
+    stretches: list[dict] = []
+    for span in sorted(spans or [], key=itemgetter("start")):
         if stretches and not text[stretches[-1]["end"] : span["start"]].strip():
             stretches[-1]["end"] = max(stretches[-1]["end"], span["end"])
         else:

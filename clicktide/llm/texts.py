@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 BATCH_BYTES = 1 << 20
 
@@ -54,6 +55,20 @@ def map_texts(
     return F.arrow_udf(over_texts, returns)(text_of(text))
 
 
+def map_texts_with(
+    text: Column | str, argument: Column, function: Callable, returns: pa.DataType
+) -> Column:
+    """Apply ``function`` to each text and its ``argument``, a bounded number of bytes at a time."""
+
+    def over_rows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, arguments in batches:
+            for run in byte_slices(texts):
+                results = map(function, texts[run].to_pylist(), arguments[run].to_pylist())
+                yield pa.array(list(results), returns)
+
+    return F.arrow_udf(over_rows, from_arrow_type(returns))(text_of(text), argument)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

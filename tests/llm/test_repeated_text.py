@@ -1,5 +1,7 @@
 import random
+from contextlib import nullcontext
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicktide.llm.repeated_text import Units, remove_repeated_text
@@ -40,26 +42,45 @@ def test_paragraphs_stay_in_the_best_ranked_document(spark):
     )
 
 
-def test_every_passage_pasted_into_a_line_is_caught_and_short_repeats_stay(spark):
+@pytest.mark.parametrize("plan", [nullcontext, without_broadcasts])
+def test_every_passage_pasted_into_a_line_goes_whole_and_short_repeats_stay(spark, plan):
     rng = random.Random(2)
     passages = [f"{prose(rng, 20)}{rng.choice(' \n')}{prose(rng, 30)}" for _ in range(100)]
 
     def host(passage):
-        return f"Home page\n{prose(rng, rng.randint(1, 40))} {passage} {prose(rng, 5)}"
+        own = rng.random()
+        return f"Home page\n{prose(rng, rng.randint(1, 40))} {own} {passage} {own} {prose(rng, 5)}"
 
     originals = dict(enumerate(map(host, [*passages, *passages, *[prose(rng, 24)] * 20])))
     originals[100] = f"{prose(rng, 100_000)} {originals[100]}"
     units = Units(passage_words=50, min_words=25)
-    for row in remove_repeated_text(documents(spark, originals.items()), units).collect():
+    with plan(spark):
+        cut = remove_repeated_text(documents(spark, originals.items()), units).collect()
+    assert len(cut) == len(originals)
+    assert_clashes_kept(cut)
+    for row in cut:
         if 100 <= row.doc_id < 200:
             (span,) = row.removed
             removed = originals[row.doc_id][span.start : span.end].strip()
             assert span.kept_in == row.doc_id - 100
-            assert len(removed.split()) > 25 and removed in passages[span.kept_in]
+            assert removed == passages[span.kept_in]
         else:
             assert row.text == originals[row.doc_id] and not row.removed
 
 
+def test_passages_grow_to_the_ends_of_texts_and_within_one_text(spark):
+    passage, other = (" ".join(f"{mark}{n}" for n in range(60)) for mark in ("é😀", "w"))
+    rows = [
+        *[(1, f"{passage} one")] * 2,
+        (2, f"two {passage.upper().replace(' ', '\u2003 ')}"),
+        (None, f"{passage} three"),
+        (4, f"a {other} b {other} c"),
+    ]
+    cut = remove_repeated_text(documents(spark, rows), Units(passage_words=50, min_words=60))
+    expected = [*rows[:2], (2, "two"), (None, "three"), (4, f"a {other} b c")]
+    assert_rows(cut.select("doc_id", "text"), expected)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n "), (4, "a\nb\na"), (4, "a\nb\na"), (None, "b\nc")]
     assert_rows(
