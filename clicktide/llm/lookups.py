@@ -42,13 +42,20 @@ def measured(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _is_small(stored) else stored
 
 
-def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFrame, str]:
+def shuffled(table: DataFrame) -> DataFrame:
+    """Store one side of a join that is a fair share of any corpus, and so is never broadcast."""
+    return materialize(table).hint("merge")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, *, may_broadcast: bool = True, **keys: Column
+) -> tuple[DataFrame, str]:
     """Give each row the row of ``table`` whose named columns equal ``keys``, or null.
 
     Returns the rows and the name of the struct column that was added.
 
-    A small table is broadcast. Otherwise the rows are read twice, and only those that pass a Bloom
-    filter of the table are shuffled; all are if the table has too many keys for a filter.
+    A small table may be broadcast. Otherwise the rows are read twice, and only those that pass a
+    Bloom filter of the table are shuffled; all are if the table has too many keys for a filter.
     """
     found, stored = spare_name(rows, "found"), materialize(table)
     columns = {name: spare_name(rows, f"key_{name}") for name in keys}
@@ -58,7 +65,7 @@ def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFram
     )
     matches = reduce(and_, (F.col(columns[name]) == F.col(found)[name] for name in keys))
     entries = stored.select(F.struct("*").alias(found))
-    if _is_small(stored):
+    if may_broadcast and _is_small(stored):
         joined = keyed.join(F.broadcast(entries), matches, "left")
     elif stored.count() > MAX_FILTER_KEYS:
         joined = keyed.join(entries, matches, "left")
@@ -66,7 +73,7 @@ def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFram
         wanted = stored.select(*keys).toDF(*columns.values())
         likely, others = _sifted(keyed, wanted, f"xxhash64({', '.join(wanted.columns)})")
         unmatched = others.withColumn(found, F.lit(None).cast(stored.schema))
-        joined = likely.join(entries, matches, "left").union(unmatched)
+        joined = likely.join(entries.hint("merge"), matches, "left").union(unmatched)
     return joined.drop(*columns.values()), found
 
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.lookups import look_up, measured
+from clicktide.llm.lookups import look_up, shuffled
 from clicktide.llm.texts import map_texts_with
 
 _NEXT_WORD = regex.compile(r"\P{White_Space}+")
@@ -41,7 +41,7 @@ def with_words_beside(cores: DataFrame, texts: DataFrame, reach: int) -> DataFra
             edge["beside"] = list(map(_hash, islice(_words_beside(text, **edge), reach)))
         return asked
 
-    joined, found = look_up(texts, wanted, kept=F.col("document"))
+    joined, found = look_up(texts, wanted, may_broadcast=False, kept=F.col("document"))
     answers = map_texts_with("text", F.col(found)["at"], read, _EDGES).alias("answers")
     keys = ["kept", "position", "is_start"]
     surroundings = (
@@ -50,7 +50,7 @@ def with_words_beside(cores: DataFrame, texts: DataFrame, reach: int) -> DataFra
         .select("kept", F.inline("answers"))
         .distinct()
     )
-    return edges.join(measured(surroundings), keys).drop("kept", "position")
+    return edges.join(shuffled(surroundings), keys).drop("kept", "position")
 
 
 def grow(text: str, span: dict) -> None:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.lookups import look_up, measured, probably_among, spare_name
+from clicktide.llm.lookups import look_up, probably_among, shuffled, spare_name
 from clicktide.llm.passage_edges import grow, with_words_beside
 from clicktide.llm.texts import Words, map_texts, map_texts_with, scramble
 from clicktide.operators.routing import split_rows
@@ -92,7 +92,7 @@ def remove_repeated_text(
         span += ["is_start", "beside"]
     spans = stretches.groupBy("document").agg(F.collect_list(F.struct(*span)).alias("spans"))
 
-    joined, found = look_up(docs, spans, document=document)
+    joined, found = look_up(docs, spans, may_broadcast=False, document=document)
     has_spans, cut = F.col(found).isNotNull(), spare_name(joined, "cut")
     cutter, in_order = partial(_cut, min_words=units.min_words), F.sort_array(F.col(found)["spans"])
     result = map_texts_with(F.when(has_spans, F.col(text)), in_order, cutter, _CUT)
@@ -111,7 +111,7 @@ def _later_occurrences(occurrences: DataFrame) -> DataFrame:
     place, recurs = F.struct("document", "start", "end"), (F.count("*") > 1).alias("recurs")
     firsts = repeated.groupBy("high", "low").agg(F.min(place).alias("first"), recurs)
     return (
-        repeated.join(measured(firsts.where("recurs").drop("recurs")), ["high", "low"])
+        repeated.join(shuffled(firsts.where("recurs").drop("recurs")), ["high", "low"])
         .where(place > F.col("first"))
         .groupBy("document")
         .agg(F.collect_set(F.struct("start", "end", "words", "first")).alias("units"))

@@ -1,7 +1,5 @@
 import random
-from contextlib import nullcontext
 
-import pytest
 from pyspark.sql import functions as F
 
 from clicktide.llm.repeated_text import Units, remove_repeated_text
@@ -42,8 +40,7 @@ def test_paragraphs_stay_in_the_best_ranked_document(spark):
     )
 
 
-@pytest.mark.parametrize("plan", [nullcontext, without_broadcasts])
-def test_every_passage_pasted_into_a_line_goes_whole_and_short_repeats_stay(spark, plan):
+def test_every_passage_pasted_into_a_line_goes_whole_and_short_repeats_stay(spark):
     rng = random.Random(2)
     passages = [f"{prose(rng, 20)}{rng.choice(' \n')}{prose(rng, 30)}" for _ in range(100)]
 
@@ -54,8 +51,7 @@ def test_every_passage_pasted_into_a_line_goes_whole_and_short_repeats_stay(spar
     originals = dict(enumerate(map(host, [*passages, *passages, *[prose(rng, 24)] * 20])))
     originals[100] = f"{prose(rng, 100_000)} {originals[100]}"
     units = Units(passage_words=50, min_words=25)
-    with plan(spark):
-        cut = remove_repeated_text(documents(spark, originals.items()), units).collect()
+    cut = remove_repeated_text(documents(spark, originals.items()), units).collect()
     assert len(cut) == len(originals)
     assert_clashes_kept(cut)
     for row in cut:
