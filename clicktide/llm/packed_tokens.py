@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.llm import task_files
-from clicktide.llm.texts import byte_slices, offsets_of, text_of
+from clicktide.llm.texts import byte_slices, offsets_of, release_memory, text_of
 from clicktide.llm.tokenizing import Encoder, TokenizerFile
 from clicktide.storage import SharedPath
 
@@ -55,6 +55,7 @@ def write_tokens(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
+        release_memory()
         encoder = tokenizer.encoder()
         bits = max(encoder.vocabulary_size - 1, end_id, 1).bit_length()
         blocks = _encode_blocks(chain([first], batches), encoder, end_id, block_text_bytes)
@@ -91,6 +92,7 @@ def read_tokens(spark: SparkSession, folder: str, *, as_bytes: bool = False) ->
                 for documents, ids in PackedFile(stream).blocks():
                     yield _document_rows(documents, ids, start, as_bytes)
                     start += len(ids)
+        release_memory()
 
     ids_type = "binary" if as_bytes else "array<int>"
     schema = f"doc_id long, start long, n_tokens long, ids {ids_type}"

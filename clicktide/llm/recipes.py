@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.packed_tokens import read_tokens, write_tokens
 from clicktide.llm.quotas import Source, share_budget
+from clicktide.llm.texts import bound_transfers
 from clicktide.llm.tokenizing import TokenizerFile
 from clicktide.llm.toxicity import ToxicityModel, train_toxicity
 
@@ -20,6 +21,8 @@ MAX_EPOCHS = 2
 
 
 def corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Open a table, and prepare the session for passing its long texts to Python."""
+    bound_transfers(spark)
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 

@@ -1,5 +1,6 @@
 """Working on a task's texts as arrays of bytes and words, a bounded number of bytes at a time."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -7,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 BATCH_BYTES = 1 << 20
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 4 << 20
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -27,6 +30,22 @@ def text_of(column: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def bound_transfers(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has its own limit.
+
+    The JVM and the worker hold several copies of each transfer outside the executor's heap.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, str(TRANSFER_BYTES))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since Spark keeps a worker for later tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def byte_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut an array into runs of at most ``max_bytes``. A longer text has a run to itself."""
     # Charging every row a little also bounds runs of empty texts.
@@ -51,6 +70,7 @@ def map_texts(
         for texts in batches:
             for run in byte_slices(texts, max_bytes):
                 yield function(texts[run])
+        release_memory()
 
     return F.arrow_udf(over_texts, returns)(text_of(text))
 
