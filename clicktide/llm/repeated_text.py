@@ -27,6 +27,8 @@ from clicktide.operators.routing import split_rows
 from clicktide.operators.sessions import touching_spans
 from clicktide.storage import materialize
 
+# The share of running text that a language's commonest word has, such as "the" in English.
+_COMMONEST_WORD_SHARE = 0.07
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
 _UNITS = "array<struct<high: long, low: long, start: int, end: int, words: int>>"
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kept_in": pa.int64()})
@@ -40,11 +42,15 @@ class Units:
     ``kind`` is "line" or "paragraph". With ``passage_words``, every repeated passage of that many
     words is cut wherever it stands, as far as it agrees with its earliest copy. Adjacent repeated
     units form a stretch, and a stretch of fewer than ``min_words`` stays.
+
+    A unit of at most ``chance_words`` stays if it recurs no more often than common words would by
+    chance. It is still cut where it adjoins another repeat or is the whole text.
     """
 
     kind: str = "line"
     passage_words: int | None = None
     min_words: int = 1
+    chance_words: int = 0
 
     def __post_init__(self):
         if self.kind not in _LINE_BREAKS:
@@ -82,8 +88,9 @@ def remove_repeated_text(
     )
     hashed = map_texts(text, lambda: lambda texts: _hash_units(texts, units), _UNITS)
     stored = materialize(docs.select(document.alias("document"), hashed.alias("units")))
-    stretches = _stretches(_later_occurrences(stored.select("document", F.inline("units"))), units)
-    span = ["start", "end", F.col("head.document.id").alias("kept_in")]
+    occurrences = stored.select("document", F.inline("units"))
+    stretches = _stretches(_later_occurrences(occurrences, units.chance_words), units)
+    span = ["start", "end", F.col("head.document.id").alias("kept_in"), "by_chance"]
     if units.passage_words:
         cores, others = split_rows(materialize(stretches), F.col("is_core"))
         texts = docs.select(document, F.col(text)).toDF("document", "text")
@@ -103,21 +110,31 @@ def remove_repeated_text(
     return joined.withColumn(cut, result).withColumns(added).drop(found, cut)
 
 
-def _later_occurrences(occurrences: DataFrame) -> DataFrame:
+def _later_occurrences(occurrences: DataFrame, chance_words: int) -> DataFrame:
     """Per document, those ``units`` whose digest has its ``first`` occurrence in another place."""
     # Most units are unique, and half a digest is enough to set those aside.
     common = materialize(occurrences.groupBy("high").count().where("count > 1").select("high"))
     repeated = probably_among(occurrences, common, "high")
     place, recurs = F.struct("document", "start", "end"), (F.count("*") > 1).alias("recurs")
-    firsts = repeated.groupBy("high", "low").agg(F.min(place).alias("first"), recurs)
+    expected = F.get(_chance_counts(occurrences, chance_words), F.min("words") - 1)
+    by_chance = (F.count("*") <= F.coalesce(expected, F.lit(0))).alias("by_chance")
+    firsts = repeated.groupBy("high", "low").agg(F.min(place).alias("first"), recurs, by_chance)
     return (
         repeated.join(shuffled(firsts.where("recurs").drop("recurs")), ["high", "low"])
         .where(place > F.col("first"))
         .groupBy("document")
-        .agg(F.collect_set(F.struct("start", "end", "words", "first")).alias("units"))
+        .agg(F.collect_set(F.struct("start", "end", "words", "first", "by_chance")).alias("units"))
     )
 
 
+def _chance_counts(occurrences: DataFrame, chance_words: int) -> Column:
+    """How often a unit of one word, two words and so on would occur if each were the commonest."""
+    short = occurrences.where(F.col("words") <= chance_words)
+    totals = dict(short.groupBy("words").count().collect()) if chance_words else {}
+    counts = [totals.get(n, 0) * _COMMONEST_WORD_SHARE**n for n in range(1, chance_words + 1)]
+    return F.lit(counts).cast("array<double>")
+
+
 def _stretches(later: DataFrame, units: Units) -> DataFrame:
     """Merge units that overlap. Those as long as a run form the cores of passages.
 
@@ -138,6 +155,7 @@ def _stretches(later: DataFrame, units: Units) -> DataFrame:
             F.max(end).alias("end"),
             F.min_by("first", F.struct(start, end)).alias("head"),
             F.max_by("first", F.struct(end, start)).alias("tail"),
+            F.bool_and("by_chance").alias("by_chance"),
         )
     )
 
@@ -205,9 +223,10 @@ def _cut(text: str, spans: list[dict] | None, min_words: int) -> dict:
     for span in sorted(spans or [], key=itemgetter("start")):
         if stretches and not text[stretches[-1]["end"] : span["start"]].strip():
             stretches[-1]["end"] = max(stretches[-1]["end"], span["end"])
+            stretches[-1]["by_chance"] = False
         else:
             stretches.append(span)
-    removed = [s for s in stretches if len(text[s["start"] : s["end"]].split()) >= min_words]
+    removed = [stretch for stretch in stretches if not _stays(text, stretch, min_words)]
     kept, copied = [], 0
     for span in removed:
         _widen(text, span)
@@ -216,6 +235,11 @@ def _cut(text: str, spans: list[dict] | None, min_words: int) -> dict:
     return {"text": "".join(kept) + text[copied:], "removed": removed}
 
 
+def _stays(text: str, stretch: dict, min_words: int) -> bool:
+    repeat = text[stretch["start"] : stretch["end"]].strip()
+    return len(repeat.split()) < min_words or (stretch["by_chance"] and repeat != text.strip())
+
+
 def _widen(text: str, span: dict) -> None:
     """Take in the gap on one side, so that the one with more line breaks separates what stays."""
     before, after = span["start"], span["end"]

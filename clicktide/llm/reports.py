@@ -19,8 +19,8 @@ from clicktide.llm.tokenizing import TokenizerFile
 from clicktide.llm.warc import page_of, read_warc, write_warc
 from clicktide.storage import materialize, scratch_folder
 
-# A lone short line, such as a heading or a greeting, recurs without having been copied.
-PASSAGES = Units("line", passage_words=50, min_words=25)
+# A lone line of a few words can recur without having been copied.
+PASSAGES = Units("line", passage_words=50, chance_words=3)
 NEIGHBOURS = 10
 TARGET_RECALL = 0.97
 CONTEXT_TOKENS = 1024
@@ -83,7 +83,7 @@ FROM (SELECT page_id, coalesce(html, '') AS payload,
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document without the passages that stand earlier in the corpus, and where they were."""
+    """Each document without lines and passages that stand earlier, and where they were."""
     cut = remove_repeated_text(corpus_table(spark, tables, "documents"), PASSAGES)
     length = F.aggregate("removed", F.lit(0), lambda total, span: total + span.end - span.start)
     return cut.select("doc_id", length.cast("long").alias("removed_chars"), "removed", "text")

@@ -64,6 +64,23 @@ def test_repeated_passages(spark):
         seen |= passages
 
 
+def test_boilerplate_and_short_copies_are_cut_but_a_chance_repeat_stays(spark, target):
+    rng = random.Random(4)
+    footers = ["Home", "Read more", "All rights reserved", prose(rng, 4), prose(rng, 24)]
+    expected = {n: f"title{n}\n{prose(rng, 30)}" for n in range(200)}
+    texts = {n: f"{text}\n{footers[n % 5]}" for n, text in expected.items()}
+    expected |= {n: texts[n] for n in range(5)}
+    rare, own = prose(rng, 4), prose(rng, 9)
+    firsts = ["Thanks", f"Hello\n{prose(rng, 6)}", *(f"{prose(rng, 9)}\nYes" for _ in range(2))]
+    cases = [(text, text) for text in [*firsts, f"{prose(rng, 9)}\n{rare}"]]
+    cases += [(firsts[0], ""), (firsts[1], ""), (f"{own}\n{rare}", own)]
+    cases += [(f"{own} too\nYes\nRead more", f"{own} too")]
+    for n, (text, kept) in enumerate(cases, 200):
+        texts[n], expected[n] = text, kept
+    write_tables(spark, target, [(*row, None, None, None) for row in texts.items()], [], [])
+    assert_rows(reports.repeated_passages(spark, target)["doc_id", "text"], expected.items())
+
+
 def test_nearest_embeddings(spark):
     exact = """
         SELECT q.vec_id, c.vec_id FROM embeddings q JOIN embeddings c ON q.vec_id <> c.vec_id
