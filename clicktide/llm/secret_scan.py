@@ -10,6 +10,8 @@ import zlib
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
 import numpy as np
@@ -72,6 +74,22 @@ _BASE64_HINT = f"{_DIGIT}{{8}}[A-Z0-9+/_-]|(?:{_DIGIT}[A-Z]|[0-9+/_-]){_DIGIT}{{
 _TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "\r\n=")
 _PRINTABLE_RUN = re.compile(rb"[\t\n\r -~]{12}")
 
+_ZLIB_HEADERS = [n.to_bytes(2) for n in range(0, 1 << 15, 31) if n & 0x0F00 == 0x0800]
+# The start of one member of a compressed stream, in a group named for its codec.
+_MEMBER = re.compile(
+    rb"(?P<gzip>\x1f\x8b)|(?P<bzip2>BZh)|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
+    rb"|(?P<zlib>%b)" % b"|".join(map(re.escape, _ZLIB_HEADERS))
+)
+_DECOMPRESSORS = {
+    "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lzma.LZMADecompressor,
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
+# Zstandard takes no bound on its output, but makes only about 8 MiB of so many bytes.
+_FEED_BYTES = 256
+
 _SECRETS = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
 _SECRET = pa.struct(
     {"kind": pa.utf8(), "start": pa.int64(), "end": pa.int64(), "encodings": pa.list_(pa.utf8())}
@@ -87,8 +105,8 @@ def scan_secrets(
     """Add ``secrets``: each one's ``kind``, ``start``, ``end`` and the ``encodings`` that hid it.
 
     Offsets count code points of the original text, and the end is exclusive. A secret under base64
-    spans the whole encoded run. Secrets are ordered by start, then by rule. Once one text has
-    inflated to ``max_inflated_bytes``, its further compressed runs are reported as ``OVERSIZED``.
+    spans the whole encoded run. Secrets are ordered by start, then by rule. An encoded run that
+    inflates beyond ``max_inflated_bytes`` is scanned that far and reported as ``OVERSIZED``.
     A null or empty text has no secrets. Every row gives one row, and nothing is shuffled.
     """
 
@@ -137,9 +155,12 @@ def find_secrets(
     worklist = deque([_Layer(text, starts[:-1], starts[1:])])
     seen: set[tuple] = set()
     found: dict[tuple[str, int, int], tuple[str, ...]] = {}
-    allowance = max_inflated_bytes
-    while worklist:
-        layer = worklist.popleft()
+    # All layers beneath an encoded run have its span, and so share its allowance.
+    allowances: dict[tuple[int, int], int] = {}
+    # What a run inflates to is scanned first, so that memory holds one such run at a time.
+    unpacked: deque[_Layer] = deque()
+    while pending := unpacked or worklist:
+        layer = pending.popleft()
         content = layer.content
         if not content:
             continue
@@ -151,17 +172,18 @@ def find_secrets(
         if isinstance(content, str):
             for kind, span in _matches(content, rules):
                 found.setdefault((kind, *layer.origin(*span)), layer.encodings)
-            worklist.extend(_unescaped_lines(layer, "url", _URL_ESCAPE, unquote))
-            worklist.extend(_unescaped_lines(layer, "unicode", _UNICODE_ESCAPE, _plain_character))
-            worklist.extend(_base64_runs(layer))
+            pending.extend(_unescaped_lines(layer, "url", _URL_ESCAPE, unquote))
+            pending.extend(_unescaped_lines(layer, "unicode", _UNICODE_ESCAPE, _plain_character))
+            pending.extend(_base64_runs(layer))
             continue
         if _is_readable(content):
-            worklist.append(layer.opaque(content.decode(errors="replace"), layer.origin()))
+            pending.append(layer.opaque(content.decode(errors="replace"), layer.origin()))
+        allowance = allowances.get(layer.origin(), max_inflated_bytes)
         for codec, inflated in _inflations(content, allowance + 1):
             if len(inflated) > allowance:
                 found.setdefault((OVERSIZED, *layer.origin()), (*layer.encodings, codec))
-            worklist.append(layer.opaque(inflated[:allowance], layer.origin(), codec))
-            allowance = max(0, allowance - len(inflated))
+            unpacked.append(layer.opaque(inflated[:allowance], layer.origin(), codec))
+            allowances[layer.origin()] = allowance = max(0, allowance - len(inflated))
     kinds = [*(rule.kind for rule in rules), OVERSIZED]
     in_order = sorted(found, key=lambda span: (span[1], kinds.index(span[0]), span[2]))
     return [(*span, found[span]) for span in in_order]
@@ -223,17 +245,31 @@ def _is_readable(content: bytes) -> bool:
 
 
 def _inflations(content: bytes, limit: int) -> Iterator[tuple[str, bytes]]:
-    """The codec and up to ``limit`` inflated bytes, if ``content`` is validly compressed."""
-    try:
-        if content.startswith(b"\x1f\x8b"):
-            yield "gzip", zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(content, limit)
-        elif content[0] & 0x8F == 0x08 and int.from_bytes(content[:2]) % 31 == 0:
-            yield "zlib", zlib.decompressobj().decompress(content, limit)
-        elif content.startswith(b"BZh"):
-            yield "bzip2", bz2.BZ2Decompressor().decompress(content, limit)
-        elif content.startswith(b"\xfd7zXZ\x00"):
-            yield "xz", lzma.LZMADecompressor().decompress(content, limit)
-        elif content.startswith(b"\x28\xb5\x2f\xfd"):
-            yield "zstd", zstandard.ZstdDecompressor().stream_reader(content).read(limit)
-    except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        return
+    """The codecs and up to ``limit`` inflated bytes in all, if ``content`` is compressed.
+
+    Successive members of one codec are joined, as a secret may lie across their boundary.
+    """
+    for codec, pieces in groupby(_inflated_pieces(content, limit), key=itemgetter(0)):
+        yield codec, b"".join(piece for _, piece in pieces)
+
+
+def _inflated_pieces(content: bytes, limit: int) -> Iterator[tuple[str, bytes]]:
+    """Inflate member after member, passing over any padding or damage between them."""
+    member = _MEMBER.match(content)
+    while member and limit:
+        codec, end = member.lastgroup, len(content)
+        decompressor = _DECOMPRESSORS[codec]()
+        for at in range(member.start(), len(content), _FEED_BYTES):
+            fed = content[at : at + _FEED_BYTES]
+            bound = () if codec == "zstd" else (limit,)
+            try:
+                piece = decompressor.decompress(fed, *bound)[:limit]
+            except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+                end = max(at, member.end())
+                break
+            yield codec, piece
+            limit -= len(piece)
+            if decompressor.eof or not limit:
+                end = at + len(fed) - len(decompressor.unused_data)
+                break
+        member = _MEMBER.search(content, end)

@@ -4,6 +4,7 @@ import bz2
 import gzip
 import lzma
 import random
+import tracemalloc
 import zlib
 from base64 import b64encode, encodebytes, urlsafe_b64encode
 from itertools import product
@@ -92,6 +93,40 @@ def test_a_compression_bomb_is_reported_and_scanned_up_to_the_limit():
     assert found_texts(bomb, max_inflated_bytes=1000) == [("access", bomb), (OVERSIZED, bomb)]
 
 
+@pytest.mark.parametrize("codec", [gzip, zlib, bz2, lzma, zstandard], ids=lambda c: c.__name__)
+@pytest.mark.parametrize("padding", [b"", b"\0" * 4], ids=["adjacent", "padded"])
+def test_a_secret_across_later_members_is_found(codec, padding):
+    parts = [f"{prose(random.Random(2), 300)} ", ASSIGNED[:10], "", ASSIGNED[10:]]
+    hidden = b64encode(padding.join(codec.compress(part.encode()) for part in parts)).decode()
+    assert found_texts(hidden) == [("assign", hidden)]
+
+
+def test_members_around_a_damaged_one_are_scanned():
+    # The damage is made up for the test: a header without a valid block.
+    damaged = gzip.compress(b"", mtime=0)[:10] + b"\xff" * 9
+    members = gzip.compress(ASSIGNED.encode()) + damaged + bz2.compress(ACCESS.encode())
+    hidden = b64encode(members).decode()
+    assert found_texts(hidden) == [("assign", hidden), ("access", hidden)]
+
+
+def test_each_run_has_its_own_allowance_which_its_members_share():
+    bomb = b64encode(gzip.compress(b" " * 600) * 2).decode()
+    small = WRAPPERS["base64", "gzip"](ASSIGNED)
+    found = found_texts(f"{bomb} {small}", max_inflated_bytes=1000)
+    assert found == [(OVERSIZED, bomb), ("assign", small)]
+
+
+def test_many_bombs_are_each_scanned_but_not_held_at_once():
+    bomb = b64encode(gzip.compress(ACCESS.encode() + b" " * 200_000)).decode()
+    tracemalloc.start()
+    try:
+        found = found_texts(" ".join([bomb] * 40), max_inflated_bytes=100_000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [("access", bomb), (OVERSIZED, bomb)] * 40 and peak < 2_000_000
+
+
 def test_a_caller_can_bring_rules():
     assert found_texts("pin%3A1234", rules=[Rule("pin", r"pin:\d+")]) == [("pin", "pin%3A1234")]
 
