@@ -59,10 +59,11 @@ def flag_contaminated(
 
     An entry has the ``item_id``, the ``start_word`` and exclusive ``end_word`` between which its
     overlaps lie, and the fewest ``substitutions`` in one. Words that several items share are
-    credited to the smallest id. Null and empty texts, on either side, overlap nothing. The result
+    credited to each of them. Null and empty texts, on either side, overlap nothing. The result
     depends on a row's text alone, so null and repeated ids do not matter; every row gives one row.
     """
-    leaks = _leaks(docs, benchmark, overlap, text, item_id, item_text)
+    windows = _windows(benchmark, overlap, item_id, item_text)
+    leaks = _leaks(_matches(docs, windows, overlap, text), windows)
     joined, found = look_up(docs, leaks, digest=text_digest(text))
     added = {
         "contaminated": F.col(found).isNotNull(),
@@ -81,22 +82,31 @@ def drop_contaminated(
     item_text: str = "text",
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with no column added."""
-    leaks = _leaks(docs, benchmark, overlap, text, item_id, item_text)
-    joined, found = look_up(docs, leaks.select("digest"), digest=text_digest(text))
+    matches = _matches(docs, _windows(benchmark, overlap, item_id, item_text), overlap, text)
+    joined, found = look_up(docs, matches.select("digest").distinct(), digest=text_digest(text))
     return joined.where(F.isnull(found)).drop(found)
 
 
-def _leaks(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap, text: str, item_id: str, item_text: str
-) -> DataFrame:
-    """The ``digest`` and ``leaks`` of every distinct text that has any."""
+def _windows(benchmark: DataFrame, overlap: Overlap, item_id: str, item_text: str) -> DataFrame:
+    """Every ``window`` of hashed words in the benchmark, with its ``item_id``."""
     items = benchmark.select(F.col(item_id).alias("item_id"), _hashes(item_text).alias("words"))
-    seeds = measured(_benchmark_seeds(items, overlap))
+    starts = items.select("*", _each_start("words", overlap.words).alias("start"))
+    window = F.slice("words", F.col("start") + 1, overlap.words)
+    return starts.select(window.alias("window"), "item_id")
+
+
+def _matches(docs: DataFrame, windows: DataFrame, overlap: Overlap, text: str) -> DataFrame:
+    """Where each text, known by its ``digest``, holds a window, whichever items have that one."""
+    seeds = measured(_benchmark_seeds(windows.select("window").distinct(), overlap))
     texts = docs.select(text_digest(text).alias("digest"), _hashes(text).alias("words"))
-    hits = _likely_hits(texts, seeds, overlap).join(seeds, "seed")
+    return _verified(_likely_hits(texts, seeds, overlap).join(seeds, "seed"), overlap)
+
+
+def _leaks(matches: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``digest`` and ``leaks`` of every distinct text that has any."""
     leak = F.struct("item_id", "start_word", "end_word", "substitutions")
     return (
-        _verified(hits, overlap)
+        matches.join(measured(windows.distinct()), "window")
         .groupBy("digest", "item_id")
         .agg(
             F.min("start").alias("start_word"),
@@ -127,13 +137,8 @@ def _each_start(words: str, length: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0))))
 
 
-def _benchmark_seeds(items: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each distinct ``window`` of the items, once for every ``seed`` and its ``offset`` in it."""
-    windows = (
-        items.select("*", _each_start("words", overlap.words).alias("start"))
-        .groupBy(F.slice("words", F.col("start") + 1, overlap.words).alias("window"))
-        .agg(F.min("item_id").alias("item_id"))
-    )
+def _benchmark_seeds(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``window``, once for every ``seed`` and its ``offset`` in it."""
     placed = (
         F.struct(
             _seed("window", F.lit(offset), mask).alias("seed"),

@@ -37,14 +37,14 @@ def duplicate_classes(rows: list[tuple], threshold: float = 0.8) -> list[tuple]:
 
 def leaks(text: str | None, items: list[tuple], words: int = 13, allowed: int = 2) -> list[tuple]:
     """Slide every window of every item along the text."""
-    owners = {}
-    for item_id, item in sorted(items, key=lambda entry: -entry[0]):
+    owners = set()
+    for item_id, item in items:
         tokens = re.findall(r"[^\W_]+", (item or "").lower())
         if len(tokens) >= 7:
             for at in range(max(1, len(tokens) - words + 1)):
-                owners[tuple(tokens[at : at + words])] = item_id
+                owners.add((tuple(tokens[at : at + words]), item_id))
     tokens, found = re.findall(r"[^\W_]+", (text or "").lower()), defaultdict(list)
-    for window, item_id in owners.items():
+    for window, item_id in owners:
         for at in range(len(tokens) - len(window) + 1):
             changed = sum(map(str.__ne__, window, tokens[at : at + len(window)]))
             if changed <= (allowed if len(window) == words else 0):
