@@ -3,8 +3,10 @@
 Each one is combined inside every task before the shuffle, so a hot key costs one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +46,29 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     # Without keys, Spark would give a row even for no rows at all.
     found = rows.groupBy(*keys).agg(latest).where(F.isnotnull("_latest"))
     return found.select(*keys, "_latest.*").select(*rows.columns)
+
+
+def combine_in_tasks(
+    rows: DataFrame, keys: Sequence[str], functions: Mapping[str, str], order: Sequence[str] = ()
+) -> DataFrame:
+    """Combine the rows of equal key within each Arrow batch: the keys and the combined columns.
+
+    Unlike an aggregation on a stream, this needs neither a shuffle nor state. ``functions`` names
+    one per column: ``min``, ``max``, ``sum`` of longs, or the ``first`` or ``last`` by ``order``.
+    """
+    chosen = rows.select(*keys, *functions)
+    names = chosen.columns
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = [
+            (name, f, pc.ScalarAggregateOptions(skip_nulls=f not in ("first", "last")))
+            for name, f in functions.items()
+        ]
+        for table in map(pa.table, filter(len, batches)):
+            if order:
+                ascending = [(name, "ascending") for name in order]
+                table = table.sort_by(ascending, null_placement="at_start")
+            combined = table.group_by(list(keys), use_threads=False).aggregate(wanted)
+            yield from combined.rename_columns(names).to_batches()
+
+    return chosen.mapInArrow(combine, chosen.schema.toNullable())

@@ -21,24 +21,18 @@ def rise_alerts(
     ts: str,
     row_id: str,
     ties: Sequence[str] = (),
-    known_rise: str | None = None,
 ) -> DataFrame:
     """Alert when a key's value rises and then does not fall for ``hold``.
 
     A strict rise starts the timer unless it is running, and a strict fall up to and including the
     deadline cancels it. Readings of equal ``ts`` are ordered by any ``ties`` and then ``row_id``.
     Returns ``keys, alert_ts`` and those columns of the rise.
-
-    ``known_rise`` names a boolean column that marks a key's first reading as a rise, for input
-    that picks up from earlier readings.
     """
     # Going back in time, a running minimum tells every reading the next fall after it.
     backwards = OrderedRows.of(readings, keys, [ts, *ties, row_id], descending=True)
     falls = F.when(F.col(value) < F.col("_before"), F.struct(ts, *ties, row_id))
     compared = backwards.with_neighbours(F.col(value), _before=1).with_running(_fall=lowest(falls))
     rises = F.col(value) > F.col("_before")
-    if known_rise:
-        rises |= F.col(known_rise)
 
     # A fall resets the timer, so the rises that share their next fall form a chain of their own.
     fall = {f"_fall_{name}": F.col("_fall")[name] for name in (ts, *ties, row_id)}

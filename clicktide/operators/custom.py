@@ -11,11 +11,10 @@ order, in place of the rows.
 """
 
 import pickle
-from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import Any
 
@@ -27,14 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clicktide.operators.aggregates import latest_per_key
+from clicktide.functions.arrow_rows import named_rows, record_batches
 from clicktide.operators.ordered import SLICE, OrderedRows
 from clicktide.operators.routing import having_values
 from clicktide.operators.windows import BOUNDS, Windows
 from clicktide.session import task_count
-from clicktide.storage import materialize
 
-ROWS_PER_BATCH = 10_000
 MAX_OPEN_ACCUMULATORS = 100_000
 
 GroupRule = Callable[[tuple, Iterator[Any]], Iterable[tuple]]
@@ -135,6 +132,18 @@ def reduce_by_key(
 
     The rule must be associative and commutative, as every task applies it before the shuffle.
     """
+
+    def conclude(_: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
+        yield reduce(rule, (part[len(keys) :] for part in parts))
+
+    values = rows.drop(*keys).schema.toDDL()
+    return _map_groups(reduce_in_tasks(rows, keys, rule), keys, [], conclude, values)
+
+
+def reduce_in_tasks(
+    rows: DataFrame, keys: Sequence[str], rule: Callable[[tuple, tuple], tuple]
+) -> DataFrame:
+    """Each task's part of ``reduce_by_key``. Nothing is shuffled, so it works on streams too."""
     arranged, width = _groups_first(rows, keys), len(keys)
 
     def combine(task_rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -142,11 +151,7 @@ def reduce_by_key(
         folded = _fold_in_task(task_rows, width, value_of, lambda a, row: rule(a, value_of(row)))
         return ((*key, *value) for key, value in folded)
 
-    def conclude(_: tuple, parts: Iterator[tuple]) -> Iterator[tuple]:
-        yield reduce(rule, (part[width:] for part in parts))
-
-    values = arranged.drop(*keys).schema.toDDL()
-    return _map_groups(_map_rows(arranged, combine, arranged.schema), keys, [], conclude, values)
+    return _map_rows(arranged, combine, arranged.schema)
 
 
 def process_windows(
@@ -202,14 +207,15 @@ def both_inputs(left: DataFrame, right: DataFrame) -> DataFrame:
 class SharedState:
     """One rule per input. Each gets a row and its key's state, a dict that starts out empty.
 
-    A rule may change the state, and gives any number of tuples of the columns in ``schema``.
-    ``merge`` lets a hot key run in parallel: from the states that two successive stretches of rows
-    lead to on their own, it returns the state after both.
+    A rule may change the entries that ``state`` declares, and gives any number of tuples of the
+    columns in ``schema``. ``merge`` lets a hot key of a table run in parallel: from the states that
+    two successive stretches of rows lead to on their own, it returns the state after both.
     """
 
     on_left: Callable[[tuple, dict], Iterable[tuple]]
     on_right: Callable[[tuple, dict], Iterable[tuple]]
     schema: str
+    state: str
     merge: Callable[[dict, dict], dict] | None = None
 
     def apply(self, row: tuple, state: dict) -> Iterable[tuple]:
@@ -217,22 +223,12 @@ class SharedState:
 
 
 def run_with_state(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    rules: SharedState,
-    states: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Apply ``rules`` in order to rows from ``both_inputs``: the results, and the keys' states.
-
-    Results have the keys and the rules' columns. ``states`` continues from an earlier call.
-    """
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rules: SharedState
+) -> DataFrame:
+    """Apply ``rules`` in order to rows from ``both_inputs``: the keys and the rules' columns."""
     results = StructType.fromDDL(rules.schema).names
     nothing = (None,) * len(results)
     rows = rows.withColumn("_state", F.lit(None).cast("binary"))
-    if states is not None:
-        # Having no order, a key's state sorts before its rows.
-        rows = rows.unionByName(states, allowMissingColumns=True)
 
     def run(_: tuple, members: Iterator[tuple]) -> Iterator[tuple]:
         state: dict = {}
@@ -258,10 +254,9 @@ def run_with_state(
         leaving = run_slices(ordered.sliced.where(ordered.continues))
         exits = leaving.where(F.isnotnull("_state")).drop(*results)
         entries = _map_whole_groups(exits, keys, [SLICE], hand_on, f"{SLICE} int, _state binary")
+        # Having no order, the state in which a slice is entered sorts before its rows.
         sliced = ordered.sliced.unionByName(entries, allowMissingColumns=True)
-    done = materialize(run_slices(sliced))
-    last_states = latest_per_key(done.where(F.isnotnull("_state")).drop(*results), keys, [SLICE])
-    return done.where(F.isnull("_state")).select(*keys, *results), last_states.drop(SLICE)
+    return run_slices(sliced).where(F.isnull("_state")).select(*keys, *results)
 
 
 def _fold_in_task(
@@ -334,30 +329,14 @@ def _extended(rows: DataFrame, groups: Sequence[str], schema: str) -> StructType
 def _map_rows(rows: DataFrame, transform: RowStream, schema: str | StructType) -> DataFrame:
     """Run ``transform`` once per task, from named tuples to tuples."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema, names = to_arrow_schema(schema), rows.columns
+    arrow_schema = to_arrow_schema(schema)
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make_row = namedtuple("Row", names, rename=True)._make
-        values = chain.from_iterable(zip(*map(_values, batch.columns)) for batch in batches)
-        results = iter(transform(map(make_row, values)))
+        results = iter(transform(named_rows(batches)))
         try:
-            for chunk in batched(results, ROWS_PER_BATCH):
-                columns = zip(zip(*chunk, strict=True), arrow_schema.types, strict=True)
-                arrays = [pa.array(column, kind) for column, kind in columns]
-                yield pa.record_batch(arrays, schema=arrow_schema)
+            yield from record_batches(results, arrow_schema)
         finally:
             if hasattr(results, "close"):
                 results.close()
 
     return rows.mapInArrow(run_task, schema)
-
-
-def _values(column: pa.Array) -> list:
-    """A column as Python values, by way of numpy where that is exact, as it is much faster."""
-    kind = column.type
-    is_number = pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_boolean(kind)
-    is_text = pa.types.is_string(kind) or pa.types.is_binary(kind)
-    keeps_nulls = is_text or pa.types.is_timestamp(kind)
-    if keeps_nulls or (is_number and not column.null_count):
-        return column.to_numpy(zero_copy_only=False).tolist()
-    return column.to_pylist()

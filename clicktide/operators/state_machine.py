@@ -37,16 +37,14 @@ class StateMachine:
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Next states and outputs, by event number and state number.
 
-        State 0 is the start and event 0 any unknown one. The known events are followed by one more
-        per state, which jumps to that state.
+        State 0 is the start and event 0 any unknown one.
         """
         named = [self.start]
         for (state, _), (target, _) in self.transitions.items():
             named += [state, target]
         states = {state: number for number, state in enumerate(dict.fromkeys(named))}
         events = {event: number for number, event in enumerate(self.events, start=1)}
-        moves = np.zeros((1 + len(events) + len(states), len(states)), np.int32)
-        moves[1 + len(events) :] = np.arange(len(states))[:, None]
+        moves = np.zeros((1 + len(events), len(states)), np.int32)
         outputs = np.full(moves.shape, None, object)
         for (state, event), (target, output) in self.transitions.items():
             moves[events[event], states[state]] = states[target]
@@ -55,25 +53,13 @@ class StateMachine:
 
 
 def run_state_machine(
-    events: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    event: str,
-    machine: StateMachine,
-    resume_from: DataFrame | None = None,
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], event: str, machine: StateMachine
 ) -> DataFrame:
-    """Add the ``output`` that each row's ``event`` causes, and the ``state_no`` that it leads to.
-
-    ``resume_from`` holds the last row of each key from an earlier result. Those rows come back too,
-    without output.
-    """
+    """Add the ``output`` that each row's ``event`` causes, and the ``state_no`` it leads to."""
     moves, outputs = machine.tables()
     columns = events.columns
     known = F.array(*map(F.lit, machine.events)).cast("array<string>")
     event_number = F.coalesce(F.array_position(known, F.col(event)), F.lit(0))
-    if resume_from is not None:
-        events = events.unionByName(resume_from.drop("output"), allowMissingColumns=True)
-        event_number = F.coalesce(F.col("state_no") + 1 + len(machine.events), event_number)
     ordered = OrderedRows.of(events, keys, order)
     marks = {
         "_event": event_number,

@@ -15,12 +15,18 @@ from clicktide.operators.ordered import Fold, OrderedRows, highest, lowest, tota
 from clicktide.storage import materialize
 
 SUMMARY = ("min_amount", "max_amount", "total", "cnt")
+SUMMARY_FUNCTIONS = dict(zip(SUMMARY, ("min", "max", "sum", "sum")))
 
 
 def summary_folds() -> dict[str, Fold]:
     return {name: fold(F.col(name)) for name, fold in zip(SUMMARY, (lowest, highest, total, total))}
 
 
+def merged_summary(a: Sequence[int], b: Sequence[int]) -> tuple[int, ...]:
+    """The summary of two summaries, each given as its values."""
+    return min(a[0], b[0]), max(a[1], b[1]), a[2] + b[2], a[3] + b[3]
+
+
 def as_summaries(rows: DataFrame, amount: str) -> DataFrame:
     """Replace an integer column by the summary of that one value. Nulls are left out."""
     value = F.col(amount)

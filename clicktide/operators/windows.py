@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import (
+    MICROSECOND,
     MILLISECOND,
     NO_TIME,
     ceil_time,
@@ -42,6 +44,12 @@ class Windows:
     def overlap(self) -> bool:
         return self.slide < self.size
 
+    @property
+    def panes(self) -> "Windows":
+        """The longest tumbling windows of which every one of these is made up."""
+        length = gcd(micros(self.size), micros(self.slide)) * MICROSECOND
+        return Windows.tumbling(length, self.offset % length)
+
     def grouping(self, ts: Column | str) -> Column:
         """Spark's ``window`` struct for these windows, as streaming aggregations need it."""
         return F.window(ts, *map(interval_text, (self.size, self.slide, self.offset)))
@@ -118,22 +126,19 @@ def each_window(levels: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
+def check_ticks(size: timedelta, tick: timedelta) -> None:
+    if size % tick or tick <= MILLISECOND:
+        raise ValueError("a tick must exceed a millisecond and divide the window size")
+
+
 def tick_counts(
-    rows: DataFrame,
-    keys: Sequence[str],
-    size: timedelta,
-    tick: timedelta,
-    ts: str = "ts",
-    weight: str | None = None,
+    rows: DataFrame, keys: Sequence[str], size: timedelta, tick: timedelta, ts: str = "ts"
 ) -> DataFrame:
-    """Reduce rows to ``keys, ts, cnt``: the earliest time and count of each tick of a window.
-
-    With ``cnt`` as the ``weight``, this merges such counts.
-    """
+    """Reduce rows to ``keys, ts, cnt``: the earliest time and count of each tick of a window."""
     return (
         having_values(rows, ts)
         .groupBy(*keys, floor_time(ts, size), ceil_time(ts, tick))
-        .agg(F.min(ts).alias("ts"), F.sum(weight or F.lit(1)).alias("cnt"))
+        .agg(F.min(ts).alias("ts"), F.count("*").alias("cnt"))
         .select(*keys, "ts", "cnt")
     )
 
@@ -146,8 +151,7 @@ def early_counts(
     ``counts`` comes from ``tick_counts``. Ticks go on without new rows. One more report, marked
     ``is_final``, is dated a millisecond before the window's end and holds the full count.
     """
-    if size % tick or tick <= MILLISECOND:
-        raise ValueError("a tick must exceed a millisecond and divide the window size")
+    check_ticks(size, tick)
     step = micros(tick)
     ticks = counts.withColumns(
         {**Windows.tumbling(size).bounds("ts"), "_tick": F.unix_micros(ceil_time("ts", tick))}

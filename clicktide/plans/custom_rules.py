@@ -336,6 +336,7 @@ def payment_partners_live(
         on_left=partial(arrive, "payment", "receipt"),
         on_right=partial(arrive, "receipt", "payment"),
         schema="side string, row_id long, partners long, last_partner_id long",
+        state="payment struct<cnt long, last_id long>, receipt struct<cnt long, last_id long>",
         merge=merge,
     )
     feeds = {"event_id": order_events.where("kind = 'pay'"), "receipt_id": provider_receipts}

@@ -1,13 +1,14 @@
 """Watermarks, late rows and timers on two disordered feeds of ``key seconds`` lines."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import MILLISECOND, NO_TIME, SECOND
+from clicktide.functions.arrow_rows import named_rows, python_values
+from clicktide.functions.times import MILLISECOND, MINUTE, NO_TIME, SECOND, time_bucket
 from clicktide.operators.lateness import (
     LatenessPolicy,
     tally_timeliness,
@@ -25,6 +26,15 @@ from clicktide.storage import materialize, scratch_folder
 from clicktide.streaming.deadlines import sessions_on_wall_clock
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, append_to_files
+from clicktide.streaming.keyed import (
+    Batches,
+    KeyContext,
+    KeyedLogic,
+    in_event_time,
+    on_wall_clock,
+    paced_by_heartbeat,
+    process_keyed,
+)
 from clicktide.streaming.lateness import (
     OrderedFeed,
     closing_sessions_live,
@@ -32,6 +42,7 @@ from clicktide.streaming.lateness import (
     route_late_rows,
     union_with_watermark_live,
 )
+from clicktide.streaming.outputs import LATE
 from clicktide.streaming.replay import (
     backfilled,
     replayed,
@@ -39,8 +50,7 @@ from clicktide.streaming.replay import (
     replayed_on_wall_clock,
     run_until_settled,
 )
-from clicktide.streaming.steps import LATE
-from clicktide.streaming.timers import KeyContext, KeyedLogic, process_keyed
+from clicktide.streaming.state import Items
 
 ARRIVAL = ("arrival_ts", "line_id")
 FEEDS = ("east", "west")
@@ -50,6 +60,7 @@ SESSION_GAP = 5 * SECOND
 CANDIDATE_DISORDER_SECONDS = (0, 3, 5)
 FOLLOW_UP_DELAY = 9_999 * MILLISECOND
 WALL_CLOCK_DELAYS = (10 * SECOND, 20 * SECOND)
+LINES_PER_TIMER = 4096
 
 KEYED_EVENTS_SQL = f"""(
     SELECT *, {FIVE_SECOND_BOUNDS_SQL}, max(ts) OVER earlier AS high_water,
@@ -297,17 +308,16 @@ def wall_clock_sessions(
 def follow_ups_live(keyed_lines: DataFrame, time: EventTime, target: str) -> StreamJob:
     """Follow every line up after about ten seconds of event time."""
 
-    def schedule(line: tuple, context: KeyContext) -> None:
-        context.set_timer(line.ts + FOLLOW_UP_DELAY)
-
-    def follow_up(due: datetime, context: KeyContext) -> None:
-        context.emit(*context.key, due)
+    def schedule(lines: Batches, context: KeyContext) -> None:
+        for batch in lines:
+            for ts in python_values(batch["ts"].unique()):
+                context.set_timer(ts + FOLLOW_UP_DELAY)
 
-    logic = KeyedLogic(schedule, follow_up, "item_key string, fired_at timestamp")
+    logic = KeyedLogic(schedule, "fired_at timestamp", on_timer=lambda due, _: [(due,)])
     events = parse_keyed_lines(keyed_lines).accepted.select("item_key", "ts")
     # Only lines of equal time share a timer, so a hot key can be split by time.
-    second = F.unix_seconds("ts")
-    fired = process_keyed(events, ["item_key"], logic, time, split_by=second)
+    minute = time_bucket("ts", MINUTE)
+    fired = process_keyed(in_event_time(events, "ts", time), ["item_key"], logic, split_by=minute)
     return append_to_files(fired, target)
 
 
@@ -327,29 +337,28 @@ FOLLOW_UP_TIMERS_SQL = f"""
 def wall_clock_follow_ups_live(
     keyed_lines: DataFrame, target: str, delays: Sequence[timedelta] = WALL_CLOCK_DELAYS
 ) -> StreamJob:
-    """Follow every line up after each delay of real time. This job never stops by itself."""
+    """Follow every line up after each delay of real time."""
 
-    def schedule(line: tuple, context: KeyContext) -> None:
-        now = context.now()
-        # Timers keep whole milliseconds.
-        seen_at = now.replace(microsecond=now.microsecond // 1000 * 1000)
-        context.state.update(line=line.line, seen_at=seen_at)
+    def schedule(lines: Batches, context: KeyContext) -> None:
+        context.state.lines.append([(line.line_id, line.line) for line in named_rows(lines)])
         for delay in delays:
-            context.set_timer(seen_at + delay)
-
-    def follow_up(due: datetime, context: KeyContext) -> None:
-        line, seen_at = context.state["line"], context.state["seen_at"]
-        context.emit(*context.key, line, (due - seen_at) // SECOND, seen_at, due, context.now())
-        if due - seen_at == max(delays):
-            context.state.clear()
-
-    columns = (
-        "line_id long, line string, delay_s int, "
-        "seen_at timestamp, due_at timestamp, fired_at timestamp"
-    )
-    lines, logic = keyed_lines.select("line_id", "line"), KeyedLogic(schedule, follow_up, columns)
-    fired = process_keyed(lines, ["line_id"], logic, time=None)
-    return append_to_files(fired, target)
+            context.set_timer(context.now + delay)
+
+    def follow_up(due: datetime, context: KeyContext) -> Iterator[tuple]:
+        delay, now = due - context.key[0], datetime.now(UTC).replace(tzinfo=None)
+        for lines in context.state.lines:
+            yield from ((*line, delay // SECOND, due, now) for line in lines)
+        if delay == max(delays):
+            context.state.lines.replace()
+
+    columns = "line_id long, line string, delay_s int, due_at timestamp, fired_at timestamp"
+    state = {"lines": Items("array<struct<line_id long, line string>>")}
+    # Lines that are seen together share their timers, a bounded number at a time.
+    page = F.expr(f"line_id div {LINES_PER_TIMER}")
+    seen = on_wall_clock(keyed_lines.select("line_id", "line"), "seen_at")
+    fired = process_keyed(seen, ["seen_at"], KeyedLogic(schedule, columns, follow_up, state), page)
+    in_order = fired.select("line_id", "line", "delay_s", "seen_at", "due_at", "fired_at")
+    return paced_by_heartbeat(append_to_files(in_order, target))
 
 
 def wall_clock_follow_ups(

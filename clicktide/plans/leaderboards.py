@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.calendar import second_label
 from clicktide.operators.ranking import ranking_reports, running_top_n, top_n, top_n_per_window
+from clicktide.operators.routing import split_rows
 from clicktide.operators.windows import BOUNDS, Windows, pane_counts, window_counts
 from clicktide.plans.inputs import (
     HOURS_FROM_MINUTE_FIVE,
@@ -21,10 +22,9 @@ from clicktide.sources.topics import FolderTopic, Start, Topic
 from clicktide.storage import materialize, scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, append_to_files
-from clicktide.streaming.records import take_once
+from clicktide.streaming.outputs import MAIN, QUARANTINE, commit_outputs
 from clicktide.streaming.replay import Replay
-from clicktide.streaming.steps import MicroBatch
-from clicktide.streaming.windows import rank_sliding_windows
+from clicktide.streaming.windows import closed_window_counts, rank_closed_windows
 
 PLACES = 3
 
@@ -61,9 +61,9 @@ def rank_arriving_files(
 ) -> tuple[StreamJob, StreamJob]:
     """Two jobs on arriving log files: ranking each window as it closes, and quarantining."""
     actions, malformed = parse_behavior(file_reader(spark, batch_bytes).text(folder))
-    views = page_views(actions).select("product_id", "ts")
+    counts = closed_window_counts(page_views(actions), ["product_id"], windows, time)
     return (
-        rank_sliding_windows(views, "product_id", windows, places, time, f"{target}/ranking"),
+        rank_closed_windows(counts, "product_id", places, f"{target}/ranking"),
         append_to_files(malformed, f"{target}/quarantine", "text"),
     )
 
@@ -78,13 +78,17 @@ def topic_hot_products_live(
 ) -> StreamJob:
     """Rank each hour of a topic as it closes. Each record is counted or quarantined once."""
 
-    def new_views(fetched: DataFrame, batch: MicroBatch) -> DataFrame:
-        return page_views(take_once(fetched, batch, lambda rows: parse_behavior(rows, "msg_value")))
-
-    records = topic.subscribe(target, start)
-    return rank_sliding_windows(
-        records, "product_id", windows, places, time, target, prepare=new_views
-    )
+    def route(batch: DataFrame) -> dict[str, DataFrame]:
+        closed, rejected = split_rows(batch, F.isnull("record"))
+        ranking = top_n(closed, BOUNDS, "product_id", places)
+        return {MAIN: ranking, QUARANTINE: rejected.select("record.*")}
+
+    identity = ["partition_id", "msg_offset"]
+    actions, malformed = parse_behavior(topic.subscribe(target, start), "msg_value")
+    views = page_views(actions)
+    counts = closed_window_counts(views, ["product_id"], windows, time, identity=identity)
+    set_aside = malformed.dropDuplicates(identity).select(F.struct("*").alias("record"))
+    return commit_outputs(counts.unionByName(set_aside, allowMissingColumns=True), target, route)
 
 
 def hot_products(spark: SparkSession, tables: str) -> DataFrame:

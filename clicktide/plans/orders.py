@@ -20,13 +20,12 @@ from clicktide.sources.tables import read_table
 from clicktide.storage import materialize, scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob
+from clicktide.streaming.outputs import MAIN, TIMEOUTS
 from clicktide.streaming.replay import replayed_in_time
 from clicktide.streaming.sequences import await_follow_ups_live
-from clicktide.streaming.steps import MAIN
 
 ORDER = ("ts", "event_id")
 PAYMENT_LIMIT = 5 * SECOND
-TIMEOUTS = "timeouts"
 
 
 def _follow_ups_sql(kinds: str, in_time: str) -> str:

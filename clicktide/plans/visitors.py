@@ -20,8 +20,9 @@ from clicktide.sources.tables import read_table, stream_table
 from clicktide.storage import scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob
+from clicktide.streaming.outputs import commit_main
 from clicktide.streaming.replay import backfilled
-from clicktide.streaming.windows import count_distinct
+from clicktide.streaming.windows import closed_window_distinct
 
 
 def unique_visitors_approx(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,9 +72,10 @@ def unique_visitors_rollup_approx(spark: SparkSession, tables: str) -> DataFrame
 
 
 def unique_visitors_live(behavior_topic: DataFrame, time: EventTime, target: str) -> StreamJob:
-    """Emit each hour's exact number of visitors as it closes, and divert views of closed hours."""
+    """Emit each hour's exact number of visitors as it closes."""
     views = page_views(parse_behavior(behavior_topic, "msg_value").accepted)
-    return count_distinct(views, "user_id", WHOLE_HOURS, time, target, name="visitors")
+    hours = closed_window_distinct(views, "user_id", WHOLE_HOURS, time)
+    return commit_main(hours.withColumnRenamed("cnt", "visitors"), target)
 
 
 def unique_visitors_stream(spark: SparkSession, tables: str) -> DataFrame:

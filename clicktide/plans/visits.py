@@ -18,9 +18,14 @@ from clicktide.storage import scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, emit_updates
 from clicktide.streaming.joins import filter_by_live_control
+from clicktide.streaming.outputs import commit_main
 from clicktide.streaming.replay import Replay, backfilled, replayed, run_to_end
-from clicktide.streaming.sequences import early_counts_live
-from clicktide.streaming.windows import build_sessions, count_windows, wall_clock_counts
+from clicktide.streaming.windows import (
+    closed_sessions,
+    closed_window_counts,
+    passed_tick_counts,
+    wall_clock_counts,
+)
 
 WATCHED_USER = "Jorvex_kiosk"
 SESSION_GAP = 5 * SECOND
@@ -152,8 +157,9 @@ CONTROLLED_VISIT_FILTER_STREAM_SQL = CONTROLLED_VISIT_FILTER_SQL
 
 
 def user_window_counts_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:
-    """Emit each user's visits per five seconds as each window closes, and divert late visits."""
-    return count_windows(_by_known_users(page_visits), ["username"], FIVE_SECONDS, time, target)
+    """Emit each user's visits per five seconds as each window closes."""
+    counts = closed_window_counts(_by_known_users(page_visits), ["username"], FIVE_SECONDS, time)
+    return commit_main(counts, target)
 
 
 def user_window_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -192,7 +198,7 @@ def wall_clock_window_counts(spark: SparkSession, tables: str) -> DataFrame:
 def early_visit_counts_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:
     """Emit each user's visits so far in the minute, as the watermark passes every second."""
     visits = _by_known_users(page_visits)
-    return early_counts_live(visits, ["username"], MINUTE, SECOND, time, target)
+    return commit_main(passed_tick_counts(visits, ["username"], MINUTE, SECOND, time), target)
 
 
 def early_window_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -233,8 +239,9 @@ USER_SESSIONS_SQL = f"""
 
 
 def user_sessions_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:
-    """Emit each user's sessions as they close, and divert visits that come too late."""
-    return build_sessions(_by_known_users(page_visits), ["username"], SESSION_GAP, time, target)
+    """Emit each user's sessions as they close."""
+    closed = closed_sessions(_by_known_users(page_visits), ["username"], SESSION_GAP, time)
+    return commit_main(closed, target)
 
 
 def user_sessions_stream(spark: SparkSession, tables: str) -> DataFrame:

@@ -30,19 +30,15 @@ class BatchFolder:
     def batches(self) -> list[int]:
         return sorted(SharedPath(self.spark, f"{self.folder}/_commits").numbered("batch"))
 
-    def size(self, batch_id: int) -> int:
-        """The bytes of a committed batch."""
-        return self._marker(batch_id).read_json()["bytes"]
-
     def commit(
         self, rows: DataFrame, batch_id: int, before_commit: Callable[[str], None] | None = None
-    ) -> OwnFolder | None:
-        """Write one batch and return its folder, unless it is committed already.
+    ) -> None:
+        """Write one batch, unless it is committed already.
 
         ``before_commit`` gets the hidden folder, and can veto the batch by raising.
         """
         if self.has(batch_id):
-            return None
+            return
         root = SharedPath(self.spark, self.folder)
         staged = OwnFolder(root, "_staged")
         rows.write.save(staged.path, self.file_format, mode="append")
@@ -51,9 +47,8 @@ class BatchFolder:
         # What a crashed attempt left under the final name may be incomplete, and is passed over.
         if not (target := root / f"batch={batch_id}").exists():
             staged.publish_as(target)
-        marker = {"folder": staged.name, "bytes": staged.size(), "schema": rows.schema.jsonValue()}
+        marker = {"folder": staged.name, "schema": rows.schema.jsonValue()}
         self._marker(batch_id).write_json(marker)
-        return staged
 
     def read(self, batches: Iterable[int] | None = None, *, with_batch: bool = False) -> DataFrame:
         """The rows of all or some committed batches, if asked with their ``batch`` number."""

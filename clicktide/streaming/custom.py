@@ -1,11 +1,15 @@
 """The live forms of ``operators.custom``: a caller's own Python on windows and keys of streams."""
 
-from collections.abc import Callable, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from clicktide.functions.arrow_rows import named_rows
 from clicktide.operators.custom import (
     Aggregate,
     Condense,
@@ -13,17 +17,26 @@ from clicktide.operators.custom import (
     WindowRule,
     accumulate_windows,
     both_inputs,
-    finish_windows,
     process_windows,
-    reduce_by_key,
-    run_with_state,
+    reduce_in_tasks,
 )
-from clicktide.operators.windows import Windows
+from clicktide.operators.windows import BOUNDS, Windows
 from clicktide.sinks.batches import BatchFolder
+from clicktide.storage import materialize
 from clicktide.streaming.event_time import EventTime
+from clicktide.streaming.in_order import process_in_arrival_order
 from clicktide.streaming.jobs import StreamJob, read_latest
-from clicktide.streaming.steps import MAIN, KeyMemory, MicroBatch, in_steps, together
-from clicktide.streaming.timed_steps import Holding, Progress, in_event_time
+from clicktide.streaming.keyed import (
+    Batches,
+    KeyContext,
+    KeyedLogic,
+    in_event_time,
+    key_updates,
+    process_keyed,
+)
+from clicktide.streaming.outputs import MAIN, commit_decisions, commit_main, results_or_late
+from clicktide.streaming.state import Value
+from clicktide.streaming.windows import closed_window_rows
 
 
 def aggregate_windows_live(
@@ -35,16 +48,33 @@ def aggregate_windows_live(
     target: str,
     ts: str = "ts",
 ) -> StreamJob:
-    """``aggregate_windows`` on a stream. An open window is kept as accumulators, not as rows."""
-
-    def accumulate(arrived: DataFrame) -> DataFrame:
-        accumulators = accumulate_windows(arrived, keys, windows, aggregate, ts)
-        return accumulators.withColumn(ts, F.col("window_start"))
-
-    def step(accumulators: DataFrame, batch: MicroBatch, progress: Progress) -> None:
-        batch.emit(finish_windows(accumulators.where(progress.closes()), keys, aggregate))
-
-    return in_event_time(rows, ts, time, step, target, Holding(windows.size, accumulate))
+    """``aggregate_windows`` on a stream. An open window is kept as one accumulator, not as rows.
+
+    Rows that come after their window has closed are aggregated apart, into the ``LATE`` output.
+    """
+
+    def merge(batches: Batches, context: KeyContext) -> Iterator[tuple]:
+        parts = (pickle.loads(part.accumulator) for part in named_rows(batches))
+        *_, end = key = context.key
+        if end <= context.now:
+            yield None, (*key, *aggregate.finish(reduce(aggregate.merge, parts)))
+            return
+        if (stored := context.state.accumulator.get()) is None:
+            context.set_timer(end)
+        so_far = next(parts) if stored is None else pickle.loads(stored)
+        context.state.accumulator.set(pickle.dumps(reduce(aggregate.merge, parts, so_far)))
+
+    def close(_: datetime, context: KeyContext) -> Iterator[tuple]:
+        yield aggregate.finish(pickle.loads(context.state.accumulator.get())), None
+        context.state.accumulator.set(None)
+
+    timed = in_event_time(rows, ts, time)
+    partials = timed.transform(accumulate_windows, keys, windows, aggregate, ts)
+    result = StructType.fromDDL(aggregate.schema)
+    late = StructType([*partials.rows.drop("accumulator").schema, *result])
+    state = {"accumulator": Value("binary")}
+    logic = KeyedLogic(merge, results_or_late(result, late), close, state)
+    return commit_decisions(process_keyed(partials, [*keys, *BOUNDS], logic), target)
 
 
 def process_windows_live(
@@ -60,26 +90,19 @@ def process_windows_live(
 ) -> StreamJob:
     """``process_windows`` on a stream: the rule gets all rows of a window when it closes."""
 
-    def step(held: DataFrame, batch: MicroBatch, progress: Progress) -> None:
-        closed = held.where(progress.closes(windows.bounds(order[0])["window_end"]))
-        batch.emit(process_windows(closed, keys, windows, order, rule, schema, condense))
+    def apply(closed: DataFrame) -> DataFrame:
+        return process_windows(materialize(closed), keys, windows, order, rule, schema, condense)
 
-    return in_event_time(rows, order[0], time, step, target, Holding(windows.size))
+    return commit_main(closed_window_rows(rows, windows, time, order[0]), target, apply)
 
 
 def reduce_by_key_live(
     rows: DataFrame, keys: Sequence[str], rule: Callable[[tuple, tuple], tuple], target: str
 ) -> StreamJob:
     """``reduce_by_key`` on a stream. A batch emits its keys' new values; read gives the latest."""
-    memory = KeyMemory(rows.sparkSession, target, keys)
-    output = BatchFolder(rows.sparkSession, f"{target}/{MAIN}")
-
-    def step(arrived: DataFrame, batch: MicroBatch) -> None:
-        earlier = memory.recall(batch, arrived)
-        batch.emit(reduce_by_key(together(arrived, earlier), keys, rule))
-        memory.replace(batch, earlier, output.read([batch.number]))
-
-    return replace(in_steps(rows, step, target), read=lambda: read_latest(output, keys))
+    updates = key_updates(reduce_in_tasks(rows, keys, rule), keys, rule)
+    job = commit_main(updates, target, lambda batch: batch.select(*keys, "after.*"))
+    return replace(job, read=partial(read_latest, BatchFolder(job.spark, f"{target}/{MAIN}"), keys))
 
 
 def process_two_inputs_live(
@@ -90,13 +113,21 @@ def process_two_inputs_live(
     rules: SharedState,
     target: str,
 ) -> StreamJob:
-    """Emit what ``rules`` give for each row of two streams whose batches come in arrival order."""
-    memory = KeyMemory(left.sparkSession, target, keys)
-
-    def step(arrived: DataFrame, batch: MicroBatch) -> None:
-        earlier = memory.recall(batch, arrived)
-        results, states = run_with_state(arrived, keys, arrival, rules, earlier)
-        batch.emit(results)
-        memory.replace(batch, earlier, states)
-
-    return in_steps(both_inputs(left, right), step, target)
+    """Emit what ``rules`` give for each row of two streams whose batches come in arrival order.
+
+    A key's rows are streamed through one task. ``run_with_state`` spreads a hot key's backfill.
+    """
+    fields = StructType.fromDDL(rules.state).names
+
+    def apply(batches: Batches, context: KeyContext) -> Iterator[tuple]:
+        stored = zip(fields, context.state.shared.get(()))
+        state = {name: value for name, value in stored if value is not None}
+        for row in named_rows(batches):
+            yield from rules.apply(row, state)
+        if undeclared := state.keys() - fields:
+            raise KeyError(f"the rules' state does not declare {sorted(undeclared)}")
+        context.state.shared.set(tuple(map(state.get, fields)) if state else None)
+
+    logic = KeyedLogic(apply, rules.schema, state={"shared": Value(rules.state)})
+    results = process_in_arrival_order(both_inputs(left, right), keys, arrival, logic)
+    return commit_main(results, target)

@@ -1,38 +1,32 @@
 """Alerts, reports and sessions that a deadline sets off, in event time or on the wall clock.
 
+Reports and sessions combine a key's rows of one instant within each task, so on the wall clock a
+hot key arrives as one row per Arrow batch. An alert depends on every single reading, so a key's
+readings are streamed through one task.
+
 On the wall clock, rows are stamped ``seen_at`` as they are taken in, results carry the real time
 ``emitted_at``, and a deadline passes even if nothing at all arrives.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clicktide.functions.times import shifted
-from clicktide.operators.aggregates import latest_per_key
-from clicktide.operators.alerts import rise_alerts
-from clicktide.operators.ordered import highest, lowest, total
-from clicktide.operators.sessions import sessions
-from clicktide.operators.statistics import SUMMARY, throttled_summaries
-from clicktide.storage import materialize
+from clicktide.operators.aggregates import combine_in_tasks
+from clicktide.operators.statistics import SUMMARY, SUMMARY_FUNCTIONS, merged_summary
 from clicktide.streaming.event_time import EventTime
+from clicktide.streaming.in_order import Step, TimedRule, process_in_time
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.steps import KeyMemory, MicroBatch, together
-from clicktide.streaming.timed_steps import (
-    TIMERS,
-    Progress,
-    TimedStep,
-    in_event_time,
-    on_wall_clock,
-)
+from clicktide.streaming.keyed import Timed, in_event_time, on_wall_clock, paced_by_heartbeat
+from clicktide.streaming.outputs import MAIN, commit_decisions, commit_outputs, results_of
 
 SEEN_AT = "seen_at"
 INTAKE = "intake"
 
-Fire = Callable[[DataFrame, MicroBatch, Progress], DataFrame]
-
 
 def rise_alerts_live(
     readings: DataFrame,
@@ -45,9 +39,9 @@ def rise_alerts_live(
     ts: str,
     row_id: str,
 ) -> StreamJob:
-    """``rise_alerts`` on a stream."""
-    fire = _rises(KeyMemory(readings.sparkSession, target, keys), hold, value, [ts, row_id])
-    return in_event_time(readings.select(*keys, value, ts, row_id), ts, time, _emit(fire), target)
+    """``rise_alerts`` on a stream. Readings behind the watermark go to the ``LATE`` output."""
+    timed = in_event_time(readings.select(value, ts, row_id, *keys), ts, time)
+    return commit_decisions(_rises(timed, keys, hold, value, [ts, row_id]), target)
 
 
 def rise_alerts_on_wall_clock(
@@ -60,14 +54,16 @@ def rise_alerts_on_wall_clock(
     arrival: Sequence[str],
 ) -> StreamJob:
     """``rise_alerts`` in real time. The ``INTAKE`` output says when each reading was seen."""
-    order = [SEEN_AT, *arrival]
-    alert = _emit_now(_rises(KeyMemory(readings.sparkSession, target, keys), hold, value, order))
 
-    def step(seen: DataFrame, batch: MicroBatch, progress: Progress) -> None:
-        batch.emit(seen, INTAKE)
-        alert(seen, batch, progress)
+    def route(batch: DataFrame) -> dict[str, DataFrame]:
+        seen = batch.where(F.isnotnull(INTAKE)).select(f"{INTAKE}.*")
+        return {INTAKE: seen, MAIN: results_of(batch.drop(INTAKE))}
 
-    return on_wall_clock(readings.select(*keys, value, *arrival), SEEN_AT, step, target)
+    timed = on_wall_clock(readings.select(*keys, value, *arrival), SEEN_AT)
+    alerts = _stamped(_rises(timed, keys, hold, value, [SEEN_AT, *arrival]))
+    intake = timed.rows.select(F.struct("*").alias(INTAKE))
+    both = alerts.unionByName(intake, allowMissingColumns=True)
+    return paced_by_heartbeat(commit_outputs(both, target, route))
 
 
 def throttled_summaries_live(
@@ -78,104 +74,86 @@ def throttled_summaries_live(
     target: str,
     ts: str = "ts",
 ) -> StreamJob:
-    """``throttled_summaries`` on a stream."""
-    fire = _reports(KeyMemory(summaries.sparkSession, target, keys), period, ts)
-    return in_event_time(summaries.select(*keys, ts, *SUMMARY), ts, time, _emit(fire), target)
+    """``throttled_summaries`` on a stream. Those behind the watermark go to the ``LATE`` output."""
+    timed = in_event_time(summaries.select(*keys, ts, *SUMMARY), ts, time)
+    return commit_decisions(_reports(timed, keys, period, ts), target)
 
 
 def throttled_summaries_on_wall_clock(
     summaries: DataFrame, keys: Sequence[str], period: timedelta, target: str
 ) -> StreamJob:
     """``throttled_summaries`` in real time."""
-    fire = _reports(KeyMemory(summaries.sparkSession, target, keys), period, SEEN_AT)
-    return on_wall_clock(summaries.select(*keys, *SUMMARY), SEEN_AT, _emit_now(fire), target)
+    timed = on_wall_clock(summaries.select(*keys, *SUMMARY), SEEN_AT)
+    reports = _stamped(_reports(timed, keys, period, SEEN_AT))
+    return paced_by_heartbeat(commit_decisions(reports, target))
 
 
 def sessions_on_wall_clock(
     rows: DataFrame, keys: Sequence[str], arrival: Sequence[str], gap: timedelta, target: str
 ) -> StreamJob:
     """``sessions`` in real time, with the ``arrival`` of their ``first`` and ``last`` row."""
-    of_one_row = {
-        "session_start": F.col(SEEN_AT),
-        "cnt": F.lit(1).cast("long"),
-        "first": F.struct(*arrival),
-        "last": F.struct(*arrival),
-    }
-    folds = {name: f(F.col(name)) for name, f in zip(of_one_row, (lowest, total, lowest, highest))}
-
-    def close(seen: DataFrame, batch: MicroBatch, progress: Progress) -> DataFrame:
-        parts = batch.with_carried(TIMERS, seen.withColumns(of_one_row).drop(*arrival))
-        merged = materialize(sessions(parts, keys, gap, SEEN_AT, **folds))
-        last_seen = shifted("session_end", -gap).alias(SEEN_AT)
-        still_open = merged.where(progress.leaves_open("session_end")).select("*", last_seen)
-        batch.carry(TIMERS, still_open.withColumnRenamed("session_end", "deadline"))
-        return merged.where(progress.completes("session_end"))
-
-    return on_wall_clock(rows.select(*keys, *arrival), SEEN_AT, _emit_now(close), target)
-
-
-def _emit(fire: Fire) -> TimedStep:
-    return lambda due, batch, progress: batch.emit(fire(due, batch, progress))
-
-
-def _emit_now(fire: Fire) -> TimedStep:
-    return _emit(lambda *given: fire(*given).withColumn("emitted_at", F.current_timestamp()))
-
-
-def _recall_active(
-    memory: KeyMemory, due: DataFrame, batch: MicroBatch, progress: Progress
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """What is known of the keys with due rows or a due timer, and the other keys' ``timers``."""
-    if (timers := batch.carried(TIMERS)) is None:
-        return None, None
-    active = together(due, timers.where(~progress.leaves_open("deadline")))
-    earlier = memory.recall(batch, active)
-    key = F.struct(*memory.keys)
-    recalled = earlier.select(key.alias("_recalled"))
-    return earlier, timers.join(recalled, key == F.col("_recalled"), "left_anti")
-
-
-def _rises(memory: KeyMemory, hold: timedelta, value: str, order: Sequence[str]) -> Fire:
-    """A key is remembered by its last value, dated as the rise whose timer is running, if any."""
-    keys, (ts, *ties, row_id) = memory.keys, order
-    columns = {"value": value, "ts": ts, "ties": ties, "row_id": row_id, "known_rise": "_armed"}
-
-    def fire(due: DataFrame, batch: MicroBatch, progress: Progress) -> DataFrame:
-        earlier, other_timers = _recall_active(memory, due, batch, progress)
-        rows = together(due.withColumn("_armed", F.lit(False)), earlier)
-        alerts = materialize(rise_alerts(rows, keys, hold, **columns))
-        running = alerts.where(progress.leaves_open("alert_ts"))
-        timers = running.select(*keys, F.col("alert_ts").alias("deadline"))
-        batch.carry(TIMERS, together(timers, other_timers))
-        rise = F.struct(shifted("alert_ts", -hold).alias(ts), *order[1:]).alias("_rise")
-        last = (
-            together(rows, running.select(*keys, rise))
-            .groupBy(*keys)
-            .agg(F.max(F.struct(*order, value)).alias("_last"), F.max("_rise").alias("_rise"))
-            .where(F.isnotnull("_last"))
-        )
-        dated = (F.coalesce(F.col("_rise")[c], F.col("_last")[c]).alias(c) for c in order)
-        armed = F.col("_rise").isNotNull().alias("_armed")
-        known = last.select(*keys, F.col("_last")[value].alias(value), *dated, armed)
-        memory.replace(batch, earlier, known)
-        return alerts.where(progress.completes("alert_ts"))
-
-    return fire
-
-
-def _reports(memory: KeyMemory, period: timedelta, ts: str) -> Fire:
-    """A key is remembered by its all-time summary, dated as the row that started its last timer."""
-    keys = memory.keys
-
-    def fire(due: DataFrame, batch: MicroBatch, progress: Progress) -> DataFrame:
-        earlier, other_timers = _recall_active(memory, due, batch, progress)
-        reports = materialize(throttled_summaries(together(due, earlier), keys, period, ts))
-        running = reports.where(progress.leaves_open("fired_at"))
-        timers = running.select(*keys, F.col("fired_at").alias("deadline"))
-        batch.carry(TIMERS, together(timers, other_timers))
-        last = latest_per_key(reports, keys, ["fired_at"])
-        known = last.select(*keys, shifted("fired_at", -period).alias(ts), *SUMMARY)
-        memory.replace(batch, earlier, known)
-        return reports.where(progress.completes("fired_at"))
-
-    return fire
+    width = len(arrival)
+
+    def extend(session: tuple | None, part: tuple) -> Step:
+        first, last = part[-2 * width : -width], part[-width:]
+        start, _, count, first, latest = session or (part.seen_at, None, 0, first, last)
+        return (start, part.seen_at + gap, count + part.cnt, first, max(latest, last)), []
+
+    edges = {f"{edge}_{name}": (name, edge) for edge in ("first", "last") for name in arrival}
+    copies = (F.col(name).alias(copy) for copy, (name, _) in edges.items())
+    functions = {"cnt": "sum"} | {copy: edge for copy, (_, edge) in edges.items()}
+    timed = on_wall_clock(rows.select(*keys, F.lit(1).cast("long").alias("cnt"), *copies), SEEN_AT)
+    parts = timed.transform(combine_in_tasks, [*keys, SEEN_AT], functions, list(edges)[:width])
+
+    row = rows.select(*arrival).schema
+    span = StructType.fromDDL("session_start timestamp, session_end timestamp, cnt long")
+    session = span.add("first", row).add("last", row)
+    rule = TimedRule(session, session, extend, itemgetter(1), lambda closed: (None, [closed]))
+    sessions = _stamped(process_in_time(parts, keys, [SEEN_AT, *list(edges)[:width]], rule))
+    return paced_by_heartbeat(commit_decisions(sessions, target))
+
+
+def _stamped(decisions: DataFrame) -> DataFrame:
+    stamped = F.col("result").withField("emitted_at", F.current_timestamp())
+    return decisions.withColumn("result", stamped)
+
+
+def _rises(
+    readings: Timed, keys: Sequence[str], hold: timedelta, value: str, order: Sequence[str]
+) -> DataFrame:
+    """A key's state is its last value, and the alert that is pending, if any."""
+
+    def compare(state: tuple | None, reading: tuple) -> Step:
+        level, ts, *identity = reading[: 1 + len(order)]
+        previous, pending = state or (level, None)
+        if level is not None and previous is not None and level != previous:
+            pending = (pending or (ts + hold, *identity)) if level > previous else None
+        return (level, pending), []
+
+    def fire(state: tuple) -> Step:
+        level, pending = state
+        return (level, None), [pending]
+
+    alert = readings.rows.select(F.col(order[0]).alias("alert_ts"), *order[1:]).schema
+    state = StructType([readings.rows.schema[value]]).add("pending", alert)
+    rule = TimedRule(state, alert, compare, lambda state: state[1] and state[1][0], fire)
+    arranged = readings.transform(DataFrame.select, value, *order, *keys)
+    return process_in_time(arranged, keys, order, rule)
+
+
+def _reports(summaries: Timed, keys: Sequence[str], period: timedelta, ts: str) -> DataFrame:
+    """A key's state is its next report: when that is due, if at all, and its all-time summary."""
+
+    def add(report: tuple | None, row: tuple) -> Step:
+        at, *summary = row[len(keys) :]
+        if report is None:
+            return (at + period, *summary), []
+        return (report[0] or at + period, *merged_summary(report[1:], summary)), []
+
+    def fire(report: tuple) -> Step:
+        return (None, *report[1:]), [report]
+
+    report = summaries.rows.select(F.col(ts).alias("fired_at"), *SUMMARY).schema
+    instants = summaries.transform(combine_in_tasks, [*keys, ts], SUMMARY_FUNCTIONS)
+    rule = TimedRule(report, report, add, itemgetter(0), fire)
+    return process_in_time(instants, keys, [ts], rule)

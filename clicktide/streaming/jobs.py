@@ -18,7 +18,7 @@ from clicktide.functions.times import interval_text
 from clicktide.operators.aggregates import latest_per_key
 from clicktide.session import temporary_settings
 from clicktide.sinks.batches import BatchFolder
-from clicktide.storage import SharedPath
+from clicktide.storage import SharedPath, scratch_scope
 
 # Used where the session makes no choice of its own: state on disk, and sessions pre-merged so that
 # a hot key reaches its task as sessions instead of rows.
@@ -50,6 +50,10 @@ class StreamJob:
     settings: Mapping[str, str] = field(default_factory=dict)
     table: str | None = None
 
+    def with_settings(self, settings: Mapping[str, str]) -> "StreamJob":
+        """The same job with further session settings, which hold for its query alone."""
+        return replace(self, settings={**self.settings, **settings})
+
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Run a micro-batch ``every`` so often, or else handle what has arrived and stop."""
         if every is None:
@@ -138,8 +142,8 @@ def commit_batches(
 
     def commit(rows: DataFrame, batch_id: int) -> None:
         if output.has(batch_id):
-            drain(rows)
-        else:
+            return drain(rows)
+        with scratch_scope():
             output.commit(finish(rows), batch_id, before_commit)
 
     writer = stream.writeStream.foreachBatch(commit)

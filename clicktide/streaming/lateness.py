@@ -29,7 +29,8 @@ from clicktide.operators.windows import BOUNDS, Windows
 from clicktide.storage import materialize
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.steps import LATE, QUARANTINE, MicroBatch, in_steps
+from clicktide.streaming.outputs import LATE, QUARANTINE
+from clicktide.streaming.steps import MicroBatch, in_steps
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clicktide.operators.routing import Split
 from clicktide.storage import materialize
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.steps import QUARANTINE, MicroBatch, in_steps
+from clicktide.streaming.outputs import QUARANTINE
+from clicktide.streaming.steps import MicroBatch, in_steps
 
 Parse = Callable[[DataFrame], Split]
 

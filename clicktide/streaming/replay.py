@@ -49,7 +49,7 @@ def run_to_end(*jobs: StreamJob, time: EventTime | None = None) -> None:
 def run_until_settled(job: StreamJob, every: timedelta = SECOND) -> None:
     """Run a job on the wall clock until its input is read and its state has drained."""
     counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
-    query = _fitted(replace(job, settings={**job.settings, **counting})).start(every)
+    query = _fitted(job.with_settings(counting)).start(every)
     try:
         while not query.awaitTermination(1):
             progress = query.lastProgress

@@ -1,22 +1,34 @@
-"""Live results after every row, for feeds whose micro-batches come in arrival order."""
+"""Live results after every row, for feeds whose micro-batches come in arrival order.
 
-from collections.abc import Callable, Sequence
+Only pre-aggregated rows go to Spark's state store, which answers with what each of the batch's keys
+had before. The rows themselves pass it by, and the batch operator, which slices hot keys, goes on
+from those answers.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.operators.aggregates import combine_in_tasks
 from clicktide.operators.changelog import count_changelog
-from clicktide.operators.ordered import Fold, OrderedRows, total
-from clicktide.operators.statistics import summary_folds, with_average
+from clicktide.operators.ordered import OrderedRows, highest, lowest, total
+from clicktide.operators.statistics import SUMMARY_FUNCTIONS, merged_summary, with_average
+from clicktide.storage import materialize
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.steps import KeyMemory, MicroBatch, in_steps, together
+from clicktide.streaming.keyed import key_updates
+from clicktide.streaming.outputs import commit_main
+
+_FOLDS = {"min": lowest, "max": highest, "sum": total}
 
 
 def running_summaries_live(
     summaries: DataFrame, keys: Sequence[str], arrival: Sequence[str], target: str
 ) -> StreamJob:
     """Emit every row with the summary and average of its key so far."""
-    return _running(summaries, keys, arrival, summary_folds(), with_average, target)
+    return _running(
+        summaries, keys, arrival, SUMMARY_FUNCTIONS, merged_summary, with_average, target
+    )
 
 
 def count_changelog_live(
@@ -24,26 +36,28 @@ def count_changelog_live(
 ) -> StreamJob:
     """Emit, for every row, the changes that it makes to its key's count."""
     ones = rows.withColumn("cnt", F.lit(1).cast("long"))
-    return _running(ones, keys, arrival, {"cnt": total(F.col("cnt"))}, count_changelog, target)
+    return _running(
+        ones, keys, arrival, {"cnt": "sum"}, lambda a, b: (a[0] + b[0],), count_changelog, target
+    )
 
 
 def _running(
     stream: DataFrame,
     keys: Sequence[str],
     arrival: Sequence[str],
-    folds: dict[str, Fold],
+    functions: Mapping[str, str],
+    merge: Callable[[tuple, tuple], tuple],
     finish: Callable[[DataFrame], DataFrame],
     target: str,
 ) -> StreamJob:
-    """Each key's totals are remembered as one row, which has no arrival and so sorts first."""
-    memory = KeyMemory(stream.sparkSession, target, keys)
-
-    def step(new_rows: DataFrame, batch: MicroBatch) -> None:
-        earlier = memory.recall(batch, new_rows)
-        rows = together(new_rows.withColumn("_new", F.lit(True)), earlier)
-        running = OrderedRows.of(rows, keys, arrival).with_running(**folds).rows
-        batch.emit(finish(running.where("_new").drop("_new")))
-        totals = (fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
-        memory.replace(batch, earlier, rows.groupBy(*keys).agg(*totals))
-
-    return in_steps(stream, step, target)
+    """A key's earlier totals join its rows as one more, which has no arrival and so sorts first."""
+    folds = {name: _FOLDS[function](F.col(name)) for name, function in functions.items()}
+
+    def go_on(rows: DataFrame) -> DataFrame:
+        running = OrderedRows.of(materialize(rows), keys, arrival).with_running(**folds).rows
+        return finish(running.where("_new").drop("_new"))
+
+    updates = key_updates(combine_in_tasks(stream, keys, functions), keys, merge)
+    earlier = updates.where(F.isnotnull("before")).select(*keys, "before.*")
+    both = stream.withColumn("_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    return commit_main(both, target, go_on)

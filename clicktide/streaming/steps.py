@@ -1,24 +1,18 @@
 """Streams that run a batch operator on every micro-batch and carry a few rows to the next.
 
-Spark's per-key state operators give all of a key's rows to one task and drop late rows silently.
-Jobs that depend on the order of a key's rows therefore use ``foreachBatch``: the batch operators
-spread a hot key over the cluster, and what later batches must know is kept in Parquet tables.
+This serves jobs whose watermark moves with every single row, which Spark's does not. What they
+carry is small: a high water, or the tallies of windows that are still open.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from clicktide.operators.aggregates import latest_per_key
 from clicktide.sinks.batches import BatchFolder
-from clicktide.sinks.keyed_table import KeyedTable
-from clicktide.storage import OwnFolder, SharedPath, materialize, scratch_scope
+from clicktide.storage import OwnFolder, SharedPath, scratch_scope
 from clicktide.streaming.jobs import StreamJob, drain
-
-MAIN, LATE, QUARANTINE = "main", "late", "quarantine"
+from clicktide.streaming.outputs import MAIN
 
 _CONTENTS_FILE = "contents.json"
 
@@ -37,10 +31,6 @@ class MicroBatch:
         self._handed_on: dict[str, dict] = {}
         self._made: list[OwnFolder] = []
 
-    @property
-    def is_first(self) -> bool:
-        return self.number == 0
-
     def output(self, name: str) -> BatchFolder:
         return BatchFolder(self._target.spark, (self._target / name).path)
 
@@ -57,68 +47,29 @@ class MicroBatch:
         self._made.append(folder)
         rows.write.parquet(folder.path, "append")
         self._handed_on[name] = {"folder": folder.name, "schema": rows.schema.jsonValue()}
-        return self._read([self._handed_on[name]])
+        return self._read(self._handed_on[name])
 
-    def carry_on(self, name: str) -> None:
-        """Hand on a table that was carried here, without writing it again."""
-        self._handed_on[name] = self._received[name]
-
-    def carried(self, *names: str) -> DataFrame | None:
-        """The rows that the previous batch carried under these names, if any."""
-        tables = [self._received[name] for name in names if name in self._received]
-        return self._read(tables) if tables else None
+    def carried(self, name: str) -> DataFrame | None:
+        """The rows that the previous batch carried under this name, if any."""
+        return self._read(self._received[name]) if name in self._received else None
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` and those carried under ``name``, with null in columns that either lacks."""
-        return together(rows, self.carried(name))
+        more = self.carried(name)
+        return rows if more is None else rows.unionByName(more, allowMissingColumns=True)
 
     def commit(self, own: list[OwnFolder]) -> None:
-        """Publish what is handed on, and remove those of this process's folders that are not."""
+        """Publish what is handed on, and remove what this process carried to this batch."""
         contents = OwnFolder(self._target / "_carried", "staged")
         (contents / _CONTENTS_FILE).write_json({"tables": self._handed_on, "notes": self.notes})
         contents.publish_as(_contents_of(self._target, self.number).parent)
-        needed = {table["folder"] for table in self._handed_on.values()}
-        folders, own[:] = [*own, *self._made], [contents]
-        for folder in folders:
-            if folder.name in needed:
-                own.append(folder)
-            else:
-                folder.remove()
-
-    def _read(self, tables: Sequence[dict]) -> DataFrame:
-        paths = (f"{self._target.path}/_tables/{table['folder']}" for table in tables)
-        schema = StructType.fromJson(tables[0]["schema"])
-        return self._target.spark.read.schema(schema).parquet(*paths)
-
-
-class KeyMemory:
-    """A few rows per key, kept for as long as the job lives. Idle keys are not written again."""
-
-    def __init__(self, spark: SparkSession, target: str, keys: Sequence[str]):
-        self.keys = keys
-        latest = partial(latest_per_key, keys=keys, order=["_batch"])
-        self._table = KeyedTable(spark, f"{target}/_memory", keys, latest, "size(_rows) > 0")
-
-    def recall(self, batch: MicroBatch, wanted: DataFrame) -> DataFrame | None:
-        """What earlier batches last remembered of the keys in ``wanted``."""
-        if not (versions := batch.notes.get("memory_versions", 0)):
-            return None
-        known = self._table.read(before=versions, matching=wanted)
-        return materialize(known.select(*self.keys, F.inline("_rows")))
-
-    def replace(self, batch: MicroBatch, recalled: DataFrame | None, rows: DataFrame) -> None:
-        """Remember ``rows``, and forget the other recalled keys, at most once per batch."""
-        content = F.struct(*rows.drop(*self.keys).columns).alias("_row")
-        touched = together(rows.select(*self.keys, content), recalled)
-        entries = touched.groupBy(*self.keys, F.lit(batch.number).cast("long").alias("_batch"))
-        version = batch.notes.get("memory_versions", 0)
-        self._table.append(entries.agg(F.collect_list("_row").alias("_rows")), version)
-        batch.notes["memory_versions"] = version + 1
-
-
-def together(rows: DataFrame, more: DataFrame | None) -> DataFrame:
-    """``rows`` and any ``more``, with null in columns that either lacks."""
-    return rows if more is None else rows.unionByName(more, allowMissingColumns=True)
+        replaced, own[:] = list(own), [contents, *self._made]
+        for folder in replaced:
+            folder.remove()
+
+    def _read(self, table: dict) -> DataFrame:
+        reader = self._target.spark.read.schema(StructType.fromJson(table["schema"]))
+        return reader.parquet(f"{self._target.path}/_tables/{table['folder']}")
 
 
 def in_steps(
@@ -137,12 +88,8 @@ def in_steps(
         if _contents_of(root, number).exists():
             return drain(rows)
         batch = MicroBatch(root, number)
-        rows.persist()
-        try:
-            with scratch_scope():
-                step(rows, batch)
-        finally:
-            rows.unpersist()
+        with scratch_scope():
+            step(rows, batch)
         batch.commit(own)
 
     def read(output: str = MAIN) -> DataFrame:

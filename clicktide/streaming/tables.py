@@ -1,31 +1,54 @@
-"""Keeping stored tables current from streams. A batch writes only the rows that it changes."""
+"""Keeping stored tables current from streams. A batch writes only the rows that it changes.
+
+Each job appends to a ``ChangeTable`` in ``folder``, by default ``<target>/table``. To go on from
+a compacted table, start the job on the same target with that table's folder.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.aggregates import latest_per_key
+from clicktide.operators.aggregates import combine_in_tasks, latest_per_key
 from clicktide.operators.changelog import CHANGE_ORDER, row_versions
 from clicktide.operators.ordered import OrderedRows
+from clicktide.operators.routing import Split
 from clicktide.sinks.batches import BatchFolder
+from clicktide.sinks.change_table import ChangeTable
 from clicktide.sinks.database import DatabaseTable
-from clicktide.sinks.keyed_table import KeyedTable
 from clicktide.sources.change_feed import decode_changes
 from clicktide.storage import materialize, scratch_scope
 from clicktide.streaming.jobs import StreamJob, drain
-from clicktide.streaming.steps import QUARANTINE
+from clicktide.streaming.keyed import key_updates
+from clicktide.streaming.outputs import QUARANTINE
+
+
+@dataclass(frozen=True, kw_only=True)
+class TableJob(StreamJob):
+    """A stream job with the table that it keeps current."""
+
+    stored: ChangeTable
 
 
 def keep_latest(
-    stream: DataFrame, keys: Sequence[str], order: Sequence[str], target: str
-) -> StreamJob:
-    """Keep each key's last row by ``order`` in a ``KeyedTable`` at ``target``."""
-    table = KeyedTable.of_latest(stream.sparkSession, target, keys, order)
-    writer = stream.writeStream.foreachBatch(
-        lambda rows, batch_id: drain(rows) if table.has(batch_id) else table.append(rows, batch_id)
-    )
-    return StreamJob(stream.sparkSession, writer, target, table.read)
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    target: str,
+    folder: str | None = None,
+) -> TableJob:
+    """Keep each key's last row by ``order``."""
+    spark = stream.sparkSession
+    table = ChangeTable.of_latest(spark, folder or f"{target}/table", keys, order)
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        if table.changes.has(batch_id):
+            drain(rows)
+        else:
+            table.append(rows, batch_id)
+
+    return TableJob(spark, stream.writeStream.foreachBatch(apply), target, table.read, stored=table)
 
 
 def keep_latest_in_database(
@@ -36,81 +59,86 @@ def keep_latest_in_database(
     return StreamJob(stream.sparkSession, writer, target)
 
 
-def mirror_table(messages: DataFrame, fields: str, target: str) -> StreamJob:
+def mirror_table(
+    messages: DataFrame, fields: str, target: str, folder: str | None = None
+) -> TableJob:
     """Keep a copy of a captured table, whose columns besides ``id`` are ``fields``.
 
     Invalid messages go to ``<target>/quarantine``. The log position decides which change wins, so
-    neither arrival order nor replays matter.
+    neither arrival order nor replays matter. The stored table keeps a marker of each deleted row.
     """
-    mirror = _mirror(messages, target)
+    folder = folder or f"{target}/table"
+    mirror = ChangeTable.of_latest(messages.sparkSession, folder, ["row_id"], CHANGE_ORDER)
 
     def read() -> DataFrame:
         return mirror.read().where("live").drop("live", "message_id")
 
-    return _on_changes(messages, fields, mirror.append, read, target)
+    return _keep(messages, lambda batch, _: _versions(batch, fields), mirror, read, target)
 
 
 def count_mirrored_rows(
-    messages: DataFrame, fields: str, keys: Sequence[str], target: str
-) -> StreamJob:
+    messages: DataFrame, fields: str, keys: Sequence[str], target: str, folder: str | None = None
+) -> TableJob:
     """Keep the number of a captured table's live rows per key. Keys without rows are removed.
 
-    Each batch appends the difference that it makes to the rows it touches. Both tables go by the
-    batch's number, so a crash between them neither loses nor repeats a change.
+    Spark's state knows under which key each row counts now, so a batch appends the difference that
+    it makes without reading any table.
     """
 
     def net(changes: DataFrame) -> DataFrame:
         return changes.groupBy(*keys).agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") != 0)
 
-    def weighted(rows: DataFrame, weight: int) -> DataFrame:
-        return rows.where("live").select(*keys, F.lit(weight).alias("cnt"))
-
-    mirror = _mirror(messages, target)
-    counts = KeyedTable(messages.sparkSession, f"{target}/counts", keys, net)
-
-    def apply(versions: DataFrame, batch_id: int) -> None:
-        mirror.append(versions, batch_id)
-        changed = mirror.changes(batch_id)
-        then = changed.limit(0)
-        if batch_id:
-            then = materialize(mirror.read(before=batch_id, matching=changed))
-        now = mirror.combine(then.unionByName(changed))
-        counts.append(weighted(now, 1).union(weighted(then, -1)), batch_id)
-
-    return _on_changes(messages, fields, apply, counts.read, target)
-
-
-def keep_history(messages: DataFrame, fields: str, target: str) -> StreamJob:
+    def differences(batch: DataFrame, _: int) -> Split:
+        stored = materialize(batch)
+        counted = stored.selectExpr("stack(2, after, 1, before, -1) AS (version, cnt)")
+        changes = counted.where("version.live").select("version.*", "cnt")
+        return Split(changes, stored.where(F.isnotnull("invalid")).select("invalid.*"))
+
+    changes, invalid = decode_changes(messages, fields)
+    newest = dict.fromkeys([*CHANGE_ORDER, "live", *keys], "last")
+    versions = combine_in_tasks(row_versions(changes), ["row_id"], newest, CHANGE_ORDER)
+    updates = key_updates(versions, ["row_id"], lambda a, b: b if b[:2] > a[:2] else a)
+    set_aside = invalid.select(F.struct("*").alias("invalid"))
+    both = updates.unionByName(set_aside, allowMissingColumns=True)
+    counts = ChangeTable(messages.sparkSession, folder or f"{target}/table", net)
+    return _keep(both, differences, counts, counts.read, target)
+
+
+def keep_history(
+    messages: DataFrame, fields: str, target: str, folder: str | None = None
+) -> TableJob:
     """Keep every version of a captured table's rows, valid from ``from_pos`` until ``to_pos``.
 
     A current version has no ``to_pos``. A change that arrives after newer ones is fitted in between
-    its neighbours, so neither arrival order nor replays matter.
+    its neighbours, so neither arrival order nor replays matter. Like any merge, a batch joins its
+    rows to the stored table to find those.
     """
     spark, identity = messages.sparkSession, ["row_id", "from_pos"]
-    history = KeyedTable.of_latest(spark, f"{target}/history", identity, ["written_in"])
+    history = ChangeTable.of_latest(spark, folder or f"{target}/table", identity, ["written_in"])
 
-    def apply(versions: DataFrame, batch_id: int) -> None:
+    def linked(batch: DataFrame, batch_id: int) -> Split:
+        versions, invalid = _versions(batch, fields)
         rows = versions.withColumnRenamed("log_pos", "from_pos").withColumns(
             {"to_pos": F.lit(None).cast("long"), "written_in": F.lit(batch_id).cast("long")}
         )
         if batch_id:
             earliest = rows.groupBy("row_id").agg(F.min("from_pos").alias("_earliest"))
-            stored = history.read(before=batch_id, matching=earliest).join(earliest, "row_id")
+            stored = history.combine(history.changes.read().join(earliest, "row_id"))
             affected = stored.where("to_pos IS NULL OR to_pos > _earliest").drop("_earliest")
             rows = rows.unionByName(affected)
         once = materialize(latest_per_key(rows, identity, ["message_id", "written_in"]))
-        linked = OrderedRows.of(once, ["row_id"], ["from_pos"])
-        changed = linked.with_neighbours(F.col("from_pos"), _next=1).rows.where(
+        ordered = OrderedRows.of(once, ["row_id"], ["from_pos"])
+        changed = ordered.with_neighbours(F.col("from_pos"), _next=1).rows.where(
             (F.col("written_in") == batch_id) | ~F.col("to_pos").eqNullSafe(F.col("_next"))
         )
         updates = {"to_pos": F.col("_next"), "written_in": F.lit(batch_id).cast("long")}
-        history.append(changed.withColumns(updates).drop("_next"), batch_id)
+        return Split(changed.withColumns(updates).drop("_next"), invalid)
 
     def read() -> DataFrame:
         rows = history.read().where("live").drop("live", "message_id", "written_in")
         return rows.select(*identity, "to_pos", *rows.drop(*identity, "to_pos").columns)
 
-    return _on_changes(messages, fields, apply, read, target)
+    return _keep(messages, linked, history, read, target)
 
 
 def as_of(history: DataFrame, position: int) -> DataFrame:
@@ -119,25 +147,25 @@ def as_of(history: DataFrame, position: int) -> DataFrame:
     return history.where((F.col("from_pos") <= position) & still_valid).drop("to_pos")
 
 
-def _mirror(messages: DataFrame, target: str) -> KeyedTable:
-    """The stored copy of a captured table, markers of deleted rows included."""
-    return KeyedTable.of_latest(messages.sparkSession, f"{target}/rows", ["row_id"], CHANGE_ORDER)
+def _versions(messages: DataFrame, fields: str) -> Split:
+    changes, invalid = decode_changes(messages, fields, materialized=True)
+    return Split(row_versions(changes), invalid)
 
 
-def _on_changes(
-    messages: DataFrame,
-    fields: str,
-    apply: Callable[[DataFrame, int], None],
+def _keep(
+    stream: DataFrame,
+    changes_of: Callable[[DataFrame, int], Split],
+    table: ChangeTable,
     read: Callable[[], DataFrame],
     target: str,
-) -> StreamJob:
-    """Quarantine each batch's invalid messages, and ``apply`` the ``row_versions`` of the rest."""
-    quarantine = BatchFolder(messages.sparkSession, f"{target}/{QUARANTINE}")
+) -> TableJob:
+    """Append each batch's changes to ``table``, and quarantine its invalid messages."""
+    spark = stream.sparkSession
 
-    def decode(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            changes, invalid = decode_changes(batch, fields, materialized=True)
-            quarantine.commit(invalid, batch_id)
-            apply(row_versions(changes), batch_id)
+            changes, invalid = changes_of(batch, batch_id)
+            BatchFolder(spark, f"{target}/{QUARANTINE}").commit(invalid, batch_id)
+            table.append(changes, batch_id)
 
-    return StreamJob(messages.sparkSession, messages.writeStream.foreachBatch(decode), target, read)
+    return TableJob(spark, stream.writeStream.foreachBatch(apply), target, read, stored=table)

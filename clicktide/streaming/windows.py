@@ -1,23 +1,22 @@
-"""Windows and sessions on streams, each emitted once, as the watermark closes it."""
+"""Windows and sessions on streams, each emitted once, as the watermark closes it.
 
-from collections.abc import Callable, Sequence
+These are Spark's own aggregations, which combine a hot key's rows before the shuffle. They drop the
+rows of closed windows; ``catch_up`` and ``keep_running`` report that.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import NO_TIME, interval_text, micros, shifted
+from clicktide.functions.times import MICROSECOND, MILLISECOND, NO_TIME, interval_text, shifted
 from clicktide.operators.aggregates import count_by
-from clicktide.operators.ranking import top_n, top_n_per_window
-from clicktide.operators.routing import having_values
-from clicktide.operators.sessions import merge_sessions, sessions
-from clicktide.operators.windows import BOUNDS, Windows, count_levels, each_window, pane_counts
-from clicktide.storage import materialize
+from clicktide.operators.ranking import top_n
+from clicktide.operators.windows import BOUNDS, Windows, check_ticks
 from clicktide.streaming.event_time import EventTime, epoch_headroom
-from clicktide.streaming.jobs import StreamJob, commit_batches
-from clicktide.streaming.steps import MicroBatch
-from clicktide.streaming.timed_steps import Holding, Progress, TimedStep, in_event_time
+from clicktide.streaming.jobs import StreamJob
+from clicktide.streaming.outputs import commit_main
 
 
 def on_clock(stream: DataFrame, ts: str, time: EventTime, headroom: timedelta) -> DataFrame:
@@ -41,15 +40,19 @@ def closed_window_counts(
 ) -> DataFrame:
     """Count rows per key and window: ``keys, window_start, window_end, cnt``.
 
-    Copies of a row, recognised by the ``identity`` columns, count once.
+    Copies of a row, recognised by the ``identity`` columns, count once. Rows are counted per pane,
+    and only closed panes are added to sliding windows, so a row counts in all its windows or none.
     """
     headroom = epoch_headroom(windows.slide)
     rows = on_clock(stream.select(*keys, *identity, ts), ts, time, headroom)
-    rows = rows.select(*keys, *identity, windows.grouping(ts))
+    rows = rows.select(*keys, *identity, windows.panes.grouping(ts))
     if identity:
         # Unlike dropDuplicates on a stream, an aggregation merges copies before the shuffle.
         rows = count_by(rows, rows.columns)
     counts = count_by(rows, [*keys, "window"])
+    if windows.overlap:
+        panes = counts.withColumnRenamed("window", "pane")
+        counts = panes.groupBy(*keys, windows.grouping("pane")).agg(F.sum("cnt").alias("cnt"))
     return counts.select(*keys, *bounds_of("window", headroom), "cnt")
 
 
@@ -66,130 +69,73 @@ def closed_window_distinct(
     return count_by(present, ["window"]).select(*bounds_of("window", headroom), "cnt")
 
 
-def rank_closed_windows(counts: DataFrame, item: str, places: int, target: str) -> StreamJob:
-    """Commit the ``top_n`` of ``closed_window_counts``, which emits a window in a single batch."""
-    return commit_batches(counts, target, lambda closed: top_n(closed, BOUNDS, item, places))
-
-
-def count_windows(
-    stream: DataFrame,
-    keys: Sequence[str],
-    windows: Windows,
-    time: EventTime,
-    target: str,
-    ts: str = "ts",
-) -> StreamJob:
-    """Commit ``window_counts`` as each window closes. Every row is counted or goes to ``LATE``."""
-
-    def add_up(panes: DataFrame) -> DataFrame:
-        return each_window(count_levels(panes, keys), windows)
-
-    step, holding = _closing_panes(keys, windows, ts, add_up)
-    return in_event_time(stream.select(*keys, ts), ts, time, step, target, holding)
-
+def closed_window_rows(
+    stream: DataFrame, windows: Windows, time: EventTime, ts: str = "ts"
+) -> DataFrame:
+    """Hold rows back, and emit all those of a tumbling window in the micro-batch that closes it.
 
-def count_distinct(
-    stream: DataFrame,
-    value: str,
-    windows: Windows,
-    time: EventTime,
-    target: str,
-    ts: str = "ts",
-    name: str = "cnt",
-) -> StreamJob:
-    """Commit ``closed_window_distinct`` with the count as ``name``, and late rows to ``LATE``."""
+    They wait under a hash of their content, so neither a busy window nor a hot key is gathered.
+    """
+    rows = stream.select(ts, F.struct("*").alias("_row"))
+    timed = on_clock(rows, ts, time, epoch_headroom(windows.slide))
+    held = timed.groupBy(windows.grouping(ts), F.xxhash64("_row"))
+    return held.agg(F.collect_list("_row").alias("_rows")).select(F.inline("_rows"))
 
-    def count_values(panes: DataFrame) -> DataFrame:
-        present = each_window(count_levels(panes, [value]), windows)
-        return count_by(present, BOUNDS).withColumnRenamed("cnt", name)
 
-    step, holding = _closing_panes([value], windows, ts, count_values)
-    rows = having_values(stream, value).select(value, ts)
-    return in_event_time(rows, ts, time, step, target, holding)
+def rank_closed_windows(counts: DataFrame, item: str, places: int, target: str) -> StreamJob:
+    """Commit the ``top_n`` of ``closed_window_counts``, which emits a window in a single batch."""
+    return commit_main(counts, target, lambda closed: top_n(closed, BOUNDS, item, places))
 
 
-def rank_sliding_windows(
+def passed_tick_counts(
     stream: DataFrame,
-    item: str,
-    windows: Windows,
-    places: int,
+    keys: Sequence[str],
+    size: timedelta,
+    tick: timedelta,
     time: EventTime,
-    target: str,
     ts: str = "ts",
-    prepare: Callable[[DataFrame, MicroBatch], DataFrame] = lambda rows, _: rows,
-) -> StreamJob:
-    """Commit each window's ``top_n`` as it closes, for windows that overlap by any amount.
-
-    The state store would keep every item once per open window. This job keeps it once per pane.
-    """
-    rank = partial(top_n_per_window, item=item, windows=windows, places=places)
-    step, holding = _closing_panes([item], windows, ts, rank)
-    return in_event_time(stream, ts, time, step, target, holding, prepare=prepare)
-
-
-def _closing_panes(
-    keys: Sequence[str], windows: Windows, ts: str, finish: Callable[[DataFrame], DataFrame]
-) -> tuple[TimedStep, Holding]:
-    """Rows become ``pane_counts`` on arrival, which are read again only when a window closes.
+) -> DataFrame:
+    """``early_counts`` on a stream: a tick is emitted when the watermark passes it.
 
-    A row behind the watermark still counts for as long as none of its windows has closed.
+    Each report is an aggregate of its own, over a window that ends just after its tick.
     """
-    size, slide = micros(windows.size), micros(windows.slide)
-
-    def count(rows: DataFrame) -> DataFrame:
-        pane_start = F.timestamp_micros(F.col("stop") - slide)
-        return pane_counts(rows, keys, windows, ts).withColumn(ts, pane_start)
-
-    def last_closing(moment: int) -> int:
-        return moment - (moment - size - micros(windows.offset)) % slide
-
-    def step(panes: DataFrame, batch: MicroBatch, progress: Progress) -> None:
-        if batch.is_first or last_closing(progress.end) > progress.start:
-            batch.emit(finish(panes.drop(ts)).where(progress.closes()))
-
-    return step, Holding(windows.size, count, last_closing)
+    check_ticks(size, tick)
+    headroom = epoch_headroom(tick)
+    real_time = shifted(ts, -headroom)
+    totals = (F.min("_earliest").alias("_earliest"), F.sum("cnt").alias("cnt"))
+    panes = (
+        on_clock(stream.select(*keys, ts), ts, time, headroom)
+        .withColumns(Windows.tumbling(size).bounds(real_time))
+        .withColumns({"_earliest": real_time, "cnt": F.lit(1)})
+        .groupBy(*keys, *BOUNDS, Windows.tumbling(tick, MICROSECOND).grouping(ts))
+        .agg(*totals)
+        .withColumnRenamed("window", "pane")
+    )
+    at = shifted(F.col("window.end"), -headroom - MICROSECOND)
+    is_final = at == F.col("window_end")
+    fired_at = F.when(is_final, shifted(at, -MILLISECOND)).otherwise(at)
+    return (
+        panes.select("*", Windows(size + tick, tick, MICROSECOND).grouping("pane"))
+        .where(at <= F.col("window_end"))
+        .groupBy(*keys, *BOUNDS, "window")
+        .agg(*totals)
+        .where(F.col("_earliest") < at)
+        .select(*keys, *BOUNDS, fired_at.alias("fired_at"), "cnt", is_final.alias("is_final"))
+    )
 
 
 def closed_sessions(
     stream: DataFrame, keys: Sequence[str], gap: timedelta, time: EventTime, ts: str = "ts"
 ) -> DataFrame:
     """Build each key's sessions: ``keys, session_start, session_end, cnt``."""
-    headroom = epoch_headroom(gap)
+    # A row exactly at a session's end still joins it, so the watermark must be past that end.
+    headroom = epoch_headroom(gap) + MICROSECOND
     rows = on_clock(stream.select(*keys, ts), ts, time, headroom)
     counts = count_by(rows, [*keys, F.session_window(ts, interval_text(gap))])
     edges = bounds_of("session_window", headroom, ("session_start", "session_end"))
     return counts.select(*keys, *edges, "cnt")
 
 
-def build_sessions(
-    stream: DataFrame,
-    keys: Sequence[str],
-    gap: timedelta,
-    time: EventTime,
-    target: str,
-    ts: str = "ts",
-) -> StreamJob:
-    """Commit ``sessions`` as each closes. Every row is counted or goes to ``LATE``.
-
-    Rows become partial sessions on arrival, so a hot key reaches its task as one row per gap of
-    time. A part is written once, and carried on only while the watermark is inside its session.
-    """
-
-    def condense(rows: DataFrame) -> DataFrame:
-        return sessions(rows, keys, gap, ts).withColumn(ts, F.col("session_start"))
-
-    def step(parts: DataFrame, batch: MicroBatch, progress: Progress) -> None:
-        if not batch.is_first and progress.end == progress.start:
-            return batch.carry_on("open")
-        begun = materialize(merge_sessions(batch.with_carried("open", parts.drop(ts)), keys))
-        is_open = progress.leaves_open("session_end")
-        batch.emit(begun.where(~is_open))
-        batch.carry("open", begun.where(is_open))
-
-    holding = Holding(condense=condense)
-    return in_event_time(stream.select(*keys, ts), ts, time, step, target, holding)
-
-
 def wall_clock_counts(stream: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
     """Count rows per key and window of the time at which their micro-batch started.
 

@@ -93,6 +93,17 @@ def matches(events, wanted):
                 yield key, *(event_id for _, event_id, _ in run)
 
 
+def attempts(events, wanted, limit):
+    """``(first id, outcome, steps matched, decided_at)`` of every attempt that is not discarded."""
+    for rows in by_key(events).values():
+        for at, (start, first_id, _) in enumerate(rows):
+            run = [row for row in rows[at : at + len(wanted)] if row[0] < start + limit]
+            if [value for _, _, value in run] == wanted:
+                yield first_id, "completed", len(run), run[-1][0]
+            elif [value for _, _, value in run] == wanted[: len(run)]:
+                yield first_id, "expired", len(run), start + limit
+
+
 def follow_ups(events, limit, inclusive):
     """``(id, outcome, decided_at)`` for every 'create'."""
     for rows in by_key(events).values():

@@ -2,7 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.functions.times import SECOND
-from clicktide.operators.patterns import FollowUp, Pattern, await_follow_ups, match_pattern
+from clicktide.operators.patterns import (
+    FollowUp,
+    Pattern,
+    await_follow_ups,
+    match_pattern,
+    match_within,
+)
 from clicktide.operators.reconciliation import LEFT, RIGHT, reconcile
 from clicktide.operators.state_machine import StateMachine, run_state_machine
 from clicktide.plans.logins import LOGIN_MACHINE
@@ -45,6 +51,15 @@ def test_match_pattern(spark, kinds):
     assert_rows(_matched_ids(spark, events, _pattern(kinds)), models.matches(events, kinds))
 
 
+@pytest.mark.parametrize("kinds", [["a", "b"], ["a", "a", "b", "a"]])
+def test_match_within(spark, kinds):
+    events = models.random_events(9, 2000, ["a", "a", "a", "b", "b", None], span=300_000)
+    rows = frame(spark, SCHEMA, [*events, ("hot", 9999, None, "a")])
+    found = match_within(rows, ["key"], ORDER, _pattern(kinds), 2 * SECOND)
+    decided = found.select("s0.id", "outcome", "steps_matched", "decided_at")
+    assert_rows(decided, models.attempts(events, kinds, 2000))
+
+
 def test_steps_need_different_names(spark):
     with pytest.raises(ValueError):
         Pattern([("same", F.lit(True)), ("same", F.lit(True))])

@@ -1,15 +1,14 @@
 import sqlite3
 from contextlib import closing
 from functools import partial
-from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from clicktide.sinks import keyed_table
+from clicktide.sinks.change_table import ChangeTable
 from clicktide.sinks.database import DatabaseTable
-from clicktide.sinks.keyed_table import KeyedTable
 from clicktide.streaming.tables import keep_latest_in_database
-from tests.support import Inbox, assert_rows, frame, writing_at_most
+from tests.support import Inbox, assert_rows, frame, stored_rows, writing_at_most
 
 SCHEMA = "username string, url string, n long"
 FIRST = [("ann", "/a", 1), ("ann", "/b", 2), ("", "/c", 3)]
@@ -18,43 +17,41 @@ LATEST = [("", "/c", 3), ("ann", None, 4), ("bob", "/d", 5)]
 
 
 def _last_urls(spark, target):
-    return KeyedTable.of_latest(spark, target, ["username"], ["n"])
+    return ChangeTable.of_latest(spark, target, ["username"], ["n"])
 
 
 def test_an_older_batch_applied_again_changes_nothing(spark, target):
-    for rows in (FIRST, SECOND, [], FIRST):
-        _last_urls(spark, target).append(frame(spark, SCHEMA, rows))
+    for batch_id, rows in enumerate((FIRST, SECOND, [], FIRST)):
+        _last_urls(spark, target).append(frame(spark, SCHEMA, rows), batch_id)
     assert_rows(_last_urls(spark, target).read(), LATEST)
 
 
 def test_thirty_changes_to_a_large_table_write_thirty_rows(spark, target):
     table = _last_urls(spark, target)
-    table.append(frame(spark, SCHEMA, [(str(i), "/", 0) for i in range(5000)]))
-    changes = frame(spark, SCHEMA, [(str(i), "/new", 1) for i in range(30)])
+    table.append(frame(spark, SCHEMA, [(str(i), "/", 0) for i in range(5000)]), 0)
     with writing_at_most(30, target):
-        _last_urls(spark, target).append(changes)
+        table.append(frame(spark, SCHEMA, [(str(i), "/new", 1) for i in range(30)]), 1)
     assert_rows(table.read().groupBy("url").count(), [("/", 4970), ("/new", 30)])
-    assert_rows(table.read(before=1, matching=changes), [(str(i), "/", 0) for i in range(30)])
 
 
-def test_snapshots_replace_only_old_versions_that_the_table_wrote(spark, target, monkeypatch):
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_AFTER", range(2, 2))
-    _last_urls(spark, target).append(frame(spark, SCHEMA, SECOND))
-    table = _last_urls(spark, target)
-    for _ in range(7):
-        table.append(frame(spark, SCHEMA, FIRST))
-    left = sorted(path.parent.name[0] + path.name[-1] for path in Path(target).glob("*/batch=*"))
-    assert left == ["c0", "c4", "c5", "c6", "c7", "s3", "s5"]
-    assert_rows(table.read(), LATEST)
+def test_compaction_makes_a_new_table_and_leaves_the_old_one(spark, target, tmp_path):
+    table, folder = _last_urls(spark, target), str(tmp_path / "compacted")
+    for batch_id, rows in enumerate((SECOND, FIRST, FIRST)):
+        table.append(frame(spark, SCHEMA, rows), batch_id)
+    before = stored_rows(target)
+    assert_rows(table.compact(folder).changes.read([2]), LATEST)
+    assert stored_rows(target) == before
+    with pytest.raises(FileExistsError):
+        table.compact(folder)
 
 
-def test_changes_can_empty_the_table_and_a_version_counts_once(spark, target):
+def test_changes_can_empty_the_table_and_a_batch_counts_once(spark, target):
     def net(rows):
-        return rows.groupBy("username").agg(F.sum("n").alias("n"))
+        return rows.groupBy("username").agg(F.sum("n").alias("n")).where("n != 0")
 
-    table = KeyedTable(spark, target, ["username"], net, is_present="n != 0")
-    for version, n in ((0, 2), (1, -2), (1, -2)):
-        table.append(frame(spark, "username string, n long", [(None, n)]), version)
+    table = ChangeTable(spark, target, net)
+    for batch_id, n in ((0, 2), (1, -2), (1, -2)):
+        table.append(frame(spark, "username string, n long", [(None, n)]), batch_id)
     assert_rows(table.read(), [])
 
 

@@ -5,12 +5,13 @@ from collections import Counter
 import pytest
 
 from clicktide.functions.times import SECOND
-from clicktide.operators.custom import Aggregate, SharedState
+from clicktide.operators.custom import Aggregate, SharedState, run_with_state
 from clicktide.operators.windows import Windows
 from clicktide.streaming import custom
+from clicktide.streaming.outputs import LATE
 from clicktide.streaming.replay import finite_time
 from tests import models
-from tests.support import assert_rows, stored_rows
+from tests.support import assert_rows, frame, state_of
 
 SCHEMA = "key string, id long, ts timestamp, value int"
 WINDOWS = Windows.tumbling(30 * SECOND)
@@ -37,11 +38,21 @@ def test_each_window_is_emitted_once_when_it_closes(spark, inbox, target, sees_r
     rows.feed_in_parts(job, EVENTS[:600], 2)
     watermark = max(ts for _, _, ts, _ in EVENTS[:600]) - 8000
     assert_rows(job.read(), [row for row in expected if row[2] <= watermark])
-    assert sees_rows or sum(stored_rows(f"{target}/_tables").values()) < 150
+    still_open = [w for w in models.window_counts(EVENTS[:600], 30_000, 30_000) if w[2] > watermark]
+    assert sees_rows or state_of(job, "accumulator").count() == len(still_open)
     rows.feed(job, EVENTS[600:], end=time)
     assert_rows(job.read(), expected)
 
 
+def test_rows_of_a_closed_window_are_aggregated_apart(spark, inbox, target):
+    rows, time = inbox(SCHEMA), finite_time(spark, SECOND)
+    job = custom.aggregate_windows_live(rows.stream, ["key"], WINDOWS, COUNT, time, target)
+    rows.feed(job, [("a", 1, 0, 1), ("a", 2, 31_000, 1)])
+    rows.feed(job, [("a", 3, 29_999, 1), ("a", 4, 5, 1), ("a", 5, 30_000, 1)], end=time)
+    assert_rows(job.read(), [("a", 0, 30_000, 1), ("a", 30_000, 60_000, 2)])
+    assert_rows(job.read(LATE), [("a", 0, 30_000, 2)])
+
+
 def test_a_reduce_emits_only_the_keys_that_changed(spark, inbox, target):
     rows = inbox("n long, key string")
     job = custom.reduce_by_key_live(rows.stream, ["key"], lambda a, b: (a[0] * b[0],), target)
@@ -52,7 +63,7 @@ def test_a_reduce_emits_only_the_keys_that_changed(spark, inbox, target):
 
 
 @pytest.mark.parametrize("mergeable", [False, True])
-def test_two_rules_share_each_keys_state(inbox, target, mergeable):
+def test_two_rules_share_each_keys_state(spark, inbox, target, mergeable):
     def deposit(row, state):
         state["held"] = state.get("held", 0) + 1
         return []
@@ -61,7 +72,7 @@ def test_two_rules_share_each_keys_state(inbox, target, mergeable):
         yield row.n, state.get("held", 0)
 
     merge = (lambda a, b: dict(Counter(a) + Counter(b))) if mergeable else None
-    rules = SharedState(deposit, look, "n long, held long", merge)
+    rules = SharedState(deposit, look, "n long, held long", "held long", merge)
     left, right = inbox("key string, n long"), inbox("key string, n long")
     job = custom.process_two_inputs_live(left.stream, right.stream, ["key"], ["n"], rules, target)
     arrivals = [(key, n, value == 1) for n, (key, _, _, value) in enumerate(EVENTS)]
@@ -73,3 +84,5 @@ def test_two_rules_share_each_keys_state(inbox, target, mergeable):
         left.deliver([row[:2] for row in batch if row[2]])
         right.feed(job, [row[:2] for row in batch if not row[2]])
     assert_rows(job.read(), expected)
+    table = frame(spark, "key string, n long, is_left boolean", arrivals)
+    assert_rows(run_with_state(table, ["key"], ["n"], rules), expected)

@@ -10,8 +10,8 @@ from clicktide.streaming.lateness import (
     count_windows_with_lateness,
     route_late_rows,
 )
+from clicktide.streaming.outputs import LATE, QUARANTINE
 from clicktide.streaming.replay import finite_time
-from clicktide.streaming.steps import LATE, QUARANTINE
 from tests import models
 from tests.support import assert_rows
 

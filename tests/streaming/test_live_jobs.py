@@ -12,10 +12,10 @@ from clicktide.sources.topics import FolderTopic
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.intake import SET_ASIDE
 from clicktide.streaming.jobs import append_to_files, keep_running
+from clicktide.streaming.outputs import QUARANTINE
 from clicktide.streaming.replay import finite_time, run_to_end
-from clicktide.streaming.steps import QUARANTINE
 from clicktide.streaming.windows import closed_sessions
-from tests.support import assert_rows, forget_last_commit, running, stored_rows, tuples
+from tests.support import assert_rows, forget_last_commit, running, state_of, stored_rows, tuples
 
 
 def test_a_topic_ranking_survives_a_crash_and_quarantines_a_record_once(spark, inbox, target):
@@ -85,7 +85,7 @@ def test_a_running_job_alerts_although_the_whole_feed_has_gone_quiet(inbox, targ
     assert reading == 1 and alert_ts <= emitted_at
 
 
-def test_an_idle_heartbeat_writes_nothing_and_keeps_the_open_session(spark, inbox, target):
+def test_an_idle_heartbeat_writes_nothing_and_keeps_the_open_session(inbox, target):
     lines = inbox(SCHEMAS["keyed_lines"])
     job = feeds.wall_clock_sessions_live(lines.stream, target, gap=3600 * SECOND)
     lines.feed(job, [(1, "east", "", 0)])
@@ -93,7 +93,7 @@ def test_an_idle_heartbeat_writes_nothing_and_keeps_the_open_session(spark, inbo
     run_to_end(job)
     assert stored_rows(target) == before
     lines.feed(job, [(2, "west", "", 1)])
-    still_open = spark.read.parquet(f"{target}/_tables/timers-*")
+    still_open = state_of(job, "rule").select("value.value.*")
     assert_rows(still_open.select("first.line_id", "last.line_id", "cnt"), [(1, 2, 2)])
     assert_rows(job.read(), [])
 

@@ -7,13 +7,21 @@ from clicktide.functions.times import SECOND
 from clicktide.operators.patterns import FollowUp, Pattern
 from clicktide.operators.reconciliation import interleave
 from clicktide.operators.statistics import SUMMARY, as_summaries
-from clicktide.streaming import deadlines, sequences
+from clicktide.streaming import deadlines, in_order, sequences
+from clicktide.streaming.outputs import LATE, TIMEOUTS, commit_main
 from clicktide.streaming.replay import finite_time
 from clicktide.streaming.running import count_changelog_live, running_summaries_live
-from clicktide.streaming.steps import LATE
+from clicktide.streaming.windows import passed_tick_counts
 from tests import models
 from tests.operators.test_patterns import EVERY_THIRD
-from tests.support import assert_rows, writing_at_most
+from tests.support import (
+    assert_rows,
+    forget_last_commit,
+    running,
+    state_of,
+    tiny_arrow_batches,
+    writing_at_most,
+)
 
 KINDS = "key string, id long, ts timestamp, kind string"
 VALUES = "key string, id long, ts timestamp, value int"
@@ -42,6 +50,49 @@ def test_patterns(inbox, time, target):
     assert_rows(job.read().select("key", "s0.id", "s1.id", "s2.id"), models.matches(events, kinds))
 
 
+def _funnel(rows, kinds, limit, time, target):
+    pattern = Pattern([(f"s{i}", F.col("kind") == kind) for i, kind in enumerate(kinds)])
+    return sequences.match_within_live(rows.stream, ["key"], ORDER, pattern, limit, time, target)
+
+
+def _decided(job, *output):
+    return job.read(*output).select("s0.id", "outcome", "steps_matched", "decided_at")
+
+
+def test_overlapping_attempts_complete_or_expire_and_leave_no_state(inbox, time, target):
+    rows, events, kinds = inbox(KINDS), _events(30, [*"aaaabb", None], 90_000), [*"aaba"]
+    job = _funnel(rows, kinds, 2 * SECOND, time, target)
+    rows.feed_in_parts(job, events, 3, end=time)
+    expected = list(models.attempts(events, kinds, 2000))
+    assert {steps for _, _, steps, _ in expected} == {1, 2, 3, 4}
+    assert_rows(_decided(job), [row for row in expected if row[1] == "completed"])
+    assert_rows(_decided(job, TIMEOUTS), [row for row in expected if row[1] == "expired"])
+    assert state_of(job, "rule").isEmpty() and state_of(job, "waiting").isEmpty()
+
+
+def test_an_attempt_expires_at_its_deadline_and_a_late_row_is_kept_once(inbox, time, target):
+    rows = inbox(KINDS)
+    job = _funnel(rows, [*"abc"], 5 * SECOND, time, target)
+    rows.feed(job, [("silent", 1, 0, "a"), ("silent", 2, 4000, "b"), ("other", 3, 12_999, "c")])
+    assert_rows(job.read(TIMEOUTS), [])
+    forget_last_commit(target)
+    rows.feed(job, [("other", 4, 13_000, "c"), ("silent", 5, 4998, "c")])
+    assert_rows(_decided(job, TIMEOUTS), [(1, "expired", 2, 5000)])
+    assert_rows(job.read(LATE), [("silent", 5, 4998, "c")])
+
+
+def test_a_key_that_fills_many_pages_is_released_in_order(spark, inbox, time, target, monkeypatch):
+    monkeypatch.setattr(in_order, "RUN_ROWS", 40)
+    monkeypatch.setattr(in_order, "PAGE_ROWS", 3)
+    rows, events = inbox(KINDS), _events(32, ["fail", "success"], 9000)
+    job = sequences.run_state_machine_live(
+        rows.stream, ["key"], ORDER, "kind", EVERY_THIRD, time, target
+    )
+    with tiny_arrow_batches(spark):
+        rows.feed_in_parts(job, events, 2, end=time)
+    assert_rows(job.read().select("id", "output"), models.machine_outputs(events, EVERY_THIRD))
+
+
 def test_state_machine(inbox, time, target):
     rows, events = inbox(KINDS), _events(29, ["fail", "success"], 40_000)
     job = sequences.run_state_machine_live(
@@ -82,11 +133,18 @@ def test_a_stalled_feed_holds_leftovers_back(spark, inbox, target):
     entries, time = interleave(payments.stream, receipts.stream), finite_time(spark, 5 * SECOND)
     job = sequences.reconcile_live(entries, ["key"], 5 * SECOND, time, target)
     receipts.deliver([("early", 1, 1000)])
-    payments.feed(job, [("paid", 2, 10_000), ("unpaid", 3, 20_000), ("newest", 4, 60_000)])
-    assert_rows(job.read(), [])
-    receipts.feed(job, [("paid", 5, 11_000), ("last", 6, 40_000)])
+    payments.deliver([("paid", 2, 10_000), ("unpaid", 3, 20_000), ("newest", 4, 60_000)])
+    with running(job) as query:
+        query.processAllAvailable()
+        assert_rows(job.read(), [])
+        receipts.deliver([("paid", 5, 11_000), ("last", 6, 40_000)])
+        query.processAllAvailable()
     decided = [("early", "right_only"), ("paid", "matched"), ("unpaid", "left_only")]
     assert_rows(job.read().select("key", "status"), decided)
+    payments.deliver([("last", 7, 41_000), ("later", 8, 70_001)])
+    receipts.feed(job, [("later", 9, 70_001)])
+    decided += [("last", "matched"), ("newest", "left_only")]
+    assert_rows(job.read().select("key", "status"), decided)
     assert_rows(job.read(LATE), [])
 
 
@@ -110,7 +168,7 @@ def test_throttled_summaries(inbox, time, target):
 def test_early_counts_come_while_the_window_is_open(inbox, time, target):
     rows, events = inbox(VALUES), _events(27, [0], 100_000)
     expected = list(models.early_counts(events, 60_000, 1000))
-    job = sequences.early_counts_live(rows.stream, ["key"], 60 * SECOND, SECOND, time, target)
+    job = commit_main(passed_tick_counts(rows.stream, ["key"], 60 * SECOND, SECOND, time), target)
     rows.feed_in_parts(job, events[:450], 2)
     watermark = max(ts for _, _, ts, _ in events[:450]) - 8000
     assert_rows(job.read(), [row for row in expected if row[3] < watermark])

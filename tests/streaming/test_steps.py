@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.times import SECOND
 from clicktide.sources.tables import stream_parquet
+from clicktide.streaming.in_order import TimedRule, process_in_time
+from clicktide.streaming.keyed import in_event_time
+from clicktide.streaming.outputs import LATE, commit_decisions
 from clicktide.streaming.replay import Replay, finite_time, run_to_end
-from clicktide.streaming.steps import LATE, in_steps
-from clicktide.streaming.timed_steps import in_event_time
-from tests.support import assert_rows, forget_last_commit, frame, stored_rows, writing_at_most
+from clicktide.streaming.steps import in_steps
+from tests.support import assert_rows, forget_last_commit, frame, state_of, writing_at_most
+
+
+def _releasing(stream, time, target):
+    rule = TimedRule("int", "ts timestamp", lambda _, row: (None, [row]))
+    released = process_in_time(in_event_time(stream, "ts", time), [], ["ts"], rule)
+    return commit_decisions(released, target)
 
 
 def _summing(stream, target, crash=False):
@@ -49,7 +57,7 @@ def test_a_finished_batch_that_spark_replays_is_skipped(inbox, target):
 
 def test_rows_wait_for_the_watermark_and_late_ones_are_kept(spark, inbox, target):
     rows, time = inbox("ts timestamp"), finite_time(spark, 3 * SECOND)
-    job = in_event_time(rows.stream, "ts", time, lambda due, batch, _: batch.emit(due), target)
+    job = _releasing(rows.stream, time, target)
     rows.feed(job, [(1000,), (7000,), (10_000,), (None,)])
     assert_rows(job.read(), [(1000,)])
     assert_rows(job.read(LATE), [])
@@ -70,13 +78,13 @@ def test_a_replay_delivers_in_order_and_tolerates_what_it_must(spark, target):
 
 def test_held_rows_are_written_once_and_removed_when_released(spark, inbox, target):
     rows, time = inbox("ts timestamp"), finite_time(spark, 100 * SECOND)
-    job = in_event_time(rows.stream, "ts", time, lambda due, batch, _: batch.emit(due), target)
+    job = _releasing(rows.stream, time, target)
     rows.feed(job, list(zip(range(5000))))
     with writing_at_most(3, target):
         rows.feed(job, [(100_002,)])
     rows.feed(job, [], end=time)
     assert_rows(job.read(), zip([*range(5000), 100_002]))
-    assert not stored_rows(f"{target}/_tables")
+    assert state_of(job, "waiting").isEmpty()
 
 
 def test_a_batch_size_defers_files_and_keeps_their_order(spark, inbox, target):

@@ -3,13 +3,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clicktide.sinks.keyed_table import KeyedTable
+from clicktide.sinks.change_table import ChangeTable
 from clicktide.sources.behavior_log import parse_behavior
 from clicktide.sources.tables import SCHEMAS
 from clicktide.streaming.jobs import append_to_files
+from clicktide.streaming.outputs import QUARANTINE
 from clicktide.streaming.records import ingest_records
 from clicktide.streaming.replay import run_to_end
-from clicktide.streaming.steps import QUARANTINE
 from clicktide.streaming.tables import as_of, count_mirrored_rows, keep_history, mirror_table
 from tests.sources.test_change_feed import FIELDS, MESSAGES, change
 from tests.support import assert_rows
@@ -70,18 +70,26 @@ def test_a_replayed_change_neither_revives_nor_overwrites(spark, inbox, target):
 
 
 def test_counts_are_taken_back_even_after_a_crash_between_the_tables(inbox, target, monkeypatch):
-    messages, append = inbox(MESSAGES), KeyedTable.append
+    def fail(*_):
+        raise InterruptedError
+
+    messages = inbox(MESSAGES)
     job = count_mirrored_rows(messages.stream, FIELDS, ["username"], target)
     messages.feed(job, INSERTS)
     assert_rows(job.read(), [("ann", 1), ("bob", 1)])
-
-    def fail_on_counts(table, *arguments):
-        if table.keys == ["username"]:
-            raise InterruptedError
-        append(table, *arguments)
-
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "append", fail_on_counts)
+        patch.setattr(ChangeTable, "append", fail)
         messages.feed(job, LATER)
     messages.feed(job, REPLAYED)
     assert_rows(job.read(), [(None, 1)])
+
+
+def test_a_job_goes_on_from_its_compacted_table(inbox, target, tmp_path):
+    messages, folder = inbox(MESSAGES), str(tmp_path / "compacted")
+    job = mirror_table(messages.stream, FIELDS, target)
+    for batch in (INSERTS, LATER):
+        messages.feed(job, batch)
+    assert job.stored.compact(folder).changes.read().count() == 2
+    resumed = mirror_table(messages.stream, FIELDS, target, folder)
+    messages.feed(resumed, [*REPLAYED, (8, change("c", 9, 3, after="cy"))])
+    assert_rows(resumed.read(), [(1, None, 3), (3, "cy", 9)])

@@ -1,4 +1,3 @@
-from collections import Counter
 from time import sleep
 
 import pytest
@@ -6,29 +5,17 @@ import pytest
 from clicktide.functions.times import NO_TIME, SECOND
 from clicktide.operators.aggregates import count_by, word_counts
 from clicktide.operators.windows import Windows
-from clicktide.streaming.jobs import append_to_files, emit_updates
+from clicktide.streaming.jobs import append_to_files, catch_up, emit_updates
 from clicktide.streaming.replay import LateRowsError, finite_time
-from clicktide.streaming.steps import LATE
 from clicktide.streaming.windows import (
-    build_sessions,
     closed_sessions,
     closed_window_counts,
     closed_window_distinct,
-    count_distinct,
-    count_windows,
     rank_closed_windows,
-    rank_sliding_windows,
     wall_clock_counts,
 )
 from tests import models
-from tests.support import (
-    assert_rows,
-    forget_last_commit,
-    running,
-    stored_rows,
-    tuples,
-    writing_at_most,
-)
+from tests.support import assert_rows, forget_last_commit, running, state_of
 
 SCHEMA = "key string, id long, ts timestamp, value string"
 FIVE_SECONDS = Windows.tumbling(5 * SECOND)
@@ -70,16 +57,13 @@ def test_sessions_merge_across_batches(spark, inbox, target):
     assert_rows(job.read(), models.sessions(EVENTS, 5000))
 
 
-@pytest.mark.parametrize("by_panes", [True, False])
-def test_rankings_equal_those_of_the_whole_input(spark, inbox, target, by_panes):
+@pytest.mark.parametrize("seconds", [60, 12])
+def test_rankings_equal_those_of_the_whole_input(spark, inbox, target, seconds):
     rows, time = inbox(SCHEMA), finite_time(spark, 20 * SECOND)
-    windows = Windows(60 * SECOND, 5 * SECOND, offset=SECOND)
-    if by_panes:
-        job = rank_sliding_windows(rows.stream, "value", windows, 3, time, target)
-    else:
-        counts = closed_window_counts(rows.stream, ["value"], windows, time)
-        job = rank_closed_windows(counts, "value", 3, target)
-    counts = models.window_counts([(e[3], *e[1:]) for e in EVENTS], 60_000, 5000, 1000)
+    windows = Windows(seconds * SECOND, 5 * SECOND, offset=SECOND)
+    counts = closed_window_counts(rows.stream, ["value"], windows, time)
+    job = rank_closed_windows(counts, "value", 3, target)
+    counts = models.window_counts([(e[3], *e[1:]) for e in EVENTS], seconds * 1000, 5000, 1000)
     expected = models.top_n(counts, 3)
 
     rows.feed_in_parts(job, EVENTS[:250], 2)
@@ -122,71 +106,48 @@ def test_a_stateful_job_survives_a_crash_after_publishing(spark, inbox, target,
     assert_rows(job.read().select("key", "cnt"), [("a", 2)])
 
 
-def test_every_row_is_counted_or_diverted(spark, inbox, target):
-    rows, time = inbox(SCHEMA), finite_time(spark, 5 * SECOND)
-    job = count_windows(rows.stream, ["key"], FIVE_SECONDS, time, target)
-    rows.feed_in_parts(job, EVENTS, 8, end=time)
-    late = Counter(tuples(job.read(LATE)))
-    counted = Counter((key, ts) for key, _, ts, _ in EVENTS) - late
-    assert late and late.total() + counted.total() == len(EVENTS)
-    expected = models.window_counts([(key, 0, ts, 0) for key, ts in counted.elements()], 5000, 5000)
-    assert_rows(job.read(), expected)
-
-
 def test_a_row_behind_the_watermark_counts_until_one_of_its_windows_closes(spark, inbox, target):
     rows, time = inbox("ts timestamp"), finite_time(spark, NO_TIME)
     windows = Windows(10 * SECOND, 5 * SECOND, offset=SECOND)
-    job = count_windows(rows.stream, [], windows, time, target)
+    job = append_to_files(closed_window_counts(rows.stream, [], windows, time), target)
     rows.feed(job, [(10_999,)])
-    rows.feed(job, [(6000,), (5999,), (11_000,)])
-    rows.feed(job, [(10_999,)], end=time)
+    for batch in ([(6000,), (5999,), (11_000,)], [(10_999,)]):
+        rows.deliver(batch)
+        assert catch_up(job) == 1
+    rows.feed(job, [], end=time)
     assert_rows(job.read(), [(1000, 11_000, 2), (6000, 16_000, 3), (11_000, 21_000, 1)])
-    assert_rows(job.read(LATE), [(5999,), (10_999,)])
 
 
-def test_distinct_counts_divert_the_rows_of_closed_windows(spark, inbox, target):
+def test_distinct_counts_report_the_rows_of_closed_windows(spark, inbox, target):
     rows, time = inbox("value string, ts timestamp"), finite_time(spark, NO_TIME)
-    job = count_distinct(rows.stream, "value", FIVE_SECONDS, time, target)
+    job = append_to_files(closed_window_distinct(rows.stream, "value", FIVE_SECONDS, time), target)
     rows.feed(job, [("a", -1), ("a", 5000), ("a", 9000), (None, 9000), ("z", None)])
     assert_rows(job.read(), [(-5000, 0, 1)])
     forget_last_commit(target)
-    rows.feed(job, [("a", 6000), ("", 5000), ("c", 4999)], end=time)
+    with pytest.raises(LateRowsError, match="^1 rows"):
+        rows.feed(job, [("a", 6000), ("", 5000), ("c", 4999)], end=time)
     assert_rows(job.read(), [(-5000, 0, 1), (5000, 10_000, 2)])
-    assert_rows(job.read(LATE), [("c", 4999)])
-
-
-def test_every_row_is_in_a_session_or_diverted(spark, inbox, target):
-    rows, time = inbox(SCHEMA), finite_time(spark, 5 * SECOND)
-    job = build_sessions(rows.stream, ["key"], 2 * SECOND, time, target)
-    rows.feed_in_parts(job, EVENTS, 5, end=time)
-    late = Counter(tuples(job.read(LATE)))
-    counted = Counter((key, ts) for key, _, ts, _ in EVENTS) - late
-    assert late and late.total() + counted.total() == len(EVENTS)
-    kept = [(key, number, ts, None) for number, (key, ts) in enumerate(counted.elements())]
-    assert_rows(job.read(), models.sessions(kept, 2000))
 
 
 def test_a_session_takes_a_row_at_its_end_and_a_hot_key_is_held_as_one_row(spark, inbox, target):
     rows, time = inbox("key string, ts timestamp"), finite_time(spark, 10 * SECOND)
-    job = build_sessions(rows.stream, ["key"], 5 * SECOND, time, target)
+    job = append_to_files(closed_sessions(rows.stream, ["key"], 5 * SECOND, time), target)
     rows.feed(job, [("hot", at) for at in range(1001)])
-    assert sum(stored_rows(target).values()) == 1
+    assert state_of(job).count() == 1
     rows.feed(job, [("other", 16_000)])
-    with writing_at_most(1, target):
-        rows.feed(job, [("hot", 6000)])
+    rows.feed(job, [("hot", 6000)])
     assert_rows(job.read(), [])
     rows.feed(job, [("other", 21_001)])
     assert_rows(job.read(), [("hot", 0, 11_000, 1002)])
 
 
-def test_a_ranking_holds_counts_and_a_small_batch_writes_little(spark, inbox, target):
+def test_a_ranking_holds_one_count_per_item_and_pane(spark, inbox, target):
     rows, time = inbox("item long, ts timestamp"), finite_time(spark, 100 * SECOND)
-    job = rank_sliding_windows(rows.stream, "item", Windows(2 * SECOND, SECOND), 1, time, target)
+    counts = closed_window_counts(rows.stream, ["item"], Windows(2 * SECOND, SECOND), time)
+    job = rank_closed_windows(counts, "item", 1, target)
     rows.feed(job, [(n % 50, n // 5) for n in range(10_000)])
-    assert sum(stored_rows(target).values()) == 100
-    with writing_at_most(1, target):
-        rows.feed(job, [(7, 0), (7, 1)])
-    rows.feed(job, [], end=time)
+    assert state_of(job, operatorId=1).count() == 100 and state_of(job, operatorId=0).isEmpty()
+    rows.feed(job, [(7, 0), (7, 1)], end=time)
     assert_rows(job.read().select("item", "cnt"), [(7, 102), (7, 202), (0, 100)])
 
 

@@ -97,6 +97,12 @@ def writing_at_most(rows: int, folder: str | Path) -> Iterator[None]:
     assert 0 < sum(n for file, n in stored_rows(folder).items() if file not in before) <= rows
 
 
+def state_of(job: StreamJob, name: str | None = None, **options) -> DataFrame:
+    """What Spark's state store holds for a job, or for one named variable of its keyed logic."""
+    named = {"stateVarName": name} if name else {}
+    return job.spark.read.load(f"{job.target}/_checkpoint", "statestore", **named, **options)
+
+
 def forget_last_commit(target: str) -> None:
     """Leave a job as if it had crashed after publishing a batch, but before Spark noted that."""
     commits = Path(target, "_checkpoint", "commits")
