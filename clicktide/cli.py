@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +13,14 @@ from clicktide.plans.catalog import jobs, live_jobs
 from clicktide.plans.leaderboards import PLACES, rank_arriving_files, rank_log_files
 from clicktide.plans.words import count_words_in_files
 from clicktide.session import build_session
+from clicktide.sinks.catalog import declare_table
+from clicktide.sinks.change_table import ChangeTable
 from clicktide.sources.tables import SCHEMAS, stream_table
 from clicktide.sources.topics import keyless_messages, open_topic
+from clicktide.storage import SharedPath
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, catch_up, keep_running
+from clicktide.streaming.sql import insert_final_rows, keep_result_current, query_views
 
 _TOPIC_HELP = "kafka://<servers>/<name>, or a folder of records"
 
@@ -42,11 +47,25 @@ def _parser() -> argparse.ArgumentParser:
 
     live = command("live", _live)
     live.add_argument("job", choices=live_jobs(), metavar="job", help="a live job from the list")
-    live.add_argument("tables", help="the folder in whose <feed>.parquet folders files arrive")
-    live.add_argument("target", help="the folder for the job's outputs and progress")
     live.add_argument("--topic", help=f"for jobs on a topic: {_TOPIC_HELP}")
+    live.add_argument("--table", help="for jobs that keep a table: its folder, if it was compacted")
     live.add_argument("--start", choices=["latest", "earliest"], default="latest")
 
+    sql = command("sql", _sql)
+    sql.add_argument("statement", type=Path, help="a file with a SELECT over feeds, by their names")
+    sql.add_argument("--name", default="result", help="the result's name in the catalog")
+    sql.add_argument("--key", nargs="*", help="the grouping columns of an ever-changing aggregate")
+    sql.set_defaults(end_input=False)
+    for job in (live, sql):
+        job.add_argument("tables", help="the folder in whose <feed>.parquet folders files arrive")
+        job.add_argument("target", help="the folder for the job's outputs and progress")
+
+    compact = command("compact", _compact)
+    compact.add_argument("table", help="the folder of a table that keeps each key's latest row")
+    compact.add_argument("output", help="a new folder")
+    compact.add_argument("--key", nargs="+", required=True)
+    compact.add_argument("--order", nargs="+", required=True, help="the columns that date a row")
+
     publish = command("publish", _publish)
     publish.add_argument("input", help="a folder of text files")
     publish.add_argument("topic", help=_TOPIC_HELP)
@@ -63,14 +82,15 @@ def _parser() -> argparse.ArgumentParser:
         ranking.add_argument("--places", type=int, default=PLACES)
     for printing in (run, words):
         printing.add_argument("--output", help="a new Parquet folder; by default rows are printed")
-    for stream in (live, watch):
-        stream.add_argument("--delay-seconds", type=float, default=5, help="tolerated disorder")
+    for stream in (live, watch, sql):
         stream.add_argument(
             "--every-seconds", type=float, help="keep running; by default stop when caught up"
         )
         stream.add_argument(
             "--batch-bytes", type=int, help="about how much of the waiting files one batch takes"
         )
+    for stream in (live, watch):
+        stream.add_argument("--delay-seconds", type=float, default=5, help="tolerated disorder")
         stream.add_argument(
             "--end-input", action="store_true", help="no more rows will come: close all windows"
         )
@@ -99,6 +119,7 @@ def _live(options: argparse.Namespace) -> None:
         "time": time,
         "topic": open_topic(spark, options.topic or f"{tables}/behavior_topic.parquet", limit),
         "start": options.start,
+        "table": options.table,
     }
     wanted = inspect.signature(build).parameters
     streams = {name: stream_table(spark, tables, name, limit) for name in wanted & SCHEMAS.keys()}
@@ -106,6 +127,26 @@ def _live(options: argparse.Namespace) -> None:
     _follow(built if isinstance(built, tuple) else [built], time, options)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run your own SQL on arriving rows into a declared table, going on from its last run."""
+    spark, tables, name, target = build_session(), options.tables, options.name, options.target
+    present = (feed for feed in SCHEMAS if SharedPath(spark, f"{tables}/{feed}.parquet").exists())
+    feeds = {feed: stream_table(spark, tables, feed, options.batch_bytes) for feed in present}
+    result = query_views(spark, options.statement.read_text(), feeds)
+    if options.key is None:
+        declare_table(spark, name, result.schema.toNullable().toDDL(), target)
+        job = insert_final_rows(result, name, target)
+    else:
+        job = keep_result_current(result, options.key, name, target)
+    _follow([job], None, options)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Write a stopped job's table anew, with one row per key."""
+    table = ChangeTable.of_latest(build_session(), options.table, options.key, options.order)
+    table.compact(options.output)
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Publish every line of some text files to a topic."""
     spark = build_session()
@@ -149,7 +190,9 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
-def _follow(built: Sequence[StreamJob], time: EventTime, options: argparse.Namespace) -> None:
+def _follow(
+    built: Sequence[StreamJob], time: EventTime | None, options: argparse.Namespace
+) -> None:
     if options.end_input:
         # The end must not overtake files that wait for a later batch.
         _report_dropped(catch_up(*built))

@@ -21,6 +21,23 @@ def count_changelog(running_counts: DataFrame) -> DataFrame:
     return changes.withColumn("cnt", F.col("cnt") - (F.col("op") == RETRACT).cast("long"))
 
 
+def changes_between(updates: DataFrame) -> DataFrame:
+    """Turn keys with a struct ``before`` and one ``after`` into ``op``, the keys and the values.
+
+    A null struct is an absent row. Equal structs give no change, and in them null equals null.
+    """
+    before, after = F.col("before"), F.col("after")
+    taken_back = F.when(after.isNull(), DELETE).otherwise(RETRACT)
+    stated = F.when(before.isNull(), INSERT).otherwise(UPDATE)
+    keys = updates.drop("before", "after").columns
+    return (
+        updates.where(~before.eqNullSafe(after))
+        .select(*keys, F.stack(F.lit(2), taken_back, before, stated, after).alias("op", "_image"))
+        .where(F.isnotnull("_image"))
+        .select("op", *keys, "_image.*")
+    )
+
+
 def captured_changelog(changes: DataFrame) -> DataFrame:
     """Turn a decoded change feed into ``row_id, log_pos, change_kind, image``, without replays."""
     once = latest_per_key(changes, ["row_id", "log_pos"], ["message_id"])

@@ -74,9 +74,9 @@ CHANGE_FEED_CHANGELOG_SQL = f"""
                 QUALIFY message_id = max(message_id) OVER (PARTITION BY row_id, log_pos)))"""
 
 
-def saved_visits_live(visit_changes: DataFrame, target: str) -> StreamJob:
+def saved_visits_live(visit_changes: DataFrame, target: str, table: str | None = None) -> StreamJob:
     """Keep a copy of the captured table current."""
-    return mirror_table(visit_changes, VISIT_FIELDS, target)
+    return mirror_table(visit_changes, VISIT_FIELDS, target, table)
 
 
 def change_feed_current_table(
@@ -98,9 +98,11 @@ CHANGE_FEED_CURRENT_TABLE_SQL = f"""
         AND op <> 'd'"""
 
 
-def saved_visit_counts_live(visit_changes: DataFrame, target: str) -> StreamJob:
+def saved_visit_counts_live(
+    visit_changes: DataFrame, target: str, table: str | None = None
+) -> StreamJob:
     """Keep the number of each user's rows in the captured table current."""
-    return count_mirrored_rows(visit_changes, VISIT_FIELDS, ["username"], target)
+    return count_mirrored_rows(visit_changes, VISIT_FIELDS, ["username"], target, table)
 
 
 def change_feed_user_counts(
@@ -119,9 +121,11 @@ CHANGE_FEED_USER_COUNTS_SQL = f"""
     SELECT username, count(*) AS cnt FROM ({CHANGE_FEED_CURRENT_TABLE_SQL}) GROUP BY username"""
 
 
-def saved_visit_history_live(visit_changes: DataFrame, target: str) -> StreamJob:
+def saved_visit_history_live(
+    visit_changes: DataFrame, target: str, table: str | None = None
+) -> StreamJob:
     """Keep every version of the captured table's rows, with its span of log positions."""
-    return keep_history(visit_changes, VISIT_FIELDS, target)
+    return keep_history(visit_changes, VISIT_FIELDS, target, table)
 
 
 def change_feed_history(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

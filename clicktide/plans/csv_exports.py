@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from clicktide.functions.calendar import instant, parse_wall_clock
 from clicktide.functions.times import SECOND
 from clicktide.operators.routing import split_rows
 from clicktide.plans.inputs import LOCAL_ZONE
-from clicktide.sinks.catalog import declare_table
+from clicktide.sinks.catalog import declare_table, passing_prefix
 from clicktide.sinks.files import write_lines
 from clicktide.sources.tables import read_table
 from clicktide.sources.visit_csv import declare_visit_csv, parse_visit_csv
@@ -68,14 +67,8 @@ def count_csv_windows(
 @contextmanager
 def _restored_exports(spark: SparkSession, tables: str) -> Iterator[tuple[str, str]]:
     """An unused table name and the restored exports. The name's declarations end with the block."""
-    name = f"visits_{uuid4().hex}"
-    try:
+    with passing_prefix(spark) as name:
         yield name, restore_text_files(read_table(spark, tables, "visit_csv_lines"), "line")
-    finally:
-        for view in (name, f"{name}_timed"):
-            spark.catalog.dropTempView(view)
-        for table in (f"{name}_lines", f"{name}_counts"):
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 _CSV_FIELD = """("(?:[^"]|"")*"|[^",]*)"""

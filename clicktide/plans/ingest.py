@@ -207,11 +207,11 @@ VISITS_BY_CALENDAR_DAY_SQL = f"""
     FROM (SELECT *, ts + INTERVAL 8 HOUR AS clock FROM {VISITS_SQL} WHERE ts IS NOT NULL)"""
 
 
-def last_urls_live(page_visits: DataFrame, target: str) -> StreamJob:
-    """Keep each user's last visited URL in a keyed table."""
+def last_urls_live(page_visits: DataFrame, target: str, table: str | None = None) -> StreamJob:
+    """Keep each user's last visited URL in a stored table."""
     arrival = ["arrival_ts", "visit_id"]
     visits = having_values(page_visits, "username").select("username", "url", *arrival)
-    return keep_latest(visits, ["username"], arrival, target)
+    return keep_latest(visits, ["username"], arrival, target, table)
 
 
 def last_url_upsert(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

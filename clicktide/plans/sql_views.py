@@ -5,7 +5,6 @@ early for Spark's watermark. The statements turn their windows' bounds back into
 """
 
 from collections.abc import Callable
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from clicktide.storage import scratch_folder
 from clicktide.streaming.event_time import EventTime, real_time_sql
 from clicktide.streaming.jobs import StreamJob, append_to_files
 from clicktide.streaming.replay import Replay, backfilled, run_to_end
+from clicktide.streaming.sql import query_views
 
 HOT_KEYS_STATEMENT = """
     WITH panes AS (
@@ -92,15 +92,6 @@ ARRIVAL_COUNTS_STATEMENT = f"""
     FROM arriving_visits
     GROUP BY username, window(clock, '5 seconds')"""
 
-# Jobs that start side by side must not swap a view between naming it and reading it.
-_view_lock = Lock()
-
-
-def _query_view(rows: DataFrame, name: str, statement: str) -> DataFrame:
-    with _view_lock:
-        rows.createOrReplaceTempView(name)
-        return rows.sparkSession.sql(statement)
-
 
 def register_page_views(actions: DataFrame) -> None:
     """Expose the views among behaviour rows as ``page_views``, with event time ``ts``."""
@@ -148,7 +139,8 @@ def query_live_page_views(
 ) -> StreamJob:
     """Expose arriving log lines as ``live_page_views``, and append a statement's rows to files."""
     views = time.with_clock(page_views(parse_behavior(behavior_lines, "line").accepted), "ts")
-    return append_to_files(_query_view(views, "live_page_views", statement), target)
+    result = query_views(views.sparkSession, statement, {"live_page_views": views})
+    return append_to_files(result, target)
 
 
 def _over_replayed_log(build: Callable, spark: SparkSession, tables: str) -> DataFrame:
@@ -223,7 +215,8 @@ def visit_stream_view(spark: SparkSession, tables: str) -> DataFrame:
 def arrival_counts_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:
     """Expose visits to SQL as ``arriving_visits``, and count them by user and five seconds."""
     arriving = time.with_clock(having_values(page_visits, "username"), "arrival_ts")
-    counts = _query_view(arriving, "arriving_visits", ARRIVAL_COUNTS_STATEMENT)
+    views = {"arriving_visits": arriving}
+    counts = query_views(arriving.sparkSession, ARRIVAL_COUNTS_STATEMENT, views)
     return append_to_files(counts, target)
 
 

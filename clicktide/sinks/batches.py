@@ -30,6 +30,11 @@ class BatchFolder:
     def batches(self) -> list[int]:
         return sorted(SharedPath(self.spark, f"{self.folder}/_commits").numbered("batch"))
 
+    def path_of(self, batch_id: int) -> str:
+        """The folder that holds a committed batch's files."""
+        name = self._marker(batch_id).read_json()["folder"]
+        return SharedPath(self.spark, f"{self.folder}/{name}").path
+
     def commit(
         self, rows: DataFrame, batch_id: int, before_commit: Callable[[str], None] | None = None
     ) -> None:

@@ -1,17 +1,67 @@
-"""Declared tables, for jobs written in SQL."""
+"""Declared tables, for jobs written in SQL. They are external, so dropping one keeps its files."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from clicktide.sinks.batches import BatchFolder
 from clicktide.storage import SharedPath
 
 
+def quoted(name: str) -> str:
+    """A column's name as an identifier in SQL."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def declare_table(
-    spark: SparkSession, name: str, columns: str, folder: str, file_format: str = "parquet"
+    spark: SparkSession,
+    name: str,
+    columns: str,
+    folder: str,
+    file_format: str = "parquet",
+    clauses: str = "",
 ) -> str:
-    """Declare an external table over ``folder``, and return its name."""
-    location = SharedPath(spark, folder).path.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {file_format} LOCATION '{location}'",
-        args={"name": name},
-    )
+    """Declare a table over ``folder``, unless an earlier run has, and return its name."""
+    location = SharedPath(spark, folder).path
+    if not spark.catalog.tableExists(name):
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {file_format} {clauses} "
+            f"COMMENT {_text(location)} LOCATION {_text(location)}",
+            args={"name": name},
+        )
+    elif spark.catalog.getTable(name).description != location:
+        raise ValueError(f"{name} is already declared, and not over {folder}")
     return name
+
+
+def declare_batches(name: str, schema: StructType, output: BatchFolder) -> None:
+    """Declare a table with one partition per batch that ``output`` has committed."""
+    columns = f"{schema.toNullable().toDDL()}, batch long"
+    declare_table(output.spark, name, columns, output.folder, clauses="PARTITIONED BY (batch)")
+    if batches := output.batches():
+        add_batches(name, output, batches)
+
+
+def add_batches(name: str, output: BatchFolder, batches: Sequence[int]) -> None:
+    """Show committed batches in a table from ``declare_batches``. Doing so again is harmless."""
+    partitions = (f"PARTITION (batch = {n}) LOCATION {_text(output.path_of(n))}" for n in batches)
+    output.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+
+@contextmanager
+def passing_prefix(spark: SparkSession) -> Iterator[str]:
+    """An unused name. The tables and views whose names start with it end with the block."""
+    prefix = f"passing_{uuid4().hex}"
+    try:
+        yield prefix
+    finally:
+        for kind in ("VIEW", "TABLE"):
+            for _, name, _ in spark.sql(f"SHOW {kind}S LIKE '{prefix}*'").collect():
+                spark.sql(f"DROP {kind} {name}")
+
+
+def _text(value: str) -> str:
+    return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'"))

@@ -26,6 +26,11 @@ def epoch_headroom(step: timedelta) -> timedelta:
     return step * -(-CLOCK_LEAD // step)
 
 
+def clock_sql(ts: str) -> str:
+    """The SQL for a real time's value on the ``CLOCK``, as a ``WATERMARK`` clause needs it."""
+    return f"timestamp_micros(unix_micros({ts}) + {micros(CLOCK_LEAD)})"
+
+
 def real_time_sql(clock: str) -> str:
     """The SQL for the real time behind a value on the ``CLOCK``, such as a window's bound."""
     return f"timestamp_micros(unix_micros({clock}) - {micros(CLOCK_LEAD)})"
@@ -54,10 +59,12 @@ class EventTime:
 
     def watermarked(self, stream: DataFrame, ts: str) -> DataFrame:
         """Declare ``ts`` as event time. Rows without one are left out, as is the end marker."""
+        # Spark moves no later filter past a nondeterministic one, where it could reject the marker.
+        is_row = (F.unix_micros(ts) < END_OF_TIME) | (F.spark_partition_id() < 0)
         return (
             self.with_end_marker(stream.where(F.col(ts).isNotNull()), ts)
             .withWatermark(ts, interval_text(self.delay))
-            .where(F.unix_micros(ts) < END_OF_TIME)
+            .where(is_row)
         )
 
     def with_clock(self, stream: DataFrame, ts: str) -> DataFrame:

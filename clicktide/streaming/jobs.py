@@ -123,7 +123,12 @@ def append_to_files(stream: DataFrame, target: str, file_format: str = "parquet"
 def append_to_table(stream: DataFrame, table: str, target: str) -> StreamJob:
     """Append a stream's rows to a declared table, exactly once."""
     spark = stream.sparkSession
-    return StreamJob(spark, stream.writeStream, target, lambda: spark.table(table), table=table)
+
+    def read() -> DataFrame:
+        spark.catalog.refreshTable(table)
+        return spark.table(table)
+
+    return StreamJob(spark, stream.writeStream, target, read, table=table)
 
 
 def commit_batches(

@@ -1,8 +1,8 @@
 """Running stream jobs over archived feeds, for backfills and to reproduce a live result."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 from itertools import accumulate
 from time import sleep
@@ -42,10 +42,15 @@ def run_to_end(*jobs: StreamJob, time: EventTime | None = None) -> None:
     """Run jobs over all that is present and, given their ``time``, close what is still open."""
     if time is not None:
         time.end_input(jobs[0].spark)
-    if dropped := catch_up(*map(_fitted, jobs)):
+    if dropped := run_dropping_late_rows(*jobs):
         raise LateRowsError(f"{dropped} rows were dropped as late")
 
 
+def run_dropping_late_rows(*jobs: StreamJob) -> int:
+    """Run jobs over all that is present, and return how many rows they dropped as late."""
+    return catch_up(*map(_fitted, jobs))
+
+
 def run_until_settled(job: StreamJob, every: timedelta = SECOND) -> None:
     """Run a job on the wall clock until its input is read and its state has drained."""
     counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
@@ -121,6 +126,8 @@ class Replay:
     """Delivers archived feeds to stream jobs in arrival order, one part at a time.
 
     Each delivery is one micro-batch. The jobs stop after it, and resume from their checkpoints.
+    There are so many ``deliveries`` of even size, or else one of what arrived before each of the
+    ``pick_ups``, and one of the rest.
     """
 
     def __init__(
@@ -128,17 +135,14 @@ class Replay:
         *feeds: DataFrame,
         arrival: str = "arrival_ts",
         deliveries: int = 2,
+        pick_ups: Sequence[datetime] = (),
         folder: str | None = None,
     ):
         self._spark = feeds[0].sparkSession
         self._folder = folder or scratch_folder(self._spark, "deliveries")
         self._arrival = F.col(arrival)
-        is_time = isinstance(feeds[0].schema[arrival].dataType, TimestampType)
-        as_number = (F.unix_micros(arrival) if is_time else self._arrival).alias("at")
-        arrivals = reduce(DataFrame.union, (feed.select(as_number) for feed in feeds))
-        fractions = [part / deliveries for part in range(1, deliveries + 1)]
-        quantiles = arrivals.agg(F.percentile_approx("at", fractions, 100)).first()[0] or []
-        self._cuts = [F.timestamp_micros(F.lit(q)) if is_time else F.lit(q) for q in quantiles[:-1]]
+        self._cuts = [F.lit(at - MICROSECOND) for at in pick_ups]
+        self._cuts = self._cuts or _even_cuts(feeds, arrival, deliveries)
         self._feeds: list[tuple[DataFrame, Callable[[DataFrame], None]]] = []
 
     def stream(self, feed: DataFrame, batch_bytes: int | None = None) -> DataFrame:
@@ -178,14 +182,19 @@ class Replay:
 
         After a ``silence`` of real time, they run once more with nothing new to read.
         """
-        for number, holds in enumerate(self._deliveries()):
-            for feed, deliver in self._feeds:
-                deliver(feed.where(holds))
-            run_to_end(*jobs, time=time if number == len(self._cuts) else None)
+        for number in self.rounds():
+            run_to_end(*jobs, time=time if number > len(self._cuts) else None)
             if silence:
                 sleep(silence.total_seconds())
                 run_to_end(*jobs)
 
+    def rounds(self) -> Iterator[int]:
+        """Make one delivery at a time, and give its number, from 1."""
+        for number, holds in enumerate(self._deliveries(), start=1):
+            for feed, deliver in self._feeds:
+                deliver(feed.where(holds))
+            yield number
+
     def _next_inbox(self) -> str:
         inbox = SharedPath(self._spark, f"{self._folder}/feed-{len(self._feeds)}")
         inbox.make_folder()
@@ -196,3 +205,13 @@ class Replay:
         after = [F.lit(True), *(self._arrival > cut for cut in self._cuts)]
         up_to = [self._arrival.isNull() | (self._arrival <= cut) for cut in self._cuts]
         return [low & high for low, high in zip(after, [*up_to, F.lit(True)])]
+
+
+def _even_cuts(feeds: Sequence[DataFrame], arrival: str, deliveries: int) -> list[Column]:
+    """The last arrival of each delivery but the final one."""
+    is_time = isinstance(feeds[0].schema[arrival].dataType, TimestampType)
+    as_number = (F.unix_micros(arrival) if is_time else F.col(arrival)).alias("at")
+    arrivals = reduce(DataFrame.union, (feed.select(as_number) for feed in feeds))
+    fractions = [part / deliveries for part in range(1, deliveries + 1)]
+    quantiles = arrivals.agg(F.percentile_approx("at", fractions, 100)).first()[0] or []
+    return [F.timestamp_micros(F.lit(q)) if is_time else F.lit(q) for q in quantiles[:-1]]
