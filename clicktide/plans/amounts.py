@@ -26,6 +26,7 @@ from clicktide.streaming.deadlines import (
 )
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob, emit_updates
+from clicktide.streaming.ranks import running_ranks_live
 from clicktide.streaming.replay import backfilled, replayed, replayed_on_wall_clock
 from clicktide.streaming.running import running_summaries_live
 
@@ -228,6 +229,34 @@ SORTED_VALUE_HISTORY_SQL = f"""
     FROM (SELECT parity, list(amount ORDER BY amount) AS amounts FROM {AMOUNTS_SQL} GROUP BY ALL)"""
 
 
+def value_ranks_live(keyed_values: DataFrame, target: str) -> StreamJob:
+    """Emit every amount with its ranks among all amounts of its parity so far."""
+    rows = _with_remainder(keyed_values.select(*ARRIVAL, "amount"), "parity", 2)
+    return running_ranks_live(rows, ["parity"], ARRIVAL, "amount", target)
+
+
+def running_value_ranks_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each arriving amount ranks in the sorted history of even, or of odd, amounts.
+
+    A consumer that inserts each amount at its rank has the whole sorted history after every row,
+    though only one row is sent. Equal amounts share a rank, and the history survives a restart.
+    """
+    feed = read_table(spark, tables, "keyed_values").select(*ARRIVAL, "amount")
+    ranked = replayed(value_ranks_live, feed).read()
+    return ranked.select("value_id", "parity", "amount", "rank_desc", "rank_asc", "cnt")
+
+
+# Two amounts are ordered by the highest bit in which they differ.
+RUNNING_VALUE_RANKS_STREAM_SQL = f"""
+    SELECT value_id, parity, amount, 1 + sum(ones * (1 - own))::BIGINT AS rank_desc,
+           1 + sum((seen - ones) * own)::BIGINT AS rank_asc, max(seen) AS cnt
+    FROM (SELECT *, prefix & 1 AS own, sum(prefix & 1) OVER w AS ones, count(*) OVER w AS seen
+          FROM (SELECT *, (amount::BIGINT + 2147483648) >> place AS prefix
+                FROM (SELECT *, unnest(range(32)) AS place FROM {AMOUNTS_SQL}))
+          WINDOW w AS (PARTITION BY parity, place, prefix >> 1 ORDER BY arrival_ts, value_id))
+    GROUP BY ALL"""
+
+
 def partition_by_remainder(spark: SparkSession, tables: str) -> DataFrame:
     """Rows placed in three partitions by their amount modulo three, and where each was found.
 

@@ -169,6 +169,17 @@ def running_summaries(events):
             yield event_id, *_summary([amount for _, _, amount in rows[:position]])
 
 
+def running_ranks(events):
+    """``(id, descending rank, ascending rank, count)`` within each event's history."""
+    for rows in by_key(events).values():
+        history = []
+        for _, event_id, value in rows:
+            if value is not None:
+                history.append(value)
+                greater, smaller = sum(v > value for v in history), sum(v < value for v in history)
+                yield event_id, greater + 1, smaller + 1, len(history)
+
+
 def deadlines(events, period):
     """``(key, ts, deadline)`` for every event."""
     for key, rows in by_key(events).items():
