@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import MICROSECOND, NO_TIME
+from clicktide.functions.times import MICROSECOND, MINUTE, NO_TIME, SECOND
 from clicktide.operators.custom import (
     Aggregate,
     SharedState,
@@ -23,6 +23,7 @@ from clicktide.operators.custom import (
     process_windows,
 )
 from clicktide.operators.routing import having_values
+from clicktide.operators.windows import Windows
 from clicktide.plans.inputs import FIVE_SECOND_BOUNDS_SQL, FIVE_SECONDS, in_utc_sql
 from clicktide.plans.payments import (
     ORDER_ID,
@@ -40,8 +41,13 @@ from clicktide.streaming.custom import (
     reduce_by_key_live,
 )
 from clicktide.streaming.event_time import EventTime
+from clicktide.streaming.firing import FiringRule, OpenWindow, fire_windows_live
+from clicktide.streaming.in_order import process_in_arrival_order
 from clicktide.streaming.jobs import StreamJob
+from clicktide.streaming.keyed import KeyContext, KeyedLogic, each_row
+from clicktide.streaming.outputs import commit_main
 from clicktide.streaming.replay import replayed, replayed_in_time
+from clicktide.streaming.state import Entries, Value
 
 
 def custom_row_rules(spark: SparkSession, tables: str) -> DataFrame:
@@ -370,3 +376,85 @@ CUSTOM_TWO_INPUT_RULE_STREAM_SQL = """
           UNION ALL SELECT order_id, arrival_ts, 'receipt', NULL, receipt_id FROM provider_receipts)
     WHERE order_id IS NOT NULL
     WINDOW w AS (PARTITION BY order_id ORDER BY arrival_ts, side, pay_id, receipt_id)"""
+
+
+def repeat_visits_live(page_visits: DataFrame, target: str) -> StreamJob:
+    """Emit every visit with how often its user has seen that URL, and how many URLs in all."""
+
+    def count(visit: tuple, context: KeyContext) -> Iterator[tuple]:
+        seen, urls = context.state.seen, context.state.urls
+        seen[visit.url] = times = seen.get(visit.url, 0) + 1
+        if times == 1:
+            urls.set(urls.get(0) + 1)
+        yield visit.visit_id, visit.url, times, urls.get()
+
+    logic = KeyedLogic(
+        each_row(count),
+        "visit_id long, url string, url_cnt long, urls long",
+        state={"seen": Entries("string", "long"), "urls": Value("long")},
+    )
+    visits = having_values(page_visits, "username", "url").drop("ts")
+    counted = process_in_arrival_order(visits, ["username"], ["arrival_ts", "visit_id"], logic)
+    return commit_main(counted, target)
+
+
+def custom_keyed_state_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Every visit on arrival as a user's first or a repeat one to its URL, across a restart.
+
+    Shows row logic with state of its own. Each user has a map from URL to count, of which a visit
+    reads and changes one entry, however large it has grown. Nothing expires.
+    """
+    job = replayed(repeat_visits_live, read_table(spark, tables, "page_visits").drop("ts"))
+    return job.read().select("visit_id", "username", "url", "url_cnt", "urls")
+
+
+CUSTOM_KEYED_STATE_STREAM_SQL = """
+    SELECT visit_id, username, url, url_cnt,
+           count(*) FILTER (url_cnt = 1)
+               OVER (PARTITION BY username ORDER BY arrival_ts, visit_id) AS urls
+    FROM (SELECT *, row_number() OVER (PARTITION BY username, url
+                                       ORDER BY arrival_ts, visit_id) AS url_cnt
+          FROM page_visits WHERE username IS NOT NULL AND url IS NOT NULL)"""
+
+
+def visit_reports_live(page_visits: DataFrame, time: EventTime, target: str) -> StreamJob:
+    """Emit a user's visits so far in the minute: soon after the first, every tenth, and at last."""
+
+    def on_visit(visit: tuple, window: OpenWindow) -> str | None:
+        if window.state is None:
+            window.set_timer(visit.ts.replace(microsecond=0) + SECOND)
+        window.state = (window.state or 0) + 1
+        return "row" if window.state % 10 == 0 else None
+
+    count = Aggregate(int, lambda n, _: n + 1, int.__add__, lambda n: (n,), "cnt long")
+    visits, minutes = _user_visits(page_visits).drop("url"), Windows.tumbling(MINUTE)
+    return fire_windows_live(
+        visits, ["username"], minutes, ["ts", "visit_id"], count, FiringRule(on_visit), time, target
+    )
+
+
+def custom_window_firing_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's visits so far in the minute, whenever a firing rule finds that worth reporting.
+
+    Shows a rule that decides, apart from the aggregate, when an open window reports. The ``reason``
+    is ``timer`` at the first whole second after the first visit, ``row`` at every tenth visit, and
+    ``close`` at the end.
+    """
+    visits = read_table(spark, tables, "page_visits").drop("url")
+    return replayed_in_time(visit_reports_live, visits).read()
+
+
+CUSTOM_WINDOW_FIRING_STREAM_SQL = f"""
+    SELECT username, window_start, window_end, unnest(firings, recursive := true)
+    FROM (SELECT *, [{{'reason': 'row', 'fired_at': times[n], 'cnt': n}}
+                     FOR n IN range(10, len(times) + 1, 10)]
+                 || [{{'reason': 'close', 'fired_at': window_end - INTERVAL 1 MILLISECOND,
+                      'cnt': len(times)}},
+                     {{'reason': 'timer', 'fired_at': tick,
+                      'cnt': len([t FOR t IN times IF t <= tick])}}][:1 + (tick < window_end)::INT]
+                    AS firings
+          FROM (SELECT username, time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
+                       window_start + INTERVAL 1 MINUTE AS window_end,
+                       time_bucket(INTERVAL 1 SECOND, min(ts)) + INTERVAL 1 SECOND AS tick,
+                       list(ts ORDER BY ts) AS times
+                FROM {USER_VISITS_SQL} GROUP BY username, window_start))"""
