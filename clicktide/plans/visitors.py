@@ -1,10 +1,14 @@
 """Unique visitors, and estimates that help to size and tune other jobs."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.calendar import hour_label
 from clicktide.functions.times import HOUR, floor_time, micros_between
+from clicktide.operators.membership import BloomShape, bloom_filters, with_seen_before
+from clicktide.operators.routing import having_values
 from clicktide.operators.sketches import distinct_sketches, heavy_hitters, quantiles
 from clicktide.operators.windows import BOUNDS
 from clicktide.plans.inputs import (
@@ -17,13 +21,16 @@ from clicktide.plans.inputs import (
 from clicktide.sinks.files import write_table
 from clicktide.sources.behavior_log import page_views, parse_behavior
 from clicktide.sources.tables import read_table, stream_table
-from clicktide.storage import scratch_folder
+from clicktide.storage import SharedPath, materialize, scratch_folder
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.jobs import StreamJob
 from clicktide.streaming.outputs import commit_main
 from clicktide.streaming.replay import backfilled
 from clicktide.streaming.windows import closed_window_distinct
 
+# Room for an estimate of the number of users that is too low.
+USER_HEADROOM = 1.25
+
 
 def unique_visitors_approx(spark: SparkSession, tables: str) -> DataFrame:
     """The distinct users with a page view in each hour, to within 1%, in bounded memory.
@@ -71,6 +78,49 @@ def unique_visitors_rollup_approx(spark: SparkSession, tables: str) -> DataFrame
     return roll_up_visitors(write_table(summaries, f"{scratch_folder(spark, 'visitors')}/hours"))
 
 
+def split_visitors(
+    views: DataFrame, store: str, expected_users: int | None = None, false_positives: float = 0.01
+) -> DataFrame:
+    """Add each hour's summary of its users to ``store``, and split them into new and returning.
+
+    Call it for each new stretch of the log in turn; earlier ones are known by their summaries
+    alone. The first call fixes their size: once ``expected_users`` have been seen, a new user is
+    taken for a returning one at the rate ``false_positives``. By default, that many are expected
+    as these views have, and a quarter more.
+    """
+    spark, settings = views.sparkSession, SharedPath(views.sparkSession, f"{store}/_shape.json")
+    hourly = having_values(views, "user_id", "ts").withColumns(WHOLE_HOURS.bounds("ts"))
+    visitors = materialize(hourly.select(*BOUNDS, "user_id").distinct())
+    if not settings.exists():
+        if expected_users is None:
+            estimate = visitors.agg(F.approx_count_distinct("user_id", 0.02)).first()[0]
+            expected_users = round(USER_HEADROOM * estimate)
+        settings.write_json(asdict(BloomShape.for_capacity(expected_users, false_positives)))
+    shape = BloomShape(**settings.read_json())
+    bloom_filters(visitors, ["window_start"], "user_id", shape).write.parquet(store, "append")
+    known = with_seen_before(visitors, spark.read.parquet(store), "window_start", "user_id", shape)
+    return known.groupBy(*BOUNDS).agg(
+        F.count("*").alias("visitors"),
+        F.count_if(~F.col("seen_before")).alias("new_visitors"),
+        F.count_if("seen_before").alias("returning_visitors"),
+    )
+
+
+def new_returning_visitors_approx(
+    spark: SparkSession,
+    tables: str,
+    expected_users: int | None = None,
+    false_positives: float = 0.01,
+) -> DataFrame:
+    """Each hour's visitors, split into new and returning by stored summaries of earlier hours.
+
+    A summary is a Bloom filter of about ten bits per expected user. ``visitors`` is exact. A
+    returning user is always recognised, and under one new user in a hundred is taken for one.
+    """
+    views, store = page_views(archived_actions(spark, tables)), scratch_folder(spark, "visitors")
+    return split_visitors(views, store, expected_users, false_positives)
+
+
 def unique_visitors_live(behavior_topic: DataFrame, time: EventTime, target: str) -> StreamJob:
     """Emit each hour's exact number of visitors as it closes."""
     views = page_views(parse_behavior(behavior_topic, "msg_value").accepted)

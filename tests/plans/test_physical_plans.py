@@ -19,9 +19,11 @@ def plan(spark, tables):
         "hot_products",
         "login_alert_visits",
         "login_fails_adjacent",
+        "new_returning_visitors_approx",
         "payment_full_join",
         "payment_interval_join",
         "payment_reconciliation",
+        "purchase_funnel",
         "running_stats",
         "sorted_value_history",
         "user_sessions",
@@ -44,3 +46,7 @@ def test_rankings_are_cut_before_the_shuffle(plan):
 def test_skewed_totals_are_combined_before_their_one_shuffle(plan):
     text = plan("skewed_key_totals")
     assert "partial_sum" in text and text.count("Exchange") == 1
+
+
+def test_a_python_aggregate_and_its_count_share_one_shuffle(plan):
+    assert plan("sensor_medians_sql").count("Exchange") == 1
