@@ -51,12 +51,21 @@ def history_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: DataFrame
 ) -> DataFrame:
     """Pair all rows of equal key, with ``hot_keys`` from ``find_hot_keys``. Works on streams."""
-    on = [*keys, "_salt"]
+    sides = (with_salts(left, keys, hot_keys, True), with_salts(right, keys, hot_keys, False))
+    return join_salted(*sides, keys)
+
+
+def with_salts(
+    rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, is_left: bool
+) -> DataFrame:
+    """One side of a ``history_join``: each row under its own ``_salt``, or copied to all."""
     if hot_keys.count() > MAX_HOT_KEYS:
         raise ValueError(f"at most {MAX_HOT_KEYS} hot keys can be broadcast")
-    salted_left = _salted(left, keys, hot_keys, is_left=True).drop("_paired")
-    salted_right = _salted(right, keys, hot_keys, is_left=False).drop("_paired")
-    return salted_left.join(salted_right, on).drop("_salt")
+    return _salted(rows, keys, hot_keys, is_left).drop("_paired")
+
+
+def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return left.join(right, [*keys, "_salt"]).drop("_salt")
 
 
 def full_history_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -76,30 +76,41 @@ def interval_join(
 
     ``how`` is ``inner``, ``left`` or ``full``. Watermarked streams can be joined too.
     """
-    if how == "full":
-        pairs = interval_join(left, right, keys, left_ts, right_ts, within, "left")
-        mirrored = interval_join(
-            right, left.select(*keys, left_ts), keys, right_ts, left_ts, within.reversed(), "left"
-        )
-        return pairs.unionByName(mirrored.where(F.col(left_ts).isNull()), allowMissingColumns=True)
-    if how not in ("inner", "left"):
+    if how not in ("inner", "left", "full"):
         raise ValueError(f"unknown kind of interval join: {how}")
     renamed = {key: f"_other_{key}" for key in keys}
-    others = right.withColumnsRenamed(renamed).withColumn(
-        "_served", F.explode(within.cells_served(right_ts))
-    )
     conditions = [
         *(F.col(key) == F.col(other) for key, other in renamed.items()),
         F.col("_cell") == F.col("_served"),
         within.holds(F.col(left_ts), F.col(right_ts)),
     ]
+    home, served = within.own_cell(left_ts), within.cells_served(right_ts)
+    others = right.withColumnsRenamed(renamed)
+    if how != "full":
+        others = others.withColumn("_served", F.explode(served))
+        joined = left.withColumn("_cell", home).join(others, conditions, how)
+        return joined.drop("_cell", "_served", *renamed.values())
+
+    # Both sides visit the cells that they serve, so a row meets all its partners in its own cell.
+    # Only there does it count as alone, and a pair counts only in the cell of its left row.
+    right_home, visited = within.own_cell(right_ts), within.reversed().cells_served(left_ts)
+    is_at_home = F.coalesce(F.col("_cell") == home, F.col("_served") == right_home, F.lit(True))
+    others = others.withColumn("_served", F.explode_outer(_including(right_home, served)))
+    # On streams, a full join would otherwise pair null keys.
+    conditions += [F.isnotnull(key) for key in keys]
     return (
-        left.withColumn("_cell", within.own_cell(left_ts))
+        left.withColumn("_cell", F.explode_outer(_including(home, visited)))
         .join(others, conditions, how)
+        .where(is_at_home)
+        .withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
         .drop("_cell", "_served", *renamed.values())
     )
 
 
+def _including(cell: Column, cells: Column) -> Column:
+    return F.array_union(cells, F.array(cell))
+
+
 def window_join(
     left: DataFrame,
     right: DataFrame,

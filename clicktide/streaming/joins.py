@@ -3,28 +3,100 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clicktide.functions.times import SECOND, shifted
+from clicktide.operators.aggregates import latest_per_key
 from clicktide.operators.control import filter_by_control
-from clicktide.operators.history_joins import history_join
+from clicktide.operators.history_joins import MAX_HOT_KEYS, find_hot_keys, join_salted, with_salts
 from clicktide.operators.time_joins import TimeRange, interval_join
 from clicktide.operators.windows import Windows
 from clicktide.sinks.files import write_once
+from clicktide.storage import OwnFolder, SharedPath, materialize, scratch_scope
 from clicktide.streaming.event_time import EventTime, epoch_headroom
 from clicktide.streaming.jobs import StreamJob, append_to_files, commit_batches
 from clicktide.streaming.windows import bounds_of, on_clock
 
+_IS_LEFT = {"left": True, "right": False}
+
 
 def join_histories(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: DataFrame, target: str
 ) -> StreamJob:
     """Append each pair of equal key when its second row arrives. Every row is kept for ever.
 
-    ``hot_keys`` comes from ``find_hot_keys`` on past data. It decides where state lives, so the
-    table given at the job's first start is stored and used from then on.
+    ``hot_keys`` comes from ``find_hot_keys`` on past data, and spreads the state at first. When
+    the job is built again on its target, it scans that state once and splits the keys that have
+    turned hot since. After that, do not start a job that was built earlier.
     """
-    pinned = write_once(hot_keys, f"{target}/_hot_keys")
-    return append_to_files(history_join(left, right, keys, pinned), target)
+    spark, revisions = left.sparkSession, SharedPath(left.sparkSession, f"{target}/_splits")
+    first = write_once(hot_keys, f"{target}/_hot_keys")
+
+    def current() -> DataFrame:
+        if not any(name.startswith("revision") for name in revisions.names()):
+            return first
+        later = spark.read.schema(first.schema).parquet(f"{revisions.path}/revision*/hot")
+        return materialize(latest_per_key(first.union(later), keys, ["ways"]))
+
+    if _has_settled(SharedPath(spark, f"{target}/_checkpoint")):
+        with scratch_scope():
+            _split_further(current(), keys, f"{target}/_checkpoint", revisions)
+    spread, sides = current(), []
+    for (name, is_left), rows in zip(_IS_LEFT.items(), (left, right)):
+        salted = with_salts(rows, keys, spread, is_left)
+        # The state's schema must be nullable from the start, as that of copies from files is.
+        has_salt = F.col("_salt") >= 0
+        salted = salted.withColumns({c: F.when(has_salt, F.col(c)) for c in salted.columns})
+        reader = spark.readStream.schema(salted.schema)
+        sides.append(salted.union(reader.parquet(f"{revisions.path}/revision*/{name}")))
+    return append_to_files(join_salted(*sides, keys), target)
+
+
+def _has_settled(checkpoint: SharedPath) -> bool:
+    """Whether the job has run, and has no batch to repeat, which must keep its salts."""
+    begun, done = (
+        max(map(int, filter(str.isdigit, (checkpoint / log).names())), default=None)
+        for log in ("offsets", "commits")
+    )
+    return done is not None and begun == done
+
+
+def _split_further(
+    spread: DataFrame, keys: Sequence[str], checkpoint: str, revisions: SharedPath
+) -> None:
+    """Give keys more salts, and queue copies of their stored rows as input for the new ones.
+
+    No row of the side that is dealt out has a new salt yet, so the copies repeat no pair.
+    """
+    before = F.broadcast(spread.select(*keys, F.struct("ways", "split_left").alias("_was")))
+
+    def stored_rows(name: str, is_left: bool) -> DataFrame:
+        state = spread.sparkSession.read.load(checkpoint, "statestore", joinSide=name)
+        is_original = (F.col("_salt") == 0) | (F.col("_was.split_left") == is_left)
+        rows = state.select("value.*")
+        return materialize(rows.join(before, list(keys), "left").where(is_original).drop("_was"))
+
+    stored = {name: stored_rows(name, is_left) for name, is_left in _IS_LEFT.items()}
+    grown = materialize(
+        find_hot_keys(*stored.values(), keys)
+        .join(before, list(keys), "left")
+        .withColumn("split_left", F.coalesce("_was.split_left", "split_left"))
+        .withColumn("_was", F.coalesce("_was.ways", F.lit(1)))
+        .where("ways > _was")
+        .orderBy(F.desc("ways"))
+        .limit(MAX_HOT_KEYS - spread.count())
+    )
+    if grown.isEmpty():
+        return
+    staged = OwnFolder(revisions, "_revision")
+    grown.drop("_was").write.parquet(f"{staged.path}/hot")
+    for name, is_left in _IS_LEFT.items():
+        new_salts = F.expr("sequence(_was, ways - 1) AS _new")
+        copied = grown.where(F.col("split_left") != is_left).select(*keys, new_salts)
+        copies = stored[name].join(F.broadcast(copied), list(keys))
+        copies = copies.withColumn("_salt", F.explode("_new")).drop("_new")
+        copies.write.parquet(f"{staged.path}/{name}")
+    staged.publish_as(revisions / staged.name.removeprefix("_"))
 
 
 def join_in_range(

@@ -22,7 +22,7 @@ from tests.operators.test_joins import (
     in_range,
     joined,
 )
-from tests.support import assert_rows, frame, running
+from tests.support import assert_rows, frame, running, state_of
 
 
 @pytest.fixture
@@ -52,6 +52,20 @@ def test_history_join_keeps_its_first_hot_keys_across_a_restart(spark, sides, ta
     assert_rows(ids(job.read()), joined(LEFT_ROWS, RIGHT_ROWS, lambda *_: True))
 
 
+def test_a_key_that_turns_hot_is_split_at_the_next_start(spark, sides, target):
+    left, right = sides
+    none = find_hot_keys(frame(spark, LEFT, []), frame(spark, RIGHT, []), ["key"])
+    lefts = [(key, n, n) for n, key in enumerate(["a", "b", "c", *["hot"] * 57, *["a"] * 90])]
+    rights = [(key, n, n) for n, key in enumerate(["hot", "a", "b"] * 3)]
+    for part in range(3):
+        job = join_histories(left.stream, right.stream, ["key"], none, target)
+        left.deliver(lefts[50 * part : 50 * part + 50])
+        right.feed(job, rights[3 * part : 3 * part + 3])
+    assert_rows(ids(job.read()), joined(lefts, rights, lambda *_: True))
+    stored = state_of(job, joinSide="left").select("value.*")
+    assert stored.where("key = 'a'").select("_salt").distinct().count() > 4
+
+
 def test_window_join(spark, sides, target):
     time, windows = finite_time(spark, NO_TIME), Windows.tumbling(5 * SECOND)
     streams = (side.stream for side in sides)
@@ -84,6 +98,7 @@ def test_a_lone_row_waits_for_the_slower_feed(spark, sides, target):
         assert_rows(job.read(), [])
         right.deliver([("d", 4, 90_000)])
         query.processAllAvailable()
+        assert len(query.lastProgress.stateOperators) == 1
     assert_rows(job.read(), [("a", 1, 10_000, None, None), ("c", None, None, 3, 12_000)])
 
 
