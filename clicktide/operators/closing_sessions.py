@@ -89,25 +89,29 @@ def closing_sessions(
 def _outline(fresh: DataFrame, stale: DataFrame) -> DataFrame:
     """Name the sessions of the fresh spans, and find the one at each cutoff of a stale span.
 
-    Cutoffs appear as rows without ``cnt``. ``_start`` is the session's start by fresh spans alone.
+    Cutoffs appear as rows without ``cnt``. ``_start`` is the session's start by the fresh spans up
+    to a row. A span that is open only after a cutoff starts after all stale rows that met it.
     """
     members = fresh.groupBy("_key", "session_start", "session_end").agg(
         F.sum("cnt").alias("cnt"),
         F.when(F.count("_arrival") == F.count("*"), F.min("_arrival")).alias("_arrival"),
         F.min(F.greatest("session_start", "_open_from")).alias("_open_from"),
     )
-    cutoffs = stale.select("_key", "_open_from").distinct()
+    cutoffs = stale.select("_key", "_open_from", F.lit(1).alias("_is_cutoff")).distinct()
     marks = materialize(members.unionByName(cutoffs, allowMissingColumns=True))
+    order = ["_open_from", "_is_cutoff", "session_start", "session_end"]
     reach = highest(F.coalesce("session_end", "_open_from"))
     opens = F.isnull("_reached") | (F.col("_open_from") > F.col("_reached"))
-    named = materialize(
-        OrderedRows.of(marks, ["_key"], ["_open_from", "session_start", "session_end"])
+    # The latest session wins, and within it the earliest start.
+    front = F.struct("_session", (-F.unix_micros("session_start")).alias("lead"), "session_start")
+    return materialize(
+        OrderedRows.of(marks, ["_key"], order)
         .with_running(inclusive=False, _reached=reach)
         .with_running(_session=highest(F.when(opens, F.col("_open_from"))))
-        .rows.drop("_reached")
+        .with_running(_start=highest(front))
+        .rows.withColumn("_start", F.col("_start.session_start"))
+        .drop("_reached", "_is_cutoff")
     )
-    starts = named.groupBy("_key", "_session").agg(F.min("session_start").alias("_start"))
-    return named.join(materialize(starts), ["_key", "_session"])
 
 
 def _extending(stale: DataFrame, members: DataFrame) -> DataFrame:

@@ -127,13 +127,11 @@ def closing_sessions_live(
     """``closing_sessions`` on a stream: each session is emitted once, as it closes."""
 
     def step(rows: DataFrame, batch: MicroBatch, high_water: _HighWater) -> None:
-        earlier = batch.carried("open")
+        closes_at = shifted("session_end", time.delay)
+        if (earlier := batch.carried("sessions")) is not None:
+            earlier = earlier.where(closes_at > high_water.before)
         sessions = closing_sessions(rows, keys, feed.arrival, gap, time.delay, "ts", earlier)
-        closed, still_open = split_rows(
-            materialize(sessions), shifted("session_end", time.delay) <= high_water.after
-        )
-        batch.emit(closed)
-        batch.carry("open", still_open)
+        batch.emit(batch.carry("sessions", sessions).where(closes_at <= high_water.after))
 
     return _marked_in_steps(feed, time, step, target)
 
