@@ -1,16 +1,26 @@
-"""Ready-made corpus jobs: each applies one operator to a whole table of the folder ``tables``.
+"""Ready-made corpus jobs: each applies one operator to a whole table.
 
-Where SQL can state a result, or part of one, it stands beside the job for DuckDB.
+Most read theirs from the folder ``tables``. Where SQL can state a result, or part of one, it stands
+beside the job for DuckDB.
 """
 
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import attrgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.functions.arrow_rows import named_rows, record_batches
 from clicktide.llm import recipes
+from clicktide.llm.chat_format import format_chats, read_back
 from clicktide.llm.decontamination import flag_contaminated
 from clicktide.llm.mixing import Inventory
 from clicktide.llm.near_duplicates import near_duplicate_classes
 from clicktide.llm.neighbours import VectorIndex
+from clicktide.llm.prefix_trie import build_prefix_trie
 from clicktide.llm.recipes import corpus_table
 from clicktide.llm.repeated_text import Units, remove_repeated_text
 from clicktide.llm.secret_scan import RULES, scan_secrets
@@ -160,3 +170,57 @@ def document_lengths(spark: SparkSession, tables: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def describe_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the ids of those ending there.
+
+    A node is named by its smallest member and its depth. ``saved_tokens`` at the root is what
+    computing each shared turn only once would save, in code points.
+    """
+    trie = build_prefix_trie(turns, conversations)
+    none = F.lit(sha256().hexdigest())
+    return trie.nodes.join(_digests_of_ends(trie.ends), "node_id", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        *("saved_tokens", F.coalesce("ends_sha256", none).alias("ends_sha256")),
+    )
+
+
+def _digests_of_ends(ends: DataFrame) -> DataFrame:
+    """Hash each node's comma-joined ids. A hash cannot be split, so the pieces stream in."""
+    schema = pa.schema({"node_id": pa.binary(), "ends_sha256": pa.string()})
+
+    def digests(pieces: Iterator[tuple]) -> Iterator[tuple]:
+        for node_id, own in groupby(pieces, attrgetter("node_id")):
+            digest = sha256(next(own).listed.encode())
+            for piece in own:
+                digest.update(f",{piece.listed}".encode())
+            yield node_id, digest.hexdigest()
+
+    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return record_batches(digests(named_rows(batches)), schema)
+
+    return (
+        ends.selectExpr("node_id", "conv_ids[0] AS first", "array_join(conv_ids, ',') AS listed")
+        .repartition("node_id")
+        .sortWithinPartitions("node_id", "first")
+        .mapInArrow(digest_all, "node_id binary, ends_sha256 string")
+    )
+
+
+def audit_formatting(conversations: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the loss text as read back from the output.
+
+    Digests that equal those of the input prove that no text has broken out of its turn, and that
+    the model is trained on the assistant's words and nothing else.
+    """
+    read = format_chats(conversations).withColumn("back", read_back("formatted", "loss_mask"))
+    listed = F.transform("back.turns", lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
+    return read.select(
+        "conv_id",
+        F.size("back.turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length("back.loss_text").cast("long").alias("loss_chars"),
+        F.sha2("back.loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

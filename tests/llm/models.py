@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
+from math import floor
 
 
 def words_of(text: str | None) -> list[str]:
@@ -63,3 +64,40 @@ def first_lines(rows: list[tuple]) -> dict[int, list[list[str]]]:
                 seen.add(tuple(words_of(line)))
                 kept[doc_id].append(line.split())
     return kept
+
+
+def prefix_trie(talks: dict[int, list[tuple]]) -> list[tuple]:
+    """Per node: smallest member, depth, the parent's, members, children, leaves, saving, ends."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(talks.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children, nodes = Counter(prefix[:-1] for prefix in members if prefix), []
+    for prefix, ids in members.items():
+        subtree = [other for other in members if other[: len(prefix)] == prefix]
+        parent = members[prefix[:-1]][0] if prefix else None
+        leaves = sum(not children[other] for other in subtree)
+        saved = sum((len(members[other]) - 1) * len(other[-1][1]) for other in subtree if other)
+        ends = [conv_id for conv_id in ids if len(talks[conv_id]) == len(prefix)]
+        nodes.append((ids[0], len(prefix), parent, len(ids), children[prefix], leaves, saved, ends))
+    return nodes
+
+
+def hard_negatives(rows: list[tuple], every: int) -> list[tuple]:
+    """Score each anchor against all ``(id, label, vector)``, and pick from the sorted list."""
+    triples = []
+    for anchor, own_label, own in rows:
+        if anchor % every:
+            continue
+        scored = [
+            (sum(floor(256 * x) * floor(256 * y) for x, y in zip(own, vector)), vec_id, label)
+            for vec_id, label, vector in rows
+        ]
+        scored.sort(key=lambda entry: (-entry[0], entry[1]))
+        alike = [entry for entry in scored if entry[2] == own_label and entry[1] != anchor]
+        others = [entry for entry in scored if entry[2] != own_label]
+        for place, (level, positive, _) in enumerate(alike[:5], 1):
+            hard = [entry for entry in others if 30 * level <= 100 * entry[0] <= 90 * level]
+            for rank, (score, negative, _) in enumerate(hard[:10], 1):
+                triples.append((anchor, positive, rank, negative, level, score, place))
+    return triples
