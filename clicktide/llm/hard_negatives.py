@@ -107,12 +107,12 @@ def mine_hard_negatives(
     candidates = usable.where(is_finite).drop("is_anchor")
     anchors = _numbered(usable.where(is_finite & F.col("is_anchor")).drop("is_anchor"), "anchor")
 
-    found = _in_blocks(anchors, candidates, F.col("label"), _find_positives, mining)
+    found = _in_blocks(anchors, candidates, ["label"], _find_positives, mining)
     best = _merged(found, mining.positives).toDF("anchor", "positive_rank", "positive_id", "score")
     positives = _numbered(best, "pair")
     windows = positives.groupBy("anchor").agg(F.collect_list(F.struct("pair", "score")).alias("of"))
     asking = anchors.join(windows, "anchor")
-    found = _in_blocks(asking, candidates, F.lit(0), _find_negatives, mining)
+    found = _in_blocks(asking, candidates, [], _find_negatives, mining)
     return (
         _merged(found, mining.negatives)
         .toDF("pair", "rank", "negative_id", "negative_score")
@@ -130,20 +130,24 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _in_blocks(
-    anchors: DataFrame, candidates: DataFrame, group: Column, search: Callable, mining: Mining
+    anchors: DataFrame, candidates: DataFrame, group: list[str], search: Callable, mining: Mining
 ) -> DataFrame:
     """Let every block of a group's anchors ``search`` every block of its candidates."""
     sides = {"parties": anchors, "shards": candidates}
-    sides = {name: rows.withColumn("group", group) for name, rows in sides.items()}
     blocks = F.ceil(F.count("*") / mining.block_rows)
-    parties, shards = (rows.groupBy("group").agg(blocks.alias(n)) for n, rows in sides.items())
-    sizes = measured(parties.join(shards, "group"))
+    counts = {name: rows.groupBy(group).agg(blocks.alias(name)) for name, rows in sides.items()}
+    if group:
+        sizes = measured(counts["parties"].join(counts["shards"], group))
+        sides = {name: rows.join(sizes, group) for name, rows in sides.items()}
+    else:
+        sizes = {name: F.lit(max(1, n.first()[0])).cast("long") for name, n in counts.items()}
+        sides = {name: rows.withColumns(sizes) for name, rows in sides.items()}
 
     def dealt(cut: str, repeated: str, identity: str):
         own = F.pmod(F.xxhash64(identity), F.col(cut))
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(repeated) - 1))
-        rows = sides[cut].join(sizes, "group").withColumn(cut, own).withColumn(repeated, every)
-        return rows.groupBy("group", "parties", "shards")
+        rows = sides[cut].withColumn(cut, own).withColumn(repeated, every)
+        return rows.groupBy(*group, "parties", "shards")
 
     meetings = dealt("parties", "shards", "anchor").cogroup(dealt("shards", "parties", "id"))
     return meetings.applyInArrow(lambda asking, offered: search(asking, offered, mining), _HEAPS)
