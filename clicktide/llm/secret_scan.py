@@ -1,30 +1,37 @@
 """Finding credentials in texts, also beneath any nesting of encodings."""
 
-import binascii
-import bz2
 import html
-import lzma
 import re
 import unicodedata
-import zlib
-from collections import deque
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
-from urllib.parse import unquote
+from functools import partial
+from math import inf
+from urllib.parse import unquote, unquote_plus
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 
+from clicktide.llm.byte_streams import (
+    BACKSLASH_ESCAPE,
+    FORM_ESCAPE,
+    PERCENT_ESCAPE,
+    Pieces,
+    from_base64,
+    inflated,
+    run_at,
+    unescaped,
+    windows,
+)
 from clicktide.llm.texts import TextFunction, map_texts
 
-MAX_INFLATED_BYTES = 32 << 20
-# The kind of a span that inflates beyond the limit, and so could not be scanned to its end.
+# Decoded bytes are scanned in chunks, which overlap by more than any rule has to see at once.
+CHUNK_BYTES, OVERLAP_BYTES = 2 << 20, 128 << 10
+# The kind of a span that inflates beyond a caller's limit, and so was not scanned to its end.
 OVERSIZED = "oversized"
 
 
@@ -55,41 +62,29 @@ RULES = (
 
 _HEX = "[0-9A-Fa-f]"
 _TAIL = f"(?:%[89ABab]{_HEX})"
-# One percent-encoded UTF-8 character.
+# One percent-encoded UTF-8 character, or a percent sign that was encoded any number of times.
 _URL_ESCAPE = re.compile(
-    f"%(?:[0-7]{_HEX}|[CDcd]{_HEX}{_TAIL}|[Ee]{_HEX}{_TAIL}{{2}}|[Ff][0-4]{_TAIL}{{3}})"
+    f"%(?:(?:25)+|[0-7]{_HEX}|[CDcd]{_HEX}{_TAIL}|[Ee]{_HEX}{_TAIL}{{2}}|[Ff][0-4]{_TAIL}{{3}})"
 )
 # A backslash escape, an HTML reference, a full-width form or an invisible character.
 _UNICODE_ESCAPE = re.compile(
     rf"\\(?:x{_HEX}{{2}}|u{_HEX}{{4}}|U{_HEX}{{8}}|u\{{{_HEX}{{1,6}}\}}|[\"'/])"
-    rf"|&(?:#[0-9]{{1,7}}|#[xX]{_HEX}{{1,6}}|quot|apos|amp|equals|colon);"
+    rf"|&(?:#[0-9]{{1,7}}|#[xX]{_HEX}{{1,6}}|quot|apos|(?:amp;)*amp|equals|colon);"
     "|[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]"
 )
+_FORM_ESCAPE = re.compile(rf"\+|{_URL_ESCAPE.pattern}")
+_ANY_ESCAPE = re.compile(f"{_URL_ESCAPE.pattern}|{_UNICODE_ESCAPE.pattern}")
+# Below this depth a line's escapes are decoded in one order only, or the ways there would multiply.
+_BRANCHING_DEPTH = 6
+_MOST_SPELT_OUT = 3
 _DIGIT = "[A-Za-z0-9+/_-]"
 # A run in either base64 alphabet. One that fills a line may go on in the next.
 _BASE64 = re.compile(rf"{_DIGIT}{{16,}}(?:(?<={_DIGIT}{{60}})\r?\n{_DIGIT}+)*={{0,2}}")
 _PLAIN_WORD = re.compile(f"[A-Za-z][a-z]*(?!{_DIGIT})")
 # Part of every such run that is not a plain word.
 _BASE64_HINT = f"{_DIGIT}{{8}}[A-Z0-9+/_-]|(?:{_DIGIT}[A-Z]|[0-9+/_-]){_DIGIT}{{8}}"
-_TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "\r\n=")
 _PRINTABLE_RUN = re.compile(rb"[\t\n\r -~]{12}")
 
-_ZLIB_HEADERS = [n.to_bytes(2) for n in range(0, 1 << 15, 31) if n & 0x0F00 == 0x0800]
-# The start of one member of a compressed stream, in a group named for its codec.
-_MEMBER = re.compile(
-    rb"(?P<gzip>\x1f\x8b)|(?P<bzip2>BZh)|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
-    rb"|(?P<zlib>%b)" % b"|".join(map(re.escape, _ZLIB_HEADERS))
-)
-_DECOMPRESSORS = {
-    "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
-    "zlib": zlib.decompressobj,
-    "bzip2": bz2.BZ2Decompressor,
-    "xz": lzma.LZMADecompressor,
-    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
-}
-# Zstandard takes no bound on its output, but makes only about 8 MiB of so many bytes.
-_FEED_BYTES = 256
-
 _SECRETS = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
 _SECRET = pa.struct(
     {"kind": pa.utf8(), "start": pa.int64(), "end": pa.int64(), "encodings": pa.list_(pa.utf8())}
@@ -100,18 +95,23 @@ def scan_secrets(
     docs: DataFrame,
     text: str = "text",
     rules: Sequence[Rule] = RULES,
-    max_inflated_bytes: int = MAX_INFLATED_BYTES,
+    max_inflated_bytes: int | None = None,
 ) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start``, ``end`` and the ``encodings`` that hid it.
 
     Offsets count code points of the original text, and the end is exclusive. A secret under base64
-    spans the whole encoded run. Secrets are ordered by start, then by rule. An encoded run that
-    inflates beyond ``max_inflated_bytes`` is scanned that far and reported as ``OVERSIZED``.
-    A null or empty text has no secrets. Every row gives one row, and nothing is shuffled.
+    or compression spans the whole encoded run. A hidden secret inside the span of another of its
+    kind is not listed again, and a long run of one encoding is named once, as in ``url*20``.
+    Secrets are ordered by start, then by rule.
+
+    Texts of any length are scanned whole, and compressed runs to their end, in bounded memory. To
+    bound the time spent on a compression bomb too, pass ``max_inflated_bytes``: a run is then
+    scanned that far and reported as ``OVERSIZED``. A null or empty text has no secrets. Every row,
+    repeated or not, gives one row, so an empty table gives none. Nothing is shuffled.
     """
 
     def prepare() -> TextFunction:
-        hints = [_URL_ESCAPE.pattern, _UNICODE_ESCAPE.pattern, _BASE64_HINT]
+        hints = [f"%{_HEX}{{2}}", _UNICODE_ESCAPE.pattern, _BASE64_HINT]
         anything = "|".join(f"(?:{part})" for part in [*(rule.pattern for rule in rules), *hints])
 
         def scan(texts: pa.Array) -> pa.Array:
@@ -129,64 +129,154 @@ def scan_secrets(
 
 
 @dataclass(frozen=True)
-class _Layer:
-    """Decoded content, with the original span of each character. Bytes await decompression."""
+class _Chain:
+    """The encodings above a layer, from the outside in, as runs of a name and a count."""
+
+    runs: tuple[tuple[str, int], ...] = ()
+    depth: int = 0
+
+    def under(self, encoding: str) -> "_Chain":
+        if self.runs and self.runs[-1][0] == encoding:
+            return _Chain((*self.runs[:-1], (encoding, self.runs[-1][1] + 1)), self.depth + 1)
+        return _Chain((*self.runs, (encoding, 1)), self.depth + 1)
+
+    def names(self) -> Iterator[str]:
+        for name, count in self.runs:
+            yield from [name] * count if count <= _MOST_SPELT_OUT else [f"{name}*{count}"]
+
+
+@dataclass(frozen=True)
+class _Text:
+    """Decoded text, with the original span of each character."""
 
-    content: str | bytes
+    content: str
     starts: np.ndarray
     ends: np.ndarray
-    encodings: tuple[str, ...] = ()
+    chain: _Chain
 
     def origin(self, start: int = 0, end: int = 0) -> tuple[int, int]:
         """The original span of a part of the content, by default of all of it."""
         return int(self.starts[start]), int(self.ends[end - 1])
 
-    def opaque(self, content: str | bytes, span: tuple[int, int], *encoding: str) -> "_Layer":
-        """The layer below, where every character stems from all of ``span``."""
-        starts, ends = (np.broadcast_to(bound, len(content)) for bound in span)
-        return _Layer(content, starts, ends, (*self.encodings, *encoding))
+    def identity(self) -> tuple:
+        return xxhash.xxh3_128_digest(self.content), self.content and self.origin()
+
+
+@dataclass(frozen=True)
+class _Bytes:
+    """Decoded bytes that all stem from ``span``. If large, they are decoded anew each time."""
+
+    read: Callable[[], Pieces]
+    span: tuple[int, int]
+    chain: _Chain
+    may_be_text: bool = True
+
+    def identity(self) -> tuple:
+        digest = xxhash.xxh3_128()
+        for piece in self.read():
+            digest.update(piece)
+        return digest.digest(), self.span, self.may_be_text
+
+
+@dataclass(frozen=True)
+class _ByteEncoding:
+    """A way to write bytes as a ``run`` of text, which holds the ``sign`` and stops at an ``end``.
+
+    Escapes are also decoded in place, so their bytes are of use only if they are compressed.
+    """
+
+    name: str
+    sign: str
+    run: re.Pattern
+    end: re.Pattern
+    decoders: Sequence[Callable[[Pieces], Pieces]]
+
+    def layers(self, read: Callable[[], Pieces], span: tuple, chain: _Chain) -> Iterator[_Bytes]:
+        for decoder in self.decoders:
+            decoded = partial(lambda decode: decode(read()), decoder)
+            yield _Bytes(decoded, span, chain.under(self.name), may_be_text=not self.sign)
+
+
+_BYTE_ENCODINGS = (
+    # A path or a label in front, such as "data/", is part of a base64 run and shifts it.
+    _ByteEncoding(
+        "base64",
+        "",
+        _BASE64,
+        re.compile(rb"[^A-Za-z0-9+/_\r\n-]"),
+        [partial(from_base64, skipped=skipped) for skipped in range(4)],
+    ),
+    _ByteEncoding(
+        "url",
+        "%",
+        re.compile(f"(?<![!-~])(?=[!-~]*?%{_HEX}{{2}})[!-~]+"),
+        re.compile(rb"[^!-~]"),
+        [partial(unescaped, escape=escape) for escape in (PERCENT_ESCAPE, FORM_ESCAPE)],
+    ),
+    _ByteEncoding(
+        "unicode",
+        "\\x",
+        re.compile(rf"(?<![!-~])(?=[!-~]*?\\x{_HEX}{{2}})[ -~]*\\x{_HEX}{{2}}[!-~]*"),
+        re.compile(rb"[^ -~]"),
+        [partial(unescaped, escape=BACKSLASH_ESCAPE)],
+    ),
+)
 
 
 def find_secrets(
-    text: str, rules: Sequence[Rule] = RULES, max_inflated_bytes: int = MAX_INFLATED_BYTES
+    text: str, rules: Sequence[Rule] = RULES, max_inflated_bytes: int | None = None
 ) -> list[tuple[str, int, int, tuple[str, ...]]]:
     """Scan a text and every layer that it decodes to, until no new layer appears."""
-    starts = np.arange(len(text) + 1, dtype=np.int32)
-    worklist = deque([_Layer(text, starts[:-1], starts[1:])])
-    seen: set[tuple] = set()
-    found: dict[tuple[str, int, int], tuple[str, ...]] = {}
-    # All layers beneath an encoded run have its span, and so share its allowance.
-    allowances: dict[tuple[int, int], int] = {}
-    # What a run inflates to is scanned first, so that memory holds one such run at a time.
-    unpacked: deque[_Layer] = deque()
-    while pending := unpacked or worklist:
-        layer = pending.popleft()
-        content = layer.content
-        if not content:
-            continue
+    found: dict[tuple[str, int, int], _Chain] = {}
+    # All layers beneath an encoded run have its span, and so share its limit.
+    spent: Counter[tuple[int, int]] = Counter()
+
+    def report(kind: str, span: tuple[int, int], chain: _Chain) -> None:
+        if chain.depth < found.setdefault((kind, *span), chain).depth:
+            found[kind, *span] = chain
+
+    def inflations(layer: _Bytes) -> Iterator[_Bytes]:
+        limit = inf if max_inflated_bytes is None else max_inflated_bytes - spent[layer.span]
+        sizes, small = Counter(), defaultdict(list)
+        for codec, piece in _inflated_up_to(layer, limit + 1):
+            sizes[codec] += len(piece)
+            small[codec] += [piece] if sizes[codec] <= CHUNK_BYTES else []
+        spent[layer.span] += min(sizes.total(), limit)
+        for codec in sizes:
+            if sizes.total() > limit:
+                report(OVERSIZED, layer.span, layer.chain.under(codec))
+            fits = sizes[codec] <= CHUNK_BYTES
+            read = partial(iter, small[codec]) if fits else partial(_members, layer, codec, limit)
+            yield _Bytes(read, layer.span, layer.chain.under(codec))
+
+    starts, seen = np.arange(len(text) + 1, dtype=np.int32), set()
+    worklist: list = [_Text(text, starts[:-1], starts[1:], _Chain())]
+    while worklist:
+        layer = worklist.pop()
+        if isinstance(layer, Iterator):
+            # A chunk is finished with before the next one is decoded.
+            worklist += [layer, chunk] if (chunk := next(layer, None)) else []
         # Meeting the same content at the same place again means a cycle, or a second way to it.
-        identity = (type(content), xxhash.xxh3_128_digest(content), layer.origin())
-        if identity in seen:
-            continue
-        seen.add(identity)
-        if isinstance(content, str):
-            for kind, span in _matches(content, rules):
-                found.setdefault((kind, *layer.origin(*span)), layer.encodings)
-            pending.extend(_unescaped_lines(layer, "url", _URL_ESCAPE, unquote))
-            pending.extend(_unescaped_lines(layer, "unicode", _UNICODE_ESCAPE, _plain_character))
-            pending.extend(_base64_runs(layer))
-            continue
-        if _is_readable(content):
-            pending.append(layer.opaque(content.decode(errors="replace"), layer.origin()))
-        allowance = allowances.get(layer.origin(), max_inflated_bytes)
-        for codec, inflated in _inflations(content, allowance + 1):
-            if len(inflated) > allowance:
-                found.setdefault((OVERSIZED, *layer.origin()), (*layer.encodings, codec))
-            unpacked.append(layer.opaque(inflated[:allowance], layer.origin(), codec))
-            allowances[layer.origin()] = allowance = max(0, allowance - len(inflated))
+        elif (identity := layer.identity()) not in seen:
+            seen.add(identity)
+            if isinstance(layer, _Bytes):
+                worklist += [*inflations(layer), _chunks(layer)]
+                continue
+            for kind, span in _matches(layer.content, rules):
+                report(kind, layer.origin(*span), layer.chain)
+            worklist += [*reversed(list(_unescaped_lines(layer))), *_encoded_runs(layer)]
     kinds = [*(rule.kind for rule in rules), OVERSIZED]
-    in_order = sorted(found, key=lambda span: (span[1], kinds.index(span[0]), span[2]))
-    return [(*span, found[span]) for span in in_order]
+    in_order = sorted(_outermost(found), key=lambda span: (span[1], kinds.index(span[0]), span[2]))
+    return [(*span, tuple(found[span].names())) for span in in_order]
+
+
+def _outermost(found: dict[tuple[str, int, int], _Chain]) -> Iterator[tuple[str, int, int]]:
+    """The spans in plain sight, and the hidden ones that lie within no other of their kind."""
+    reached: dict[str, int] = {}
+    for kind, start, end in sorted(found, key=lambda span: (span[1], -span[2])):
+        if end > reached.get(kind, 0) or not found[kind, start, end].depth:
+            reached[kind] = max(end, reached.get(kind, 0))
+            yield kind, start, end
 
 
 def _matches(text: str, rules: Sequence[Rule]) -> Iterator[tuple[str, tuple[int, int]]]:
@@ -196,25 +286,34 @@ def _matches(text: str, rules: Sequence[Rule]) -> Iterator[tuple[str, tuple[int,
                 yield rule.kind, match.span()
 
 
-def _unescaped_lines(
-    layer: _Layer, encoding: str, escape: re.Pattern, decode: Callable[[str], str]
-) -> Iterator[_Layer]:
-    """Each line that has escapes, with them decoded in place to one character or none."""
+def _unescaped_lines(layer: _Text) -> Iterator[_Text]:
+    """Each line that has escapes, once for each way of decoding them."""
     text, end = layer.content, 0
-    while first := escape.search(text, end):
+    while first := _ANY_ESCAPE.search(text, end):
         start = text.rfind("\n", 0, first.start()) + 1
         end = text.find("\n", first.end()) + 1 or len(text)
-        stays, ends = np.ones(end - start, bool), layer.ends[start:end].copy()
-        pieces, copied = [], start
-        for match in escape.finditer(text, start, end):
-            character = decode(match[0])[:1]
-            pieces += [text[copied : match.start()], character]
-            copied = match.end()
-            stays[match.start() - start + len(character) : copied - start] = False
-            ends[match.start() - start] = ends[copied - start - 1]
-        line = "".join(pieces) + text[copied:end]
-        encodings = (*layer.encodings, encoding)
-        yield _Layer(line, layer.starts[start:end][stays], ends[stays], encodings)
+        ways = [("url", _URL_ESCAPE, unquote), ("unicode", _UNICODE_ESCAPE, _plain_character)]
+        if _URL_ESCAPE.search(text, start, end):
+            ways.append(("form", _FORM_ESCAPE, unquote_plus))
+        ways = [way for way in ways if way[1].search(text, start, end)]
+        for way in ways if layer.chain.depth < _BRANCHING_DEPTH else ways[:1]:
+            yield _unescaped_line(layer, start, end, *way)
+
+
+def _unescaped_line(
+    layer: _Text, start: int, end: int, encoding: str, escape: re.Pattern, decode: Callable
+) -> _Text:
+    """A line with its escapes decoded in place, each to one character or none."""
+    text, pieces, copied = layer.content, [], start
+    stays, ends = np.ones(end - start, bool), layer.ends[start:end].copy()
+    for match in escape.finditer(text, start, end):
+        character = decode(match[0])[:1]
+        pieces += [text[copied : match.start()], character]
+        copied = match.end()
+        stays[match.start() - start + len(character) : copied - start] = False
+        ends[match.start() - start] = ends[copied - start - 1]
+    line = "".join(pieces) + text[copied:end]
+    return _Text(line, layer.starts[start:end][stays], ends[stays], layer.chain.under(encoding))
 
 
 def _plain_character(escape: str) -> str:
@@ -228,48 +327,45 @@ def _plain_character(escape: str) -> str:
     return "\ufffd" if code > 0x10FFFF or 0xD800 <= code <= 0xDFFF else chr(code)
 
 
-def _base64_runs(layer: _Layer) -> Iterator[_Layer]:
-    for run in _BASE64.finditer(layer.content):
-        if _PLAIN_WORD.match(run[0]):
-            continue
-        digits = run[0].translate(_TO_STANDARD_BASE64)
-        # A path or a label in front, such as "data/", is part of the run and shifts it.
-        for skipped in range(4):
-            usable = digits[skipped : -1 if (len(digits) - skipped) % 4 == 1 else None]
-            content = binascii.a2b_base64(usable + "==")
-            yield layer.opaque(content, layer.origin(*run.span()), "base64")
-
-
-def _is_readable(content: bytes) -> bool:
-    return bool(_PRINTABLE_RUN.search(content)) or "\ufffd" not in content.decode(errors="replace")
-
-
-def _inflations(content: bytes, limit: int) -> Iterator[tuple[str, bytes]]:
-    """The codecs and up to ``limit`` inflated bytes in all, if ``content`` is compressed.
-
-    Successive members of one codec are joined, as a secret may lie across their boundary.
-    """
-    for codec, pieces in groupby(_inflated_pieces(content, limit), key=itemgetter(0)):
-        yield codec, b"".join(piece for _, piece in pieces)
-
-
-def _inflated_pieces(content: bytes, limit: int) -> Iterator[tuple[str, bytes]]:
-    """Inflate member after member, passing over any padding or damage between them."""
-    member = _MEMBER.match(content)
-    while member and limit:
-        codec, end = member.lastgroup, len(content)
-        decompressor = _DECOMPRESSORS[codec]()
-        for at in range(member.start(), len(content), _FEED_BYTES):
-            fed = content[at : at + _FEED_BYTES]
-            bound = () if codec == "zstd" else (limit,)
-            try:
-                piece = decompressor.decompress(fed, *bound)[:limit]
-            except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-                end = max(at, member.end())
-                break
-            yield codec, piece
-            limit -= len(piece)
-            if decompressor.eof or not limit:
-                end = at + len(fed) - len(decompressor.unused_data)
-                break
-        member = _MEMBER.search(content, end)
+def _encoded_runs(layer: _Text) -> Iterator[_Bytes]:
+    for encoding in _BYTE_ENCODINGS:
+        for run in encoding.run.finditer(layer.content) if encoding.sign in layer.content else ():
+            if encoding.sign or not _PLAIN_WORD.match(run[0]):
+                read = partial(iter, [run[0].encode()])
+                yield from encoding.layers(read, layer.origin(*run.span()), layer.chain)
+
+
+def _chunks(layer: _Bytes) -> Iterator[_Text | _Bytes]:
+    """The readable chunks of some bytes as text, and whole any encoded run that a chunk cuts."""
+    if not layer.may_be_text:
+        return
+    followed_to: Counter[str] = Counter()
+    for offset, chunk in windows(layer.read(), CHUNK_BYTES, OVERLAP_BYTES):
+        text = chunk.decode(errors="replace")
+        if "\ufffd" not in text or _PRINTABLE_RUN.search(chunk):
+            starts, ends = (np.broadcast_to(bound, len(text)) for bound in layer.span)
+            yield _Text(text, starts, ends, layer.chain)
+        for encoding in _BYTE_ENCODINGS if len(chunk) == CHUNK_BYTES else ():
+            for run in encoding.run.finditer(chunk.decode("latin-1")):
+                may_go_on = run.end() > CHUNK_BYTES - OVERLAP_BYTES // 2
+                if may_go_on and run.start() < CHUNK_BYTES - OVERLAP_BYTES:
+                    if offset + run.start() >= followed_to[encoding.name]:
+                        read = partial(_run_in, layer, offset + run.start(), encoding.end)
+                        yield from encoding.layers(read, layer.span, layer.chain)
+                    followed_to[encoding.name] = offset + run.end()
+
+
+def _run_in(layer: _Bytes, offset: int, end: re.Pattern) -> Pieces:
+    return run_at(layer.read(), offset, end)
+
+
+def _members(layer: _Bytes, codec: str, limit: float) -> Pieces:
+    """The members of one codec are joined, as a secret may lie across their boundary."""
+    return (piece for of, piece in _inflated_up_to(layer, limit) if of == codec)
+
+
+def _inflated_up_to(layer: _Bytes, limit: float) -> Iterator[tuple[str, bytes]]:
+    for codec, piece in inflated(layer.read()):
+        yield codec, piece[: min(limit, len(piece))]
+        if (limit := limit - len(piece)) <= 0:
+            return

@@ -8,6 +8,7 @@ import tracemalloc
 import zlib
 from base64 import b64encode, encodebytes, urlsafe_b64encode
 from itertools import product
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -83,11 +84,52 @@ def test_depth_has_no_limit():
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
-    monkeypatch.setattr(secret_scan, "_inflations", lambda content, limit: [("quine", content)])
+    monkeypatch.setattr(secret_scan, "inflated", lambda pieces: (("quine", p) for p in pieces))
     hidden = b64encode(ASSIGNED.encode()).decode()
     assert found_texts(hidden) == [("assign", hidden)]
 
 
+@pytest.mark.parametrize("text", ["%" + "25" * 2000 + "41", "\\" + "x5c" * 300 + f"x30{HEX}"])
+def test_a_text_that_unwraps_to_itself_again_and_again_gives_a_small_result(text):
+    found = find_secrets(text)
+    assert 1 <= len(found) <= 2 and all(len(encodings) <= 1 for *_, encodings in found)
+
+
+@pytest.mark.parametrize("codec", [gzip, zlib, bz2, lzma, zstandard], ids=lambda c: c.__name__)
+def test_compressed_bytes_are_found_behind_a_path_and_under_escapes(codec):
+    packed = codec.compress(f"{prose(random.Random(3), 200)} {ASSIGNED}".encode())
+    paths = (path + b64encode(packed).decode() for path in ("data/", "org/api/v1/blobs/"))
+    escaped = ("".join(f"\\x{byte:02x}" for byte in packed), quote(packed), quote_plus(packed))
+    for hidden in (*paths, *escaped):
+        assert found_texts(f"see {hidden} here") == [("assign", hidden)]
+    assert [kind for kind, _ in found_texts(f"blob = {packed + bytes(1)!r}")] == ["assign"]
+
+
+def test_a_form_has_plus_signs_for_spaces():
+    assert found_texts("a=1&password+%3D+madeUp4Test") == [("assign", "password+%3D+madeUp4Test")]
+
+
+def test_a_large_run_is_inflated_to_its_end_in_bounded_memory():
+    hidden = b64encode(gzip.compress(bytes([255]) * (40 << 20) + f" {ASSIGNED}".encode())).decode()
+    tracemalloc.start()
+    try:
+        found = found_texts(hidden)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [("assign", hidden)] and peak < 30 << 20
+
+
+def test_secrets_and_encoded_runs_are_found_across_chunks(monkeypatch):
+    monkeypatch.setattr(secret_scan, "CHUNK_BYTES", 400)
+    monkeypatch.setattr(secret_scan, "OVERLAP_BYTES", 100)
+    wrap, long_text = WRAPPERS["base64", "gzip"], f"{prose(random.Random(4), 2000)} {ASSIGNED}"
+    inner = [ASSIGNED, wrap(long_text), quote(gzip.compress(long_text.encode()))]
+    for lead, content in product(range(250, 420, 17), inner):
+        hidden = wrap(f"{'.' * lead} {content} {'.' * 500}")
+        assert found_texts(hidden) == [("assign", hidden)]
+
+
 def test_a_compression_bomb_is_reported_and_scanned_up_to_the_limit():
     bomb = b64encode(gzip.compress(ACCESS.encode() + b" " * 100_000)).decode()
     assert found_texts(bomb, max_inflated_bytes=1000) == [("access", bomb), (OVERSIZED, bomb)]
