@@ -1,6 +1,7 @@
 """Working on a task's texts as arrays of bytes and words, a bounded number of bytes at a time."""
 
 import ctypes
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_ASCII_SPACE = re.compile(rb"[\t-\r ]")
+
 TextFunction = Callable[[pa.Array], pa.Array]
 
 
@@ -57,6 +60,22 @@ def byte_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice
         start = stop
 
 
+def in_pieces(texts: pa.Array, overlap_bytes: int = 0) -> Iterator[pa.Array]:
+    """A run from ``byte_slices`` as it is or, if it is one long text, that cut at white space."""
+    if not is_one_long_text(texts):
+        yield texts
+        return
+    content, start = memoryview(texts[0].as_buffer()), 0
+    while cut := _ASCII_SPACE.search(content, start + BATCH_BYTES + overlap_bytes):
+        yield pa.array([content[start : cut.start()].tobytes()], pa.string())
+        start = _ASCII_SPACE.search(content, cut.start() - overlap_bytes).start()
+    yield pa.array([content[start:].tobytes()], pa.string())
+
+
+def is_one_long_text(texts: pa.Array) -> bool:
+    return len(texts) == 1 and texts[0].as_buffer().size > BATCH_BYTES
+
+
 def map_texts(
     text: Column | str,
     prepare: Callable[[], TextFunction],

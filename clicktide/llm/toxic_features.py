@@ -1,14 +1,22 @@
-"""A few dense numbers that describe how abusive a whole text looks."""
+"""A few dense numbers that describe how abusive each stretch of a text looks."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clicktide.llm.texts import Words, fold_case, offsets_of, run_positions, run_sums
+from clicktide.llm.texts import (
+    Utf8,
+    Words,
+    fold_case,
+    in_pieces,
+    offsets_of,
+    run_positions,
+    run_sums,
+)
 
 # Everyday English insults and swear words. Other languages and slang are learnt from the labels.
 ABUSIVE_WORDS = tuple(
@@ -25,12 +33,17 @@ SECOND_PERSON = tuple(
 # Digits and signs that are written for the letters they resemble.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
+# Windows overlap by half, so any passage of half this length lies whole in one.
+WINDOW_WORDS = 400
 STEM_LETTERS = 5
 NEAR_WORDS = 5
 BURST_WORDS = 50
 # Learnt terms are counted once for each of these strengths that they reach.
 STRENGTH_TIERS = (0.3, 0.6, 0.85)
 
+Badness = Callable[[dict[str, np.ndarray]], np.ndarray]
+
+_OVERLAP_BYTES = 32 * WINDOW_WORDS
 _EDGE_PUNCTUATION = "".join(c for c in string.punctuation + "«»“”‘’¡¿…" if c not in LOOK_ALIKES)
 _DISGUISE = r"\pL[0-9@$*!#_.]+\pL|^[0-9@$]\pL{2}|\pL{2}[0-9@$]$"
 
@@ -64,25 +77,38 @@ class Featurizer:
         self._abusive = fold_case(pa.array(abusive_words, pa.large_string()))
         self._second_person = fold_case(pa.array(SECOND_PERSON, pa.large_string()))
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        matrix = np.column_stack(list(self.by_name(texts).values())).astype(np.float64)
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * matrix.shape[1], matrix.ravel())
+    def by_name(self, texts: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Each window's text, and each feature's value for each window.
 
-    def by_name(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Each feature's value for each text. All are 0 for a text without words."""
-        words = Words.of(texts)
+        Every text has a window, whose features are all 0 if it has no words. Densities are per
+        ``WINDOW_WORDS`` even in a shorter text, so harmless words around an insult dilute nothing.
+        """
+        words, step = Words.of(texts), WINDOW_WORDS // 2
         text, position = run_positions(words.counts)
+        owner, number = run_positions(np.maximum((words.counts - 1) // step, 1))
+        low = words.bounds[owner] + number * step
+        high = np.minimum(low + WINDOW_WORDS, words.bounds[owner + 1])
         plain, is_disguised = _plain_words(words.spellings)
 
         def per_word(of_spelling: pa.Array) -> np.ndarray:
             return of_spelling.to_numpy(zero_copy_only=False)[words.spelling]
 
+        def count(of_word: np.ndarray) -> np.ndarray:
+            before = offsets_of(of_word)
+            return before[high] - before[low]
+
         def density(of_word: np.ndarray) -> np.ndarray:
-            return run_sums(of_word, words.bounds) / np.maximum(words.counts, 1)
+            return count(of_word) / WINDOW_WORDS
 
-        def largest(at: np.ndarray, values: np.ndarray) -> np.ndarray:
-            maxima = np.zeros(len(texts))
-            np.maximum.at(maxima, text[at], values)
+        def in_windows(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Every pair of a window and one of some words that it holds."""
+            first = at.searchsorted(low)
+            window, offset = run_positions(at.searchsorted(high) - first)
+            return window, at[first[window] + offset]
+
+        def largest(window: np.ndarray, values: np.ndarray) -> np.ndarray:
+            maxima = np.zeros(len(owner))
+            np.maximum.at(maxima, window, values)
             return maxima
 
         def around(at: np.ndarray, flags: np.ndarray, before: int, after: int) -> np.ndarray:
@@ -98,35 +124,48 @@ class Featurizer:
             strength = self._strengths[term]
             for tier in STRENGTH_TIERS:
                 features[f"{name}_density_{tier}"] = density(strength >= tier)
-            known = np.flatnonzero(term >= 0)
-            _, first = np.unique(text[known] * len(self._terms) + term[known], return_index=True)
-            once = known[first]
-            features[f"strongest_{name}"] = largest(once, strength[once])
-            features[f"{name}_variety"] = np.bincount(text[once], strength[once] ** 4, len(texts))
+            window, known = in_windows(np.flatnonzero(term >= 0))
+            _, first = np.unique(window * len(self._terms) + term[known], return_index=True)
+            window, once = window[first], strength[known[first]]
+            features[f"strongest_{name}"] = largest(window, once)
+            features[f"{name}_variety"] = np.bincount(window, once**4, len(owner))
             is_hit = is_hit | (strength >= STRENGTH_TIERS[1])
 
-        hits, is_you = np.flatnonzero(is_hit), per_word(pc.is_in(plain, self._second_person))
-        aimed = hits[around(hits, is_you, NEAR_WORDS, NEAR_WORDS) > 0]
+        window, hits = in_windows(np.flatnonzero(is_hit))
+        is_you = per_word(pc.is_in(plain, self._second_person))
+        is_aimed = around(hits, is_you, NEAR_WORDS, NEAR_WORDS) > 0
         is_long = pc.greater(pc.utf8_length(plain), 1)
-        data, bounds = words.source.data, words.source.bounds
+        is_shouted = pc.and_(pc.utf8_is_upper(words.spellings), is_long)
+        spelt = Utf8.of(words.spellings)
+        all_bytes = np.maximum(count(words.ends - words.starts), 1)
 
         def byte_rate(*ranges: str) -> np.ndarray:
-            flags = [(data >= ord(limits[0])) & (data <= ord(limits[-1])) for limits in ranges]
-            at = np.flatnonzero(np.logical_or.reduce(flags))
-            return np.diff(at.searchsorted(bounds)) / np.maximum(np.diff(bounds), 1)
-
-        return features | {
-            "densest_burst": largest(hits, around(hits, is_hit, 0, BURST_WORDS - 1)),
-            "second_person_rate": density(is_you),
-            "hits_near_second_person": np.bincount(text[aimed], minlength=len(texts)),
-            "shouted_rate": density(per_word(pc.and_(pc.utf8_is_upper(words.spellings), is_long))),
+            flags = [(spelt.data >= ord(r[0])) & (spelt.data <= ord(r[-1])) for r in ranges]
+            of_spelling = run_sums(np.logical_or.reduce(flags), spelt.bounds)
+            return count(of_spelling[words.spelling]) / all_bytes
+
+        return owner, features | {
+            "densest_burst": largest(window, around(hits, is_hit, 0, BURST_WORDS - 1)),
+            "second_person_density": density(is_you),
+            "hits_near_second_person": np.bincount(window, is_aimed, len(owner)),
+            "shouted_density": density(per_word(is_shouted)),
             "capital_rate": byte_rate("AZ"),
             "exclamation_rate": byte_rate("!", "?"),
             "punctuation_rate": byte_rate("!/", ":@", "[`", "{~"),
-            "disguised_rate": density(per_word(is_disguised)),
-            "disguised_hit_rate": density(per_word(is_disguised) & is_hit),
+            "disguised_density": density(per_word(is_disguised)),
+            "disguised_hit_density": density(per_word(is_disguised) & is_hit),
         }
 
+    def worst_windows(self, texts: pa.Array, badness: Badness) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's greatest ``badness``, and the features of the window that has it."""
+        candidates = []
+        for piece in in_pieces(texts, _OVERLAP_BYTES):
+            owner, features = self.by_name(piece)
+            values, matrix = badness(features), np.column_stack(list(features.values()))
+            worst = np.lexsort((-values, owner))[owner.searchsorted(np.arange(len(piece)))]
+            candidates.append((values[worst], matrix[worst]))
+        return max(candidates, key=lambda candidate: candidate[0].max(initial=0))
+
 
 def _plain_words(spellings: pa.Array) -> tuple[pa.Array, pa.Array]:
     """Words without case, surrounding punctuation or disguise, and which had a disguise."""

@@ -1,26 +1,31 @@
 """Scoring texts for toxicity with gradient-boosted trees, calibrated by isotonic regression.
 
+The trees score overlapping windows that cover a text, and the text is as toxic as its worst one.
+They learn from the window of each labelled text in which the lexicon finds most.
+
 The labelled texts are dealt into folds by their content. Each fold is described by a lexicon learnt
 from the other folds, so the trees see how a lexicon fares on new texts. The last fold is kept from
 the trees to calibrate them.
 """
 
+import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.llm.lookups import spare_name
-from clicktide.llm.texts import byte_slices, map_texts, text_of
+from clicktide.llm.texts import TextFunction, byte_slices, map_texts, text_of
 from clicktide.llm.toxic_features import (
     ABUSIVE_WORDS,
     STRENGTH_TIERS,
+    WINDOW_WORDS,
     Featurizer,
     Lexicon,
     document_terms,
@@ -34,6 +39,8 @@ _TERM_BATCH_BYTES = 4 << 20
 _CONFIDENCE = 1.96
 # The trees' own probability keeps this share of a score, to order texts within a calibration step.
 _UNCALIBRATED_SHARE = 0.01
+# A split or a leaf, as Spark lists a fitted tree from its root down.
+_TREE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -49,25 +56,53 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Trees:
+    """Fitted trees as plain data. A node is a value, or a feature, a threshold and two nodes."""
+
+    roots: Sequence
+    weights: Sequence[float]
+
+    def probabilities(self, features: dict[str, np.ndarray]) -> np.ndarray:
+        columns = list(features.values())
+
+        def value(node: float | Sequence) -> float | np.ndarray:
+            if isinstance(node, float):
+                return node
+            feature, threshold, low, high = node
+            return np.where(columns[feature] <= threshold, value(low), value(high))
+
+        votes = (weight * value(root) for root, weight in zip(self.roots, self.weights))
+        return (1 + np.tanh(sum(votes, np.zeros(len(columns[0]))))) / 2
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
+    """``calibration`` is the corners of a rising line: the trees' probabilities, and true ones."""
+
     lexicon: Lexicon
     abusive_words: Sequence[str]
-    trees: GBTClassificationModel
-    calibration: IsotonicRegressionModel
+    trees: Trees
+    calibration: Sequence[Sequence[float]] = ((0, 1), (0, 1))
 
     def score(self, docs: DataFrame, text: str = "text", output: str = "score") -> DataFrame:
-        """Add ``output``, the probability that the whole text is toxic. Nothing is shuffled.
+        """Add ``output``, the probability that the text is toxic anywhere. Nothing is shuffled.
 
-        It depends on the text alone, and a null text scores as an empty one. Every row gives one.
+        It depends on the text alone, and a null text scores as an empty one. A very long text is
+        worked through in overlapping pieces. Every row, repeated or not, gives one row, so an empty
+        table gives none.
         """
+        return docs.withColumn(output, map_texts(text, self._scorer, "double"))
+
+    def _scorer(self) -> TextFunction:
         featurizer = Featurizer(self.lexicon, self.abusive_words)
-        features = map_texts(text, lambda: featurizer, "array<double>")
-        raw, calibrated = spare_name(docs, "raw"), spare_name(docs, "calibrated")
-        names = {self.calibration.featuresCol: raw, self.calibration.predictionCol: calibrated}
-        scored = self.calibration.transform(_with_raw(docs, features, self.trees, raw), names)
-        score = (1 - _UNCALIBRATED_SHARE) * F.col(calibrated) + _UNCALIBRATED_SHARE * F.col(raw)
-        return scored.withColumn(output, score).drop(*({raw, calibrated} - {output}))
+
+        def score(texts: pa.Array) -> pa.Array:
+            raw, _ = featurizer.worst_windows(texts, self.trees.probabilities)
+            calibrated = np.interp(raw, *self.calibration)
+            return pa.array((1 - _UNCALIBRATED_SHARE) * calibrated + _UNCALIBRATED_SHARE * raw)
+
+        return score
 
     def drop_toxic(self, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
         """The rows that score below ``threshold``, with no column added."""
@@ -76,17 +111,13 @@ class ToxicityModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a folder that holds none yet."""
-        self.trees.save(f"{folder}/trees")
-        self.calibration.save(f"{folder}/calibration")
-        words = {"lexicon": vars(self.lexicon), "abusive_words": self.abusive_words}
-        SharedPath(spark, f"{folder}/words.json").write_json(words)
+        SharedPath(spark, f"{folder}/model.json").write_json(asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
-        words = SharedPath(spark, f"{folder}/words.json").read_json()
-        trees = GBTClassificationModel.load(f"{folder}/trees")
-        calibration = IsotonicRegressionModel.load(f"{folder}/calibration")
-        return cls(Lexicon(**words["lexicon"]), words["abusive_words"], trees, calibration)
+        parts = SharedPath(spark, f"{folder}/model.json").read_json()
+        lexicon, trees = Lexicon(**parts["lexicon"]), Trees(**parts["trees"])
+        return cls(lexicon, parts["abusive_words"], trees, parts["calibration"])
 
 
 def train_toxicity(
@@ -122,10 +153,10 @@ def train_toxicity(
             .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
         )
         *fold_lexicons, lexicon = _learn_lexicons(examples, training.max_terms)
-        featurizers = [Featurizer(each, training.abusive_words) for each in fold_lexicons]
-        described = materialize(_describe(examples, featurizers))
-        trees = _fit_trees(described.where(F.col("fold") < FOLDS - 1), training)
-        calibration = _calibrate(described.where(F.col("fold") == FOLDS - 1), trees)
+        featurizers = [Featurizer(each, training.abusive_words) for each in fold_lexicons[:-1]]
+        trees = _fit_trees(materialize(_describe(examples, featurizers)), training)
+        uncalibrated = ToxicityModel(fold_lexicons[-1], training.abusive_words, trees)
+        calibration = _calibrate(uncalibrated.score(examples.where(F.col("fold") == FOLDS - 1)))
     return ToxicityModel(lexicon, training.abusive_words, trees, calibration)
 
 
@@ -176,21 +207,27 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": term, "fold": fold, "label": label, "texts": texts})
 
 
+def _evidence(features: dict[str, np.ndarray]) -> np.ndarray:
+    listed = features["listed_density"] * WINDOW_WORDS
+    return listed + features["word_variety"] + features["stem_variety"]
+
+
 def _describe(examples: DataFrame, featurizers: Sequence[Featurizer]) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for fold, featurizer in enumerate(featurizers):
                 rows = batch.filter(batch["fold"].to_numpy() == fold)
                 for run in byte_slices(rows["text"]):
-                    features = featurizer(rows["text"][run])
+                    _, worst = featurizer.worst_windows(rows["text"][run], _evidence)
+                    features = pa.array(list(worst), pa.list_(pa.float64()))
                     yield rows[run].drop_columns("text").append_column("features", features)
 
     return examples.mapInArrow(describe, "id long, label int, fold long, features array<double>")
 
 
-def _fit_trees(described: DataFrame, training: Training) -> GBTClassificationModel:
+def _fit_trees(described: DataFrame, training: Training) -> Trees:
     # An empty text is always an example of a clean one, so there is something to fit.
-    empty = F.lit(Featurizer(Lexicon())(pa.array([""])).to_pylist()[0])
+    empty = F.lit(Featurizer(Lexicon()).worst_windows(pa.array([""]), _evidence)[1][0].tolist())
     given = described.sparkSession.range(1).select(F.lit(0), empty)
     # Boosting makes many quick passes over these few megabytes. A fixed order makes it repeatable.
     rows = described.select("label", "features").union(given).coalesce(1)
@@ -202,27 +239,20 @@ def _fit_trees(described: DataFrame, training: Training) -> GBTClassificationMod
         maxBins=128,
         seed=training.seed,
     )
-    return classifier.fit(rows.withColumn("features", array_to_vector("features")))
+    fitted = classifier.fit(rows.withColumn("features", array_to_vector("features")))
+    listings = (iter(_TREE_LINE.findall(tree.toDebugString)) for tree in fitted.trees)
+    return Trees(list(map(_tree, listings)), fitted.treeWeights)
+
+
+def _tree(lines: Iterator[tuple[str, str, str]]) -> float | list:
+    feature, threshold, value = next(lines)
+    return float(value) if value else [int(feature), float(threshold), _tree(lines), _tree(lines)]
 
 
-def _calibrate(described: DataFrame, trees: GBTClassificationModel) -> IsotonicRegressionModel:
-    observed = _with_raw(described, F.col("features"), trees, "raw")
+def _calibrate(scored: DataFrame) -> list[list[float]]:
     # Light points on the diagonal keep the trees' own view where there is little else to go by.
-    diagonal = described.sparkSession.range(11).selectExpr("id / 10", "id / 10", "0.1D")
-    points = observed.selectExpr("raw", "double(label)", "1D AS weight").union(diagonal)
-    return IsotonicRegression(featuresCol="raw", weightCol="weight").fit(points.coalesce(1))
-
-
-def _with_raw(
-    rows: DataFrame, features: Column, trees: GBTClassificationModel, output: str
-) -> DataFrame:
-    """Add the trees' own probability of toxicity."""
-    vector = spare_name(rows, "vector")
-    names = {
-        trees.featuresCol: vector,
-        trees.probabilityCol: output,
-        trees.rawPredictionCol: "",
-        trees.predictionCol: "",
-    }
-    scored = trees.transform(rows.withColumn(vector, array_to_vector(features)), names)
-    return scored.withColumn(output, vector_to_array(output)[1]).drop(vector)
+    diagonal = scored.sparkSession.range(11).selectExpr("id / 10", "id / 10", "0.1D")
+    observed = materialize(scored.selectExpr("score", "double(label) AS label", "1D AS weight"))
+    regression = IsotonicRegression(featuresCol="score", weightCol="weight")
+    fitted = regression.fit(observed.union(diagonal).coalesce(1))
+    return [fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist()]

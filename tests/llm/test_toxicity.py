@@ -2,10 +2,14 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.linalg import Vectors
 
-from clicktide.llm.toxic_features import Featurizer, Lexicon
+from clicktide.llm import toxicity
+from clicktide.llm.toxic_features import WINDOW_WORDS, Featurizer, Lexicon
 from clicktide.llm.toxicity import ToxicityModel, Training, train_toxicity
 from tests.llm.support import assert_clashes_kept, documents, invented_words, prose, with_clashes
 from tests.support import assert_rows, frame, tuples
@@ -15,8 +19,10 @@ INVENTED_INSULTS = ("grxbly", "snorfq", "blurgh", "qwazzo")
 QUICK = Training(trees=5)
 
 
-def features(text):
-    return {name: of[0] for name, of in Featurizer(Lexicon()).by_name(pa.array([text])).items()}
+def features(text, lexicon=Lexicon()):
+    """One dict per window."""
+    _, columns = Featurizer(lexicon).by_name(pa.array([text]))
+    return [dict(zip(columns, values)) for values in zip(*columns.values())]
 
 
 def example(rng, toxic):
@@ -37,19 +43,56 @@ def model(spark):
 
 
 def test_features_see_through_disguises_and_notice_who_is_meant():
-    shouted = features("YOU are an 1d!0t!!!")
-    assert shouted["listed_density"] == shouted["disguised_hit_rate"] == 0.25
-    assert shouted["hits_near_second_person"] == 1 and shouted["shouted_rate"] == 0.25
-    assert shouted["exclamation_rate"] == 4 / 19 and shouted["capital_rate"] == 3 / 19
-    assert features("you a b c d e f idiot")["hits_near_second_person"] == 0
-    assert not any(features("").values())
+    (shouted,), once = features("YOU are an 1d!0t!!!"), 1 / WINDOW_WORDS
+    assert shouted["listed_density"] == shouted["disguised_hit_density"] == once
+    assert shouted["hits_near_second_person"] == 1 and shouted["shouted_density"] == once
+    assert shouted["exclamation_rate"] == 4 / 16 and shouted["capital_rate"] == 3 / 16
+    assert features("you a b c d e f idiot")[0]["hits_near_second_person"] == 0
+    assert not any(features("")[0].values())
+
+
+@pytest.mark.parametrize("length", [1, 400, 401, 1234])
+def test_windows_cover_the_text_and_have_the_features_of_their_words(length):
+    strengths, rng = {"grxbly": 0.9, "snorfq": 0.4}, random.Random(length)
+    words = rng.choices(["idiot", "you", *strengths, "ka"], [1, 9, 2, 2, 200], k=length)
+    found = features(" ".join(words), Lexicon(list(strengths), list(strengths.values())))
+    starts = range(0, max(1, length - 200), 200)
+    for start, window in zip(starts, found, strict=True):
+        own = words[start : start + 400]
+        hits = [at for at, word in enumerate(own, start) if word in ("idiot", "grxbly")]
+        aimed = sum("you" in words[max(0, at - 5) : at + 6] for at in hits)
+        assert window["hits_near_second_person"] == aimed
+        assert window["listed_density"] == own.count("idiot") / 400
+        assert window["word_density_0.3"] == sum(word in strengths for word in own) / 400
+        assert window["word_density_0.85"] == own.count("grxbly") / 400
+        assert window["strongest_word"] == max(strengths.get(word, 0) for word in own)
+        variety = sum(strengths.get(word, 0) ** 4 for word in set(own))
+        assert window["word_variety"] == pytest.approx(variety)
 
 
 def test_features_do_not_reach_into_the_next_text():
     texts = ["you", "", "idiot idiot", "moron", "you"]
-    featurizer = Featurizer(Lexicon(["idiot", "moron*"], [0.9, 0.7]))
-    alone = [featurizer(pa.array([text]))[0].as_py() for text in texts]
-    assert featurizer(pa.array(texts)).to_pylist() == alone
+    lexicon = Lexicon(["idiot", "moron*"], [0.9, 0.7])
+    _, together = Featurizer(lexicon).by_name(pa.array(texts))
+    assert list(zip(*together.values())) == [(*features(t, lexicon)[0].values(),) for t in texts]
+
+
+def test_exported_trees_give_the_probabilities_that_spark_gives(spark, monkeypatch):
+    fitted, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *args: fitted.append(fit(*args)) or fitted[0])
+    points = np.random.default_rng(1).random((200, len(features("")[0]))) / 1000
+    rows = [(int(point[0] + point[1] > 0.001), point.tolist()) for point in points]
+    trees = toxicity._fit_trees(frame(spark, "label int, features array<double>", rows), QUICK)
+    expected = [fitted[0].predictProbability(Vectors.dense(point))[1] for point in points[:40]]
+    assert trees.probabilities(dict(enumerate(points[:40].T))) == pytest.approx(expected)
+
+
+def test_a_toxic_passage_is_caught_anywhere_in_a_long_text(spark, model):
+    rng = random.Random(4)
+    padding = [(rng.randrange(8000), rng.randrange(500)) for _ in range(40)] + [(200_000, 9)]
+    texts = (f"{prose(rng, a)} {example(rng, True)} {prose(rng, b)}" for a, b in padding)
+    kept = tuples(model.drop_toxic(documents(spark, enumerate(texts))).select("doc_id"))
+    assert len(kept) <= 2 and (40,) not in kept
 
 
 def test_unseen_texts_are_told_apart_by_learnt_words(spark, model):
