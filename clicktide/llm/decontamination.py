@@ -7,43 +7,51 @@ hit are then compared. All of it is built-in Spark expressions.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.lookups import look_up, measured, probably_among, text_digest
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# The blocks of scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, Han.
+_UNSPACED = (
+    r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff"
+    r"\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{323af}"
+)
+# Nearly all letters are ASCII, which the first class takes without any look-up.
+_WORD = rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 
 
 @dataclass(frozen=True)
 class Overlap:
     """What counts as a leak: ``words`` successive words of an item, with few ``substitutions``.
 
-    Words are runs of letters and digits, in lower case. The ``masks`` must hit every such overlap,
-    wherever its substitutions fall. A shorter item leaks only whole and unchanged, and one that is
-    shorter than every mask never does, since so few words recur by chance.
+    Words are runs of letters and digits in lower case, or single characters of a script without
+    spaces. The ``masks`` must hit every such overlap, wherever its substitutions fall. A shorter
+    item leaks only whole, with substitutions in proportion to its length, rounded down. Even one
+    word is an item, so leave out those, such as bare answers, that any text may hold by chance.
     """
 
     words: int = 13
     substitutions: int = 2
     masks: Sequence[str] = ("#######", "#-#-###--##", "###--#-###")
 
-    def placements(self) -> list[tuple[str, int]]:
-        """Few masks and offsets of which one avoids any substitutions; the shortest comes first."""
-        options = {
-            (mask, offset): {offset + position for position in _positions(mask)}
-            for mask in sorted(self.masks, key=len)
-            for offset in range(self.words - len(mask) + 1)
-        }
-        missed = list(combinations(range(self.words), self.substitutions))
-        if not all(any(read.isdisjoint(case) for read in options.values()) for case in missed):
-            raise ValueError("these masks would miss some overlaps")
-        chosen = [next(iter(options))]
-        while missed := [case for case in missed if not options[chosen[-1]].isdisjoint(case)]:
-            chosen.append(max(options, key=lambda key: sum(map(options[key].isdisjoint, missed))))
-        return chosen
+    def placements(self, length: int | None = None) -> list[tuple[str, int]]:
+        """Few masks and offsets of which one avoids any substitutions in so many words.
+
+        A length that ``masks`` cannot serve gets the heaviest mask with at most one gap that can.
+        """
+        length = length or self.words
+        own = (
+            ["-".join(filter(None, ("#" * (weight - after), "#" * after)))]
+            for weight in range(length if length < self.words else 0, 0, -1)
+            for after in range(weight // 2 + 1)
+        )
+        for masks in chain([self.masks], own):
+            if chosen := _covering(masks, length, length * self.substitutions // self.words):
+                return chosen
+        raise ValueError("these masks would miss some overlaps")
 
 
 def flag_contaminated(
@@ -60,7 +68,9 @@ def flag_contaminated(
     An entry has the ``item_id``, the ``start_word`` and exclusive ``end_word`` between which its
     overlaps lie, and the fewest ``substitutions`` in one. Words that several items share are
     credited to each of them. Null and empty texts, on either side, overlap nothing. The result
-    depends on a row's text alone, so null and repeated ids do not matter; every row gives one row.
+    depends on a row's text alone, so null and repeated ids do not matter. A text of any length is
+    searched whole, as 8 bytes per word. Every row gives one row, so an empty table gives none, and
+    an empty benchmark flags nothing.
     """
     windows = _windows(benchmark, overlap, item_id, item_text)
     leaks = _leaks(_matches(docs, windows, overlap, text), windows)
@@ -97,9 +107,12 @@ def _windows(benchmark: DataFrame, overlap: Overlap, item_id: str, item_text: st
 
 def _matches(docs: DataFrame, windows: DataFrame, overlap: Overlap, text: str) -> DataFrame:
     """Where each text, known by its ``digest``, holds a window, whichever items have that one."""
-    seeds = measured(_benchmark_seeds(windows.select("window").distinct(), overlap))
+    lengths = windows.agg(F.collect_set(F.size("window"))).first()[0]
+    placements = {n: overlap.placements(n) for n in sorted({overlap.words, *lengths}) if n > 0}
+    masks = sorted({mask for placed in placements.values() for mask, _ in placed})
+    seeds = measured(_benchmark_seeds(windows.select("window").distinct(), placements))
     texts = docs.select(text_digest(text).alias("digest"), _hashes(text).alias("words"))
-    return _verified(_likely_hits(texts, seeds, overlap).join(seeds, "seed"), overlap)
+    return _verified(_likely_hits(texts, seeds, masks, overlap).join(seeds, "seed"), overlap)
 
 
 def _leaks(matches: DataFrame, windows: DataFrame) -> DataFrame:
@@ -118,6 +131,22 @@ def _leaks(matches: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
+def _covering(masks: Sequence[str], length: int, substitutions: int) -> list[tuple[str, int]]:
+    """Placements that leave no case of substitutions out, if these masks have such."""
+    options = {
+        (mask, offset): {offset + position for position in _positions(mask)}
+        for mask in sorted(masks, key=len)
+        for offset in range(length - len(mask) + 1)
+    }
+    missed = list(combinations(range(length), substitutions))
+    if not all(any(read.isdisjoint(case) for read in options.values()) for case in missed):
+        return []
+    chosen = [next(iter(options))]
+    while missed := [case for case in missed if not options[chosen[-1]].isdisjoint(case)]:
+        chosen.append(max(options, key=lambda key: sum(map(options[key].isdisjoint, missed))))
+    return chosen
+
+
 def _positions(mask: str) -> list[int]:
     return [position for position, mark in enumerate(mask) if mark == "#"]
 
@@ -137,26 +166,29 @@ def _each_start(words: str, length: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0))))
 
 
-def _benchmark_seeds(windows: DataFrame, overlap: Overlap) -> DataFrame:
+def _benchmark_seeds(windows: DataFrame, placements: dict[int, list]) -> DataFrame:
     """Each ``window``, once for every ``seed`` and its ``offset`` in it."""
     placed = (
         F.struct(
             _seed("window", F.lit(offset), mask).alias("seed"),
             F.lit(offset).alias("offset"),
-            (F.size("window") >= offset + len(mask)).alias("fits"),
+            (F.size("window") == length).alias("fits"),
         )
-        for mask, offset in overlap.placements()
+        for length, chosen in placements.items()
+        for mask, offset in chosen
     )
     return windows.select("*", F.inline(F.array(*placed))).where("fits").drop("fits")
 
 
-def _likely_hits(texts: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame:
+def _likely_hits(
+    texts: DataFrame, seeds: DataFrame, masks: Sequence[str], overlap: Overlap
+) -> DataFrame:
     """The texts' seeds that pass a Bloom filter of the benchmark's, with the words around them.
 
     The great mass of seeds is thus never shuffled, even if the benchmark is too large to broadcast.
     """
-    at, shortest = F.col("position"), min(map(len, overlap.masks))
-    each_seed = F.explode(F.array(*(_seed("words", at, mask) for mask in overlap.masks)))
+    at, shortest = F.col("position"), min(map(len, masks))
+    each_seed = F.explode(F.array(*(_seed("words", at, mask) for mask in masks)))
     positions = texts.select("*", _each_start("words", shortest).alias("position"))
     first = F.greatest(at - overlap.words, F.lit(0))
     return probably_among(positions.withColumn("seed", each_seed), seeds, "seed").select(
@@ -177,7 +209,7 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
     start, length = F.col("position") - F.col("offset"), F.size("window")
     within = start - F.col("first")
     differing = F.filter("window", lambda word, at: word != F.get("around", within + at))
-    allowed = F.when(length == overlap.words, overlap.substitutions).otherwise(0)
+    allowed = F.floor(length * overlap.substitutions / overlap.words)
     return (
         hits.where((start >= 0) & (within + length <= F.size("around")))
         .withColumns({"start": start, "substitutions": F.size(differing)})

@@ -3,9 +3,15 @@
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from itertools import combinations
+from fractions import Fraction
+from itertools import accumulate, combinations, cycle, pairwise
 from math import floor
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
+import xxhash
+
 
 def words_of(text: str | None) -> list[str]:
     return [unicodedata.normalize("NFKC", word).lower() for word in (text or "").split()]
@@ -38,17 +44,20 @@ def duplicate_classes(rows: list[tuple], threshold: float = 0.8) -> list[tuple]:
 
 def leaks(text: str | None, items: list[tuple], words: int = 13, allowed: int = 2) -> list[tuple]:
     """Slide every window of every item along the text."""
+
+    def tokens_of(text: str | None) -> list[str]:
+        return regex.findall(r"\p{Han}|[^\W_\p{Han}]+", (text or "").lower())
+
     owners = set()
     for item_id, item in items:
-        tokens = re.findall(r"[^\W_]+", (item or "").lower())
-        if len(tokens) >= 7:
+        if tokens := tokens_of(item):
             for at in range(max(1, len(tokens) - words + 1)):
                 owners.add((tuple(tokens[at : at + words]), item_id))
-    tokens, found = re.findall(r"[^\W_]+", (text or "").lower()), defaultdict(list)
+    tokens, found = tokens_of(text), defaultdict(list)
     for window, item_id in owners:
         for at in range(len(tokens) - len(window) + 1):
             changed = sum(map(str.__ne__, window, tokens[at : at + len(window)]))
-            if changed <= (allowed if len(window) == words else 0):
+            if changed / len(window) <= allowed / words:
                 found[item_id].append((at, at + len(window), changed))
     summaries = {item_id: list(zip(*matches)) for item_id, matches in found.items()}
     return sorted((i, min(s), max(e), min(c)) for i, (s, e, c) in summaries.items())
@@ -66,6 +75,78 @@ def first_lines(rows: list[tuple]) -> dict[int, list[list[str]]]:
     return kept
 
 
+def _split_mix(value: int) -> int:
+    value %= 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def _runs_of_26(words: list[str]) -> set[tuple[int, int]]:
+    """Within every 50 words, the runs whose first three words have the smallest key."""
+    spellings = pc.utf8_normalize(pa.array(words, pa.string()), "NFKC").to_pylist()
+    hashes, runs = list(map(xxhash.xxh3_64_intdigest, spellings)), set()
+    triples = zip(hashes, hashes[1:], hashes[2:])
+    keys = [_split_mix(a + _split_mix(b + _split_mix(c))) | 1 for a, b, c in triples]
+    for first in range(len(words) - 49):
+        smallest = min(keys[first : first + 25])
+        runs |= {(at, at + 26) for at in range(first, first + 25) if keys[at] == smallest}
+    return runs
+
+
+def without_repeats(rows: list[tuple]) -> dict[int, list[str]]:
+    """For each id, the words left after cutting later lines, and later runs while they agree."""
+    texts, firsts, kept = {doc_id: words_of(text) for doc_id, text in rows}, {}, {}
+    for doc_id, text in sorted(rows):
+        words, cut, cores = texts[doc_id], set(), []
+        lines = pairwise(accumulate((len(line.split()) for line in text.split("\n")), initial=0))
+        for start, end in sorted({*lines, *_runs_of_26(words)}):
+            first = firsts.setdefault(tuple(words[start:end]), (doc_id, start, end))
+            if first != (doc_id, start, end):
+                cut.update(range(start, end))
+                if end - start >= 26 and cores and start < max(unit[1] for unit in cores[-1]):
+                    cores[-1].append((start, end, first))
+                elif end - start >= 26:
+                    cores.append([(start, end, first)])
+        for core in cores:
+            head, tail = core[0], max(core, key=lambda unit: (unit[1], unit[0]))
+            for own, (source, *edges), step in ((head[0] - 1, head[2], -1), (tail[1], tail[2], 1)):
+                theirs = edges[0] - 1 if step < 0 else edges[1]
+                for here, there in ((own + n * step, theirs + n * step) for n in range(24)):
+                    is_inside = 0 <= here < len(words) and 0 <= there < len(texts[source])
+                    if not is_inside or words[here] != texts[source][there]:
+                        break
+                    cut.add(here)
+        kept[doc_id] = [word for at, word in enumerate(text.split()) if at not in cut]
+    return kept
+
+
+def plain_secrets(text: str | None) -> list[str]:
+    """``kind:start:end`` of every secret in plain sight, by start and then by kind."""
+    assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    rules = [("assign", assign, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
+    found = [
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
+        for place, (kind, pattern, shortest) in enumerate(rules)
+        for match in re.finditer(pattern, text or "")
+        if len(match[1]) >= shortest
+    ]
+    return [span for *_, span in sorted(found)]
+
+
+def source_targets(sizes: dict[str | None, int]) -> dict[str | None, Fraction]:
+    """Share 150% by the weights 3, 1, 2, passing on any excess over twice a source's size."""
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle([3, 1, 2])))
+    targets, excess = dict.fromkeys(sizes, Fraction()), Fraction(3, 2) * sum(sizes.values())
+    while excess:
+        with_room = [name for name in sizes if targets[name] < 2 * sizes[name]]
+        for name in with_room:
+            targets[name] += excess * weights[name] / sum(map(weights.get, with_room))
+        excess = sum(max(0, targets[name] - 2 * sizes[name]) for name in sizes)
+        targets = {name: min(targets[name], Fraction(2 * sizes[name])) for name in sizes}
+    return targets
+
+
 def prefix_trie(talks: dict[int, list[tuple]]) -> list[tuple]:
     """Per node: smallest member, depth, the parent's, members, children, leaves, saving, ends."""
     members = defaultdict(list)
