@@ -9,13 +9,21 @@ the weights (0, 1], (1, 2], (2, 4], (4, 8] and so on. A subtree runs one merged
 point descends it by coin flips to find its unit. The cost thus follows the logarithm of a weight.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from clicktide.llm.texts import Words, offsets_of, run_positions, scramble
+from clicktide.llm.texts import (
+    Words,
+    in_pieces,
+    is_one_long_text,
+    offsets_of,
+    run_positions,
+    scramble,
+)
 
 # The golden ratio in 64 bits: an odd step that spreads successive numbers evenly.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -23,6 +31,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LABEL = np.uint64((1 << 24) - 1)
 _NO_POINT = np.float64(np.inf).view(np.uint64)
 _MATRIX_CELLS = 1 << 22
+_ELEMENTS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -35,13 +44,13 @@ class Bags:
     @classmethod
     def of_shingles(cls, texts: pa.Array, length: int) -> "Bags":
         """The hashes of every ``length`` successive words. A shorter text is one shingle."""
+        if is_one_long_text(texts):
+            return cls._of_pieces(in_pieces(texts), length)
         words = Words.of(texts)
         text, _ = run_positions(words.counts)
         padded = np.zeros(len(text) + length * (len(texts) + 1), np.uint64)
         padded[np.arange(len(text)) + length * text] = words.hashes()
-        rolling = np.zeros(len(padded) - length, np.uint64)
-        for position in range(length):
-            rolling = rolling * _STEP + padded[position : position - length]
+        rolling = _rolling(padded, length)
         sizes = np.maximum(words.counts - length + 1, 1)
         text, position = run_positions(sizes)
         bags = cls(rolling[words.bounds[text] + length * text + position], offsets_of(sizes))
@@ -49,13 +58,36 @@ class Bags:
             bags.elements[start:end].sort()
         return bags
 
+    @classmethod
+    def _of_pieces(cls, pieces: Iterator[pa.Array], length: int) -> "Bags":
+        parts, recent = [], np.empty(0, np.uint64)
+        for piece in pieces:
+            hashes = np.append(recent, Words.of(piece).hashes())
+            parts.append(_rolling(hashes, length))
+            recent = hashes[len(parts[-1]) :]
+        if not len(elements := np.concatenate(parts)):
+            elements = _rolling(np.pad(recent, (0, length - len(recent))), length)
+        elements.sort()
+        return cls(elements, np.array([0, len(elements)]))
+
     def units(self) -> np.ndarray:
         """The elements with their repeats told apart, so that bags overlap as these sets do."""
-        _, repeat = run_positions(self._weights()[1])
-        return self.elements + scramble(repeat.astype(np.uint64))
+        repeats = ((part, run_positions(part._weights()[1])[1]) for part in self._parts())
+        return np.concatenate([part.elements + scramble(n.view(np.uint64)) for part, n in repeats])
 
     def signatures(self, parts: int) -> np.ndarray:
         """One row of ``parts`` labels per bag."""
+        return np.minimum.reduce([part._earliest_points(parts) for part in self._parts()]) & _LABEL
+
+    def _parts(self) -> list["Bags"]:
+        """These bags or, if they are one large one, that cut between distinct elements."""
+        if len(self.bounds) != 2:
+            return [self]
+        cuts = self.elements.searchsorted(self.elements[::_ELEMENTS_AT_ONCE])
+        parts = filter(len, np.split(self.elements, cuts))
+        return [Bags(part, np.array([0, len(part)])) for part in parts]
+
+    def _earliest_points(self, parts: int) -> np.ndarray:
         bag, seed, rate, owned = self._processes()
         earliest = np.full((len(self.bounds) - 1, parts), _NO_POINT)
         time, drawn = np.zeros(len(bag)), 0
@@ -76,7 +108,7 @@ class Bags:
             latest = earliest.max(axis=1)[bag]
             live = np.flatnonzero((times[-1].view(np.uint64) & ~_LABEL) <= latest)
             bag, seed, rate, owned, time = (x[live] for x in (bag, seed, rate, owned, times[-1]))
-        return earliest & _LABEL
+        return earliest
 
     def _weights(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each distinct element of a bag first stands, and how often it does."""
@@ -96,10 +128,18 @@ class Bags:
         return bag, seed, np.maximum(below, 1), weights[element] - below
 
 
+def _rolling(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One hash for every ``length`` successive ones."""
+    rolling = np.zeros(max(0, len(hashes) - length + 1), np.uint64)
+    for position in range(length):
+        rolling = rolling * _STEP + hashes[position : position + len(rolling)]
+    return rolling
+
+
 def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key for each of ``bands`` equal stretches of every signature."""
     keys = np.arange(1, bands + 1, dtype=np.uint64) * _STEP
-    for labels in signatures.reshape(len(signatures), bands, -1).transpose(2, 0, 1):
+    for labels in signatures.reshape(-1, bands, signatures.shape[1] // bands).transpose(2, 0, 1):
         keys = scramble(keys ^ labels)
     return keys.view(np.int64)
 

@@ -9,19 +9,22 @@
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.llm.bag_minhash import Bags, band_keys, similarities
 from clicktide.llm.components import LINKS, connected_components, star_links
 from clicktide.llm.lookups import look_up, measured, probably_among, text_digest
-from clicktide.llm.texts import map_texts
+from clicktide.llm.texts import TextFunction, map_texts
 from clicktide.storage import materialize
 
 _SKETCH_BYTES = 256 << 10
+_TEXTS_REMEMBERED = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,8 @@ def near_duplicate_classes(
 
     A text with too few words is one shingle, so null, empty and blank texts form one class. Classes
     depend on texts alone: repeated rows share one, rows with equal ids need not, and a class whose
-    ids are all null has a null ``class_id``. Every row gives one row.
+    ids are all null has a null ``class_id``. A very long text is shingled and sketched in pieces,
+    keeping 8 bytes per word. Every row gives one row, so an empty table gives none.
     """
     copies = _texts_with_copies(docs, similarity, doc_id, text)
     joined, found = look_up(docs, copies, digest=text_digest(text))
@@ -116,21 +120,34 @@ def _texts_with_copies(docs: DataFrame, rule: Similarity, doc_id: str, text: str
 def _nodes(texts: DataFrame, rule: Similarity) -> DataFrame:
     """One numbered ``node`` per distinct text, with its smallest id, weight and band keys."""
 
-    def sketch(batch: pa.Array) -> pa.Array:
-        bags = Bags.of_shingles(batch, rule.shingle_words)
-        keys = band_keys(bags.signatures(rule.bands * rule.rows_per_band), rule.bands)
-        bands = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * rule.bands, keys.ravel())
-        return pa.StructArray.from_arrays([np.diff(bags.bounds), bands], ["weight", "bands"])
+    def sketcher() -> TextFunction:
+        return partial(_sketch_new_texts, rule, set())
 
-    sketches = map_texts("text", lambda: sketch, "weight long, bands array<long>", _SKETCH_BYTES)
+    sketches = map_texts("text", sketcher, "weight long, bands array<long>", _SKETCH_BYTES)
+    sketch = F.first("sketch", ignorenulls=True).alias("sketch")
     return (
         texts.withColumn("sketch", sketches)
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.count("*").alias("rows"), F.first("sketch").alias("sketch"))
+        .agg(F.min("id").alias("id"), F.count("*").alias("rows"), sketch)
         .select(F.monotonically_increasing_id().alias("node"), "digest", "id", "rows", "sketch.*")
     )
 
 
+def _sketch_new_texts(rule: Similarity, seen: set[bytes], batch: pa.Array) -> pa.Array:
+    """A text that its task has ``seen`` already gets null, so copies cost only their digest."""
+    if len(seen) > _TEXTS_REMEMBERED:
+        seen.clear()
+    is_new = np.zeros(len(batch), bool)
+    for row, text in enumerate(batch):
+        is_new[row] = (digest := xxhash.xxh3_128_digest(text.as_buffer())) not in seen
+        seen.add(digest)
+    bags = Bags.of_shingles(batch.filter(is_new), rule.shingle_words)
+    keys = band_keys(bags.signatures(rule.bands * rule.rows_per_band), rule.bands)
+    bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * rule.bands, keys.ravel())
+    sketches = pa.StructArray.from_arrays([np.diff(bags.bounds), bands], ["weight", "bands"])
+    return sketches.take(pa.array(is_new.cumsum() - 1, mask=~is_new))
+
+
 def _neighbourhoods(nodes: DataFrame, rule: Similarity) -> DataFrame:
     """Every ``pivot`` with each ``node`` of its buckets, itself included, and their ``blocks``.
 

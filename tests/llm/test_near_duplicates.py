@@ -1,11 +1,12 @@
 import random
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from clicktide.llm import near_duplicates
+from clicktide.llm import bag_minhash, near_duplicates, texts
 from clicktide.llm.bag_minhash import Bags, similarities
 from clicktide.llm.components import connected_components
 from clicktide.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -45,14 +46,14 @@ def edited(rng, words, edits):
 
 def corpus(rng):
     """Families of copies of copies, so that many links are borderline and classes are chains."""
-    texts = []
+    made = []
     for size in (1, 1, 2, 3, 5, 20, 90):
         family = [invented_words(rng, 120)]
         while len(family) < size:
             family.append(edited(rng, rng.choice(family), rng.randint(0, 4)))
-        texts += map(" ".join, family)
-    rng.shuffle(texts)
-    return [*enumerate(texts), *ODD_ROWS]
+        made += map(" ".join, family)
+    rng.shuffle(made)
+    return [*enumerate(made), *ODD_ROWS]
 
 
 @pytest.mark.parametrize(
@@ -72,12 +73,30 @@ def test_signatures_estimate_the_weighted_jaccard_similarity_without_bias(left,
 
 
 def test_a_signature_does_not_depend_on_its_batch():
-    texts = [text or "" for _, text in corpus(random.Random(1))[-20:]]
-    together = Bags.of_shingles(pa.array(texts), 5).signatures(64)
-    alone = [Bags.of_shingles(pa.array([text]), 5).signatures(64)[0] for text in texts]
+    batch = [text or "" for _, text in corpus(random.Random(1))[-20:]]
+    together = Bags.of_shingles(pa.array(batch), 5).signatures(64)
+    alone = [Bags.of_shingles(pa.array([text]), 5).signatures(64)[0] for text in batch]
     assert np.array_equal(together, alone)
 
 
+@pytest.mark.parametrize("text", [prose(random.Random(1), 300) + " la" * 99, "é" * 90 + " a  b"])
+def test_a_text_in_pieces_has_the_bag_and_signature_of_the_whole(monkeypatch, text):
+    def sketch():
+        bags = Bags.of_shingles(pa.array([text]), 5)
+        return bags.units().tolist(), bags.signatures(64).tolist()
+
+    whole = sketch()
+    monkeypatch.setattr(texts, "BATCH_BYTES", 20)
+    monkeypatch.setattr(bag_minhash, "_ELEMENTS_AT_ONCE", 16)
+    assert sketch() == whole
+
+
+def test_a_task_sketches_each_text_once():
+    sketch = partial(near_duplicates._sketch_new_texts, Similarity(), set())
+    assert sketch(pa.array(["a", "", "a"])).is_valid().to_pylist() == [True, True, False]
+    assert sketch(pa.array(["", "a"])).null_count == 2
+
+
 def test_components_of_long_chains_and_a_hot_node(spark):
     rng = random.Random(2)
     groups = [list(range(60)), rng.sample(range(100, 200), 60)]
