@@ -7,6 +7,7 @@ it probes, where ``dimension_scan`` gives up most candidates early.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, inf, isqrt
 
 import numpy as np
@@ -79,10 +80,7 @@ class _Geometry:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Rows take no part, as queries or candidates, if their id is null, or their vector is null,
-    zero, holds a null or non-finite value, or is not of the most common length. Repeated rows count
-    once. Different vectors under one id are separate candidates, and share one ranking as queries.
-    """
+    """Vectors of one length; any other is refused. See ``nearest_neighbours`` for odd rows."""
 
     rows: DataFrame
     geometry: _Geometry
@@ -99,9 +97,10 @@ class VectorIndex:
         vector: str = "embedding",
     ) -> "VectorIndex":
         usable = _usable(vectors, vec_id, vector)
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        dimensions, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        usable = usable.where(F.size("vector") == dimensions)
+        length = F.size("vector")
+        shortest, longest, rows = usable.agg(F.min(length), F.max(length), F.count("*")).first()
+        if shortest != longest:
+            raise ValueError(f"one index cannot hold vectors of lengths {shortest} and {longest}")
         shuffled = usable.orderBy(F.xxhash64(F.lit(layout.seed), "id", "vector"))
         sample = shuffled.limit(layout.sample_rows).toArrow()["vector"].combine_chunks()
         geometry = _fit(_matrix(sample) if rows else np.zeros((1, 1)), isqrt(rows), layout)
@@ -184,8 +183,12 @@ class VectorIndex:
         return int(needed[max(0, ceil(recall * len(needed)) - 1)])
 
     def _queries(self, queries: DataFrame, vec_id: str, vector: str) -> DataFrame:
-        fits = F.size("vector") == len(self.geometry.centre)
-        return _usable(queries, vec_id, vector).where(fits).distinct()
+        usable = _usable(queries, vec_id, vector)
+        if not self.list_sizes.any():
+            return usable.limit(0)
+        fitting = F.when(F.size("vector") == len(self.geometry.centre), F.col("vector"))
+        refused = F.raise_error("a query's length differs from that of the index")
+        return usable.withColumn("vector", fitting.otherwise(refused)).distinct()
 
     def _nearest_lists(self, probes: int, min_rows: int) -> Column:
         geometry, sizes = self.geometry, self.list_sizes
@@ -227,6 +230,35 @@ class VectorIndex:
         return _ranked(parties.cogroup(shards).applyInArrow(scan, _FOUND), k)
 
 
+def nearest_neighbours(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float,
+    layout: Layout = Layout(),
+    *,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """Index ``vectors`` and ``search`` them, with as many probes as ``recall`` is measured to need.
+
+    Vectors of different lengths have no distance, so each length is indexed and searched apart.
+    Rows take no part, as queries or candidates, if their id is null, or their vector is null, zero,
+    or holds a null or non-finite value. Repeated rows count once. Different vectors under one id
+    are separate candidates, and share one ranking as queries. An empty table gives no rows.
+    """
+    names = {"vec_id": vec_id, "vector": vector}
+
+    def search(length: int) -> DataFrame:
+        offered, asking = (rows.where(F.size(vector) == length) for rows in (vectors, queries))
+        index = VectorIndex.build(offered, layout, **names)
+        return index.search(asking, k, index.probes_for_recall(asking, k, recall, **names), **names)
+
+    lengths = _usable(queries, **names).agg(F.collect_set(F.size("vector"))).first()[0]
+    first, *others = map(search, lengths or [0])
+    return _ranked(reduce(DataFrame.union, others, first), k) if others else first
+
+
 def _usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
     is_finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < inf, F.lit(False)))
     named = vectors.select(F.col(vec_id).cast("long"), F.col(vector)).toDF("id", "vector")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,12 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.lookups import look_up, probably_among, shuffled, spare_name
 from clicktide.llm.passage_edges import grow, with_words_beside
-from clicktide.llm.texts import Words, map_texts, map_texts_with, scramble
+from clicktide.llm.texts import Words, in_pieces, map_texts, map_texts_with, scramble
 from clicktide.operators.routing import split_rows
 from clicktide.operators.sessions import touching_spans
 from clicktide.storage import materialize
 
-# The share of running text that a language's commonest word has, such as "the" in English.
-_COMMONEST_WORD_SHARE = 0.07
+_WORDS_AT_ONCE = 1 << 18
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
 _UNITS = "array<struct<high: long, low: long, start: int, end: int, words: int>>"
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kept_in": pa.int64()})
@@ -41,16 +41,12 @@ class Units:
 
     ``kind`` is "line" or "paragraph". With ``passage_words``, every repeated passage of that many
     words is cut wherever it stands, as far as it agrees with its earliest copy. Adjacent repeated
-    units form a stretch, and a stretch of fewer than ``min_words`` stays.
-
-    A unit of at most ``chance_words`` stays if it recurs no more often than common words would by
-    chance. It is still cut where it adjoins another repeat or is the whole text.
+    units form a stretch. By default all are cut; raise ``min_words`` to spare shorter ones.
     """
 
     kind: str = "line"
     passage_words: int | None = None
     min_words: int = 1
-    chance_words: int = 0
 
     def __post_init__(self):
         if self.kind not in _LINE_BREAKS:
@@ -77,7 +73,9 @@ def remove_repeated_text(
     Occurrences rank by ``rank_by``, id, a hash of the text, and position; nulls rank last. A span
     has a ``start`` and an exclusive ``end`` in code points of the original text, and ``kept_in``,
     the id of the document where its first unit stays. Null, empty and blank texts are unchanged.
-    Repeated rows count as one document and each get its result. Every row gives one row.
+    Repeated rows count as one document and each get its result, which no unrelated document
+    changes. A very long text is hashed in pieces, keeping 20 bytes per word. Every row gives one
+    row, so an empty table gives none.
     """
     ranks = [F.col(column) if isinstance(column, str) else column for column in rank_by]
     parts = [part for rank in [*ranks, F.col(doc_id)] for part in (rank.isNull(), rank)]
@@ -89,8 +87,8 @@ def remove_repeated_text(
     hashed = map_texts(text, lambda: lambda texts: _hash_units(texts, units), _UNITS)
     stored = materialize(docs.select(document.alias("document"), hashed.alias("units")))
     occurrences = stored.select("document", F.inline("units"))
-    stretches = _stretches(_later_occurrences(occurrences, units.chance_words), units)
-    span = ["start", "end", F.col("head.document.id").alias("kept_in"), "by_chance"]
+    stretches = _stretches(_later_occurrences(occurrences), units)
+    span = ["start", "end", F.col("head.document.id").alias("kept_in")]
     if units.passage_words:
         cores, others = split_rows(materialize(stretches), F.col("is_core"))
         texts = docs.select(document, F.col(text)).toDF("document", "text")
@@ -110,31 +108,21 @@ def remove_repeated_text(
     return joined.withColumn(cut, result).withColumns(added).drop(found, cut)
 
 
-def _later_occurrences(occurrences: DataFrame, chance_words: int) -> DataFrame:
+def _later_occurrences(occurrences: DataFrame) -> DataFrame:
     """Per document, those ``units`` whose digest has its ``first`` occurrence in another place."""
     # Most units are unique, and half a digest is enough to set those aside.
     common = materialize(occurrences.groupBy("high").count().where("count > 1").select("high"))
     repeated = probably_among(occurrences, common, "high")
     place, recurs = F.struct("document", "start", "end"), (F.count("*") > 1).alias("recurs")
-    expected = F.get(_chance_counts(occurrences, chance_words), F.min("words") - 1)
-    by_chance = (F.count("*") <= F.coalesce(expected, F.lit(0))).alias("by_chance")
-    firsts = repeated.groupBy("high", "low").agg(F.min(place).alias("first"), recurs, by_chance)
+    firsts = repeated.groupBy("high", "low").agg(F.min(place).alias("first"), recurs)
     return (
         repeated.join(shuffled(firsts.where("recurs").drop("recurs")), ["high", "low"])
         .where(place > F.col("first"))
         .groupBy("document")
-        .agg(F.collect_set(F.struct("start", "end", "words", "first", "by_chance")).alias("units"))
+        .agg(F.collect_set(F.struct("start", "end", "words", "first")).alias("units"))
     )
 
 
-def _chance_counts(occurrences: DataFrame, chance_words: int) -> Column:
-    """How often a unit of one word, two words and so on would occur if each were the commonest."""
-    short = occurrences.where(F.col("words") <= chance_words)
-    totals = dict(short.groupBy("words").count().collect()) if chance_words else {}
-    counts = [totals.get(n, 0) * _COMMONEST_WORD_SHARE**n for n in range(1, chance_words + 1)]
-    return F.lit(counts).cast("array<double>")
-
-
 def _stretches(later: DataFrame, units: Units) -> DataFrame:
     """Merge units that overlap. Those as long as a run form the cores of passages.
 
@@ -155,54 +143,77 @@ def _stretches(later: DataFrame, units: Units) -> DataFrame:
             F.max(end).alias("end"),
             F.min_by("first", F.struct(start, end)).alias("head"),
             F.max_by("first", F.struct(end, start)).alias("tail"),
-            F.bool_and("by_chance").alias("by_chance"),
         )
     )
 
 
+class _HashedWords(NamedTuple):
+    """Each word's hash, offsets in code points and line, and where each text's words begin."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    lines: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_HashedWords":
+        parts, code_points, lines = [], 0, 0
+        for words in map(Words.of, in_pieces(texts)):
+            data = words.source.data
+            continuations = np.flatnonzero(data & 0xC0 == 0x80)
+            breaks = np.flatnonzero(data == ord("\n"))
+            offsets = (words.source.bounds[:-1], words.starts, words.ends)
+            origins, starts, ends = (at - continuations.searchsorted(at) for at in offsets)
+            shift = code_points - np.repeat(origins, words.counts)
+            places = (starts + shift, ends + shift, lines + breaks.searchsorted(words.starts))
+            parts.append((words.hashes(), *(place.astype(np.int32) for place in places)))
+            code_points, lines = code_points + len(data) - len(continuations), lines + len(breaks)
+        hashes, *places = map(np.concatenate, zip(*parts))
+        return cls(hashes, *places, np.append(words.bounds[:-1], len(hashes)))
+
+
 def _hash_units(texts: pa.Array, units: Units) -> pa.Array:
     """Each text's units: the halves of a 128-bit digest, offsets in code points, and words."""
-    words = Words.of(texts)
-    hashes = words.hashes()
+    words = _HashedWords.of(texts)
     first, last = _delimited(words, _LINE_BREAKS[units.kind])
     if units.passage_words:
-        length = units.run_words
-        anchors = _winnowed(hashes, words, length, units.passage_words - length + 1)
-        first, last = np.append(first, anchors), np.append(last, anchors + length)
+        anchors = _anchors(words, units)
+        first, last = np.append(first, anchors), np.append(last, anchors + units.run_words)
     order = first.argsort(kind="stable")
     first, last = first[order], last[order]
-    view = memoryview(hashes)
-    digests = (xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(first.tolist(), last.tolist()))
-    high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+    view, digests = memoryview(words.hashes), bytearray()
+    for begin, end in zip(first.tolist(), last.tolist()):
+        digests += xxhash.xxh3_128_digest(view[begin:end])
+    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    fields = {"high": high, "low": low, "start": words.starts[first], "end": words.ends[last - 1]}
+    entries = pa.record_batch(fields | {"words": (last - first).astype(np.int32)})
+    return pa.ListArray.from_arrays(first.searchsorted(words.bounds), entries.to_struct_array())
 
-    continuations = np.flatnonzero(words.source.data & 0xC0 == 0x80)
 
-    def code_points(at: np.ndarray) -> np.ndarray:
-        return at - continuations.searchsorted(at)
-
-    bounds = first.searchsorted(words.bounds)
-    origin = np.repeat(code_points(words.source.bounds[:-1]), np.diff(bounds))
-    start = (code_points(words.starts[first]) - origin).astype(np.int32)
-    end = (code_points(words.ends[last - 1]) - origin).astype(np.int32)
-    sizes = (last - first).astype(np.int32)
-    fields = {"high": high, "low": low, "start": start, "end": end, "words": sizes}
-    return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
-
-
-def _delimited(words: Words, line_breaks: int) -> tuple[np.ndarray, np.ndarray]:
+def _delimited(words: _HashedWords, line_breaks: int) -> tuple[np.ndarray, np.ndarray]:
     """The ranges of words between gaps that hold at least so many line breaks."""
-    line = np.flatnonzero(words.source.data == ord("\n")).searchsorted(words.starts)
-    begins = np.zeros(len(line) + 1, bool)
-    begins[1:-1] = np.diff(line) >= line_breaks
+    begins = np.zeros(len(words.lines) + 1, bool)
+    begins[1:-1] = np.diff(words.lines) >= line_breaks
     begins[words.bounds] = True
     bounds = np.flatnonzero(begins)
     return bounds[:-1], bounds[1:]
 
 
-def _winnowed(hashes: np.ndarray, words: Words, length: int, window: int) -> np.ndarray:
+def _anchors(words: _HashedWords, units: Units) -> np.ndarray:
+    """Where runs start. Stretches of words overlap so that every passage lies whole in one."""
+    found, window = [np.empty(0, np.int64)], units.passage_words - units.run_words + 1
+    for first in range(0, len(words.hashes), _WORDS_AT_ONCE):
+        hashes = words.hashes[first : first + _WORDS_AT_ONCE + units.passage_words]
+        bounds = (words.bounds - first).clip(0, len(hashes))
+        found.append(first + _winnowed(hashes, bounds, units.run_words, window))
+    return np.unique(np.concatenate(found))
+
+
+def _winnowed(hashes: np.ndarray, bounds: np.ndarray, length: int, window: int) -> np.ndarray:
     """Of every ``window`` successive starts of ``length`` words, those with the smallest key."""
     keys = scramble(hashes + scramble(np.roll(hashes, -1) + scramble(np.roll(hashes, -2)))) | 1
-    fits = np.arange(len(hashes)) + length <= np.repeat(words.bounds[1:], words.counts)
+    fits = np.arange(len(hashes)) + length <= np.repeat(bounds[1:], np.diff(bounds))
     # A window that leaves its text has a key of zero in it, and so chooses nothing.
     smallest = _sliding(np.minimum, np.pad(keys * fits, window - 1), window)
     return np.flatnonzero(keys == _sliding(np.maximum, smallest, window))
@@ -223,7 +234,6 @@ def _cut(text: str, spans: list[dict] | None, min_words: int) -> dict:
     for span in sorted(spans or [], key=itemgetter("start")):
         if stretches and not text[stretches[-1]["end"] : span["start"]].strip():
             stretches[-1]["end"] = max(stretches[-1]["end"], span["end"])
-            stretches[-1]["by_chance"] = False
         else:
             stretches.append(span)
     removed = [stretch for stretch in stretches if not _stays(text, stretch, min_words)]
@@ -236,8 +246,7 @@ def _cut(text: str, spans: list[dict] | None, min_words: int) -> dict:
 
 
 def _stays(text: str, stretch: dict, min_words: int) -> bool:
-    repeat = text[stretch["start"] : stretch["end"]].strip()
-    return len(repeat.split()) < min_words or (stretch["by_chance"] and repeat != text.strip())
+    return len(text[stretch["start"] : stretch["end"]].split(maxsplit=min_words)) < min_words
 
 
 def _widen(text: str, span: dict) -> None:

@@ -19,7 +19,7 @@ from clicktide.llm.chat_format import format_chats, read_back
 from clicktide.llm.decontamination import flag_contaminated
 from clicktide.llm.mixing import Inventory
 from clicktide.llm.near_duplicates import near_duplicate_classes
-from clicktide.llm.neighbours import VectorIndex
+from clicktide.llm.neighbours import nearest_neighbours
 from clicktide.llm.prefix_trie import build_prefix_trie
 from clicktide.llm.recipes import corpus_table
 from clicktide.llm.repeated_text import Units, remove_repeated_text
@@ -29,8 +29,7 @@ from clicktide.llm.tokenizing import TokenizerFile
 from clicktide.llm.warc import page_of, read_warc, write_warc
 from clicktide.storage import materialize, scratch_folder
 
-# A lone line of a few words can recur without having been copied.
-PASSAGES = Units("line", passage_words=50, chance_words=3)
+PASSAGES = Units("line", passage_words=50)
 NEIGHBOURS = 10
 TARGET_RECALL = 0.97
 CONTEXT_TOKENS = 1024
@@ -103,9 +102,8 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest of all other embeddings, for every embedding whose id is divisible by 100."""
     embeddings = corpus_table(spark, tables, "embeddings")
     queries = embeddings.where("vec_id % 100 = 0")
-    index = VectorIndex.build(embeddings)
-    probes = index.probes_for_recall(queries, NEIGHBOURS, TARGET_RECALL)
-    return index.search(queries, NEIGHBOURS, probes).toDF("query_id", "rank", "vec_id", "score")
+    found = nearest_neighbours(embeddings, queries, NEIGHBOURS, TARGET_RECALL)
+    return found.toDF("query_id", "rank", "vec_id", "score")
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:

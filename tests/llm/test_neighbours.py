@@ -5,7 +5,7 @@ import pytest
 
 from clicktide.llm import dimension_scan
 from clicktide.llm.dimension_scan import Vectors, nearest
-from clicktide.llm.neighbours import Layout, VectorIndex
+from clicktide.llm.neighbours import Layout, VectorIndex, nearest_neighbours
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, frame, tuples
 
@@ -66,15 +66,25 @@ def test_far_candidates_are_given_up_after_the_first_block(monkeypatch):
 
 
 def test_odd_vectors_take_no_part_and_a_query_gets_all_candidates_if_few(spark):
-    odd = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, 2.0, 3.0]]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0]]
     good = [(1, [1.0, 0.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0]), (3, [4.0, 0.0]), (3, [5.0, 0.0])]
     vectors = table(spark, [*enumerate(odd, 10), (None, [1.0, 1.0]), *good])
     found = VectorIndex.build(vectors).search(vectors.where("vec_id NOT IN (2, 3)"), 10, probes=1)
     assert_rows(found, [(1, 1, 2, 3.0), (1, 2, 3, 3.0), (1, 3, 3, 4.0)])
 
 
+def test_each_length_is_searched_apart_and_one_index_refuses_a_mix(spark):
+    pairs = [(1, [1.0, 0.0]), (2, [1.0, 3.0]), (3, [9.0, 0.0])]
+    vectors = table(spark, [*pairs, (4, [1.0, 2.0, 3.0]), (5, [1.0, 2.0, 5.0])])
+    found = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 4)"), 1, recall=1.0)
+    assert_rows(found, [(1, 1, 2, 3.0), (4, 1, 5, 2.0)])
+    with pytest.raises(ValueError, match="lengths 2 and 3"):
+        VectorIndex.build(vectors)
+    with pytest.raises(Exception, match="length differs"):
+        VectorIndex.build(table(spark, pairs)).search(vectors, 1, probes=1)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [3e38, -3e38])]], ids=["empty", "single"])
 def test_without_other_vectors_nothing_is_found(spark, rows):
     vectors = table(spark, rows)
-    index = VectorIndex.build(vectors)
-    assert index.search(vectors, 10, index.probes_for_recall(vectors, 10, 0.9)).count() == 0
+    assert nearest_neighbours(vectors, vectors, 10, 0.9).count() == 0

@@ -1,7 +1,9 @@
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from clicktide.llm import repeated_text, texts
 from clicktide.llm.repeated_text import Units, remove_repeated_text
 from tests.llm import models
 from tests.llm.support import assert_clashes_kept, documents, prose, without_broadcasts
@@ -77,6 +79,15 @@ def test_passages_grow_to_the_ends_of_texts_and_within_one_text(spark):
     assert_rows(cut.select("doc_id", "text"), expected)
 
 
+def test_a_text_in_pieces_has_the_units_of_the_whole(monkeypatch):
+    rng, units = random.Random(3), Units("paragraph", passage_words=50)
+    text = "".join(prose(rng, rng.randint(1, 90)) + rng.choice(["\n", "\n \n"]) for _ in range(40))
+    whole = repeated_text._hash_units(pa.array([text]), units)
+    monkeypatch.setattr(texts, "BATCH_BYTES", 30)
+    monkeypatch.setattr(repeated_text, "_WORDS_AT_ONCE", 64)
+    assert repeated_text._hash_units(pa.array([text]), units) == whole
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n "), (4, "a\nb\na"), (4, "a\nb\na"), (None, "b\nc")]
     assert_rows(
