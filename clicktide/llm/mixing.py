@@ -40,7 +40,8 @@ class Inventory:
     """A corpus with its size per membership pattern, from which any number of mixes can be drawn.
 
     Null is a source like any other. A null size is 0, and a document whose memberships are null or
-    empty is never taken. Rows that agree in ``identity`` and memberships are drawn together.
+    empty is never taken. Rows that agree in ``identity`` and memberships are drawn together. Of a
+    text, however long, only its size is used. An empty table has no sources and gives empty mixes.
     """
 
     docs: DataFrame

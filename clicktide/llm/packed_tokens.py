@@ -47,7 +47,8 @@ def write_tokens(
     """Encode every row's text, append ``end_id``, and write all in id order to a new ``folder``.
 
     A null or empty text is just the end id, and a long one gets a block to itself. Repeated rows
-    are each written. Equal ids are ordered by a hash of the text, and null ids come last.
+    are each written. Equal ids are ordered by a hash of the text, and null ids come last. An empty
+    table gives a folder without tokens.
     """
     target = task_files.empty_folder(docs.sparkSession, folder)
     path = target.path

@@ -19,7 +19,7 @@ def count_tokens(
 
     Texts reach the tokenizer in batches of ``batch_bytes``, cut where that cannot change a token,
     and only lengths return to Spark. A null or empty text has no tokens. Every row, repeated or
-    not, gives one row.
+    not, gives one row, so an empty table gives none.
     """
 
     def counter() -> TextFunction:

@@ -61,6 +61,7 @@ def write_warc(
     Of the pages with one payload of at least ``revisit_min_bytes``, that with the largest id is a
     response and the others revisit it. Rows that tie for that id, as repeated rows do, are each a
     response; a null id is the smallest. A null payload is empty and a null URL ``about:blank``.
+    A payload of any length is one record. An empty table gives a folder without records.
     """
     target = task_files.empty_folder(pages.sparkSession, folder)
     path = target.path

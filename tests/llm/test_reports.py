@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from base64 import b32encode, b64encode
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
@@ -40,6 +41,25 @@ def test_source_mix(spark):
         assert all(row.taken <= 2 * row.size and target <= 2 * row.source_size for row in rows)
 
 
+def test_targets_follow_the_weights_until_a_source_is_used_twice(spark, target):
+    sizes = {"B": 10, "a": 900, "b": 400, "é": 2000, "": 0, None: 700}
+    rows = [(n, "w " * size, None, source, None) for n, (source, size) in enumerate(sizes.items())]
+    write_tables(spark, target, rows, [], [])
+    targets = dict(tuples(reports.source_mix(spark, target).select("source", "target")))
+    assert targets == pytest.approx({s: float(t) for s, t in models.source_targets(sizes).items()})
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    rng, scores = random.Random(5), []
+    rows = [(n, prose(rng, 30) + " grxbly" * (n % 4 == 0), None, None, None) for n in range(300)]
+    for flips in (False, True):
+        held_out = (flips and zlib.crc32(b"%d" % n) % 5 == 0 for n in range(300))
+        labels = [(n, int((n % 4 == 0) != is_flipped)) for n, is_flipped in enumerate(held_out)]
+        write_tables(spark, folder := f"{tmp_path}/{flips}", rows, labels, [])
+        scores.append(sorted(tuples(reports.toxicity_scores(spark, folder))))
+    assert scores[0] == scores[1] and all(row[3] == (row[0] % 4 == 0) for row in scores[0])
+
+
 def test_toxicity_of_held_out_documents(spark):
     labels = dict(run_sql(corpus(), "SELECT doc_id, toxic FROM labels"))
     scores = reports.toxicity_scores(spark, corpus()).collect()
@@ -54,27 +74,44 @@ def test_archived_pages(spark):
     assert_rows(records.drop("payload_digest", "error"), expected)
 
 
+def test_equal_payloads_revisit_the_page_with_the_largest_id(spark, target):
+    rng = random.Random(6)
+    bodies = [None, "", "é" * 300_000, *(f"<p>{prose(rng, 9)}" for _ in range(40))]
+    pages = [(n, f"https://example.org/{n}", rng.choice(bodies)) for n in range(120)]
+    table = frame(spark, "page_id long, url string, html string", pages)
+    table.repartition(3).write.parquet(f"{target}/pages.parquet")
+    largest, expected = {html or "": page_id for page_id, _, html in pages}, []
+    for page_id, _, html in pages:
+        payload, original = (html or "").encode(), largest[html or ""]
+        kind = ("response", None) if page_id == original else ("revisit", original)
+        digest = b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), digest, *kind, None))
+    assert_rows(reports.archived_pages(spark, target), expected)
+
+
 def test_repeated_passages(spark):
     cut = {row.doc_id: row for row in reports.repeated_passages(spark, corpus()).collect()}
-    seen = set()
-    for doc_id, text in run_sql(corpus(), "SELECT doc_id, text FROM documents ORDER BY 1"):
+    rows, seen = run_sql(corpus(), "SELECT doc_id, text FROM documents ORDER BY 1"), set()
+    for doc_id, text in rows:
         assert len(cut[doc_id].text) + cut[doc_id].removed_chars == len(text)
         passages = {hash(words) for words in models.shingle_bag(text, 50) if len(words) == 50}
         assert cut[doc_id].removed or seen.isdisjoint(passages)
         seen |= passages
+    assert {doc_id: row.text.split() for doc_id, row in cut.items()} == models.without_repeats(rows)
 
 
-def test_boilerplate_and_short_copies_are_cut_but_a_chance_repeat_stays(spark, target):
+def test_every_later_line_is_cut_however_short_and_whatever_else_there_is(spark, target):
     rng = random.Random(4)
     footers = ["Home", "Read more", "All rights reserved", prose(rng, 4), prose(rng, 24)]
     expected = {n: f"title{n}\n{prose(rng, 30)}" for n in range(200)}
     texts = {n: f"{text}\n{footers[n % 5]}" for n, text in expected.items()}
     expected |= {n: texts[n] for n in range(5)}
     rare, own = prose(rng, 4), prose(rng, 9)
-    firsts = ["Thanks", f"Hello\n{prose(rng, 6)}", *(f"{prose(rng, 9)}\nYes" for _ in range(2))]
+    firsts = ["Thanks", f"Hello\n{prose(rng, 6)}", f"{prose(rng, 9)}\nYes"]
     cases = [(text, text) for text in [*firsts, f"{prose(rng, 9)}\n{rare}"]]
     cases += [(firsts[0], ""), (firsts[1], ""), (f"{own}\n{rare}", own)]
-    cases += [(f"{own} too\nYes\nRead more", f"{own} too")]
+    cases += [(f"{own} too\nYes\nRead more", f"{own} too"), (f"{own} no\nYes", f"{own} no")]
+    cases += [(f"unrelated {n}",) * 2 for n in range(3000)]
     for n, (text, kept) in enumerate(cases, 200):
         texts[n], expected[n] = text, kept
     write_tables(spark, target, [(*row, None, None, None) for row in texts.items()], [], [])
@@ -115,7 +152,20 @@ def test_leaked_secrets(spark):
     assert_same([row[:4] for row in found], run_sql(corpus(), reports.PLAIN_SECRET_COUNTS_SQL))
     only_plain = [row for row in found if row.spans.count(":") == 2 * sum(row[1:4])]
     assert any(row.spans for row in only_plain)
-    assert all(hashlib.sha256(r.spans.encode()).hexdigest() == r.base_sha256 for r in only_plain)
+    texts = dict(run_sql(corpus(), "SELECT doc_id, text FROM documents"))
+    for row in found:
+        plain = models.plain_secrets(texts[row.doc_id])
+        assert row.base_sha256 == hashlib.sha256(",".join(plain).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span in plain] == plain
+
+
+def test_a_hidden_secret_joins_the_spans_but_not_the_digest(spark, target):
+    # Both credentials are made up for the test.
+    hidden = b64encode(b"token=madeUp4Test!").decode()
+    write_tables(spark, target, [(1, f"😀 {hidden} secret: alsoMadeUp", None, None, None)], [], [])
+    digest = hashlib.sha256(b"assign:27:45").hexdigest()
+    expected = [(1, 1, 0, 0, digest, "assign:2:26,assign:27:45")]
+    assert_rows(reports.leaked_secrets(spark, target), expected)
 
 
 def test_benchmark_leaks(spark):
@@ -162,6 +212,24 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, target):
     assert len(TokenStream(f"{target}/tokens")) == sum(row.n_tokens for row in packed)
 
 
+def test_the_pipeline_takes_hot_groups_and_a_very_long_text(spark, target):
+    rng = random.Random(2)
+    item, copied, edited, long_text = (prose(rng, words) for words in (20, 80, 200, 250_000))
+    texts = {doc_id: prose(rng, 60) + " grxbly snorfq" * (doc_id < 30) for doc_id in range(150)}
+    texts |= {doc_id: copied for doc_id in range(1000, 2000)}
+    texts |= {doc_id: f"{edited} {doc_id}" for doc_id in range(2000, 3000)}
+    texts |= {3000: long_text, 3001: f"{long_text} more", 3002: f"{long_text} grxbly snorfq"}
+    texts |= {3003: f"{long_text[::-1]} {item}"}
+    rows = [(doc_id, text, None, "hot", None) for doc_id, text in texts.items()]
+    write_tables(spark, target, rows, [(n, int(n < 30)) for n in range(150)], [(1, item)])
+    docs, kept = spark.read.parquet(f"{target}/documents.parquet"), []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, target))
+        kept.append({doc_id for (doc_id,) in tuples(docs.select("doc_id"))})
+    assert texts.keys() - kept[0] == {*range(30), 3002}
+    assert kept[2] == kept[3] == kept[4] == {*range(30, 150), 1000, 2000, 3000}
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, target):
     write_tables(spark, target, [], [], [])
     result = corpus_pipeline.run(spark, target)
