@@ -1,6 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, all documents that the stage before it kept, and the folder of tables.
+Every stage works on whole texts of any length, gives no rows for none, and, but for the last,
+passes all columns through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +19,45 @@ TOKEN_FOLDER_SETTING = "spark.clicktide.tokenFolder"
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, trained on the labelled ones, takes to be toxic."""
+    """Drop the documents that a model, trained on the labelled ones, takes to be toxic anywhere.
+
+    A null text counts as an empty one, and repeated rows stay or go together.
+    """
     return recipes.toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each class of near duplicates."""
+    """Keep the document with the smallest id in each class of near duplicates.
+
+    Null and blank texts form one class, one of repeated rows stays, and a null id ranks last.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, recipes.corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them until each source has its target number of words."""
+    """Leave documents out or repeat them until each source has its target number of words.
+
+    Null is a source like any other, a null text has no words, and repeated rows are drawn together.
+    """
     words = recipes.word_count("text")
     inventory = Inventory.of(docs, F.array("source"), words, identity=["doc_id", "text"])
     return inventory.mix(recipes.source_targets(inventory.source_sizes()), recipes.MAX_EPOCHS)
 
 
 def packed_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return each copy's place and checksum as read back from them."""
+    """Write the token files, and return each copy's place and checksum as read back from them.
+
+    A null text is just the end id, and null ids come last. Files are in id order, which puts the
+    copies of a document side by side, so a training loader must shuffle.
+    """
     folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or scratch_folder(spark, "tokens")
     return recipes.export_tokens(docs, folder)
 
