@@ -5,7 +5,8 @@
 3. Neighbourhoods are cut into blocks of bounded size, each with the pivot. A task measures the true
    overlaps in a block and returns one link per node, never pairs.
 4. Where a neighbourhood of several blocks still holds several classes, its strays meet every other
-   block too, so no link is lost. Nodes that provably cannot link are spared this.
+   block too, so no link is lost. Nodes that provably cannot link are spared this, and many strays
+   are first parted into families by an exact prefix filter.
 """
 
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from clicktide.storage import materialize
 
 _SKETCH_BYTES = 256 << 10
 _TEXTS_REMEMBERED = 1 << 17
+# Up to this many blocks of strays cost less to compare with all others than to split.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,8 @@ def _texts_with_copies(docs: DataFrame, rule: Similarity, doc_id: str, text: str
     roots = connected_components(_links(_blocks_with_pivots(members), bags, rule))
     crowded = materialize(_undecided(members, roots))
     if not crowded.isEmpty():
-        tiles = _tiles_of_strays(_able_to_link(crowded, bags, rule), rule)
+        families = _in_families(_able_to_link(crowded, bags, rule), bags, rule)
+        tiles = _tiles_of_strays(families, rule)
         roots = connected_components(roots.union(_links(tiles, bags, rule)))
 
     labelled = _with_roots(nodes.drop("bands"), roots)
@@ -244,6 +248,31 @@ def _able_to_link(crowded: DataFrame, bags: DataFrame, rule: Similarity) -> Data
     return materialize(crowded.join(shared, "node").where(best_case >= rule.threshold))
 
 
+def _in_families(crowded: DataFrame, bags: DataFrame, rule: Similarity) -> DataFrame:
+    """Split neighbourhoods with many strays into parts between which no link is possible.
+
+    With units ordered from rare to common, two linked bags share one of their first few (Chaudhuri
+    et al., 2006). A family is what such shared units connect.
+    """
+    strays = crowded.where("is_stray").groupBy("pivot").agg(F.sum(_share_of_block(rule)).alias("n"))
+    if strays.where(F.col("n") > _FEW_BLOCKS).isEmpty():
+        return crowded
+    nodes = measured(crowded.select("node", "weight").distinct())
+    units = bags.join(nodes, "node").select("node", "weight", F.explode("units").alias("unit"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("count", "unit"))
+    in_prefix = F.col("place") <= F.col("weight") - F.floor(F.col("weight") * rule.threshold) + 1
+    prefixes = materialize(
+        units.join(measured(units.groupBy("unit").count().where("count > 1")), "unit", "left")
+        .withColumn("place", place)
+        .where(in_prefix & F.isnotnull("count"))
+        .select("node", "unit")
+    )
+    firsts = measured(prefixes.groupBy("unit").agg(F.min("node").alias("first")))
+    families = connected_components(prefixes.join(firsts, "unit").drop("unit").distinct())
+    named = crowded.join(families.toDF("node", "family"), "node", "left")
+    return named.withColumn("pivot", F.xxhash64("pivot", F.coalesce("family", "node")))
+
+
 def _tiles_of_strays(crowded: DataFrame, rule: Similarity) -> DataFrame:
     """Put each block of strays in a tile with itself and with every other block.
 

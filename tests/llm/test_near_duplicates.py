@@ -144,5 +144,25 @@ def test_pages_that_only_share_a_template_are_not_compared_across_blocks(spark,
     assert tiled == [0]
 
 
+def test_families_that_crowd_one_bucket_are_compared_apart_and_lose_no_link(spark, monkeypatch):
+    compared, split, rule = [], near_duplicates._in_families, Similarity(block_texts=4)
+
+    def counting(crowded, *others):
+        families = split(crowded, *others)
+        for nodes in (crowded, families):
+            compared.append(near_duplicates._tiles_of_strays(nodes, rule).count())
+        return families
+
+    monkeypatch.setattr(near_duplicates, "_in_families", counting)
+    rng = random.Random(6)
+    template, originals = prose(rng, 150), [invented_words(rng, 60) for _ in range(50)]
+    variants = (" ".join(edited(rng, words, 3)) for words in originals for _ in range(6))
+    rows = [(number, f"{template} {variant}") for number, variant in enumerate(variants)]
+    classes = near_duplicate_classes(documents(spark, rows), rule)
+    assert_rows(classes["doc_id", "class_id", "class_size"], models.duplicate_classes(rows))
+    whole, apart = compared
+    assert apart < whole / 4
+
+
 def test_an_empty_corpus_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
