@@ -20,7 +20,7 @@ from clicktide.llm.texts import byte_slices, offsets_of, release_memory, text_of
 from clicktide.llm.tokenizing import Encoder, TokenizerFile
 from clicktide.storage import SharedPath
 
-BLOCK_TEXT_BYTES = 2 << 20
+BLOCK_TEXT_BYTES = 1 << 20
 FILE_BYTES = 1 << 30
 
 _MAGIC = b"TOKPACK1"
@@ -64,6 +64,8 @@ def write_tokens(
             with task_files.new_file(path, number, ".tokens") as (name, stream):
                 tokens = _write_file(stream, chain([opening], blocks), bits, file_bytes)
             yield pa.record_batch({"file": [name], "tokens": [tokens]})
+        del encoder
+        release_memory()
 
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), text_of(text).alias("text"))
     # Identical rows may stand in any order, so where they were read can part a hot group of them.

@@ -89,6 +89,7 @@ def map_texts(
         for texts in batches:
             for run in byte_slices(texts, max_bytes):
                 yield function(texts[run])
+        del function
         release_memory()
 
     return F.arrow_udf(over_texts, returns)(text_of(text))

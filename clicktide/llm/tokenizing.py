@@ -38,6 +38,8 @@ class TokenizerFile:
 
     content: Broadcast
     is_json: bool
+    vocabulary_size: int = 0
+    token_bytes: np.ndarray | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, name: str, folder: str | None = None) -> "TokenizerFile":
@@ -46,7 +48,14 @@ class TokenizerFile:
             raise ValueError(f"{name} is neither a .json nor a .model file")
         folder = folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
         content = (SharedPath(spark, folder) / name).read_bytes()
-        return cls(spark.sparkContext.broadcast(content), name.endswith(".json"))
+        shared = spark.sparkContext.broadcast(content)
+        if name.endswith(".model"):
+            return cls(shared, is_json=False)
+        # Looking into the file takes tens of megabytes, which no worker then has to spend.
+        size = max(tokenizers.Tokenizer.from_buffer(content).get_vocab().values()) + 1
+        definition = json.loads(content)
+        lengths = _token_bytes(definition, size) if _keeps_words_apart(definition) else None
+        return cls(shared, True, size, lengths)
 
     def encoder(self) -> "Encoder":
         content = self.content.value
@@ -58,15 +67,17 @@ class TokenizerFile:
         tokenizer = tokenizers.Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The library never frees a model's cache of words, so a worker would grow with every task.
+        if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
 
         def encode(texts: list[str]) -> list[list[int]]:
             encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             return [encoding.ids for encoding in encodings]
 
-        definition, size = json.loads(content), max(tokenizer.get_vocab().values()) + 1
-        if _keeps_words_apart(definition):
-            return WordEncoder(encode, _token_bytes(definition, size))
-        return Encoder(encode, size)
+        if self.token_bytes is not None:
+            return WordEncoder(encode, self.token_bytes)
+        return Encoder(encode, self.vocabulary_size)
 
 
 class Encoder:
@@ -136,7 +147,10 @@ class WordEncoder(Encoder):
         is_cut[source.bounds] = True
         cuts = np.flatnonzero(is_cut[:-1])
         words, word = source.pieces(cuts)
-        entry = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow builds a hash table of the second argument on every call, so that is the smaller.
+        place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entry = np.full(len(words), -1)
+        entry[place[place >= 0]] = np.flatnonzero(place >= 0)
         is_new = entry < 0
         entry[is_new] = len(self._words) + np.arange(is_new.sum())
         new_words = words.filter(is_new)
@@ -170,7 +184,7 @@ def _safe_cuts(source: Utf8) -> np.ndarray:
 
 def _token_bytes(definition: dict, vocabulary_size: int) -> np.ndarray:
     """How many bytes of text each id stands for. The vocabulary has one character per byte."""
-    vocabulary, lengths = definition["model"]["vocab"], np.zeros(vocabulary_size, np.int64)
+    vocabulary, lengths = definition["model"]["vocab"], np.zeros(vocabulary_size, np.int32)
     lengths[list(vocabulary.values())] = list(map(len, vocabulary))
     for token in definition.get("added_tokens", []):
         lengths[token["id"]] = len(token["content"].encode())

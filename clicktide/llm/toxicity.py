@@ -34,7 +34,6 @@ from clicktide.storage import SharedPath, materialize, scratch_scope
 
 FOLDS = 5
 
-_TERM_BATCH_BYTES = 4 << 20
 # The normal quantile of the confidence with which a term is taken to mark toxic texts.
 _CONFIDENCE = 1.96
 # The trees' own probability keeps this share of a score, to order texts within a calibration step.
@@ -198,7 +197,7 @@ def _lower_bound(hits: Column, trials: Column) -> Column:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for run in byte_slices(batch["text"], _TERM_BATCH_BYTES):
+        for run in byte_slices(batch["text"]):
             terms, text, term = document_terms(batch["text"][run])
             fold, label = (batch[name][run].to_numpy()[text] for name in ("fold", "label"))
             keys, texts = np.unique((term * FOLDS + fold) * 2 + label, return_counts=True)

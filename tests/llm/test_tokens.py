@@ -1,4 +1,5 @@
 import json
+import mmap
 import random
 from itertools import accumulate
 from pathlib import Path
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from clicktide.llm import tokenizing
 from clicktide.llm.packed_tokens import TokenStream, pack, read_tokens, unpack, write_tokens
-from clicktide.llm.texts import WHITE_SPACE
+from clicktide.llm.texts import WHITE_SPACE, release_memory
 from clicktide.llm.token_counts import count_tokens
 from clicktide.llm.tokenizing import TokenizerFile, WordEncoder
 from clicktide.session import temporary_settings
@@ -149,3 +150,14 @@ def test_a_hot_group_of_identical_rows_is_spread_over_files(spark, target, byte_
     manifest = json.loads(Path(target, "_manifest.json").read_text())
     assert [entry["tokens"] for entry in manifest] == [1000 * len(ids)] * 4
     assert TokenStream(target).read(0, 10**6).tolist() == ids * 4000
+
+
+@pytest.mark.skipif(not Path("/proc/self/statm").exists(), reason="needs Linux's memory figures")
+def test_a_worker_does_not_grow_with_every_task(spark):
+    tokenizer, resident = TokenizerFile.read(spark, BYTE_LEVEL), []
+    words = pa.array([" ".join(map(str, range(15_000)))])
+    for _ in range(9):
+        tokenizer.encoder().lengths(words)
+        release_memory()
+        resident.append(int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE)
+    assert resident[-1] - resident[1] < 10 << 20
