@@ -41,10 +41,6 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def size(self) -> int:
-        """The bytes of this file, or of all files in this folder."""
-        return self._files.getContentSummary(self._location).getLength()
-
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         if not self.exists():
