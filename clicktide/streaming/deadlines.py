@@ -1,8 +1,8 @@
 """Alerts, reports and sessions that a deadline sets off, in event time or on the wall clock.
 
 Reports and sessions combine a key's rows of one instant within each task, so on the wall clock a
-hot key arrives as one row per Arrow batch. An alert depends on every single reading, so a key's
-readings are streamed through one task.
+hot key arrives as one row per Arrow batch. An alert depends on every single reading. In event time
+those are spread over ``lanes``; on the wall clock a key's readings are streamed through one task.
 
 On the wall clock, rows are stamped ``seen_at`` as they are taken in, results carry the real time
 ``emitted_at``, and a deadline passes even if nothing at all arrives.
@@ -22,6 +22,7 @@ from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.in_order import Step, TimedRule, process_in_time
 from clicktide.streaming.jobs import StreamJob
 from clicktide.streaming.keyed import Timed, in_event_time, on_wall_clock, paced_by_heartbeat
+from clicktide.streaming.lanes import Forgetting, process_in_lanes
 from clicktide.streaming.outputs import MAIN, commit_decisions, commit_outputs, results_of
 
 SEEN_AT = "seen_at"
@@ -38,10 +39,18 @@ def rise_alerts_live(
     value: str,
     ts: str,
     row_id: str,
+    stretch: timedelta | None = None,
 ) -> StreamJob:
     """``rise_alerts`` on a stream. Readings behind the watermark go to the ``LATE`` output."""
-    timed = in_event_time(readings.select(value, ts, row_id, *keys), ts, time)
-    return commit_decisions(_rises(timed, keys, hold, value, [ts, row_id]), target)
+
+    def until_fall(previous: tuple, reading: tuple) -> tuple | None:
+        falls = None not in (previous[0], reading[0]) and reading[0] < previous[0]
+        return None if falls else reading
+
+    timed, order = in_event_time(readings.select(value, ts, row_id, *keys), ts, time), [ts, row_id]
+    rule, forgetting = _rises(timed.rows, hold, value, order), Forgetting((None,), until_fall)
+    alerts = process_in_lanes(timed, keys, order, rule, forgetting, target, stretch)
+    return commit_decisions(alerts, target)
 
 
 def rise_alerts_on_wall_clock(
@@ -60,7 +69,10 @@ def rise_alerts_on_wall_clock(
         return {INTAKE: seen, MAIN: results_of(batch.drop(INTAKE))}
 
     timed = on_wall_clock(readings.select(*keys, value, *arrival), SEEN_AT)
-    alerts = _stamped(_rises(timed, keys, hold, value, [SEEN_AT, *arrival]))
+    order = [SEEN_AT, *arrival]
+    arranged = timed.transform(DataFrame.select, value, *order, *keys)
+    rule = _rises(timed.rows, hold, value, order)
+    alerts = _stamped(process_in_time(arranged, keys, order, rule))
     intake = timed.rows.select(F.struct("*").alias(INTAKE))
     both = alerts.unionByName(intake, allowMissingColumns=True)
     return paced_by_heartbeat(commit_outputs(both, target, route))
@@ -118,10 +130,8 @@ def _stamped(decisions: DataFrame) -> DataFrame:
     return decisions.withColumn("result", stamped)
 
 
-def _rises(
-    readings: Timed, keys: Sequence[str], hold: timedelta, value: str, order: Sequence[str]
-) -> DataFrame:
-    """A key's state is its last value, and the alert that is pending, if any."""
+def _rises(readings: DataFrame, hold: timedelta, value: str, order: Sequence[str]) -> TimedRule:
+    """Rows start with ``value`` and ``order``. The state is the last value and a pending alert."""
 
     def compare(state: tuple | None, reading: tuple) -> Step:
         level, ts, *identity = reading[: 1 + len(order)]
@@ -134,11 +144,9 @@ def _rises(
         level, pending = state
         return (level, None), [pending]
 
-    alert = readings.rows.select(F.col(order[0]).alias("alert_ts"), *order[1:]).schema
-    state = StructType([readings.rows.schema[value]]).add("pending", alert)
-    rule = TimedRule(state, alert, compare, lambda state: state[1] and state[1][0], fire)
-    arranged = readings.transform(DataFrame.select, value, *order, *keys)
-    return process_in_time(arranged, keys, order, rule)
+    alert = readings.select(F.col(order[0]).alias("alert_ts"), *order[1:]).schema
+    state = StructType([readings.schema[value]]).add("pending", alert)
+    return TimedRule(state, alert, compare, lambda state: state[1] and state[1][0], fire)
 
 
 def _reports(summaries: Timed, keys: Sequence[str], period: timedelta, ts: str) -> DataFrame:

@@ -67,7 +67,7 @@ def test_overlapping_attempts_complete_or_expire_and_leave_no_state(inbox, time,
     assert {steps for _, _, steps, _ in expected} == {1, 2, 3, 4}
     assert_rows(_decided(job), [row for row in expected if row[1] == "completed"])
     assert_rows(_decided(job, TIMEOUTS), [row for row in expected if row[1] == "expired"])
-    assert state_of(job, "rule").isEmpty() and state_of(job, "waiting").isEmpty()
+    assert state_of(job, "rule").isEmpty() and state_of(job, "waiting", operatorId=1).isEmpty()
 
 
 def test_an_attempt_expires_at_its_deadline_and_a_late_row_is_kept_once(inbox, time, target):
