@@ -28,7 +28,7 @@ class Vectors:
     def __len__(self) -> int:
         return len(self.ids)
 
-    def __getitem__(self, rows: slice) -> "Vectors":
+    def __getitem__(self, rows: slice | np.ndarray) -> "Vectors":
         blocks = [block[rows].astype(np.float64) for block in self.blocks]
         return Vectors(self.ids[rows], self.originals[rows].astype(np.float64), blocks)
 

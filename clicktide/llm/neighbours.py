@@ -1,8 +1,11 @@
 """Approximate nearest neighbours by Euclidean distance, in an inverted index of rotated vectors.
 
 Every vector is stored in the list of its nearest centroid, with one column per block of rotated
-dimensions. A query scans its own list first, which gives it a radius, and then the other lists that
-it probes, where ``dimension_scan`` gives up most candidates early.
+dimensions. A query scans its few nearest lists first, which gives it a radius, and then the other
+lists that it probes, where ``dimension_scan`` gives up most candidates early.
+
+Short lists let a query read fewer vectors for the same recall. Several of them share a shelf, and
+a query is shuffled once per shelf, with one bit for each list that it probes there.
 """
 
 from collections.abc import Iterator
@@ -22,9 +25,12 @@ from clicktide.storage import materialize
 
 CONFIDENCE = 2.1
 CHECK_QUERIES = 256
+NEAR_LISTS = 8
+SHELF_LISTS = 16
 
 _FOUND = "query_id long, id long, distance double"
 _CLUSTERING_PASSES = 10
+_LISTS_PER_ROOT, _SAMPLES_PER_LIST = 4, 8
 _ASSIGN_ROWS = 2048
 
 
@@ -32,8 +38,9 @@ _ASSIGN_ROWS = 2048
 class Layout:
     """Centroids are fitted on at most ``sample_rows`` vectors, and every vector is indexed.
 
-    ``lists`` defaults to the square root of the number of vectors. A task holds about ``tile_rows``
-    vectors of one list and as many queries, so a hot list is spread over many tasks.
+    ``lists`` defaults to the square root of the number of vectors, and up to four times that while
+    the sample has eight vectors for each. A task holds about ``tile_rows`` vectors of one shelf and
+    as many queries, so a hot list is spread over many tasks.
     """
 
     sample_rows: int = 20_000
@@ -103,7 +110,9 @@ class VectorIndex:
             raise ValueError(f"one index cannot hold vectors of lengths {shortest} and {longest}")
         shuffled = usable.orderBy(F.xxhash64(F.lit(layout.seed), "id", "vector"))
         sample = shuffled.limit(layout.sample_rows).toArrow()["vector"].combine_chunks()
-        geometry = _fit(_matrix(sample) if rows else np.zeros((1, 1)), isqrt(rows), layout)
+        finest = min(_LISTS_PER_ROOT * isqrt(rows), len(sample) // _SAMPLES_PER_LIST)
+        points = _matrix(sample) if rows else np.zeros((1, 1))
+        geometry = _fit(points, max(isqrt(rows), finest), layout)
 
         def assign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for originals in _matrices(batches):
@@ -114,7 +123,8 @@ class VectorIndex:
         fields = ", ".join(["list long", *(f"{n} array<float>" for n in geometry.block_names)])
         placed = usable.distinct().withColumn("place", F.arrow_udf(assign, fields)("vector"))
         indexed = materialize(placed.select("id", "vector", "place.*"))
-        return cls(indexed, geometry, _rows_per_list(indexed, geometry), layout.tile_rows)
+        sizes = _rows_per(indexed, "list", len(geometry.centroids))
+        return cls(indexed, geometry, sizes, layout.tile_rows)
 
     def search(
         self,
@@ -133,16 +143,16 @@ class VectorIndex:
         """
         lists = self._nearest_lists(probes, k + 1)
         asking = materialize(self._queries(queries, vec_id, vector).withColumn("lists", lists))
-        at_home = asking.select("id", "vector", F.get("lists", 0).alias("list"))
-        near = materialize(self._scan(at_home.withColumn("radius", F.lit(inf)), k, confidence))
+
+        def scan(rows: DataFrame, masks: str, radius: Column) -> DataFrame:
+            shelves = F.posexplode(masks).alias("shelf", "probed")
+            visits = rows.select("id", "vector", radius.alias("radius"), shelves)
+            return self._scan(visits.where("probed != 0"), k, confidence)
+
+        near = materialize(scan(asking, "lists.near", F.lit(inf)))
         radii = near.where(F.col("rank") == k).selectExpr("query_id AS id", "distance AS radius")
-        abroad = asking.join(radii, "id", "left").select(
-            "id",
-            "vector",
-            F.explode(F.slice("lists", 2, F.size("lists"))).alias("list"),
-            F.coalesce("radius", F.lit(inf)).alias("radius"),
-        )
-        return _ranked(near.union(self._scan(abroad, k, confidence)), k)
+        far = scan(asking.join(radii, "id", "left"), "lists.far", F.coalesce("radius", F.lit(inf)))
+        return _ranked(near.union(far), k)
 
     def probes_for_recall(
         self,
@@ -191,24 +201,28 @@ class VectorIndex:
         return usable.withColumn("vector", fitting.otherwise(refused)).distinct()
 
     def _nearest_lists(self, probes: int, min_rows: int) -> Column:
+        """Per shelf, the bits of a query's ``near`` lists, scanned first, and its ``far`` ones."""
         geometry, sizes = self.geometry, self.list_sizes
 
         def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            place = np.arange(len(sizes))
             for originals in _matrices(batches):
                 order = geometry.to_centroids(originals).argsort(kind="stable")
                 rows_before = sizes[order].cumsum(axis=1) - sizes[order]
-                chosen = (np.arange(len(sizes)) < probes) | (rows_before < min_rows)
-                yield pa.ListArray.from_arrays(offsets_of(chosen.sum(axis=1)), order[chosen])
+                near = (place < min(probes, NEAR_LISTS)) | (rows_before < min_rows)
+                masks = [_shelf_masks(order, chosen) for chosen in (near, (place < probes) & ~near)]
+                yield pa.StructArray.from_arrays(masks, ["near", "far"])
 
-        return F.arrow_udf(choose, "array<long>")("vector")
+        return F.arrow_udf(choose, "near array<long>, far array<long>")("vector")
 
     def _scan(self, visits: DataFrame, k: int, confidence: float) -> DataFrame:
-        """Let each shard of a list meet each party of its visiting queries, and rank the finds."""
+        """Let each shard of a shelf meet each party of its visiting queries, and rank the finds."""
         geometry = self.geometry
+        sizes = np.add.reduceat(self.list_sizes, range(0, len(self.list_sizes), SHELF_LISTS))
         parts = {
-            "list": np.arange(len(self.list_sizes)),
-            "shards": -(-self.list_sizes // self.tile_rows),
-            "parties": -(-_rows_per_list(visits, geometry) // self.tile_rows),
+            "shelf": np.arange(len(sizes), dtype=np.int32),
+            "shards": -(-sizes // self.tile_rows),
+            "parties": -(-_rows_per(visits, "shelf", len(sizes)) // self.tile_rows),
         }
         tiles = self.rows.sparkSession.createDataFrame(pa.table(parts))
         tiles = F.broadcast(tiles.where("shards > 0 AND parties > 0"))
@@ -216,17 +230,23 @@ class VectorIndex:
         def in_tiles(rows: DataFrame, cut: str, repeated: str):
             own = F.pmod(F.xxhash64("id", "vector"), F.col(cut))
             every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(repeated) - 1))
-            tiled = rows.join(tiles, "list").withColumn(cut, own).withColumn(repeated, every)
-            return tiled.groupBy("list", "shards", "parties")
+            tiled = rows.join(tiles, "shelf").withColumn(cut, own).withColumn(repeated, every)
+            return tiled.groupBy("shelf", "shards", "parties")
 
         def scan(asking: pa.Table, offered: pa.Table) -> pa.Table:
             if not (len(asking) and len(offered)):
                 return _found(([], [], []))
             queries, candidates = geometry.vectors(asking), geometry.vectors(offered)
-            return _found(nearest(queries, asking["radius"].to_numpy(), candidates, k, confidence))
-
+            probed, radii = asking["probed"].to_numpy(), asking["radius"].to_numpy()
+            bits, found = 1 << offered["list"].to_numpy() % SHELF_LISTS, []
+            for bit in np.unique(bits):
+                visiting, members = probed & bit != 0, candidates[bits == bit]
+                found.append(nearest(queries[visiting], radii[visiting], members, k, confidence))
+            return _found(tuple(map(np.concatenate, zip(*found))))
+
+        shelved = self.rows.withColumn("shelf", F.expr(f"int(list div {SHELF_LISTS})"))
         parties = in_tiles(visits, "parties", "shards")
-        shards = in_tiles(self.rows, "shards", "parties")
+        shards = in_tiles(shelved, "shards", "parties")
         return _ranked(parties.cogroup(shards).applyInArrow(scan, _FOUND), k)
 
 
@@ -282,13 +302,20 @@ def _fit(sample: np.ndarray, default_lists: int, layout: Layout) -> _Geometry:
     return _Geometry(centre, rotation, centroids, layout.block_dimensions)
 
 
-def _rows_per_list(rows: DataFrame, geometry: _Geometry) -> np.ndarray:
-    sizes = np.zeros(len(geometry.centroids), np.int64)
-    for number, size in rows.groupBy("list").count().collect():
+def _rows_per(rows: DataFrame, column: str, numbers: int) -> np.ndarray:
+    sizes = np.zeros(numbers, np.int64)
+    for number, size in rows.groupBy(column).count().collect():
         sizes[number] = size
     return sizes
 
 
+def _shelf_masks(order: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """Per query, one mask per shelf. ``chosen`` marks places in its ``order`` of the lists."""
+    by_list = np.zeros((len(order), -(-order.shape[1] // SHELF_LISTS) * SHELF_LISTS), bool)
+    np.put_along_axis(by_list, order, chosen, axis=1)
+    return _lists(by_list.reshape(len(order), -1, SHELF_LISTS) @ (1 << np.arange(SHELF_LISTS)))
+
+
 def _ranked(found: DataFrame, k: int, *more: str) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
     ranked = found.select("query_id", rank.alias("rank"), "id", "distance", *more)

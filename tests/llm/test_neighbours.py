@@ -1,3 +1,4 @@
+from dataclasses import replace
 from math import inf, nan
 
 import numpy as np
@@ -5,7 +6,13 @@ import pytest
 
 from clicktide.llm import dimension_scan
 from clicktide.llm.dimension_scan import Vectors, nearest
-from clicktide.llm.neighbours import Layout, VectorIndex, nearest_neighbours
+from clicktide.llm.neighbours import (
+    NEAR_LISTS,
+    SHELF_LISTS,
+    Layout,
+    VectorIndex,
+    nearest_neighbours,
+)
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, frame, tuples
 
@@ -53,6 +60,23 @@ def test_measured_probes_reach_the_recall_with_a_fraction_of_the_lists(indexed):
     assert len(found & {(row[0], *row[2:]) for row in expected}) >= 0.93 * len(expected)
 
 
+def test_a_query_reads_exactly_the_lists_that_it_probes_on_each_shelf(indexed):
+    index, queries, _ = indexed
+    ids, vectors, homes = map(np.array, zip(*tuples(index.rows.select("id", "vector", "list"))))
+    probes = NEAR_LISTS + 3
+    assert len(index.list_sizes) > 2 * SHELF_LISTS
+    probed = index.geometry.to_centroids(vectors).argsort(kind="stable")[:, :probes]
+    expected = [
+        (query, other)
+        for query, lists in zip(ids.tolist(), probed)
+        if query % 20 == 0
+        for other in ids[np.isin(homes, lists) & (ids != query)].tolist()
+    ]
+    # Sizes that seem to suffice for any k keep the search from probing further lists.
+    ample = replace(index, list_sizes=np.full_like(index.list_sizes, 2000), tile_rows=50_000)
+    assert_rows(ample.search(queries, 1500, probes).select("query_id", "id"), expected)
+
+
 def test_far_candidates_are_given_up_after_the_first_block(monkeypatch):
     multiplied, multiply = [], dimension_scan.squared_distances
     monkeypatch.setattr(
