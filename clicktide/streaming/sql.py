@@ -5,7 +5,7 @@ One whose rows are final, such as closed windows, is appended to a table. An agg
 keep changing is published as a changelog.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from threading import Lock
 from typing import Any
 
@@ -94,10 +94,34 @@ def keep_result_current(
 
 
 def _check_ends_in_grouping(aggregate: DataFrame, key: Sequence[str]) -> None:
-    step = aggregate._jdf.queryExecution().analyzed()
+    """Under a wrong key, a change would retract another group's row, or leave a stale one."""
+    step = aggregate.select(*map(quoted, key))._jdf.queryExecution().analyzed()
+    parts = _listed(step.output())
     while step.nodeName() in ("Project", "SubqueryAlias", "View", "WithCTE"):
+        if step.nodeName() == "Project":
+            parts = _sources(parts, step.projectList())
         step = step.children().last()
     if step.nodeName() != "Aggregate":
         raise ValueError(f"the statement must end in its GROUP BY, not in a {step.nodeName()}")
-    if step.groupingExpressions().size() != len(key):
-        raise ValueError("the key must name one result column for each grouping expression")
+    parts = _sources(parts, step.aggregateExpressions())
+    if any(part.nodeName() == "AggregateExpression" for part in parts):
+        raise ValueError("the key must not hold an aggregated value")
+    groupings = _listed(step.groupingExpressions())
+    if len(key) < len(groupings) or not all(any(map(g.semanticEquals, parts)) for g in groupings):
+        raise ValueError("the key must name a result column for each grouping expression")
+
+
+def _sources(parts: Iterable, columns: Any) -> list:
+    """All parts of the expressions, among a step's ``columns``, to which later ``parts`` refer."""
+    used = {part.exprId().id() for part in parts if part.nodeName() == "AttributeReference"}
+    return list(_with_parts(column for column in _listed(columns) if column.exprId().id() in used))
+
+
+def _with_parts(expressions: Iterable) -> Iterator:
+    for expression in expressions:
+        yield expression
+        yield from _with_parts(_listed(expression.children()))
+
+
+def _listed(sequence: Any) -> list:
+    return [sequence.apply(at) for at in range(sequence.size())]

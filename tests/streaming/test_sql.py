@@ -99,3 +99,20 @@ def test_a_result_that_could_go_stale_is_refused(spark, inbox, target, name, gro
     statement = f"SELECT key, count(*) AS cnt FROM feed GROUP BY {grouping}"
     with pytest.raises(ValueError):
         _keeping(spark, inbox(SCHEMA), statement, ["key"], name, target)
+
+
+KEYED = """SELECT key AS owner, upper(key) AS loud, w.start AS since, w.end AS until, n * 2 AS twice
+           FROM (SELECT key, window(ts, '5 seconds') AS w, count(*) AS n FROM feed GROUP BY 1, 2)"""
+
+
+@pytest.mark.parametrize("key", [["owner", "twice"], ["owner", "loud"], ["since", "until"]])
+def test_a_key_that_does_not_identify_the_groups_is_refused(spark, inbox, target, name, key):
+    with pytest.raises(ValueError, match="the key must"):
+        _keeping(spark, inbox(SCHEMA), KEYED, key, name, target)
+
+
+def test_both_bounds_of_a_window_may_be_in_the_key(spark, inbox, target, name):
+    rows = inbox(SCHEMA)
+    job = _keeping(spark, rows, KEYED, ["owner", "since", "until"], name, target)
+    rows.feed_in_parts(job, [("a", 1, 1000, 0), ("a", 2, 6000, 0), ("a", 3, 2000, 0)], 2)
+    assert_rows(spark.table(name), [("a", "A", 0, 5000, 4), ("a", "A", 5000, 10_000, 2)])
