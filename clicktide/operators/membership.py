@@ -10,7 +10,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,6 +70,19 @@ def merge_filters(filters: DataFrame, groups: Sequence[str], shape: BloomShape)
     return filters.groupBy(*groups, "block").agg(*words)
 
 
+def without_known_bits(filters: DataFrame, period: str, shape: BloomShape) -> DataFrame:
+    """Keep each bit only in the first period that has it. ``with_seen_before`` answers the same.
+
+    A value that comes again sets no new bit, so at most one row per distinct value is left, however
+    many periods there are. Filters of any period, also an earlier one, can still be added.
+    """
+    earlier = Window.partitionBy("block").orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    known = {name: F.coalesce(F.bit_or(name).over(earlier), F.lit(0)) for name in shape.columns}
+    new = {name: F.col(name).bitwiseAND(F.bitwise_not(bits)) for name, bits in known.items()}
+    has_bits = reduce(or_, (F.col(name) != 0 for name in shape.columns))
+    return merge_filters(filters, [period], shape).withColumns(new).where(has_bits)
+
+
 def with_seen_before(
     rows: DataFrame, filters: DataFrame, period: str, value: str, shape: BloomShape
 ) -> DataFrame:

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.calendar import hour_label
 from clicktide.functions.times import HOUR, floor_time, micros_between
-from clicktide.operators.membership import BloomShape, bloom_filters, with_seen_before
+from clicktide.operators.membership import (
+    BloomShape,
+    bloom_filters,
+    with_seen_before,
+    without_known_bits,
+)
 from clicktide.operators.routing import having_values
 from clicktide.operators.sketches import distinct_sketches, heavy_hitters, quantiles
 from clicktide.operators.windows import BOUNDS
@@ -88,10 +93,12 @@ def split_visitors(
     taken for a returning one at the rate ``false_positives``. By default, that many are expected
     as these views have, and a quarter more.
     """
-    spark, settings = views.sparkSession, SharedPath(views.sparkSession, f"{store}/_shape.json")
+    spark, settings = views.sparkSession, _shape_file(views.sparkSession, store)
     hourly = having_values(views, "user_id", "ts").withColumns(WHOLE_HOURS.bounds("ts"))
     visitors = materialize(hourly.select(*BOUNDS, "user_id").distinct())
     if not settings.exists():
+        if any(name.endswith(".parquet") for name in SharedPath(spark, store).names()):
+            raise FileExistsError(f"{store} holds files, but is not a complete store of summaries")
         if expected_users is None:
             estimate = visitors.agg(F.approx_count_distinct("user_id", 0.02)).first()[0]
             expected_users = round(USER_HEADROOM * estimate)
@@ -106,6 +113,21 @@ def split_visitors(
     )
 
 
+def compact_visitors(spark: SparkSession, store: str, folder: str) -> None:
+    """Write a store of ``split_visitors`` to a new ``folder``, without the returns of known users.
+
+    Every split reads the whole store, which grows with each user's active hours. The new one has at
+    most a row per user and gives the same results. The old one is left for its owner to delete.
+    """
+    shape = BloomShape(**_shape_file(spark, store).read_json())
+    without_known_bits(spark.read.parquet(store), "window_start", shape).write.parquet(folder)
+    _shape_file(spark, folder).write_json(asdict(shape))
+
+
+def _shape_file(spark: SparkSession, store: str) -> SharedPath:
+    return SharedPath(spark, f"{store}/_shape.json")
+
+
 def new_returning_visitors_approx(
     spark: SparkSession,
     tables: str,

@@ -6,8 +6,9 @@ from clicktide.operators.membership import (
     bloom_filters,
     merge_filters,
     with_seen_before,
+    without_known_bits,
 )
-from clicktide.plans.visitors import split_visitors
+from clicktide.plans.visitors import compact_visitors, split_visitors
 from tests.support import assert_rows, frame, tuples
 
 HOUR = 3_600_000
@@ -46,3 +47,36 @@ def test_a_later_log_is_split_by_the_stored_summaries_alone(spark, target):
         later = [("ann", 5 * HOUR), ("bob", 5 * HOUR), ("cy", 5 * HOUR), ("cy", 6 * HOUR)]
         assert_rows(split(later), [(5 * HOUR, 3, 1, 2), (6 * HOUR, 1, 0, 1)])
     assert "user_id" not in spark.read.parquet(target).columns
+
+
+def test_leaving_out_known_bits_changes_no_answer_even_of_an_overfull_filter(spark):
+    shape = BloomShape.for_capacity(100)
+    visits = spark.range(20_000).selectExpr("id % 50 AS period", "pmod(hash(id), 400) AS user")
+    stored, backfilled = (
+        bloom_filters(visits.where(part), ["period"], "user", shape)
+        for part in ("period % 10 > 0", "period % 10 = 0")
+    )
+    compacted = without_known_bits(stored.union(stored), "period", shape)
+    asked = spark.range(51 * 600).selectExpr("id % 51 AS period", "int(id div 51) AS user")
+
+    def answers(filters):
+        return with_seen_before(asked, filters.unionByName(backfilled), "period", "user", shape)
+
+    assert_rows(answers(compacted), tuples(answers(stored)))
+    assert compacted.count() < stored.count() / 4
+
+
+def test_a_compacted_store_goes_on_like_the_old_one(spark, target):
+    def split(views, store):
+        rows = frame(spark, "user_id string, ts timestamp", views)
+        return split_visitors(rows, store, expected_users=1000).drop("window_end")
+
+    split([(user, hour * HOUR) for user in ("ann", "bob") for hour in range(1, 30)], target)
+    compact_visitors(spark, target, compacted := f"{target}-2")
+    assert spark.read.parquet(compacted).count() <= 2
+    later = split([("ann", 0), ("bob", 40 * HOUR), ("cy", 40 * HOUR)], compacted)
+    assert_rows(later, [(0, 1, 1, 0), (40 * HOUR, 2, 1, 1)])
+
+    spark.read.parquet(target).write.parquet(unfinished := f"{target}-3")
+    with pytest.raises(FileExistsError):
+        split([("ann", 0)], unfinished)
