@@ -11,10 +11,12 @@ from clicktide.functions.times import MINUTE, SECOND
 from clicktide.operators.windows import Windows
 from clicktide.plans.catalog import jobs, live_jobs
 from clicktide.plans.leaderboards import PLACES, rank_arriving_files, rank_log_files
+from clicktide.plans.visitors import compact_visitors, split_visitors
 from clicktide.plans.words import count_words_in_files
 from clicktide.session import build_session
 from clicktide.sinks.catalog import declare_table
 from clicktide.sinks.change_table import ChangeTable
+from clicktide.sources.behavior_log import load_behavior_log, page_views
 from clicktide.sources.tables import SCHEMAS, stream_table
 from clicktide.sources.topics import keyless_messages, open_topic
 from clicktide.storage import SharedPath
@@ -55,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement", type=Path, help="a file with a SELECT over feeds, by their names")
     sql.add_argument("--name", default="result", help="the result's name in the catalog")
     sql.add_argument("--key", nargs="*", help="the grouping columns of an ever-changing aggregate")
+    sql.add_argument("--having", help="with --key: a condition on the result's rows")
     sql.set_defaults(end_input=False)
     for job in (live, sql):
         job.add_argument("tables", help="the folder in whose <feed>.parquet folders files arrive")
@@ -66,6 +69,14 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--key", nargs="+", required=True)
     compact.add_argument("--order", nargs="+", required=True, help="the columns that date a row")
 
+    split = command("split-visitors", _split_visitors)
+    split.add_argument("input", help="a folder with the new behaviour log files")
+    split.add_argument("--expected-users", type=int, help="sizes a new store for all time to come")
+    split.add_argument("--false-positives", type=float, default=0.01, help="their rate when full")
+    for visitors in (split, command("compact-visitors", _compact_visitors)):
+        visitors.add_argument("store", help="the folder of hourly visitor summaries")
+        visitors.add_argument("output", help="a new folder")
+
     publish = command("publish", _publish)
     publish.add_argument("input", help="a folder of text files")
     publish.add_argument("topic", help=_TOPIC_HELP)
@@ -129,6 +140,8 @@ def _live(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     """Run your own SQL on arriving rows into a declared table, going on from its last run."""
+    if options.having and options.key is None:
+        raise SystemExit("--having needs --key; closed windows take a HAVING in the statement")
     spark, tables, name, target = build_session(), options.tables, options.name, options.target
     present = (feed for feed in SCHEMAS if SharedPath(spark, f"{tables}/{feed}.parquet").exists())
     feeds = {feed: stream_table(spark, tables, feed, options.batch_bytes) for feed in present}
@@ -137,7 +150,7 @@ def _sql(options: argparse.Namespace) -> None:
         declare_table(spark, name, result.schema.toNullable().toDDL(), target)
         job = insert_final_rows(result, name, target)
     else:
-        job = keep_result_current(result, options.key, name, target)
+        job = keep_result_current(result, options.key, name, target, options.having or "true")
     _follow([job], None, options)
 
 
@@ -147,6 +160,20 @@ def _compact(options: argparse.Namespace) -> None:
     table.compact(options.output)
 
 
+def _split_visitors(options: argparse.Namespace) -> None:
+    """Split each hour's visitors in new log files into new and returning, and remember them."""
+    views = page_views(
+        load_behavior_log(build_session(), options.input, f"{options.output}/quarantine")
+    )
+    hours = split_visitors(views, options.store, options.expected_users, options.false_positives)
+    _deliver(hours, f"{options.output}/hours")
+
+
+def _compact_visitors(options: argparse.Namespace) -> None:
+    """Write the visitor summaries anew, with at most one row per user."""
+    compact_visitors(build_session(), options.store, options.output)
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Publish every line of some text files to a topic."""
     spark = build_session()
