@@ -4,10 +4,11 @@ import html
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import inf
+from typing import NamedTuple
 from urllib.parse import unquote, unquote_plus
 
 import numpy as np
@@ -76,6 +77,8 @@ _FORM_ESCAPE = re.compile(rf"\+|{_URL_ESCAPE.pattern}")
 _ANY_ESCAPE = re.compile(f"{_URL_ESCAPE.pattern}|{_UNICODE_ESCAPE.pattern}")
 # Below this depth a line's escapes are decoded in one order only, or the ways there would multiply.
 _BRANCHING_DEPTH = 6
+# Only repeats make an escape longer than this, and each repeat ends one too.
+_LONGEST_ESCAPE = 12
 _MOST_SPELT_OUT = 3
 _DIGIT = "[A-Za-z0-9+/_-]"
 # A run in either base64 alphabet. One that fills a line may go on in the next.
@@ -102,7 +105,8 @@ def scan_secrets(
     Offsets count code points of the original text, and the end is exclusive. A secret under base64
     or compression spans the whole encoded run. A hidden secret inside the span of another of its
     kind is not listed again, and a long run of one encoding is named once, as in ``url*20``.
-    Secrets are ordered by start, then by rule.
+    Escapes that each only complete the next may count as one layer. Secrets are ordered by start,
+    then by rule.
 
     Texts of any length are scanned whole, and compressed runs to their end, in bounded memory. To
     bound the time spent on a compression bomb too, pass ``max_inflated_bytes``: a run is then
@@ -162,6 +166,14 @@ class _Text:
         return xxhash.xxh3_128_digest(self.content), self.content and self.origin()
 
 
+class _Escape(NamedTuple):
+    """A span of a text that stands for one character or none."""
+
+    start: int
+    end: int
+    character: str
+
+
 @dataclass(frozen=True)
 class _Bytes:
     """Decoded bytes that all stem from ``span``. If large, they are decoded anew each time."""
@@ -288,7 +300,7 @@ def _matches(text: str, rules: Sequence[Rule]) -> Iterator[tuple[str, tuple[int,
 
 def _unescaped_lines(layer: _Text) -> Iterator[_Text]:
     """Each line that has escapes, once for each way of decoding them."""
-    text, end = layer.content, 0
+    text, end, is_shallow = layer.content, 0, layer.chain.depth < _BRANCHING_DEPTH
     while first := _ANY_ESCAPE.search(text, end):
         start = text.rfind("\n", 0, first.start()) + 1
         end = text.find("\n", first.end()) + 1 or len(text)
@@ -296,22 +308,57 @@ def _unescaped_lines(layer: _Text) -> Iterator[_Text]:
         if _URL_ESCAPE.search(text, start, end):
             ways.append(("form", _FORM_ESCAPE, unquote_plus))
         ways = [way for way in ways if way[1].search(text, start, end)]
-        for way in ways if layer.chain.depth < _BRANCHING_DEPTH else ways[:1]:
-            yield _unescaped_line(layer, start, end, *way)
+        find, ways = (_escapes, ways) if is_shallow else (_cascades, ways[:1])
+        for name, escape, decode in ways:
+            yield _unescaped_line(layer, start, end, name, find(text, start, end, escape, decode))
+
+
+def _escapes(
+    text: str, start: int, end: int, escape: re.Pattern, decode: Callable
+) -> Iterator[_Escape]:
+    for match in escape.finditer(text, start, end):
+        yield _Escape(*match.span(), decode(match[0])[:1])
+
+
+def _cascades(
+    text: str, start: int, end: int, escape: re.Pattern, decode: Callable
+) -> Iterator[_Escape]:
+    """Like ``_escapes``, but one whose character completes another escape is followed at once.
+
+    A layer for each such step would take time that grows with the square of the line. The last
+    step is left to the next layer, where it may be part of a run of escaped bytes.
+    """
+    while last := next(_escapes(text, start, end, escape, decode), None):
+        before_last = last
+        while completed := _completed_by(last, text, start, end):
+            before_last, last = last, completed
+        yield before_last
+        start = last.end
+
+
+def _completed_by(inner: _Escape, text: str, start: int, end: int) -> _Escape | None:
+    """The escape that a decoded character forms with its neighbours from ``start`` to ``end``."""
+    left = text[max(start, inner.start - _LONGEST_ESCAPE) : inner.start]
+    head, right = left + inner.character, text[inner.end : min(end, inner.end + _LONGEST_ESCAPE)]
+    for match in _ANY_ESCAPE.finditer(head + right):
+        if match.start() < len(head) and match.end() > len(left):
+            decode = unquote if match[0].startswith("%") else _plain_character
+            span = inner.start - len(left) + match.start(), inner.end - len(head) + match.end()
+            return _Escape(*span, decode(match[0])[:1])
+    return None
 
 
 def _unescaped_line(
-    layer: _Text, start: int, end: int, encoding: str, escape: re.Pattern, decode: Callable
+    layer: _Text, start: int, end: int, encoding: str, escapes: Iterable[_Escape]
 ) -> _Text:
-    """A line with its escapes decoded in place, each to one character or none."""
+    """A line with its escapes decoded in place."""
     text, pieces, copied = layer.content, [], start
     stays, ends = np.ones(end - start, bool), layer.ends[start:end].copy()
-    for match in escape.finditer(text, start, end):
-        character = decode(match[0])[:1]
-        pieces += [text[copied : match.start()], character]
-        copied = match.end()
-        stays[match.start() - start + len(character) : copied - start] = False
-        ends[match.start() - start] = ends[copied - start - 1]
+    for escape in escapes:
+        pieces += [text[copied : escape.start], escape.character]
+        copied = escape.end
+        stays[escape.start - start + len(escape.character) : copied - start] = False
+        ends[escape.start - start] = ends[copied - start - 1]
     line = "".join(pieces) + text[copied:end]
     return _Text(line, layer.starts[start:end][stays], ends[stays], layer.chain.under(encoding))
 

@@ -95,6 +95,49 @@ def test_a_text_that_unwraps_to_itself_again_and_again_gives_a_small_result(text
     assert 1 <= len(found) <= 2 and all(len(encodings) <= 1 for *_, encodings in found)
 
 
+# Each hides an equals sign under as many steps as it has repeats.
+CASCADES = {
+    "backslashes": lambda repeats: "\\" + "x5c" * repeats + "x3d",
+    "references": lambda repeats: "&" + "#38;" * repeats + "#61;",
+    "alternating": lambda repeats: "%" + "5cx26#37;" * repeats + "3D",
+    "leftwards": lambda repeats: "%3" + "%4" + "%3" * repeats + "4",
+    "outwards": lambda repeats: "&#6" + "&#x3" * repeats + "1" + ";" * repeats + ";",
+    "invisible": lambda repeats: "\\x3" + "\\u{20" * repeats + "0b}" * repeats + "d",
+}
+
+
+@pytest.mark.parametrize("name", CASCADES)
+def test_a_longer_cascade_of_escapes_takes_no_more_layers(name, monkeypatch):
+    scanned, match, layers = [], secret_scan._matches, []
+    monkeypatch.setattr(secret_scan, "_matches", lambda *given: scanned.append(1) or match(*given))
+    for repeats in (40, 4000):
+        hidden = ASSIGNED.replace("=", CASCADES[name](repeats))
+        assert found_texts(f"é {hidden} more") == [("assign", hidden)]
+        layers.append(len(scanned) - sum(layers))
+    assert layers[1] <= layers[0]
+
+
+def test_following_cascades_finds_what_a_layer_for_each_step_finds(monkeypatch):
+    rng, texts = random.Random(5), []
+    forms = ("%{:02X}", "\\x{:02x}", "\\u{:04x}", "&#{};", "&#x{:x};")
+    for secret in [ASSIGNED, ACCESS] * 30:
+        at = rng.randrange(4)
+        for _ in range(25):
+            escape = rng.choice(forms).format(ord(secret[at]))
+            secret = secret[:at] + escape + secret[at + 1 :]
+            at += rng.randrange(len(escape))
+        texts.append(f"see {secret} here")
+    followed = list(map(found_texts, texts))
+    monkeypatch.setattr(secret_scan, "_cascades", secret_scan._escapes)
+    assert all(followed) and followed == list(map(found_texts, texts))
+
+
+def test_escaped_compressed_bytes_are_found_at_the_end_of_cascades():
+    packed = gzip.compress(f"{prose(random.Random(6), 30)} {ASSIGNED}".encode())
+    hidden = "".join(f"\\{'x5c' * 20}x{byte:02x}" for byte in packed)
+    assert found_texts(hidden) == [("assign", hidden)]
+
+
 @pytest.mark.parametrize("codec", [gzip, zlib, bz2, lzma, zstandard], ids=lambda c: c.__name__)
 def test_compressed_bytes_are_found_behind_a_path_and_under_escapes(codec):
     packed = codec.compress(f"{prose(random.Random(3), 200)} {ASSIGNED}".encode())
