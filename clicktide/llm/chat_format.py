@@ -21,9 +21,6 @@ from clicktide.llm.chat_markup import Turn, parse, render, unescape
 from clicktide.llm.lookups import spare_name
 from clicktide.llm.texts import text_of
 
-# A long conversation is first rendered from its opening and this many recent turns, or twice that.
-CONTEXT_TURNS = 16
-
 _OPENING_TURNS = 2
 _CONVERSATIONS_AT_ONCE = 256
 _RENDERING = """formatted string, rewritten_at int,
@@ -66,6 +63,7 @@ def format_chats(
     template: Template = render,
     trained_roles: Sequence[str] = ("assistant",),
     turns: str = "turns",
+    context_turns: int | None = None,
 ) -> DataFrame:
     """Add the ``formatted`` text, the ``turn_spans``, the ``loss_mask`` and ``rewritten_at``.
 
@@ -73,14 +71,20 @@ def format_chats(
     ``trained_roles``, without any markup. ``rewritten_at`` is the first turn, from 0, whose arrival
     changed earlier output, or null; the spans are those in the final text either way.
 
+    Every full prefix is rendered, which takes time that grows with the square of the turns. For a
+    template known to look only so far, ``context_turns`` makes that linear; see ``locate_turns``.
+
     ``template`` must be deterministic and take any prefix, also the empty one. Null turns are none,
     and a null role or text is empty. Texts of any length are rendered whole. Every row, repeated
     or not, gives one row, so an empty table gives none. Nothing is shuffled.
     """
+    if context_turns is not None and context_turns < 1:
+        raise ValueError("context_turns must be at least 1")
 
     def describe(given: list | None) -> tuple:
-        said = (turn or Turn("", "") for turn in given or ())
-        return locate_turns([Turn(turn.role or "", turn.text or "") for turn in said], template)
+        present = (turn or Turn("", "") for turn in given or ())
+        said = [Turn(turn.role or "", turn.text or "") for turn in present]
+        return locate_turns(said, template, context_turns)
 
     name = spare_name(conversations, "rendering")
     rendering = F.col(name)
@@ -107,16 +111,19 @@ def read_back(formatted: Column | str, loss_mask: Column | str) -> Column:
     return _per_conversation(read, returns, F.struct(formatted, loss_mask))
 
 
-def locate_turns(turns: Sequence[Turn], template: Template) -> tuple[str, int | None, list[Span]]:
+def locate_turns(
+    turns: Sequence[Turn], template: Template, context_turns: int | None = None
+) -> tuple[str, int | None, list[Span]]:
     """The whole rendering, the first turn that rewrites history if any does, and each turn's span.
 
-    Rendering every full prefix takes time that grows with the square of the turns. So a shortened
-    history is tried first, and is trusted only if its additions make up the whole rendering.
+    With ``context_turns``, the opening and at least that many recent turns are tried in place of
+    each full prefix, and trusted only if their additions make up the whole rendering. What can then
+    go unnoticed is a rewrite that reaches further back and that a later turn undoes.
     """
     whole, empty = template(turns), template([])
     # What ends every output, such as an end-of-text mark, is no part of any turn.
     footer = empty[len(empty) - _shared_suffix(empty, whole) :]
-    for context in sorted({min(CONTEXT_TURNS, len(turns)), len(turns)}):
+    for context in sorted({min(context_turns or len(turns), len(turns)), len(turns)}):
         spans, start = [], len(empty) - len(footer)
         pieces = [empty[:start]]
         for turn, added, head, tail in _additions(turns, template, footer, context):

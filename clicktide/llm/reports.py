@@ -29,6 +29,8 @@ from clicktide.llm.tokenizing import TokenizerFile
 from clicktide.llm.warc import page_of, read_warc, write_warc
 from clicktide.storage import materialize, scratch_folder
 
+# The default template renders each turn by itself, so a short history gives what the full one does.
+CONTEXT_TURNS = 16
 PASSAGES = Units("line", passage_words=50)
 NEIGHBOURS = 10
 TARGET_RECALL = 0.97
@@ -212,7 +214,8 @@ def audit_formatting(conversations: DataFrame) -> DataFrame:
     Digests that equal those of the input prove that no text has broken out of its turn, and that
     the model is trained on the assistant's words and nothing else.
     """
-    read = format_chats(conversations).withColumn("back", read_back("formatted", "loss_mask"))
+    formatted = format_chats(conversations, context_turns=CONTEXT_TURNS)
+    read = formatted.withColumn("back", read_back("formatted", "loss_mask"))
     listed = F.transform("back.turns", lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
     return read.select(
         "conv_id",

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,8 +15,8 @@ HOSTILE = st.lists(st.sampled_from([START, END, *"<|\\n\nab😀"]), max_size=6).
 TALK = list(map(Turn, ["user", "assistant"] * 2, ["Hi", "[plan]a b", "", "b"]))
 
 
-def texts_of(turns, template):
-    whole, rewritten_at, spans = locate_turns(turns, template)
+def texts_of(turns, template, context_turns=None):
+    whole, rewritten_at, spans = locate_turns(turns, template, context_turns)
     return rewritten_at, [whole[span.text_start : span.text_end] for span in spans]
 
 
@@ -46,21 +47,39 @@ def test_a_template_that_drops_earlier_reasoning_is_detected_and_still_masked():
     assert texts_of(TALK[:2], template) == (None, ["Hi", "[plan]a b"])
 
 
-def test_a_rewrite_beyond_the_shortened_history_is_detected():
+@pytest.mark.parametrize("context", [None, 16])
+def test_a_rewrite_beyond_the_shortened_history_is_detected(context):
     turns = [Turn("user", f"n{number}") for number in range(70)]
     kept = [text if at >= 10 else "" for at, (_, text) in enumerate(turns)]
-    assert texts_of(turns, lambda turns: render(turns[-60:])) == (60, kept)
+    assert texts_of(turns, lambda turns: render(turns[-60:]), context) == (60, kept)
 
 
-def test_a_template_that_numbers_its_turns_gets_full_prefixes():
+def test_a_far_rewrite_that_the_next_turn_undoes_is_detected():
+    def template(turns):
+        reminder = [Turn("system", "Be brief")] if len(turns) % 50 == 49 else []
+        return render([*turns[:1], *reminder, *turns[1:]])
+
+    assert texts_of(TALK * 15, template) == (48, [text for _, text in TALK * 15])
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.builds(Turn, HOSTILE, HOSTILE), min_size=7, max_size=20), st.integers(1, 2))
+def test_a_short_history_changes_nothing_for_the_default_template(turns, context):
+    assert locate_turns(turns, render, context) == locate_turns(turns, render)
+
+
+@pytest.mark.parametrize("context", [None, 16])
+def test_a_template_that_numbers_its_turns_gets_full_prefixes(context):
+    def numbered(turns):
+        return "".join(f"{number} {text};" for number, (_, text) in enumerate(turns))
+
     turns = [Turn("user", f"n{number}") for number in range(120)]
-    numbered = texts_of(turns, lambda turns: "".join(f"{n} {t};" for n, (_, t) in enumerate(turns)))
-    assert numbered == (None, [text for _, text in turns])
+    assert texts_of(turns, numbered, context) == (None, [text for _, text in turns])
 
 
 def test_a_long_conversation_takes_work_in_proportion_to_its_turns():
     rendered, turns = [], TALK * 500
-    found = texts_of(turns, lambda turns: rendered.append(len(turns)) or render(turns))
+    found = texts_of(turns, lambda turns: rendered.append(len(turns)) or render(turns), 16)
     assert found == (None, [text for _, text in turns]) and sum(rendered) < 100 * len(turns)
 
 
