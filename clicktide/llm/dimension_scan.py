@@ -5,7 +5,7 @@ distance. Distances are therefore summed one block of dimensions at a time, and
 up as soon as its partial sum refutes the hypothesis that it lies within the query's radius.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +33,32 @@ class Vectors:
         return Vectors(self.ids[rows], self.originals[rows].astype(np.float64), blocks)
 
 
+@dataclass(frozen=True)
+class Effort:
+    """Dimensions, summed over pairs of a query and a candidate.
+
+    A full scan would read all that were ``offered``, and the tests ``needed`` only some of them.
+    More are ``read``, because pairs that were given up share matrix products with those that live.
+    """
+
+    offered: int = 0
+    needed: int = 0
+    read: int = 0
+
+    def __add__(self, more: "Effort") -> "Effort":
+        return Effort(self.offered + more.offered, self.needed + more.needed, self.read + more.read)
+
+
+Report = Callable[[Effort], None]
+
+
 def nearest(
-    queries: Vectors, radii: np.ndarray, candidates: Vectors, k: int, confidence: float
+    queries: Vectors,
+    radii: np.ndarray,
+    candidates: Vectors,
+    k: int,
+    confidence: float,
+    report: Report | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query id, candidate id and exact distance of each query's ``k`` nearest within its radius.
 
@@ -47,7 +71,9 @@ def nearest(
         query, neighbour, distance = found[0]
         for start in range(0, len(candidates), _CANDIDATES):
             offered = candidates[start : start + _CANDIDATES]
-            rows, columns = _survivors(asking, radius, offered, k, confidence)
+            rows, columns, effort = _survivors(asking, radius, offered, k, confidence)
+            if report:
+                report(effort)
             query, neighbour = np.append(query, rows), np.append(neighbour, offered.ids[columns])
             distance = np.append(distance, _exact_distances(asking, rows, offered, columns))
             order = np.lexsort((neighbour, distance, query))
@@ -65,7 +91,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _survivors(
     queries: Vectors, radii: np.ndarray, candidates: Vectors, k: int, confidence: float
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, Effort]:
     """The pairs that pass the test after every block, and may be among a query's ``k`` nearest."""
     lengths = sum((block**2).sum(axis=1, keepdims=True) for block in queries.blocks)
 
@@ -74,20 +100,25 @@ def _survivors(
 
     dimensions, seen = queries.originals.shape[1], 0
     alive = queries.ids[:, None] != candidates.ids
-    partial = np.zeros(alive.shape)
+    partial, needed, read = np.zeros(alive.shape), 0, 0
     for asking, offered in zip(queries.blocks, candidates.blocks):
-        if alive.mean() > _DENSE_SHARE:
-            partial += squared_distances(asking, offered)
+        # A query that has given up all these candidates takes no part in further products.
+        rows, pairs = np.flatnonzero(alive.any(axis=1)), int(np.count_nonzero(alive))
+        if pairs > _DENSE_SHARE * len(rows) * len(offered):
+            partial[rows] += squared_distances(asking[rows], offered)
+            read += len(rows) * offered.size
         else:
             rows, columns = alive.nonzero()
             partial[rows, columns] += ((asking[rows] - offered[columns]) ** 2).sum(axis=1)
+            read += pairs * asking.shape[1]
+        needed += pairs * asking.shape[1]
         seen += asking.shape[1]
         plausible_share = min(1, seen / dimensions * (1 + confidence / np.sqrt(seen)) ** 2)
         alive &= partial <= with_slack(plausible_share * radii[:, None] ** 2)
     if len(candidates) > k:
         kth = np.partition(np.where(alive, partial, np.inf), k - 1)[:, k - 1 : k]
         alive &= partial <= with_slack(kth)
-    return alive.nonzero()
+    return *alive.nonzero(), Effort(alive.size * dimensions, needed, read)
 
 
 def _exact_distances(

@@ -16,10 +16,11 @@ from math import ceil, inf, isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.accumulators import Accumulator, AddingAccumulatorParam
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.dimension_scan import Vectors, nearest, squared_distances
+from clicktide.llm.dimension_scan import Effort, Report, Vectors, nearest, squared_distances
 from clicktide.llm.texts import offsets_of
 from clicktide.storage import materialize
 
@@ -135,11 +136,13 @@ class VectorIndex:
         vec_id: str = "vec_id",
         vector: str = "embedding",
         confidence: float = CONFIDENCE,
+        meter: Accumulator | None = None,
     ) -> DataFrame:
         """Each ``query_id`` with the ``rank``, ``id`` and exact ``distance`` of its nearest found.
 
         A query probes its ``probes`` nearest lists, and more if those hold too few for ``k``
-        results. It never finds its own id, and ties go to the smaller id.
+        results. It never finds its own id, and ties go to the smaller id. A ``meter`` from
+        ``effort_meter`` counts the dimensions that this takes.
         """
         lists = self._nearest_lists(probes, k + 1)
         asking = materialize(self._queries(queries, vec_id, vector).withColumn("lists", lists))
@@ -147,7 +150,7 @@ class VectorIndex:
         def scan(rows: DataFrame, masks: str, radius: Column) -> DataFrame:
             shelves = F.posexplode(masks).alias("shelf", "probed")
             visits = rows.select("id", "vector", radius.alias("radius"), shelves)
-            return self._scan(visits.where("probed != 0"), k, confidence)
+            return self._scan(visits.where("probed != 0"), k, confidence, meter and meter.add)
 
         near = materialize(scan(asking, "lists.near", F.lit(inf)))
         radii = near.where(F.col("rank") == k).selectExpr("query_id AS id", "distance AS radius")
@@ -215,7 +218,9 @@ class VectorIndex:
 
         return F.arrow_udf(choose, "near array<long>, far array<long>")("vector")
 
-    def _scan(self, visits: DataFrame, k: int, confidence: float) -> DataFrame:
+    def _scan(
+        self, visits: DataFrame, k: int, confidence: float, report: Report | None
+    ) -> DataFrame:
         """Let each shard of a shelf meet each party of its visiting queries, and rank the finds."""
         geometry = self.geometry
         sizes = np.add.reduceat(self.list_sizes, range(0, len(self.list_sizes), SHELF_LISTS))
@@ -241,7 +246,8 @@ class VectorIndex:
             bits, found = 1 << offered["list"].to_numpy() % SHELF_LISTS, []
             for bit in np.unique(bits):
                 visiting, members = probed & bit != 0, candidates[bits == bit]
-                found.append(nearest(queries[visiting], radii[visiting], members, k, confidence))
+                visitors = queries[visiting], radii[visiting]
+                found.append(nearest(*visitors, members, k, confidence, report))
             return _found(tuple(map(np.concatenate, zip(*found))))
 
         shelved = self.rows.withColumn("shelf", F.expr(f"int(list div {SHELF_LISTS})"))
@@ -250,6 +256,11 @@ class VectorIndex:
         return _ranked(parties.cogroup(shards).applyInArrow(scan, _FOUND), k)
 
 
+def effort_meter(spark: SparkSession) -> Accumulator:
+    """Its ``value`` is the ``Effort`` of the searches computed with it; repeated work counts."""
+    return spark.sparkContext.accumulator(Effort(), AddingAccumulatorParam(Effort()))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -259,6 +270,7 @@ def nearest_neighbours(
     *,
     vec_id: str = "vec_id",
     vector: str = "embedding",
+    meter: Accumulator | None = None,
 ) -> DataFrame:
     """Index ``vectors`` and ``search`` them, with as many probes as ``recall`` is measured to need.
 
@@ -272,7 +284,8 @@ def nearest_neighbours(
     def search(length: int) -> DataFrame:
         offered, asking = (rows.where(F.size(vector) == length) for rows in (vectors, queries))
         index = VectorIndex.build(offered, layout, **names)
-        return index.search(asking, k, index.probes_for_recall(asking, k, recall, **names), **names)
+        probes = index.probes_for_recall(asking, k, recall, **names)
+        return index.search(asking, k, probes, meter=meter, **names)
 
     lengths = _usable(queries, **names).agg(F.collect_set(F.size("vector"))).first()[0]
     first, *others = map(search, lengths or [0])

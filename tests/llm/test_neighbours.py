@@ -5,12 +5,13 @@ import numpy as np
 import pytest
 
 from clicktide.llm import dimension_scan
-from clicktide.llm.dimension_scan import Vectors, nearest
+from clicktide.llm.dimension_scan import Effort, Vectors, nearest
 from clicktide.llm.neighbours import (
     NEAR_LISTS,
     SHELF_LISTS,
     Layout,
     VectorIndex,
+    effort_meter,
     nearest_neighbours,
 )
 from tests.llm.support import with_clashes
@@ -89,6 +90,21 @@ def test_far_candidates_are_given_up_after_the_first_block(monkeypatch):
     assert len(multiplied) == 1
 
 
+def test_a_query_that_gave_up_a_list_reads_no_more_of_it_while_others_go_on():
+    points, efforts = np.random.default_rng(3).normal(size=(52, 64)), []
+    points[1] += 50
+    vectors = Vectors(np.arange(52), points, np.split(points, 4, axis=1))
+    nearest(vectors[:2], np.array([30.0, 30.0]), vectors[2:], 3, 2.1, efforts.append)
+    assert efforts == [Effort(offered=2 * 50 * 64, needed=50 * (64 + 16), read=50 * (64 + 16))]
+
+
+def test_a_meter_counts_the_dimensions_of_all_tasks(spark, indexed):
+    (index, queries, _), meter = indexed, effort_meter(spark)
+    tuples(index.search(queries, 10, len(index.list_sizes), meter=meter))
+    assert meter.value.offered == 75 * 1500 * 40
+    assert 75 * 1499 * 16 < meter.value.needed <= meter.value.read < 0.7 * meter.value.offered
+
+
 def test_odd_vectors_take_no_part_and_a_query_gets_all_candidates_if_few(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0]]
     good = [(1, [1.0, 0.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0]), (3, [4.0, 0.0]), (3, [5.0, 0.0])]
