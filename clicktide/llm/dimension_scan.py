@@ -102,11 +102,13 @@ def _survivors(
     alive = queries.ids[:, None] != candidates.ids
     partial, needed, read = np.zeros(alive.shape), 0, 0
     for asking, offered in zip(queries.blocks, candidates.blocks):
-        # A query that has given up all these candidates takes no part in further products.
         rows, pairs = np.flatnonzero(alive.any(axis=1)), int(np.count_nonzero(alive))
         if pairs > _DENSE_SHARE * len(rows) * len(offered):
-            partial[rows] += squared_distances(asking[rows], offered)
-            read += len(rows) * offered.size
+            # Leaving out the queries without candidates pays once they are half of all.
+            active = rows if 2 * len(rows) <= len(asking) else slice(None)
+            sums = squared_distances(asking[active], offered)
+            partial[active] += sums
+            read += sums.size * asking.shape[1]
         else:
             rows, columns = alive.nonzero()
             partial[rows, columns] += ((asking[rows] - offered[columns]) ** 2).sum(axis=1)
