@@ -4,18 +4,28 @@ These are Spark's own aggregations, which combine a hot key's rows before the sh
 rows of closed windows; ``catch_up`` and ``keep_running`` report that.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.times import MICROSECOND, MILLISECOND, NO_TIME, interval_text, shifted
+from clicktide.functions.times import (
+    MICROSECOND,
+    MILLISECOND,
+    NO_TIME,
+    interval_text,
+    micros,
+    shifted,
+)
 from clicktide.operators.aggregates import count_by
 from clicktide.operators.ranking import top_n
 from clicktide.operators.windows import BOUNDS, Windows, check_ticks
 from clicktide.streaming.event_time import EventTime, epoch_headroom
+from clicktide.streaming.group_state import KeyValue, MemberContext
+from clicktide.streaming.in_order import process_groups_in_order
 from clicktide.streaming.jobs import StreamJob
+from clicktide.streaming.keyed import EVENT_TIME, Results, RowLogic, Timed
 from clicktide.streaming.outputs import commit_main
 
 
@@ -97,30 +107,55 @@ def passed_tick_counts(
 ) -> DataFrame:
     """``early_counts`` on a stream: a tick is emitted when the watermark passes it.
 
-    Each report is an aggregate of its own, over a window that ends just after its tick.
+    Rows are counted per tick. An open window is kept as its next tick and its count so far, and
+    gives runs of ticks with the same count, which are spelled out only after the last shuffle.
     """
     check_ticks(size, tick)
-    headroom = epoch_headroom(tick)
-    real_time = shifted(ts, -headroom)
-    totals = (F.min("_earliest").alias("_earliest"), F.sum("cnt").alias("cnt"))
+    headroom, last_tick = epoch_headroom(tick), size // tick
+
+    def add(panes: Iterator[tuple], context: MemberContext) -> Iterator[tuple]:
+        start, unreported, count = context.state.so_far.get((None, None, 0))
+        for *_, start, offset, more in panes:
+            first_counted = -(-offset // micros(tick))
+            unreported = unreported or offset // micros(tick) + 1
+            if unreported < first_counted:
+                yield unreported, first_counted - 1, count
+                unreported = first_counted
+            count += more
+        yield from report(start, unreported, count, context)
+
+    def report(start: datetime, unreported: int, count: int, context: MemberContext) -> Results:
+        passed = min((context.now - start - MICROSECOND) // tick, last_tick)
+        upcoming = max(unreported, passed + 1)
+        context.state.so_far.set((start, upcoming, count) if upcoming <= last_tick else None)
+        if upcoming <= last_tick:
+            context.set_timer(start + upcoming * tick + MICROSECOND)
+        return [(unreported, passed, count)] if unreported <= passed else []
+
+    def wake(_: datetime, context: MemberContext) -> Results:
+        so_far = context.state.so_far.get()
+        return so_far and report(*so_far, context)
+
+    offset = F.pmod(F.unix_micros(ts) - micros(headroom), F.lit(micros(size)))
     panes = (
         on_clock(stream.select(*keys, ts), ts, time, headroom)
-        .withColumns(Windows.tumbling(size).bounds(real_time))
-        .withColumns({"_earliest": real_time, "cnt": F.lit(1)})
-        .groupBy(*keys, *BOUNDS, Windows.tumbling(tick, MICROSECOND).grouping(ts))
-        .agg(*totals)
-        .withColumnRenamed("window", "pane")
+        .withColumn("window_start", Windows.tumbling(size).latest_start(shifted(ts, -headroom)))
+        .groupBy(*keys, "window_start", Windows.tumbling(tick, MICROSECOND).grouping(ts))
+        .agg(F.min(offset).alias("_offset"), F.count("*").alias("cnt"))
+        .drop("window")
     )
-    at = shifted(F.col("window.end"), -headroom - MICROSECOND)
-    is_final = at == F.col("window_end")
-    fired_at = F.when(is_final, shifted(at, -MILLISECOND)).otherwise(at)
-    return (
-        panes.select("*", Windows(size + tick, tick, MICROSECOND).grouping("pane"))
-        .where(at <= F.col("window_end"))
-        .groupBy(*keys, *BOUNDS, "window")
-        .agg(*totals)
-        .where(F.col("_earliest") < at)
-        .select(*keys, *BOUNDS, fired_at.alias("fired_at"), "cnt", is_final.alias("is_final"))
+    logic = RowLogic(add, "_from long, _to long, cnt long", wake, {"so_far": KeyValue})
+    closed = Timed(panes, EVENT_TIME, headroom)
+    runs = process_groups_in_order(closed, [*keys, "window_start"], ["_offset"], logic)
+    at = F.timestamp_micros(F.unix_micros("window_start") + F.col("_tick") * micros(tick))
+    is_final = F.col("_tick") == last_tick
+    return runs.withColumn("_tick", F.explode(F.sequence("_from", "_to"))).select(
+        *keys,
+        "window_start",
+        shifted("window_start", size).alias("window_end"),
+        F.when(is_final, shifted(at, -MILLISECOND)).otherwise(at).alias("fired_at"),
+        "cnt",
+        is_final.alias("is_final"),
     )
 
 
