@@ -42,12 +42,12 @@ from clicktide.streaming.custom import (
 )
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.firing import FiringRule, OpenWindow, fire_windows_live
-from clicktide.streaming.in_order import process_in_arrival_order
+from clicktide.streaming.group_state import KeyMap, KeyValue, MemberContext
+from clicktide.streaming.in_order import process_groups_in_order
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.keyed import KeyContext, KeyedLogic, each_row
+from clicktide.streaming.keyed import RowLogic
 from clicktide.streaming.outputs import commit_main
 from clicktide.streaming.replay import replayed, replayed_in_time
-from clicktide.streaming.state import Entries, Value
 
 
 def custom_row_rules(spark: SparkSession, tables: str) -> DataFrame:
@@ -381,20 +381,18 @@ CUSTOM_TWO_INPUT_RULE_STREAM_SQL = """
 def repeat_visits_live(page_visits: DataFrame, target: str) -> StreamJob:
     """Emit every visit with how often its user has seen that URL, and how many URLs in all."""
 
-    def count(visit: tuple, context: KeyContext) -> Iterator[tuple]:
-        seen, urls = context.state.seen, context.state.urls
-        seen[visit.url] = times = seen.get(visit.url, 0) + 1
-        if times == 1:
-            urls.set(urls.get(0) + 1)
-        yield visit.visit_id, visit.url, times, urls.get()
-
-    logic = KeyedLogic(
-        each_row(count),
-        "visit_id long, url string, url_cnt long, urls long",
-        state={"seen": Entries("string", "long"), "urls": Value("long")},
-    )
+    def count(visits: Iterator[tuple], context: MemberContext) -> Iterator[tuple]:
+        seen, urls = context.state.seen, context.state.urls.get(0)
+        for visit in visits:
+            seen[visit.url] = times = seen.get(visit.url, 0) + 1
+            urls += times == 1
+            yield visit.visit_id, visit.url, times, urls
+        context.state.urls.set(urls)
+
+    columns = "visit_id long, url string, url_cnt long, urls long"
+    logic = RowLogic(count, columns, state={"seen": KeyMap, "urls": KeyValue})
     visits = having_values(page_visits, "username", "url").drop("ts")
-    counted = process_in_arrival_order(visits, ["username"], ["arrival_ts", "visit_id"], logic)
+    counted = process_groups_in_order(visits, ["username"], ["arrival_ts", "visit_id"], logic)
     return commit_main(counted, target)
 
 

@@ -1,7 +1,7 @@
 """Jobs visit the state store per group of keys, however many keys there are. Rows are made up."""
 
 from clicktide.functions.times import NO_TIME
-from clicktide.plans import visits
+from clicktide.plans import custom_rules, visits
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.keyed import KEY_GROUPS
 from tests import models
@@ -18,3 +18,13 @@ def test_early_counts_keep_no_state_per_tick(inbox, target):
     expected = models.early_counts(events, 60_000, 1000)
     assert_rows(job.read(), [row for row in expected if row[3] < 9000])
     assert 0 < state_of(job, "so_far").count() <= KEY_GROUPS
+
+
+def test_a_repeat_visit_changes_one_page_of_a_large_map(inbox, target):
+    rows = inbox("visit_id long, username string, url string, arrival_ts timestamp")
+    job = custom_rules.repeat_visits_live(rows.stream, target)
+    rows.feed(job, [(n, "hot", f"/{n}", n) for n in range(3000)])
+    rows.feed(job, [(3000, "hot", "/7", 3000)])
+    assert_rows(job.read().where("url_cnt > 1"), [("hot", 3000, "/7", 2, 3000)])
+    assert 3 < state_of(job, "seen").count() < 40
+    assert state_of(job, "seen", readChangeFeed=True, changeStartBatchId=1).count() == 1
