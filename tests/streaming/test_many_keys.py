@@ -28,3 +28,11 @@ def test_a_repeat_visit_changes_one_page_of_a_large_map(inbox, target):
     assert_rows(job.read().where("url_cnt > 1"), [("hot", 3000, "/7", 2, 3000)])
     assert 3 < state_of(job, "seen").count() < 40
     assert state_of(job, "seen", readChangeFeed=True, changeStartBatchId=1).count() == 1
+
+
+def test_firing_windows_share_their_state_entries(inbox, target):
+    rows = inbox("visit_id long, username string, url string, ts timestamp, arrival_ts timestamp")
+    job = custom_rules.visit_reports_live(rows.stream, AT_ONCE, target)
+    rows.feed(job, [*((int(key), key, "/", 500, 0) for key in KEYS), (-1, "last", "/", 9000, 0)])
+    assert_rows(job.read(), [(key, 0, 60_000, "timer", 1000, 1) for key in KEYS])
+    assert 0 < state_of(job, "rule").count() <= KEY_GROUPS
