@@ -24,12 +24,14 @@ from clicktide.operators.windows import BOUNDS, Windows
 from clicktide.sinks.batches import BatchFolder
 from clicktide.storage import materialize
 from clicktide.streaming.event_time import EventTime
-from clicktide.streaming.in_order import process_in_arrival_order
+from clicktide.streaming.group_state import KeyValue, MemberContext
+from clicktide.streaming.in_order import process_groups_in_order
 from clicktide.streaming.jobs import StreamJob, read_latest
 from clicktide.streaming.keyed import (
     Batches,
     KeyContext,
     KeyedLogic,
+    RowLogic,
     in_event_time,
     key_updates,
     process_keyed,
@@ -119,15 +121,15 @@ def process_two_inputs_live(
     """
     fields = StructType.fromDDL(rules.state).names
 
-    def apply(batches: Batches, context: KeyContext) -> Iterator[tuple]:
+    def apply(rows: Iterator[tuple], context: MemberContext) -> Iterator[tuple]:
         stored = zip(fields, context.state.shared.get(()))
         state = {name: value for name, value in stored if value is not None}
-        for row in named_rows(batches):
+        for row in rows:
             yield from rules.apply(row, state)
         if undeclared := state.keys() - fields:
             raise KeyError(f"the rules' state does not declare {sorted(undeclared)}")
         context.state.shared.set(tuple(map(state.get, fields)) if state else None)
 
-    logic = KeyedLogic(apply, rules.schema, state={"shared": Value(rules.state)})
-    results = process_in_arrival_order(both_inputs(left, right), keys, arrival, logic)
+    logic = RowLogic(apply, rules.schema, state={"shared": KeyValue})
+    results = process_groups_in_order(both_inputs(left, right), keys, arrival, logic)
     return commit_main(results, target)

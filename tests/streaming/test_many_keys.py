@@ -36,3 +36,13 @@ def test_firing_windows_share_their_state_entries(inbox, target):
     rows.feed(job, [*((int(key), key, "/", 500, 0) for key in KEYS), (-1, "last", "/", 9000, 0)])
     assert_rows(job.read(), [(key, 0, 60_000, "timer", 1000, 1) for key in KEYS])
     assert 0 < state_of(job, "rule").count() <= KEY_GROUPS
+
+
+def test_orders_of_two_inputs_share_their_state_entries(inbox, target):
+    payments = inbox("event_id long, order_id string, kind string, arrival_ts timestamp")
+    receipts = inbox("receipt_id long, order_id string, arrival_ts timestamp")
+    job = custom_rules.payment_partners_live(payments.stream, receipts.stream, target)
+    payments.deliver([(int(key), key, "pay", 0) for key in KEYS])
+    receipts.feed(job, [(1, "7", 1)])
+    assert_rows(job.read().where("partners > 0"), [("7", "receipt", 1, 1, 7)])
+    assert 0 < state_of(job, "shared").count() <= KEY_GROUPS
