@@ -1,7 +1,7 @@
 """Jobs visit the state store per group of keys, however many keys there are. Rows are made up."""
 
 from clicktide.functions.times import NO_TIME
-from clicktide.plans import custom_rules, visits
+from clicktide.plans import custom_rules, logins, visits
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.keyed import KEY_GROUPS
 from tests import models
@@ -46,3 +46,12 @@ def test_orders_of_two_inputs_share_their_state_entries(inbox, target):
     receipts.feed(job, [(1, "7", 1)])
     assert_rows(job.read().where("partners > 0"), [("7", "receipt", 1, 1, 7)])
     assert 0 < state_of(job, "shared").count() <= KEY_GROUPS
+
+
+def test_users_share_the_state_that_joins_their_stretches(inbox, target):
+    rows = inbox("attempt_id long, username string, outcome string, ts timestamp")
+    failures = [*((int(key), key, "fail", 0) for key in KEYS), (400, "7", "fail", 6000)]
+    job = logins.login_alerts_live(rows.stream, AT_ONCE, target)
+    rows.feed(job, [*failures, (401, "7", "fail", 12_000), (402, "last", "fail", 20_000)])
+    assert_rows(job.read().select("username"), [("7",)])
+    assert 0 < state_of(job, "rule").count() <= KEY_GROUPS
