@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.arrow_rows import named_rows, python_values
+from clicktide.functions.arrow_rows import named_rows
 from clicktide.functions.times import MILLISECOND, MINUTE, NO_TIME, SECOND, time_bucket
 from clicktide.operators.lateness import (
     LatenessPolicy,
@@ -25,14 +25,17 @@ from clicktide.sources.tables import read_table, stream_table
 from clicktide.storage import materialize, scratch_folder
 from clicktide.streaming.deadlines import sessions_on_wall_clock
 from clicktide.streaming.event_time import EventTime
+from clicktide.streaming.group_state import MemberContext
 from clicktide.streaming.jobs import StreamJob, append_to_files
 from clicktide.streaming.keyed import (
     Batches,
     KeyContext,
     KeyedLogic,
+    RowLogic,
     in_event_time,
     on_wall_clock,
     paced_by_heartbeat,
+    process_in_groups,
     process_keyed,
 )
 from clicktide.streaming.lateness import (
@@ -308,16 +311,15 @@ def wall_clock_sessions(
 def follow_ups_live(keyed_lines: DataFrame, time: EventTime, target: str) -> StreamJob:
     """Follow every line up after about ten seconds of event time."""
 
-    def schedule(lines: Batches, context: KeyContext) -> None:
-        for batch in lines:
-            for ts in python_values(batch["ts"].unique()):
-                context.set_timer(ts + FOLLOW_UP_DELAY)
+    def schedule(lines: Iterator[tuple], context: MemberContext) -> None:
+        for ts in {line.ts for line in lines}:
+            context.set_timer(ts + FOLLOW_UP_DELAY)
 
-    logic = KeyedLogic(schedule, "fired_at timestamp", on_timer=lambda due, _: [(due,)])
+    logic = RowLogic(schedule, "fired_at timestamp", on_timer=lambda due, _: [(due,)])
     events = parse_keyed_lines(keyed_lines).accepted.select("item_key", "ts")
     # Only lines of equal time share a timer, so a hot key can be split by time.
     minute = time_bucket("ts", MINUTE)
-    fired = process_keyed(in_event_time(events, "ts", time), ["item_key"], logic, split_by=minute)
+    fired = process_in_groups(in_event_time(events, "ts", time), ["item_key"], logic, minute)
     return append_to_files(fired, target)
 
 

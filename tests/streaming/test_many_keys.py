@@ -1,7 +1,7 @@
 """Jobs visit the state store per group of keys, however many keys there are. Rows are made up."""
 
 from clicktide.functions.times import NO_TIME
-from clicktide.plans import custom_rules, logins, visits
+from clicktide.plans import custom_rules, feeds, logins, visits
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.keyed import KEY_GROUPS
 from tests import models
@@ -55,3 +55,11 @@ def test_users_share_the_state_that_joins_their_stretches(inbox, target):
     rows.feed(job, [*failures, (401, "7", "fail", 12_000), (402, "last", "fail", 20_000)])
     assert_rows(job.read().select("username"), [("7",)])
     assert 0 < state_of(job, "rule").count() <= KEY_GROUPS
+
+
+def test_follow_ups_wait_behind_one_spark_timer_per_group(inbox, target):
+    rows = inbox("line_id long, feed string, line string, arrival_ts timestamp")
+    job = feeds.follow_ups_live(rows.stream, AT_ONCE, target)
+    rows.feed(job, [*((int(key), "a", f"{key} 100", 0) for key in KEYS), (-1, "a", "early 1", 0)])
+    assert_rows(job.read(), [("early", 10_999)])
+    assert 0 < state_of(job, readRegisteredTimers=True).count() <= KEY_GROUPS
