@@ -1,11 +1,14 @@
 """Pages, timers and sorted runs do bounded work in bounded memory. Rows are made up."""
 
 import random
+import tracemalloc
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
+from clicktide.functions.arrow_rows import named_rows
 from clicktide.functions.times import SECOND
 from clicktide.streaming import group_state
 from clicktide.streaming.group_state import KeyList, KeyMap, Timers
@@ -63,3 +66,14 @@ def test_timers_fire_once_and_in_order_across_pages(monkeypatch):
     assert timers.save() == now + SECOND
     later = sorted({timer for timer in wanted if timer[0] > now})
     assert list(Timers(stored).take(datetime.max)) == later and not stored
+
+
+def test_a_large_batch_becomes_python_values_in_parts():
+    batch = pa.record_batch({"n": range(500_000)})
+    next(named_rows([batch[:1]]))
+    tracemalloc.start()
+    try:
+        assert sum(row.n for row in named_rows([batch])) == sum(range(500_000))
+        assert tracemalloc.get_traced_memory()[1] < 4 << 20
+    finally:
+        tracemalloc.stop()
