@@ -29,6 +29,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Keyed logic gets rows that each hold a whole batch, so a limit on rows does not bound memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 # On a local disk, Spark's usual checkpoint writer starts several processes for every rename.
 LOCAL_DISK_SETTINGS = {

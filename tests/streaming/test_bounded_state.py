@@ -12,8 +12,10 @@ from clicktide.functions.arrow_rows import named_rows
 from clicktide.functions.times import SECOND
 from clicktide.streaming import group_state
 from clicktide.streaming.group_state import KeyList, KeyMap, Timers
+from clicktide.streaming.jobs import append_to_files
 from clicktide.streaming.state import StoredMap
 from tests.streaming.test_keyed import _MapInMemory
+from tests.support import tuples
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -77,3 +79,14 @@ def test_a_large_batch_becomes_python_values_in_parts():
         assert tracemalloc.get_traced_memory()[1] < 4 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_wide_rows_reach_python_a_few_megabytes_at_a_time(inbox, target):
+    def count(batches):
+        return (pa.record_batch({"cnt": [len(batch)]}) for batch in batches)
+
+    rows = inbox("content binary")
+    job = append_to_files(rows.stream.mapInArrow(count, "cnt long"), target)
+    rows.feed(job, [(bytes(1 << 20),)] * 20)
+    counts = [count for (count,) in tuples(job.read())]
+    assert sum(counts) == 20 and max(counts) <= 5
