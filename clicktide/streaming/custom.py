@@ -9,7 +9,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from clicktide.functions.arrow_rows import named_rows
 from clicktide.operators.custom import (
     Aggregate,
     Condense,
@@ -24,20 +23,11 @@ from clicktide.operators.windows import BOUNDS, Windows
 from clicktide.sinks.batches import BatchFolder
 from clicktide.storage import materialize
 from clicktide.streaming.event_time import EventTime
-from clicktide.streaming.group_state import KeyValue, MemberContext
+from clicktide.streaming.group_state import KeyBytes, KeyValue, MemberContext
 from clicktide.streaming.in_order import process_groups_in_order
 from clicktide.streaming.jobs import StreamJob, read_latest
-from clicktide.streaming.keyed import (
-    Batches,
-    KeyContext,
-    KeyedLogic,
-    RowLogic,
-    in_event_time,
-    key_updates,
-    process_keyed,
-)
+from clicktide.streaming.keyed import MEMBER, RowLogic, in_event_time, key_updates
 from clicktide.streaming.outputs import MAIN, commit_decisions, commit_main, results_or_late
-from clicktide.streaming.state import Value
 from clicktide.streaming.windows import closed_window_rows
 
 
@@ -55,8 +45,8 @@ def aggregate_windows_live(
     Rows that come after their window has closed are aggregated apart, into the ``LATE`` output.
     """
 
-    def merge(batches: Batches, context: KeyContext) -> Iterator[tuple]:
-        parts = (pickle.loads(part.accumulator) for part in named_rows(batches))
+    def merge(partials: Iterator[tuple], context: MemberContext) -> Iterator[tuple]:
+        parts = (pickle.loads(part.accumulator) for part in partials)
         *_, end = key = context.key
         if end <= context.now:
             yield None, (*key, *aggregate.finish(reduce(aggregate.merge, parts)))
@@ -66,7 +56,7 @@ def aggregate_windows_live(
         so_far = next(parts) if stored is None else pickle.loads(stored)
         context.state.accumulator.set(pickle.dumps(reduce(aggregate.merge, parts, so_far)))
 
-    def close(_: datetime, context: KeyContext) -> Iterator[tuple]:
+    def close(_: datetime, context: MemberContext) -> Iterator[tuple]:
         yield aggregate.finish(pickle.loads(context.state.accumulator.get())), None
         context.state.accumulator.set(None)
 
@@ -74,9 +64,8 @@ def aggregate_windows_live(
     partials = timed.transform(accumulate_windows, keys, windows, aggregate, ts)
     result = StructType.fromDDL(aggregate.schema)
     late = StructType([*partials.rows.drop("accumulator").schema, *result])
-    state = {"accumulator": Value("binary")}
-    logic = KeyedLogic(merge, results_or_late(result, late), close, state)
-    return commit_decisions(process_keyed(partials, [*keys, *BOUNDS], logic), target)
+    logic = RowLogic(merge, results_or_late(result, late), close, {"accumulator": KeyBytes})
+    return commit_decisions(process_groups_in_order(partials, [*keys, *BOUNDS], [], logic), target)
 
 
 def process_windows_live(

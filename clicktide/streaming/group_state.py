@@ -188,6 +188,26 @@ class KeyMap(_Paged, MutableMapping):
             del self[item]
 
 
+class KeyBytes:
+    """Bytes per key, in an entry of their own, for values that may be too large to share a page."""
+
+    def __init__(self, stored: StoredMap, context: "MemberContext"):
+        self._stored, self._context = stored, context
+
+    @staticmethod
+    def stored_as() -> Entries:
+        return Entries("string", "binary", max_remembered=1)
+
+    def get(self, default: bytes | None = None) -> bytes | None:
+        return self._stored.get(self._context.member, default)
+
+    def set(self, value: bytes | None) -> None:
+        self._stored[self._context.member] = value
+
+    def save(self) -> None:
+        self._stored.save()
+
+
 class Timers:
     """Pairs of a time and a key, in sorted pages that are read only once they fall due."""
 
@@ -230,7 +250,7 @@ class Timers:
         return self._pages[0][0] if self._pages else None
 
 
-StateKind = type[KeyValue | KeyList | KeyMap]
+StateKind = type[KeyValue | KeyList | KeyMap | KeyBytes]
 
 
 class MemberContext:

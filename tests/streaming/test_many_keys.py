@@ -63,3 +63,11 @@ def test_follow_ups_wait_behind_one_spark_timer_per_group(inbox, target):
     rows.feed(job, [*((int(key), "a", f"{key} 100", 0) for key in KEYS), (-1, "a", "early 1", 0)])
     assert_rows(job.read(), [("early", 10_999)])
     assert 0 < state_of(job, readRegisteredTimers=True).count() <= KEY_GROUPS
+
+
+def test_open_aggregates_wait_behind_one_spark_timer_per_group(inbox, target):
+    rows = inbox("sensor_id string, temperature double, arrival_ts timestamp")
+    job = custom_rules.temperature_spreads_live(rows.stream, AT_ONCE, target)
+    rows.feed(job, [("7", 1.0, 0), ("7", 3.5, 1), *((key, 1.0, 6000) for key in KEYS)])
+    assert_rows(job.read(), [("7", 0, 5000, 2.5, 2)])
+    assert 0 < state_of(job, readRegisteredTimers=True).count() <= KEY_GROUPS
