@@ -12,8 +12,8 @@ from clicktide.functions.arrow_rows import named_rows
 from clicktide.functions.times import SECOND
 from clicktide.streaming import group_state
 from clicktide.streaming.group_state import KeyList, KeyMap, Timers
-from clicktide.streaming.in_order import _Sorting
 from clicktide.streaming.jobs import append_to_files
+from clicktide.streaming.sorting import Sorting
 from clicktide.streaming.state import StoredMap
 from tests.streaming.test_keyed import _MapInMemory
 from tests.support import tuples
@@ -95,6 +95,6 @@ def test_wide_rows_reach_python_a_few_megabytes_at_a_time(inbox, target):
 
 def test_sorted_runs_of_wide_rows_are_bounded_in_bytes():
     batches = (pa.record_batch({"n": [-n], "content": [bytes(1 << 20)]}) for n in range(60))
-    runs = [run["n"].to_pylist() for run in _Sorting(["n"]).runs(batches)]
+    runs = [run["n"].to_pylist() for run in Sorting(["n"]).runs(batches)]
     assert sum(map(len, runs)) == 60
     assert all(len(run) <= 16 and run == sorted(run) for run in runs)

@@ -4,6 +4,7 @@ from clicktide.functions.times import NO_TIME
 from clicktide.plans import custom_rules, feeds, logins, visits
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.keyed import KEY_GROUPS
+from clicktide.streaming.running import count_changelog_live
 from tests import models
 from tests.support import assert_rows, state_of
 
@@ -71,3 +72,13 @@ def test_open_aggregates_wait_behind_one_spark_timer_per_group(inbox, target):
     rows.feed(job, [("7", 1.0, 0), ("7", 3.5, 1), *((key, 1.0, 6000) for key in KEYS)])
     assert_rows(job.read(), [("7", 0, 5000, 2.5, 2)])
     assert 0 < state_of(job, readRegisteredTimers=True).count() <= KEY_GROUPS
+
+
+def test_counts_share_pages_and_a_key_from_several_tasks_is_updated_once(inbox, target):
+    rows = inbox("n long, key string")
+    job = count_changelog_live(rows.stream, ["key"], ["n"], target)
+    rows.deliver(list(enumerate(KEYS)))
+    rows.feed(job, list(enumerate(KEYS, len(KEYS))))
+    changes = [(key, *change) for key in KEYS for change in [("+I", 1), ("-U", 1), ("+U", 2)]]
+    assert_rows(job.read().select("key", "op", "cnt"), changes)
+    assert 0 < state_of(job, "value").count() <= KEY_GROUPS
