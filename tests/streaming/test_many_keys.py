@@ -1,10 +1,11 @@
 """Jobs visit the state store per group of keys, however many keys there are. Rows are made up."""
 
 from clicktide.functions.times import NO_TIME
+from clicktide.operators.statistics import as_summaries
 from clicktide.plans import custom_rules, feeds, logins, visits
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.keyed import KEY_GROUPS
-from clicktide.streaming.running import count_changelog_live
+from clicktide.streaming.running import count_changelog_live, running_summaries_live
 from tests import models
 from tests.support import assert_rows, state_of
 
@@ -82,3 +83,11 @@ def test_counts_share_pages_and_a_key_from_several_tasks_is_updated_once(inbox,
     changes = [(key, *change) for key in KEYS for change in [("+I", 1), ("-U", 1), ("+U", 2)]]
     assert_rows(job.read().select("key", "op", "cnt"), changes)
     assert 0 < state_of(job, "value").count() <= KEY_GROUPS
+
+
+def test_running_summaries_share_their_state_entries(inbox, target):
+    rows = inbox("key string, n long, value int")
+    job = running_summaries_live(as_summaries(rows.stream, "value"), ["key"], ["n"], target)
+    rows.feed(job, [*((key, int(key), 2) for key in KEYS), ("7", 400, -9)])
+    assert_rows(job.read().where("cnt > 1").select("key", "total", "avg_amount"), [("7", -7, -3)])
+    assert 0 < state_of(job, "value").count() <= KEY_GROUPS
