@@ -67,14 +67,27 @@ LIVE_HOT_KEYS_STATEMENT = f"""
         FROM live_page_views
         LATERAL VIEW stack(2, 'product', product_id, 'category', category_id) AS key_kind, key_id
         GROUP BY window(clock, '5 minutes'), key_kind, key_id),
-    counts AS (
-        SELECT window, key_kind, key_id, sum(cnt) AS cnt
-        FROM panes GROUP BY window(pane, '1 hour', '5 minutes'), key_kind, key_id),
-    -- Streams have no row_number. Ranking in heats first keeps every collected list short.
+    -- Streams have no row_number. Keys are ranked in heats first, which keeps every list short, and
+    -- they enter their twelve windows a heat at a time, so no state is kept per key and window.
+    bundles AS (
+        SELECT pane, key_kind, pmod(hash(key_id), 256) AS heat,
+               collect_list(struct(key_id, cnt)) AS entries
+        FROM panes GROUP BY pane, key_kind, heat),
+    hours AS (
+        SELECT window, key_kind, sort_array(flatten(collect_list(entries))) AS entries
+        FROM bundles GROUP BY window(pane, '1 hour', '5 minutes'), key_kind, heat),
+    -- A key's entries, one for each of its panes, lie between two successive cuts.
+    spans AS (
+        SELECT *, filter(sequence(0, size(entries)), i -> i IN (0, size(entries))
+                         OR NOT get(entries, i - 1).key_id <=> get(entries, i).key_id) AS cuts
+        FROM hours),
     heats AS (
         SELECT window, key_kind,
-               slice(sort_array(collect_list(struct(-cnt AS score, key_id))), 1, 3) AS best
-        FROM counts GROUP BY window, key_kind, pmod(hash(key_id), 1024)),
+               slice(sort_array(transform(sequence(1, size(cuts) - 1), n -> struct(
+                   aggregate(sequence(cuts[n - 1], cuts[n] - 1), 0L,
+                             (score, i) -> score - entries[i].cnt) AS score,
+                   entries[cuts[n - 1]].key_id AS key_id))), 1, 3) AS best
+        FROM spans),
     finals AS (
         SELECT window, key_kind, slice(sort_array(flatten(collect_list(best))), 1, 3) AS best
         FROM heats GROUP BY window, key_kind)

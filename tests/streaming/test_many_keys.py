@@ -2,7 +2,7 @@
 
 from clicktide.functions.times import NO_TIME
 from clicktide.operators.statistics import as_summaries
-from clicktide.plans import custom_rules, feeds, logins, visits
+from clicktide.plans import custom_rules, feeds, logins, sql_views, visits
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.keyed import KEY_GROUPS
 from clicktide.streaming.running import count_changelog_live, running_summaries_live
@@ -91,3 +91,12 @@ def test_running_summaries_share_their_state_entries(inbox, target):
     rows.feed(job, [*((key, int(key), 2) for key in KEYS), ("7", 400, -9)])
     assert_rows(job.read().where("cnt > 1").select("key", "total", "avg_amount"), [("7", -7, -3)])
     assert 0 < state_of(job, "value").count() <= KEY_GROUPS
+
+
+def test_the_live_ranking_keeps_no_state_per_key_and_window(inbox, target):
+    rows, products = inbox("line_id long, line string"), [*range(2000), 7, 7, 30]
+    lines = [*(f"user,{product},shoes,pv,0" for product in products), "user,1,shoes,pv,301"]
+    rows.feed(job := sql_views.hot_keys_live(rows.stream, AT_ONCE, target), list(enumerate(lines)))
+    best = job.read().where("key_kind = 'product'").select("rn", "key_id", "cnt")
+    assert_rows(best, [(1, "7", 3), (2, "30", 2), (3, "0", 1)])
+    assert sum(state_of(job, operatorId=n).count() for n in range(4)) < 2 * len(products)
