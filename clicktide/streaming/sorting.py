@@ -66,7 +66,8 @@ class Sorting:
             if before and _rank(page) >= _rank(before):
                 on_next(page)
                 break
-            if loaded:
+            # Rows that stay are sorted again, so wait for as many new ones, however many runs meet.
+            if loaded and sum(map(len, loaded)) >= 2 * len(loaded[0]):
                 settled, *loaded = self.split(self._merged(loaded), page[:-1])
                 yield settled
             loaded.append(pa.ipc.open_stream(pages.pop(page)).read_next_batch())

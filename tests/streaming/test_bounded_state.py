@@ -98,3 +98,18 @@ def test_sorted_runs_of_wide_rows_are_bounded_in_bytes():
     runs = [run["n"].to_pylist() for run in Sorting(["n"]).runs(batches)]
     assert sum(map(len, runs)) == 60
     assert all(len(run) <= 16 and run == sorted(run) for run in runs)
+
+
+def test_merging_many_runs_sorts_each_row_only_a_few_times(monkeypatch):
+    sorting, pages, sizes = Sorting(["n"], page_rows=10), _stored(), []
+    for first in range(40):
+        sorting.store(pa.record_batch({"n": range(first, 8000, 40)}), pages)
+    merge = sorting._merged
+
+    def counted(parts):
+        sizes.extend(map(len, parts))
+        return merge(parts)
+
+    monkeypatch.setattr(sorting, "_merged", counted)
+    assert [row.n for row in named_rows(sorting.take(pages))] == list(range(8000))
+    assert sum(sizes) < 3 * 8000
