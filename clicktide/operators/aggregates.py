@@ -48,6 +48,26 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return found.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def combine_batch(
+    functions: Mapping[str, str], order: Sequence[str], batch: pa.RecordBatch
+) -> pa.RecordBatch:
+    """Combine the rows of an Arrow batch that differ only in the columns of ``functions``.
+
+    It names one per column: ``min``, ``max``, ``sum``, or the ``first`` or ``last`` by ``order``.
+    """
+    table = pa.table(batch)
+    if order:
+        table = table.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+    keys = [name for name in batch.column_names if name not in functions]
+    wanted = [
+        (name, f, pc.ScalarAggregateOptions(skip_nulls=f not in ("first", "last")))
+        for name, f in functions.items()
+    ]
+    combined = table.group_by(keys, use_threads=False).aggregate(wanted)
+    columns = combined.rename_columns([*keys, *functions]).select(batch.column_names).columns
+    return pa.record_batch([column.combine_chunks() for column in columns], schema=batch.schema)
+
+
 def combine_in_tasks(
     rows: DataFrame, keys: Sequence[str], functions: Mapping[str, str], order: Sequence[str] = ()
 ) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from clicktide.functions.arrow_rows import ROWS_PER_BATCH, named_rows, python_values, record_batches
 from clicktide.functions.times import MICROSECOND, MILLISECOND, NO_TIME
+from clicktide.operators.aggregates import combine_batch
 from clicktide.streaming.event_time import CLOCK, CLOCK_LEAD, EventTime
 from clicktide.streaming.group_state import KeyValue, MemberContext, StateKind, Timers
 from clicktide.streaming.jobs import StreamJob
@@ -47,15 +48,20 @@ _EPOCH = datetime(1970, 1, 1)
 _PACKED = "key string, rows binary"
 
 Results = Iterable[tuple] | None
+Combiner = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class Timed:
-    """A stream with the clock that its timers follow; see ``in_event_time``, ``on_wall_clock``."""
+    """A stream with the clock that its timers follow; see ``in_event_time``, ``on_wall_clock``.
+
+    Its rows pass through the ``combiner`` on their way to keyed logic; see ``combine_in_tasks``.
+    """
 
     rows: DataFrame
     mode: str = NO_CLOCK
     lead: timedelta = NO_TIME
+    combiner: Combiner | None = None
 
     @classmethod
     def of(cls, stream: "DataFrame | Timed") -> "Timed":
@@ -97,6 +103,22 @@ def paced_by_heartbeat(job: StreamJob) -> StreamJob:
     return job.with_settings({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
 
 
+def combine_in_tasks(
+    stream: DataFrame | Timed,
+    keys: Sequence[str],
+    functions: Mapping[str, str],
+    order: Sequence[str] = (),
+) -> Timed:
+    """Have keyed logic get one row per key and Arrow batch: the keys and the combined columns.
+
+    Unlike an aggregation on a stream, this needs neither a shuffle nor state. It happens in the
+    step that packs the rows, as a step of its own would hold one more Python process per task.
+    ``functions`` and ``order`` are as in ``combine_batch``.
+    """
+    chosen = Timed.of(stream).transform(DataFrame.select, *keys, *functions)
+    return replace(chosen, combiner=partial(combine_batch, functions, order))
+
+
 class KeyContext:
     """The key in hand: its declared ``state`` by name, its timers, and the clock's time ``now``."""
 
@@ -195,7 +217,7 @@ def process_keyed(
     unpacked = StructType([*results.toNullable()]).add("_key", "string")
     return (
         rows.withColumn("_key", coding.encoded(split_by))
-        .mapInArrow(_pack, _PACKED)
+        .mapInArrow(partial(_pack, timed.combiner), _PACKED)
         .groupBy("key")
         .transformWithStateInPandas(processor, _PACKED, "Append", timed.mode)
         .mapInArrow(partial(_unpack, emitted), unpacked)
@@ -290,14 +312,15 @@ def on_sorted_rows(sorting: Sorting, rows: DataFrame, logic: KeyedLogic) -> Keye
 
 
 def key_updates(
-    stream: DataFrame, keys: Sequence[str], combine: Callable[[tuple, tuple], tuple]
+    stream: DataFrame | Timed, keys: Sequence[str], combine: Callable[[tuple, tuple], tuple]
 ) -> DataFrame:
     """Keep one value per key, by combining the tuples of all other columns as they come.
 
     Each micro-batch gives its ``keys`` with the value ``before`` it, null at first, and ``after``.
     Combine rows within each task first, so that a hot key arrives as one row per task.
     """
-    values = stream.drop(*keys).schema
+    timed = Timed.of(stream)
+    values = timed.rows.drop(*keys).schema
 
     def update(rows: Iterator[tuple], context: MemberContext) -> Iterator[tuple]:
         before = after = context.state.value.get()
@@ -307,10 +330,12 @@ def key_updates(
         yield before, after
 
     schema = StructType().add("before", values).add("after", values)
-    rows = stream.select(*keys, F.struct(*values.names).alias("_value"))
+    rows = timed.rows.select(*keys, F.struct(*values.names).alias("_value"))
+    combiner = timed.combiner and partial(_combine_values, timed.combiner)
     logic = RowLogic(update, schema, state={"value": KeyValue})
     by_key = partial(on_sorted_rows, Sorting([SLOT, MEMBER]))
-    return process_in_groups(rows, keys, logic, arrange=by_key)
+    nested = replace(timed, rows=rows, combiner=combiner)
+    return process_in_groups(nested, keys, logic, arrange=by_key)
 
 
 @dataclass
@@ -358,6 +383,15 @@ class _Processor(StatefulProcessor):
         return _EPOCH + min(max(since_epoch, datetime.min - _EPOCH), datetime.max - _EPOCH)
 
 
+def _combine_values(combiner: Combiner, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Apply a ``combiner`` whose columns have become the fields of the struct ``_value``."""
+    keys, fields = batch.drop_columns("_value"), batch["_value"].type.names
+    columns = [*keys.columns, *batch["_value"].flatten()]
+    combined = combiner(pa.record_batch(columns, [*keys.column_names, *fields]))
+    values = combined.select(fields).to_struct_array()
+    return combined.append_column("_value", values).select(batch.column_names)
+
+
 def _gathered(batches: Batches) -> Batches:
     parts, size = [], 0
     for batch in filter(len, batches):
@@ -369,8 +403,10 @@ def _gathered(batches: Batches) -> Batches:
         yield pa.concat_batches(parts)
 
 
-def _pack(batches: Batches) -> Batches:
+def _pack(combiner: Combiner | None, batches: Batches) -> Batches:
     """Turn a few batches at a time into one row per key, which holds that key's rows."""
+    if combiner:
+        batches = map(combiner, filter(len, batches))
     for batch in _gathered(batches):
         keys = batch["_key"].dictionary_encode()
         numbers = keys.indices.to_numpy()

@@ -12,7 +12,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.aggregates import combine_in_tasks
 from clicktide.operators.routing import having_values
 from clicktide.operators.running_ranks import (
     COUNTS,
@@ -23,7 +22,13 @@ from clicktide.operators.running_ranks import (
 )
 from clicktide.storage import materialize
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.keyed import Batches, KeyContext, KeyedLogic, process_keyed
+from clicktide.streaming.keyed import (
+    Batches,
+    KeyContext,
+    KeyedLogic,
+    combine_in_tasks,
+    process_keyed,
+)
 from clicktide.streaming.outputs import commit_main
 from clicktide.streaming.state import Items
 
@@ -55,8 +60,9 @@ def running_ranks_live(
         arrived = stored.where(F.isnotnull("_row")).select("_row.*")
         return running_ranks(arrived, keys, arrival, value, history)
 
-    ones = rows.withColumn("cnt", F.lit(1).cast("long"))
-    nodes = with_nodes(combine_in_tasks(ones, [*keys, value], {"cnt": "sum"}), value, _DIGIT_BITS)
+    ones = rows.select(*keys, value, F.lit(1).cast("long").alias("cnt"))
+    reached = with_nodes(ones, value, _DIGIT_BITS)
+    nodes = combine_in_tasks(reached, [*keys, "level", "parent", "node"], {"cnt": "sum"})
     logic = KeyedLogic(
         _look_up_and_add,
         "level int, node long, smaller long, greater long, equal long",

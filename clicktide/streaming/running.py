@@ -10,13 +10,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.aggregates import combine_in_tasks
 from clicktide.operators.changelog import count_changelog
 from clicktide.operators.ordered import OrderedRows, highest, lowest, total
 from clicktide.operators.statistics import SUMMARY_FUNCTIONS, merged_summary, with_average
 from clicktide.storage import materialize
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.keyed import key_updates
+from clicktide.streaming.keyed import combine_in_tasks, key_updates
 from clicktide.streaming.outputs import commit_main
 
 _FOLDS = {"min": lowest, "max": highest, "sum": total}

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.aggregates import combine_in_tasks, latest_per_key
+from clicktide.operators.aggregates import latest_per_key
 from clicktide.operators.changelog import CHANGE_ORDER, row_versions
 from clicktide.operators.ordered import OrderedRows
 from clicktide.operators.routing import Split
@@ -20,7 +20,7 @@ from clicktide.sinks.database import DatabaseTable
 from clicktide.sources.change_feed import decode_changes
 from clicktide.storage import materialize, scratch_scope
 from clicktide.streaming.jobs import StreamJob, drain
-from clicktide.streaming.keyed import key_updates
+from clicktide.streaming.keyed import combine_in_tasks, key_updates
 from clicktide.streaming.outputs import QUARANTINE
 
 
