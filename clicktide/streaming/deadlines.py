@@ -16,12 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicktide.operators.aggregates import combine_in_tasks
 from clicktide.operators.statistics import SUMMARY, SUMMARY_FUNCTIONS, merged_summary
 from clicktide.streaming.event_time import EventTime
 from clicktide.streaming.in_order import Step, TimedRule, process_in_time
 from clicktide.streaming.jobs import StreamJob
-from clicktide.streaming.keyed import Timed, in_event_time, on_wall_clock, paced_by_heartbeat
+from clicktide.streaming.keyed import (
+    Timed,
+    combine_in_tasks,
+    in_event_time,
+    on_wall_clock,
+    paced_by_heartbeat,
+)
 from clicktide.streaming.lanes import Forgetting, process_in_lanes
 from clicktide.streaming.outputs import MAIN, commit_decisions, commit_outputs, results_of
 
@@ -115,7 +120,7 @@ def sessions_on_wall_clock(
     copies = (F.col(name).alias(copy) for copy, (name, _) in edges.items())
     functions = {"cnt": "sum"} | {copy: edge for copy, (_, edge) in edges.items()}
     timed = on_wall_clock(rows.select(*keys, F.lit(1).cast("long").alias("cnt"), *copies), SEEN_AT)
-    parts = timed.transform(combine_in_tasks, [*keys, SEEN_AT], functions, list(edges)[:width])
+    parts = combine_in_tasks(timed, [*keys, SEEN_AT], functions, list(edges)[:width])
 
     row = rows.select(*arrival).schema
     span = StructType.fromDDL("session_start timestamp, session_end timestamp, cnt long")
@@ -162,6 +167,6 @@ def _reports(summaries: Timed, keys: Sequence[str], period: timedelta, ts: str)
         return (None, *report[1:]), [report]
 
     report = summaries.rows.select(F.col(ts).alias("fired_at"), *SUMMARY).schema
-    instants = summaries.transform(combine_in_tasks, [*keys, ts], SUMMARY_FUNCTIONS)
+    instants = combine_in_tasks(summaries, [*keys, ts], SUMMARY_FUNCTIONS)
     rule = TimedRule(report, report, add, itemgetter(0), fire)
     return process_in_time(instants, keys, [ts], rule)

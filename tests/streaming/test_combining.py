@@ -2,12 +2,13 @@
 
 import pytest
 
+from clicktide.functions.times import SECOND
 from clicktide.operators.statistics import as_summaries
-from clicktide.streaming import keyed
+from clicktide.streaming import deadlines, keyed
 from clicktide.streaming.jobs import append_to_files
 from clicktide.streaming.ranks import running_ranks_live
 from clicktide.streaming.running import running_summaries_live
-from tests.support import assert_rows, tiny_arrow_batches
+from tests.support import assert_rows, state_of, tiny_arrow_batches
 
 VALUES = "key string, n long, value int"
 ROWS = [("a", 0, 2), (None, 1, 5), ("a", 2, -9)]
@@ -42,6 +43,25 @@ def test_running_ranks_read_in_one_python_step(inbox, target, python_steps_befor
     assert_rows(job.read().select("n", "rank_desc"), [(0, 1), (1, 1), (2, 2)])
 
 
+def test_wall_clock_reports_read_in_one_python_step(inbox, target, python_steps_before_state):
+    rows = inbox(VALUES)
+    rows.deliver(ROWS)
+    summaries = as_summaries(rows.stream, "value")
+    job = deadlines.throttled_summaries_on_wall_clock(summaries, [], 10 * SECOND, target)
+    assert python_steps_before_state(job) == 1
+    pending = state_of(job, "rule").select("value.value.*").drop("fired_at")
+    assert_rows(pending, [(-9, 5, -2, 3)])
+
+
+def test_wall_clock_sessions_read_in_one_python_step(inbox, target, python_steps_before_state):
+    rows = inbox(VALUES)
+    rows.deliver(ROWS[::-1])
+    job = deadlines.sessions_on_wall_clock(rows.stream, [], ["n"], 5 * SECOND, target)
+    assert python_steps_before_state(job) == 1
+    session = state_of(job, "rule").select("value.value.*")
+    assert_rows(session.select("cnt", "first.n", "last.n"), [(3, 0, 2)])
+
+
 def test_a_hot_key_reaches_its_state_as_one_row_per_arrow_batch(spark, inbox, target):
     rows = inbox(VALUES)
     parts = rows.stream.selectExpr("key", "n", "1 AS parts")
