@@ -61,9 +61,9 @@ def rank_arriving_files(
 ) -> tuple[StreamJob, StreamJob]:
     """Two jobs on arriving log files: ranking each window as it closes, and quarantining."""
     actions, malformed = parse_behavior(file_reader(spark, batch_bytes).text(folder))
-    counts = closed_window_counts(page_views(actions), ["product_id"], windows, time)
+    panes = closed_window_counts(page_views(actions), ["product_id"], windows.panes, time)
     return (
-        rank_closed_windows(counts, "product_id", places, f"{target}/ranking"),
+        rank_closed_windows(panes, "product_id", places, f"{target}/ranking", windows),
         append_to_files(malformed, f"{target}/quarantine", "text"),
     )
 

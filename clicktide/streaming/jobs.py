@@ -4,6 +4,7 @@ A job owns one ``target`` folder. Its checkpoint lies inside, so output and save
 separated by accident, and starting a job on the same target always resumes it.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
@@ -108,6 +109,22 @@ def _dropped(progress: StreamingQueryProgress) -> int:
     return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
 
 
+def running_batch(target: SharedPath) -> tuple[int, int, int]:
+    """The number of a job's current micro-batch, the watermark of the one before, and its own.
+
+    Spark does not pass watermarks to ``foreachBatch``, but logs them, in epoch milliseconds, before
+    a batch starts. A batch that is replayed after a crash therefore finds the same ones.
+    """
+    log = target / "_checkpoint/offsets"
+
+    def watermark(batch: int) -> int:
+        _version, metadata, *_offsets = (log / str(batch)).read_bytes().splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]
+
+    number = max(int(name) for name in log.names() if name.isdigit())
+    return number, watermark(number - 1) if number else 0, watermark(number)
+
+
 def drain(batch: DataFrame) -> None:
     """Compute a replayed batch that is not needed, so that its stateful operators can commit."""
     batch.write.format("noop").mode("append").save()

@@ -1,12 +1,13 @@
 """Streams that run a batch operator on every micro-batch and carry a few rows to the next.
 
 This serves jobs whose watermark moves with every single row, which Spark's does not. What they
-carry is small: a high water, or the tallies of windows that are still open.
+carry is small: a high water, or the tallies of windows that are still open. Rankings of sliding
+windows carry the counts of recent panes in the same way.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from clicktide.sinks.batches import BatchFolder
@@ -98,5 +99,23 @@ def in_steps(
     return StreamJob(spark, stream.writeStream.foreachBatch(run), target, read)
 
 
+class RecentRows:
+    """The rows of a job's micro-batches, carried along for as long as they are needed."""
+
+    def __init__(self, target: SharedPath):
+        self._target = target
+        self._own: list[OwnFolder] = []
+
+    def add(self, rows: DataFrame, number: int, is_needed: Column) -> DataFrame:
+        """The rows up to batch ``number`` that are still needed; after a crash, the same again."""
+        if _contents_of(self._target, number).exists():
+            drain(rows)
+        else:
+            batch = MicroBatch(self._target, number)
+            batch.carry("recent", batch.with_carried("recent", rows).where(is_needed))
+            batch.commit(self._own)
+        return MicroBatch(self._target, number + 1).carried("recent")
+
+
 def _contents_of(target: SharedPath, number: int) -> SharedPath:
     return target / f"_carried/batch={number}/{_CONTENTS_FILE}"

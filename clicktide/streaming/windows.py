@@ -19,14 +19,16 @@ from clicktide.functions.times import (
     shifted,
 )
 from clicktide.operators.aggregates import count_by
-from clicktide.operators.ranking import top_n
+from clicktide.operators.ranking import top_n, top_n_per_window
 from clicktide.operators.windows import BOUNDS, Windows, check_ticks
+from clicktide.storage import SharedPath
 from clicktide.streaming.event_time import EventTime, epoch_headroom
 from clicktide.streaming.group_state import KeyValue, MemberContext
 from clicktide.streaming.in_order import process_groups_in_order
-from clicktide.streaming.jobs import StreamJob
+from clicktide.streaming.jobs import StreamJob, running_batch
 from clicktide.streaming.keyed import EVENT_TIME, Results, RowLogic, Timed
 from clicktide.streaming.outputs import commit_main
+from clicktide.streaming.steps import RecentRows
 
 
 def on_clock(stream: DataFrame, ts: str, time: EventTime, headroom: timedelta) -> DataFrame:
@@ -92,9 +94,39 @@ def closed_window_rows(
     return held.agg(F.collect_list("_row").alias("_rows")).select(F.inline("_rows"))
 
 
-def rank_closed_windows(counts: DataFrame, item: str, places: int, target: str) -> StreamJob:
-    """Commit the ``top_n`` of ``closed_window_counts``, which emits a window in a single batch."""
-    return commit_main(counts, target, lambda closed: top_n(closed, BOUNDS, item, places))
+def rank_closed_windows(
+    counts: DataFrame, item: str, places: int, target: str, windows: Windows | None = None
+) -> StreamJob:
+    """Commit the ``top_n`` of ``closed_window_counts``, which emits a window in a single batch.
+
+    Given ``windows``, the counts must be those of ``windows.panes``. That is far cheaper where they
+    slide: a closed pane is kept once, until its last window closes, and not added to each of them.
+    """
+    if windows is None or not windows.overlap:
+        return commit_main(counts, target, lambda closed: top_n(closed, BOUNDS, item, places))
+    root = SharedPath(counts.sparkSession, target)
+    recent, headroom = RecentRows(root), epoch_headroom(windows.panes.slide)
+
+    def first_open(watermark_ms: int) -> Column:
+        now = shifted(F.timestamp_millis(F.lit(watermark_ms)), -headroom)
+        return F.unix_micros(windows.earliest_start(now))
+
+    def rank(closed: DataFrame) -> DataFrame:
+        number, before, watermark = running_batch(root)
+        was_open, stays_open = first_open(before), first_open(watermark)
+        first_start = F.unix_micros(windows.earliest_start("window_start"))
+        stop = F.unix_micros(windows.latest_start("window_start")) + micros(windows.slide)
+        panes = recent.add(closed.select(item, "window_start", "cnt"), number, stop > was_open)
+        # Of each pane's run of windows, only those that this batch closes are ranked.
+        closing = panes.select(
+            item,
+            F.greatest(first_start, was_open).alias("first_start"),
+            F.least(stop, stays_open).alias("stop"),
+            "cnt",
+        ).where(F.col("first_start") < F.col("stop"))
+        return top_n_per_window(closing, item, windows, places)
+
+    return commit_main(counts, target, rank)
 
 
 def passed_tick_counts(
