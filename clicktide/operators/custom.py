@@ -162,10 +162,12 @@ def process_windows(
     rule: WindowRule,
     schema: str,
     condense: Condense | None = None,
+    count: int | None = None,
 ) -> DataFrame:
     """Call ``rule(key, (start, end), rows)`` for each key and tumbling window of ``order[0]``.
 
     Returns the keys, the bounds and the columns in ``schema`` of each tuple that the rule gives.
+    With ``condense``, giving the ``count`` of rows saves a pass over them.
     """
     ts = order[0]
     windowed = having_values(rows, ts).withColumns(windows.bounds(ts))
@@ -176,6 +178,7 @@ def process_windows(
         lambda group, members: rule(group[:-2], group[-2:], members),
         schema,
         condense,
+        count,
     )
 
 
@@ -280,11 +283,22 @@ def _map_groups(
     rule: GroupRule,
     schema: str,
     condense: Condense | None = None,
+    count: int | None = None,
 ) -> DataFrame:
     if condense is None:
         return _map_whole_groups(rows, groups, order, rule, schema)
+    ordered = OrderedRows.of(rows, groups, order, count=count)
+    if not ordered.is_split:
+        # Every group is a single stretch, so the task that condenses it can also apply the rule.
+        return _map_whole_groups(
+            ordered.sliced,
+            [*groups, SLICE],
+            order,
+            lambda stretch, members: rule(stretch[:-1], iter([condense(members)])),
+            schema,
+        ).drop(SLICE)
     stretches = _map_whole_groups(
-        OrderedRows.of(rows, groups, order).sliced,
+        ordered.sliced,
         [*groups, SLICE],
         order,
         lambda _, members: [(pickle.dumps(condense(members)),)],

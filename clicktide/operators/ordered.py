@@ -78,8 +78,12 @@ class _Cuts:
     position_type: StructType
 
     @classmethod
-    def choose(cls, positions: DataFrame, key_fields: Sequence[str], reach: int) -> "_Cuts":
-        count = max(positions.count(), 1)
+    def choose(
+        cls, positions: DataFrame, key_fields: Sequence[str], reach: int, count: int | None
+    ) -> "_Cuts":
+        count = positions.count() if count is None else count
+        if not count:
+            return cls([], [], reach, positions.schema)
         useful = SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession)
         slices = max(min(useful, count // ROWS_WORTH_A_SLICE, MAX_SLICES), MIN_SLICES)
         fraction = min(slices * SAMPLES_PER_SLICE / count, 1.0)
@@ -135,13 +139,15 @@ class OrderedRows:
         *,
         descending: bool = False,
         reach: int = 1,
+        count: int | None = None,
     ) -> "OrderedRows":
         """Sample ``rows`` and cut them into slices.
 
         ``keys`` may be empty, and ``order`` should tell the rows of a key apart. ``descending``
         needs integer or timestamp order columns. ``reach`` is the largest offset that
         ``with_neighbours`` will be asked for. The input is read more than once, so it must be
-        deterministic, and is best materialized if it is costly.
+        deterministic, and is best materialized if it is costly. Giving its ``count`` of rows, where
+        that is known, saves one of the passes.
         """
 
         def comparable(name: str) -> Column:
@@ -161,7 +167,7 @@ class OrderedRows:
         key_fields = {f"k{i}": short(name) for i, name in enumerate(keys)}
         order_fields = {f"o{i}": rank(name) for i, name in enumerate(order)}
         fields = [value.alias(name) for name, value in (key_fields | order_fields).items()]
-        cuts = _Cuts.choose(rows.select(*fields), list(key_fields), max(reach, 1))
+        cuts = _Cuts.choose(rows.select(*fields), list(key_fields), max(reach, 1), count)
         position = F.struct(*fields)
         sort_order = list(map(F.desc_nulls_first if descending else F.asc, order))
         return cls(cuts.assign(rows, position), keys, sort_order, key_fields, position, cuts)

@@ -6,7 +6,8 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktide.operators.custom import (
@@ -82,7 +83,10 @@ def process_windows_live(
     """``process_windows`` on a stream: the rule gets all rows of a window when it closes."""
 
     def apply(closed: DataFrame) -> DataFrame:
-        return process_windows(materialize(closed), keys, windows, order, rule, schema, condense)
+        written = Observation()
+        stored = materialize(closed.observe(written, F.count("*").alias("rows")))
+        count = written.get["rows"]
+        return process_windows(stored, keys, windows, order, rule, schema, condense, count)
 
     return commit_main(closed_window_rows(rows, windows, time, order[0]), target, apply)
 
