wall_clock_temperature_alerts: keep state per group of sensors

Symptom: The alerts took 3,308 CPU seconds a GB, 2,303 of them in Python.
Evidence: Each of about 8,000 sensors made its own calls from Python to the state store in every micro-batch, and so did each timer; two batches that read nothing and only fired 4,866 alerts took 12 task seconds.
Fix: Sensors now share pages of state and timers in groups, whose number follows the shuffle partitions at the job's first start. Each sensor still runs the same rule on its own readings in order. Checkpoints of this job from earlier versions cannot be resumed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1330 -> 1021 s, shuffle 0.15 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3491 -> 1676 s, shuffle 0.89 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.46 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 67 -> 134 MB; with hot keys, at 1 GB of input CPU 1321 -> 1022 s, shuffle 0.15 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 34 -> 67 MB.

@@ -23,6 +23,7 @@ from clicktide.streaming.jobs import StreamJob
 from clicktide.streaming.keyed import (
     Timed,
     combine_in_tasks,
+    groups_of_job,
     in_event_time,
     on_wall_clock,
     paced_by_heartbeat,
@@ -77,7 +78,8 @@ def rise_alerts_on_wall_clock(
     order = [SEEN_AT, *arrival]
     arranged = timed.transform(DataFrame.select, value, *order, *keys)
     rule = _rises(timed.rows, hold, value, order)
-    alerts = _stamped(process_in_time(arranged, keys, order, rule))
+    groups = groups_of_job(readings.sparkSession, target)
+    alerts = _stamped(process_in_time(arranged, keys, order, rule, groups=groups))
     intake = timed.rows.select(F.struct("*").alias(INTAKE))
     both = alerts.unionByName(intake, allowMissingColumns=True)
     return paced_by_heartbeat(commit_outputs(both, target, route))

@@ -19,7 +19,7 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -29,6 +29,8 @@ from pyspark.sql.types import StructType
 from clicktide.functions.arrow_rows import ROWS_PER_BATCH, named_rows, python_values, record_batches
 from clicktide.functions.times import MICROSECOND, MILLISECOND, NO_TIME
 from clicktide.operators.aggregates import combine_batch
+from clicktide.session import task_count
+from clicktide.storage import SharedPath
 from clicktide.streaming.event_time import CLOCK, CLOCK_LEAD, EventTime
 from clicktide.streaming.group_state import KeyValue, MemberContext, StateKind, Timers
 from clicktide.streaming.jobs import StreamJob
@@ -39,6 +41,8 @@ from clicktide.streaming.state import MAX_UNSENT, Entries, Items, Value
 EVENT_TIME, WALL_CLOCK, NO_CLOCK = "EventTime", "ProcessingTime", "None"
 
 KEY_GROUPS = 128
+# Groups are hashed to tasks, so a task needs several for its load to even out.
+GROUPS_PER_TASK = 8
 # The columns that a row has within its group: its key as text, and where that key's state lies.
 MEMBER, SLOT = "_member", "_slot"
 # A task gathers so much before it packs rows by key, as every packed batch has a header.
@@ -286,6 +290,14 @@ def process_in_groups(
     return coding.decoded(decided, MEMBER)
 
 
+def groups_of_job(spark: SparkSession, target: str) -> int:
+    """Enough groups for the session's tasks. State lies in them, so the first choice is kept."""
+    saved = SharedPath(spark, f"{target}/_groups.json")
+    if not saved.exists():
+        saved.write_json(max(KEY_GROUPS, GROUPS_PER_TASK * task_count(spark)))
+    return saved.read_json()
+
+
 def member_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, tuple]]:
     """The rows of a group, each after the text of its key."""
     for batch in batches:
